@@ -1,0 +1,44 @@
+"""The step of :mod:`apptrail.operators.graph` that runs inside a task, on one block of nodes."""
+
+from __future__ import annotations
+
+from itertools import count
+
+import numpy as np
+import pandas as pd
+
+# Far stricter than the test across blocks, so that this step adds no error worth counting.
+_SETTLED_GROWTH = 1e-5
+
+
+def settle_inflow(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+    """Pass values along the block's edges until doubling the steps no longer adds to them."""
+    source, target = _ends(nodes, edges)
+    weight = edges["weight"].to_numpy()
+    own = nodes["value"].to_numpy()
+    value = halfway = own
+    for step in count(2):
+        value = own + np.bincount(target, weight * value[source], minlength=len(own))
+        if step.bit_count() == 1:
+            if np.all(value <= halfway * (1 + _SETTLED_GROWTH)):
+                break
+            halfway = value
+    return nodes.assign(value=value)
+
+
+def settle_hops(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+    """Shorten distances along the block's edges until none changes. Unreached nodes are NaN."""
+    source, target = _ends(nodes, edges)
+    weight = edges["weight"].to_numpy()
+    value = nodes["value"].to_numpy(copy=True)
+    changed = ~np.isnan(value)
+    while changed.any():
+        before, active = value.copy(), changed[source]
+        np.fmin.at(value, target[active], before[source[active]] + weight[active])
+        changed = ~np.isnan(value) & (value != before)
+    return nodes.assign(value=value)
+
+
+def _ends(nodes: pd.DataFrame, edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    index = pd.Index(nodes["node"])
+    return index.get_indexer(edges["source"]), index.get_indexer(edges["target"])
