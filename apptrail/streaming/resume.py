@@ -1,0 +1,44 @@
+"""Starting a stream from stored offsets, and storing offsets as it advances."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from apptrail.folders import Folder
+from apptrail.operators.offsets import POSITIONS_SCHEMA, advance, or_else, resume
+from apptrail.sinks.job_tables import OFFSETS
+from apptrail.sinks.store import Store
+from apptrail.sinks.tables import publish_table
+from apptrail.streaming.job import JobSettings
+
+
+@dataclass(frozen=True)
+class ResumedTopic:
+    """A topic entered at the positions that a checkpoint started from."""
+
+    messages: DataFrame
+    start: DataFrame
+    store: Store
+
+    @classmethod
+    def open(
+        cls, spark: SparkSession, settings: JobSettings, store: Store, positions: DataFrame | None
+    ) -> ResumedTopic:
+        """Enter at the store's own offsets, else at the consumer group's ``positions``, else at 0.
+
+        The start is written into the checkpoint and holds for as long as that does. After a
+        restart the checkpoint alone decides what has been read; if it is lost, a new one goes on
+        from the offsets that were committed together with the results.
+        """
+        path = f"{settings.checkpoint}/start_positions"
+        if not Folder(spark, path).exists():
+            publish_table(or_else(store.read(OFFSETS), positions), path)
+        # Spark knows the size of a written table, and broadcasts it when that is small.
+        start = spark.read.schema(POSITIONS_SCHEMA).parquet(path)
+        return cls(resume(settings.topic.stream(spark, start), start), start, store)
+
+    def offsets_after(self, batch: DataFrame) -> DataFrame:
+        """Every partition's next offset once all messages of ``batch`` have been handled."""
+        return advance(self.start.unionByName(self.store.read(OFFSETS)), batch)
