@@ -6,8 +6,18 @@ from pyspark.sql import DataFrame
 
 from apptrail.functions.buckets import LINE_END, bucket_of
 from apptrail.functions.lines import line_of
+from apptrail.session import defaulting
 from apptrail.sources.archive import BUCKET_FOLDERS
 
+# Creating small files costs more than filling them, so tasks with few bytes are not merged.
+_KEEP_ALL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+# On a local file system Hadoop would put a checksum file next to each of them.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def bucketed_lines(messages: DataFrame, zone: str = "UTC") -> DataFrame:
     """Every message that has a payload, unparsed, as ``bucket_path`` and ``line``."""
@@ -21,11 +31,12 @@ def write_buckets(lines: DataFrame, root: str) -> None:
 
     Rebalancing gives a quiet minute one file and spreads a very busy one over several tasks.
     """
-    parts = (f"split_part(bucket_path, '/', {n}) AS {name}" for n, name in enumerate(BUCKET_FOLDERS, 1))
-    (
-        lines.selectExpr("line", *parts)
-        .hint("rebalance", *BUCKET_FOLDERS)
-        .write.mode("append")
-        .partitionBy(*BUCKET_FOLDERS)
-        .text(root, lineSep=LINE_END)
+    folders = (
+        f"split_part(bucket_path, '/', {level}) AS {name}"
+        for level, name in enumerate(BUCKET_FOLDERS, 1)
     )
+    writer = lines.selectExpr("line", *folders).hint("rebalance", *BUCKET_FOLDERS).write
+    with defaulting(lines.sparkSession, _KEEP_ALL_TASKS):
+        writer.options(**_NO_CHECKSUM_FILES).mode("append").partitionBy(*BUCKET_FOLDERS).text(
+            root, lineSep=LINE_END
+        )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from apptrail.folders import Folder
 from apptrail.functions.buckets import LINE_END, is_bucket
 from apptrail.schemas import TABLE_SCHEMAS
+from apptrail.session import defaulting
 from apptrail.sources.tables import empty_table, read_table
 
 # A bucket yyyyMM/dd/HHmm is the folder month=yyyyMM/day=dd/minute=HHmm.
@@ -37,8 +38,7 @@ def read_archive(
     """
     if not Folder(spark, root).names():
         return empty_table(spark, TABLE_SCHEMAS["archive_lines"])
-    files = spark.read.schema(_FILE_SCHEMA).text(root, lineSep=LINE_END)
-    lines = files.select(
+    lines = _open_files(spark, root, _FILE_SCHEMA).select(
         F.concat_ws("/", *BUCKET_FOLDERS).alias("bucket_path"),
         F.expr("make_valid_utf8(value) AS line"),
     )
@@ -49,14 +49,20 @@ def read_flat_archive(
     spark: SparkSession, root: str, first_bucket: str | None = None, last_bucket: str | None = None
 ) -> DataFrame:
     """Like :func:`read_archive`, for an archive with a single file ``yyyyMM/dd/HHmm`` a minute."""
-    files = spark.read.text(f"{root}/{_FLAT_BUCKETS}", lineSep=LINE_END)
-    lines = files.selectExpr(
+    lines = _open_files(spark, f"{root}/{_FLAT_BUCKETS}", "value string").selectExpr(
         "substring_index(_metadata.file_path, '/', -3) AS bucket_path",
         "make_valid_utf8(value) AS line",
     )
     return _between(lines, first_bucket, last_bucket)
 
 
+def _open_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """List the files with a task per core; by default Spark starts one for each minute folder."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    with defaulting(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        return spark.read.schema(schema).text(path, lineSep=LINE_END)
+
+
 def _between(lines: DataFrame, first_bucket: str | None, last_bucket: str | None) -> DataFrame:
     if first_bucket:
         lines = lines.where(F.col("bucket_path") >= first_bucket)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from apptrail.folders import Folder
+from apptrail.functions.buckets import is_bucket
 from apptrail.operators.offsets import DEFAULT_GROUP, group_positions
 from apptrail.sinks.archive import bucketed_lines, write_buckets
 from apptrail.sinks.job_tables import OFFSETS
 from apptrail.sinks.store import Store
-from apptrail.sources.archive import read_archive, read_archived_lines
+from apptrail.sources.archive import read_archive
 from apptrail.sources.tables import read_table
 from apptrail.streaming.job import Batch, JobSettings, start_job
 from apptrail.streaming.resume import ResumedTopic
@@ -45,7 +46,7 @@ def start_archiver(
     _move_latest_segment(store, archive)
     if stored_lines is not None and not store.has(_IMPORT_TOKEN):
         with store.committing(_IMPORT_TOKEN) as draft:
-            write_buckets(stored_lines, f"{draft.path}/{_SEGMENT}")
+            write_buckets(stored_lines.where(is_bucket("bucket_path")), f"{draft.path}/{_SEGMENT}")
         _move_latest_segment(store, archive)
     topic = ResumedTopic.open(spark, settings, store, positions)
 
@@ -70,6 +71,6 @@ def raw_archive_job(
     settings = JobSettings.one_off(spark, data_dir, "archiver")
     root = new_folder(spark, "archive")
     positions = group_positions(read_table(spark, data_dir, "offset_commits"), group)
-    stored_lines = read_archived_lines(spark, data_dir)
+    stored_lines = read_table(spark, data_dir, "archive_lines")
     start_archiver(spark, settings, root, positions, stored_lines, zone).awaitTermination()
     return read_archive(spark, root)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager, nullcontext
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +11,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from apptrail.operators.records import with_line
 from apptrail.operators.totals import accumulate
+from apptrail.session import defaulting
 from apptrail.sinks.store import Store, Table
 from apptrail.sources.topic import StoredTopic, Topic
 from apptrail.workspace import new_folder
 
 DEFAULT_TRIGGER_SECONDS = 5
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_IN_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -103,7 +108,7 @@ def start_job(
             process(Batch(batch_rows, token, store, cleanup))
 
     writer = settings.writer(rows, default_seconds).outputMode("update").foreachBatch(on_batch)
-    with _state_in_rocksdb(spark) if large_state else nullcontext():
+    with defaulting(spark, _STATE_IN_ROCKSDB if large_state else {}):
         return writer.start()
 
 
@@ -117,16 +122,3 @@ def drained(
     settings = JobSettings.one_off(spark, data_dir, table.name)
     start(spark, settings).awaitTermination()
     return Store(spark, settings.store).read(table)
-
-
-@contextmanager
-def _state_in_rocksdb(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts. A user's own choice stands."""
-    if spark.conf.get(_STATE_PROVIDER, None):
-        yield
-        return
-    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_PROVIDER)

@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
 from collections import Counter
-from collections.abc import Callable, Iterable
-from functools import cache
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-import apptrail
 from apptrail.schemas import TABLE_SCHEMAS
 from apptrail.specs import all_specs
 
@@ -27,18 +23,6 @@ _SPARK_TYPES = {
 }
 
 
-@cache
-def job_named(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    """The job function that stands in the same package as the statement ``name``."""
-    folder = next(Path(apptrail.__file__).parent.glob(f"*/**/{name}.sql")).parent
-    package = ".".join(folder.relative_to(Path(apptrail.__file__).parent.parent).parts)
-    modules = (
-        importlib.import_module(f"{package}.{module.name}")
-        for module in pkgutil.iter_modules([str(folder)])
-    )
-    return next(getattr(module, name) for module in modules if hasattr(module, name))
-
-
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the tables under ``data_dir`` as views."""
     connection = duckdb.connect()
@@ -59,10 +43,11 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     )
 
 
-def assert_matches_spec(result: DataFrame, name: str, data_dir: str) -> None:
-    """Columns, types and rows must all be those of the statement ``name``."""
+def assert_matches_spec(result: DataFrame, name: str, data_dir: str) -> int:
+    """Check columns, types and rows against the statement ``name``; returns the row count."""
     expected = database(data_dir).sql(SPECS[name])
     types = [_SPARK_TYPES[str(column_type)] for column_type in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
     got, wanted = bag(result), bag(expected.fetchall())
     assert got == wanted, f"extra {list(got - wanted)[:3]}, missing {list(wanted - got)[:3]}"
+    return got.total()
