@@ -2,34 +2,38 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from apptrail.functions.times import wall_clock_ms
+from apptrail.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
 
 # A bucket is named yyyyMM/dd/HHmm after its arrival minute; each line in it ends with CRLF.
 BUCKET_SHAPE = r"\A[0-9]{6}/[0-9]{2}/[0-9]{4}\z"
 LINE_END = "\r\n"
 
 
-def clock_ms(instant: str, zone: str = "UTC") -> Column:
-    """Milliseconds from 1970-01-01 00:00 to what a clock in ``zone`` shows at a timestamp."""
-    return wall_clock_ms(f"unix_millis({instant})", zone)
-
-
-def bucket_of(instant: str, zone: str = "UTC") -> Column:
-    """The bucket path of a timestamp."""
-    return bucket_of_clock(clock_ms(instant, zone))
-
-
-def bucket_of_clock(ms: Column) -> Column:
-    """The bucket path of a clock reading from :func:`clock_ms`.
+def bucket_of(clock_ms: str) -> Column:
+    """The bucket path of a clock reading, given in milliseconds since 1970-01-01 00:00.
 
-    ``date_format`` would read the clock in the session's zone, where some readings do not exist,
-    so the path is cut from the ISO text of a timestamp without a zone.
+    ``date_format`` would read the clock in the session's zone, where some readings do not exist.
     """
-    clock = F.timestamp_add("MILLISECOND", ms, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
-    return F.regexp_replace(clock.cast("string"), r"(.+)-(..)-(..) (..):(..).*", "$1$2/$3/$4$5")
+    of_day = f"pmod({clock_ms}, {DAY_MS})"
+    date = f"date_from_unix_date(int(({clock_ms} - {of_day}) div {DAY_MS}))"
+    month = f"year({date}) * 100 + month({date})"
+    minute = f"{of_day} div {HOUR_MS} * 100 + {of_day} % {HOUR_MS} div {MINUTE_MS}"
+    parts = ((month, 6), (f"day({date})", 2), (minute, 4))
+    return F.expr(" || '/' || ".join(f"lpad(string({part}), {width}, '0')" for part, width in parts))
+
+
+def bucket_end(path: str | None) -> datetime | None:
+    """The UTC instant at which a bucket's minute ends, or None if it names no real minute."""
+    try:
+        start = datetime.strptime(path or "", "%Y%m/%d/%H%M")
+        return start.replace(tzinfo=timezone.utc) + timedelta(minutes=1)
+    except (ValueError, OverflowError):
+        return None
 
 
 def is_bucket(path: str) -> Column:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from apptrail.operators.timeline import Timeline
 
@@ -19,21 +18,22 @@ def with_latest_state(
 ) -> DataFrame:
     """Match every event with the latest state of the same key at or before it.
 
-    Both sides need ``keys``, ``time_ms`` and a unique ``log_id``; of states at the same time the
-    greatest ``log_id`` wins. The result has the event's keys and ``time_ms``, and a struct
-    ``state`` with the state's ``log_id``, ``time_ms`` and ``values``. It is null where there is
-    no state, or none within ``max_age_ms``.
+    Both sides need ``keys``, ``time_ms`` and ``log_id``. Copies count once, and of states at the
+    same time the greatest ``log_id`` wins. The two sides are merged into one timeline, so no pair
+    of rows is ever compared.
 
-    The two sides are merged into one timeline, so no pair of rows is ever compared.
+    The result is that timeline: ``keys``, ``time_ms``, ``is_event`` and a struct ``state`` with
+    the ``log_id``, ``time_ms`` and ``values`` of the state in force. A state is in force at its
+    own row. For an event without a state, or none within ``max_age_ms``, the struct is null.
     """
     place = [*keys, "time_ms", "log_id"]
-    state = f"struct({', '.join(['log_id', 'time_ms', *values])}) AS own_state"
-    merged = states.selectExpr(*place, "false AS is_event", state).unionByName(
+    merged = states.selectExpr(*place, "false AS is_event", *values).unionByName(
         events.selectExpr(*place, "true AS is_event"), allowMissingColumns=True
     )
-    timeline = Timeline(tuple(keys), ("time_ms", "is_event", "log_id"))
-    matched = timeline.with_latest(timeline.sliced(merged), "state", F.col("own_state"))
+    own_state = f"if(is_event, NULL, struct({', '.join(['log_id', 'time_ms', *values])}))"
     is_fresh = "true" if max_age_ms is None else f"time_ms - state.time_ms <= {max_age_ms}"
-    return matched.where("is_event").selectExpr(
-        *keys, "time_ms", f"if({is_fresh}, state, NULL) AS state"
+    return (
+        Timeline.sampled(merged, keys, ["time_ms", "is_event", "log_id"])
+        .with_latest("state", own_state)
+        .rows.selectExpr(*keys, "time_ms", "is_event", f"if({is_fresh}, state, NULL) AS state")
     )

@@ -9,6 +9,7 @@ from apptrail.functions.times import floor_to, slot_of
 from apptrail.operators.joins import broadcast_if_small
 from apptrail.operators.timeline import Timeline
 from apptrail.schemas import PARTITION
+from apptrail.workspace import checkpointed
 
 DEFAULT_GROUP = "g1"
 POSITIONS_SCHEMA = "topic string, partition_id bigint, until_offset bigint"
@@ -72,7 +73,7 @@ def backlog_at(messages: DataFrame, probes: DataFrame) -> DataFrame:
             "unix_millis(arrived_at) AS arrived_ms",
         )
     )
-    points = (
+    points = checkpointed(
         message_points.unionByName(probes, allowMissingColumns=True)
         .groupBy(*PARTITION, "probe_offset")
         .agg(
@@ -82,8 +83,9 @@ def backlog_at(messages: DataFrame, probes: DataFrame) -> DataFrame:
         )
         .withColumn("backwards", F.bitwise_not("probe_offset"))
     )
-    timeline = Timeline(PARTITION, ("backwards",))
-    points = timeline.sliced_by(points, slot_of("backwards", OFFSET_BLOCK))
-    points = timeline.with_running(points, "n_unread", "sum", F.col("n_messages"))
-    points = timeline.with_running(points, "oldest_unread_ms", "min", F.col("arrived_ms"))
-    return points.where("is_probe").select(*probes.columns, "n_unread", "oldest_unread_ms")
+    return (
+        Timeline.in_blocks(points, PARTITION, ["backwards"], slot_of("backwards", OFFSET_BLOCK))
+        .with_running(n_unread=("sum", "n_messages"), oldest_unread_ms=("min", "arrived_ms"))
+        .rows.where("is_probe")
+        .select(*probes.columns, "n_unread", "oldest_unread_ms")
+    )

@@ -28,22 +28,15 @@ def slot_spans(
     )
 
 
-def with_session_no(spans: DataFrame, keys: Sequence[str], gap_ms: int) -> DataFrame:
-    """Number the sessions of each key from 1. Spans may overlap or contain one another."""
-    ordered = Window.partitionBy(*keys).orderBy("start_ms", "end_ms")
-    reached_ms = F.max("end_ms").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    return spans.withColumn("reached_ms", reached_ms).withColumn(
-        "session_no",
-        F.count_if(F.expr(f"reached_ms IS NULL OR start_ms - reached_ms > {gap_ms}")).over(ordered),
-    ).drop("reached_ms")
-
-
 def merge_spans(
     spans: DataFrame, keys: Sequence[str], gap_ms: int, counts: Sequence[str]
 ) -> DataFrame:
-    """Merge spans into sessions, summing their ``counts``."""
+    """Merge spans into sessions and sum their ``counts``. Spans may overlap or be nested."""
+    in_time = Window.partitionBy(*keys).orderBy("start_ms", "end_ms")
+    reached_ms = F.max("end_ms").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        with_session_no(spans, keys, gap_ms)
+        spans.withColumn("is_apart", F.col("start_ms") - reached_ms > gap_ms)
+        .withColumn("session_no", F.count_if("is_apart").over(in_time))
         .groupBy(*keys, "session_no")
         .agg(
             F.min("start_ms").alias("start_ms"),

@@ -1,111 +1,159 @@
 """Window functions over keys that are too large for one task.
 
 A plain window sends all rows of a key to the same task, and in app logs a single user id or
-topic partition can hold a third of the rows. A :class:`Timeline` cuts each key's rows into
-consecutive slices and runs the window inside every slice. What a slice needs to know about the
-earlier ones is worked out from one summary row per slice and joined back.
+topic partition can hold a third of the rows. A :class:`Timeline` cuts such a key into consecutive
+slices and runs the window inside every slice. What a slice needs to know about the earlier ones
+is worked out from one summary row per slice and joined back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apptrail.workspace import checkpointed
 
-SLICE = "timeline_slice"
-_CARRY = "timeline_carry"
-_MERGES: dict[str, Callable[[str, str], Column]] = {
-    "sum": lambda a, b: F.expr(f"coalesce({a} + {b}, {a}, {b})"),
-    "min": F.least,
-    "max": F.greatest,
-}
+# About one row in this many becomes a cut point, as long as that gives at most MAX_CUTS of them.
+# Larger inputs get larger slices, so that cut points and carries always fit a broadcast.
+SLICE_ROWS = 20_000
+MAX_CUTS = 20_000
+
+# Keys with fewer cut points than this are small enough to stay whole.
+MIN_CUTS_PER_KEY = 3
+
+SLICE = ("is_sliced", "slice_no")
+
+_UP_TO_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_BEFORE_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_MERGES = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
+
+
+@dataclass(frozen=True)
+class _Step:
+    """A new column, in SQL: its value within a slice, and how earlier slices contribute to it."""
+
+    name: str
+    local: str
+    carry: str
+    merge: str = "coalesce({0}, {1}.carried)"
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows grouped by non-null ``keys`` and sorted by ``order``, which has no ties in a group."""
+    """``rows`` grouped by non-null ``keys`` and sorted by ``order``, which has no ties in a group.
 
+    The methods take SQL expressions and return a timeline whose rows have more columns.
+    """
+
+    rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    has_slices: bool = False
+    has_few_slices: bool = False
 
-    def sliced(self, rows: DataFrame) -> DataFrame:
-        """Cut rows into slices of similar size, however they cluster in key or time.
+    @classmethod
+    def sampled(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
+        """Cut the large keys, however their rows cluster in time, at points drawn from the rows.
 
-        The cut points come from a sample, so the result is pinned before it is read twice.
+        Rows that are equal in every column count once. The cut points only decide how the work
+        is divided, and drawing them costs a scan. If no key is large, the windows stay plain ones.
         """
-        ranges = rows.repartitionByRange(*self.keys, *self.order)
-        return checkpointed(ranges.withColumn(SLICE, F.spark_partition_id()))
-
-    def sliced_by(self, rows: DataFrame, slice_no: Column) -> DataFrame:
-        """Cut rows by an expression that never decreases along the order.
-
-        This saves a shuffle where the expression bounds the size of a slice by itself.
+        place = f"struct({', '.join(order)})"
+        draw = f"xxhash64({', '.join([*keys, *order])})"
+        cuts = checkpointed(
+            rows.where(f"pmod({draw}, {SLICE_ROWS}) = 0")
+            .selectExpr(*keys, f"{place} AS cut", f"{draw} AS draw")
+            .distinct()
+            .orderBy("draw")
+            .limit(MAX_CUTS)
+            .groupBy(*keys)
+            .agg(F.expr("sort_array(collect_list(cut)) AS cuts"))
+            .where(f"size(cuts) >= {MIN_CUTS_PER_KEY}")
+        )
+        most_cuts = cuts.selectExpr("max(size(cuts))").first()[0]
+        if not most_cuts:
+            return cls(rows.distinct(), tuple(keys), tuple(order))
+
+        # A row's slice is the number of its key's cuts up to it, found by binary search.
+        rows = rows.join(F.broadcast(cuts), list(keys), "left")
+        rows = rows.selectExpr("*", "cuts IS NOT NULL AS is_sliced", "0 AS slice_no")
+        for bit in reversed(range(most_cuts.bit_length())):
+            is_passed = f"get(cuts, slice_no + {2**bit - 1}) <= {place}"
+            rows = rows.withColumn("slice_no", F.expr(f"slice_no + if({is_passed}, {2**bit}, 0)"))
+        rows = rows.drop("cuts").distinct()
+        return cls(rows, tuple(keys), tuple(order), has_slices=True, has_few_slices=True)
+
+    @classmethod
+    def in_blocks(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column
+    ) -> Timeline:
+        """Cut every key by an expression that never decreases along the order.
+
+        This needs no scan, and suits orders in which a block cannot hold many rows.
         """
-        return rows.withColumn(SLICE, slice_no)
+        rows = rows.withColumns({"is_sliced": F.lit(True), "slice_no": block})
+        return cls(rows, tuple(keys), tuple(order), has_slices=True)
 
-    def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the non-null ``value`` of the row before; null for the first row of a key."""
-        local = F.lag(value).over(self._within_slice())
-        return self._with_carry(rows, name, local, self._last_of(value), _last_known, F.coalesce)
+    def with_previous(self, name: str, value: str) -> Timeline:
+        """Add ``value`` of the row before. It may only be null in the first rows of a key."""
+        return self._with(_Step(name, f"lag({value}) OVER ({self._window()})", self._last(value)))
 
-    def with_latest(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+    def with_latest(self, name: str, value: str) -> Timeline:
         """Add the last non-null ``value`` up to and including each row."""
-        local = _last_known(value).over(self._up_to_row())
-        return self._with_carry(rows, name, local, self._last_of(value), _last_known, F.coalesce)
-
-    def with_running(self, rows: DataFrame, name: str, how: str, value: Column) -> DataFrame:
-        """Add the ``sum``, ``min`` or ``max`` of ``value`` up to and including each row."""
-        aggregate = getattr(F, how)
-        local = aggregate(value).over(self._up_to_row())
-        return self._with_carry(rows, name, local, aggregate(value), aggregate, _MERGES[how])
+        local = f"last({value}, true) OVER ({self._window()} {_UP_TO_ROW})"
+        return self._with(_Step(name, local, self._last(value)))
+
+    def with_running(self, **totals: tuple[str, str]) -> Timeline:
+        """Add columns ``name=(how, value)``: the ``sum``, ``min`` or ``max`` up to each row."""
+        return self._with(
+            *(
+                _Step(
+                    name,
+                    local=f"{how}({value}) OVER ({self._window()} {_UP_TO_ROW})",
+                    carry=f"{how}({how}({value}))",
+                    merge=_MERGES[how],
+                )
+                for name, (how, value) in totals.items()
+            )
+        )
 
-    def with_run_no(self, rows: DataFrame, value: Column, continues: str) -> DataFrame:
+    def with_run_no(self, value: str, continues: str) -> Timeline:
         """Add ``previous``, ``starts_run`` and ``run_no``, which numbers a key's runs from 1.
 
-        A row stays in the run of the row before if the SQL condition ``continues`` holds, in
-        which that row's ``value`` is called ``previous``.
+        A row stays in the run of the row before if ``continues`` holds, in which that row's
+        ``value`` is called ``previous``.
         """
-        rows = self.with_previous(rows, "previous", value)
-        rows = rows.withColumn("starts_run", F.expr(f"previous IS NULL OR NOT ({continues})"))
-        return self.with_running(rows, "run_no", "sum", F.expr("int(starts_run)"))
-
-    def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
-
-    def _up_to_row(self) -> WindowSpec:
-        return self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def _last_of(self, value: Column) -> Column:
-        return F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
-
-    def _with_carry(
-        self,
-        rows: DataFrame,
-        name: str,
-        local: Column,
-        summary: Column,
-        across_slices: Callable[[Column], Column],
-        merge: Callable[[str, str], Column],
-    ) -> DataFrame:
-        slice_key = [*self.keys, SLICE]
-        earlier = Window.partitionBy(*self.keys).orderBy(SLICE)
-        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+        rows = self.with_previous("previous", value).rows
+        rows = rows.selectExpr("*", f"previous IS NULL OR NOT ({continues}) AS starts_run")
+        return replace(self, rows=rows).with_running(run_no=("sum", "int(starts_run)"))
+
+    def _window(self) -> str:
+        return _window_over([*self.keys, *(SLICE if self.has_slices else ())], self.order)
+
+    def _last(self, value: str) -> str:
+        placed = f"struct({', '.join(self.order)}, {value} AS carried)"
+        return f"last(max(if({value} IS NULL, NULL, {placed})), true)"
+
+    def _with(self, *steps: _Step) -> Timeline:
+        rows = self.rows.selectExpr("*", *(f"{step.local} AS {step.name}" for step in steps))
+        if not self.has_slices:
+            return replace(self, rows=rows)
+
+        slice_key = [*self.keys, *SLICE]
+        earlier = f"{_window_over(self.keys, ['slice_no'])} {_BEFORE_ROW}"
         carries = (
-            rows.groupBy(*slice_key)
-            .agg(across_slices(summary).over(earlier).alias(_CARRY))
-            .where(f"{_CARRY} IS NOT NULL")
-        )
-        return (
-            rows.withColumn(name, local)
-            .join(carries, slice_key, "left")
-            .withColumn(name, merge(name, _CARRY))
-            .drop(_CARRY)
+            self.rows.where("is_sliced")
+            .groupBy(slice_key)
+            .agg(*(F.expr(f"{step.carry} OVER ({earlier}) AS {step.name}_carry") for step in steps))
         )
+        rows = rows.join(F.broadcast(carries) if self.has_few_slices else carries, slice_key, "left")
+        merged = {step.name: F.expr(step.merge.format(step.name, f"{step.name}_carry")) for step in steps}
+        return replace(self, rows=rows.withColumns(merged).drop(*(f"{name}_carry" for name in merged)))
 
 
-def _last_known(value: Column) -> Column:
-    return F.last(value, ignorenulls=True)
+def _window_over(partition: Sequence[str], order: Sequence[str]) -> str:
+    partitioning = f"PARTITION BY {', '.join(partition)} " if partition else ""
+    return f"{partitioning}ORDER BY {', '.join(order)}"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apptrail.functions.buckets import LINE_END, bucket_of
+from apptrail.functions.buckets import LINE_END, bucket_end, bucket_of
 from apptrail.sinks.archive import bucketed_lines
 from apptrail.sinks.tables import publish_table
 from apptrail.sources.archive import read_archived_lines
@@ -19,9 +19,12 @@ def audit_archive(messages: DataFrame, archived: DataFrame, findings_path: str)
     The lost and doubled lines themselves are written to ``findings_path``. Copies of a line are
     counted before the shuffle and never matched one to one.
     """
-    with_payload = messages.where("msg_value IS NOT NULL")
-    first_bucket = with_payload.agg(bucket_of("min(arrived_at)")).first()[0]
+    messages = messages.where("msg_value IS NOT NULL")
+    first_bucket = messages.agg(bucket_of("unix_millis(min(arrived_at))")).first()[0]
     last_bucket = archived.agg(F.max("bucket_path")).first()[0]
+    if archive_end := bucket_end(last_bucket):
+        # A condition on the bucket could not skip any of the topic's files; this one can.
+        messages = messages.where(F.col("arrived_at") < archive_end)
     pieces = (
         bucketed_lines(messages)
         .selectExpr("*", "1 AS expected", "0 AS archived")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apptrail.functions.buckets import LINE_END, bucket_of_clock, clock_ms
-from apptrail.functions.times import MINUTE_MS, day_number, floor_to
+from apptrail.functions.buckets import LINE_END, bucket_of
+from apptrail.functions.times import MINUTE_MS, day_number, floor_to, wall_clock_ms
 from apptrail.operators.timeline import Timeline
 from apptrail.sources.tables import read_messages
 
@@ -15,17 +15,16 @@ def minute_volumes(messages: DataFrame, zone: str = "UTC") -> DataFrame:
     """Messages and bytes per bucket, and the minutes on the clock since the bucket before."""
     minutes = (
         messages.where("msg_value IS NOT NULL")
-        .withColumn("clock_ms", clock_ms("arrived_at", zone))
+        .withColumn("clock_ms", wall_clock_ms("unix_millis(arrived_at)", zone))
         .groupBy(floor_to("clock_ms", MINUTE_MS).alias("minute_ms"))
         .agg(
             F.expr("count(*) AS n_messages"),
             F.expr(f"sum(octet_length(msg_value) + {len(LINE_END)}) AS n_bytes"),
         )
     )
-    timeline = Timeline((), ("minute_ms",))
-    minutes = timeline.sliced_by(minutes, day_number("minute_ms"))
-    return timeline.with_previous(minutes, "previous_ms", F.col("minute_ms")).select(
-        bucket_of_clock(F.col("minute_ms")).alias("bucket_path"),
+    timeline = Timeline.in_blocks(minutes, [], ["minute_ms"], day_number("minute_ms"))
+    return timeline.with_previous("previous_ms", "minute_ms").rows.select(
+        bucket_of("minute_ms").alias("bucket_path"),
         "n_messages",
         "n_bytes",
         F.expr(f"(minute_ms - previous_ms) div {MINUTE_MS} - 1 AS silent_minutes"),

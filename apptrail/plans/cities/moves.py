@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apptrail.operators.timeline import Timeline
-from apptrail.sources.history import read_startups, timed_once
+from apptrail.sources.history import in_time_order, read_startups
 
 
 def city_flows(startups: DataFrame) -> DataFrame:
     """How often, and for how many users, a startup in one city followed one in another."""
-    timeline = Timeline(("user_id",), ("time_ms", "log_id"))
-    rows = timeline.sliced(timed_once(startups, ("user_id", "city"), "time_ms"))
     return (
-        timeline.with_previous(rows, "from_city", F.col("city"))
-        .where("from_city != city")
+        in_time_order(startups, ["user_id"], "city")
+        .with_previous("from_city", "city")
+        .rows.where("from_city != city")
         .groupBy("from_city", F.col("city").alias("to_city"))
         .agg(F.expr("count(*) AS n_moves"), F.expr("count(DISTINCT user_id) AS n_users"))
     )

@@ -42,7 +42,7 @@ def count_across_retention(archived: DataFrame, messages: DataFrame) -> DataFram
 
     The archive overlaps the topic and may have gaps there, so the topic wins where both exist.
     """
-    cut = messages.agg(bucket_of("min(arrived_at)")).first()[0]
+    cut = messages.agg(bucket_of("unix_millis(min(arrived_at))")).first()[0]
     older = archived if cut is None else archived.where(F.col("bucket_path") < cut)
     lines = older.selectExpr("line", "true AS is_archived").unionByName(
         with_line(messages).selectExpr("line", "false AS is_archived")

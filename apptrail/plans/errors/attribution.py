@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from apptrail.operators.asof import with_latest_state
 from apptrail.operators.sessions import SESSION_GAP_MS
 from apptrail.schemas import APP_USER
-from apptrail.sources.history import read_errors, read_page_visits, read_startups, timed_once
+from apptrail.sources.history import read_errors, read_page_visits, read_startups, timed
 
 
 def errors_per_release(errors: DataFrame, startups: DataFrame) -> DataFrame:
@@ -17,18 +17,14 @@ def errors_per_release(errors: DataFrame, startups: DataFrame) -> DataFrame:
     An error belongs to the user's latest startup before it. An app's errors without one form a
     row with a null version.
     """
-    launches = timed_once(startups, (*APP_USER, "app_version"), "time_ms")
-    attributed = with_latest_state(
-        timed_once(errors, APP_USER, "time_ms"), launches, APP_USER, ["app_version"]
-    ).selectExpr("app_id", "state.app_version", "true AS is_error", "state.log_id AS failed_id")
+    launches = timed(startups, [*APP_USER, "app_version"])
     return (
-        launches.selectExpr("app_id", "app_version", "false AS is_error")
-        .unionByName(attributed, allowMissingColumns=True)
-        .groupBy("app_id", "app_version")
+        with_latest_state(timed(errors, APP_USER), launches, APP_USER, ["app_version"])
+        .groupBy("app_id", F.expr("state.app_version AS app_version"))
         .agg(
-            F.expr("count_if(NOT is_error) AS n_startups"),
-            F.expr("count_if(is_error) AS n_errors"),
-            F.expr("count(DISTINCT failed_id) AS n_failed"),
+            F.expr("count_if(NOT is_event) AS n_startups"),
+            F.expr("count_if(is_event) AS n_errors"),
+            F.expr("count(DISTINCT if(is_event, state.log_id, NULL)) AS n_failed"),
         )
         .withColumn("failure_rate", F.try_divide("n_failed", "n_startups"))
     )
@@ -46,22 +42,15 @@ def errors_per_page(
 
     An error belongs to the user's latest view in the ``max_age_ms`` before it, if there is one.
     """
-    views = timed_once(visits, (*APP_USER, "current_page"), "time_ms")
-    attributed = (
-        with_latest_state(
-            timed_once(errors, APP_USER, "time_ms"), views, APP_USER, ["current_page"], max_age_ms
-        )
-        .where("state IS NOT NULL")
-        .selectExpr("app_id", "state.current_page", "user_id AS affected_user")
-    )
+    views = timed(visits, [*APP_USER, "current_page"])
     return (
-        views.select("app_id", "current_page")
-        .unionByName(attributed, allowMissingColumns=True)
-        .groupBy("app_id", "current_page")
+        with_latest_state(timed(errors, APP_USER), views, APP_USER, ["current_page"], max_age_ms)
+        .where("state IS NOT NULL")
+        .groupBy("app_id", F.expr("state.current_page AS current_page"))
         .agg(
-            F.expr("count_if(affected_user IS NULL) AS n_views"),
-            F.expr("count(affected_user) AS n_errors"),
-            F.expr("count(DISTINCT affected_user) AS n_users"),
+            F.expr("count_if(NOT is_event) AS n_views"),
+            F.expr("count_if(is_event) AS n_errors"),
+            F.expr("count(DISTINCT if(is_event, user_id, NULL)) AS n_users"),
         )
         .withColumn("errors_per_1000", F.expr("1000 * n_errors / n_views"))
     )

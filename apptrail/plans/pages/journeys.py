@@ -10,18 +10,15 @@ from pyspark.sql import functions as F
 from apptrail.functions.times import HOUR_MS, slot_of
 from apptrail.operators.ranking import top_per_group
 from apptrail.operators.sessions import SESSION_GAP_MS
-from apptrail.operators.timeline import Timeline
 from apptrail.schemas import APP_USER
-from apptrail.sources.history import read_page_visits, timed, timed_once
+from apptrail.sources.history import in_time_order, read_page_visits, timed
 
 CHECKOUT_STEPS = ("cart", "checkout", "payment", "order_done")
 
-_USER_PAGE = (*APP_USER, "current_page")
-
 
 def funnel(visits: DataFrame, steps: Sequence[str], limit_ms: int) -> DataFrame:
     """Per app and step, the users who viewed the steps up to it in order within ``limit_ms``."""
-    views = timed(visits, _USER_PAGE)
+    views = timed(visits, [*APP_USER, "current_page"])
     furthest = _furthest_steps(views.where(F.col("current_page").isin(list(steps))), steps, limit_ms)
     users = furthest.groupBy("app_id", "furthest").count()
     reached = (
@@ -73,14 +70,13 @@ def page_funnel(
 
 def commonest_paths(visits: DataFrame, places: int = 20, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Each app's most frequent runs of three consecutive views, each within ``gap_ms``."""
-    timeline = Timeline(APP_USER, ("time_ms", "log_id"))
-    views = timeline.sliced(timed_once(visits, _USER_PAGE, "time_ms"))
-    views = timeline.with_previous(views, "second", F.struct("time_ms", "current_page"))
-    views = timeline.with_previous(views, "first", F.col("second"))
     pages = ["page_1", "page_2", "page_3"]
     paths = (
-        views.where(f"greatest(time_ms - second.time_ms, second.time_ms - first.time_ms) <= {gap_ms:d}")
-        .where("first IS NOT NULL")
+        in_time_order(visits, APP_USER, "current_page")
+        .with_previous("second", "struct(time_ms, current_page)")
+        .with_previous("first", "second")
+        .rows.where(f"time_ms - second.time_ms <= {gap_ms:d}")
+        .where(f"second.time_ms - first.time_ms <= {gap_ms:d}")
         .selectExpr(
             *APP_USER,
             "first.current_page AS page_1",

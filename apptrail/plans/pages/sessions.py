@@ -5,41 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apptrail.functions.times import day_number, day_text, slot_of
-from apptrail.operators.sessions import SESSION_GAP_MS, with_session_no
-from apptrail.operators.timeline import Timeline
+from apptrail.functions.times import day_number, day_text
+from apptrail.operators.sessions import SESSION_GAP_MS
 from apptrail.schemas import APP_USER
-from apptrail.sources.history import read_page_visits, timed_once
+from apptrail.sources.history import in_time_order, read_page_visits
 
 
 def sessions_of_views(visits: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """One row per session, which ends when the user's next view is over ``gap_ms`` away.
 
-    Sessions are found among time slots and joined back to each slot's pages, so even the endless
-    session of a shared user id is aggregated in parallel.
+    Even the endless session of a shared user id is cut and aggregated in parallel.
     """
-    slot = [*APP_USER, "slot"]
-    slot_pages = (
-        timed_once(visits, (*APP_USER, "current_page"), "time_ms")
-        .withColumn("view", F.struct("time_ms", "log_id", "current_page"))
-        .groupBy(*APP_USER, slot_of("time_ms", gap_ms).alias("slot"), "current_page")
-        .agg(F.expr("count(*) AS n_views"), F.expr("min(view) AS first"), F.expr("max(view) AS last"))
-    )
-    spans = slot_pages.groupBy(slot).agg(
-        F.expr("min(first.time_ms) AS start_ms"), F.expr("max(last.time_ms) AS end_ms")
-    )
     return (
-        slot_pages.join(with_session_no(spans, APP_USER, gap_ms).select(*slot, "session_no"), slot)
-        .groupBy(*APP_USER, "session_no")
+        in_time_order(visits, APP_USER, "current_page")
+        .with_run_no("time_ms", continues=f"time_ms - previous <= {gap_ms:d}")
+        .rows.groupBy(*APP_USER, "run_no")
         .agg(
-            F.expr("min(first).time_ms AS start_ms"),
-            F.expr("max(last).time_ms AS end_ms"),
-            F.expr("sum(n_views) AS n_views"),
+            F.expr("min(time_ms) AS start_ms"),
+            F.expr("max(time_ms) AS end_ms"),
+            F.expr("count(*) AS n_views"),
             F.expr("count(DISTINCT current_page) AS n_pages"),
-            F.expr("min(first).current_page AS entry_page"),
-            F.expr("max(last).current_page AS exit_page"),
+            F.expr("max(if(starts_run, current_page, NULL)) AS entry_page"),
+            F.expr("max_by(current_page, struct(time_ms, log_id)) AS exit_page"),
         )
-        .drop("session_no")
+        .drop("run_no")
     )
 
 
@@ -55,15 +44,13 @@ def lost_page_reports(visits: DataFrame) -> DataFrame:
     the session before it if the length is the same and it either has a later place or is a resend.
     """
     placed = visits.where("page_visit_index >= 0 AND page_visit_index < page_view_cnt")
-    view = ("time_ms", "page_view_cnt", "page_visit_index")
     advances = "page_visit_index > previous.page_visit_index"
     is_resend = "page_visit_index = previous.page_visit_index AND time_ms = previous.time_ms"
     continues = f"page_view_cnt = previous.page_view_cnt AND ({advances} OR {is_resend})"
-    timeline = Timeline(APP_USER, ("time_ms", "log_id"))
-    views = timeline.sliced(timed_once(placed, APP_USER, *view))
     sessions = (
-        timeline.with_run_no(views, F.struct(*view), continues)
-        .groupBy(*APP_USER, "run_no")
+        in_time_order(placed, APP_USER, "page_view_cnt", "page_visit_index")
+        .with_run_no("struct(time_ms, page_view_cnt, page_visit_index)", continues)
+        .rows.groupBy(*APP_USER, "run_no")
         .agg(
             day_number("min(time_ms)").alias("day"),
             F.expr(f"max(page_view_cnt) - count_if(starts_run OR {advances}) AS n_missing"),

@@ -10,7 +10,13 @@ from apptrail.functions.times import DAY_MS, day_number, day_text
 from apptrail.operators.asof import with_latest_state
 from apptrail.operators.ranking import with_share
 from apptrail.schemas import APP_USER
-from apptrail.sources.history import loaded_once, read_page_visits, read_startups, timed_once
+from apptrail.sources.history import (
+    loaded_once,
+    read_page_visits,
+    read_startups,
+    timed,
+    timed_once,
+)
 
 APP_PAGE = ("app_id", "current_page")
 LEAVE = ""
@@ -86,10 +92,10 @@ def views_by_city(visits: DataFrame, startups: DataFrame, max_age_ms: int = DAY_
 
     The city is null for views with no startup in the ``max_age_ms`` before.
     """
-    views = timed_once(visits, APP_USER, "time_ms")
-    located = timed_once(startups, (*APP_USER, "city"), "time_ms")
+    views, located = timed(visits, APP_USER), timed(startups, [*APP_USER, "city"])
     return (
         with_latest_state(views, located, APP_USER, ["city"], max_age_ms)
+        .where("is_event")
         .groupBy("app_id", day_number("time_ms").alias("day"), F.expr("state.city AS city"))
         .agg(F.expr("count(*) AS n_views"), F.expr("count(DISTINCT user_id) AS n_users"))
         .withColumn("day", day_text("day"))

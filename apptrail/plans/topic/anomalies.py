@@ -16,9 +16,9 @@ from apptrail.workspace import checkpointed
 def find_rewinds(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """Commits that moved a position backwards, with the number of messages they went back over."""
     columns = ["commit_id", "group_id", *PARTITION, "until_offset", "previous_offset"]
-    timeline = Timeline(("group_id", *PARTITION), ("commit_id",))
-    commits = timeline.sliced_by(commits, slot_of("commit_id", OFFSET_BLOCK))
-    commits = timeline.with_previous(commits, "previous_offset", F.col("until_offset"))
+    commits = commits.select("group_id", *PARTITION, "commit_id", "until_offset")
+    timeline = Timeline.sampled(commits, ["group_id", *PARTITION], ["commit_id"])
+    commits = timeline.with_previous("previous_offset", "until_offset").rows
     rewinds = checkpointed(commits.where("until_offset < previous_offset").select(columns))
     ends = rewinds.selectExpr("*", "explode(array(until_offset, previous_offset)) AS probe_offset")
     return (
@@ -36,11 +36,10 @@ def offset_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_gaps(messages: DataFrame) -> DataFrame:
     """Each run of missing offsets between two messages, and when the later one arrived."""
-    timeline = Timeline(PARTITION, ("msg_offset",))
-    messages = timeline.sliced_by(messages, slot_of("msg_offset", OFFSET_BLOCK))
     return (
-        timeline.with_previous(messages, "previous_offset", F.col("msg_offset"))
-        .where("msg_offset > previous_offset + 1")
+        Timeline.in_blocks(messages, PARTITION, ["msg_offset"], slot_of("msg_offset", OFFSET_BLOCK))
+        .with_previous("previous_offset", "msg_offset")
+        .rows.where("msg_offset > previous_offset + 1")
         .selectExpr(
             *PARTITION,
             "previous_offset + 1 AS from_offset",

@@ -14,6 +14,9 @@ LONGEST_USE_MS = DAY_MS
 
 _APP_DAY = ("app_id", "day")
 
+# Both jobs sort one row per distinct millisecond, so this bounds the rows of a block.
+_BLOCK_MS = 10 * MINUTE_MS
+
 
 def duration_percentiles(startups: DataFrame) -> DataFrame:
     """Exact nearest-rank percentiles of the time in use, per app and day.
@@ -25,15 +28,14 @@ def duration_percentiles(startups: DataFrame) -> DataFrame:
     durations = timed_once(usable, ["app_id"], "day", "active_time_ms")
     durations = durations.groupBy(*_APP_DAY, "active_time_ms").count()
     totals = durations.groupBy(*_APP_DAY).agg(F.expr("sum(count) AS n_startups"))
-    timeline = Timeline(_APP_DAY, ("active_time_ms",))
-    durations = timeline.sliced_by(durations, slot_of("active_time_ms", MINUTE_MS))
     percentiles = (
         F.expr(f"min(active_time_ms) FILTER (WHERE rank * 100 >= n_startups * {p}) AS p{p}_ms")
         for p in PERCENTILES
     )
     return (
-        timeline.with_running(durations, "rank", "sum", F.col("count"))
-        .join(totals, list(_APP_DAY))
+        Timeline.in_blocks(durations, _APP_DAY, ["active_time_ms"], slot_of("active_time_ms", _BLOCK_MS))
+        .with_running(rank=("sum", "count"))
+        .rows.join(totals, list(_APP_DAY))
         .groupBy(*_APP_DAY, "n_startups")
         .agg(
             F.expr("sum(active_time_ms * count) AS total_ms"),
@@ -68,11 +70,10 @@ def daily_peaks(startups: DataFrame) -> DataFrame:
         .groupBy(*_APP_DAY, "at_ms")
         .agg(F.expr("sum(change) AS change"))
     )
-    timeline = Timeline(_APP_DAY, ("at_ms",))
-    changes = timeline.sliced_by(changes, slot_of("at_ms", 10 * MINUTE_MS))
     return (
-        timeline.with_running(changes, "in_use", "sum", F.col("change"))
-        .groupBy(*_APP_DAY)
+        Timeline.in_blocks(changes, _APP_DAY, ["at_ms"], slot_of("at_ms", _BLOCK_MS))
+        .with_running(in_use=("sum", "change"))
+        .rows.groupBy(*_APP_DAY)
         .agg(
             F.expr("max(in_use) AS peak_sessions"),
             F.expr("min_by(at_ms, struct(-in_use, at_ms)) AS peak_at_ms"),

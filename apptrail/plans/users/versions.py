@@ -7,17 +7,14 @@ from pyspark.sql import functions as F
 
 from apptrail.functions.times import day_text
 from apptrail.operators.ranking import with_share
-from apptrail.operators.timeline import Timeline
 from apptrail.schemas import APP_USER
-from apptrail.sources.history import read_startups, timed, timed_once
-
-_VERSIONED = (*APP_USER, "app_version")
+from apptrail.sources.history import in_time_order, read_startups, timed
 
 
 def daily_versions(startups: DataFrame) -> DataFrame:
     """Users per app, day and version, each user counting with their last startup of the day."""
     users = (
-        timed(startups, _VERSIONED)
+        timed(startups, [*APP_USER, "app_version"])
         .groupBy(*APP_USER, "day")
         .agg(F.expr("max_by(app_version, struct(time_ms, log_id)) AS app_version"))
         .groupBy("app_id", "day", "app_version")
@@ -37,13 +34,13 @@ def version_periods(startups: DataFrame) -> DataFrame:
     A period is valid until the next one begins, so the first startup of each period is also
     handed to the period before.
     """
-    timeline = Timeline(APP_USER, ("time_ms", "log_id"))
-    rows = timeline.sliced(timed_once(startups, _VERSIONED, "time_ms"))
     periods = "if(starts_run AND run_no > 1, array(run_no, run_no - 1), array(run_no))"
     return (
-        timeline.with_run_no(rows, F.col("app_version"), continues="app_version = previous")
-        .selectExpr("*", f"explode({periods}) AS period_no")
-        .groupBy(*APP_USER, "period_no", F.expr("if(period_no = run_no, app_version, previous) AS app_version"))
+        in_time_order(startups, APP_USER, "app_version")
+        .with_run_no("app_version", continues="app_version = previous")
+        .rows.selectExpr("*", f"explode({periods}) AS period_no")
+        .withColumn("app_version", F.expr("if(period_no = run_no, app_version, previous)"))
+        .groupBy(*APP_USER, "period_no", "app_version")
         .agg(
             F.expr("min(time_ms) AS valid_from_ms"),
             F.expr("min(time_ms) FILTER (WHERE period_no < run_no) AS valid_to_ms"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from apptrail.functions.buckets import LINE_END, bucket_of
 from apptrail.functions.lines import line_of
+from apptrail.functions.times import wall_clock_ms
 from apptrail.session import defaulting
 from apptrail.sources.archive import BUCKET_FOLDERS
 
@@ -21,8 +22,10 @@ _NO_CHECKSUM_FILES = {
 
 def bucketed_lines(messages: DataFrame, zone: str = "UTC") -> DataFrame:
     """Every message that has a payload, unparsed, as ``bucket_path`` and ``line``."""
-    return messages.where("msg_value IS NOT NULL").select(
-        bucket_of("arrived_at", zone).alias("bucket_path"), line_of("msg_value").alias("line")
+    return (
+        messages.where("msg_value IS NOT NULL")
+        .withColumn("clock_ms", wall_clock_ms("unix_millis(arrived_at)", zone))
+        .select(bucket_of("clock_ms").alias("bucket_path"), line_of("msg_value").alias("line"))
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from apptrail.functions.conditions import all_present
 from apptrail.functions.times import day_number, is_clock_set
+from apptrail.operators.timeline import Timeline
 from apptrail.schemas import ERROR, PAGE_VISIT, STARTUP
 from apptrail.sources.tables import read_table
 
@@ -51,3 +52,10 @@ def loaded_once(records: DataFrame, *columns: str) -> DataFrame:
 def timed_once(records: DataFrame, required: Sequence[str], *others: str) -> DataFrame:
     """:func:`timed` without copies, narrowed to ``log_id``, ``required`` and ``others``."""
     return loaded_once(timed(records, required), *required, *others)
+
+
+def in_time_order(records: DataFrame, keys: Sequence[str], *required: str) -> Timeline:
+    """The usable records of each key, without copies, by device time and then by ``log_id``."""
+    order = ("time_ms", "log_id")
+    rows = timed(records, [*keys, *required]).select(*keys, *required, *order)
+    return Timeline.sampled(rows, keys, order)

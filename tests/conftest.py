@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from apptrail.operators import timeline
 from apptrail.session import build_session
 from tests.made_up import awkward_tables, write_tables
 
@@ -32,8 +33,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture
-def many_slices(spark: SparkSession) -> Iterator[None]:
-    """Keep small data spread over all partitions, as large data would be."""
+def many_slices(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Cut small data into slices and keep it spread over all partitions, as large data would be."""
+    monkeypatch.setattr(timeline, "SLICE_ROWS", 4)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from apptrail.operators.joins import broadcast_if_small
-from apptrail.operators.timeline import SLICE, Timeline
+from apptrail.operators.timeline import MAX_CUTS, SLICE, Timeline
 from apptrail.plans.counters.recount import city_day_recount, local_day_city_counts
 from apptrail.plans.records.drift import json_key_drift
 from apptrail.plans.users.activity import rolling_active_users
@@ -43,25 +43,41 @@ def test_only_sides_within_the_limit_are_broadcast(spark, max_rows, is_broadcast
     assert ("broadcast" in side._jdf.queryExecution().analyzed().toString()) == is_broadcast
 
 
-def test_one_key_at_one_instant_is_cut_into_even_slices(spark, many_slices):
-    rows = spark.range(40_000).selectExpr("'shared' AS user_id", "0L AS time_ms", "id AS log_id")
-    slices = Timeline(("user_id",), ("time_ms", "log_id")).sliced(rows).groupBy(SLICE).count()
-    assert max(row["count"] for row in slices.collect()) < 10_000
+def one_user_at_one_instant(spark, n_rows: int) -> Timeline:
+    rows = spark.range(n_rows).selectExpr("'shared' AS user_id", "0L AS time_ms", "id AS log_id")
+    return Timeline.sampled(rows, ["user_id"], ["time_ms", "log_id"])
 
 
-@pytest.mark.parametrize("by_range", [True, False])
-def test_timeline_functions_carry_over_slices(spark, many_slices, by_range):
+def test_a_large_key_is_sliced_even_if_all_its_times_tie(spark):
+    sizes = one_user_at_one_instant(spark, 2_000_000).rows.groupBy(*SLICE).count().collect()
+    assert max(row["count"] for row in sizes) < 200_000
+
+
+def test_a_small_key_gets_a_plain_window(spark):
+    plan = plan_of(one_user_at_one_instant(spark, 2_000).with_previous("before", "log_id").rows)
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_the_number_of_slices_is_bounded(spark, many_slices):
+    timeline = one_user_at_one_instant(spark, 200_000).with_running(rank=("sum", "1"))
+    assert timeline.rows.select(*SLICE).distinct().count() <= MAX_CUTS + 1
+    assert timeline.rows.where("rank = log_id + 1").count() == 200_000
+
+
+@pytest.mark.parametrize("is_sampled", [True, False])
+def test_timeline_functions_carry_over_slices(spark, many_slices, is_sampled):
     pick = random.Random(1)
     values = {key: pick.choices([None] * 20 + [1, 2, 3], k=n) for key, n in zip("abc", (1, 300, 9))}
     rows = spark.createDataFrame(
         [(key, n, value) for key in values for n, value in enumerate(values[key])],
         "key string, n bigint, value bigint",
     )
-    timeline = Timeline(("key",), ("n",))
-    rows = timeline.sliced(rows) if by_range else timeline.sliced_by(rows, F.expr("n div 7"))
-    rows = timeline.with_previous(rows, "previous", F.col("n"))
-    rows = timeline.with_latest(rows, "latest", F.col("value"))
-    rows = timeline.with_running(rows, "total", "sum", F.col("value"))
+    if is_sampled:
+        timeline = Timeline.sampled(rows, ["key"], ["n"])
+    else:
+        timeline = Timeline.in_blocks(rows, ["key"], ["n"], F.expr("n div 7"))
+    timeline = timeline.with_previous("previous", "n").with_latest("latest", "value")
+    rows = timeline.with_running(total=("sum", "value")).rows
 
     expected = []
     for key, own in values.items():
