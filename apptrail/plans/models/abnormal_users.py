@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apptrail.functions.times import HOUR_MS
+from apptrail.functions.times import HOUR_MS, day_text
+from apptrail.operators.dispositions import REQUIRED_COLUMNS
+from apptrail.operators.joins import broadcast_if_small
 from apptrail.sources.history import read_page_visits, read_startups, timed_once
 from apptrail.workspace import checkpointed
 
@@ -115,3 +117,27 @@ def score_users(signals: DataFrame, threshold: float = ABNORMAL_SCORE) -> DataFr
 def abnormal_user_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's signals and anomaly score; ``is_abnormal`` marks those to keep out of counts."""
     return score_users(user_signals(read_startups(spark, data_dir), read_page_visits(spark, data_dir)))
+
+
+def counts_without(startups: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Valid startups per day and city, apart from those of the ``excluded`` user ids.
+
+    Startups are counted per user first, so the shared ids do not crowd one side of the join.
+    """
+    users = timed_once(startups, REQUIRED_COLUMNS, "day").groupBy("day", "city", "user_id").count()
+    flags = broadcast_if_small(excluded.selectExpr("user_id", "true AS is_excluded").distinct())
+    return (
+        users.join(flags, "user_id", "left")
+        .groupBy("day", "city")
+        .agg(
+            F.expr("sum(if(is_excluded, 0, count)) AS click_count"),
+            F.expr("sum(if(is_excluded, count, 0)) AS excluded_count"),
+        )
+        .withColumn("day", day_text("day"))
+    )
+
+
+def screened_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily city counts without the abnormal users, next to the startups that this removes."""
+    abnormal = abnormal_user_detection(spark, data_dir).where("is_abnormal")
+    return counts_without(read_startups(spark, data_dir), abnormal)

@@ -1,4 +1,4 @@
-"""Picking raw lines by the words in them."""
+"""Picking messages from the topic: by the words in them, or by the counter's rules."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from apptrail.functions.lines import contains_any
+from apptrail.operators.dispositions import counted_startups
 from apptrail.operators.records import with_line
-from apptrail.schemas import POSITION
+from apptrail.schemas import MARKERS, POSITION, STARTUP
 from apptrail.sources.tables import read_messages
 
 
@@ -22,3 +23,14 @@ def keyword_line_filter(
 ) -> DataFrame:
     """The topic's lines that contain any of ``keywords``."""
     return lines_containing(read_messages(spark, data_dir), keywords)
+
+
+def marked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that mention the marker of any record kind, which leaves out heartbeats."""
+    return lines_containing(read_messages(spark, data_dir), MARKERS)
+
+
+def validated_startups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed startups behind the validated counts, to trace a total back to its messages."""
+    startups = counted_startups(with_line(read_messages(spark, data_dir)))
+    return startups.select(*POSITION, *STARTUP.columns)

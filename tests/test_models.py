@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from apptrail.plans.models import error_category
-from apptrail.plans.models.abnormal_users import abnormal_user_detection
+from apptrail.plans.models.abnormal_users import abnormal_user_detection, screened_city_counts
 from apptrail.plans.models.churn import churn_prediction, churn_scores
 from apptrail.plans.models.error_category import error_category_prediction
 from apptrail.plans.models.forecast import city_count_forecast, weekly_forecast
@@ -227,6 +227,9 @@ def test_scripted_and_shared_ids_are_flagged_and_people_are_not(spark, tmp_path)
     assert scores.count() == 64
     flagged = {row.user_id for row in scores.where("is_abnormal").collect()}
     assert flagged == {"flood", "replay", "shared", "crawler"}
+    totals = screened_city_counts(spark, data_dir).groupBy().sum("click_count", "excluded_count")
+    n_excluded = sum(row["user_id"] in flagged for row in startups)
+    assert bag(totals) == bag([(len(startups) - n_excluded, n_excluded)])
 
 
 def test_the_factory_default_id_is_abnormal_and_few_others_are(spark, large_dir):
