@@ -2,58 +2,72 @@
 
 from __future__ import annotations
 
+import copy
+import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import SparkSession
 
+# Spark's readers skip names that start like this.
+_HIDDEN = ("_", ".")
+_PATTERN_SYNTAX = re.compile(r"([\\{}\[\]*?])")
+
 
 class Folder:
     """A path on the cluster's file system. Publishing relies on its renames being atomic."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
         self.path = path.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_list = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray
+        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        return self._at(f"{self.path}/{name}")
 
     def exists(self) -> bool:
-        return self._files.exists(self._path)
+        return self._files.exists(self._hadoop_path(self.path))
+
+    def names(self, depth: int = 1) -> list[str]:
+        """The sorted relative paths ``depth`` levels down, without the hidden ones.
 
-    def names(self) -> list[str]:
-        """The sorted names inside, without the hidden ones that Spark's readers skip."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        The listing leaves the JVM as one string; a call per entry would take far longer.
+        """
+        pattern = _PATTERN_SYNTAX.sub(r"\\\1", self.path) + "/*" * depth
+        found = self._paths_of(self._files.globStatus(self._hadoop_path(pattern)))
+        listing = self._as_list(found).mkString("\n")
+        paths = (path.split("/")[-depth:] for path in listing.splitlines())
+        return sorted("/".join(p) for p in paths if not any(n.startswith(_HIDDEN) for n in p))
 
     def move_to(self, target: Folder) -> None:
-        """Rename this folder or file, never replacing anything."""
-        if target.exists():
+        """Rename this folder or file within an existing folder, never replacing anything."""
+        destination = self._hadoop_path(target.path)
+        if self._files.exists(destination):
             raise FileExistsError(target.path)
-        self._files.mkdirs(target._path.getParent())
-        if not self._files.rename(self._path, target._path):
+        if not self._files.rename(self._hadoop_path(self.path), destination):
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def merge_into(self, target: Folder) -> None:
-        """Move the content into ``target``. Repeating an interrupted call moves the rest."""
-        present = set(target.names())
-        for name in self.names():
-            if name not in present:
-                (self / name).move_to(target / name)
-            elif self._files.getFileStatus((self / name)._path).isDirectory():
-                (self / name).merge_into(target / name)
-            else:
-                raise FileExistsError((target / name).path)
+        """Move the content into ``target``, whole folders where they are new there.
+
+        Repeating an interrupted call moves the rest.
+        """
+        self._files.mkdirs(self._hadoop_path(target.path))
+        depth = 1
+        while names := self.names(depth):
+            for name in names:
+                with suppress(FileExistsError):
+                    (self / name).move_to(target / name)
+            depth += 1
 
     @contextmanager
     def publishing(self) -> Iterator[Folder]:
         """Yield a draft that takes this folder's name if the block succeeds."""
-        with Folder(self.spark, self._path.getParent().toString()).drafting() as draft:
+        parent = self._files.makeQualified(self._hadoop_path(self.path)).getParent().toString()
+        with self._at(parent).drafting() as draft:
             yield draft
             draft.move_to(self)
 
@@ -61,8 +75,17 @@ class Folder:
     def drafting(self) -> Iterator[Folder]:
         """Yield a new folder in here that readers skip. What the block leaves in it is removed."""
         draft = self / f"_drafts/{uuid.uuid4().hex}"
-        self._files.mkdirs(draft._path)
+        self._files.mkdirs(self._hadoop_path(draft.path))
         try:
             yield draft
         finally:
-            self._files.delete(draft._path, True)
+            draft.remove()
+
+    def remove(self) -> None:
+        """Delete the folder. This is only for folders that the caller has made itself."""
+        self._files.delete(self._hadoop_path(self.path), True)
+
+    def _at(self, path: str) -> Folder:
+        other = copy.copy(self)
+        other.path = path.rstrip("/")
+        return other

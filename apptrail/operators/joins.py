@@ -1,13 +1,19 @@
-"""Broadcasting behind a size check."""
+"""Keeping the large side of a join in place: checked broadcasts, and filters that prune it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import heapq
+from itertools import chain, pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from apptrail.functions.times import DAY_MS, day_number
 from apptrail.workspace import checkpointed
 
 BROADCAST_ROWS = 500_000
+MAX_LISTED_DAYS = 10_000
+MAX_DAY_RANGES = 32
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -19,3 +25,24 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     if not rows.is_cached:
         rows = checkpointed(rows)
     return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
+def near_in_time(rows: DataFrame, first_ms: str, last_ms: str, reach_ms: int = 0) -> Column:
+    """A condition that holds for every period within ``reach_ms`` of a period in ``rows``.
+
+    It lists ranges of whole days, so Parquet can test it against a file's minimum and maximum.
+    The ranges are split at the widest gaps between the days that occur.
+    """
+    first, last = day_number(f"({first_ms} - {reach_ms})"), day_number(f"({last_ms} + {reach_ms})")
+    touched = rows.select(F.explode(F.sequence(first, last))).distinct()
+    days = sorted(day for (day,) in touched.take(MAX_LISTED_DAYS + 1))
+    if not 0 < len(days) <= MAX_LISTED_DAYS:
+        return F.lit(bool(days))
+    gaps = [(before, after) for before, after in pairwise(days) if after > before + 1]
+    gaps = sorted(heapq.nlargest(MAX_DAY_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    bounds = [days[0], *chain.from_iterable(gaps), days[-1]]
+    overlaps = (
+        f"({last_ms} >= {start * DAY_MS} AND {first_ms} < {(end + 1) * DAY_MS})"
+        for start, end in zip(bounds[::2], bounds[1::2])
+    )
+    return F.expr(" OR ".join(overlaps))

@@ -7,7 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The JVM never compiles a longer method to machine code. Decoding several record kinds at once
+# can exceed it, and then runs faster operator by operator than as one generated method.
+COMPILED_METHODS_ONLY = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 DEFAULT_SETTINGS = {
+    **COMPILED_METHODS_ONLY,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression multiplies the planning time.

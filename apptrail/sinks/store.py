@@ -13,6 +13,8 @@ skipped, which makes replays harmless. A store has one writer at a time and any
 
 from __future__ import annotations
 
+import time
+from collections import defaultdict, deque
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apptrail.folders import Folder
-from apptrail.operators.joins import broadcast_if_small
+from apptrail.operators.joins import broadcast_if_small, near_in_time
 from apptrail.sources.tables import empty_table
 
 _FULL = ".full"
@@ -32,14 +34,17 @@ _COMMIT_NO = "bigint(split_part(split_part(_metadata.file_path, '/', -3), '-', 1
 class Table:
     """A table in a store. With a ``key`` the latest row per key counts; without, rows add up.
 
-    A row for which the SQL condition ``deleted_if`` holds removes its key. A small table that is
-    ``always_whole`` is replaced by each commit that writes it.
+    ``deleted_if`` is the SQL condition under which a row removes its key. ``period`` names the
+    columns with a row's first and last millisecond, by which lookups skip old data; a key's
+    period may grow but not shrink. A small table that is ``always_whole`` is replaced by each
+    commit that writes it.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     deleted_if: str = "false"
+    period: tuple[str, str] | None = None
     always_whole: bool = False
 
     @property
@@ -50,17 +55,25 @@ class Table:
 class Store:
     """The commits under ``root`` as they were when it was opened, plus those made through it.
 
-    Each write costs only the changed rows. After ``max_parts`` of them a keyed table is written
-    in full, which bounds the number of parts that a read has to merge.
+    A write costs only the changed rows. After ``max_parts`` of them, a table with a key or a
+    period is written in full, which bounds the parts that a read has to merge. Parts that this
+    object wrote itself are removed ``retention_secs`` after a full one has replaced them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, max_parts: int = 16) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, max_parts: int = 16, retention_secs: float = 3600
+    ) -> None:
         self.spark = spark
         self.root = Folder(spark, root)
         self._max_parts = max_parts
+        self._retention_secs = retention_secs
         self._commits = self.root.names()
         self._tokens = {commit.partition("-")[2] for commit in self._commits}
-        self._contents: dict[str, list[str]] = {}
+        self._parts: dict[str, list[str]] = defaultdict(list)
+        self._own_parts: set[str] = set()
+        self._replaced: deque[tuple[float, str]] = deque()
+        for part in self.root.names(depth=2):
+            self._register(part)
 
     def has(self, token: str) -> bool:
         return token in self._tokens
@@ -70,21 +83,28 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows."""
-        return self._current(table, self.history(table))
+        return _current(table, self.history(table), len(self._parts[table.name]))
 
-    def read_matching(self, table: Table, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    def read_matching(
+        self, table: Table, wanted: DataFrame, on: Sequence[str], reach_ms: int = 0
+    ) -> DataFrame:
         """The current rows that agree with some row of ``wanted`` in the columns ``on``.
 
-        For a batch of ordinary size this filters the scan, and the table is not shuffled.
+        For a batch of ordinary size this filters the scan, and the table is not shuffled. If the
+        table has a period, ``wanted`` must have one too, and rows further than ``reach_ms`` from
+        all wanted periods may be left out.
         """
-        rows = self.history(table)
-        if self._paths(table):
-            rows = rows.join(broadcast_if_small(wanted).select(*on), list(on), "left_semi")
-        return self._current(table, rows)
+        rows, n_parts = self.history(table), len(self._parts[table.name])
+        if n_parts:
+            wanted = broadcast_if_small(wanted)
+            if table.period:
+                rows = rows.where(near_in_time(wanted, *table.period, reach_ms))
+            rows = rows.join(wanted.select(*on), list(on), "left_semi")
+        return _current(table, rows, n_parts)
 
     def history(self, table: Table) -> DataFrame:
         """All rows written since the table was last whole, each with its ``commit_no``."""
-        paths = self._paths(table)
+        paths = [f"{self.root.path}/{part}" for part in self._parts[table.name]]
         if not paths:
             return empty_table(self.spark, f"commit_no bigint, {table.schema}")
         return self.spark.read.schema(table.schema).parquet(*paths).selectExpr(_COMMIT_NO, "*")
@@ -99,39 +119,45 @@ class Store:
     @contextmanager
     def committing(self, token: str) -> Iterator[Folder]:
         """Yield the draft of the next commit, for work that writes more than tables."""
-        name = f"{self._next_number():012d}-{token}"
-        with (self.root / name).publishing() as draft:
+        commit = f"{self._next_number():012d}-{token}"
+        with (self.root / commit).publishing() as draft:
             yield draft
-        self._commits.append(name)
+        self._commits.append(commit)
         self._tokens.add(token)
+        for name in (self.root / commit).names():
+            self._own_parts.add(f"{commit}/{name}")
+            self._register(f"{commit}/{name}")
+        while self._replaced and time.monotonic() - self._replaced[0][0] >= self._retention_secs:
+            (self.root / self._replaced.popleft()[1]).remove()
 
     def write(self, draft: Folder, table: Table, rows: DataFrame) -> None:
         """Put a table's changed rows into a draft from :meth:`committing`."""
-        rows = rows.selectExpr(*table.columns)
-        whole = table.always_whole
-        if table.key and not whole and len(self._paths(table)) >= self._max_parts:
+        rows, name = rows.selectExpr(*table.columns), table.name
+        n_parts = len(self._parts[name])
+        if table.always_whole:
+            name += _FULL
+        elif (table.key or table.period) and n_parts >= self._max_parts:
             newest = rows.withColumn("commit_no", F.lit(self._next_number()))
-            rows, whole = self._current(table, self.history(table).unionByName(newest)), True
-        rows.write.parquet(f"{draft.path}/{table.name}{_FULL if whole else ''}")
+            rows = _current(table, self.history(table).unionByName(newest), n_parts + 1)
+            rows = rows.orderBy(table.period[0], *table.columns) if table.period else rows
+            name += _FULL
+        rows.write.parquet(f"{draft.path}/{name}")
 
     def _next_number(self) -> int:
         return int(self._commits[-1].partition("-")[0]) + 1 if self._commits else 1
 
-    def _paths(self, table: Table) -> list[str]:
-        paths = []
-        for commit in reversed(self._commits):
-            if commit not in self._contents:
-                self._contents[commit] = (self.root / commit).names()
-            path = f"{self.root.path}/{commit}/{table.name}"
-            if table.name + _FULL in self._contents[commit]:
-                return [*paths, path + _FULL]
-            if table.name in self._contents[commit]:
-                paths.append(path)
-        return paths
-
-    def _current(self, table: Table, history: DataFrame) -> DataFrame:
-        if table.key and len(self._paths(table)) >= min(2, self._max_parts):
-            values = (column for column in table.columns if column not in table.key)
-            latest = (F.expr(f"max_by({column}, commit_no) AS {column}") for column in values)
-            history = history.groupBy(*table.key).agg(*latest)
-        return history.where(f"NOT ({table.deleted_if})").selectExpr(*table.columns)
+    def _register(self, part: str) -> None:
+        parts = self._parts[part.partition("/")[2].removesuffix(_FULL)]
+        if part.endswith(_FULL):
+            self._replaced.extend((time.monotonic(), p) for p in parts if p in self._own_parts)
+            self._own_parts.difference_update(parts)
+            parts.clear()
+        parts.append(part)
+
+
+def _current(table: Table, history: DataFrame, n_parts: int) -> DataFrame:
+    if table.key and n_parts > 1:
+        values = (column for column in table.columns if column not in table.key)
+        latest = (F.expr(f"max_by({column}, commit_no) AS {column}") for column in values)
+        history = history.groupBy(*table.key).agg(*latest)
+    return history.where(f"NOT ({table.deleted_if})").selectExpr(*table.columns)

@@ -51,8 +51,9 @@ class KafkaTopic:
         return {**options, **self.options}
 
     def stream(self, spark: SparkSession, positions: DataFrame | None = None) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self.reader_options(positions))
-        return from_kafka_columns(reader.load())
+        """A busy partition's offsets are split over several tasks, so that all cores have work."""
+        reader = spark.readStream.option("minPartitions", spark.sparkContext.defaultParallelism)
+        return from_kafka_columns(reader.load(format="kafka", **self.reader_options(positions)))
 
     def _starting_offsets(self, positions: DataFrame | None) -> str:
         if positions is None or self.partitions is None:

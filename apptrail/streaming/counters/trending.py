@@ -17,6 +17,7 @@ TRENDING_CITIES = Table(
     "trending_cities",
     "window_start_ms bigint, place int, city string, click_count bigint",
     key=("window_start_ms", "place"),
+    period=("window_start_ms", "window_start_ms"),
 )
 WINDOW_MS = HOUR_MS
 SLIDE_MS = 10 * MINUTE_MS

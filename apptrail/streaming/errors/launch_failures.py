@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from apptrail.functions.times import MINUTE_MS, slot_of
+from apptrail.functions.times import MINUTE_MS, floor_to
 from apptrail.operators.events import user_events
 from apptrail.schemas import APP_USER, ERROR, POSITION, POSITION_SCHEMA, STARTUP
 from apptrail.sinks.store import Store, Table
@@ -19,7 +19,8 @@ HORIZON_MS = MINUTE_MS
 FRAMED_EVENTS = Table(
     "framed_events",
     f"{POSITION_SCHEMA}, app_id string, user_id string, app_version string, "
-    "is_error boolean, time_ms bigint, frame bigint",
+    "is_error boolean, time_ms bigint, frame_ms bigint",
+    period=("frame_ms", "frame_ms"),
 )
 LAUNCH_FAILURES = Table(
     "launch_failures",
@@ -27,7 +28,7 @@ LAUNCH_FAILURES = Table(
     "n_errors bigint, first_error_ms bigint",
     key=POSITION,
 )
-_FRAME = (*APP_USER, "frame")
+_FRAME = (*APP_USER, "frame_ms")
 
 
 def start_launch_failures(spark: SparkSession, settings: JobSettings) -> StreamingQuery:
@@ -36,12 +37,12 @@ def start_launch_failures(spark: SparkSession, settings: JobSettings) -> Streami
     A stream-to-stream join would pair every startup of a busy user with each of their errors.
     Here a batch only recounts the frames that it touches.
     """
+    frames = f"if(is_error, array(minute_ms - {HORIZON_MS}, minute_ms), array(minute_ms))"
     events = (
         user_events(settings.lines(spark), [STARTUP, ERROR])
-        .withColumns(
-            {"is_error": F.col("kind") == ERROR.name, "minute": slot_of("time_ms", HORIZON_MS)}
-        )
-        .withColumn("frame", F.expr("explode(if(is_error, array(minute - 1, minute), array(minute)))"))
+        .withColumn("is_error", F.col("kind") == ERROR.name)
+        .withColumn("minute_ms", floor_to("time_ms", HORIZON_MS))
+        .withColumn("frame_ms", F.expr(f"explode({frames})"))
         .select(FRAMED_EVENTS.columns)
     )
     return start_job(events, settings, Store(spark, settings.store), _recount_frames)
@@ -61,8 +62,8 @@ def failed_startups(events: DataFrame) -> DataFrame:
     of a frame, which also bounds the rows that one task sorts.
     """
     events = events.selectExpr("*", f"pmod(time_ms, {HORIZON_MS}) AS phase")
-    this_minute = f"is_error AND time_ms div {HORIZON_MS} = frame"
-    next_minute = f"is_error AND time_ms div {HORIZON_MS} > frame"
+    this_minute = f"is_error AND time_ms < frame_ms + {HORIZON_MS}"
+    next_minute = f"is_error AND time_ms >= frame_ms + {HORIZON_MS}"
     phases = events.groupBy(*_FRAME, "phase").agg(
         F.expr(f"count_if({this_minute}) AS n_this"),
         F.expr(f"count_if({next_minute}) AS n_next"),

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from apptrail.operators.records import with_line
 from apptrail.operators.totals import accumulate
-from apptrail.session import defaulting
+from apptrail.session import COMPILED_METHODS_ONLY, defaulting
 from apptrail.sinks.store import Store, Table
 from apptrail.sources.topic import StoredTopic, Topic
 from apptrail.workspace import new_folder
@@ -108,7 +108,7 @@ def start_job(
             process(Batch(batch_rows, token, store, cleanup))
 
     writer = settings.writer(rows, default_seconds).outputMode("update").foreachBatch(on_batch)
-    with defaulting(spark, _STATE_IN_ROCKSDB if large_state else {}):
+    with defaulting(spark, COMPILED_METHODS_ONLY | (_STATE_IN_ROCKSDB if large_state else {})):
         return writer.start()
 
 

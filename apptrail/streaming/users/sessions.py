@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from apptrail.operators.events import user_events
@@ -16,7 +17,8 @@ USER_SESSIONS = Table(
     "app_id string, user_id string, start_ms bigint, end_ms bigint, "
     "n_startups bigint, n_views bigint, n_errors bigint",
     key=(*APP_USER, "start_ms"),
-    deleted_if="end_ms IS NULL",
+    deleted_if="n_startups + n_views + n_errors = 0",
+    period=("start_ms", "end_ms"),
 )
 _COUNTS = {
     "n_startups": f"count_if(kind = '{STARTUP.name}')",
@@ -31,17 +33,17 @@ def start_user_sessions(
     """Keep every session current, open ones included. A late event may extend or merge sessions.
 
     ``session_window`` would either drop late events or emit all sessions at every trigger, so
-    the batch is merged with the stored sessions of its own users instead.
+    the batch is merged with the stored sessions of its own users and days instead.
     """
 
     def process(batch: Batch) -> None:
-        key = list(USER_SESSIONS.key)
         spans = batch.keep(slot_spans(batch.rows, APP_USER, gap_ms, _COUNTS).drop("slot"))
-        stored = batch.keep(batch.store.read_matching(USER_SESSIONS, spans, APP_USER))
+        stored = batch.keep(batch.store.read_matching(USER_SESSIONS, spans, APP_USER, gap_ms))
         merged = batch.keep(merge_spans(stored.unionByName(spans), APP_USER, gap_ms, list(_COUNTS)))
         changed = merged.join(stored, USER_SESSIONS.columns, "left_anti")
-        absorbed = stored.select(key).join(merged, key, "left_anti")
-        batch.commit({USER_SESSIONS: changed.unionByName(absorbed, allowMissingColumns=True)})
+        absorbed = stored.join(merged, list(USER_SESSIONS.key), "left_anti")
+        emptied = absorbed.withColumns(dict.fromkeys(_COUNTS, F.lit(0)))
+        batch.commit({USER_SESSIONS: changed.unionByName(emptied)})
 
     events = user_events(settings.lines(spark), RECORD_KINDS).select(*APP_USER, "kind", "time_ms")
     return start_job(events, settings, Store(spark, settings.store), process)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from apptrail import workspace
+from apptrail.functions.times import DAY_MS
 from apptrail.session import defaulting
 from apptrail.sinks.store import Store, Table
 from apptrail.sinks.tables import publish_table
@@ -35,6 +36,35 @@ def test_upserts_and_deletes_survive_compaction(spark, tmp_path):
     assert bag(store.read(JOURNAL)) == bag(journal)
 
 
+def test_a_store_removes_only_replaced_parts_of_its_own(spark, tmp_path):
+    Store(spark, str(tmp_path)).commit("earlier-run", {VALUES: rows(spark, a=0)})
+    store = Store(spark, str(tmp_path), max_parts=2, retention_secs=0)
+    for n in (1, 2):
+        store.commit(f"step-{n}", {VALUES: rows(spark, b=n), JOURNAL: rows(spark, b=n)})
+    assert [part.partition("-")[2] for part in store.root.names(depth=2)] == [
+        "earlier-run/values",
+        "step-1/journal",
+        "step-2/journal",
+        "step-2/values.full",
+    ]
+    assert bag(Store(spark, str(tmp_path)).read(VALUES)) == bag([("a", 0), ("b", 2)])
+
+
+def test_lookups_skip_days_that_the_batch_is_far_from(spark, tmp_path):
+    spans = Table("spans", "name string, first_ms bigint, last_ms bigint", period=("first_ms", "last_ms"))
+
+    def days(*periods):
+        return spark.createDataFrame([("a", a * DAY_MS, b * DAY_MS) for a, b in periods], spans.schema)
+
+    store = Store(spark, str(tmp_path), max_parts=1)
+    store.commit("first", {spans: days((-9, -9), (0, 20), (8, 8), (11, 11))})
+    store.commit("second", {spans: days((50, 50), (500, 500))})
+    found = store.read_matching(spans, days((10, 10), (500, 500)), ["name"], reach_ms=DAY_MS)
+    assert bag(found) == bag(days((0, 20), (11, 11), (500, 500)))
+    scattered = days(*((day, day) for day in range(-9, 900, 3)))
+    assert bag(store.read_matching(spans, scattered, ["name"])) >= bag(days((-9, -9), (0, 20)))
+
+
 def test_a_token_is_applied_once(spark, tmp_path):
     for value in (1, 2):
         Store(spark, str(tmp_path)).commit("load", {JOURNAL: rows(spark, a=value)})
