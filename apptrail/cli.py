@@ -5,7 +5,6 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +19,7 @@ from apptrail.sources.topic import KafkaTopic, StoredTopic
 from apptrail.streaming.counters.day_close import start_day_close
 from apptrail.streaming.counters.deduplicated import start_deduplicated_counts
 from apptrail.streaming.counters.online import start_counter
-from apptrail.streaming.counters.running import start_running_counts, with_bounded_intake
+from apptrail.streaming.counters.running import start_running_counts
 from apptrail.streaming.counters.trending import start_trending_cities
 from apptrail.streaming.errors.launch_failures import start_launch_failures
 from apptrail.streaming.errors.spikes import start_error_spike_alerts
@@ -97,21 +96,19 @@ def _stream_parser(
     parser.add_argument("--max-batch", type=int, help="most messages in one batch")
     parser.add_argument("--drain", action="store_true", help="stop once the backlog is read")
     parser.set_defaults(
-        command=lambda spark, args: start(spark, _settings(spark, args), args).awaitTermination()
+        command=lambda spark, args: start(spark, _settings(args), args).awaitTermination()
     )
     return parser
 
 
-def _settings(spark: SparkSession, args: argparse.Namespace) -> JobSettings:
+def _settings(args: argparse.Namespace) -> JobSettings:
     if args.brokers:
-        topic = KafkaTopic(args.brokers, args.topic, args.partitions, args.max_batch)
+        topic = KafkaTopic(args.brokers, args.topic, args.partitions)
     else:
         topic = StoredTopic(args.messages)
-    settings = JobSettings(topic, args.store, args.checkpoint, args.trigger_seconds, args.drain)
-    if args.messages and args.max_batch:
-        # Only the files that are there now get paced, so there is nothing to wait for after them.
-        return replace(with_bounded_intake(spark, settings, args.max_batch), drain=True)
-    return settings
+    return JobSettings(
+        topic, args.store, args.checkpoint, args.trigger_seconds, args.drain, args.max_batch
+    )
 
 
 def _start_counter(

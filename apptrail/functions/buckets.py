@@ -23,8 +23,9 @@ def bucket_of(clock_ms: str) -> Column:
     date = f"date_from_unix_date(int(({clock_ms} - {of_day}) div {DAY_MS}))"
     month = f"year({date}) * 100 + month({date})"
     minute = f"{of_day} div {HOUR_MS} * 100 + {of_day} % {HOUR_MS} div {MINUTE_MS}"
-    parts = ((month, 6), (f"day({date})", 2), (minute, 4))
-    return F.expr(" || '/' || ".join(f"lpad(string({part}), {width}, '0')" for part, width in parts))
+    widths = {month: 6, f"day({date})": 2, minute: 4}
+    parts = (f"lpad(string({part}), {width}, '0')" for part, width in widths.items())
+    return F.expr(" || '/' || ".join(parts))
 
 
 def bucket_end(path: str | None) -> datetime | None:

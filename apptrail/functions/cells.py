@@ -32,12 +32,12 @@ class CellLayout:
             & (F.octet_length("cell_value") == TOTAL_BYTES)
         )
 
-    def day_in(self, row_key: str) -> Column:
+    def day_in_key(self, row_key: str = "row_key") -> Column:
         """The key's day, or null unless a real date and an underscore stand at the proper end."""
         pattern = rf"\A({_DATE_SHAPE})_" if self.day_first else rf"_({_DATE_SHAPE})\z"
         return F.regexp_extract(row_key, pattern, 1).try_cast("date").cast("string")
 
-    def city_in(self, row_key: str) -> Column:
+    def city_in_key(self, row_key: str = "row_key") -> Column:
         """All of the key but its day. Cities may hold underscores, so it is cut by position."""
         start = _DATE_PART + 1 if self.day_first else 1
         return F.expr(f"substring({row_key}, {start}, length({row_key}) - {_DATE_PART})")

@@ -1,0 +1,36 @@
+"""The step of :mod:`apptrail.operators.clustering` that runs inside a task: one k-means run."""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+_MAX_STEPS = 100
+
+
+def run_k_means(cells: pd.DataFrame) -> pd.DataFrame:
+    """Weighted Lloyd steps from a k-means++ start; one row with the centres and their cost."""
+    cells = cells.sort_values("cell")
+    points, weights = np.stack(cells["point"]), cells["weight"].to_numpy(dtype=float)
+    random = np.random.default_rng(cells["seed"].iloc[0])
+
+    centres, odds = points[:0], weights
+    while len(centres) < cells["k"].iloc[0] and odds.any():
+        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
+        odds = weights * _squared_distances(points, centres).min(axis=1)
+
+    for _ in range(_MAX_STEPS):
+        nearest = _squared_distances(points, centres).argmin(axis=1)
+        members = (nearest == np.arange(len(centres))[:, None]) * weights
+        if not members.any(axis=1).all():
+            break
+        previous, centres = centres, members @ points / members.sum(axis=1, keepdims=True)
+        if np.allclose(previous, centres, atol=1e-3):
+            break
+
+    cost = weights @ _squared_distances(points, centres).min(axis=1)
+    return pd.DataFrame({"cost": [cost], "centres": [sorted(centres.tolist())]})
+
+
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((points[:, None, :] - centres) ** 2).sum(axis=2)

@@ -29,6 +29,7 @@ BLOCK_SIZE = 500_000
 _SETTLED_GROWTH = 0.01
 
 _NODE = ["graph", "node"]
+_BLOCK_SCHEMA = "graph string, node string, block bigint, value double"
 
 
 def total_inflow(nodes: DataFrame, edges: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -75,14 +76,15 @@ def _settle(
 
     nodes = checkpointed(nodes)
     inner = checkpointed(edges.where("block = source_block"))
-    crossing = checkpointed(edges.where("block != source_block").withColumnRenamed("source", "node"))
+    crossing = checkpointed(edges.where("block != source_block"))
     rounds = [_settle_blocks(nodes, inner, step)]
     while len(rounds) < 2 or not is_settled(rounds):
-        arriving = crossing.join(rounds[-1].drop("block"), _NODE).selectExpr(
+        sources = rounds[-1].selectExpr("graph", "node AS source", "value")
+        arriving = crossing.join(sources, ["graph", "source"]).selectExpr(
             "graph", "target AS node", "block", f"{along_edge} AS value"
         )
-        merged = nodes.unionByName(arriving).groupBy(*_NODE, "block").agg(F.expr(f"{merge} AS value"))
-        rounds.append(_settle_blocks(merged, inner, step))
+        inflows = nodes.unionByName(arriving).groupBy(*_NODE, "block")
+        rounds.append(_settle_blocks(inflows.agg(F.expr(f"{merge} AS value")), inner, step))
     return rounds[-1].drop("block")
 
 
@@ -92,7 +94,7 @@ def _block(node: str) -> str:
 
 def _settle_blocks(nodes: DataFrame, edges: DataFrame, step: Callable) -> DataFrame:
     blocks = nodes.groupBy("graph", "block").cogroup(edges.groupBy("graph", "block"))
-    return checkpointed(blocks.applyInPandas(step, "graph string, node string, block bigint, value double"))
+    return checkpointed(blocks.applyInPandas(step, _BLOCK_SCHEMA))
 
 
 def _any(earlier: DataFrame, later: DataFrame, condition: str) -> bool:

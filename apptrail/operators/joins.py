@@ -16,13 +16,16 @@ MAX_LISTED_DAYS = 10_000
 MAX_DAY_RANGES = 32
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(
+    rows: DataFrame, max_rows: int = BROADCAST_ROWS, is_stored: bool = False
+) -> DataFrame:
     """Compute ``rows`` once and mark them for broadcast if there are at most ``max_rows``.
 
     Spark takes an aggregate to be as large as its input, so it would start shuffling the other
-    side of a join before finding out better. Beyond the limit the join shuffles as usual.
+    side of a join before finding out better. Beyond the limit the join shuffles as usual. Rows
+    that are cached or ``is_stored`` are counted where they are.
     """
-    if not rows.is_cached:
+    if not (is_stored or rows.is_cached):
         rows = checkpointed(rows)
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
@@ -33,7 +36,7 @@ def near_in_time(rows: DataFrame, first_ms: str, last_ms: str, reach_ms: int = 0
     It lists ranges of whole days, so Parquet can test it against a file's minimum and maximum.
     The ranges are split at the widest gaps between the days that occur.
     """
-    first, last = day_number(f"({first_ms} - {reach_ms})"), day_number(f"({last_ms} + {reach_ms})")
+    first, last = day_number(f"{first_ms} - {reach_ms}"), day_number(f"{last_ms} + {reach_ms}")
     touched = rows.select(F.explode(F.sequence(first, last))).distinct()
     days = sorted(day for (day,) in touched.take(MAX_LISTED_DAYS + 1))
     if not 0 < len(days) <= MAX_LISTED_DAYS:

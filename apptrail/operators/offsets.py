@@ -61,9 +61,11 @@ def backlog_at(messages: DataFrame, probes: DataFrame) -> DataFrame:
     row before the shuffle, and running totals from the end of the partition do the rest.
     """
     probes = probes.select(*PARTITION, "probe_offset")
-    probed_blocks = probes.select(
-        *PARTITION, floor_to("probe_offset", OFFSET_BLOCK).alias("block"), F.lit(True).alias("probed")
-    ).distinct()
+    probed_blocks = (
+        probes.select(*PARTITION, floor_to("probe_offset", OFFSET_BLOCK).alias("block"))
+        .distinct()
+        .withColumn("probed", F.lit(True))
+    )
     message_points = (
         messages.withColumn("block", floor_to("msg_offset", OFFSET_BLOCK))
         .join(broadcast_if_small(probed_blocks), [*PARTITION, "block"], "left")

@@ -22,7 +22,8 @@ def top_per_group(
 def with_share(rows: DataFrame, group: Sequence[str], count: str) -> DataFrame:
     """Add ``share``, a row's part of its group's ``count``. Group columns must not be null."""
     totals = rows.groupBy(*group).agg(F.sum(count).alias("group_total"))
-    return rows.join(totals, list(group)).selectExpr(*rows.columns, f"{count} / group_total AS share")
+    share = f"{count} / group_total AS share"
+    return rows.join(totals, list(group)).selectExpr(*rows.columns, share)
 
 
 def commonest(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:

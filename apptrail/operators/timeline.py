@@ -28,7 +28,11 @@ SLICE = ("is_sliced", "slice_no")
 
 _UP_TO_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_MERGES = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
+_MERGES = {
+    "sum": "coalesce({0} + {1}, {0}, {1})",
+    "min": "least({0}, {1})",
+    "max": "greatest({0}, {1})",
+}
 
 
 @dataclass(frozen=True)
@@ -38,7 +42,11 @@ class _Step:
     name: str
     local: str
     carry: str
-    merge: str = "coalesce({0}, {1}.carried)"
+    merge: str = "coalesce({0}, {1}.last_value)"
+
+    @property
+    def carried(self) -> str:
+        return f"{self.name}_carry"
 
 
 @dataclass(frozen=True)
@@ -134,7 +142,7 @@ class Timeline:
         return _window_over([*self.keys, *(SLICE if self.has_slices else ())], self.order)
 
     def _last(self, value: str) -> str:
-        placed = f"struct({', '.join(self.order)}, {value} AS carried)"
+        placed = f"struct({', '.join(self.order)}, {value} AS last_value)"
         return f"last(max(if({value} IS NULL, NULL, {placed})), true)"
 
     def _with(self, *steps: _Step) -> Timeline:
@@ -147,11 +155,13 @@ class Timeline:
         carries = (
             self.rows.where("is_sliced")
             .groupBy(slice_key)
-            .agg(*(F.expr(f"{step.carry} OVER ({earlier}) AS {step.name}_carry") for step in steps))
+            .agg(*(F.expr(f"{step.carry} OVER ({earlier}) AS {step.carried}") for step in steps))
         )
-        rows = rows.join(F.broadcast(carries) if self.has_few_slices else carries, slice_key, "left")
-        merged = {step.name: F.expr(step.merge.format(step.name, f"{step.name}_carry")) for step in steps}
-        return replace(self, rows=rows.withColumns(merged).drop(*(f"{name}_carry" for name in merged)))
+        if self.has_few_slices:
+            carries = F.broadcast(carries)
+        merged = {step.name: F.expr(step.merge.format(step.name, step.carried)) for step in steps}
+        rows = rows.join(carries, slice_key, "left").withColumns(merged)
+        return replace(self, rows=rows.drop(*(step.carried for step in steps)))
 
 
 def _window_over(partition: Sequence[str], order: Sequence[str]) -> str:

@@ -1,4 +1,4 @@
-"""Stored totals: reading them from counter cells and adding to them."""
+"""Totals by row key: reading and writing them as counter cells, and adding to them."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apptrail.functions.cells import CellLayout, total_from_bytes
+from apptrail.functions.cells import CellLayout, total_from_bytes, total_to_bytes
 
 
 def stored_totals(cells: DataFrame, layout: CellLayout) -> DataFrame:
@@ -16,6 +16,16 @@ def stored_totals(cells: DataFrame, layout: CellLayout) -> DataFrame:
     return totals.select("row_key", total_from_bytes("cell_value").alias("click_count"))
 
 
+def as_cells(totals: DataFrame, layout: CellLayout) -> DataFrame:
+    """Totals as the binary ``row``, ``family``, ``qualifier`` and ``value`` of their cells."""
+    return totals.select(
+        F.encode("row_key", "UTF-8").alias("row"),
+        F.lit(layout.family.encode()).alias("family"),
+        F.lit(layout.qualifier.encode()).alias("qualifier"),
+        total_to_bytes("click_count").alias("value"),
+    )
+
+
 def accumulate(totals: DataFrame, additions: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add to the totals, key by key and column by column. A new key starts from 0."""
     sums = (F.expr(f"sum({name}) AS {name}") for name in totals.columns if name not in key)

@@ -7,11 +7,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apptrail.functions.cells import CITY_FIRST, DAY_FIRST, total_from_bytes, total_to_bytes
+from apptrail.functions.cells import CITY_FIRST, DAY_FIRST, total_from_bytes
 from apptrail.functions.conditions import all_present
 from apptrail.functions.times import has_date
-from apptrail.operators.dispositions import PROFILES, REQUIRED_COLUMNS, count_by_day_and_city
-from apptrail.operators.totals import stored_totals
+from apptrail.operators.dispositions import (
+    PROFILES,
+    REQUIRED_COLUMNS,
+    VALIDATED,
+    Profile,
+    count_by_day_and_city,
+)
+from apptrail.operators.totals import as_cells, stored_totals
 from apptrail.sinks.job_tables import CELLS_TOKEN, COUNTER_TOTALS
 from apptrail.sinks.store import Store
 from apptrail.sinks.tables import publish_table
@@ -31,29 +37,17 @@ def history_counts(startups: DataFrame) -> DataFrame:
     )
 
 
-def to_cells(counts: DataFrame) -> DataFrame:
-    """Both counters' non-zero counts as binary ``row``, ``family``, ``qualifier`` and ``value``."""
-    cells = (
-        F.struct(
-            profile.layout.row_key().alias("row"),
-            F.lit(profile.layout.family).alias("family"),
-            F.lit(profile.layout.qualifier).alias("qualifier"),
-            F.col(f"{profile.name}_count").alias("total"),
-        )
-        for profile in PROFILES
-    )
-    names = (F.encode(name, "UTF-8").alias(name) for name in ("row", "family", "qualifier"))
-    return (
-        counts.select(F.inline(F.array(*cells)))
-        .where("total > 0")
-        .select(*names, total_to_bytes("total").alias("value"))
-    )
+def _totals_of(counts: DataFrame, profile: Profile) -> DataFrame:
+    """One counter's non-zero ``click_count`` by its ``row_key``."""
+    totals = counts.select(profile.layout.row_key(), f"{profile.name}_count")
+    return totals.toDF("row_key", "click_count").where("click_count > 0")
 
 
 def export_cells(startups: DataFrame, path: str) -> DataFrame:
-    """Write the history's cells for a bulk load: each file a sorted range of row-key bytes."""
-    cells = to_cells(history_counts(startups))
-    return publish_table(cells.orderBy("row", "family", "qualifier"), path)
+    """Write both counters' cells for a bulk load: each file a sorted range of row-key bytes."""
+    counts = checkpointed(history_counts(startups))
+    unfiltered, validated = (as_cells(_totals_of(counts, p), p.layout) for p in PROFILES)
+    return publish_table(unfiltered.unionByName(validated).orderBy("row", "family"), path)
 
 
 def counter_cell_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +66,8 @@ def from_cells(cells: DataFrame) -> DataFrame:
     Cells of other columns, of the wrong length or without a real date in the key are skipped.
     """
     is_validated = DAY_FIRST.holds_total()
-    day = F.when(is_validated, DAY_FIRST.day_in("row_key")).otherwise(CITY_FIRST.day_in("row_key"))
-    city = F.when(is_validated, DAY_FIRST.city_in("row_key")).otherwise(CITY_FIRST.city_in("row_key"))
+    day = F.when(is_validated, DAY_FIRST.day_in_key()).otherwise(CITY_FIRST.day_in_key())
+    city = F.when(is_validated, DAY_FIRST.city_in_key()).otherwise(CITY_FIRST.city_in_key())
     total = total_from_bytes("cell_value")
     return (
         cells.where(is_validated | CITY_FIRST.holds_total())
@@ -98,8 +92,7 @@ def repair_totals(store: Store, startups: DataFrame) -> DataFrame:
     Keys that the history does not know keep their total. Only totals that differ are written, so
     a second run changes nothing. The counter that owns ``store`` must be stopped meanwhile.
     """
-    recount = history_counts(startups).where("validated_count > 0")
-    recount = recount.select(DAY_FIRST.row_key().alias("row_key"), "validated_count")
+    recount = _totals_of(history_counts(startups), VALIDATED).toDF("row_key", "validated_count")
     stored = store.read(COUNTER_TOTALS).withColumnRenamed("click_count", "stored_count")
     report = checkpointed(
         stored.join(recount, "row_key", "full").selectExpr(

@@ -25,9 +25,8 @@ def error_free_users(startups: DataFrame, errors: DataFrame) -> DataFrame:
             F.expr("count_if(n_errors > 0) AS affected_users"),
             F.expr("sum(n_errors) AS n_errors"),
         )
-        .withColumns(
-            {"day": day_text("day"), "error_free_share": F.expr("1 - affected_users / active_users")}
-        )
+        .withColumn("day", day_text("day"))
+        .withColumn("error_free_share", F.expr("1 - affected_users / active_users"))
     )
 
 

@@ -5,21 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apptrail.functions.times import HOUR_MS, day_text
+from apptrail.functions.times import HOUR_MS, day_text, slot_of
 from apptrail.operators.dispositions import REQUIRED_COLUMNS
 from apptrail.operators.joins import broadcast_if_small
-from apptrail.sources.history import read_page_visits, read_startups, timed_once
+from apptrail.sources.history import loaded_once, read_page_visits, read_startups, timed, timed_once
 from apptrail.workspace import checkpointed
 
 # Each signal, in which more is more suspect, and the least spread that its logarithm is taken to
 # have. Without that floor, a signal on which most users agree exactly would flag everyone else.
 SIGNALS = {
     "startups_per_day": 0.3,
-    "views_per_day": 0.5,
     "hours_per_day": 0.3,
     "cities_per_day": 0.12,
     "clients_per_day": 0.12,
-    "duration_repeats": 0.15,
+    "duration_repeats_per_day": 0.15,
+    "views_per_day": 0.5,
     "instant_view_odds": 0.4,
 }
 ABNORMAL_SCORE = 4.0
@@ -31,58 +31,55 @@ _NORMAL_QUARTILE_RANGE = 1.349
 def user_signals(startups: DataFrame, visits: DataFrame) -> DataFrame:
     """Per user, daily averages of what one person with one phone does only so much of.
 
-    Averages start from two ordinary days, so that one odd day does not condemn a user.
-    ``clients_per_day`` is the most platforms and versions of a single app in a day.
+    A *client* is a platform and version of one app, and an *instant view* lasts one second. The
+    averages start from two ordinary days and the odds from ten views of each sort, so that one
+    odd day does not condemn a user.
     """
-    client = F.xxhash64(F.expr("lower(trim(app_platform))"), "app_version")
-    launches = timed_once(
-        startups.withColumn("client", client),
-        ["user_id"],
-        *("day", "time_ms", "app_id", "client", "city", "active_time_ms"),
+    days = _launch_days(startups).unionByName(_view_days(visits), allowMissingColumns=True)
+    averages = (
+        F.expr(f"(coalesce(sum({count}), 0) + 2) / (count({count}) + 2) AS {count}_per_day")
+        for count in ("startups", "hours", "cities", "clients", "duration_repeats", "views")
     )
-    launch_days = launches.groupBy("user_id", "day").agg(
-        F.expr("count(*) AS n_startups"),
-        F.expr(f"bit_count(bit_or(shiftleft(1, int(time_ms div {HOUR_MS} % 24)))) AS n_hours"),
-        F.expr(f"{_few_distinct('lower(trim(city))')} AS n_cities"),
-        F.expr(f"{_few_distinct('struct(app_id, client)')} / {_few_distinct('struct(app_id)')} AS n_clients"),
-        F.expr(f"least(count(active_time_ms), 16) / {_few_distinct('active_time_ms')} AS n_repeats"),
+    odds = "(sum(instant_views) + 10) / (sum(longer_views) + 10)"
+    return days.groupBy("user_id").agg(
+        F.expr("coalesce(sum(startups), 0) AS n_startups"),
+        F.expr("coalesce(sum(views), 0) AS n_views"),
+        *averages,
+        F.expr(f"greatest({odds}, 1D) AS instant_view_odds"),
     )
-    view_days = (
-        timed_once(visits, ["user_id"], "day", "stay_secs")
-        .groupBy("user_id", "day")
-        .agg(
-            F.expr("count(*) AS n_views"),
-            F.expr("count_if(stay_secs = 1) AS n_instant"),
-            F.expr("count_if(stay_secs > 1) AS n_read"),
-        )
-    )
-    return (
-        launch_days.unionByName(view_days, allowMissingColumns=True)
-        .groupBy("user_id")
-        .agg(
-            F.expr("coalesce(sum(n_startups), 0) AS n_startups"),
-            F.expr("coalesce(sum(n_views), 0) AS n_views"),
-            F.expr(f"{_daily('n_startups')} AS startups_per_day"),
-            F.expr(f"{_daily('n_views')} AS views_per_day"),
-            F.expr(f"{_daily('n_hours')} AS hours_per_day"),
-            F.expr(f"{_daily('n_cities')} AS cities_per_day"),
-            F.expr(f"{_daily('n_clients')} AS clients_per_day"),
-            F.expr(f"{_daily('n_repeats')} AS duration_repeats"),
-            F.expr("(coalesce(sum(n_instant), 0) + 10) / (coalesce(sum(n_read), 0) + 10) AS instant_ratio"),
-        )
-        .withColumn("instant_view_odds", F.expr("greatest(instant_ratio, 1D)"))
-        .drop("instant_ratio")
+
+
+def _launch_days(startups: DataFrame) -> DataFrame:
+    marks = {
+        "hour": slot_of("time_ms", HOUR_MS),
+        "city": F.expr("lower(trim(city))"),
+        "app": F.xxhash64("app_id"),
+        "client": F.expr("xxhash64(app_id, lower(trim(app_platform)), app_version)"),
+    }
+    launches = timed(startups, ["user_id"]).withColumns(marks)
+    launches = loaded_once(launches, "user_id", "day", "active_time_ms", *marks)
+    repeats = f"greatest(count(active_time_ms) / {_distinct('active_time_ms')}, 1)"
+    return launches.groupBy("user_id", "day").agg(
+        F.expr("count(*) AS startups"),
+        F.expr(f"{_distinct('hour')} AS hours"),
+        F.expr(f"{_distinct('city')} AS cities"),
+        F.expr(f"{_distinct('client')} / {_distinct('app')} AS clients"),
+        F.expr(f"{repeats} AS duration_repeats"),
     )
 
 
-def _few_distinct(value: str) -> str:
-    """Distinct values counted in one 64-bit word: near exact for a few, at least 1, at most 64."""
-    bit = f"if({value} IS NULL, 0L, shiftleft(1L, pmod(hash({value}), 64)))"
-    return f"greatest(bit_count(bit_or({bit})), 1)"
+def _view_days(visits: DataFrame) -> DataFrame:
+    views = timed_once(visits, ["user_id"], "day", "stay_secs")
+    return views.groupBy("user_id", "day").agg(
+        F.expr("count(*) AS views"),
+        F.expr("count_if(stay_secs = 1) AS instant_views"),
+        F.expr("count_if(stay_secs > 1) AS longer_views"),
+    )
 
 
-def _daily(count: str) -> str:
-    return f"(coalesce(sum({count}), 0) + 2) / (count({count}) + 2)"
+def _distinct(column: str) -> str:
+    """A rough distinct count of at least 1, which needs only a few bytes per user and day."""
+    return f"greatest(approx_count_distinct({column}, 0.15), 1)"
 
 
 def score_users(signals: DataFrame, threshold: float = ABNORMAL_SCORE) -> DataFrame:
@@ -101,22 +98,18 @@ def score_users(signals: DataFrame, threshold: float = ABNORMAL_SCORE) -> DataFr
         spread = max((upper - lower) / _NORMAL_QUARTILE_RANGE, least_spread)
         distance = (F.log(signal) - median) / spread
         distances.append(F.struct(distance.alias("score"), F.lit(signal).alias("signal")))
-    return (
-        signals.withColumn("worst", F.greatest(*distances))
-        .withColumns(
-            {
-                "anomaly_score": F.expr("greatest(worst.score, 0D)"),
-                "is_abnormal": F.col("worst.score") >= threshold,
-                "reason": F.when(F.col("worst.score") >= threshold, F.col("worst.signal")),
-            }
-        )
-        .drop("worst")
+    return signals.withColumn("worst", F.greatest(*distances)).selectExpr(
+        *signals.columns,
+        "greatest(worst.score, 0D) AS anomaly_score",
+        f"worst.score >= {threshold:f} AS is_abnormal",
+        f"if(worst.score >= {threshold:f}, worst.signal, NULL) AS reason",
     )
 
 
 def abnormal_user_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's signals and anomaly score; ``is_abnormal`` marks those to keep out of counts."""
-    return score_users(user_signals(read_startups(spark, data_dir), read_page_visits(spark, data_dir)))
+    startups, visits = read_startups(spark, data_dir), read_page_visits(spark, data_dir)
+    return score_users(user_signals(startups, visits))
 
 
 def counts_without(startups: DataFrame, excluded: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def churn_scores(startups: DataFrame) -> DataFrame:
         .where("log_idle_days IS NOT NULL")
     )
     users = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(users)
-    training = users.where(f"as_of = {rehearsal}").selectExpr("features", "double(churned) AS label")
+    training = users.where(f"as_of = {rehearsal}").withColumn("label", F.expr("double(churned)"))
     current = users.where(f"as_of = {cutoff}")
     if training.select("label").distinct().count() < 2:
         # With nothing to learn from, the longer a user has been away the likelier they are gone.

@@ -29,35 +29,36 @@ def predict_categories(errors: DataFrame) -> DataFrame:
     Naive Bayes over the words of the whole trace decides among the commonest categories. A rarer
     category is predicted where it is the usual one for the exception, the text before the colon.
     """
-    is_training = received_before(first_held_out_day(errors, TEST_DAYS)) & F.expr("error_major != ''")
-    detail = F.expr("coalesce(error_detail, '')")
-    described = errors.withColumns(
-        {
-            "is_training": F.coalesce(is_training, F.lit(False)),
-            "exception": F.xxhash64(F.substring_index(detail, ":", 1)),
-            "words": F.array_distinct(F.regexp_extract_all(detail, F.lit(_WORD), 0)),
-        }
-    )
-    examples = staged(loaded_once(described, "error_major", "is_training", "exception", "words"), "traces")
-    examples = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS).transform(examples)
+    examples = _examples(errors)
     training, unknown = examples.where("is_training"), examples.where("NOT is_training")
-
     ranked = training.groupBy("error_major").count().orderBy(F.desc("count"), "error_major")
     categories = [row.error_major for row in ranked.take(MAX_CATEGORIES)]
-    if len(categories) < 2:
-        only = F.lit(categories[0] if categories else None).cast("string")
-        return unknown.select("log_id", "error_major", only.alias("predicted_major"))
+    if not categories:
+        return unknown.selectExpr("log_id", "error_major", "string(NULL) AS predicted_major")
 
     names = F.lit(categories)
     labelled = training.withColumn("label", F.array_position(names, F.col("error_major")) - 1)
     model = NaiveBayes(smoothing=0.01).fit(labelled.where("label >= 0"))
-    predicted = model.transform(unknown).withColumn("learned", names[F.col("prediction").cast("int")])
+    predicted, guess = model.transform(unknown), names[F.col("prediction").cast("int")]
     if len(categories) == MAX_CATEGORIES:
         usual = commonest(training, ["exception"], "error_major").toDF("exception", "usual")
-        rare = broadcast_if_small(usual.where(~F.array_contains(names, F.col("usual"))))
-        predicted = predicted.join(rare, "exception", "left")
-        predicted = predicted.withColumn("learned", F.coalesce("usual", "learned"))
-    return predicted.selectExpr("log_id", "error_major", "learned AS predicted_major")
+        rare = broadcast_if_small(usual.where(~F.col("usual").isin(categories)))
+        predicted, guess = predicted.join(rare, "exception", "left"), F.coalesce("usual", guess)
+    return predicted.select("log_id", "error_major", guess.alias("predicted_major"))
+
+
+def _examples(errors: DataFrame) -> DataFrame:
+    """Each error once, with its ``exception``, its ``features`` and whether it ``is_training``."""
+    is_past = received_before(first_held_out_day(errors, TEST_DAYS))
+    detail = F.expr("coalesce(error_detail, '')")
+    descriptions = {
+        "is_training": is_past & F.expr("coalesce(error_major, '') != ''"),
+        "exception": F.xxhash64(F.substring_index(detail, ":", 1)),
+        "words": F.array_distinct(F.regexp_extract_all(detail, F.lit(_WORD), 0)),
+    }
+    described = loaded_once(errors.withColumns(descriptions), "error_major", *descriptions)
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS)
+    return hashing.transform(staged(described, "traces"))
 
 
 def error_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,45 +13,47 @@ from apptrail.workspace import checkpointed
 
 WEEK = 7
 
-# A week counts this much of the week after it when a city's level is estimated.
+# A week counts this much of the week after it, and nothing from MEMORY_WEEKS on.
 WEEKLY_DECAY = 0.6
+MEMORY_WEEKS = 12
+
+# A day with this many startups says as much about its weekday as all earlier weeks together.
+CREDIBLE_STARTUPS = 100
 
 
 def weekly_forecast(startups: DataFrame) -> DataFrame:
     """Forecast the last seven days from what had started and arrived before them.
 
-    A forecast is the city's exponentially weighted weekly level times the weekday's share of a
-    week. The shares are pooled over all cities, as most have too few startups to show their own.
-    Counts are roughly Poisson, and the forecast is their median, which has the least absolute
-    error.
+    Most cities have too few startups to show a weekly rhythm of their own. So each day's total
+    is forecast over all cities and split by their exponentially weighted shares. Counts are
+    roughly Poisson, and the forecast is their median, which has the least absolute error.
     """
     cutoff = first_held_out_day(startups, WEEK)
-    rows = timed(startups, REQUIRED_COLUMNS).where(f"day < {cutoff + WEEK}")
+    rows = timed(startups, REQUIRED_COLUMNS).withColumn("was_known", received_before(cutoff))
     counts = checkpointed(
-        loaded_once(rows.withColumn("was_known", received_before(cutoff)), "city", "day", "was_known")
+        loaded_once(rows.where(f"day < {cutoff + WEEK}"), "city", "day", "was_known")
         .groupBy("city", "day")
         .agg(F.expr("count(*) AS actual_count"), F.expr("count_if(was_known) AS known_count"))
     )
     history = counts.where(f"day < {cutoff} AND known_count > 0").selectExpr(
         "city",
-        f"pmod(day - {cutoff}, {WEEK}) AS weekday",
+        f"pmod(day - {cutoff}, {WEEK}) AS days_ahead",
         f"({cutoff} - 1 - day) div {WEEK} AS weeks_ago",
         "known_count",
-    ).withColumn("weighted", F.expr(f"known_count * pow({WEEKLY_DECAY}, weeks_ago)"))
-
-    by_weekday = dict(history.groupBy("weekday").sum("weighted").collect())
-    total = sum(by_weekday.values()) or 1.0
-    shares = F.lit([by_weekday.get(weekday, 0.0) / total for weekday in range(WEEK)])
+    )
+    recent = history.where(f"weeks_ago < {MEMORY_WEEKS}").groupBy("days_ahead", "weeks_ago")
+    past_totals = {(day, week): total for day, week, total in recent.sum("known_count").collect()}
+    volume = sum(total * WEEKLY_DECAY**week for (_, week), total in past_totals.items()) or 1
+    factors = [_day_total(past_totals, day) / volume for day in range(WEEK)]
 
-    # The weights of the weeks since a city first appeared add up to this.
-    weight = f"(1 - pow({WEEKLY_DECAY}, max(weeks_ago) + 1)) / (1 - {WEEKLY_DECAY})"
-    forecasts = (
+    weight = f"if(weeks_ago < {MEMORY_WEEKS}, pow({WEEKLY_DECAY}, weeks_ago), 0)"
+    means = (
         history.groupBy("city")
-        .agg(F.expr(f"sum(weighted) / ({weight}) AS level"))
-        .select("city", "level", F.posexplode(shares).alias("weekday", "share"))
-        .selectExpr("city", f"bigint({cutoff} + weekday) AS day", "level * share AS mean")
+        .agg(F.expr(f"sum(known_count * {weight}) AS city_volume"))
+        .select("*", F.posexplode(F.lit(factors)).alias("days_ahead", "factor"))
+        .selectExpr("city", f"{cutoff}L + days_ahead AS day", "city_volume * factor AS mean")
     )
-    return forecasts.join(counts, ["city", "day"], "left").select(
+    return means.join(counts, ["city", "day"], "left").select(
         "city",
         day_text("day").alias("day"),
         F.expr("coalesce(actual_count, 0) AS actual_count"),
@@ -59,6 +61,15 @@ def weekly_forecast(startups: DataFrame) -> DataFrame:
     )
 
 
+def _day_total(past_totals: dict[tuple[int, int], int], day: int) -> float:
+    """The same weekday last week, steadied by the weeks before where its count is small."""
+    weights = {week: WEEKLY_DECAY**week for _, week in past_totals}
+    weighted = sum(past_totals.get((day, week), 0) * weight for week, weight in weights.items())
+    usual = weighted / (sum(weights.values()) or 1)
+    last = past_totals.get((day, 0), 0)
+    return (last * last + usual * CREDIBLE_STARTUPS) / (last + CREDIBLE_STARTUPS)
+
+
 def city_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast and actual valid startups per city on each of the last seven days."""
     return weekly_forecast(read_startups(spark, data_dir))

@@ -44,18 +44,15 @@ def predict_next_pages(training: DataFrame, views: DataFrame) -> DataFrame:
         .withColumn("score", F.expr(f"n_moves + {FAMILY_WEIGHT} * share"))
     )
     guesses = {
-        APP_PAGE: _likeliest(candidates, APP_PAGE, "score"),
-        _APP_FAMILY: by_family,
-        ("app_id",): _likeliest(_moves_by(moves, ("app_id",)), ("app_id",), "n_moves"),
+        "by_page": _likeliest(candidates, APP_PAGE, "score"),
+        "by_family": by_family,
+        "by_app": _likeliest(_moves_by(moves, ("app_id",)), ("app_id",), "n_moves"),
     }
-    predicted = views.withColumns(
-        {"family": page_family("current_page"), "predicted_page": F.lit(None).cast("string")}
-    )
-    for key, guess in guesses.items():
-        guess = broadcast_if_small(guess.withColumnRenamed("next_page", "guess"))
-        predicted = predicted.join(guess, list(key), "left")
-        predicted = predicted.withColumn("predicted_page", F.coalesce("predicted_page", "guess")).drop("guess")
-    return predicted.select(*views.columns, "predicted_page")
+    guessed = views.withColumn("family", page_family("current_page"))
+    for name, guess in guesses.items():
+        guess = broadcast_if_small(guess.withColumnRenamed("next_page", name))
+        guessed = guessed.join(guess, guess.drop(name).columns, "left")
+    return guessed.select(*views.columns, F.coalesce(*guesses).alias("predicted_page"))
 
 
 def _moves_by(moves: DataFrame, key: tuple[str, ...]) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from apptrail.operators.clustering import MAX_CELLS, with_cluster
 from apptrail.plans.usage.durations import LONGEST_USE_MS
 from apptrail.sources.history import read_startups, timed_once
 from apptrail.workspace import checkpointed
@@ -13,26 +13,19 @@ from apptrail.workspace import checkpointed
 MEASURES = ("n_startups", "active_days", "mean_active_secs")
 SEGMENTS = 4
 
-# Users are summarised on the finest of these grids that has at most MAX_CELLS occupied cells.
-# Widths are in standard deviations.
-MAX_CELLS = 20_000
-GRID_WIDTHS = (1e-9, 1e-6, 1e-4, 0.003, 0.01, 0.02, 0.04, 0.08, 0.16, 0.4, 1.0, 10.0, 1000.0)
-RESTARTS = 20
-MAX_STEPS = 100
-
 _AXES = tuple(f"{measure}_z" for measure in MEASURES)
 
 
 def usage_measures(startups: DataFrame) -> DataFrame:
     """Each user's startups, active days and mean seconds in use, across all apps."""
-    in_use = f"active_time_ms BETWEEN 0 AND {LONGEST_USE_MS}"
+    mean_ms = f"avg(active_time_ms) FILTER (WHERE active_time_ms BETWEEN 0 AND {LONGEST_USE_MS})"
     return (
         timed_once(startups, ["user_id"], "day", "active_time_ms")
         .groupBy("user_id")
         .agg(
             F.expr("count(*) AS n_startups"),
             F.expr("count(DISTINCT day) AS active_days"),
-            F.expr(f"coalesce(avg(active_time_ms) FILTER (WHERE {in_use}), 0) / 1000 AS mean_active_secs"),
+            F.expr(f"coalesce({mean_ms}, 0) / 1000 AS mean_active_secs"),
         )
     )
 
@@ -40,21 +33,14 @@ def usage_measures(startups: DataFrame) -> DataFrame:
 def segment_users(
     startups: DataFrame, segments: int = SEGMENTS, max_cells: int = MAX_CELLS
 ) -> DataFrame:
-    """K-means on the standardised logarithms of the usage measures, numbered by startups.
-
-    One k-means run often ends in a poor local optimum, and every run takes dozens of passes. So
-    Spark reduces the users to the weighted cells of a fine grid, many runs compete on that bounded
-    summary, and one more pass assigns each user to the nearest of the winning centres.
-    """
+    """Cluster users by the logarithms of their measures, so that no heavy user dominates."""
     points = _standardised(checkpointed(usage_measures(startups)))
-    cells = np.array(_grid_summary(points, max_cells).collect()).reshape(-1, len(_AXES) + 1)
-    centres = _best_centres(cells[:, 1:], cells[:, 0], segments) if len(cells) else [[0] * len(_AXES)]
-    distances = F.array(*(_squared_distance(centre) for centre in sorted(map(list, centres))))
-    segment = F.array_position(distances, F.array_min(distances)).cast("int") - 1
-    return points.select("user_id", *MEASURES, segment.alias("segment"))
+    clustered = with_cluster(points, _AXES, segments, max_cells)
+    return clustered.selectExpr("user_id", *MEASURES, "cluster AS segment")
 
 
 def _standardised(users: DataFrame) -> DataFrame:
+    """Add each measure's logarithm at mean 0 and variance 1, or as 0 if it is constant."""
     logs = [f"ln(1 + {measure})" for measure in MEASURES]
     moments = users.selectExpr(
         *(f"struct(avg({x}), if(min({x}) < max({x}), stddev_pop({x}), 0))" for x in logs)
@@ -67,48 +53,6 @@ def _standardised(users: DataFrame) -> DataFrame:
     )
 
 
-def _grid_summary(points: DataFrame, max_cells: int) -> DataFrame:
-    """The number of users and their mean point in each cell of the finest grid that fits."""
-    grids = [
-        f"xxhash64({', '.join(f'floor({axis} / {width!r}D)' for axis in _AXES)})" for width in GRID_WIDTHS
-    ]
-    sizes = points.selectExpr(*(f"hll_sketch_estimate(hll_sketch_agg({grid}))" for grid in grids)).first()
-    grid = next((grid for grid, size in zip(grids, sizes) if size <= max_cells), grids[-1])
-    means = (F.avg(axis) for axis in _AXES)
-    return points.groupBy(F.expr(f"{grid} AS cell")).agg(F.count("*"), *means).orderBy("cell").drop("cell")
-
-
-def _best_centres(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    if len(points) <= k:
-        return points
-    runs = [_k_means(points, weights, k, np.random.default_rng(seed)) for seed in range(RESTARTS)]
-    return min(runs, key=lambda centres: weights @ _distances(points, centres).min(axis=1))
-
-
-def _k_means(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Weighted Lloyd steps from a k-means++ start."""
-    centres, odds = points[:0], weights
-    for _ in range(k):
-        centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
-        odds = weights * _distances(points, centres).min(axis=1)
-    for _ in range(MAX_STEPS):
-        members = (_distances(points, centres).argmin(axis=1) == np.arange(k)[:, None]) * weights
-        if not members.any(axis=1).all():
-            break
-        previous, centres = centres, members @ points / members.sum(axis=1, keepdims=True)
-        if np.allclose(previous, centres, atol=1e-3):
-            break
-    return centres
-
-
-def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres) ** 2).sum(axis=2)
-
-
-def _squared_distance(centre: list[float]) -> Column:
-    return F.expr(" + ".join(f"pow({axis} - {float(at)!r}D, 2)" for axis, at in zip(_AXES, centre)))
-
-
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's usage measures and segment, from 0 for the fewest startups to 3."""
     return segment_users(read_startups(spark, data_dir))

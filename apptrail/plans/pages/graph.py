@@ -23,9 +23,8 @@ def rank_pages(visits: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     solution, so each page gets an inflow of 1 and the scores are normalised at the end.
     """
     moves = _moves(visits)
-    edges = with_share(moves.where(_STAYS_IN_APP), APP_PAGE, "n_moves").selectExpr(
-        "app_id AS graph", "current_page AS source", "next_page AS target", f"share * {DAMPING} AS weight"
-    )
+    followed = with_share(moves.where(_STAYS_IN_APP), APP_PAGE, "n_moves")
+    edges = _edges(followed, "current_page", "next_page", weight=f"share * {DAMPING}")
     inflow = total_inflow(_pages(moves).withColumn("value", F.lit(1.0)), edges, block_size)
     return with_share(inflow, ["graph"], "value").selectExpr(
         "graph AS app_id", "node AS page", "share AS score"
@@ -40,9 +39,7 @@ def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_depths(visits: DataFrame, start_page: str, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The fewest clicks from ``start_page`` to each page; null where there is no way."""
     moves = _moves(visits)
-    edges = moves.where(_STAYS_IN_APP).selectExpr(
-        "app_id AS graph", "current_page AS source", "next_page AS target", "1D AS weight"
-    )
+    edges = _edges(moves, "current_page", "next_page", weight="1D")
     pages = _pages(moves).withColumn("value", F.when(F.col("node") == start_page, 0.0))
     return fewest_hops(pages, edges, block_size).selectExpr(
         "graph AS app_id", "node AS page", "int(value) AS depth"
@@ -61,11 +58,8 @@ def goal_chances(visits: DataFrame, goal_page: str, block_size: int = BLOCK_SIZE
     flow backwards along the moves from the goal.
     """
     moves = _moves(visits)
-    edges = (
-        with_share(moves, APP_PAGE, "n_moves")
-        .where(F.expr(_STAYS_IN_APP) & (F.col("current_page") != goal_page))
-        .selectExpr("app_id AS graph", "next_page AS source", "current_page AS target", "share AS weight")
-    )
+    onward = with_share(moves.where(F.col("current_page") != goal_page), APP_PAGE, "n_moves")
+    edges = _edges(onward, "next_page", "current_page", weight="share")
     pages = _pages(moves).withColumn("value", (F.col("node") == goal_page).cast("double"))
     return total_inflow(pages, edges, block_size).selectExpr(
         "graph AS app_id", "node AS page", "least(value, 1D) AS probability"
@@ -83,6 +77,12 @@ def _moves(visits: DataFrame) -> DataFrame:
     return checkpointed(page_moves(visits.where("current_page != ''")))
 
 
+def _edges(moves: DataFrame, source: str, target: str, weight: str) -> DataFrame:
+    return moves.where(_STAYS_IN_APP).selectExpr(
+        "app_id AS graph", f"{source} AS source", f"{target} AS target", f"{weight} AS weight"
+    )
+
+
 def _pages(moves: DataFrame) -> DataFrame:
     ends = moves.selectExpr("app_id AS graph", "explode(array(current_page, next_page)) AS node")
     return ends.where(f"node != '{LEAVE}'").distinct()

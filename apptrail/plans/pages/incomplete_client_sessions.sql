@@ -10,7 +10,8 @@ WITH linked AS (
         OVER (PARTITION BY app_id, user_id ORDER BY ms, log_id) AS session_no
     FROM linked
 ), sessions AS (
-    SELECT app_id, min(date) AS date, max(page_view_cnt) - count(DISTINCT page_visit_index) AS missing
+    SELECT app_id, min(date) AS date,
+        max(page_view_cnt) - count(DISTINCT page_visit_index) AS missing
     FROM numbered GROUP BY app_id, user_id, session_no
 )
 SELECT app_id, date::VARCHAR AS day, count(*) AS n_sessions,

@@ -19,8 +19,7 @@ CHECKOUT_STEPS = ("cart", "checkout", "payment", "order_done")
 def funnel(visits: DataFrame, steps: Sequence[str], limit_ms: int) -> DataFrame:
     """Per app and step, the users who viewed the steps up to it in order within ``limit_ms``."""
     views = timed(visits, [*APP_USER, "current_page"])
-    furthest = _furthest_steps(views.where(F.col("current_page").isin(list(steps))), steps, limit_ms)
-    users = furthest.groupBy("app_id", "furthest").count()
+    users = _furthest_steps(views, steps, limit_ms).groupBy("app_id", "furthest").count()
     reached = (
         views.select("app_id")
         .distinct()
@@ -40,9 +39,12 @@ def _furthest_steps(views: DataFrame, steps: Sequence[str], limit_ms: int) -> Da
     maximum of chain starts replaces a search over pairs of views. No chain is longer than the
     limit, so each user's instants are searched in overlapping frames of twice that length.
     """
-    is_step = (F.bool_or(F.col("current_page") == page).alias(f"is_{n}") for n, page in enumerate(steps, 1))
+    is_step = (
+        F.bool_or(F.col("current_page") == page).alias(f"is_{n}") for n, page in enumerate(steps, 1)
+    )
     chains = (
-        views.groupBy(*APP_USER, "time_ms")
+        views.where(F.col("current_page").isin(list(steps)))
+        .groupBy(*APP_USER, "time_ms")
         .agg(*is_step)
         .withColumn("slot", slot_of("time_ms", max(limit_ms, 1)))
         .selectExpr("*", "explode(array(slot - 1, slot)) AS frame")

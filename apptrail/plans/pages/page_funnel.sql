@@ -1,5 +1,6 @@
 WITH views AS (
-    SELECT DISTINCT app_id, user_id, current_page, ms FROM user_visits WHERE current_page IS NOT NULL
+    SELECT DISTINCT app_id, user_id, current_page, ms FROM user_visits
+        WHERE current_page IS NOT NULL
 ), step_1 AS (
     SELECT app_id, user_id, ms AS began, ms AS reached FROM views WHERE current_page = 'cart'
 ), step_2 AS (
@@ -21,5 +22,6 @@ WITH views AS (
         UNION ALL SELECT 3, * FROM step_3 UNION ALL SELECT 4, * FROM step_4) USING (app_id, step_no)
     GROUP BY ALL
 )
-SELECT *, n_users / nullif(lag(n_users) OVER (PARTITION BY app_id ORDER BY step_no), 0) AS conversion
+SELECT *, n_users / nullif(lag(n_users) OVER (PARTITION BY app_id ORDER BY step_no), 0)
+    AS conversion
 FROM users

@@ -77,7 +77,11 @@ def stay_percentiles(visits: DataFrame) -> DataFrame:
         .groupBy(*APP_PAGE)
         .agg(F.expr("count(*) AS n_views"), quantiles.alias("secs"))
         .selectExpr(
-            *APP_PAGE, "n_views", "secs[0] AS p50_secs", "secs[1] AS p90_secs", "secs[2] AS p99_secs"
+            *APP_PAGE,
+            "n_views",
+            "secs[0] AS p50_secs",
+            "secs[1] AS p90_secs",
+            "secs[2] AS p99_secs",
         )
     )
 

@@ -48,7 +48,9 @@ def key_inventory(messages: DataFrame) -> DataFrame:
         .groupBy("kind", "tagged_key", F.expr(f"{_TYPE_OF_VALUE} AS json_type"))
         .agg(F.expr("count(*) AS n_messages"), F.expr("min(arrived_ms) AS first_seen_ms"))
         .withColumn("json_key", F.expr(f"substring(tagged_key, {len(_TAG) + 1})"))
-        .select("kind", "json_key", "json_type", "n_messages", "first_seen_ms", known.alias("known"))
+        .select(
+            "kind", "json_key", "json_type", "n_messages", "first_seen_ms", known.alias("known")
+        )
     )
 
 

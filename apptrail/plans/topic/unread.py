@@ -22,7 +22,7 @@ def unread_lines(spark: SparkSession, data_dir: str, group: str = DEFAULT_GROUP)
 
 def caught_up_totals(spark: SparkSession, data_dir: str, group: str = DEFAULT_GROUP) -> DataFrame:
     """The validated counter's totals as they will be once it has caught up. Nothing is stored."""
-    counts = count_by_day_and_city(counted_startups(unread_lines(spark, data_dir, group), VALIDATED))
+    counts = count_by_day_and_city(counted_startups(unread_lines(spark, data_dir, group)))
     additions = counts.select(VALIDATED.layout.row_key().alias("row_key"), "click_count")
     totals = stored_totals(read_table(spark, data_dir, "counter_cells"), VALIDATED.layout)
     return accumulate(totals, additions, ["row_key"])

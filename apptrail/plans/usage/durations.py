@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apptrail.functions.times import DAY_MS, MINUTE_MS, day_text, slot_of
+from apptrail.functions.times import DAY_MS, MINUTE_MS, day_number, day_text, slot_of
+from apptrail.operators.joins import broadcast_if_small
 from apptrail.operators.timeline import Timeline
 from apptrail.sources.history import read_startups, timed_once
 
@@ -14,8 +15,10 @@ LONGEST_USE_MS = DAY_MS
 
 _APP_DAY = ("app_id", "day")
 
-# Both jobs sort one row per distinct millisecond, so this bounds the rows of a block.
-_BLOCK_MS = 10 * MINUTE_MS
+
+def _by_millisecond(rows: DataFrame, ms: str) -> Timeline:
+    """With one row per app, day and distinct ``ms``, ten minutes of them fit any task."""
+    return Timeline.in_blocks(rows, _APP_DAY, [ms], slot_of(ms, 10 * MINUTE_MS))
 
 
 def duration_percentiles(startups: DataFrame) -> DataFrame:
@@ -33,9 +36,9 @@ def duration_percentiles(startups: DataFrame) -> DataFrame:
         for p in PERCENTILES
     )
     return (
-        Timeline.in_blocks(durations, _APP_DAY, ["active_time_ms"], slot_of("active_time_ms", _BLOCK_MS))
+        _by_millisecond(durations, "active_time_ms")
         .with_running(rank=("sum", "count"))
-        .rows.join(totals, list(_APP_DAY))
+        .rows.join(broadcast_if_small(totals), list(_APP_DAY))
         .groupBy(*_APP_DAY, "n_startups")
         .agg(
             F.expr("sum(active_time_ms * count) AS total_ms"),
@@ -61,7 +64,7 @@ def daily_peaks(startups: DataFrame) -> DataFrame:
     changes = (
         timed_once(usable, ["app_id"], "time_ms", "active_time_ms")
         .selectExpr("app_id", "time_ms AS start_ms", "time_ms + active_time_ms AS end_ms")
-        .selectExpr("*", f"explode(sequence(start_ms div {DAY_MS}, (end_ms - 1) div {DAY_MS})) AS day")
+        .withColumn("day", F.explode(F.sequence(day_number("start_ms"), day_number("end_ms - 1"))))
         .selectExpr(
             *_APP_DAY,
             f"stack(2, greatest(start_ms, day * {DAY_MS}), 1, end_ms, -1) AS (at_ms, change)",
@@ -71,7 +74,7 @@ def daily_peaks(startups: DataFrame) -> DataFrame:
         .agg(F.expr("sum(change) AS change"))
     )
     return (
-        Timeline.in_blocks(changes, _APP_DAY, ["at_ms"], slot_of("at_ms", _BLOCK_MS))
+        _by_millisecond(changes, "at_ms")
         .with_running(in_use=("sum", "change"))
         .rows.groupBy(*_APP_DAY)
         .agg(

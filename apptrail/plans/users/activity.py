@@ -49,7 +49,8 @@ def rolling_activity(startups: DataFrame) -> DataFrame:
     """
     next_day = F.lead("day").over(Window.partitionBy(*APP_USER).orderBy("day"))
     steps = ["struct(day, 0 AS exit_from)"] + [
-        f"struct(least(next_day, day + {days}) AS day, {days} AS exit_from)" for days in ROLLING_DAYS
+        f"struct(least(next_day, day + {days}) AS day, {days} AS exit_from)"
+        for days in ROLLING_DAYS
     ]
     changes = (
         active_days(startups)

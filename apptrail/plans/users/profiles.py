@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apptrail.functions.lines import may_have_key
+from apptrail.operators.joins import broadcast_if_small
 from apptrail.operators.offsets import advance, resume
 from apptrail.operators.records import decode, with_line
 from apptrail.schemas import APP_USER, STARTUP
@@ -43,7 +44,7 @@ def upsert_profiles(store: Store, messages: DataFrame) -> None:
     The offsets reached are committed with the profiles, so a message is never applied twice.
     """
     applied = store.read(OFFSETS)
-    unapplied = resume(messages, applied, _LOWEST_OFFSET)
+    unapplied = resume(messages, broadcast_if_small(applied, is_stored=True), _LOWEST_OFFSET)
     lines = with_line(unapplied).where(may_have_key("line", STARTUP.time_key))
     news = checkpointed(_merged(_as_profiles(timed(decode(lines, STARTUP), APP_USER), "inserted")))
     profiles = _merged(store.read_matching(PROFILES, news, APP_USER).unionByName(news))

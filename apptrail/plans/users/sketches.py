@@ -26,8 +26,8 @@ def daily_user_sketches(startups: DataFrame) -> DataFrame:
 
 def users_by_period(sketches: DataFrame) -> DataFrame:
     """Estimated users per app and day, week and month. A day may have several sketches."""
-    starts = {"day": F.col("day"), "week": monday_of("day"), "month": month_start_of("day")}
-    periods = F.create_map(*(part for name, start in starts.items() for part in (F.lit(name), start)))
+    starts = F.array("day", monday_of("day"), month_start_of("day"))
+    periods = F.map_from_arrays(F.lit(["day", "week", "month"]), starts)
     return (
         sketches.select("app_id", F.explode(periods).alias("period", "period_start"), "sketch")
         .groupBy("app_id", "period", "period_start")

@@ -17,7 +17,8 @@ def append_missing(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
     spark = rows.sparkSession
     reader = spark.read.schema(rows.schema)
     if Folder(spark, path).names():
-        rows = rows.join(reader.parquet(path).select(*key), list(key), "left_anti").select(rows.columns)
+        loaded = reader.parquet(path).select(*key)
+        rows = rows.join(loaded, list(key), "left_anti").select(rows.columns)
     rows.write.mode("append").parquet(path)
     return reader.parquet(path)
 

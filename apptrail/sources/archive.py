@@ -29,12 +29,18 @@ def read_text_lines(spark: SparkSession, path: str, line_end: str | None = None)
     return spark.read.text(path, lineSep=line_end).toDF("line")
 
 
+def stream_text_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
+    """The text files that are in a folder or arrive there, as a stream with the column ``line``."""
+    return spark.readStream.text(folder, lineSep=line_end).toDF("line")
+
+
 def read_archive(
     spark: SparkSession, root: str, first_bucket: str | None = None, last_bucket: str | None = None
 ) -> DataFrame:
     """One row per CRLF-terminated line, with its ``bucket_path``.
 
-    Only the files of buckets from ``first_bucket`` through ``last_bucket`` are opened.
+    Only the files of buckets from ``first_bucket`` through ``last_bucket`` are opened. Like any
+    Hadoop text reader, this one skips a byte-order mark at the very start of a file.
     """
     if not Folder(spark, root).names():
         return empty_table(spark, TABLE_SCHEMAS["archive_lines"])

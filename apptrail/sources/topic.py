@@ -15,10 +15,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from apptrail.folders import Folder
 from apptrail.schemas import TABLE_SCHEMAS
 from apptrail.sources.tables import table_path
 
 _EARLIEST = -2
+_INTAKE = "intake"
 
 
 def intake_limit(rate_per_partition: float, trigger_seconds: float, partitions: int) -> int:
@@ -37,23 +39,27 @@ class KafkaTopic:
     brokers: str
     name: str
     partitions: int | None = None
-    max_messages_per_batch: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def reader_options(self, positions: DataFrame | None = None) -> dict[str, str]:
+    def reader_options(
+        self, positions: DataFrame | None = None, max_messages: int | None = None
+    ) -> dict[str, str]:
         options = {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
             "startingOffsets": self._starting_offsets(positions),
         }
-        if self.max_messages_per_batch:
-            options["maxOffsetsPerTrigger"] = str(self.max_messages_per_batch)
+        if max_messages:
+            options["maxOffsetsPerTrigger"] = str(max_messages)
         return {**options, **self.options}
 
-    def stream(self, spark: SparkSession, positions: DataFrame | None = None) -> DataFrame:
+    def stream(
+        self, spark: SparkSession, positions: DataFrame | None, max_messages: int | None
+    ) -> DataFrame:
         """A busy partition's offsets are split over several tasks, so that all cores have work."""
         reader = spark.readStream.option("minPartitions", spark.sparkContext.defaultParallelism)
-        return from_kafka_columns(reader.load(format="kafka", **self.reader_options(positions)))
+        options = self.reader_options(positions, max_messages)
+        return from_kafka_columns(reader.format("kafka").options(**options).load())
 
     def _starting_offsets(self, positions: DataFrame | None) -> str:
         if positions is None or self.partitions is None:
@@ -92,35 +98,42 @@ class StoredTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(TABLE_SCHEMAS["log_messages"]).parquet(self.path)
 
-    def stream(self, spark: SparkSession, positions: DataFrame | None = None) -> DataFrame:
-        """Files cannot be entered at an offset, so ``positions`` saves no reading here."""
+    def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(TABLE_SCHEMAS["log_messages"])
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(self._stream_path())
+        # A file stream wants a folder or a pattern, so a single file is given as a pattern.
+        return reader.parquet(re.sub(r"([^/]+\.parquet)/?$", r"{\1}", self.path))
 
-    def paced(self, spark: SparkSession, max_messages_per_batch: int, folder: str) -> StoredTopic:
-        """The same backlog, delivered in batches of at most ``max_messages_per_batch``.
+    def paced(self, spark: SparkSession, max_messages: int, checkpoint: str) -> StoredTopic:
+        """The files that are there now, for a query's batches of at most ``max_messages``.
 
-        A file stream can only be throttled by whole files, so the messages are copied into
-        segments of bounded length under ``folder``. A later call copies only new files.
+        A file stream takes whole files. Where these are too long, the messages are copied into
+        shorter segments inside the query's checkpoint, and a later call copies only new files.
         """
-        files_per_batch = min(spark.sparkContext.defaultParallelism, max_messages_per_batch)
-        segments = f"{folder}/segments"
+        if not has_segments(spark, checkpoint):
+            lengths = self.read(spark).groupBy("_metadata.file_path").count()
+            longest = lengths.agg(F.max("count")).first()[0] or 1
+            if longest <= max_messages:
+                return StoredTopic(self.path, max_messages // longest)
+            if Folder(spark, f"{checkpoint}/offsets").exists():
+                raise ValueError(
+                    f"{checkpoint} reads whole files, and one of them holds {longest} messages"
+                )
+        files_per_batch = min(spark.sparkContext.defaultParallelism, max_messages)
+        segments = f"{checkpoint}/{_INTAKE}/segments"
         (
             self.stream(spark)
             .writeStream.format("parquet")
-            .option("maxRecordsPerFile", max_messages_per_batch // files_per_batch)
-            .option("checkpointLocation", f"{folder}/checkpoint")
+            .option("maxRecordsPerFile", max_messages // files_per_batch)
+            .option("checkpointLocation", f"{checkpoint}/{_INTAKE}/checkpoint")
             .trigger(availableNow=True)
             .start(segments)
             .awaitTermination()
         )
         return StoredTopic(segments, files_per_batch)
 
-    def _stream_path(self) -> str:
-        """A file stream wants a folder or a pattern, so a single file is given as a pattern."""
-        return re.sub(r"([^/]+\.parquet)/?$", r"{\1}", self.path)
 
-
-Topic = KafkaTopic | StoredTopic
+def has_segments(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a query reads its stored topic through the segments of :meth:`StoredTopic.paced`."""
+    return Folder(spark, f"{checkpoint}/{_INTAKE}").exists()

@@ -43,7 +43,8 @@ json_objects AS MATERIALIZED (
 json_entries AS MATERIALIZED (
     SELECT line_no, key, type, value ->> '$' AS text,
         CASE WHEN regexp_full_match(value ->> '$', '\s*-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\s*')
-            THEN try_cast(trunc(try_cast(value ->> '$' AS DECIMAL(38, 18))) AS BIGINT) END AS number,
+            THEN try_cast(trunc(try_cast(value ->> '$' AS DECIMAL(38, 18))) AS BIGINT)
+        END AS number,
         coalesce(regexp_full_match(value ->> '$', '\s*'), true) AS is_blank
     FROM (SELECT line_no, object FROM json_objects WHERE object IS NOT NULL), json_each(object)
     QUALIFY row_number() OVER (PARTITION BY line_no, key ORDER BY id DESC) = 1
@@ -89,7 +90,8 @@ decoded AS MATERIALIZED (
                           'activeTimeInMs', 'city'], keys) AS only_startup_keys,
             NOT list_has_any(not_numbers, ['startTimeInMs', 'activeTimeInMs'])
                 AS startup_numbers_convert,
-            coalesce(regexp_matches(line, 'appVersion|errorMajor|currentPage'), false) AS has_marker,
+            coalesce(regexp_matches(line, 'appVersion|errorMajor|currentPage'), false)
+                AS has_marker,
             contains(line, 'appVersion') AND (city IS NULL OR user_id IS NULL OR app_id IS NULL)
                 AS lacks_required,
             coalesce(start_time_ms BETWEEN -12219206400000 AND 253402214399999, false) AS has_date

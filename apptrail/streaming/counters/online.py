@@ -19,7 +19,7 @@ from apptrail.operators.dispositions import (
 )
 from apptrail.operators.offsets import DEFAULT_GROUP, group_positions
 from apptrail.operators.totals import accumulate, stored_totals
-from apptrail.schemas import POSITION, POSITION_SCHEMA, STARTUP
+from apptrail.schemas import PARTITION, POSITION, POSITION_SCHEMA, STARTUP
 from apptrail.sinks.job_tables import CELLS_TOKEN, COUNTER_TOTALS, OFFSETS
 from apptrail.sinks.store import Store, Table
 from apptrail.sources.tables import read_table
@@ -51,11 +51,11 @@ def start_counter(
     topic = ResumedTopic.open(spark, settings, store, positions)
 
     def process(batch: Batch) -> None:
-        outcomes = batch.keep(batch.rows)
+        outcomes = batch.keep(_summary(batch.rows))
         counts = (
             outcomes.where(f"reason = '{COUNTED}'")
             .groupBy("day", "city")
-            .agg(F.expr("count(*) AS click_count"))
+            .agg(F.expr("sum(n_messages) AS click_count"))
             .withColumn("day", day_text("day"))
             .select(profile.layout.row_key().alias("row_key"), "click_count")
         )
@@ -79,6 +79,14 @@ def _outcomes(messages: DataFrame, profile: Profile, zone: str) -> DataFrame:
     return labelled.select(*POSITION, "reason", "day", "city", payload)
 
 
+def _summary(outcomes: DataFrame) -> DataFrame:
+    """All that a commit needs from one pass: counts and last offsets, and each bad message."""
+    own_row = F.when(is_quarantined("reason"), F.col("msg_offset")).alias("own_row")
+    return outcomes.groupBy(*PARTITION, "reason", "day", "city", "msg_value", own_row).agg(
+        F.expr("count(*) AS n_messages"), F.expr("max(msg_offset) AS msg_offset")
+    )
+
+
 def run_counter(
     spark: SparkSession, data_dir: str, profile: Profile, group: str = DEFAULT_GROUP
 ) -> DataFrame:

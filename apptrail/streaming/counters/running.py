@@ -38,36 +38,30 @@ def start_running_counts(
     return start_job(counts, settings, Store(spark, settings.store), process)
 
 
-def with_bounded_intake(
-    spark: SparkSession, settings: JobSettings, max_messages_per_batch: int | None = None
-) -> JobSettings:
-    """Settings under which a stored backlog arrives in batches of limited size.
-
-    The limit defaults to a third of the backlog; :func:`apptrail.sources.topic.intake_limit`
-    derives one from a rate.
-    """
+def _caught_up(
+    spark: SparkSession, data_dir: str, max_messages_per_batch: int | None, publish_updates: bool
+) -> Store:
+    """Work off the stored backlog, by default in batches of a third of it."""
+    settings = JobSettings.one_off(spark, data_dir, "running-counts")
     if max_messages_per_batch is None:
         backlog = settings.topic.read(spark).count()
         max_messages_per_batch = max(1, math.ceil(backlog / DEFAULT_BACKLOG_BATCHES))
-    topic = settings.topic.paced(spark, max_messages_per_batch, f"{settings.checkpoint}/intake")
-    return replace(settings, topic=topic)
+    settings = replace(settings, max_messages_per_batch=max_messages_per_batch)
+    start_running_counts(spark, settings, publish_updates=publish_updates).awaitTermination()
+    return Store(spark, settings.store)
 
 
 def bounded_intake_counts(
     spark: SparkSession, data_dir: str, max_messages_per_batch: int | None = None
 ) -> DataFrame:
     """Validated startups per day and city, after working off the backlog in limited batches."""
-    settings = JobSettings.one_off(spark, data_dir, "catch-up")
-    settings = with_bounded_intake(spark, settings, max_messages_per_batch)
-    start_running_counts(spark, settings).awaitTermination()
-    return Store(spark, settings.store).read(DAILY_COUNTS)
+    store = _caught_up(spark, data_dir, max_messages_per_batch, publish_updates=False)
+    return store.read(DAILY_COUNTS)
 
 
 def live_counter_updates(
     spark: SparkSession, data_dir: str, max_messages_per_batch: int | None = None
 ) -> DataFrame:
     """The feed that a dashboard follows: the totals that each trigger changed, from trigger 1."""
-    settings = JobSettings.one_off(spark, data_dir, "live-feed")
-    settings = with_bounded_intake(spark, settings, max_messages_per_batch)
-    start_running_counts(spark, settings, publish_updates=True).awaitTermination()
-    return Store(spark, settings.store).history(UPDATES).withColumnRenamed("commit_no", "trigger_no")
+    store = _caught_up(spark, data_dir, max_messages_per_batch, publish_updates=True)
+    return store.history(UPDATES).withColumnRenamed("commit_no", "trigger_no")

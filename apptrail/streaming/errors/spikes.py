@@ -31,6 +31,8 @@ def start_error_spike_alerts(
     key = ERROR_SPIKES.key
     in_time = Window.partitionBy("app_id").orderBy("window_start_ms")
     hour_before = in_time.rangeBetween(-HOUR_MS, -WINDOW_MS)
+    start = F.col("window_start_ms")
+    hour_around = F.sequence(start - HOUR_MS, start + HOUR_MS, F.lit(WINDOW_MS).cast("bigint"))
     alert = F.expr(
         f"n_errors >= {min_errors:d} "
         f"AND n_errors * {HOUR_MS // WINDOW_MS} > previous_hour * {rate_factor:f}"
@@ -38,8 +40,7 @@ def start_error_spike_alerts(
 
     def process(batch: Batch) -> None:
         changed = batch.keep(batch.rows)
-        hour_around = f"sequence(window_start_ms - {HOUR_MS}, window_start_ms + {HOUR_MS}, {WINDOW_MS}L)"
-        nearby = batch.keep(changed.selectExpr("app_id", f"explode({hour_around}) AS window_start_ms"))
+        nearby = batch.keep(changed.withColumn("window_start_ms", F.explode(hour_around)))
         windows = (
             batch.store.read_matching(ERROR_SPIKES, nearby, key)
             .selectExpr(*key, "n_errors", "false AS is_changed")

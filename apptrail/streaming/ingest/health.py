@@ -10,7 +10,7 @@ from apptrail.functions.times import HOUR_MS, floor_to
 from apptrail.operators.dispositions import with_usable_kind
 from apptrail.schemas import ERROR, PAGE_VISIT, PARTITION, STARTUP
 from apptrail.sinks.store import Store, Table
-from apptrail.streaming.job import JobSettings, drained, start_job
+from apptrail.streaming.job import Batch, JobSettings, drained, start_job
 
 INGEST_HEALTH = Table(
     "ingest_health",
@@ -34,8 +34,11 @@ def start_ingest_health(spark: SparkSession, settings: JobSettings) -> Streaming
             F.expr("sum(coalesce(octet_length(msg_value), 0)) AS n_bytes"),
         )
     )
-    store = Store(spark, settings.store)
-    return start_job(health, settings, store, lambda batch: batch.commit({INGEST_HEALTH: batch.rows}))
+    return start_job(health, settings, Store(spark, settings.store), _upsert_health)
+
+
+def _upsert_health(batch: Batch) -> None:
+    batch.commit({INGEST_HEALTH: batch.rows})
 
 
 def stream_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:

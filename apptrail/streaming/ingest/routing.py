@@ -19,7 +19,8 @@ def start_routing(spark: SparkSession, settings: JobSettings) -> StreamingQuery:
 
     Spark's file sink logs the files of each batch, so readers see every message exactly once.
     """
-    routed = settings.lines(spark).select(*POSITION, "msg_value", kind_by_marker("line").alias("kind"))
+    kind = kind_by_marker("line").alias("kind")
+    routed = settings.lines(spark).select(*POSITION, "msg_value", kind)
     writer = settings.writer(routed, DEFAULT_TRIGGER_SECONDS)
     return writer.format("parquet").partitionBy("kind").start(settings.store)
 

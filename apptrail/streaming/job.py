@@ -13,7 +13,7 @@ from apptrail.operators.records import with_line
 from apptrail.operators.totals import accumulate
 from apptrail.session import COMPILED_METHODS_ONLY, defaulting
 from apptrail.sinks.store import Store, Table
-from apptrail.sources.topic import StoredTopic, Topic
+from apptrail.sources.topic import KafkaTopic, StoredTopic, has_segments
 from apptrail.workspace import new_folder
 
 DEFAULT_TRIGGER_SECONDS = 5
@@ -31,24 +31,39 @@ class JobSettings:
     """Where a job reads, writes and keeps its progress. No two jobs may share a folder.
 
     A job runs every ``trigger_seconds`` (None for its own default) until it is stopped. With
-    ``drain`` it reads what is there now and then ends by itself.
+    ``drain`` it reads what is there now and then ends by itself. ``max_messages_per_batch`` only
+    delays messages; :func:`apptrail.sources.topic.intake_limit` derives it from a rate.
     """
 
-    topic: Topic
+    topic: KafkaTopic | StoredTopic
     store: str
     checkpoint: str
     trigger_seconds: float | None = None
     drain: bool = False
+    max_messages_per_batch: int | None = None
 
     @classmethod
     def one_off(cls, spark: SparkSession, data_dir: str, purpose: str) -> JobSettings:
         """Drain the topic stored under ``data_dir`` into new folders."""
-        folder = new_folder(spark, purpose)
-        return cls(StoredTopic.under(data_dir), f"{folder}/store", f"{folder}/checkpoint", drain=True)
+        topic, folder = StoredTopic.under(data_dir), new_folder(spark, purpose)
+        return cls(topic, f"{folder}/store", f"{folder}/checkpoint", drain=True)
+
+    def messages(self, spark: SparkSession, positions: DataFrame | None = None) -> DataFrame:
+        """The topic as a stream. Kafka skips what lies before ``positions``; files cannot."""
+        limit = self.max_messages_per_batch
+        if isinstance(self.topic, KafkaTopic):
+            return self.topic.stream(spark, positions, limit)
+        if limit is None:
+            if has_segments(spark, self.checkpoint):
+                raise ValueError(f"{self.checkpoint} was started with a batch limit and needs one")
+            return self.topic.stream(spark)
+        if not self.drain:
+            raise ValueError("a batch limit on stored messages works only with drain")
+        return self.topic.paced(spark, limit, self.checkpoint).stream(spark)
 
     def lines(self, spark: SparkSession) -> DataFrame:
         """The whole topic as a stream of messages with their ``line``."""
-        return with_line(self.topic.stream(spark))
+        return with_line(self.messages(spark))
 
     def writer(self, rows: DataFrame, default_seconds: float) -> DataStreamWriter:
         writer = rows.writeStream.option("checkpointLocation", self.checkpoint)
@@ -75,7 +90,8 @@ class Batch:
     def added_to(self, table: Table, additions: DataFrame) -> DataFrame:
         """The new totals of the keys that ``additions`` touches."""
         additions = self.keep(additions)
-        return accumulate(self.store.read_matching(table, additions, table.key), additions, table.key)
+        stored = self.store.read_matching(table, additions, table.key)
+        return accumulate(stored, additions, table.key)
 
     def commit(self, changes: Mapping[Table, DataFrame]) -> None:
         self.store.commit(self.token, changes)

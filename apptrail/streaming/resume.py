@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from apptrail.folders import Folder
+from apptrail.operators.joins import broadcast_if_small
 from apptrail.operators.offsets import POSITIONS_SCHEMA, advance, or_else, resume
 from apptrail.sinks.job_tables import OFFSETS
 from apptrail.sinks.store import Store
@@ -35,9 +36,9 @@ class ResumedTopic:
         path = f"{settings.checkpoint}/start_positions"
         if not Folder(spark, path).exists():
             publish_table(or_else(store.read(OFFSETS), positions), path)
-        # Spark knows the size of a written table, and broadcasts it when that is small.
         start = spark.read.schema(POSITIONS_SCHEMA).parquet(path)
-        return cls(resume(settings.topic.stream(spark, start), start), start, store)
+        messages = settings.messages(spark, start)
+        return cls(resume(messages, broadcast_if_small(start, is_stored=True)), start, store)
 
     def offsets_after(self, batch: DataFrame) -> DataFrame:
         """Every partition's next offset once all messages of ``batch`` have been handled."""

@@ -49,7 +49,9 @@ def startup_line(**changes: object) -> str:
     return json.dumps({**record, "startTimeInMs": NEW_YEAR_MS, **changes})
 
 
-def messages_of(lines: Sequence[str | bytes | None], first_offset: int = 0, **columns) -> list[dict]:
+def messages_of(
+    lines: Sequence[str | bytes | None], first_offset: int = 0, **columns
+) -> list[dict]:
     """Consecutive messages of one partition."""
     return [
         {
@@ -90,7 +92,10 @@ DETAILS = [
 ]
 WILD_TIMES = [None, 0, -1, 1, 1_704_067_200, 2**63 - 1, -(2**63), LAST_DATED_MS, LAST_DATED_MS + 1]
 WILD_TIMES += [FIRST_DATED_MS, FIRST_DATED_MS - 1, 600_000_000_000]
-DURATIONS = [0, 1, 1, 5, MINUTE_MS, 30 * MINUTE_MS, HOUR_MS, DAY_MS, DAY_MS + 1, -1, 2**63 - 1, None]
+DURATIONS = [0, 1, 1, 5, MINUTE_MS, 30 * MINUTE_MS, HOUR_MS, DAY_MS, DAY_MS + 1, -1]
+DURATIONS += [2**63 - 1, None]
+ARRIVAL_MINUTES = [0, 0, 0, 1, 9, 10, 59, 60, 61, 70, 71, 25 * 60 - 1, 25 * 60, 44_640]
+EXTRA_KEYS = ["channel", "City", "errorMajor", "currentPage", "appVersion", "", "é"]
 ODD_NUMBERS = ["12", " 12 ", "1.9", "-1.9", "1e3", "", " ", "n/a", "+1", "01", "1d", "0x1", "NaN"]
 ODD_NUMBERS += [1.9, -0.5, 1e3, True, [1], {}, 2**31, 2**63, -(2**63), None]
 ODD_TEXTS = [7, -1.5, True, {"b": 1, "a": [None, "é"]}, [], None]
@@ -103,7 +108,8 @@ def _time(pick: random.Random) -> int | None:
         return pick.choice(WILD_TIMES)
     day = pick.choice([0, 0, 0, 0, 1, 1, 2, 3, 6, 7, 8, 14, 29, 30, 31, 45, 59, 60])
     within = pick.choice([0, 0, 0, 1, 2, 3, 32, 47]) * 30 * MINUTE_MS
-    return NEW_YEAR_MS + day * DAY_MS + within + pick.choice([0, 1, 2]) * MINUTE_MS + pick.choice([-1, 0, 0, 1])
+    within += pick.choice([0, 1, 2]) * MINUTE_MS + pick.choice([-1, 0, 0, 1])
+    return NEW_YEAR_MS + day * DAY_MS + within
 
 
 def _record(pick: random.Random, kind: str) -> dict:
@@ -146,7 +152,7 @@ def awkward_payload(pick: random.Random) -> bytes | None:
         is_number = key.endswith(("Ms", "Secs", "Index", "Session"))
         record[key] = pick.choice(ODD_NUMBERS if is_number else ODD_TEXTS)
     elif fault < 9:
-        extra = pick.choice(["channel", "City", "errorMajor", "currentPage", "appVersion", "", "é"])
+        extra = pick.choice(EXTRA_KEYS)
         record[extra] = pick.choice(["1", None, 4, False, {"city": "Nested"}, ["x"]])
     text = json.dumps(record, ensure_ascii=pick.random() < 0.3, indent=1 if fault == 9 else None)
     disguises = {
@@ -163,13 +169,17 @@ def awkward_payload(pick: random.Random) -> bytes | None:
     return payload.replace(b"lm", b"\xe9") if fault == 16 else payload
 
 
+def _resend(pick: random.Random, messages: Sequence[dict]) -> bytes | None:
+    return pick.choice(messages)["msg_value"]
+
+
 def _messages(pick: random.Random) -> list[dict]:
     rows = []
     for topic, partition, offset in [("logs", 0, 0), ("logs", 1, 2**32 - 99), ("Logs", 0, 65_400)]:
         for _ in range(500):
             offset += pick.choice([1] * 30 + [2, 9, 70_000])
             resent = rows and pick.random() < 0.1
-            minute = pick.choice([0, 0, 0, 1, 9, 10, 59, 60, 61, 70, 71, 25 * 60 - 1, 25 * 60, 44_640])
+            minute = pick.choice(ARRIVAL_MINUTES)
             arrival = at(NEW_YEAR_MS + minute * MINUTE_MS, pick.choice([-1, 0, 0, 999, 59_999_999]))
             rows.append(
                 {
@@ -177,7 +187,7 @@ def _messages(pick: random.Random) -> list[dict]:
                     "partition_id": partition,
                     "msg_offset": offset,
                     "msg_key": pick.choice(USERS),
-                    "msg_value": pick.choice(rows)["msg_value"] if resent else awkward_payload(pick),
+                    "msg_value": _resend(pick, rows) if resent else awkward_payload(pick),
                     "arrived_at": arrival,
                 }
             )
@@ -223,7 +233,14 @@ def _archive(pick: random.Random, messages: Sequence[dict]) -> list[dict]:
     for message in messages:
         if message["msg_value"] is not None and message["arrived_at"].month != 2:
             own = f"{message['arrived_at']:%Y%m/%d/%H%M}"
-            others = ["202312/31/2300", "202312/99/0005", "202401/1/0000", f"{own}\n", "", "٢02401/01/0000"]
+            others = [
+                "202312/31/2300",
+                "202312/99/0005",
+                "202401/1/0000",
+                f"{own}\n",
+                "",
+                "٢02401/01/0000",
+            ]
             bucket = pick.choice([own] * 12 + others)
             line = message["msg_value"].decode(errors="replace")
             rows += [{"bucket_path": bucket, "line": line}] * pick.choice([0, 1, 1, 1, 2])
@@ -237,8 +254,9 @@ def _history(pick: random.Random, table: str, kind: str, size: int) -> list[dict
         resent = rows and pick.random() < 0.1
         fields = pick.choice(rows) if resent else dict(zip(columns, _record(pick, kind).values()))
         day = pick.choice([0, 1, 7, 8, 31, 47, 54, 55, 60])
-        received_at = at(NEW_YEAR_MS + day * DAY_MS + pick.choice([0, MINUTE_MS, HOUR_MS]), pick.choice([0, 700]))
-        rows += [fields | {"log_id": log_id, "received_at": received_at}] * pick.choice([1] * 9 + [3])
+        received_ms = NEW_YEAR_MS + day * DAY_MS + pick.choice([0, MINUTE_MS, HOUR_MS])
+        row = fields | {"log_id": log_id, "received_at": at(received_ms, pick.choice([0, 700]))}
+        rows += [row] * pick.choice([1] * 9 + [3])
     pick.shuffle(rows)
     return rows
 

@@ -24,7 +24,9 @@ def stream(job: str, data_dir: str, tmp_path, *options: str) -> None:
 
 
 def test_counter_takes_its_profile_offsets_cells_and_intake_limit(spark, awkward_dir, tmp_path):
-    commits, cells = (f"{awkward_dir}/{name}.parquet" for name in ("offset_commits", "counter_cells"))
+    commits, cells = (
+        f"{awkward_dir}/{name}.parquet" for name in ("offset_commits", "counter_cells")
+    )
     options = ["--profile", "all", "--commits", commits, "--cells", cells, "--max-batch", "800"]
     stream("counter", awkward_dir, tmp_path, *options)
     totals = Store(spark, str(tmp_path / "store")).read(COUNTER_TOTALS)
@@ -40,6 +42,7 @@ def test_archiver_takes_its_root_and_zone(spark, tmp_path):
 
 def test_a_jobs_parameters_become_options(spark, tmp_path):
     lines = ["ping", "pong", startup_line()]
-    data_dir, output = write_tables(tmp_path / "in", log_messages=messages_of(lines)), str(tmp_path / "out")
+    data_dir = write_tables(tmp_path / "in", log_messages=messages_of(lines))
+    output = str(tmp_path / "out")
     cli.main(["run", "keyword_line_filter", data_dir, "--output", output, "--keywords", "pi", "po"])
     assert bag(spark.read.parquet(output).select("line")) == bag([("ping",), ("pong",)])

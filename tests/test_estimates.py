@@ -20,7 +20,10 @@ def crowded_dir(tmp_path_factory) -> str:
     """Groups too large for the sketches to hold exactly."""
     pick = random.Random(6)
     startups = [
-        {"user_id": f"u{pick.randrange(40_000)}", "start_time_ms": NEW_YEAR_MS + pick.randrange(40 * DAY_MS)}
+        {
+            "user_id": f"u{pick.randrange(40_000)}",
+            "start_time_ms": NEW_YEAR_MS + pick.randrange(40 * DAY_MS),
+        }
         for _ in range(60_000)
     ]
     visits = [{"stay_secs": int(pick.lognormvariate(5, 2))} for _ in range(60_000)]
@@ -38,13 +41,17 @@ def data_dir(request) -> str:
 
 def test_user_estimates_are_within_five_percent(spark, data_dir):
     exact = database(data_dir).sql(
-        """SELECT app_id, period, date_trunc(period, make_timestamp(start_time_ms * 1000))::DATE::TEXT,
+        """SELECT app_id, period,
+            date_trunc(period, make_timestamp(start_time_ms * 1000))::DATE::TEXT,
             count(DISTINCT user_id)
         FROM startup_logs, unnest(['day', 'week', 'month']) AS periods(period)
-        WHERE app_id IS NOT NULL AND user_id IS NOT NULL AND start_time_ms BETWEEN 1 AND 253402214399999
+        WHERE app_id IS NOT NULL AND user_id IS NOT NULL
+            AND start_time_ms BETWEEN 1 AND 253402214399999
         GROUP BY ALL"""
     )
-    estimates = {tuple(row[:3]): row.est_users for row in approx_active_users(spark, data_dir).collect()}
+    estimates = {
+        tuple(row[:3]): row.est_users for row in approx_active_users(spark, data_dir).collect()
+    }
     assert estimates == pytest.approx({row[:3]: row[3] for row in exact.fetchall()}, rel=0.05)
 
 
@@ -74,7 +81,8 @@ def test_heavy_senders_stand_out_from_more_keys_than_the_sketch_tracks(spark):
     total = exact.total()
 
     reported = heavy_senders(messages).collect()
-    assert {row.msg_key for row in reported} >= {key for key, n in exact.items() if n >= 0.002 * total}
+    heavy = {key for key, n in exact.items() if n >= 0.002 * total}
+    assert {row.msg_key for row in reported} >= heavy
     for key, estimate, n_total in reported:
         assert n_total == total
         assert exact[key] >= 0.001 * total >= abs(estimate - exact[key])

@@ -19,6 +19,7 @@ from apptrail.plans.models.holdout import first_held_out_day, received_before
 from apptrail.plans.models.next_page import next_page_prediction
 from apptrail.plans.models.segments import MEASURES, segment_users
 from apptrail.sources.history import read_startups
+from tests import held_out
 from tests.comparing import bag, database
 from tests.made_up import DAY_MS, HOUR_MS, NEW_YEAR_MS, at, history_of, write_tables
 
@@ -33,13 +34,6 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def with_cutoff(data_dir: str, table: str, days: int, query: str) -> pd.DataFrame:
-    """Run a query over ``rows``: the table without copies, with ``cutoff`` and ``is_past``."""
-    rows = f"""SELECT *, received_at < cutoff AS is_past FROM (
-        SELECT DISTINCT *, max(received_at::DATE) OVER () - {days - 1} AS cutoff FROM {table})"""
-    return database(data_dir).sql(f"WITH rows AS ({rows}) {query}").df()
-
-
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     positives = outcomes.sum()
     wins = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
@@ -54,24 +48,17 @@ def merged(result, expected: pd.DataFrame, on: list[str]) -> pd.DataFrame:
 
 
 def test_churn_scores_rank_at_least_as_well_as_idle_time(spark, data_dir, large_dir):
-    expected = with_cutoff(
-        data_dir,
-        "startup_logs",
-        14,
-        """SELECT app_id, user_id, -max(start_time_ms) FILTER (is_past AND since < 0) AS idle,
-            NOT bool_or(since >= 0 AND since < 14 * 86400000::BIGINT) AS churned
-        FROM (SELECT *, start_time_ms::HUGEINT - epoch_ms(cutoff) AS since FROM rows)
-        WHERE app_id IS NOT NULL AND user_id IS NOT NULL AND start_time_ms BETWEEN 1 AND 253402214399999
-        GROUP BY ALL HAVING idle IS NOT NULL""",
-    )
-    users = merged(churn_prediction(spark, data_dir), expected, ["app_id", "user_id", "churned"])
+    on = ["app_id", "user_id", "churned"]
+    users = merged(churn_prediction(spark, data_dir), held_out.churn(data_dir), on)
     assert users.churn_score.between(0, 1).all()
     if data_dir == large_dir:
-        assert area_under_curve(users.churn_score, users.churned) >= area_under_curve(users.idle, users.churned)
+        baseline = area_under_curve(users.baseline, users.churned)
+        assert area_under_curve(users.churn_score, users.churned) >= baseline
 
 
 @pytest.mark.parametrize(
-    ("model", "days", "outcome"), [(churn_scores, 14, "churned"), (weekly_forecast, 7, "actual_count")]
+    ("model", "days", "outcome"),
+    [(churn_scores, 14, "churned"), (weekly_forecast, 7, "actual_count")],
 )
 def test_predictions_ignore_what_arrives_after_the_cutoff(spark, sample_root, model, days, outcome):
     startups = read_startups(spark, str(sample_root / "sf0.01"))
@@ -80,68 +67,33 @@ def test_predictions_ignore_what_arrives_after_the_cutoff(spark, sample_root, mo
     assert bag(model(blinded).drop(outcome)) == bag(model(startups).drop(outcome))
 
 
-def test_next_pages_are_guessed_at_least_as_well_as_by_the_commonest_move(spark, data_dir, large_dir):
-    expected = with_cutoff(
-        data_dir,
-        "page_visit_logs",
-        7,
-        """, moves AS (FROM rows WHERE app_id IS NOT NULL AND current_page IS NOT NULL AND next_page != '')
-        SELECT log_id, app_id, current_page, next_page, baseline,
-            (SELECT list(DISTINCT next_page) FROM moves seen WHERE is_past AND seen.app_id = m.app_id) AS known
-        FROM moves m LEFT JOIN (
-            SELECT app_id, current_page, first(next_page ORDER BY n DESC, next_page) AS baseline
-            FROM (SELECT app_id, current_page, next_page, count(*) AS n FROM moves WHERE is_past GROUP BY ALL)
-            GROUP BY ALL) USING (app_id, current_page)
-        WHERE NOT is_past""",
-    )
+def test_next_pages_are_guessed_as_well_as_by_the_commonest_move(spark, data_dir, large_dir):
     on = ["log_id", "app_id", "current_page", "next_page"]
-    views = merged(next_page_prediction(spark, data_dir), expected, on)
+    views = merged(next_page_prediction(spark, data_dir), held_out.next_pages(data_dir), on)
     for guess, known in zip(views.predicted_page, views.known):
         assert guess in known if isinstance(known, np.ndarray) else guess is None
     if data_dir == large_dir:
-        assert (views.predicted_page == views.next_page).sum() >= (views.baseline == views.next_page).sum()
+        baseline = (views.baseline == views.next_page).sum()
+        assert (views.predicted_page == views.next_page).sum() >= baseline
 
 
 def test_the_forecast_beats_the_same_day_last_week(spark, data_dir, large_dir):
-    expected = with_cutoff(
-        data_dir,
-        "startup_logs",
-        7,
-        """, valid AS (
-            SELECT *, make_timestamp(start_time_ms * 1000)::DATE AS date FROM rows
-            WHERE city IS NOT NULL AND user_id IS NOT NULL AND app_id IS NOT NULL
-                AND start_time_ms BETWEEN 1 AND 253402214399999)
-        SELECT city, (cutoff + ahead::INTEGER)::TEXT AS day,
-            count(*) FILTER (date = cutoff + ahead::INTEGER) AS actual_count,
-            count(*) FILTER (is_past AND date = cutoff + ahead::INTEGER - 7) AS baseline
-        FROM valid, range(7) AS days(ahead)
-        GROUP BY city, cutoff, ahead HAVING bool_or(is_past AND date < cutoff)""",
-    )
-    days = merged(city_count_forecast(spark, data_dir), expected, ["city", "day", "actual_count"])
+    on = ["city", "day", "actual_count"]
+    days = merged(city_count_forecast(spark, data_dir), held_out.city_days(data_dir), on)
     assert (days.forecast >= 0).all() and np.isfinite(days.forecast).all()
     if data_dir == large_dir:
-        assert (days.forecast - days.actual_count).abs().sum() < (days.baseline - days.actual_count).abs().sum()
+        baseline = (days.baseline - days.actual_count).abs().sum()
+        assert (days.forecast - days.actual_count).abs().sum() < baseline
 
 
 def test_categories_are_predicted_better_than_by_the_exception_alone(spark, data_dir, large_dir):
-    expected = with_cutoff(
-        data_dir,
-        "error_logs",
-        7,
-        """, errors AS (
-            SELECT *, split_part(coalesce(error_detail, ''), ':', 1) AS exception,
-                is_past AND coalesce(error_major, '') != '' AS is_training FROM rows)
-        SELECT log_id, error_major, baseline,
-            (SELECT list(DISTINCT error_major) FROM errors WHERE is_training) AS known
-        FROM errors LEFT JOIN (
-            SELECT exception, mode(error_major) AS baseline FROM errors WHERE is_training GROUP BY ALL
-        ) USING (exception) WHERE NOT is_training""",
-    )
+    expected = held_out.error_categories(data_dir)
     errors = merged(error_category_prediction(spark, data_dir), expected, ["log_id", "error_major"])
     assert set(errors.predicted_major) <= set(errors.known[0])
     if data_dir == large_dir:
         errors = errors.dropna(subset="error_major")
-        assert (errors.predicted_major == errors.error_major).sum() >= (errors.baseline == errors.error_major).sum()
+        baseline = (errors.baseline == errors.error_major).sum()
+        assert (errors.predicted_major == errors.error_major).sum() >= baseline
 
 
 def test_categories_beyond_the_classifiers_are_still_predicted(spark, tmp_path, monkeypatch):
@@ -175,7 +127,7 @@ def test_segments_are_close_to_the_best_of_all_assignments(spark, awkward_dir):
 def test_a_coarse_summary_segments_almost_as_well_as_single_users(spark, large_dir):
     startups = read_startups(spark, large_dir)
     expected = database(large_dir).sql(
-        """SELECT user_id, count(*) AS n_startups, count(DISTINCT start_time_ms // 86400000) AS active_days,
+        """SELECT user_id, count(*), count(DISTINCT start_time_ms // 86400000),
             coalesce(avg(active_time_ms) FILTER (active_time_ms BETWEEN 0 AND 86400000), 0) / 1000
         FROM (SELECT DISTINCT * FROM startup_logs)
         WHERE user_id IS NOT NULL AND start_time_ms BETWEEN 1 AND 253402214399999 GROUP BY ALL"""

@@ -51,8 +51,10 @@ def test_a_load_adds_only_what_is_missing(spark, awkward_dir, tmp_path):
 
 def test_quarantine_keeps_the_original_bytes_once_per_profile(spark, tmp_path):
     # Made-up payloads: invalid UTF-8, a startup without a city, a page visit and a good startup.
-    payloads = [b"\xff\xfe", startup_line(city=None).encode(), '{"currentPage": "a"}', startup_line()]
-    messages = read_messages(spark, write_tables(tmp_path / "in", log_messages=messages_of(payloads)))
+    payloads = [b"\xff\xfe", startup_line(city=None).encode(), '{"currentPage": 1}', startup_line()]
+    messages = read_messages(
+        spark, write_tables(tmp_path / "in", log_messages=messages_of(payloads))
+    )
     for _ in range(2):
         quarantine_bad_records(messages, str(tmp_path / "out"))
     kept = spark.read.parquet(str(tmp_path / "out")).select("profile", "reason", "msg_value")
@@ -80,7 +82,9 @@ def test_strict_mode_names_the_first_bad_message(spark, tmp_path):
     assert check_partitions(messages.where("msg_offset = 40"), strict=True).first().passed
 
 
-def test_exported_cells_are_sorted_and_read_back_as_the_counts(spark, many_slices, awkward_dir, tmp_path):
+def test_exported_cells_are_sorted_and_read_back_as_the_counts(
+    spark, many_slices, awkward_dir, tmp_path
+):
     startups = read_startups(spark, awkward_dir)
     cells = export_cells(startups, str(tmp_path / "cells"))
     files = sorted((tmp_path / "cells").glob("part-*"))
@@ -136,7 +140,8 @@ def test_a_bucket_range_opens_only_its_own_files(spark, tmp_path):
 
 
 def test_flat_archives_and_plain_text_files_can_be_read(spark, tmp_path):
-    for bucket, content in {"202401/01/0005": b"a\nb\r\n\xff\r\n", "202401/02/0000": b"c\r\n"}.items():
+    files = {"202401/01/0005": b"a\nb\r\n\xff\r\n", "202401/02/0000": b"c\r\n"}
+    for bucket, content in files.items():
         Path(tmp_path, bucket).parent.mkdir(parents=True)
         Path(tmp_path, bucket).write_bytes(content)
     lines = read_flat_archive(spark, str(tmp_path), last_bucket="202401/01/2359")
@@ -145,7 +150,9 @@ def test_flat_archives_and_plain_text_files_can_be_read(spark, tmp_path):
 
 
 def test_the_audit_writes_out_lost_and_doubled_lines(spark, tmp_path):
-    data_dir = write_tables(tmp_path / "in", log_messages=messages_of(["kept", "lost", "a\r\ntwice"]))
+    data_dir = write_tables(
+        tmp_path / "in", log_messages=messages_of(["kept", "lost", "a\r\ntwice"])
+    )
     bucket = "202401/01/0000"
     archived = archive_of(spark, *((bucket, line) for line in ["kept", "a", "twice", "twice"]))
     report = audit_archive(read_messages(spark, data_dir), archived, str(tmp_path / "findings"))

@@ -104,7 +104,9 @@ def test_page_visit_defaults_tell_absent_from_null(spark):
     nulls = dict.fromkeys(["currentPage", "pageVisitIndex", "stayDurationInSecs", "createTimeInMs"])
     lines = ['{"currentPage": "home"}', json.dumps(nulls)]
     decoded = records.decode(lines_of(spark, lines), PAGE_VISIT)
-    numbers = decoded.select("n", "page_view_cnt", "page_visit_index", "stay_secs", "create_time_ms")
+    numbers = decoded.select(
+        "n", "page_view_cnt", "page_visit_index", "stay_secs", "create_time_ms"
+    )
     assert bag(numbers) == bag([(0, 0, 0, 0, 0), (1, 0, 0, None, None)])
 
 
@@ -112,7 +114,11 @@ DISPOSITIONS = [
     (startup_line(), "counted", "counted"),
     (startup_line(), "counted", "counted"),
     (startup_line(startTimeInMs=NEW_YEAR_MS + 16 * 3_600_000), "counted", "counted"),
-    (startup_line(appVersion=None, city="new_town", startTimeInMs="1704153600000"), "counted", "counted"),
+    (
+        startup_line(appVersion=None, city="new_town", startTimeInMs="1704153600000"),
+        "counted",
+        "counted",
+    ),
     (startup_line(city=None), "counted", "missing_required"),
     (startup_line(userId=None), "counted", "missing_required"),
     (startup_line(appId=None), "counted", "missing_required"),
@@ -134,7 +140,8 @@ DISPOSITIONS = [
 def test_every_line_gets_the_first_disposition_that_applies(spark):
     lines = lines_of(spark, [line for line, _, _ in DISPOSITIONS])
     labelled = records.with_fields(lines, [STARTUP])
-    assert bag(labelled.select("line", disposition(UNFILTERED), disposition(VALIDATED))) == bag(DISPOSITIONS)
+    labels = labelled.select("line", disposition(UNFILTERED), disposition(VALIDATED))
+    assert bag(labels) == bag(DISPOSITIONS)
 
 
 @pytest.mark.parametrize(

@@ -83,7 +83,9 @@ def test_timeline_functions_carry_over_slices(spark, many_slices, is_sampled):
     for key, own in values.items():
         latest = accumulate(own, lambda known, value: value or known)
         totals = accumulate(own, lambda total, value: (total or 0) + value if value else total)
-        expected += [(key, n, n - 1 if n else None, *at) for n, at in enumerate(zip(latest, totals))]
+        expected += [
+            (key, n, n - 1 if n else None, *at) for n, at in enumerate(zip(latest, totals))
+        ]
     assert bag(rows.select("key", "n", "previous", "latest", "total")) == bag(expected)
 
 

@@ -29,7 +29,9 @@ def test_upserts_and_deletes_survive_compaction(spark, tmp_path):
     for n in range(8):
         changes = {name: pick.choice([n, n, None]) for name in pick.sample("abcde", 3)}
         store.commit(f"step-{n}", dict.fromkeys([VALUES, JOURNAL], rows(spark, **changes)))
-        expected = {name: value for name, value in (expected | changes).items() if value is not None}
+        expected = {
+            name: value for name, value in (expected | changes).items() if value is not None
+        }
         journal += changes.items()
         assert dict(Store(spark, str(tmp_path)).read(VALUES).collect()) == expected
     assert store.history(VALUES).select("commit_no").distinct().count() <= 3
@@ -51,10 +53,14 @@ def test_a_store_removes_only_replaced_parts_of_its_own(spark, tmp_path):
 
 
 def test_lookups_skip_days_that_the_batch_is_far_from(spark, tmp_path):
-    spans = Table("spans", "name string, first_ms bigint, last_ms bigint", period=("first_ms", "last_ms"))
+    spans = Table(
+        "spans", "name string, first_ms bigint, last_ms bigint", period=("first_ms", "last_ms")
+    )
 
     def days(*periods):
-        return spark.createDataFrame([("a", a * DAY_MS, b * DAY_MS) for a, b in periods], spans.schema)
+        return spark.createDataFrame(
+            [("a", a * DAY_MS, b * DAY_MS) for a, b in periods], spans.schema
+        )
 
     store = Store(spark, str(tmp_path), max_parts=1)
     store.commit("first", {spans: days((-9, -9), (0, 20), (8, 8), (11, 11))})

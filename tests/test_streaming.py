@@ -13,13 +13,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from apptrail.folders import Folder
-from apptrail.operators.dispositions import UNFILTERED, VALIDATED
+from apptrail.operators.dispositions import (
+    UNFILTERED,
+    VALIDATED,
+    count_by_day_and_city,
+    counted_startups,
+)
 from apptrail.operators.offsets import POSITIONS_SCHEMA, group_positions
 from apptrail.sinks.job_tables import COUNTER_TOTALS, OFFSETS
 from apptrail.sinks.store import Store
-from apptrail.sources.archive import read_archive
+from apptrail.sources.archive import read_archive, stream_text_lines
 from apptrail.sources.tables import read_table
-from apptrail.sources.topic import KafkaTopic, StoredTopic, from_kafka_columns, intake_limit
+from apptrail.sources.topic import (
+    KafkaTopic,
+    StoredTopic,
+    from_kafka_columns,
+    has_segments,
+    intake_limit,
+)
 from apptrail.streaming.counters import day_close, deduplicated, online, running, trending
 from apptrail.streaming.errors import launch_failures, spikes
 from apptrail.streaming.ingest import archiver, health, routing
@@ -78,11 +89,19 @@ def stored(spark, settings: JobSettings, table):
     ("name", "start", "table"),
     [
         ("bounded_intake_counts", running.start_running_counts, running.DAILY_COUNTS),
-        ("stream_deduplicated_counts", deduplicated.start_deduplicated_counts, deduplicated.DEDUPLICATED_COUNTS),
+        (
+            "stream_deduplicated_counts",
+            deduplicated.start_deduplicated_counts,
+            deduplicated.DEDUPLICATED_COUNTS,
+        ),
         ("stream_trending_cities", trending.start_trending_cities, trending.TRENDING_CITIES),
         ("stream_day_close", day_close.start_day_close, day_close.DAY_REPORT),
         ("stream_user_sessions", sessions.start_user_sessions, sessions.USER_SESSIONS),
-        ("stream_launch_failures", launch_failures.start_launch_failures, launch_failures.LAUNCH_FAILURES),
+        (
+            "stream_launch_failures",
+            launch_failures.start_launch_failures,
+            launch_failures.LAUNCH_FAILURES,
+        ),
         ("stream_error_spike_alerts", spikes.start_error_spike_alerts, spikes.ERROR_SPIKES),
         ("stream_ingest_health", health.start_ingest_health, health.INGEST_HEALTH),
     ],
@@ -96,7 +115,9 @@ def test_restarts_and_replays_change_nothing(spark, settings, awkward_dir, name,
 def test_new_users_are_remembered_across_restarts(spark, settings, awkward_dir):
     history = read_table(spark, awkward_dir, "startup_logs")
     run_through_trouble(spark, settings, partial(newcomers.start_new_users, history=history))
-    assert_matches_spec(stored(spark, settings, newcomers.NEW_USERS), "stream_new_users", awkward_dir)
+    assert_matches_spec(
+        stored(spark, settings, newcomers.NEW_USERS), "stream_new_users", awkward_dir
+    )
 
 
 def test_routing_writes_each_message_once(spark, settings, awkward_dir):
@@ -108,7 +129,8 @@ def test_routing_writes_each_message_once(spark, settings, awkward_dir):
 
 
 @pytest.mark.parametrize(
-    ("name", "profile"), [("city_counter_job", UNFILTERED), ("validated_city_counter_job", VALIDATED)]
+    ("name", "profile"),
+    [("city_counter_job", UNFILTERED), ("validated_city_counter_job", VALIDATED)],
 )
 def test_counter_keeps_totals_offsets_and_quarantine(spark, settings, awkward_dir, name, profile):
     positions = group_positions(read_table(spark, awkward_dir, "offset_commits"))
@@ -223,22 +245,43 @@ def test_startups_after_the_close_become_corrections(spark, settings):
     )
     day_close.start_day_close(spark, settings).awaitTermination()
     assert bag(stored(spark, settings, day_close.DAY_REPORT)) == bag([("2024-01-01", "Elm", 1, 1)])
-    assert bag(stored(spark, settings, day_close.CORRECTIONS)) == bag([("logs", 0, 1, "2024-01-01", "Elm", 0)])
+    corrections = stored(spark, settings, day_close.CORRECTIONS)
+    assert bag(corrections) == bag([("logs", 0, 1, "2024-01-01", "Elm", 0)])
 
 
-def test_no_batch_exceeds_the_intake_limit(spark, settings):
+@pytest.mark.parametrize("file_length", [90, 15], ids=["long files", "short files"])
+def test_no_batch_exceeds_the_intake_limit(spark, settings, file_length):
     limit = intake_limit(rate_per_partition=8, trigger_seconds=5, partitions=1)
+    settings = replace(settings, max_messages_per_batch=limit)
     batch_sizes = []
-    for first_offset in (0, 90):
-        deliver(settings, messages_of([startup_line()] * 90, first_offset))
-        query = running.start_running_counts(spark, running.with_bounded_intake(spark, settings, limit))
+    for run_start in (0, 90):
+        for first_offset in range(run_start, run_start + 90, file_length):
+            deliver(settings, messages_of([startup_line()] * file_length, first_offset))
+        query = running.start_running_counts(spark, settings)
         query.awaitTermination()
         batch_sizes += [progress.numInputRows for progress in query.recentProgress]
     assert max(batch_sizes) <= 40
     assert sum(batch_sizes) == 180
+    assert has_segments(spark, settings.checkpoint) == (file_length > limit)
     assert bag(stored(spark, settings, running.DAILY_COUNTS)) == bag([("2024-01-01", "Elm", 180)])
 
 
+@pytest.mark.parametrize("limits", [(None, 2), (2, None)])
+def test_a_checkpoint_never_switches_between_files_and_segments(spark, settings, limits):
+    deliver(settings, messages_of([startup_line()] * 3))
+    first, second = (replace(settings, max_messages_per_batch=limit) for limit in limits)
+    routing.start_routing(spark, first).awaitTermination()
+    with pytest.raises(ValueError, match="checkpoint"):
+        routing.start_routing(spark, second)
+
+
+def test_a_table_may_be_a_folder_of_files(spark, awkward_dir, tmp_path):
+    messages = read_table(spark, awkward_dir, "log_messages")
+    messages.repartition(3).write.parquet(str(tmp_path / "log_messages.parquet"))
+    result = health.stream_ingest_health(spark, str(tmp_path))
+    assert_matches_spec(result, "stream_ingest_health", awkward_dir)
+
+
 def test_the_live_feed_holds_only_changes_and_ends_at_the_totals(spark, awkward_dir):
     feed = sorted(running.live_counter_updates(spark, awkward_dir).collect())
     totals = {}
@@ -250,17 +293,28 @@ def test_the_live_feed_holds_only_changes_and_ends_at_the_totals(spark, awkward_
     assert bag((*key, total) for key, total in totals.items()) == bag(expected)
 
 
+def test_the_counting_transforms_also_run_on_a_stream_of_text_files(spark, tmp_path):
+    (tmp_path / "app.log").write_text(f"{startup_line()}\nheartbeat\n{startup_line()}\n")
+    counts = count_by_day_and_city(counted_startups(stream_text_lines(spark, str(tmp_path))))
+    writer = counts.writeStream.format("memory").queryName("text_counts").outputMode("complete")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert bag(spark.table("text_counts")) == bag([("2024-01-01", "Elm", 2)])
+
+
 def test_kafka_starts_each_partition_at_its_stored_offset(spark):
-    positions = spark.createDataFrame([("logs", 0, 100), ("logs", 2, 7), ("old", 1, 5)], POSITIONS_SCHEMA)
-    topic = KafkaTopic("broker:9092", "logs", partitions=3, max_messages_per_batch=1500)
-    options = topic.reader_options(positions)
+    positions = spark.createDataFrame(
+        [("logs", 0, 100), ("logs", 2, 7), ("old", 1, 5)], POSITIONS_SCHEMA
+    )
+    topic = KafkaTopic("broker:9092", "logs", partitions=3)
+    options = topic.reader_options(positions, max_messages=1500)
     assert json.loads(options.pop("startingOffsets")) == {"logs": {"0": 100, "1": -2, "2": 7}}
     assert options == {
         "kafka.bootstrap.servers": "broker:9092",
         "subscribe": "logs",
         "maxOffsetsPerTrigger": "1500",
     }
-    assert KafkaTopic("broker:9092", "logs").reader_options(positions)["startingOffsets"] == "earliest"
+    unknown_size = KafkaTopic("broker:9092", "logs")
+    assert unknown_size.reader_options(positions)["startingOffsets"] == "earliest"
 
 
 def test_kafka_columns_become_those_of_stored_messages(spark, empty_dir):
