@@ -1,9 +1,9 @@
 """Values that spread along weighted edges until they settle, in many graphs at once.
 
 Nodes are ``(graph, node, value)`` and edges ``(graph, source, target, weight)``. Each graph is
-hashed into as many blocks as its size needs. A round settles every block on its own in a task,
-and a join then carries the values over the edges between blocks. A graph that fits one block
-thus takes one round however long its paths are, and no task ever holds more than a block.
+hashed into as many blocks as its size needs. An iteration settles every block on its own in a
+task, and a join then carries the values over the edges between blocks. A graph that fits one block
+thus takes one iteration however long its paths are, and no task ever holds more than a block.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ cloudpickle.register_pickle_by_value(graph_blocks)
 # Nodes plus edges per block.
 BLOCK_SIZE = 500_000
 
-# If doubling the rounds grew no value by more than a part r, all further rounds together add at
-# most r * r / (1 - r), here 0.01%.
+# If doubling the iterations grew no value by more than a part r, all further ones together add
+# at most r * r / (1 - r), here 0.01%.
 _SETTLED_GROWTH = 0.01
 
 _NODE = ["graph", "node"]
@@ -38,9 +38,10 @@ def total_inflow(nodes: DataFrame, edges: DataFrame, block_size: int = BLOCK_SIZ
     Values and weights must not be negative, and the result must be finite.
     """
 
-    def is_settled(rounds: list[DataFrame]) -> bool:
-        grown = f"value > earlier * {1 + _SETTLED_GROWTH}"
-        return len(rounds) % 2 == 0 and not _any(rounds[len(rounds) // 2 - 1], rounds[-1], grown)
+    def is_settled(results: list[DataFrame]) -> bool:
+        half, is_odd = divmod(len(results), 2)
+        has_grown = f"value > earlier * {1 + _SETTLED_GROWTH}"
+        return not is_odd and not _any(results[half - 1], results[-1], has_grown)
 
     step = graph_blocks.settle_inflow
     return _settle(nodes, edges, block_size, step, "value * weight", "sum(value)", is_settled)
@@ -49,8 +50,8 @@ def total_inflow(nodes: DataFrame, edges: DataFrame, block_size: int = BLOCK_SIZ
 def fewest_hops(nodes: DataFrame, edges: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The shortest distances from the nodes that have a value; null where no path leads."""
 
-    def is_settled(rounds: list[DataFrame]) -> bool:
-        return not _any(rounds[-2], rounds[-1], "value IS DISTINCT FROM earlier")
+    def is_settled(results: list[DataFrame]) -> bool:
+        return not _any(results[-2], results[-1], "value IS DISTINCT FROM earlier")
 
     step = graph_blocks.settle_hops
     return _settle(nodes, edges, block_size, step, "value + weight", "min(value)", is_settled)
@@ -77,15 +78,15 @@ def _settle(
     nodes = checkpointed(nodes)
     inner = checkpointed(edges.where("block = source_block"))
     crossing = checkpointed(edges.where("block != source_block"))
-    rounds = [_settle_blocks(nodes, inner, step)]
-    while len(rounds) < 2 or not is_settled(rounds):
-        sources = rounds[-1].selectExpr("graph", "node AS source", "value")
+    results = [_settle_blocks(nodes, inner, step)]
+    while len(results) < 2 or not is_settled(results):
+        sources = results[-1].selectExpr("graph", "node AS source", "value")
         arriving = crossing.join(sources, ["graph", "source"]).selectExpr(
             "graph", "target AS node", "block", f"{along_edge} AS value"
         )
         inflows = nodes.unionByName(arriving).groupBy(*_NODE, "block")
-        rounds.append(_settle_blocks(inflows.agg(F.expr(f"{merge} AS value")), inner, step))
-    return rounds[-1].drop("block")
+        results.append(_settle_blocks(inflows.agg(F.expr(f"{merge} AS value")), inner, step))
+    return results[-1].drop("block")
 
 
 def _block(node: str) -> str:

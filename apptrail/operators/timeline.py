@@ -24,8 +24,9 @@ MAX_CUTS = 20_000
 # Keys with fewer cut points than this are small enough to stay whole.
 MIN_CUTS_PER_KEY = 3
 
-SLICE = ("is_sliced", "slice_no")
+SLICE = "slice_no"
 
+_FAN_OUT = 32
 _UP_TO_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _MERGES = {
@@ -37,7 +38,11 @@ _MERGES = {
 
 @dataclass(frozen=True)
 class _Step:
-    """A new column, in SQL: its value within a slice, and how earlier slices contribute to it."""
+    """A new column, in SQL.
+
+    ``local`` is its value within a slice. ``carry`` is a window function over an aggregate of each
+    earlier slice. ``merge`` combines the two, which stand in it as ``{0}`` and ``{1}``.
+    """
 
     name: str
     local: str
@@ -85,13 +90,7 @@ class Timeline:
         if not most_cuts:
             return cls(rows.distinct(), tuple(keys), tuple(order))
 
-        # A row's slice is the number of its key's cuts up to it, found by binary search.
-        rows = rows.join(F.broadcast(cuts), list(keys), "left")
-        rows = rows.selectExpr("*", "cuts IS NOT NULL AS is_sliced", "0 AS slice_no")
-        for bit in reversed(range(most_cuts.bit_length())):
-            is_passed = f"get(cuts, slice_no + {2**bit - 1}) <= {place}"
-            rows = rows.withColumn("slice_no", F.expr(f"slice_no + if({is_passed}, {2**bit}, 0)"))
-        rows = rows.drop("cuts").distinct()
+        rows = _with_slice_no(rows, cuts, most_cuts, keys, place).distinct()
         return cls(rows, tuple(keys), tuple(order), has_slices=True, has_few_slices=True)
 
     @classmethod
@@ -102,8 +101,7 @@ class Timeline:
 
         This needs no scan, and suits orders in which a block cannot hold many rows.
         """
-        rows = rows.withColumns({"is_sliced": F.lit(True), "slice_no": block})
-        return cls(rows, tuple(keys), tuple(order), has_slices=True)
+        return cls(rows.withColumn(SLICE, block), tuple(keys), tuple(order), has_slices=True)
 
     def with_previous(self, name: str, value: str) -> Timeline:
         """Add ``value`` of the row before. It may only be null in the first rows of a key."""
@@ -139,7 +137,7 @@ class Timeline:
         return replace(self, rows=rows).with_running(run_no=("sum", "int(starts_run)"))
 
     def _window(self) -> str:
-        return _window_over([*self.keys, *(SLICE if self.has_slices else ())], self.order)
+        return _window_over([*self.keys, SLICE] if self.has_slices else self.keys, self.order)
 
     def _last(self, value: str) -> str:
         placed = f"struct({', '.join(self.order)}, {value} AS last_value)"
@@ -150,10 +148,10 @@ class Timeline:
         if not self.has_slices:
             return replace(self, rows=rows)
 
-        slice_key = [*self.keys, *SLICE]
-        earlier = f"{_window_over(self.keys, ['slice_no'])} {_BEFORE_ROW}"
+        slice_key = [*self.keys, SLICE]
+        earlier = f"{_window_over(self.keys, [SLICE])} {_BEFORE_ROW}"
         carries = (
-            self.rows.where("is_sliced")
+            self.rows.where(f"{SLICE} IS NOT NULL")
             .groupBy(slice_key)
             .agg(*(F.expr(f"{step.carry} OVER ({earlier}) AS {step.carried}") for step in steps))
         )
@@ -164,6 +162,37 @@ class Timeline:
         return replace(self, rows=rows.drop(*(step.carried for step in steps)))
 
 
+def _with_slice_no(
+    rows: DataFrame, cuts: DataFrame, most_cuts: int, keys: Sequence[str], place: str
+) -> DataFrame:
+    """Add the number of the key's cuts up to each row; null for a key without cuts.
+
+    Each join narrows a row's position down to one of at most ``_FAN_OUT`` ranges, so a row is
+    compared with a few dozen cuts even if its key has thousands.
+    """
+    cuts = cuts.selectExpr(*keys, "posexplode(array_prepend(cuts, NULL)) AS (cut_no, cut)")
+    steps = [_FAN_OUT**level for level in range(most_cuts.bit_length())]
+    rows = rows.withColumn(SLICE, F.lit(0))
+    for step in reversed([step for step in steps if step <= most_cuts]):
+        wider = f"cut_no - cut_no % {step * _FAN_OUT}"
+        ranges = cuts.where(f"cut_no % {step} = 0").selectExpr(
+            *(f"{key} AS range_{key}" for key in keys),
+            f"{wider} AS wider_no",
+            "cut_no",
+            "cut",
+            f"lead(cut) OVER ({_window_over([*keys, wider], ['cut_no'])}) AS next_cut",
+        )
+        is_inside = [
+            *(f"{key} = range_{key}" for key in keys),
+            f"{SLICE} = wider_no",
+            f"(cut IS NULL OR cut <= {place})",
+            f"(next_cut IS NULL OR {place} < next_cut)",
+        ]
+        located = rows.join(F.broadcast(ranges), F.expr(" AND ".join(is_inside)), "left")
+        rows = located.withColumn(SLICE, F.col("cut_no")).select(rows.columns)
+    return rows
+
+
 def _window_over(partition: Sequence[str], order: Sequence[str]) -> str:
     partitioning = f"PARTITION BY {', '.join(partition)} " if partition else ""
     return f"{partitioning}ORDER BY {', '.join(order)}"

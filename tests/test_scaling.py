@@ -49,7 +49,7 @@ def one_user_at_one_instant(spark, n_rows: int) -> Timeline:
 
 
 def test_a_large_key_is_sliced_even_if_all_its_times_tie(spark):
-    sizes = one_user_at_one_instant(spark, 2_000_000).rows.groupBy(*SLICE).count().collect()
+    sizes = one_user_at_one_instant(spark, 2_000_000).rows.groupBy(SLICE).count().collect()
     assert max(row["count"] for row in sizes) < 200_000
 
 
@@ -60,7 +60,7 @@ def test_a_small_key_gets_a_plain_window(spark):
 
 def test_the_number_of_slices_is_bounded(spark, many_slices):
     timeline = one_user_at_one_instant(spark, 200_000).with_running(rank=("sum", "1"))
-    assert timeline.rows.select(*SLICE).distinct().count() <= MAX_CUTS + 1
+    assert timeline.rows.select(SLICE).distinct().count() <= MAX_CUTS + 1
     assert timeline.rows.where("rank = log_id + 1").count() == 200_000
 
 
