@@ -78,6 +78,9 @@ class Store:
     def has(self, token: str) -> bool:
         return token in self._tokens
 
+    def has_any(self, token_prefix: str) -> bool:
+        return any(token.startswith(token_prefix) for token in self._tokens)
+
     def latest_commit(self) -> Folder | None:
         return self.root / self._commits[-1] if self._commits else None
 

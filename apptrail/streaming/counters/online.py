@@ -68,7 +68,8 @@ def start_counter(
         )
 
     outcomes = _outcomes(topic.messages, profile, zone)
-    return start_job(outcomes, settings, store, process, profile.trigger_seconds)
+    seconds = profile.trigger_seconds
+    return start_job(outcomes, settings, store, process, seconds, resumes_from_store=True)
 
 
 def _outcomes(messages: DataFrame, profile: Profile, zone: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from apptrail.functions.times import MINUTE_MS, floor_to
 from apptrail.operators.events import user_events
+from apptrail.operators.joins import broadcast_if_small
 from apptrail.schemas import APP_USER, ERROR, POSITION, POSITION_SCHEMA, STARTUP
 from apptrail.sinks.store import Store, Table
 from apptrail.streaming.job import Batch, JobSettings, drained, start_job
@@ -50,21 +51,24 @@ def start_launch_failures(spark: SparkSession, settings: JobSettings) -> Streami
 
 def _recount_frames(batch: Batch) -> None:
     arrived = batch.keep(batch.rows)
-    touched = batch.store.read_matching(FRAMED_EVENTS, arrived, _FRAME).unionByName(arrived)
-    batch.commit({FRAMED_EVENTS: arrived, LAUNCH_FAILURES: failed_startups(touched)})
+    events = batch.store.read_matching(FRAMED_EVENTS, arrived, _FRAME).unionByName(arrived)
+    events = events.withColumn("phase", F.expr(f"pmod(time_ms, {HORIZON_MS})"))
+    followed = broadcast_if_small(batch.keep(_followed_by_errors(events)))
+    failures = events.where("NOT is_error").join(followed, [*_FRAME, "phase"])
+    batch.commit({FRAMED_EVENTS: arrived, LAUNCH_FAILURES: failures})
 
 
-def failed_startups(events: DataFrame) -> DataFrame:
-    """The startups among framed events that have errors 0 to 60,000 ms later.
+def _followed_by_errors(events: DataFrame) -> DataFrame:
+    """The instants, as frame and ``phase``, with a startup and with errors 0 to 60,000 ms later.
 
     A startup some way into its minute is followed by the errors at least as far into that minute
     and those at most as far into the next. Both are running totals over the 60,000 milliseconds
     of a frame, which also bounds the rows that one task sorts.
     """
-    events = events.selectExpr("*", f"pmod(time_ms, {HORIZON_MS}) AS phase")
     this_minute = f"is_error AND time_ms < frame_ms + {HORIZON_MS}"
     next_minute = f"is_error AND time_ms >= frame_ms + {HORIZON_MS}"
     phases = events.groupBy(*_FRAME, "phase").agg(
+        F.expr("any(NOT is_error) AS has_startup"),
         F.expr(f"count_if({this_minute}) AS n_this"),
         F.expr(f"count_if({next_minute}) AS n_next"),
         F.expr(f"min(time_ms) FILTER (WHERE {this_minute}) AS this_ms"),
@@ -72,13 +76,13 @@ def failed_startups(events: DataFrame) -> DataFrame:
     )
     rest = Window.partitionBy(*_FRAME).orderBy(F.desc("phase"))
     so_far = Window.partitionBy(*_FRAME).orderBy("phase")
-    followed = phases.select(
+    return phases.select(
         *_FRAME,
         "phase",
+        "has_startup",
         (F.sum("n_this").over(rest) + F.sum("n_next").over(so_far)).alias("n_errors"),
         F.least(F.min("this_ms").over(rest), F.min("next_ms").over(so_far)).alias("first_error_ms"),
-    ).where("n_errors > 0")
-    return events.where("NOT is_error").join(followed, [*_FRAME, "phase"])
+    ).where("has_startup AND n_errors > 0")
 
 
 def stream_launch_failures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ def start_archiver(
             store.write(draft, OFFSETS, topic.offsets_after(batch.rows))
         _move_latest_segment(store, archive)
 
-    return start_job(topic.messages, settings, store, process, ROLL_SECONDS)
+    messages = topic.messages
+    return start_job(messages, settings, store, process, ROLL_SECONDS, resumes_from_store=True)
 
 
 def _move_latest_segment(store: Store, archive: Folder) -> None:

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from apptrail.folders import Folder
 from apptrail.operators.records import with_line
 from apptrail.operators.totals import accumulate
 from apptrail.session import COMPILED_METHODS_ONLY, defaulting
@@ -18,6 +19,7 @@ from apptrail.workspace import new_folder
 
 DEFAULT_TRIGGER_SECONDS = 5
 
+_BATCH_TOKEN = "batch-"
 _STATE_IN_ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -104,18 +106,28 @@ def start_job(
     process: Callable[[Batch], None],
     default_seconds: float = DEFAULT_TRIGGER_SECONDS,
     large_state: bool = False,
+    resumes_from_store: bool = False,
 ) -> StreamingQuery:
     """Run ``process`` exactly once for each micro-batch of ``rows``.
 
     Of an aggregation, a batch holds the changed groups. There is no watermark, because devices
     report days late and those records must still count. ``large_state`` keeps state that grows
     with users or records in RocksDB, off the executors' heaps.
+
+    A store and a checkpoint belong together, so one without the other is refused. The exception
+    is a job that ``resumes_from_store``: its store says where a new checkpoint has to begin.
     """
     spark = rows.sparkSession
+    checkpoint = Folder(spark, settings.checkpoint)
+    if store.has_any(_BATCH_TOKEN):
+        if not (resumes_from_store or (checkpoint / "offsets").names()):
+            raise ValueError(f"a new checkpoint would read the topic into {settings.store} again")
+    elif (checkpoint / "commits").names():
+        raise ValueError(f"{settings.store} lacks the batches that its checkpoint has passed")
 
     def on_batch(batch_rows: DataFrame, batch_id: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        token = f"{query_id}-{batch_id}"
+        token = f"{_BATCH_TOKEN}{batch_id}-{query_id}"
         if store.has(token):
             # A replay after a crash: the store is up to date, but Spark's state must catch up.
             batch_rows.write.format("noop").mode("append").save()

@@ -105,6 +105,13 @@ def test_categories_beyond_the_classifiers_are_still_predicted(spark, tmp_path,
     assert bag(predictions) == bag((name, name) for name in "AAABBC")
 
 
+@pytest.mark.parametrize(("category", "predicted"), [("Memory", "Memory"), (None, None)])
+def test_categories_with_next_to_nothing_to_learn_from(spark, tmp_path, category, predicted):
+    rows = [{"error_major": category}, {"received_at": at(NEW_YEAR_MS + 30 * DAY_MS)}]
+    data_dir = write_tables(tmp_path, error_logs=history_of(rows))
+    assert error_category_prediction(spark, data_dir).where("log_id = 1").first()[2] == predicted
+
+
 def standardised_points(users: pd.DataFrame) -> np.ndarray:
     logs = np.log1p(users[list(MEASURES)].to_numpy(dtype=float))
     return (logs - logs.mean(axis=0)) / np.where(np.ptp(logs, axis=0) > 0, logs.std(axis=0), 1)

@@ -164,6 +164,15 @@ def test_counter_goes_on_from_its_own_offsets_when_the_checkpoint_is_lost(spark,
     assert bag(stored(spark, settings, OFFSETS)) == bag([("logs", 0, 5)])
 
 
+@pytest.mark.parametrize("lost", ["store", "checkpoint"])
+def test_a_store_and_its_checkpoint_are_not_used_apart(spark, settings, lost):
+    deliver(settings, messages_of([startup_line()]))
+    day_close.start_day_close(spark, settings).awaitTermination()
+    shutil.rmtree(getattr(settings, lost))
+    with pytest.raises(ValueError, match="checkpoint"):
+        day_close.start_day_close(spark, settings)
+
+
 def test_counter_on_a_timer_picks_up_messages_as_they_come(spark, settings):
     query = online.start_counter(spark, replace(settings, drain=False, trigger_seconds=0.1))
     try:
