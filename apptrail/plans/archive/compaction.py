@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from apptrail.folders import Folder
 from apptrail.functions.buckets import LINE_END
+from apptrail.operators.joins import broadcast_if_small
 from apptrail.sources.archive import read_archived_lines
 from apptrail.sources.tables import empty_table
 from apptrail.workspace import checkpointed, new_folder
 
 # The hour yyyyMM/dd/HH is the folder hour=yyyyMMddHH. Parquet keeps line breaks inside a line.
 _FILE_SCHEMA = "bucket_path string, line string, hour string"
-_HOUR = "replace(left(bucket_path, 12), '/', '') AS hour"
+_HOUR_PATH_LENGTH = len("yyyyMM/dd/HH")
 _CHECKED = ("hour_path", "n_buckets", "n_lines", "n_bytes", "checksum")
 
 
@@ -30,13 +31,15 @@ def compact_archive(lines: DataFrame, root: str) -> DataFrame:
     """
     spark = lines.sparkSession
     target = Folder(spark, root)
-    lines = lines.selectExpr("bucket_path", "line", _HOUR)
+    lines = lines.selectExpr("bucket_path", "line", _hour_of("bucket_path"))
     expected = checkpointed(_manifest(lines.withColumn("file", F.lit(""))))
-    published = read_compacted(spark, root)
-    pending = lines.join(published.select("hour").distinct(), "hour", "left_anti")
+    hours = expected.selectExpr(_hour_of("hour_path"))
+    first, last = hours.agg(F.min("hour"), F.max("hour")).first()
+    published = read_compacted(spark, root).where(F.col("hour").between(F.lit(first), F.lit(last)))
+    done = broadcast_if_small(published.select("hour").distinct())
     with target.drafting() as draft:
-        writer = pending.hint("rebalance", "hour").write.mode("append")
-        writer.parquet(draft.path, partitionBy="hour", compression="zstd")
+        pending = lines.join(done, "hour", "left_anti").hint("rebalance", "hour")
+        pending.write.parquet(draft.path, mode="append", partitionBy="hour", compression="zstd")
         written = published.unionByName(read_compacted(spark, draft.path))
         manifest = checkpointed(_manifest(written).join(expected, "hour_path", "left_semi"))
         if wrong := expected.join(manifest, list(_CHECKED), "left_anti").first():
@@ -53,13 +56,17 @@ def read_compacted(spark: SparkSession, root: str) -> DataFrame:
     return files.selectExpr("*", "_metadata.file_name AS file")
 
 
+def _hour_of(path: str) -> str:
+    return f"replace(left({path}, {_HOUR_PATH_LENGTH}), '/', '') AS hour"
+
+
 def _manifest(lines: DataFrame) -> DataFrame:
     parts = lines.groupBy("bucket_path", "file").agg(
         F.expr("count(*) AS n_lines"),
         F.expr(f"sum(octet_length(line) + {len(LINE_END)}) AS n_bytes"),
         F.expr("sum(CAST(hash(bucket_path, line) AS decimal(28, 0))) AS checksum"),
     )
-    return parts.groupBy(F.expr("left(bucket_path, 12) AS hour_path")).agg(
+    return parts.groupBy(F.expr(f"left(bucket_path, {_HOUR_PATH_LENGTH}) AS hour_path")).agg(
         F.expr("count(DISTINCT bucket_path) AS n_buckets"),
         F.expr("sum(n_lines) AS n_lines"),
         F.expr("sum(n_bytes) AS n_bytes"),

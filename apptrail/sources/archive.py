@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,12 +41,18 @@ def read_archive(
 ) -> DataFrame:
     """One row per CRLF-terminated line, with its ``bucket_path``.
 
-    Only the files of buckets from ``first_bucket`` through ``last_bucket`` are opened. Like any
-    Hadoop text reader, this one skips a byte-order mark at the very start of a file.
+    Only the days of the buckets from ``first_bucket`` through ``last_bucket`` are listed, and
+    only those buckets' files are opened. Like any Hadoop text reader, this one skips a byte-order
+    mark at the very start of a file.
     """
-    if not Folder(spark, root).names():
+    days = [
+        f"{root}/{folder}"
+        for folder in Folder(spark, root).names(depth=2)
+        if _may_hold(re.sub(r"\w+=", "", folder), first_bucket, last_bucket)
+    ]
+    if not days:
         return empty_table(spark, TABLE_SCHEMAS["archive_lines"])
-    lines = _open_files(spark, root, _FILE_SCHEMA).select(
+    lines = _open_files(spark, days, _FILE_SCHEMA, basePath=root).select(
         F.concat_ws("/", *BUCKET_FOLDERS).alias("bucket_path"),
         F.expr("make_valid_utf8(value) AS line"),
     )
@@ -55,18 +63,22 @@ def read_flat_archive(
     spark: SparkSession, root: str, first_bucket: str | None = None, last_bucket: str | None = None
 ) -> DataFrame:
     """Like :func:`read_archive`, for an archive with a single file ``yyyyMM/dd/HHmm`` a minute."""
-    lines = _open_files(spark, f"{root}/{_FLAT_BUCKETS}", "value string").selectExpr(
+    lines = _open_files(spark, [f"{root}/{_FLAT_BUCKETS}"], "value string").selectExpr(
         "substring_index(_metadata.file_path, '/', -3) AS bucket_path",
         "make_valid_utf8(value) AS line",
     )
     return _between(lines, first_bucket, last_bucket)
 
 
-def _open_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _may_hold(day: str, first_bucket: str | None, last_bucket: str | None) -> bool:
+    return (first_bucket or day)[: len(day)] <= day <= (last_bucket or day)
+
+
+def _open_files(spark: SparkSession, paths: list[str], schema: str, **options: str) -> DataFrame:
     """List the files with a task per core; by default Spark starts one for each minute folder."""
     tasks = str(spark.sparkContext.defaultParallelism)
     with defaulting(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-        return spark.read.schema(schema).text(path, lineSep=LINE_END)
+        return spark.read.schema(schema).options(**options).text(paths, lineSep=LINE_END)
 
 
 def _between(lines: DataFrame, first_bucket: str | None, last_bucket: str | None) -> DataFrame:

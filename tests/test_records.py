@@ -74,6 +74,24 @@ def test_decoding_agrees_with_a_plain_parser(spark, kind):
     assert bag(decoded) == bag(expected)
 
 
+def test_small_slips_are_judged_as_by_a_plain_parser(spark):
+    """Spark's parser can recover from some syntax errors; it must not yield a partial record."""
+    pick = random.Random(11)
+    intact = startup_line(city='a"b\\é', appPlatform={"x": ["y", None]}, activeTimeInMs="12")
+    payloads = []
+    for _ in range(20_000):
+        line = intact
+        for _ in range(pick.choice([1, 1, 2])):
+            spot = pick.randrange(len(line))
+            slip = pick.choice(["", *'"\\{}[],:/ \t\n\x00u.-x\''])
+            line = line[:spot] + slip + line[spot + pick.choice([0, 1]) :]
+        payloads.append(line.encode())
+    decoded = records.decode(payloads_of(spark, payloads), STARTUP).select("n", *STARTUP.columns)
+    expected = [(n, *row) for n, p in enumerate(payloads) if (row := plain_decode(p, STARTUP))]
+    assert 1000 < len(expected) < 10_000
+    assert bag(decoded) == bag(expected)
+
+
 def test_invalid_bytes_become_replacement_characters(spark):
     pick = random.Random(3)
     alphabet = b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe9\xed\xef\xf0\xf4\xf5\xff"
