@@ -6,7 +6,7 @@ import json
 import random
 import shutil
 from dataclasses import replace
-from functools import partial
+from functools import partial, partialmethod
 from pathlib import Path
 
 import pytest
@@ -50,7 +50,9 @@ from tests.made_up import (
 
 
 @pytest.fixture
-def settings(tmp_path) -> JobSettings:
+def settings(tmp_path, monkeypatch) -> JobSettings:
+    """A job over a new, empty topic, whose store rewrites a table after every second change."""
+    monkeypatch.setattr(Store, "__init__", partialmethod(Store.__init__, max_parts=2))
     (tmp_path / "topic").mkdir()
     topic = StoredTopic(str(tmp_path / "topic"), max_files_per_batch=1)
     return JobSettings(topic, str(tmp_path / "store"), str(tmp_path / "checkpoint"), drain=True)
@@ -184,6 +186,18 @@ def test_counter_on_a_timer_picks_up_messages_as_they_come(spark, settings):
         query.stop()
 
 
+def test_jobs_have_their_own_default_triggers(spark, settings, tmp_path):
+    starts = {
+        3000: partial(online.start_counter, profile=UNFILTERED),
+        5000: partial(online.start_counter, profile=VALIDATED),
+        6000: partial(archiver.start_archiver, archive_root=str(tmp_path / "archive")),
+    }
+    for interval_ms, start in starts.items():
+        query = start(spark, replace(settings, drain=False))
+        query.stop()
+        assert query._jsq.streamingQuery().trigger().intervalMs() == interval_ms
+
+
 def test_archiver_loses_and_doubles_nothing(spark, settings, awkward_dir, tmp_path):
     root = str(tmp_path / "archive")
     start = partial(
