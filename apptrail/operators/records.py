@@ -21,9 +21,19 @@ from apptrail.schemas import Field, RecordKind
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_JSON_NUMBER = text_literal(r"\A\s*-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]{1,4})?\s*\z")
+_JSON_NUMBER = text_literal(r"\A\s*(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\s*\z")
 _BLANK = text_literal(r"\A\s*\z")
 
+# The parser would pass a fraction through a double. In the few lines that have one, it is put in
+# quotes first, between marks by which those are taken off again. The marks are no characters.
+_MARK = "\ufdd0\ufdef"
+_FRACTION = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+[,}\]])"
+_MAY_HAVE_FRACTION = r"[:,\[]\s*-?[0-9]+[.eE]"
+_UP_TO_FRACTION = (
+    rf'(?s)\G((?:[^":,\[]++|"(?:[^"\\]++|\\.)*+"|[:,\[](?!\s*+{_FRACTION}))*+[:,\[]\s*+)({_FRACTION})'
+)
+_MARKED = text_literal(f'"{_MARK}([-+.0-9eE]+){_MARK}"|\\A{_MARK}([-+.0-9eE]+){_MARK}\\z')
+
 
 def with_line(messages: DataFrame) -> DataFrame:
     """Add each message's payload as text, in the column ``line``."""
@@ -39,12 +49,16 @@ def decode(lines: DataFrame, kind: RecordKind) -> DataFrame:
 
 
 def with_entries(lines: DataFrame) -> DataFrame:
-    """Add ``json_keys`` and ``json_values`` as text, last first; null unless well-formed.
+    """Add ``json_keys`` and ``json_values``, last first; null unless well-formed.
+
+    A value is text once it has been through :func:`as_written`.
 
     The parse sits in a generator of one row, through which no filter can be pushed. Each filter
     that was would take its own copy of the parse along.
     """
-    entries = F.from_json("line", "map<string,string>", STRICT_JSON)
+    quoted = F.regexp_replace("line", _UP_TO_FRACTION, f'$1"{_MARK}$2{_MARK}"')
+    exact = F.when(F.col("line").rlike(_MAY_HAVE_FRACTION), quoted).otherwise(F.col("line"))
+    entries = F.from_json(exact, "map<string,string>", STRICT_JSON)
     return lines.select("*", F.explode(F.array(entries)).alias("entries")).selectExpr(
         "* EXCEPT (entries)",
         "reverse(map_keys(entries)) AS json_keys",
@@ -52,6 +66,12 @@ def with_entries(lines: DataFrame) -> DataFrame:
     )
 
 
+def as_written(value: str) -> str:
+    """SQL for one of the ``json_values`` with its fractions as the line has them."""
+    unmarked = f"regexp_replace({value}, {_MARKED}, '$1$2')"
+    return f"if(contains({value}, {text_literal(_MARK)}), {unmarked}, {value})"
+
+
 def with_fields(lines: DataFrame, kinds: Sequence[RecordKind]) -> DataFrame:
     """Add the typed columns of ``kinds`` to every line, for use with the conditions below.
 
@@ -65,6 +85,8 @@ def with_fields(lines: DataFrame, kinds: Sequence[RecordKind]) -> DataFrame:
     return (
         with_entries(lines)
         .selectExpr("*", *(f"{_last_value(field)} AS {field.column}" for field in fields))
+        .withColumns({field.column: F.expr(as_written(field.column)) for field in fields})
+        .selectExpr("*", *(f"{_number_parts(field)} AS {field.column}_parts" for field in numbers))
         .selectExpr("*", *(f"{_whole_number(field)} AS {_number(field)}" for field in numbers))
         .selectExpr(
             *(f"`{column}`" for column in lines.columns),
@@ -104,18 +126,23 @@ def _last_value(field: Field) -> str:
     return f"get(json_values, int(array_position(json_keys, '{field.key}')) - 1)"
 
 
-def _whole_number(field: Field) -> str:
-    """The field's text as a number of its type, or null.
-
-    Plain integers skip the pattern match. A fraction has been rounded to a double by the parse,
-    which can change its whole part, so such a rare value is read again from the line.
-    """
+def _number_parts(field: Field) -> str:
+    """Sign, digits, fraction digits and exponent of a number that is not a plain integer."""
     text = field.column
+    return f"""CASE
+        WHEN NOT string(try_cast({text} AS bigint)) <=> {text} AND {text} RLIKE {_JSON_NUMBER}
+        THEN split(regexp_replace({text}, {_JSON_NUMBER}, '$1,$2$3,$3,$4'), ',') END"""
+
+
+def _whole_number(field: Field) -> str:
+    """The field's text as a number of its type, or null. Digits are cut off as text, never rounded."""
+    text, parts = field.column, f"{field.column}_parts"
+    digits = f"ltrim('0', {parts}[1])"
+    places = f"length({digits}) - length({parts}[2]) + coalesce(try_cast({parts}[3] AS double), 0)"
     return f"""try_cast(CASE
-        WHEN string(try_cast({text} AS bigint)) = {text} THEN try_cast({text} AS bigint)
-        WHEN {text} RLIKE {_JSON_NUMBER} THEN try_cast(coalesce(
-            try_variant_get(try_parse_json(line), '$.{field.key}', 'decimal(38,18)'),
-            try_cast({text} AS decimal(38,18))) AS bigint)
+        WHEN {parts} IS NULL THEN if(string(try_cast({text} AS bigint)) = {text}, {text}, NULL)
+        WHEN {digits} = '' THEN '0'
+        ELSE concat({parts}[0], '0', rpad({digits}, int(least(greatest({places}, 0), 20)), '0'))
         END AS {field.type})"""
 
 

@@ -18,7 +18,7 @@ def typed_records(messages: DataFrame, kind: RecordKind) -> DataFrame:
 
 def load_records(messages: DataFrame, kind: RecordKind, path: str) -> DataFrame:
     """Add the records of ``kind`` to the table at ``path`` and return it. Reruns add nothing."""
-    return append_missing(typed_records(messages, kind), path, POSITION)
+    return append_missing(messages, path, POSITION, lambda new: typed_records(new, kind))
 
 
 def startup_records_load(spark: SparkSession, data_dir: str) -> DataFrame:

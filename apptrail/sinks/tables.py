@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from apptrail.folders import Folder
 
 
-def append_missing(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
-    """Append the rows whose ``key`` the table lacks, and return the table.
+def append_missing(
+    source: DataFrame,
+    path: str,
+    key: Sequence[str],
+    convert: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Convert and append the rows whose ``key`` the table lacks, and return the table.
 
-    A repeated load adds nothing, and a load that follows an interrupted one adds the rest.
+    A repeated load adds nothing, and a load that follows an interrupted one adds the rest. Rows
+    that are already there are not converted again.
     """
-    spark = rows.sparkSession
-    reader = spark.read.schema(rows.schema)
+    spark = source.sparkSession
+    reader = spark.read.schema(convert(source).schema)
     if Folder(spark, path).names():
         loaded = reader.parquet(path).select(*key)
-        rows = rows.join(loaded, list(key), "left_anti").select(rows.columns)
-    rows.write.mode("append").parquet(path)
+        source = source.join(loaded, list(key), "left_anti").select(source.columns)
+    convert(source).write.mode("append").parquet(path)
     return reader.parquet(path)
 
 

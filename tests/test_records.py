@@ -182,3 +182,21 @@ def test_keywords_are_literal_text(spark):
     found = lines.where(contains_any("line", ["'", "\\", "%", "${x}", "湾", "PLAIN", "."]))
     assert sorted(row.n for row in found.collect()) == [0, 1, 2, 3, 4]
     assert lines.where(contains_any("line", [])).count() == 0
+
+
+def test_numbers_are_decoded_as_written(spark):
+    kind = RECORD_KINDS[0]
+    cases = {
+        '{"appVersion":1.10}': ("1.10", None),
+        '{"appVersion": 12345678.9 ,"startTimeInMs":-0.9}': ("12345678.9", 0),
+        '{"appVersion":1e400,"startTimeInMs":"1e-00001"}': ("1e400", 0),
+        '{"appVersion":{"a": [1.50, 2E+3], "b": ":1.0,"}}': ('{"a":[1.50,2E+3],"b":":1.0,"}', None),
+        '{"city":"a","city":"b","startTimeInMs":1709164799999.99999}': (None, 1709164799999),
+        '{"startTimeInMs":0.99999999999999999999999}': (None, 0),
+        '{"startTimeInMs":9.223372036854775807e18}': (None, 2**63 - 1),
+        '{"startTimeInMs":0.00012E+0006,"appVersion":"\\",1.0,"}': ('",1.0,', 120),
+        '{"startTimeInMs":0e99999999999}': (None, 0),
+    }
+    rejected = ['{"startTimeInMs":1e19}', '{"startTimeInMs":1e99999999999}', '{"city":1.}', '{"city":01.5}']
+    decoded = records.decode(lines_of(spark, [*cases, *rejected]), kind)
+    assert {row.line: (row.app_version, row.start_time_ms) for row in decoded.collect()} == cases
