@@ -1,60 +1,46 @@
-"""K-means in a few dimensions, as the best of many runs.
+"""K-means over all points, as the best of several MLlib runs.
 
-One k-means run often ends in a poor local optimum, and each run takes dozens of passes over the
-data. So the points are first reduced to the weighted cells of a fine grid. The runs compete on
-that bounded summary, a task each, and one more pass assigns every point to its nearest centre.
+One run often ends in a poor local optimum, so runs with different seeds compete. Equal points are
+fitted as one weighted point.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import cloudpickle
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apptrail.operators import clustering_runs
+from apptrail.workspace import checkpointed
 
-# Tasks receive the code itself, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(clustering_runs)
+RUNS = 12
+CONCURRENT_RUNS = 4
 
-RUNS = 24
 
-# The summary uses the finest of these grids that has at most MAX_CELLS occupied cells.
-MAX_CELLS = 20_000
-GRID_WIDTHS = (1e-9, 1e-6, 1e-4, 0.003, 0.01, 0.02, 0.04, 0.08, 0.16, 0.4, 1.0, 10.0, 1000.0)
-
-
-def with_cluster(
-    points: DataFrame, axes: Sequence[str], k: int, max_cells: int = MAX_CELLS
-) -> DataFrame:
+def with_cluster(points: DataFrame, axes: Sequence[str], k: int, runs: int = RUNS) -> DataFrame:
     """Add ``cluster``, from 0 along the first axis, to points whose ``axes`` are standardised."""
-    best = (
-        _grid_summary(points, axes, max_cells)
-        .selectExpr("*", f"{k:d} AS k", f"explode(sequence(1, {RUNS})) AS seed")
-        .groupBy("seed")
-        .applyInPandas(clustering_runs.run_k_means, "cost double, centres array<array<double>>")
-        .orderBy("cost", "centres")
-        .first()
-    )
-    centres = best.centres if best else [[0.0] * len(axes)]
+    distinct = checkpointed(points.groupBy(*axes).agg(F.count("*").alias("weight")))
+    centres = [list(point) for point in distinct.select(*axes).take(k + 1)]
+    if len(centres) > k:
+        centres = _best_centres(distinct, axes, k, runs)
+    centres = sorted(centres) or [[0.0] * len(axes)]
     distances = F.array(*(_squared_distance(axes, centre) for centre in centres))
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return points.withColumn("cluster", nearest.cast("int"))
 
 
-def _grid_summary(points: DataFrame, axes: Sequence[str], max_cells: int) -> DataFrame:
-    grids = [_cell_on_grid(axes, width) for width in GRID_WIDTHS]
-    sizes = points.selectExpr(*(f"hll_sketch_estimate(hll_sketch_agg({grid}))" for grid in grids))
-    fitting = (grid for grid, size in zip(grids, sizes.first()) if size <= max_cells)
-    return points.groupBy(F.expr(f"{next(fitting, grids[-1])} AS cell")).agg(
-        F.count("*").alias("weight"), F.array(*map(F.avg, axes)).alias("point")
-    )
+def _best_centres(distinct: DataFrame, axes: Sequence[str], k: int, runs: int) -> list[list[float]]:
+    vectors = VectorAssembler(inputCols=list(axes), outputCol="features").transform(distinct)
 
+    def fit(seed: int) -> tuple[float, list[list[float]]]:
+        model = KMeans(k=k, seed=seed, weightCol="weight", initSteps=3, tol=0.005).fit(vectors)
+        return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
 
-def _cell_on_grid(axes: Sequence[str], width: float) -> str:
-    steps = ", ".join(f"floor({axis} / {width!r}D)" for axis in axes)
-    return f"xxhash64({steps})"
+    with ThreadPoolExecutor(CONCURRENT_RUNS) as pool:
+        return min(pool.map(fit, range(runs)))[1]
 
 
 def _squared_distance(axes: Sequence[str], centre: Sequence[float]) -> Column:

@@ -2,63 +2,71 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apptrail.operators.joins import broadcast_if_small
 from apptrail.operators.ranking import commonest
-from apptrail.plans.models.holdout import first_held_out_day, received_before
+from apptrail.plans.models.holdout import first_held_out_day, is_validation, received_before
 from apptrail.sources.history import loaded_once, read_errors
-from apptrail.workspace import staged
+from apptrail.workspace import checkpointed, staged
 
 TEST_DAYS = 7
 
-# The classifier holds a weight per category and hashed word, so both numbers are fixed.
-MAX_CATEGORIES = 64
-HASHED_WORDS = 1 << 15
-
 # A dotted name such as a frame's method is one word.
-_WORD = r"\p{L}[\p{L}._]*"
+_WORD = r"[\p{L}\p{N}][\p{L}\p{N}._]*"
+# A word is trusted as if it had also been seen this often with other categories.
+_DOUBT = 2
 
 
 def predict_categories(errors: DataFrame) -> DataFrame:
     """Predict a category for the last week's errors and for all that have none.
 
-    Naive Bayes over the words of the whole trace decides among the commonest categories. A rarer
-    category is predicted where it is the usual one for the exception, the text before the colon.
+    The guess is the usual category of the exception, the text before the colon. The most telling
+    word of the whole trace decides instead if the exception is new, or if on a validation slice of
+    the training rows words did clearly better for that exception. Both models are tables that are
+    joined, so there may be any number of categories.
     """
     examples = _examples(errors)
-    training, unknown = examples.where("is_training"), examples.where("NOT is_training")
-    ranked = training.groupBy("error_major").count().orderBy(F.desc("count"), "error_major")
-    categories = [row.error_major for row in ranked.take(MAX_CATEGORIES)]
-    if not categories:
-        return unknown.selectExpr("log_id", "error_major", "string(NULL) AS predicted_major")
+    training = examples.where("is_training")
+    tried = _with_guesses(training.where(~is_validation()), training.where(is_validation()))
+    wins, losses = (
+        F.expr(f"count_if({right} <=> error_major AND NOT {wrong} <=> error_major)")
+        for right, wrong in (("by_word", "by_exception"), ("by_exception", "by_word"))
+    )
+    trusted = tried.groupBy("exception").agg((wins - losses > 2 * F.sqrt(wins + losses)).alias("trust"))
+    overall = commonest(training.withColumn("all", F.lit(0)), ["all"], "error_major").first()
+    guesses = F.when(F.col("trust"), F.col("by_word")), "by_exception", "by_word"
+    fallback = F.lit(overall and overall.error_major).cast("string")
+    return (
+        _with_guesses(training, examples.where("NOT is_training"))
+        .join(checkpointed(trusted), "exception", "left")
+        .select("log_id", "error_major", F.coalesce(*guesses, fallback).alias("predicted_major"))
+    )
+
 
-    names = F.lit(categories)
-    labelled = training.withColumn("label", F.array_position(names, F.col("error_major")) - 1)
-    model = NaiveBayes(smoothing=0.01).fit(labelled.where("label >= 0"))
-    predicted, guess = model.transform(unknown), names[F.col("prediction").cast("int")]
-    if len(categories) == MAX_CATEGORIES:
-        usual = commonest(training, ["exception"], "error_major").toDF("exception", "usual")
-        rare = broadcast_if_small(usual.where(~F.col("usual").isin(categories)))
-        predicted, guess = predicted.join(rare, "exception", "left"), F.coalesce("usual", guess)
-    return predicted.select("log_id", "error_major", guess.alias("predicted_major"))
+def _with_guesses(training: DataFrame, errors: DataFrame) -> DataFrame:
+    """Add ``by_exception`` and ``by_word``; either is null if training has nothing on the error."""
+    usual = commonest(training, ["exception"], "error_major").toDF("exception", "by_exception")
+    counts = training.select("error_major", F.explode("words").alias("word")).groupBy("word", "error_major")
+    rules = counts.count().groupBy("word").agg(
+        F.expr(f"struct(max(count) / (sum(count) + {_DOUBT}), max(struct(count, error_major)) AS best) AS rule")
+    )
+    telling = errors.select("log_id", F.explode("words").alias("word")).join(rules, "word")
+    telling = telling.groupBy("log_id").agg(F.max("rule")["best"]["error_major"].alias("by_word"))
+    return errors.drop("words").join(telling, "log_id", "left").join(usual, "exception", "left")
 
 
 def _examples(errors: DataFrame) -> DataFrame:
-    """Each error once, with its ``exception``, its ``features`` and whether it ``is_training``."""
+    """Each error once, with its ``exception``, its hashed ``words`` and whether it ``is_training``."""
     is_past = received_before(first_held_out_day(errors, TEST_DAYS))
     detail = F.expr("coalesce(error_detail, '')")
+    words = F.array_distinct(F.regexp_extract_all(detail, F.lit(_WORD), 0))
     descriptions = {
         "is_training": is_past & F.expr("coalesce(error_major, '') != ''"),
         "exception": F.xxhash64(F.substring_index(detail, ":", 1)),
-        "words": F.array_distinct(F.regexp_extract_all(detail, F.lit(_WORD), 0)),
+        "words": F.transform(words, lambda word: F.xxhash64(word)),
     }
-    described = loaded_once(errors.withColumns(descriptions), "error_major", *descriptions)
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS)
-    return hashing.transform(staged(described, "traces"))
+    return staged(loaded_once(errors.withColumns(descriptions), "error_major", *descriptions), "traces")
 
 
 def error_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,20 +13,25 @@ from apptrail.workspace import checkpointed
 
 WEEK = 7
 
-# A week counts this much of the week after it, and nothing from MEMORY_WEEKS on.
+# A week counts this much of the week after it.
 WEEKLY_DECAY = 0.6
-MEMORY_WEEKS = 12
 
 # A day with this many startups says as much about its weekday as all earlier weeks together.
 CREDIBLE_STARTUPS = 100
+# A city's own weekday counts as much as the rhythm of all cities once it has this many startups.
+OWN_RHYTHM_STARTUPS = 20
+
+# The same weekday last week, steadied by the weeks before unless it is large or far from them.
+_EXPECTED = f"""usual + (last - usual) * greatest(
+    last / (last + {CREDIBLE_STARTUPS}), 1 - try_divide(4 * (usual + 1), pow(last - usual, 2)))"""
 
 
 def weekly_forecast(startups: DataFrame) -> DataFrame:
     """Forecast the last seven days from what had started and arrived before them.
 
-    Most cities have too few startups to show a weekly rhythm of their own. So each day's total
-    is forecast over all cities and split by their exponentially weighted shares. Counts are
-    roughly Poisson, and the forecast is their median, which has the least absolute error.
+    A city starts from its own counts on that weekday. Where those are small, it leans on its share
+    of the day's total over all cities instead. Counts are roughly Poisson, and the forecast is
+    their median, which has the least absolute error.
     """
     cutoff = first_held_out_day(startups, WEEK)
     rows = timed(startups, REQUIRED_COLUMNS).withColumn("was_known", received_before(cutoff))
@@ -41,17 +46,25 @@ def weekly_forecast(startups: DataFrame) -> DataFrame:
         f"({cutoff} - 1 - day) div {WEEK} AS weeks_ago",
         "known_count",
     )
-    recent = history.where(f"weeks_ago < {MEMORY_WEEKS}").groupBy("days_ahead", "weeks_ago")
-    past_totals = {(day, week): total for day, week, total in recent.sum("known_count").collect()}
-    volume = sum(total * WEEKLY_DECAY**week for (_, week), total in past_totals.items()) or 1
-    factors = [_day_total(past_totals, day) / volume for day in range(WEEK)]
+    decay = f"pow({WEEKLY_DECAY}, weeks_ago)"
+    all_weeks = history.select("weeks_ago").distinct().selectExpr(f"sum({decay})").first()[0] or 1
+    weekdays = history.groupBy("city", "days_ahead").agg(
+        F.expr(f"sum(known_count * {decay}) / {all_weeks!r}D AS usual"),
+        F.expr("sum(if(weeks_ago = 0, known_count, 0)) AS last"),
+    )
+    totals = weekdays.groupBy("days_ahead").agg(*(F.sum(c).alias(c) for c in ("usual", "last")))
+    factor = f"try_divide({_EXPECTED}, sum(usual) OVER ()) AS factor"
+    factors = F.broadcast(checkpointed(totals.selectExpr("days_ahead", factor)))
 
-    weight = f"if(weeks_ago < {MEMORY_WEEKS}, pow({WEEKLY_DECAY}, weeks_ago), 0)"
+    cities = weekdays.groupBy("city").agg(F.sum("usual").alias("volume"))
+    week = cities.withColumn("days_ahead", F.explode(F.lit(list(range(WEEK)))))
+    trust = f"greatest(own, pooled) / (greatest(own, pooled) + {OWN_RHYTHM_STARTUPS})"
     means = (
-        history.groupBy("city")
-        .agg(F.expr(f"sum(known_count * {weight}) AS city_volume"))
-        .select("*", F.posexplode(F.lit(factors)).alias("days_ahead", "factor"))
-        .selectExpr("city", f"{cutoff}L + days_ahead AS day", "city_volume * factor AS mean")
+        week.join(weekdays, ["city", "days_ahead"], "left")
+        .join(factors, "days_ahead", "left")
+        .fillna(0, ["usual", "last", "factor"])
+        .withColumns({"own": F.expr(_EXPECTED), "pooled": F.expr("volume * factor")})
+        .selectExpr("city", f"{cutoff}L + days_ahead AS day", f"pooled + {trust} * (own - pooled) AS mean")
     )
     return means.join(counts, ["city", "day"], "left").select(
         "city",
@@ -61,15 +74,6 @@ def weekly_forecast(startups: DataFrame) -> DataFrame:
     )
 
 
-def _day_total(past_totals: dict[tuple[int, int], int], day: int) -> float:
-    """The same weekday last week, steadied by the weeks before where its count is small."""
-    weights = {week: WEEKLY_DECAY**week for _, week in past_totals}
-    weighted = sum(past_totals.get((day, week), 0) * weight for week, weight in weights.items())
-    usual = weighted / (sum(weights.values()) or 1)
-    last = past_totals.get((day, 0), 0)
-    return (last * last + usual * CREDIBLE_STARTUPS) / (last + CREDIBLE_STARTUPS)
-
-
 def city_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast and actual valid startups per city on each of the last seven days."""
     return weekly_forecast(read_startups(spark, data_dir))

@@ -14,5 +14,10 @@ def first_held_out_day(records: DataFrame, days: int) -> int:
     return 0 if last_day is None else last_day - days + 1
 
 
+def is_validation() -> Column:
+    """A fixed quarter of the training rows, on which a model's choices are tried out."""
+    return F.expr("pmod(xxhash64(log_id), 4) = 0")
+
+
 def received_before(day: int) -> Column:
     return F.col("received_at") < F.timestamp_millis(F.lit(day * DAY_MS))

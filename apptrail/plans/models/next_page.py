@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from apptrail.functions.conditions import all_present
 from apptrail.operators.joins import broadcast_if_small
 from apptrail.operators.ranking import top_per_group, with_share
-from apptrail.plans.models.holdout import first_held_out_day, received_before
+from apptrail.plans.models.holdout import first_held_out_day, is_validation, received_before
 from apptrail.plans.pages.traffic import APP_PAGE, LEAVE, page_moves
 from apptrail.sources.history import loaded_once, read_page_visits
 from apptrail.workspace import checkpointed
 
 TEST_DAYS = 7
 
-# The habits of a page's family weigh as much as this many moves from the page itself.
-FAMILY_WEIGHT = 20
+# The habits of a page's family may weigh as much as this many moves from the page itself.
+FAMILY_WEIGHTS = (0, 2, 20)
 
 _APP_FAMILY = ("app_id", "family")
 
@@ -30,22 +30,16 @@ def predict_next_pages(training: DataFrame, views: DataFrame) -> DataFrame:
     """Add ``predicted_page`` to ``views`` from a Markov model of the moves in ``training``.
 
     Most pages are seen too rarely to speak for themselves, so their counts are smoothed with
-    those of their family. An unseen page falls back on its family, and that on the whole app.
+    those of their family, as strongly as did best for that family on a validation slice. An unseen
+    page falls back on its family, and that on the whole app.
     """
-    moves = checkpointed(page_moves(training).withColumn("family", page_family("current_page")))
-    habits = with_share(_moves_by(moves, _APP_FAMILY), _APP_FAMILY, "n_moves").drop("n_moves")
-    by_family = _likeliest(habits, _APP_FAMILY, "share")
-
-    # The best guess for a page is one of its own next pages or its family's favourite.
-    favourites = moves.select(*APP_PAGE, "family").distinct().join(by_family, list(_APP_FAMILY))
-    candidates = (
-        moves.unionByName(favourites.withColumn("n_moves", F.lit(0)))
-        .join(habits, [*_APP_FAMILY, "next_page"])
-        .withColumn("score", F.expr(f"n_moves + {FAMILY_WEIGHT} * share"))
-    )
+    moves = _family_moves(training)
     guesses = {
-        "by_page": _likeliest(candidates, APP_PAGE, "score"),
-        "by_family": by_family,
+        "by_page": _page_guesses(moves)
+        .join(_best_weights(training), list(_APP_FAMILY), "left")
+        .where("weight = coalesce(best_weight, 0)")
+        .select(*APP_PAGE, "next_page"),
+        "by_family": _likeliest(_moves_by(moves, _APP_FAMILY), _APP_FAMILY, "n_moves"),
         "by_app": _likeliest(_moves_by(moves, ("app_id",)), ("app_id",), "n_moves"),
     }
     guessed = views.withColumn("family", page_family("current_page"))
@@ -55,6 +49,33 @@ def predict_next_pages(training: DataFrame, views: DataFrame) -> DataFrame:
     return guessed.select(*views.columns, F.coalesce(*guesses).alias("predicted_page"))
 
 
+def _family_moves(visits: DataFrame) -> DataFrame:
+    return checkpointed(page_moves(visits).withColumn("family", page_family("current_page")))
+
+
+def _page_guesses(moves: DataFrame) -> DataFrame:
+    """Each page's guess under every ``weight``: a next page of its own or its family's favourite."""
+    habits = with_share(_moves_by(moves, _APP_FAMILY), _APP_FAMILY, "n_moves").drop("n_moves")
+    pages = moves.select(*APP_PAGE, "family").distinct()
+    favourites = pages.join(_likeliest(habits, _APP_FAMILY, "share"), list(_APP_FAMILY))
+    candidates = (
+        moves.unionByName(favourites.withColumn("n_moves", F.lit(0)))
+        .join(habits, [*_APP_FAMILY, "next_page"])
+        .withColumn("weight", F.explode(F.lit(list(FAMILY_WEIGHTS))))
+        .withColumn("score", F.expr("n_moves + weight * share"))
+    )
+    return _likeliest(candidates, (*APP_PAGE, "family", "weight"), "score")
+
+
+def _best_weights(training: DataFrame) -> DataFrame:
+    """The weight with the most hits in each family; of equally good ones the least."""
+    guesses = _page_guesses(_family_moves(training.where(~is_validation())))
+    hits = guesses.join(page_moves(training.where(is_validation())), [*APP_PAGE, "next_page"])
+    hits = hits.groupBy(*_APP_FAMILY, "weight").agg(F.sum("n_moves").alias("hits"))
+    best = F.expr("max_by(weight, struct(hits, -weight)) AS best_weight")
+    return checkpointed(hits.groupBy(*_APP_FAMILY).agg(best))
+
+
 def _moves_by(moves: DataFrame, key: tuple[str, ...]) -> DataFrame:
     return moves.groupBy(*key, "next_page").agg(F.expr("sum(n_moves) AS n_moves"))
 

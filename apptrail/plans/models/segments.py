@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apptrail.operators.clustering import MAX_CELLS, with_cluster
+from apptrail.operators.clustering import with_cluster
 from apptrail.plans.usage.durations import LONGEST_USE_MS
 from apptrail.sources.history import read_startups, timed_once
 from apptrail.workspace import checkpointed
@@ -30,12 +30,10 @@ def usage_measures(startups: DataFrame) -> DataFrame:
     )
 
 
-def segment_users(
-    startups: DataFrame, segments: int = SEGMENTS, max_cells: int = MAX_CELLS
-) -> DataFrame:
+def segment_users(startups: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Cluster users by the logarithms of their measures, so that no heavy user dominates."""
     points = _standardised(checkpointed(usage_measures(startups)))
-    clustered = with_cluster(points, _AXES, segments, max_cells)
+    clustered = with_cluster(points, _AXES, segments)
     return clustered.selectExpr("user_id", *MEASURES, "cluster AS segment")
 
 

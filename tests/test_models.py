@@ -10,7 +10,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from apptrail.plans.models import error_category
 from apptrail.plans.models.abnormal_users import abnormal_user_detection, screened_city_counts
 from apptrail.plans.models.churn import churn_prediction, churn_scores
 from apptrail.plans.models.error_category import error_category_prediction
@@ -96,13 +95,49 @@ def test_categories_are_predicted_better_than_by_the_exception_alone(spark, data
         assert (errors.predicted_major == errors.error_major).sum() >= baseline
 
 
-def test_categories_beyond_the_classifiers_are_still_predicted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(error_category, "MAX_CATEGORIES", 2)
-    seen = [{"error_major": name, "error_detail": f"{name}Fault: 1"} for name in "AAABBC"]
-    unseen = [row | {"received_at": at(NEW_YEAR_MS + 30 * DAY_MS)} for row in seen]
-    data_dir = write_tables(tmp_path, error_logs=history_of(seen + unseen))
+LATER = {"received_at": at(NEW_YEAR_MS + 30 * DAY_MS)}
+
+
+def test_any_number_of_categories_is_told_apart_by_the_digits_of_the_exception(spark, tmp_path):
+    seen = [{"error_major": f"kind {n}", "error_detail": f"HTTP {n}: failed"} for n in range(400, 600)]
+    data_dir = write_tables(tmp_path, error_logs=history_of(seen * 3 + [row | LATER for row in seen]))
     predictions = error_category_prediction(spark, data_dir).drop("log_id")
-    assert bag(predictions) == bag((name, name) for name in "AAABBC")
+    assert bag(predictions) == bag((row["error_major"],) * 2 for row in seen)
+
+
+def test_words_overrule_an_exception_that_says_too_little(spark, tmp_path):
+    seen = [{"error_major": name, "error_detail": f"Failure: at {name}.run"} for name in ("db", "ui")]
+    data_dir = write_tables(tmp_path, error_logs=history_of(seen * 100 + [row | LATER for row in seen]))
+    assert bag(error_category_prediction(spark, data_dir).drop("log_id")) == bag([("db",) * 2, ("ui",) * 2])
+
+
+def test_a_family_does_not_overrule_unanimous_pages(spark, tmp_path):
+    moves = [
+        {"app_id": "a", "current_page": f"article/{n}", "next_page": f"article/{n + 1}" if n % 3 else "home"}
+        for n in range(300)
+    ]
+    data_dir = write_tables(tmp_path, page_visit_logs=history_of(moves * 5 + [m | LATER for m in moves]))
+    assert next_page_prediction(spark, data_dir).where("predicted_page = next_page").count() == 300
+
+
+def test_cities_keep_their_own_weekly_rhythms(spark, tmp_path):
+    rng, start = np.random.default_rng(0), NEW_YEAR_MS + HOUR_MS
+    rows = [
+        {"city": city, "start_time_ms": start + day * DAY_MS, "received_at": at(start + day * DAY_MS)}
+        for day in range(35)
+        for city, is_busy in (("Office", day % 7 < 5), ("Beach", day % 7 >= 5))
+        for _ in range(rng.poisson(200 if is_busy else 80))
+    ]
+    data_dir = write_tables(tmp_path, startup_logs=history_of(rows, user_id="u", app_id="a"))
+    on = ["city", "day", "actual_count"]
+    days = merged(city_count_forecast(spark, data_dir), held_out.city_days(data_dir), on)
+    assert (days.forecast - days.actual_count).abs().sum() <= (days.baseline - days.actual_count).abs().sum()
+
+
+def test_a_city_is_forecast_from_history_of_any_age(spark, tmp_path):
+    old = [{"city": "Elm", "start_time_ms": NEW_YEAR_MS - 140 * DAY_MS}] * 300
+    data_dir = write_tables(tmp_path, startup_logs=history_of([*old, LATER], user_id="u", app_id="a"))
+    assert city_count_forecast(spark, data_dir).where("forecast > 0").count() == 1
 
 
 @pytest.mark.parametrize(("category", "predicted"), [("Memory", "Memory"), (None, None)])
@@ -131,7 +166,19 @@ def test_segments_are_close_to_the_best_of_all_assignments(spark, awkward_dir):
     assert spread(points, users.segment.to_numpy()) <= 1.05 * best
 
 
-def test_a_coarse_summary_segments_almost_as_well_as_single_users(spark, large_dir):
+def best_spread(points: np.ndarray, restarts: int = 20) -> float:
+    """Lloyd's algorithm from many random starts."""
+    rng, spreads = np.random.default_rng(0), []
+    for _ in range(restarts):
+        centres = points[rng.choice(len(points), 4, replace=False)]
+        for _ in range(40):
+            nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+            centres = np.array([points[nearest == k].mean(axis=0) for k in set(nearest)])
+        spreads.append(spread(points, nearest))
+    return min(spreads)
+
+
+def test_all_users_are_segmented_almost_as_well_as_by_many_restarts(spark, large_dir):
     startups = read_startups(spark, large_dir)
     expected = database(large_dir).sql(
         """SELECT user_id, count(*), count(DISTINCT start_time_ms // 86400000),
@@ -139,13 +186,11 @@ def test_a_coarse_summary_segments_almost_as_well_as_single_users(spark, large_d
         FROM (SELECT DISTINCT * FROM startup_logs)
         WHERE user_id IS NOT NULL AND start_time_ms BETWEEN 1 AND 253402214399999 GROUP BY ALL"""
     )
-    fine, coarse = segment_users(startups), segment_users(startups, max_cells=1200)
-    assert bag(fine.drop("segment")) == bag(expected.fetchall())
-    fine, coarse = (
-        spread(standardised_points(users), users.segment.to_numpy())
-        for users in (fine.toPandas(), coarse.toPandas())
-    )
-    assert coarse <= 1.05 * fine
+    users = segment_users(startups)
+    assert bag(users.drop("segment")) == bag(expected.fetchall())
+    users = users.toPandas()
+    points = standardised_points(users)
+    assert spread(points, users.segment.to_numpy()) <= 1.05 * best_spread(points)
 
 
 def test_equal_users_share_a_segment(spark, tmp_path):
