@@ -1,103 +1,175 @@
 """Values that spread along weighted edges until they settle, in many graphs at once.
 
-Nodes are ``(graph, node, value)`` and edges ``(graph, source, target, weight)``. Each graph is
-hashed into as many blocks as its size needs. An iteration settles every block on its own in a
-task, and a join then carries the values over the edges between blocks. A graph that fits one block
-thus takes one iteration however long its paths are, and no task ever holds more than a block.
+Nodes are ``(graph, node, value)`` and edges ``(graph, source, target, weight)``. Everything is done
+by joins and aggregates, in two steps:
+
+1. A node with a single source is bypassed, which never adds an edge. Chains of any length thus
+   shrink in a logarithmic number of rounds, and loops onto a node itself are solved in closed form.
+2. Values are passed along the remaining edges, and written down every few steps. A hub's edges are
+   salted, so that several tasks share them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from apptrail.operators import graph_blocks
-from apptrail.operators.joins import broadcast_if_small
-from apptrail.workspace import checkpointed
-
-# Tasks receive the code itself, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(graph_blocks)
+from apptrail.workspace import checkpointed, staged
 
-# Nodes plus edges per block.
-BLOCK_SIZE = 500_000
-
-# If doubling the iterations grew no value by more than a part r, all further ones together add
-# at most r * r / (1 - r), here 0.01%.
-_SETTLED_GROWTH = 0.01
+# The edges of one source are spread over salts of about this many.
+HUB_EDGES = 100_000
+STEPS_PER_ROUND = 4
+# The part of a value by which it may still be off.
+TOLERANCE = 1e-4
 
+# A step passes on this much and holds the rest back, so that nothing circles for ever in step.
+_PACE = 0.85
 _NODE = ["graph", "node"]
-_BLOCK_SCHEMA = "graph string, node string, block bigint, value double"
 
 
-def total_inflow(nodes: DataFrame, edges: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def total_inflow(nodes: DataFrame, edges: DataFrame, hub_edges: int = HUB_EDGES) -> DataFrame:
     """The least values that equal a node's own value plus the weighted values of its sources.
 
-    Values and weights must not be negative, and the result must be finite.
+    Values and weights must not be negative, and the result must be finite. What a step adds soon
+    shrinks at a steady rate, so the rest of the series is added in closed form: a loop that is left
+    once in a million times takes no more rounds than one that is left every other time.
     """
+    terms = _bypassed(_terms(nodes.where("value > 0"), edges), "*", F.sum, _solve_loops)
+    held_back = nodes.selectExpr(
+        "graph", "node AS source", "node AS target", f"{1 - _PACE}D AS weight"
+    )
+    passed_on = terms.where("source IS NOT NULL").withColumn("weight", F.col("weight") * _PACE)
+    edges = _salted(held_back.unionByName(passed_on), hub_edges)
+    state = _starts(nodes, terms, edges).selectExpr(
+        *_NODE, "salts", f"coalesce(value, 0) * {_PACE} AS gain", "0D AS earlier", "0D AS value"
+    )
+    while True:
+        for _ in range(STEPS_PER_ROUND):
+            state = _arriving(state, edges).agg(
+                F.max("target_salts").alias("salts"),
+                F.expr("sum(gain * weight) AS gain"),
+                *(
+                    F.expr(f"max({kept}) FILTER (WHERE source = target) AS {name}")
+                    for name, kept in (
+                        ("last", "gain"), ("earlier", "earlier + gain"), ("value", "value")
+                    )
+                ),
+            )
+        # The gain shrinks by ``rate`` a step, so all gains from this one on add up to ``steps``
+        # times it.
+        state = (
+            state.withColumn(
+                "rate", F.expr("if(gain < 1e-280, 0, coalesce(try_divide(gain, last), 1))")
+            )
+            .withColumn("steps", F.expr("if(rate < 1, 1 / (1 - rate), double('inf'))"))
+            .withColumns({"was": F.col("value"), "value": F.expr("earlier + gain * steps")})
+        )
+        state = staged(state, "inflow")
+        if _is_settled(state):
+            return state.select(*_NODE, "value")
+
+
+def _is_settled(state: DataFrame) -> bool:
+    """No value moved in the last round, nor could it if all gains lasted as long as the longest."""
+    graphs = state.where("gain >= 1e-280").groupBy("graph")
+    graphs = graphs.agg(
+        F.max("steps").alias("longest"),
+        F.expr(f"min(steps + {TOLERANCE} * value / gain) AS allowed"),
+        F.expr(f"every(abs(value - was) <= {TOLERANCE} * value) AS is_steady"),
+    )
+    return graphs.where("NOT is_steady OR longest > allowed OR longest = double('inf')").isEmpty()
 
-    def is_settled(results: list[DataFrame]) -> bool:
-        half, is_odd = divmod(len(results), 2)
-        has_grown = f"value > earlier * {1 + _SETTLED_GROWTH}"
-        return not is_odd and not _any(results[half - 1], results[-1], has_grown)
-
-    step = graph_blocks.settle_inflow
-    return _settle(nodes, edges, block_size, step, "value * weight", "sum(value)", is_settled)
 
+def fewest_hops(nodes: DataFrame, edges: DataFrame, hub_edges: int = HUB_EDGES) -> DataFrame:
+    """The shortest distances from the nodes that have a value; null where no path leads.
 
-def fewest_hops(nodes: DataFrame, edges: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """The shortest distances from the nodes that have a value; null where no path leads."""
+    Only the frontier, the nodes whose distance has just improved, is joined with the edges.
+    """
+    terms = _bypassed(_terms(nodes.where("value IS NOT NULL"), edges), "+", F.min, _drop_loops)
+    edges = _salted(terms.where("source IS NOT NULL"), hub_edges)
+    state = staged(
+        _starts(nodes, terms, edges).selectExpr("*", "value IS NOT NULL AS is_new"), "hops"
+    )
+    while not state.where("is_new").isEmpty():
+        offers = _arriving(state.where("is_new"), edges).agg(F.expr("min(value + weight) AS offer"))
+        is_new = "offer IS NOT NULL AND (value IS NULL OR offer < value) AS is_new"
+        offered = state.join(offers, _NODE, "left")
+        improved = offered.selectExpr(*_NODE, "salts", "least(value, offer) AS value", is_new)
+        state = staged(improved, "hops")
+    return state.select(*_NODE, "value")
 
-    def is_settled(results: list[DataFrame]) -> bool:
-        return not _any(results[-2], results[-1], "value IS DISTINCT FROM earlier")
 
-    step = graph_blocks.settle_hops
-    return _settle(nodes, edges, block_size, step, "value + weight", "min(value)", is_settled)
+def _terms(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """All that flows into each ``target``. A node's own value is a term without a ``source``."""
+    own = nodes.selectExpr("graph", "string(NULL) AS source", "node AS target", "value AS weight")
+    return own.unionByName(edges)
 
 
-def _settle(
-    nodes: DataFrame,
-    edges: DataFrame,
-    block_size: int,
-    step: Callable,
-    along_edge: str,
-    merge: str,
-    is_settled: Callable[[list[DataFrame]], bool],
+def _bypassed(
+    terms: DataFrame, along: str, merge: Callable, without_loops: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    sizes = nodes.select("graph").unionByName(edges.select("graph")).groupBy("graph")
-    blocks = broadcast_if_small(sizes.agg(F.expr(f"ceil(count(*) / {block_size:d}) AS n_blocks")))
-    nodes = nodes.join(blocks, "graph").selectExpr(*_NODE, f"{_block('node')} AS block", "value")
-    edges = edges.join(blocks, "graph").selectExpr(
-        *edges.columns, f"{_block('target')} AS block", f"{_block('source')} AS source_block"
-    )
-    if blocks.where("n_blocks > 1").isEmpty():
-        return _settle_blocks(nodes, edges, step).drop("block")
-
-    nodes = checkpointed(nodes)
-    inner = checkpointed(edges.where("block = source_block"))
-    crossing = checkpointed(edges.where("block != source_block"))
-    results = [_settle_blocks(nodes, inner, step)]
-    while len(results) < 2 or not is_settled(results):
-        sources = results[-1].selectExpr("graph", "node AS source", "value")
-        arriving = crossing.join(sources, ["graph", "source"]).selectExpr(
-            "graph", "target AS node", "block", f"{along_edge} AS value"
+    """Replace every source that has just one source by its own terms, while that gets anywhere."""
+    work_before = None
+    while True:
+        # A checkpoint would keep the size estimate, which squares in every round until it stalls
+        # planning.
+        terms = staged(without_loops(terms), "terms")
+        by_target = terms.groupBy("graph", F.col("target").alias("source")).agg(
+            F.expr("count(source) AS n_sources"),
+            F.expr("max(source) AS further"),
+            F.expr("max(weight) FILTER (WHERE source IS NOT NULL) AS further_weight"),
+            F.expr("max(weight) FILTER (WHERE source IS NULL) AS own"),
         )
-        inflows = nodes.unionByName(arriving).groupBy(*_NODE, "block")
-        results.append(_settle_blocks(inflows.agg(F.expr(f"{merge} AS value")), inner, step))
-    return results[-1].drop("block")
+        joined = terms.join(by_target.where("n_sources = 1"), ["graph", "source"], "left")
+        # Edges, and those that can be bypassed. In a closed ring neither number ever falls.
+        work = tuple(joined.selectExpr("count(source)", "count(further)").first())
+        if not work[1] or work == work_before:
+            return terms
+        work_before = work
+        onward = f"coalesce(further, source), coalesce(weight {along} further_weight, weight)"
+        replaced = f"stack(2, {onward}, string(NULL), weight {along} own) AS (source, weight)"
+        terms = joined.selectExpr("graph", "target", replaced).where("weight IS NOT NULL")
+        terms = terms.groupBy("graph", "source", "target").agg(merge("weight").alias("weight"))
+
+
+def _drop_loops(terms: DataFrame) -> DataFrame:
+    return terms.where("source IS DISTINCT FROM target")
+
+
+def _solve_loops(terms: DataFrame) -> DataFrame:
+    """A node that feeds itself with weight ``w`` gets ``1 / (1 - w)`` times its other terms."""
+    loops = terms.where("source = target AND weight < 1").selectExpr(
+        "graph", "target", "weight AS loop"
+    )
+    scaled = _drop_loops(terms).join(loops, ["graph", "target"], "left")
+    return scaled.selectExpr(
+        "graph", "source", "target", "weight / (1 - coalesce(loop, 0)) AS weight"
+    )
 
 
-def _block(node: str) -> str:
-    return f"pmod(xxhash64({node}), n_blocks)"
+def _salted(edges: DataFrame, hub_edges: int) -> DataFrame:
+    """The edges with their ``salt``, and the number of salts of either end, partitioned once."""
+    salts = edges.groupBy("graph", "source").agg(F.expr(f"ceil(count(*) / {hub_edges:d}) AS salts"))
+    of_targets = salts.toDF("graph", "target", "target_salts")
+    edges = edges.join(salts, ["graph", "source"]).join(of_targets, ["graph", "target"], "left")
+    edges = edges.withColumn("salt", F.expr("pmod(xxhash64(target), salts)"))
+    return checkpointed(
+        edges.withColumnRenamed("salts", "source_salts").repartition("graph", "source", "salt")
+    )
 
 
-def _settle_blocks(nodes: DataFrame, edges: DataFrame, step: Callable) -> DataFrame:
-    blocks = nodes.groupBy("graph", "block").cogroup(edges.groupBy("graph", "block"))
-    return checkpointed(blocks.applyInPandas(step, _BLOCK_SCHEMA))
+def _starts(nodes: DataFrame, terms: DataFrame, edges: DataFrame) -> DataFrame:
+    """Every node with its own ``value``, if it has one, and its number of ``salts``."""
+    own = terms.where("source IS NULL").selectExpr("graph", "target AS node", "weight AS value")
+    salts = edges.selectExpr("graph", "source AS node", "source_salts AS salts").distinct()
+    return nodes.select(*_NODE).join(own, _NODE, "left").join(salts, _NODE, "left")
 
 
-def _any(earlier: DataFrame, later: DataFrame, condition: str) -> bool:
-    compared = later.join(earlier.selectExpr(*_NODE, "value AS earlier"), _NODE)
-    return not compared.where(condition).isEmpty()
+def _arriving(state: DataFrame, edges: DataFrame) -> GroupedData:
+    """The sources' state on each of their edges, grouped by the node that the edge leads to."""
+    sent = state.withColumnRenamed("node", "source")
+    sent = sent.withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
+    joined = edges.join(sent.hint("shuffle_hash"), ["graph", "source", "salt"])
+    return joined.groupBy("graph", F.col("target").alias("node"))

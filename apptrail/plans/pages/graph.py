@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apptrail.operators.graph import BLOCK_SIZE, fewest_hops, total_inflow
+from apptrail.operators.graph import HUB_EDGES, fewest_hops, total_inflow
 from apptrail.operators.ranking import with_share
 from apptrail.plans.pages.traffic import APP_PAGE, LEAVE, page_moves
 from apptrail.sources.history import read_page_visits
@@ -16,7 +16,7 @@ DAMPING = 0.85
 _STAYS_IN_APP = f"next_page != '{LEAVE}'"
 
 
-def rank_pages(visits: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def rank_pages(visits: DataFrame, hub_edges: int = HUB_EDGES) -> DataFrame:
     """PageRank within each app, with moves weighted by how often they were made.
 
     Random jumps, also those from dead ends, land evenly on all pages. They only scale the
@@ -25,7 +25,7 @@ def rank_pages(visits: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     moves = _moves(visits)
     followed = with_share(moves.where(_STAYS_IN_APP), APP_PAGE, "n_moves")
     edges = _edges(followed, "current_page", "next_page", weight=f"share * {DAMPING}")
-    inflow = total_inflow(_pages(moves).withColumn("value", F.lit(1.0)), edges, block_size)
+    inflow = total_inflow(_pages(moves).withColumn("value", F.lit(1.0)), edges, hub_edges)
     return with_share(inflow, ["graph"], "value").selectExpr(
         "graph AS app_id", "node AS page", "share AS score"
     )
@@ -36,12 +36,12 @@ def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_pages(read_page_visits(spark, data_dir))
 
 
-def click_depths(visits: DataFrame, start_page: str, block_size: int = BLOCK_SIZE) -> DataFrame:
+def click_depths(visits: DataFrame, start_page: str, hub_edges: int = HUB_EDGES) -> DataFrame:
     """The fewest clicks from ``start_page`` to each page; null where there is no way."""
     moves = _moves(visits)
     edges = _edges(moves, "current_page", "next_page", weight="1D")
     pages = _pages(moves).withColumn("value", F.when(F.col("node") == start_page, 0.0))
-    return fewest_hops(pages, edges, block_size).selectExpr(
+    return fewest_hops(pages, edges, hub_edges).selectExpr(
         "graph AS app_id", "node AS page", "int(value) AS depth"
     )
 
@@ -51,7 +51,7 @@ def page_click_depth(spark: SparkSession, data_dir: str, start_page: str = "home
     return click_depths(read_page_visits(spark, data_dir), start_page)
 
 
-def goal_chances(visits: DataFrame, goal_page: str, block_size: int = BLOCK_SIZE) -> DataFrame:
+def goal_chances(visits: DataFrame, goal_page: str, hub_edges: int = HUB_EDGES) -> DataFrame:
     """The chance that a walk with the users' habits gets from each page to ``goal_page``.
 
     A page's chance is the weighted mean over its next pages, leaving counting as 0, so chances
@@ -61,9 +61,9 @@ def goal_chances(visits: DataFrame, goal_page: str, block_size: int = BLOCK_SIZE
     onward = with_share(moves.where(F.col("current_page") != goal_page), APP_PAGE, "n_moves")
     edges = _edges(onward, "next_page", "current_page", weight="share")
     pages = _pages(moves).withColumn("value", (F.col("node") == goal_page).cast("double"))
-    return total_inflow(pages, edges, block_size).selectExpr(
-        "graph AS app_id", "node AS page", "least(value, 1D) AS probability"
-    )
+    chance = F.when(F.col("node") == goal_page, 1.0).otherwise(F.least("value", F.lit(1.0)))
+    chances = total_inflow(pages, edges, hub_edges).withColumn("probability", chance)
+    return chances.selectExpr("graph AS app_id", "node AS page", "probability")
 
 
 def page_goal_probability(

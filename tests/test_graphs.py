@@ -1,4 +1,4 @@
-"""The page-graph jobs against exact linear algebra, in one block and across several."""
+"""The page-graph jobs against exact linear algebra, with hubs whole and salted."""
 
 from __future__ import annotations
 
@@ -7,12 +7,13 @@ import random
 import numpy as np
 import pytest
 
-from apptrail.operators.graph import BLOCK_SIZE
+from apptrail.operators import graph
+from apptrail.operators.graph import HUB_EDGES
 from apptrail.plans.pages.graph import click_depths, goal_chances, rank_pages
 from apptrail.sources.history import read_page_visits
 from tests.made_up import history_of, write_tables
 
-BLOCK_SIZES = pytest.mark.parametrize("block_size", [BLOCK_SIZE, 40], ids=["one block", "blocks"])
+HUB_SIZES = pytest.mark.parametrize("hub_edges", [HUB_EDGES, 2], ids=["whole", "salted"])
 
 
 def made_up_moves() -> dict[str, list[tuple[str, str | None]]]:
@@ -55,39 +56,39 @@ def by_page(result) -> dict:
     return {(app, page): value for app, page, value in result.collect()}
 
 
-@BLOCK_SIZES
-def test_page_rank_is_the_walkers_long_run_share(visits, block_size):
+@HUB_SIZES
+def test_page_rank_is_the_walkers_long_run_share(visits, hub_edges):
     expected = {}
     for app, pages, counts, _ in move_matrices():
         out = counts.sum(axis=1, keepdims=True)
         follow = np.where(out > 0, counts / np.maximum(out, 1), 1 / len(pages))
         limit = np.linalg.matrix_power(0.85 * follow + 0.15 / len(pages), 1024)[0]
         expected |= {(app, page): score for page, score in zip(pages, limit)}
-    assert by_page(rank_pages(visits, block_size)) == pytest.approx(expected, rel=1e-3)
+    assert by_page(rank_pages(visits, hub_edges)) == pytest.approx(expected, rel=1e-3)
 
 
-@BLOCK_SIZES
-def test_goal_chances_are_the_walks_limit(visits, block_size):
+@HUB_SIZES
+def test_goal_chances_are_the_walks_limit(visits, hub_edges):
     expected = {}
     for app, pages, counts, n_rows in move_matrices():
         is_goal = np.array([page == "done" for page in pages], dtype=float)
         walk = np.where(is_goal[:, None], np.diag(is_goal), counts / np.maximum(n_rows, 1)[:, None])
         limit = np.linalg.matrix_power(walk, 4096) @ is_goal
         expected |= {(app, page): chance for page, chance in zip(pages, limit)}
-    chances = by_page(goal_chances(visits, "done", block_size))
+    chances = by_page(goal_chances(visits, "done", hub_edges))
     assert chances == pytest.approx(expected, rel=1e-3, abs=0)
     assert (chances["tangled", "done"], chances["tangled", "trap"]) == (1, 0)
 
 
-@BLOCK_SIZES
-def test_click_depth_is_the_shortest_path(visits, block_size):
+@HUB_SIZES
+def test_click_depth_is_the_shortest_path(visits, hub_edges):
     expected = {}
     for app, pages, counts, _ in move_matrices():
         start = np.array([page == "home" for page in pages], dtype=float)
         reached = [start @ np.linalg.matrix_power(counts, n) > 0 for n in range(len(pages))]
         for i, page in enumerate(pages):
             expected[app, page] = next((n for n, at in enumerate(reached) if at[i]), None)
-    assert by_page(click_depths(visits, "home", block_size)) == expected
+    assert by_page(click_depths(visits, "home", hub_edges)) == expected
 
 
 def test_long_chains_and_nearly_closed_loops_have_no_limit(spark, tmp_path):
@@ -98,3 +99,38 @@ def test_long_chains_and_nearly_closed_loops_have_no_limit(spark, tmp_path):
     visits = read_page_visits(spark, data_dir)
     assert by_page(click_depths(visits, "0"))["a", "done"] == 502
     assert by_page(goal_chances(visits, "done"))["a", "0"] == pytest.approx(0.5, rel=1e-3)
+
+
+def test_rounds_do_not_grow_with_reloads(spark, monkeypatch):
+    """A bot reloads one page, and goes to and fro between two others that both have other ways."""
+    rounds, is_settled = [], graph._is_settled
+    monkeypatch.setattr(graph, "_is_settled", lambda state: rounds.append(1) or is_settled(state))
+    nodes = spark.createDataFrame(
+        [("g", node, float(node == "done")) for node in ("a", "b", "c", "done")]
+    )
+    counts = []
+    for n in (1000, 1_000_000):
+        shares = [
+            ("a", "a", n),
+            ("b", "a", 1),
+            ("c", "b", n),
+            ("done", "b", 1),
+            ("b", "c", n),
+            ("done", "c", 1),
+        ]
+        edges = spark.createDataFrame(
+            [("g", source, target, k / (n + 2)) for source, target, k in shares]
+        )
+        values = graph.total_inflow(
+            nodes.toDF("graph", "node", "value"), edges.toDF("graph", "source", "target", "weight")
+        )
+        expected = {("g", "a"): 0.25, ("g", "b"): 0.5, ("g", "c"): 0.5, ("g", "done"): 1}
+        assert by_page(values) == pytest.approx(expected, rel=1e-3)
+        counts.append(len(rounds) - sum(counts))
+    assert max(counts) <= 8
+
+
+def test_a_hubs_edges_are_shared_among_salts(spark):
+    edges = spark.range(1000).selectExpr("'g' AS graph", "'hub' AS source", "string(id) AS target")
+    sizes = graph._salted(edges, hub_edges=100).groupBy("salt").count().collect()
+    assert len(sizes) == 10 and max(size for _, size in sizes) < 150
