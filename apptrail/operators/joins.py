@@ -12,6 +12,7 @@ from apptrail.functions.times import DAY_MS, day_number
 from apptrail.workspace import checkpointed
 
 BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 32 << 20
 MAX_LISTED_DAYS = 10_000
 MAX_DAY_RANGES = 32
 
@@ -19,15 +20,26 @@ MAX_DAY_RANGES = 32
 def broadcast_if_small(
     rows: DataFrame, max_rows: int = BROADCAST_ROWS, is_stored: bool = False
 ) -> DataFrame:
-    """Compute ``rows`` once and mark them for broadcast if there are at most ``max_rows``.
+    """Compute ``rows`` once and mark them for broadcast if they are few and small enough.
 
     Spark takes an aggregate to be as large as its input, so it would start shuffling the other
-    side of a join before finding out better. Beyond the limit the join shuffles as usual. Rows
-    that are cached or ``is_stored`` are counted where they are.
+    side of a join before finding out better. Beyond ``max_rows`` or ``BROADCAST_BYTES`` the join
+    shuffles as usual. Rows that are cached or ``is_stored`` are measured where they are.
     """
     if not (is_stored or rows.is_cached):
         rows = checkpointed(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    n_rows, n_bytes = rows.selectExpr("count(*)", f"sum({_row_bytes(rows)})").first()
+    return F.broadcast(rows) if n_rows <= max_rows and (n_bytes or 0) <= BROADCAST_BYTES else rows
+
+
+def _row_bytes(rows: DataFrame) -> str:
+    """SQL for about the bytes of a row: eight a column, plus the values that vary in length."""
+    sizes = [f"{8 * len(rows.columns)}L"]
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary") or "<" in kind:
+            value = f"to_json(`{name}`)" if "<" in kind else f"`{name}`"
+            sizes.append(f"coalesce(octet_length({value}), 0)")
+    return " + ".join(sizes)
 
 
 def near_in_time(rows: DataFrame, first_ms: str, last_ms: str, reach_ms: int = 0) -> Column:

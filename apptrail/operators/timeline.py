@@ -14,10 +14,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apptrail.workspace import checkpointed
+from apptrail.operators.joins import broadcast_if_small
+from apptrail.workspace import checkpointed, staged
 
 # About one row in this many becomes a cut point, as long as that gives at most MAX_CUTS of them.
-# Larger inputs get larger slices, so that cut points and carries always fit a broadcast.
+# Larger inputs get larger slices, so that cut points and carries are few enough to broadcast.
 SLICE_ROWS = 20_000
 MAX_CUTS = 20_000
 
@@ -90,7 +91,8 @@ class Timeline:
         if not most_cuts:
             return cls(rows.distinct(), tuple(keys), tuple(order))
 
-        rows = _with_slice_no(rows, cuts, most_cuts, keys, place).distinct()
+        # Every step reads its rows twice, once for the carries, so they are written down first.
+        rows = staged(_with_slice_no(rows, cuts, most_cuts, keys, place).distinct(), "slices")
         return cls(rows, tuple(keys), tuple(order), has_slices=True, has_few_slices=True)
 
     @classmethod
@@ -156,7 +158,7 @@ class Timeline:
             .agg(*(F.expr(f"{step.carry} OVER ({earlier}) AS {step.carried}") for step in steps))
         )
         if self.has_few_slices:
-            carries = F.broadcast(carries)
+            carries = broadcast_if_small(carries)
         merged = {step.name: F.expr(step.merge.format(step.name, step.carried)) for step in steps}
         rows = rows.join(carries, slice_key, "left").withColumns(merged)
         return replace(self, rows=rows.drop(*(step.carried for step in steps)))
@@ -188,7 +190,7 @@ def _with_slice_no(
             f"(cut IS NULL OR cut <= {place})",
             f"(next_cut IS NULL OR {place} < next_cut)",
         ]
-        located = rows.join(F.broadcast(ranges), F.expr(" AND ".join(is_inside)), "left")
+        located = rows.join(broadcast_if_small(ranges), F.expr(" AND ".join(is_inside)), "left")
         rows = located.withColumn(SLICE, F.col("cut_no")).select(rows.columns)
     return rows
 

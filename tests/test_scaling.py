@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from apptrail.operators.joins import broadcast_if_small
 from apptrail.operators.timeline import MAX_CUTS, SLICE, Timeline
 from apptrail.plans.counters.recount import city_day_recount, local_day_city_counts
+from apptrail.plans.pages.sessions import visit_sessions
 from apptrail.plans.records.drift import json_key_drift
 from apptrail.plans.users.activity import rolling_active_users
 from apptrail.plans.users.audiences import audience_overlap
@@ -92,3 +93,16 @@ def test_timeline_functions_carry_over_slices(spark, many_slices, is_sampled):
 def test_audiences_overlap_alike_when_apps_fall_into_many_blocks(spark, awkward_dir):
     overlap = audience_overlap(read_startups(spark, awkward_dir), apps_per_block=2)
     assert_matches_spec(overlap, "app_audience_overlap", awkward_dir)
+
+
+def test_few_but_wide_rows_are_not_broadcast(spark):
+    wide = broadcast_if_small(spark.range(40).selectExpr("id", "repeat('x', 1000000) AS city"))
+    assert "broadcast" not in wide._jdf.queryExecution().analyzed().toString()
+
+
+def test_sliced_timelines_leave_their_table_alone_once_it_is_sliced(
+    spark, many_slices, awkward_dir
+):
+    assert not any(
+        "page_visit_logs" in file for file in visit_sessions(spark, awkward_dir).inputFiles()
+    )
