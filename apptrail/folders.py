@@ -42,6 +42,26 @@ class Folder:
         paths = (path.split("/")[-depth:] for path in listing.splitlines())
         return sorted("/".join(p) for p in paths if not any(n.startswith(_HIDDEN) for n in p))
 
+    def create(self) -> None:
+        """Make the folder and those above it, unless they are there."""
+        self._files.mkdirs(self._hadoop_path(self.path))
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._hadoop_path(self.path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file, never replacing one."""
+        stream = self._files.create(self._hadoop_path(self.path), False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
     def move_to(self, target: Folder) -> None:
         """Rename this folder or file within an existing folder, never replacing anything."""
         destination = self._hadoop_path(target.path)
@@ -55,7 +75,7 @@ class Folder:
 
         Repeating an interrupted call moves the rest.
         """
-        self._files.mkdirs(self._hadoop_path(target.path))
+        target.create()
         depth = 1
         while names := self.names(depth):
             for name in names:
@@ -75,7 +95,7 @@ class Folder:
     def drafting(self) -> Iterator[Folder]:
         """Yield a new folder in here that readers skip. What the block leaves in it is removed."""
         draft = self / f"_drafts/{uuid.uuid4().hex}"
-        self._files.mkdirs(self._hadoop_path(draft.path))
+        draft.create()
         try:
             yield draft
         finally:

@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from apptrail.folders import Folder
 from apptrail.functions.buckets import LINE_END, bucket_of
 from apptrail.functions.lines import line_of
 from apptrail.functions.times import wall_clock_ms
+from apptrail.operators.joins import broadcast_if_small
 from apptrail.session import defaulting
 from apptrail.sources.archive import BUCKET_FOLDERS
 
 # Creating small files costs more than filling them, so tasks with few bytes are not merged.
 _KEEP_ALL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
-# On a local file system Hadoop would put a checksum file next to each of them.
-_NO_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+# No file holds more lines, and a minute with more is shared among tasks.
+FILE_LINES = 100_000
 
 
 def bucketed_lines(messages: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -32,14 +32,31 @@ def bucketed_lines(messages: DataFrame, zone: str = "UTC") -> DataFrame:
 def write_buckets(lines: DataFrame, root: str) -> None:
     """Add CRLF-terminated UTF-8 files to the buckets under ``root``, next to any already there.
 
-    Rebalancing gives a quiet minute one file and spreads a very busy one over several tasks.
+    A quiet minute gets one file, and a busy one is salted over as many tasks as it needs. The
+    lines are read twice, first for their number per minute.
     """
+    sizes = lines.groupBy("bucket_path").agg(F.ceil(F.count("*") / FILE_LINES).alias("salts"))
+    salted = lines.join(broadcast_if_small(sizes.where("salts > 1")), "bucket_path", "left")
     folders = (
         f"split_part(bucket_path, '/', {level}) AS {name}"
         for level, name in enumerate(BUCKET_FOLDERS, 1)
     )
-    writer = lines.selectExpr("line", *folders).hint("rebalance", *BUCKET_FOLDERS).write
+    salted = salted.selectExpr("line", *folders, "pmod(xxhash64(line), coalesce(salts, 1)) AS salt")
+    writer = salted.hint("rebalance", *BUCKET_FOLDERS, "salt").drop("salt").write.mode("append")
     with defaulting(lines.sparkSession, _KEEP_ALL_TASKS):
-        writer.options(**_NO_CHECKSUM_FILES).mode("append").partitionBy(*BUCKET_FOLDERS).text(
+        writer.option("maxRecordsPerFile", FILE_LINES).partitionBy(*BUCKET_FOLDERS).text(
             root, lineSep=LINE_END
         )
+
+
+def write_flat_buckets(lines: DataFrame, root: str) -> None:
+    """Write a new archive in the older layout, with a single file ``yyyyMM/dd/HHmm`` a minute."""
+    archive = Folder(lines.sparkSession, root)
+    with archive.drafting() as draft, defaulting(lines.sparkSession, _KEEP_ALL_TASKS):
+        minutes = lines.selectExpr("line", "replace(bucket_path, '/', '-') AS minute")
+        writer = minutes.repartition("minute").write.mode("append").option("maxRecordsPerFile", 0)
+        writer.partitionBy("minute").text(draft.path, lineSep=LINE_END)
+        for file in draft.names(depth=2):
+            month, day, minute = file.partition("/")[0].removeprefix("minute=").split("-")
+            (archive / month / day).create()
+            (draft / file).move_to(archive / month / day / minute)

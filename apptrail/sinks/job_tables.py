@@ -6,7 +6,13 @@ from apptrail.operators.offsets import POSITIONS_SCHEMA
 from apptrail.schemas import PARTITION
 from apptrail.sinks.store import Table
 
-COUNTER_TOTALS = Table("totals", "row_key string, click_count bigint", key=("row_key",))
+# Partitions of tables that are looked up by a day's text, alone or anywhere in a row key.
+BY_DAY = "crc32(day)"
+BY_DAY_IN_KEY = "crc32(regexp_extract(string(row_key), '[0-9]{4}-[0-9]{2}-[0-9]{2}', 0))"
+
+COUNTER_TOTALS = Table(
+    "totals", "row_key string, click_count bigint", key=("row_key",), partition=BY_DAY_IN_KEY
+)
 OFFSETS = Table("offsets", POSITIONS_SCHEMA, key=PARTITION, always_whole=True)
 
 # The token of the commit that takes over the totals of the counter cells.

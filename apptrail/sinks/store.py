@@ -1,49 +1,58 @@
 """Durable tables with upserts, on plain Parquet.
 
-A job's store is a folder of numbered commits::
+A job's store is a tree of numbered commits::
 
-    000000000007-<token>/totals/          the rows that this commit changed
-    000000000007-<token>/quarantine/
-    000000000020-<token>/totals.full/     now and then, the whole table
+    000/000/000/007/manifest.json                  where the current rows of all tables are
+    000/000/000/007/totals/                        the rows that this commit changed
+    000/000/000/017/totals.rolled/partition=19783  now and then, the partitions that they touched
 
 A commit is written aside and renamed into place, so its tables change together or not at all.
 Its token names the piece of work, such as a micro-batch; work whose token is already there is
-skipped, which makes replays harmless. A store has one writer at a time and any number of readers.
+skipped, which makes replays harmless. Opening a store lists four folders and reads one manifest,
+however old it is. A store has one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
 
+import json
 import time
-from collections import defaultdict, deque
+from collections import deque
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apptrail.folders import Folder
+from apptrail.functions.times import day_number
 from apptrail.operators.joins import broadcast_if_small, near_in_time
 from apptrail.sources.tables import empty_table
 
-_FULL = ".full"
-_COMMIT_NO = "bigint(split_part(split_part(_metadata.file_path, '/', -3), '-', 1)) AS commit_no"
+# A table that is only ever read whole is partitioned by runs of this many commits.
+COMMITS_PER_PARTITION = 256
+
+_MANIFEST = "manifest.json"
+_FOLDER_LEVELS = 4
 
 
 @dataclass(frozen=True)
 class Table:
     """A table in a store. With a ``key`` the latest row per key counts; without, rows add up.
 
-    ``deleted_if`` is the SQL condition under which a row removes its key. ``period`` names the
-    columns with a row's first and last millisecond, by which lookups skip old data; a key's
-    period may grow but not shrink. A small table that is ``always_whole`` is replaced by each
-    commit that writes it.
+    ``deleted_if`` is the SQL condition under which a row removes its key. A table in which batches
+    look rows up says where to look. Either ``partition`` is a SQL integer that follows from the
+    columns looked up by, such as their day. Or ``period`` names the columns with a row's first and
+    last millisecond, and rows are kept by their first day; a key's period may end later than it
+    did, but not otherwise change. A small table that is ``always_whole`` is replaced by each write.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     deleted_if: str = "false"
+    partition: str | None = None
     period: tuple[str, str] | None = None
     always_whole: bool = False
 
@@ -51,13 +60,21 @@ class Table:
     def columns(self) -> list[str]:
         return [column.split()[0] for column in self.schema.split(",")]
 
+    def partitions(self, reach_ms: int = 0) -> tuple[Column, Column]:
+        """A row's own partition, and the last one from which it must be found."""
+        if self.period:
+            first, last = self.period
+            return day_number(f"{first} - {reach_ms}"), day_number(f"{last} + {reach_ms}")
+        own = F.expr(f"bigint({self.partition or f'commit_no DIV {COMMITS_PER_PARTITION}'})")
+        return own, own
+
 
 class Store:
     """The commits under ``root`` as they were when it was opened, plus those made through it.
 
-    A write costs only the changed rows. After ``max_parts`` of them, a table with a key or a
-    period is written in full, which bounds the parts that a read has to merge. Parts that this
-    object wrote itself are removed ``retention_secs`` after a full one has replaced them.
+    A write costs only the changed rows. After ``max_parts`` of them, they are rolled into the
+    partitions that they touch, and all others stay as they are. What this object wrote itself is
+    removed ``retention_secs`` after it was replaced.
     """
 
     def __init__(
@@ -67,100 +84,151 @@ class Store:
         self.root = Folder(spark, root)
         self._max_parts = max_parts
         self._retention_secs = retention_secs
-        self._commits = self.root.names()
-        self._tokens = {commit.partition("-")[2] for commit in self._commits}
-        self._parts: dict[str, list[str]] = defaultdict(list)
-        self._own_parts: set[str] = set()
+        latest = _last_entry(self.root, _FOLDER_LEVELS)
+        new = {"number": 0, "tokens": {}, "tables": {}}
+        self._manifest = json.loads((latest / _MANIFEST).read_text()) if latest else new
+        self._first_own = _commit_path(self._manifest["number"] + 1)
         self._replaced: deque[tuple[float, str]] = deque()
-        for part in self.root.names(depth=2):
-            self._register(part)
 
     def has(self, token: str) -> bool:
-        return token in self._tokens
+        return token in self._manifest["tokens"].values()
 
     def has_any(self, token_prefix: str) -> bool:
-        return any(token.startswith(token_prefix) for token in self._tokens)
+        return any(token.startswith(token_prefix) for token in self._manifest["tokens"].values())
 
     def latest_commit(self) -> Folder | None:
-        return self.root / self._commits[-1] if self._commits else None
+        number = self._manifest["number"]
+        return self.root / _commit_path(number) if number else None
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows."""
-        return _current(table, self.history(table), len(self._parts[table.name]))
+        return self._current(table, self.history(table))
 
     def read_matching(
         self, table: Table, wanted: DataFrame, on: Sequence[str], reach_ms: int = 0
     ) -> DataFrame:
         """The current rows that agree with some row of ``wanted`` in the columns ``on``.
 
-        For a batch of ordinary size this filters the scan, and the table is not shuffled. If the
-        table has a period, ``wanted`` must have one too, and rows further than ``reach_ms`` from
-        all wanted periods may be left out.
+        Only the partitions of ``wanted`` are opened, and for a batch of ordinary size they are not
+        shuffled. If the table has a period, ``wanted`` must have one too, and rows further than
+        ``reach_ms`` from all wanted periods may be left out.
         """
-        rows, n_parts = self.history(table), len(self._parts[table.name])
-        if n_parts:
-            wanted = broadcast_if_small(wanted)
-            if table.period:
-                rows = rows.where(near_in_time(wanted, *table.period, reach_ms))
-            rows = rows.join(wanted.select(*on), list(on), "left_semi")
-        return _current(table, rows, n_parts)
+        recent, rolled = self._parts(table)
+        if not recent and not rolled:
+            return self.read(table)
+        wanted = broadcast_if_small(wanted)
+        if rolled and (table.partition or table.period):
+            ranges = wanted.select(*table.partitions(reach_ms)).distinct().collect()
+            rolled = {
+                own: (path, reach)
+                for own, (path, reach) in rolled.items()
+                if any(first <= reach and int(own) <= last for first, last in ranges)
+            }
+        rows = self._scan(table, [*recent, *(path for path, _ in rolled.values())])
+        if table.period:
+            rows = rows.where(near_in_time(wanted, *table.period, reach_ms))
+        return self._current(table, rows.join(wanted.select(*on), list(on), "left_semi"))
 
     def history(self, table: Table) -> DataFrame:
-        """All rows written since the table was last whole, each with its ``commit_no``."""
-        paths = [f"{self.root.path}/{part}" for part in self._parts[table.name]]
-        if not paths:
-            return empty_table(self.spark, f"commit_no bigint, {table.schema}")
-        return self.spark.read.schema(table.schema).parquet(*paths).selectExpr(_COMMIT_NO, "*")
+        """All stored rows with their ``commit_no``, including replaced ones not yet rolled up."""
+        recent, rolled = self._parts(table)
+        return self._scan(table, [*recent, *(path for path, _ in rolled.values())])
 
-    def commit(self, token: str, changes: Mapping[Table, DataFrame]) -> None:
+    def commit(
+        self, token: str, changes: Mapping[Table, DataFrame], series: str | None = None
+    ) -> None:
         """Upsert or append the rows of several tables at once, unless ``token`` is there."""
         if not self.has(token):
-            with self.committing(token) as draft:
+            with self.committing(token, series) as draft:
                 for table, rows in changes.items():
                     self.write(draft, table, rows)
 
     @contextmanager
-    def committing(self, token: str) -> Iterator[Folder]:
-        """Yield the draft of the next commit, for work that writes more than tables."""
-        commit = f"{self._next_number():012d}-{token}"
-        with (self.root / commit).publishing() as draft:
+    def committing(self, token: str, series: str | None = None) -> Iterator[Folder]:
+        """Yield the draft of the next commit, for work that writes more than tables.
+
+        Of a ``series`` of work in which only the last step can be repeated, only that token is
+        kept.
+        """
+        self._next = deepcopy(self._manifest)
+        self._next["number"] += 1
+        self._next["tokens"][series or token] = token
+        with (self.root / _commit_path(self._next["number"])).publishing() as draft:
             yield draft
-        self._commits.append(commit)
-        self._tokens.add(token)
-        for name in (self.root / commit).names():
-            self._own_parts.add(f"{commit}/{name}")
-            self._register(f"{commit}/{name}")
+            (draft / _MANIFEST).write_text(json.dumps(self._next))
+        replaced = _paths_in_use(self._manifest) - _paths_in_use(self._next)
+        self._manifest = self._next
+        self._replaced.extend((time.monotonic(), p) for p in replaced if p >= self._first_own)
         while self._replaced and time.monotonic() - self._replaced[0][0] >= self._retention_secs:
             (self.root / self._replaced.popleft()[1]).remove()
 
-    def write(self, draft: Folder, table: Table, rows: DataFrame) -> None:
-        """Put a table's changed rows into a draft from :meth:`committing`."""
-        rows, name = rows.selectExpr(*table.columns), table.name
-        n_parts = len(self._parts[name])
+    def write(self, draft: Folder, table: Table, rows: DataFrame, roll: bool = False) -> None:
+        """Put a table's changed rows into a draft from :meth:`committing`.
+
+        ``roll`` partitions them at once, which suits a large import.
+        """
+        number = self._next["number"]
+        rows = rows.selectExpr(f"{number}L AS commit_no", *table.columns)
+        recent, rolled = self._next["tables"].setdefault(table.name, [[], {}])
         if table.always_whole:
-            name += _FULL
-        elif (table.key or table.period) and n_parts >= self._max_parts:
-            newest = rows.withColumn("commit_no", F.lit(self._next_number()))
-            rows = _current(table, self.history(table).unionByName(newest), n_parts + 1)
-            rows = rows.orderBy(table.period[0], *table.columns) if table.period else rows
-            name += _FULL
-        rows.write.parquet(f"{draft.path}/{name}")
-
-    def _next_number(self) -> int:
-        return int(self._commits[-1].partition("-")[0]) + 1 if self._commits else 1
-
-    def _register(self, part: str) -> None:
-        parts = self._parts[part.partition("/")[2].removesuffix(_FULL)]
-        if part.endswith(_FULL):
-            self._replaced.extend((time.monotonic(), p) for p in parts if p in self._own_parts)
-            self._own_parts.difference_update(parts)
-            parts.clear()
-        parts.append(part)
-
-
-def _current(table: Table, history: DataFrame, n_parts: int) -> DataFrame:
-    if table.key and n_parts > 1:
-        values = (column for column in table.columns if column not in table.key)
-        latest = (F.expr(f"max_by({column}, commit_no) AS {column}") for column in values)
-        history = history.groupBy(*table.key).agg(*latest)
-    return history.where(f"NOT ({table.deleted_if})").selectExpr(*table.columns)
+            recent.clear()
+        if not roll and len(recent) < self._max_parts:
+            rows.write.parquet(f"{draft.path}/{table.name}")
+            recent.append(f"{_commit_path(number)}/{table.name}")
+            return
+        rows = self._scan(table, recent).unionByName(rows)
+        own, reach = table.partitions()
+        touched = rows.groupBy(own.cast("string")).agg(F.max(reach)).collect()
+        earlier = [rolled[partition][0] for partition, _ in touched if partition in rolled]
+        rows = self._scan(table, earlier).unionByName(rows)
+        if table.key and (table.partition or table.period):
+            rows = _latest(table, rows)
+        rows = rows.withColumn("partition", own).hint("rebalance", "partition")
+        rows.write.partitionBy("partition").parquet(f"{draft.path}/{table.name}.rolled")
+        recent.clear()
+        for partition, last in touched:
+            path = f"{_commit_path(number)}/{table.name}.rolled/partition={partition}"
+            rolled[partition] = [path, max([last, *rolled.get(partition, [])[1:]])]
+
+    def _parts(self, table: Table) -> tuple[list[str], dict]:
+        """The paths of the recent writes, and each partition's path and reach."""
+        return self._manifest["tables"].get(table.name, ([], {}))
+
+    def _scan(self, table: Table, parts: Sequence[str]) -> DataFrame:
+        schema = f"commit_no bigint, {table.schema}"
+        if not parts:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.root.path}/{p}" for p in parts))
+
+    def _current(self, table: Table, history: DataFrame) -> DataFrame:
+        recent, rolled = self._parts(table)
+        if table.key and (rolled or len(recent) > 1):
+            history = _latest(table, history)
+        return history.where(f"NOT ({table.deleted_if})").selectExpr(*table.columns)
+
+
+def _latest(table: Table, history: DataFrame) -> DataFrame:
+    values = (column for column in ("commit_no", *table.columns) if column not in table.key)
+    return history.groupBy(*table.key).agg(*(F.max_by(c, "commit_no").alias(c) for c in values))
+
+
+def _commit_path(number: int) -> str:
+    return f"{number:015_d}".replace("_", "/")
+
+
+def _paths_in_use(manifest: dict) -> set[str]:
+    """The parts that a manifest names, and the commits that hold them or the manifest itself."""
+    latest = _commit_path(manifest["number"])
+    parts = {
+        path
+        for recent, rolled in manifest["tables"].values()
+        for path in (*recent, *(path for path, _ in rolled.values()))
+    }
+    return {latest, *parts, *(path[: len(latest)] for path in parts)}
+
+
+def _last_entry(folder: Folder, depth: int) -> Folder | None:
+    if not depth:
+        return folder
+    found = (_last_entry(folder / name, depth - 1) for name in reversed(folder.names()))
+    return next(filter(None, found), None)

@@ -1,4 +1,8 @@
-"""Reading the raw text archive."""
+"""Reading the raw text archive, in either of its layouts.
+
+The archiver keeps a bucket ``yyyyMM/dd/HHmm`` as the folder ``month=yyyyMM/day=dd/minute=HHmm``.
+An older archive has a single file under the bucket's own name.
+"""
 
 from __future__ import annotations
 
@@ -9,16 +13,14 @@ from pyspark.sql import functions as F
 
 from apptrail.folders import Folder
 from apptrail.functions.buckets import LINE_END, is_bucket
-from apptrail.schemas import TABLE_SCHEMAS
 from apptrail.session import defaulting
 from apptrail.sources.tables import empty_table, read_table
 
-# A bucket yyyyMM/dd/HHmm is the folder month=yyyyMM/day=dd/minute=HHmm.
 BUCKET_FOLDERS = ("month", "day", "minute")
 
-# The folder names are declared as text, or Spark would read minute=0005 as the number 5.
-_FILE_SCHEMA = ", ".join(f"{column} string" for column in ("value", *BUCKET_FOLDERS))
-_FLAT_BUCKETS = "/".join("[0-9]" * digits for digits in (6, 2, 4))
+_DAY = re.compile(r"month=[0-9]{6}/day=[0-9]{2}|[0-9]{6}/[0-9]{2}")
+_BUCKET_IN_PATH = r"/(?:month=)?(\d{6})/(?:day=)?(\d\d)/(?:minute=(\d{4})/[^/]+|(\d{4}))\z"
+_FILES = "bucket_path string, file string, n_bytes bigint, content binary"
 
 
 def read_archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,48 +44,62 @@ def read_archive(
     """One row per CRLF-terminated line, with its ``bucket_path``.
 
     Only the days of the buckets from ``first_bucket`` through ``last_bucket`` are listed, and
-    only those buckets' files are opened. Like any Hadoop text reader, this one skips a byte-order
-    mark at the very start of a file.
+    only those buckets' files are opened.
     """
-    days = [
-        f"{root}/{folder}"
-        for folder in Folder(spark, root).names(depth=2)
-        if _may_hold(re.sub(r"\w+=", "", folder), first_bucket, last_bucket)
-    ]
-    if not days:
-        return empty_table(spark, TABLE_SCHEMAS["archive_lines"])
-    lines = _open_files(spark, days, _FILE_SCHEMA, basePath=root).select(
-        F.concat_ws("/", *BUCKET_FOLDERS).alias("bucket_path"),
-        F.expr("make_valid_utf8(value) AS line"),
-    )
-    return _between(lines, first_bucket, last_bucket)
+    return lines_in(
+        archive_files(spark, root, first_bucket, last_bucket)
+    ).select("bucket_path", "line")
 
 
-def read_flat_archive(
+def archive_files(
     spark: SparkSession, root: str, first_bucket: str | None = None, last_bucket: str | None = None
 ) -> DataFrame:
-    """Like :func:`read_archive`, for an archive with a single file ``yyyyMM/dd/HHmm`` a minute."""
-    lines = _open_files(spark, [f"{root}/{_FLAT_BUCKETS}"], "value string").selectExpr(
-        "substring_index(_metadata.file_path, '/', -3) AS bucket_path",
-        "make_valid_utf8(value) AS line",
-    )
-    return _between(lines, first_bucket, last_bucket)
-
+    """``bucket_path``, ``file`` below the root, ``n_bytes`` and ``content`` of the buckets' files.
 
-def _may_hold(day: str, first_bucket: str | None, last_bucket: str | None) -> bool:
-    return (first_bucket or day)[: len(day)] <= day <= (last_bucket or day)
+    Files are read as bytes, because a text reader drops a byte-order mark at their start. A task
+    therefore holds a whole file; the archiver keeps its files short. A query that does not use the
+    content opens no file.
+    """
+    days = [
+        f"{root}/{day}"
+        for day in Folder(spark, root).names(depth=2)
+        if _DAY.fullmatch(day) and _may_hold(re.sub(r"\w+=", "", day), first_bucket, last_bucket)
+    ]
+    if not days:
+        return empty_table(spark, _FILES)
+    return open_archive_files(spark, days, first_bucket, last_bucket)
 
 
-def _open_files(spark: SparkSession, paths: list[str], schema: str, **options: str) -> DataFrame:
-    """List the files with a task per core; by default Spark starts one for each minute folder."""
+def open_archive_files(
+    spark: SparkSession,
+    paths: list[str],
+    first_bucket: str | None = None,
+    last_bucket: str | None = None,
+) -> DataFrame:
+    """Like :func:`archive_files`, for some files or folders of an archive."""
+    # By default Spark would start a listing task for each minute's folder.
     tasks = str(spark.sparkContext.defaultParallelism)
     with defaulting(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-        return spark.read.schema(schema).options(**options).text(paths, lineSep=LINE_END)
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    file = F.regexp_extract("_metadata.file_path", _BUCKET_IN_PATH, 0)
+    bucket = F.regexp_replace(file, _BUCKET_IN_PATH, "$1/$2/$3$4")
+    files = files.where(bucket.between(first_bucket or "0", last_bucket or "~"))
+    return files.select(
+        bucket.alias("bucket_path"),
+        F.substr(file, F.lit(2)).alias("file"),
+        F.col("length").alias("n_bytes"),
+        "content",
+    )
 
 
-def _between(lines: DataFrame, first_bucket: str | None, last_bucket: str | None) -> DataFrame:
-    if first_bucket:
-        lines = lines.where(F.col("bucket_path") >= first_bucket)
-    if last_bucket:
-        lines = lines.where(F.col("bucket_path") <= last_bucket)
-    return lines
+def lines_in(files: DataFrame) -> DataFrame:
+    """Replace each file's ``content`` by a row for every ``line`` in it."""
+    pieces = files.withColumn(
+        "pieces", F.split(F.expr("make_valid_utf8(string(content))"), LINE_END)
+    )
+    lines = "slice(pieces, 1, size(pieces) - int(element_at(pieces, -1) = ''))"
+    return pieces.selectExpr("* EXCEPT (content, pieces)", f"explode({lines}) AS line")
+
+
+def _may_hold(day: str, first_bucket: str | None, last_bucket: str | None) -> bool:
+    return (first_bucket or day)[: len(day)] <= day <= (last_bucket or day)

@@ -14,11 +14,15 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from apptrail.folders import Folder
 from apptrail.schemas import TABLE_SCHEMAS
 from apptrail.sources.tables import table_path
 
+FILES_CUT_AT_ONCE = 8
+SEGMENTS_PER_BATCH = 8
+
 _EARLIEST = -2
 _INTAKE = "intake"
 
@@ -106,32 +110,31 @@ class StoredTopic:
         return reader.parquet(re.sub(r"([^/]+\.parquet)/?$", r"{\1}", self.path))
 
     def paced(self, spark: SparkSession, max_messages: int, checkpoint: str) -> StoredTopic:
-        """The files that are there now, for a query's batches of at most ``max_messages``.
+        """The same messages, for a query's batches of at most ``max_messages``.
 
-        A file stream takes whole files. Where these are too long, the messages are copied into
-        shorter segments inside the query's checkpoint, and a later call copies only new files.
+        A file stream takes whole files, however long. So the messages are cut into short segments
+        inside the query's checkpoint; a later call cuts only the files that are new.
         """
-        if not has_segments(spark, checkpoint):
-            lengths = self.read(spark).groupBy("_metadata.file_path").count()
-            longest = lengths.agg(F.max("count")).first()[0] or 1
-            if longest <= max_messages:
-                return StoredTopic(self.path, max_messages // longest)
-            if Folder(spark, f"{checkpoint}/offsets").exists():
-                raise ValueError(
-                    f"{checkpoint} reads whole files, and one of them holds {longest} messages"
-                )
-        files_per_batch = min(spark.sparkContext.defaultParallelism, max_messages)
-        segments = f"{checkpoint}/{_INTAKE}/segments"
-        (
-            self.stream(spark)
-            .writeStream.format("parquet")
-            .option("maxRecordsPerFile", max_messages // files_per_batch)
-            .option("checkpointLocation", f"{checkpoint}/{_INTAKE}/checkpoint")
-            .trigger(availableNow=True)
-            .start(segments)
-            .awaitTermination()
+        if not has_segments(spark, checkpoint) and Folder(spark, f"{checkpoint}/offsets").exists():
+            raise ValueError(
+                f"{checkpoint} was started without a batch limit and reads whole files"
+            )
+        cutter = self.cutter(spark, max_messages, checkpoint)
+        cutter.trigger(availableNow=True).start().awaitTermination()
+        return StoredTopic(f"{checkpoint}/{_INTAKE}/segments", _segments_per_batch(max_messages))
+
+    def cutter(self, spark: SparkSession, max_messages: int, checkpoint: str) -> DataStreamWriter:
+        """The query that makes the segments of :meth:`paced`, from a few files at a time."""
+        source = StoredTopic(self.path, self.max_files_per_batch or FILES_CUT_AT_ONCE)
+        return source.stream(spark).writeStream.format("parquet").options(
+            path=f"{checkpoint}/{_INTAKE}/segments",
+            checkpointLocation=f"{checkpoint}/{_INTAKE}/checkpoint",
+            maxRecordsPerFile=max_messages // _segments_per_batch(max_messages),
         )
-        return StoredTopic(segments, files_per_batch)
+
+
+def _segments_per_batch(max_messages: int) -> int:
+    return min(SEGMENTS_PER_BATCH, max_messages)
 
 
 def has_segments(spark: SparkSession, checkpoint: str) -> bool:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from apptrail.functions.times import DAY_MS, HOUR_MS, day_text
 from apptrail.operators.dispositions import counted_startups, with_day_and_city
 from apptrail.schemas import POSITION, POSITION_SCHEMA
+from apptrail.sinks.job_tables import BY_DAY
 from apptrail.sinks.store import Store, Table
 from apptrail.streaming.job import Batch, JobSettings, drained, start_job
 
@@ -18,6 +19,7 @@ DAY_REPORT = Table(
     "day_report",
     "day string, city string, on_time_count bigint, late_count bigint",
     key=("day", "city"),
+    partition=BY_DAY,
 )
 CORRECTIONS = Table(
     "corrections", f"{POSITION_SCHEMA}, day string, city string, late_by_ms bigint"

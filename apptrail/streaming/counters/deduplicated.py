@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from apptrail.functions.times import day_text
 from apptrail.operators.dispositions import counted_startups, with_day_and_city
 from apptrail.schemas import STARTUP
+from apptrail.sinks.job_tables import BY_DAY
 from apptrail.sinks.store import Store, Table
 from apptrail.streaming.job import Batch, JobSettings, drained, start_job
 
@@ -16,6 +17,7 @@ DEDUPLICATED_COUNTS = Table(
     "deduplicated_counts",
     "day string, city string, click_count bigint, n_resent bigint",
     key=("day", "city"),
+    partition=BY_DAY,
 )
 
 

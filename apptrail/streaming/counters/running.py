@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from apptrail.operators.dispositions import count_by_day_and_city, counted_startups
+from apptrail.sinks.job_tables import BY_DAY
 from apptrail.sinks.store import Store, Table
 from apptrail.streaming.job import Batch, JobSettings, start_job
 
 _COUNTS_SCHEMA = "day string, city string, click_count bigint"
-DAILY_COUNTS = Table("daily_counts", _COUNTS_SCHEMA, key=("day", "city"))
+DAILY_COUNTS = Table("daily_counts", _COUNTS_SCHEMA, key=("day", "city"), partition=BY_DAY)
 UPDATES = Table("updates", _COUNTS_SCHEMA)
 
-DEFAULT_BACKLOG_BATCHES = 3
+# The intake of a trigger, whatever the backlog: 100 messages a second from 20 partitions for 5 s.
+MAX_MESSAGES_PER_BATCH = 10_000
 
 
 def start_running_counts(
@@ -39,20 +40,16 @@ def start_running_counts(
 
 
 def _caught_up(
-    spark: SparkSession, data_dir: str, max_messages_per_batch: int | None, publish_updates: bool
+    spark: SparkSession, data_dir: str, max_messages_per_batch: int, publish_updates: bool
 ) -> Store:
-    """Work off the stored backlog, by default in batches of a third of it."""
     settings = JobSettings.one_off(spark, data_dir, "running-counts")
-    if max_messages_per_batch is None:
-        backlog = settings.topic.read(spark).count()
-        max_messages_per_batch = max(1, math.ceil(backlog / DEFAULT_BACKLOG_BATCHES))
     settings = replace(settings, max_messages_per_batch=max_messages_per_batch)
     start_running_counts(spark, settings, publish_updates=publish_updates).awaitTermination()
     return Store(spark, settings.store)
 
 
 def bounded_intake_counts(
-    spark: SparkSession, data_dir: str, max_messages_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, max_messages_per_batch: int = MAX_MESSAGES_PER_BATCH
 ) -> DataFrame:
     """Validated startups per day and city, after working off the backlog in limited batches."""
     store = _caught_up(spark, data_dir, max_messages_per_batch, publish_updates=False)
@@ -60,7 +57,7 @@ def bounded_intake_counts(
 
 
 def live_counter_updates(
-    spark: SparkSession, data_dir: str, max_messages_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, max_messages_per_batch: int = MAX_MESSAGES_PER_BATCH
 ) -> DataFrame:
     """The feed that a dashboard follows: the totals that each trigger changed, from trigger 1."""
     store = _caught_up(spark, data_dir, max_messages_per_batch, publish_updates=True)

@@ -51,9 +51,10 @@ def start_archiver(
     topic = ResumedTopic.open(spark, settings, store, positions)
 
     def process(batch: Batch) -> None:
-        with store.committing(batch.token) as draft:
-            write_buckets(bucketed_lines(batch.rows, zone), f"{draft.path}/{_SEGMENT}")
-            store.write(draft, OFFSETS, topic.offsets_after(batch.rows))
+        messages = batch.keep(batch.rows.drop("msg_key"))
+        with store.committing(batch.token, batch.series) as draft:
+            write_buckets(bucketed_lines(messages, zone), f"{draft.path}/{_SEGMENT}")
+            store.write(draft, OFFSETS, topic.offsets_after(messages))
         _move_latest_segment(store, archive)
 
     messages = topic.messages

@@ -22,7 +22,7 @@ def start_routing(spark: SparkSession, settings: JobSettings) -> StreamingQuery:
     kind = kind_by_marker("line").alias("kind")
     routed = settings.lines(spark).select(*POSITION, "msg_value", kind)
     writer = settings.writer(routed, DEFAULT_TRIGGER_SECONDS)
-    return writer.format("parquet").partitionBy("kind").start(settings.store)
+    return settings.start(writer.format("parquet").partitionBy("kind"), spark, settings.store)
 
 
 def read_routed(spark: SparkSession, root: str) -> DataFrame:

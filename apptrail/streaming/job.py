@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from contextlib import ExitStack
+from contextlib import ExitStack, suppress
 from dataclasses import dataclass
+from threading import Thread
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -59,10 +61,19 @@ class JobSettings:
             if has_segments(spark, self.checkpoint):
                 raise ValueError(f"{self.checkpoint} was started with a batch limit and needs one")
             return self.topic.stream(spark)
-        if not self.drain:
-            raise ValueError("a batch limit on stored messages works only with drain")
         return self.topic.paced(spark, limit, self.checkpoint).stream(spark)
 
+    def start(
+        self, writer: DataStreamWriter, spark: SparkSession, path: str | None = None
+    ) -> StreamingQuery:
+        """Start a query. On a timer, stored messages are cut into segments while it runs."""
+        query = writer.start(path)
+        if isinstance(self.topic, StoredTopic) and self.max_messages_per_batch and not self.drain:
+            seconds = self.trigger_seconds or DEFAULT_TRIGGER_SECONDS
+            cutter = self.topic.cutter(spark, self.max_messages_per_batch, self.checkpoint)
+            _couple(query, cutter.trigger(processingTime=_interval(seconds)).start())
+        return query
+
     def lines(self, spark: SparkSession) -> DataFrame:
         """The whole topic as a stream of messages with their ``line``."""
         return with_line(self.messages(spark))
@@ -72,7 +83,24 @@ class JobSettings:
         if self.drain:
             return writer.trigger(availableNow=True)
         seconds = default_seconds if self.trigger_seconds is None else self.trigger_seconds
-        return writer.trigger(processingTime=f"{round(seconds * 1000)} milliseconds")
+        return writer.trigger(processingTime=_interval(seconds))
+
+
+def _interval(seconds: float) -> str:
+    return f"{round(seconds * 1000)} milliseconds"
+
+
+def _couple(*queries: StreamingQuery) -> None:
+    """Stop all the queries once any of them ends. Its failure stays on that query."""
+
+    def watch(query: StreamingQuery) -> None:
+        with suppress(StreamingQueryException):
+            query.awaitTermination()
+        for other in queries:
+            other.stop()
+
+    for query in queries:
+        Thread(target=watch, args=(query,), daemon=True).start()
 
 
 @dataclass(frozen=True)
@@ -81,6 +109,7 @@ class Batch:
 
     rows: DataFrame
     token: str
+    series: str
     store: Store
     cleanup: ExitStack
 
@@ -96,7 +125,7 @@ class Batch:
         return accumulate(stored, additions, table.key)
 
     def commit(self, changes: Mapping[Table, DataFrame]) -> None:
-        self.store.commit(self.token, changes)
+        self.store.commit(self.token, changes, self.series)
 
 
 def start_job(
@@ -133,11 +162,11 @@ def start_job(
             batch_rows.write.format("noop").mode("append").save()
             return
         with ExitStack() as cleanup:
-            process(Batch(batch_rows, token, store, cleanup))
+            process(Batch(batch_rows, token, query_id, store, cleanup))
 
     writer = settings.writer(rows, default_seconds).outputMode("update").foreachBatch(on_batch)
     with defaulting(spark, COMPILED_METHODS_ONLY | (_STATE_IN_ROCKSDB if large_state else {})):
-        return writer.start()
+        return settings.start(writer, spark)
 
 
 def drained(

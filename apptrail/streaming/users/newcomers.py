@@ -15,7 +15,14 @@ from apptrail.sinks.store import Store, Table
 from apptrail.sources.history import read_startups
 from apptrail.streaming.job import Batch, JobSettings, drained, start_job
 
-KNOWN_USERS = Table("known_users", "app_id string, user_id string")
+# A batch opens only the buckets of its own users.
+USER_BUCKETS = 64
+
+KNOWN_USERS = Table(
+    "known_users",
+    "app_id string, user_id string",
+    partition=f"pmod(xxhash64(app_id, user_id), {USER_BUCKETS})",
+)
 NEW_USERS = Table(
     "new_users",
     "app_id string, user_id string, first_arrival_ms bigint, city string, app_version string",
@@ -34,9 +41,10 @@ def start_new_users(
     out of step. The history is consulted after each user's messages have been reduced to one row.
     """
     store = Store(spark, settings.store)
-    if history is not None:
+    if history is not None and not store.has(_IMPORT_TOKEN):
         known = history.where(all_present(*APP_USER)).select(*APP_USER).distinct()
-        store.commit(_IMPORT_TOKEN, {KNOWN_USERS: known})
+        with store.committing(_IMPORT_TOKEN) as draft:
+            store.write(draft, KNOWN_USERS, known, roll=True)
     first = F.min(F.struct("arrived_at", *POSITION, "city", "app_version")).alias("first")
     first_startups = (
         decode(settings.lines(spark), STARTUP)

@@ -12,6 +12,7 @@ from apptrail.operators.offsets import group_positions
 from apptrail.operators.totals import stored_totals
 from apptrail.plans.archive.audit import audit_archive
 from apptrail.plans.archive.compaction import CompactionError, compact_archive, read_compacted
+from apptrail.plans.archive.replay import replay_counts
 from apptrail.plans.counters.cells import export_cells, from_cells, history_counts, repair_totals
 from apptrail.plans.records.loads import load_records
 from apptrail.plans.records.quarantine import (
@@ -29,7 +30,6 @@ from apptrail.sinks.store import Store
 from apptrail.sources.archive import (
     read_archive,
     read_archived_lines,
-    read_flat_archive,
     read_text_lines,
 )
 from apptrail.sources.history import read_startups
@@ -130,6 +130,24 @@ def test_the_archive_keeps_odd_lines_and_grows_by_appending(spark, tmp_path):
     assert bag(read_archive(spark, str(tmp_path))) == bag(lines * 2)
 
 
+def test_a_byte_order_mark_at_the_start_of_a_file_stays_in_its_line(spark, tmp_path):
+    lines = [("202401/01/0005", f"\ufeff{startup_line()}")] * 2
+    write_buckets(archive_of(spark, *lines), str(tmp_path))
+    assert bag(read_archive(spark, str(tmp_path))) == bag(lines)
+    assert replay_counts(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_busy_minute_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("apptrail.sinks.archive.FILE_LINES", 100)
+    lines = [("202401/01/0005", str(n)) for n in range(1000)] + [("202401/01/0006", "quiet")] * 9
+    write_buckets(archive_of(spark, *lines), str(tmp_path))
+    busy, quiet = (
+        {f.name[:10] for f in tmp_path.glob(f"*/*/minute={m}/part-*")} for m in ("0005", "0006")
+    )
+    assert len(busy) >= 4 and len(quiet) == 1
+    assert bag(read_archive(spark, str(tmp_path))) == bag(lines)
+
+
 def test_a_bucket_range_opens_only_its_own_files(spark, tmp_path):
     buckets = ["202312/31/2359", "202401/01/0000", "202401/01/0005", "202401/02/0000"]
     write_buckets(archive_of(spark, *((bucket, "x") for bucket in buckets)), str(tmp_path))
@@ -144,7 +162,7 @@ def test_flat_archives_and_plain_text_files_can_be_read(spark, tmp_path):
     for bucket, content in files.items():
         Path(tmp_path, bucket).parent.mkdir(parents=True)
         Path(tmp_path, bucket).write_bytes(content)
-    lines = read_flat_archive(spark, str(tmp_path), last_bucket="202401/01/2359")
+    lines = read_archive(spark, str(tmp_path), last_bucket="202401/01/2359")
     assert bag(lines) == bag([("202401/01/0005", "a\nb"), ("202401/01/0005", "�")])
     assert bag(read_text_lines(spark, str(tmp_path / "202401/02/0000"))) == bag([("c",)])
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from apptrail import workspace
+from apptrail.folders import Folder
 from apptrail.functions.times import DAY_MS
 from apptrail.session import defaulting
 from apptrail.sinks.store import Store, Table
@@ -34,7 +37,7 @@ def test_upserts_and_deletes_survive_compaction(spark, tmp_path):
         }
         journal += changes.items()
         assert dict(Store(spark, str(tmp_path)).read(VALUES).collect()) == expected
-    assert store.history(VALUES).select("commit_no").distinct().count() <= 3
+    assert len(store._parts(VALUES)[0]) <= 3
     assert bag(store.read(JOURNAL)) == bag(journal)
 
 
@@ -43,11 +46,12 @@ def test_a_store_removes_only_replaced_parts_of_its_own(spark, tmp_path):
     store = Store(spark, str(tmp_path), max_parts=2, retention_secs=0)
     for n in (1, 2):
         store.commit(f"step-{n}", {VALUES: rows(spark, b=n), JOURNAL: rows(spark, b=n)})
-    assert [part.partition("-")[2] for part in store.root.names(depth=2)] == [
-        "earlier-run/values",
-        "step-1/journal",
-        "step-2/journal",
-        "step-2/values.full",
+    entries = (store.root / "000/000/000").names(depth=2)
+    assert [entry for entry in entries if not entry.endswith(".json")] == [
+        "001/values",
+        "002/journal",
+        "003/journal",
+        "003/values.rolled",
     ]
     assert bag(Store(spark, str(tmp_path)).read(VALUES)) == bag([("a", 0), ("b", 2)])
 
@@ -71,6 +75,26 @@ def test_lookups_skip_days_that_the_batch_is_far_from(spark, tmp_path):
     assert bag(store.read_matching(spans, scattered, ["name"])) >= bag(days((-9, -9), (0, 20)))
 
 
+def test_a_batch_costs_the_same_however_long_the_history(spark, tmp_path, monkeypatch):
+    daily = Table("daily", "day bigint, name bigint", key=("day", "name"), partition="day")
+    store, read, written = Store(spark, str(tmp_path), max_parts=4, retention_secs=0), [], []
+    for day in range(50):
+        batch = spark.range(0, 20, 1, 1).selectExpr(f"{day}L AS day", "id AS name")
+        if day % 5 == 4:
+            read.append(len(store.read_matching(daily, batch, daily.key).inputFiles()))
+        store.commit(f"batch-{day}", {daily: batch}, series="batches")
+        files = Path(store.latest_commit().path).rglob("*.parquet")
+        written.append(sum(pq.read_metadata(file).num_rows for file in files))
+    assert set(read) == {4} and written == [20, 20, 20, 20, 100] * 10
+
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.append(names(folder)) or listed[-1])
+    reopened = Store(spark, str(tmp_path))
+    assert list(map(len, listed)) == [1, 1, 1, 10]
+    assert reopened.has("batch-49") and not reopened.has("batch-48")
+    assert reopened.read(daily).count() == 1000
+
+
 def test_a_token_is_applied_once(spark, tmp_path):
     for value in (1, 2):
         Store(spark, str(tmp_path)).commit("load", {JOURNAL: rows(spark, a=value)})
