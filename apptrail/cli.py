@@ -1,4 +1,4 @@
-"""The command line: ``python -m apptrail stream ...`` and ``python -m apptrail run ...``."""
+"""The command line: ``python -m apptrail`` with ``stream``, ``archive`` or ``run``."""
 
 from __future__ import annotations
 
@@ -12,13 +12,22 @@ from pyspark.sql.streaming import StreamingQuery
 from apptrail.catalog import all_jobs
 from apptrail.operators.dispositions import PROFILES, VALIDATED
 from apptrail.operators.offsets import DEFAULT_GROUP, group_positions
+from apptrail.plans.archive.audit import audit_archive
+from apptrail.plans.archive.compaction import compact_archive
+from apptrail.plans.archive.repair import repair_archive
+from apptrail.plans.archive.replay import replay_counts
+from apptrail.plans.archive.warehouse import load_archive, warehouse_inventory
+from apptrail.plans.users.erasure import erase_from_archive
 from apptrail.schemas import TABLE_SCHEMAS
 from apptrail.session import build_session
 from apptrail.sinks.tables import publish_table
-from apptrail.sources.topic import KafkaTopic, StoredTopic
+from apptrail.sources.archive import read_archive
+from apptrail.sources.topic import KafkaTopic, StoredTopic, intake_limit
+from apptrail.streaming.counters.cell_sync import start_cell_sync
 from apptrail.streaming.counters.day_close import start_day_close
 from apptrail.streaming.counters.deduplicated import start_deduplicated_counts
 from apptrail.streaming.counters.online import start_counter
+from apptrail.streaming.counters.paced import RATE_PER_PARTITION, start_paced_consumer
 from apptrail.streaming.counters.running import start_running_counts
 from apptrail.streaming.counters.trending import start_trending_cities
 from apptrail.streaming.errors.launch_failures import start_launch_failures
@@ -26,7 +35,7 @@ from apptrail.streaming.errors.spikes import start_error_spike_alerts
 from apptrail.streaming.ingest.archiver import start_archiver
 from apptrail.streaming.ingest.health import start_ingest_health
 from apptrail.streaming.ingest.routing import start_routing
-from apptrail.streaming.job import JobSettings
+from apptrail.streaming.job import DEFAULT_TRIGGER_SECONDS, JobSettings
 from apptrail.streaming.users.newcomers import start_new_users
 from apptrail.streaming.users.sessions import start_user_sessions
 
@@ -48,6 +57,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True)
     streams = commands.add_parser("stream", help="start a streaming job")
     _add_streams(streams.add_subparsers(required=True, metavar="JOB"))
+    archive = commands.add_parser("archive", help="work on an existing text archive")
+    _add_archive_jobs(archive.add_subparsers(required=True, metavar="JOB"))
     jobs = commands.add_parser("run", help="run a job once over stored tables")
     _add_jobs(jobs.add_subparsers(required=True, metavar="JOB"))
     args = parser.parse_args(argv)
@@ -69,7 +80,15 @@ def _add_streams(streams: argparse._SubParsersAction) -> None:
     newcomers = _stream_parser(streams, "new-users", start_new_users, _start_new_users)
     newcomers.add_argument("--history", help="startup history whose users are known")
 
-    for resuming in (counter, archiver):
+    cell_sync = _stream_parser(streams, "cell-sync", start_cell_sync, _start_cell_sync)
+    cell_sync.add_argument("--cells", help="counter cells that are taken over")
+
+    paced = _stream_parser(streams, "paced-consumer", start_paced_consumer, _start_paced)
+    paced.add_argument(
+        "--partition-rate", type=float, default=RATE_PER_PARTITION, help="messages a second"
+    )
+
+    for resuming in (counter, archiver, cell_sync, paced):
         resuming.add_argument("--commits", help="offset commits to start from")
         resuming.add_argument("--group", default=DEFAULT_GROUP, help="whose commits to use")
     for dated in (counter, archiver, running):
@@ -89,11 +108,13 @@ def _stream_parser(
     source.add_argument("--brokers", help="Kafka brokers, as host:port,host:port")
     source.add_argument("--messages", help="Parquet file or folder of stored messages")
     parser.add_argument("--topic", default="app-logs", help="Kafka topic")
-    parser.add_argument("--partitions", type=int, help="number of partitions of the Kafka topic")
+    parser.add_argument("--partitions", type=int, help="number of partitions of the topic")
     parser.add_argument("--store", required=True, help="folder for the job's tables")
     parser.add_argument("--checkpoint", required=True, help="folder for the job's progress")
     parser.add_argument("--trigger-seconds", type=float, help="time between batches")
-    parser.add_argument("--max-batch", type=int, help="most messages in one batch")
+    limit = parser.add_mutually_exclusive_group()
+    limit.add_argument("--max-batch", type=int, help="most messages in one batch")
+    limit.add_argument("--rate", type=float, help="most messages per second and partition")
     parser.add_argument("--drain", action="store_true", help="stop once the backlog is read")
     parser.set_defaults(
         command=lambda spark, args: start(spark, _settings(args), args).awaitTermination()
@@ -106,9 +127,13 @@ def _settings(args: argparse.Namespace) -> JobSettings:
         topic = KafkaTopic(args.brokers, args.topic, args.partitions)
     else:
         topic = StoredTopic(args.messages)
-    return JobSettings(
-        topic, args.store, args.checkpoint, args.trigger_seconds, args.drain, args.max_batch
-    )
+    seconds, limit = args.trigger_seconds, args.max_batch
+    if args.rate:
+        if not args.partitions:
+            raise SystemExit("--rate needs --partitions")
+        seconds = seconds or DEFAULT_TRIGGER_SECONDS
+        limit = intake_limit(args.rate, seconds, args.partitions)
+    return JobSettings(topic, args.store, args.checkpoint, seconds, args.drain, limit)
 
 
 def _start_counter(
@@ -126,6 +151,20 @@ def _start_archiver(
     return start_archiver(spark, settings, args.archive, _positions(spark, args), lines, args.zone)
 
 
+def _start_cell_sync(
+    spark: SparkSession, settings: JobSettings, args: argparse.Namespace
+) -> StreamingQuery:
+    cells = _table(spark, "counter_cells", args.cells)
+    return start_cell_sync(spark, settings, _positions(spark, args), cells)
+
+
+def _start_paced(
+    spark: SparkSession, settings: JobSettings, args: argparse.Namespace
+) -> StreamingQuery:
+    commits = _table(spark, "offset_commits", args.commits)
+    return start_paced_consumer(spark, settings, commits, args.group, args.partition_rate)
+
+
 def _start_running(
     spark: SparkSession, settings: JobSettings, args: argparse.Namespace
 ) -> StreamingQuery:
@@ -147,6 +186,43 @@ def _table(spark: SparkSession, name: str, path: str | None) -> DataFrame | None
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path) if path else None
 
 
+def _add_archive_jobs(jobs: argparse._SubParsersAction) -> None:
+    def add(name: str, documented: Callable, job: Callable, **paths: str) -> None:
+        parser = jobs.add_parser(name, help=_summary(documented))
+        parser.add_argument("root", help="root folder of the archive, in either layout")
+        parser.add_argument("--output", help="new folder for the result; else some rows are shown")
+        for option, meaning in paths.items():
+            parser.add_argument(f"--{option}", required=True, help=meaning)
+        parser.set_defaults(command=lambda spark, args: _deliver(job(spark, args), args.output))
+
+    def audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+        topic = _table(spark, "log_messages", args.messages)
+        return audit_archive(topic, read_archive(spark, args.root), args.findings)
+
+    def repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+        return repair_archive(_table(spark, "log_messages", args.messages), args.root, args.journal)
+
+    def compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+        return compact_archive(read_archive(spark, args.root), args.into)
+
+    def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+        load_archive(spark, args.root, args.into)
+        return warehouse_inventory(spark, args.into)
+
+    def erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+        return erase_from_archive(spark.read.parquet(args.users), args.root, args.journal)
+
+    messages, journal = "stored messages of the topic", "folder that takes the replaced files"
+    add("replay", replay_counts, lambda spark, args: replay_counts(spark, args.root))
+    add("audit", audit_archive, audit, messages=messages, findings="new folder for the wrong lines")
+    add("repair", repair_archive, repair, messages=messages, journal=journal)
+    add("compact", compact_archive, compact, into="root folder of the compacted archive")
+    add("load", load_archive, load, into="folder of the typed tables")
+    add(
+        "erase", erase_from_archive, erase, users="Parquet with the column user_id", journal=journal
+    )
+
+
 def _add_jobs(jobs: argparse._SubParsersAction) -> None:
     """A command per job, with an option for each of the job's own parameters."""
     for name, job in all_jobs().items():
@@ -170,8 +246,12 @@ def _reading(parameter: inspect.Parameter) -> dict:
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     result = args.job(spark, args.data_dir, **{name: vars(args)[name] for name in args.parameters})
-    if args.output:
-        publish_table(result, args.output)
+    _deliver(result, args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        publish_table(result, output)
     else:
         result.show()
 

@@ -30,7 +30,8 @@ _MARK = "\ufdd0\ufdef"
 _FRACTION = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+[,}\]])"
 _MAY_HAVE_FRACTION = r"[:,\[]\s*-?[0-9]+[.eE]"
 _UP_TO_FRACTION = (
-    rf'(?s)\G((?:[^":,\[]++|"(?:[^"\\]++|\\.)*+"|[:,\[](?!\s*+{_FRACTION}))*+[:,\[]\s*+)({_FRACTION})'
+    rf'(?s)\G((?:[^":,\[]++|"(?:[^"\\]++|\\.)*+"|[:,\[](?!\s*+{_FRACTION}))*+'
+    rf"[:,\[]\s*+)({_FRACTION})"
 )
 _MARKED = text_literal(f'"{_MARK}([-+.0-9eE]+){_MARK}"|\\A{_MARK}([-+.0-9eE]+){_MARK}\\z')
 
@@ -135,7 +136,7 @@ def _number_parts(field: Field) -> str:
 
 
 def _whole_number(field: Field) -> str:
-    """The field's text as a number of its type, or null. Digits are cut off as text, never rounded."""
+    """The field's text as a number of its type, or null. Digits are cut off, never rounded."""
     text, parts = field.column, f"{field.column}_parts"
     digits = f"ltrim('0', {parts}[1])"
     places = f"length({digits}) - length({parts}[2]) + coalesce(try_cast({parts}[3] AS double), 0)"

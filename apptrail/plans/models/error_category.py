@@ -33,7 +33,9 @@ def predict_categories(errors: DataFrame) -> DataFrame:
         F.expr(f"count_if({right} <=> error_major AND NOT {wrong} <=> error_major)")
         for right, wrong in (("by_word", "by_exception"), ("by_exception", "by_word"))
     )
-    trusted = tried.groupBy("exception").agg((wins - losses > 2 * F.sqrt(wins + losses)).alias("trust"))
+    trusted = tried.groupBy("exception").agg(
+        (wins - losses > 2 * F.sqrt(wins + losses)).alias("trust")
+    )
     overall = commonest(training.withColumn("all", F.lit(0)), ["all"], "error_major").first()
     guesses = F.when(F.col("trust"), F.col("by_word")), "by_exception", "by_word"
     fallback = F.lit(overall and overall.error_major).cast("string")
@@ -47,17 +49,19 @@ def predict_categories(errors: DataFrame) -> DataFrame:
 def _with_guesses(training: DataFrame, errors: DataFrame) -> DataFrame:
     """Add ``by_exception`` and ``by_word``; either is null if training has nothing on the error."""
     usual = commonest(training, ["exception"], "error_major").toDF("exception", "by_exception")
-    counts = training.select("error_major", F.explode("words").alias("word")).groupBy("word", "error_major")
-    rules = counts.count().groupBy("word").agg(
-        F.expr(f"struct(max(count) / (sum(count) + {_DOUBT}), max(struct(count, error_major)) AS best) AS rule")
-    )
+    counts = training.select(
+        "error_major", F.explode("words").alias("word")
+    ).groupBy("word", "error_major")
+    purity = F.max("count") / (F.sum("count") + _DOUBT)
+    rule = F.struct(purity, F.max(F.struct("count", "error_major")).alias("best"))
+    rules = counts.count().groupBy("word").agg(rule.alias("rule"))
     telling = errors.select("log_id", F.explode("words").alias("word")).join(rules, "word")
     telling = telling.groupBy("log_id").agg(F.max("rule")["best"]["error_major"].alias("by_word"))
     return errors.drop("words").join(telling, "log_id", "left").join(usual, "exception", "left")
 
 
 def _examples(errors: DataFrame) -> DataFrame:
-    """Each error once, with its ``exception``, its hashed ``words`` and whether it ``is_training``."""
+    """Each error once, with its ``exception``, its hashed ``words`` and ``is_training``."""
     is_past = received_before(first_held_out_day(errors, TEST_DAYS))
     detail = F.expr("coalesce(error_detail, '')")
     words = F.array_distinct(F.regexp_extract_all(detail, F.lit(_WORD), 0))
@@ -66,7 +70,9 @@ def _examples(errors: DataFrame) -> DataFrame:
         "exception": F.xxhash64(F.substring_index(detail, ":", 1)),
         "words": F.transform(words, lambda word: F.xxhash64(word)),
     }
-    return staged(loaded_once(errors.withColumns(descriptions), "error_major", *descriptions), "traces")
+    return staged(
+        loaded_once(errors.withColumns(descriptions), "error_major", *descriptions), "traces"
+    )
 
 
 def error_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,9 @@ def weekly_forecast(startups: DataFrame) -> DataFrame:
         .join(factors, "days_ahead", "left")
         .fillna(0, ["usual", "last", "factor"])
         .withColumns({"own": F.expr(_EXPECTED), "pooled": F.expr("volume * factor")})
-        .selectExpr("city", f"{cutoff}L + days_ahead AS day", f"pooled + {trust} * (own - pooled) AS mean")
+        .selectExpr(
+            "city", f"{cutoff}L + days_ahead AS day", f"pooled + {trust} * (own - pooled) AS mean"
+        )
     )
     return means.join(counts, ["city", "day"], "left").select(
         "city",

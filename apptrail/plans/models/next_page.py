@@ -54,7 +54,7 @@ def _family_moves(visits: DataFrame) -> DataFrame:
 
 
 def _page_guesses(moves: DataFrame) -> DataFrame:
-    """Each page's guess under every ``weight``: a next page of its own or its family's favourite."""
+    """Each page's guess under every ``weight``: its own next page or its family's favourite."""
     habits = with_share(_moves_by(moves, _APP_FAMILY), _APP_FAMILY, "n_moves").drop("n_moves")
     pages = moves.select(*APP_PAGE, "family").distinct()
     favourites = pages.join(_likeliest(habits, _APP_FAMILY, "share"), list(_APP_FAMILY))

@@ -117,6 +117,9 @@ TABLE_SCHEMAS = {
         "row_key string, col_family string, qualifier string, cell_value binary, "
         "written_at timestamp"
     ),
+    "user_reviews": (
+        "review_id bigint, user_id string, reviewed_at timestamp, verdict string, held_out boolean"
+    ),
     "archive_lines": "bucket_path string, line string",
     "startup_logs": f"log_id bigint, received_at timestamp, {STARTUP.schema}",
     "page_visit_logs": f"log_id bigint, received_at timestamp, {PAGE_VISIT.schema}",

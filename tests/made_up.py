@@ -17,6 +17,7 @@ from apptrail.schemas import TABLE_SCHEMAS
 NEW_YEAR_MS = 1_704_067_200_000
 
 _ARROW_TYPES = {
+    "boolean": pa.bool_(),
     "string": pa.string(),
     "bigint": pa.int64(),
     "int": pa.int32(),

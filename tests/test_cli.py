@@ -46,3 +46,21 @@ def test_a_jobs_parameters_become_options(spark, tmp_path):
     output = str(tmp_path / "out")
     cli.main(["run", "keyword_line_filter", data_dir, "--output", output, "--keywords", "pi", "po"])
     assert bag(spark.read.parquet(output).select("line")) == bag([("ping",), ("pong",)])
+
+
+def test_a_rate_becomes_a_batch_limit(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", log_messages=messages_of([startup_line()] * 32))
+    stream(
+        "counter", data_dir, tmp_path, "--rate", "4", "--partitions", "1", "--trigger-seconds", "4"
+    )
+    assert Store(spark, str(tmp_path / "store")).latest_commit().path.endswith("002")
+
+
+def test_archive_commands_work_on_what_the_archiver_wrote(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", log_messages=messages_of([startup_line()]))
+    root, output = str(tmp_path / "archive"), str(tmp_path / "out")
+    stream("archiver", data_dir, tmp_path, "--archive", root)
+    cli.main(["archive", "replay", root, "--output", output])
+    assert bag(spark.read.parquet(output)) == bag([("2024-01-01", "Elm", 1)])
+    cli.main(["archive", "compact", root, "--into", str(tmp_path / "compacted")])
+    assert spark.read.parquet(str(tmp_path / "compacted")).count() == 1

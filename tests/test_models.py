@@ -99,31 +99,51 @@ LATER = {"received_at": at(NEW_YEAR_MS + 30 * DAY_MS)}
 
 
 def test_any_number_of_categories_is_told_apart_by_the_digits_of_the_exception(spark, tmp_path):
-    seen = [{"error_major": f"kind {n}", "error_detail": f"HTTP {n}: failed"} for n in range(400, 600)]
-    data_dir = write_tables(tmp_path, error_logs=history_of(seen * 3 + [row | LATER for row in seen]))
+    seen = [
+        {"error_major": f"kind {n}", "error_detail": f"HTTP {n}: failed"} for n in range(400, 600)
+    ]
+    data_dir = write_tables(
+        tmp_path, error_logs=history_of(seen * 3 + [row | LATER for row in seen])
+    )
     predictions = error_category_prediction(spark, data_dir).drop("log_id")
     assert bag(predictions) == bag((row["error_major"],) * 2 for row in seen)
 
 
 def test_words_overrule_an_exception_that_says_too_little(spark, tmp_path):
-    seen = [{"error_major": name, "error_detail": f"Failure: at {name}.run"} for name in ("db", "ui")]
-    data_dir = write_tables(tmp_path, error_logs=history_of(seen * 100 + [row | LATER for row in seen]))
-    assert bag(error_category_prediction(spark, data_dir).drop("log_id")) == bag([("db",) * 2, ("ui",) * 2])
+    seen = [
+        {"error_major": name, "error_detail": f"Failure: at {name}.run"} for name in ("db", "ui")
+    ]
+    data_dir = write_tables(
+        tmp_path, error_logs=history_of(seen * 100 + [row | LATER for row in seen])
+    )
+    assert bag(
+        error_category_prediction(spark, data_dir).drop("log_id")
+    ) == bag([("db",) * 2, ("ui",) * 2])
 
 
 def test_a_family_does_not_overrule_unanimous_pages(spark, tmp_path):
     moves = [
-        {"app_id": "a", "current_page": f"article/{n}", "next_page": f"article/{n + 1}" if n % 3 else "home"}
+        {
+            "app_id": "a",
+            "current_page": f"article/{n}",
+            "next_page": f"article/{n + 1}" if n % 3 else "home",
+        }
         for n in range(300)
     ]
-    data_dir = write_tables(tmp_path, page_visit_logs=history_of(moves * 5 + [m | LATER for m in moves]))
+    data_dir = write_tables(
+        tmp_path, page_visit_logs=history_of(moves * 5 + [m | LATER for m in moves])
+    )
     assert next_page_prediction(spark, data_dir).where("predicted_page = next_page").count() == 300
 
 
 def test_cities_keep_their_own_weekly_rhythms(spark, tmp_path):
     rng, start = np.random.default_rng(0), NEW_YEAR_MS + HOUR_MS
     rows = [
-        {"city": city, "start_time_ms": start + day * DAY_MS, "received_at": at(start + day * DAY_MS)}
+        {
+            "city": city,
+            "start_time_ms": start + day * DAY_MS,
+            "received_at": at(start + day * DAY_MS),
+        }
         for day in range(35)
         for city, is_busy in (("Office", day % 7 < 5), ("Beach", day % 7 >= 5))
         for _ in range(rng.poisson(200 if is_busy else 80))
@@ -131,12 +151,16 @@ def test_cities_keep_their_own_weekly_rhythms(spark, tmp_path):
     data_dir = write_tables(tmp_path, startup_logs=history_of(rows, user_id="u", app_id="a"))
     on = ["city", "day", "actual_count"]
     days = merged(city_count_forecast(spark, data_dir), held_out.city_days(data_dir), on)
-    assert (days.forecast - days.actual_count).abs().sum() <= (days.baseline - days.actual_count).abs().sum()
+    assert (days.forecast - days.actual_count).abs().sum() <= (
+        days.baseline - days.actual_count
+    ).abs().sum()
 
 
 def test_a_city_is_forecast_from_history_of_any_age(spark, tmp_path):
     old = [{"city": "Elm", "start_time_ms": NEW_YEAR_MS - 140 * DAY_MS}] * 300
-    data_dir = write_tables(tmp_path, startup_logs=history_of([*old, LATER], user_id="u", app_id="a"))
+    data_dir = write_tables(
+        tmp_path, startup_logs=history_of([*old, LATER], user_id="u", app_id="a")
+    )
     assert city_count_forecast(spark, data_dir).where("forecast > 0").count() == 1
 
 

@@ -197,6 +197,8 @@ def test_numbers_are_decoded_as_written(spark):
         '{"startTimeInMs":0.00012E+0006,"appVersion":"\\",1.0,"}': ('",1.0,', 120),
         '{"startTimeInMs":0e99999999999}': (None, 0),
     }
-    rejected = ['{"startTimeInMs":1e19}', '{"startTimeInMs":1e99999999999}', '{"city":1.}', '{"city":01.5}']
+    rejected = [
+        '{"startTimeInMs":1e19}', '{"startTimeInMs":1e99999999999}', '{"city":1.}', '{"city":01.5}'
+    ]
     decoded = records.decode(lines_of(spark, [*cases, *rejected]), kind)
     assert {row.line: (row.app_version, row.start_time_ms) for row in decoded.collect()} == cases

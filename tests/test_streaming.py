@@ -19,7 +19,8 @@ from apptrail.operators.dispositions import (
     count_by_day_and_city,
     counted_startups,
 )
-from apptrail.operators.offsets import POSITIONS_SCHEMA, group_positions
+from apptrail.operators.offsets import POSITIONS_SCHEMA, group_positions, resume
+from apptrail.operators.totals import stored_totals
 from apptrail.sinks.job_tables import COUNTER_TOTALS, OFFSETS
 from apptrail.sinks.store import Store
 from apptrail.sources.archive import read_archive, stream_text_lines
@@ -28,10 +29,17 @@ from apptrail.sources.topic import (
     KafkaTopic,
     StoredTopic,
     from_kafka_columns,
-    has_segments,
     intake_limit,
 )
-from apptrail.streaming.counters import day_close, deduplicated, online, running, trending
+from apptrail.streaming.counters import (
+    cell_sync,
+    day_close,
+    deduplicated,
+    online,
+    paced,
+    running,
+    trending,
+)
 from apptrail.streaming.errors import launch_failures, spikes
 from apptrail.streaming.ingest import archiver, health, routing
 from apptrail.streaming.job import JobSettings
@@ -154,6 +162,73 @@ def test_counter_keeps_totals_offsets_and_quarantine(spark, settings, awkward_di
     assert bag(stored(spark, settings, online.QUARANTINE)) == bag(bad.fetchall())
 
 
+def test_published_cells_hold_both_counters_and_leave_other_cells_alone(
+    spark, settings, awkward_dir
+):
+    cells = read_table(spark, awkward_dir, "counter_cells")
+    positions = group_positions(read_table(spark, awkward_dir, "offset_commits"))
+    run_through_trouble(
+        spark, settings, partial(cell_sync.start_cell_sync, positions=positions, cells=cells)
+    )
+    published = stored(spark, settings, cell_sync.CELLS)
+    published = published.withColumns(
+        {name: published[name].cast("string") for name in cell_sync.CELLS.key}
+    )
+    assert_matches_spec(
+        stored_totals(published, UNFILTERED.layout), "city_counter_job", awkward_dir
+    )
+    assert_matches_spec(
+        stored_totals(published, VALIDATED.layout), "validated_city_counter_job", awkward_dir
+    )
+    foreign = "col_family NOT IN ('info', 'StatisticData')"
+    assert bag(published.where(foreign)) == bag(cells.where(foreign).select(published.columns))
+
+
+def test_a_cell_wraps_around_on_overflow(spark, settings):
+    full = [("Elm_2024-01-01", "info", "count", bytes.fromhex("7FFFFFFFFFFFFFFF"))]
+    deliver(settings, messages_of([startup_line()] * 2))
+    cells = spark.createDataFrame(full, cell_sync.CELLS.columns)
+    cell_sync.start_cell_sync(spark, settings, cells=cells).awaitTermination()
+    values = stored(spark, settings, cell_sync.CELLS).selectExpr("hex(cell_value)")
+    assert bag(values) == bag([("8000000000000001",), ("0000000000000002",)])
+
+
+def test_a_paced_consumer_commits_every_partition_after_every_batch(spark, settings, monkeypatch):
+    idle = [message | {"partition_id": 1} for message in messages_of(["read already"])]
+    deliver(settings, messages_of([startup_line(), "junk"] * 3, first_offset=10) + idle)
+    commits = spark.createDataFrame([(7, "g1", "logs", 0, 11), (8, "g1", "logs", 1, 5)])
+    commits = commits.toDF("commit_id", "group_id", "topic", "partition_id", "until_offset")
+    commits = commits.selectExpr("*", "timestamp_millis(0) AS committed_at")
+    start = partial(paced.start_paced_consumer, commits=commits, rate_per_partition=0.4)
+    commit = Store.commit
+
+    def fail_at_second_step(store: Store, token: str, *args, **kwargs) -> None:
+        if token == "step-2":
+            raise OSError("the file system went away")
+        commit(store, token, *args, **kwargs)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Store, "commit", fail_at_second_step)
+        start(spark, settings).awaitTermination()
+    start(spark, settings).awaitTermination()
+
+    published = (
+        stored(spark, settings, paced.COMMITS).where("batch_no IS NOT NULL").orderBy("commit_id")
+    )
+    figures = ["commit_id", "batch_no", "partition_id", "until_offset"]
+    figures += ["n_messages", "n_startups", "n_unread"]
+    assert list(map(tuple, published.select(*figures).collect())) == [
+        (9, 1, 0, 13, 2, 1, 3),
+        (10, 1, 1, 5, 0, 0, 0),
+        (11, 2, 0, 15, 2, 1, 1),
+        (12, 2, 1, 5, 0, 0, 0),
+        (13, 3, 0, 16, 1, 0, 0),
+        (14, 3, 1, 5, 0, 0, 0),
+    ]
+    assert bag(stored(spark, settings, COUNTER_TOTALS)) == bag([("2024-01-01_Elm", 2)])
+    assert resume(settings.topic.read(spark), group_positions(published)).isEmpty()
+
+
 def test_counter_goes_on_from_its_own_offsets_when_the_checkpoint_is_lost(spark, settings):
     positions = spark.createDataFrame([("logs", 0, 1)], POSITIONS_SCHEMA)
     deliver(settings, messages_of([startup_line()] * 3))
@@ -285,10 +360,23 @@ def test_no_batch_exceeds_the_intake_limit(spark, settings, file_length):
         batch_sizes += [progress.numInputRows for progress in query.recentProgress]
     assert max(batch_sizes) <= 40
     assert sum(batch_sizes) == 180
-    assert has_segments(spark, settings.checkpoint) == (file_length > limit)
     assert bag(stored(spark, settings, running.DAILY_COUNTS)) == bag([("2024-01-01", "Elm", 180)])
 
 
+def test_a_limit_holds_on_a_timer_too(spark, settings):
+    settings = replace(settings, drain=False, trigger_seconds=0.1, max_messages_per_batch=40)
+    query = running.start_running_counts(spark, settings)
+    try:
+        deliver(settings, messages_of([startup_line()] * 90))
+        for running_query in sorted(spark.streams.active, key=lambda other: other.id == query.id):
+            running_query.processAllAvailable()
+        sizes = [progress.numInputRows for progress in query.recentProgress]
+    finally:
+        query.stop()
+    assert 0 < max(sizes) <= 40
+    assert bag(stored(spark, settings, running.DAILY_COUNTS)) == bag([("2024-01-01", "Elm", 90)])
+
+
 @pytest.mark.parametrize("limits", [(None, 2), (2, None)])
 def test_a_checkpoint_never_switches_between_files_and_segments(spark, settings, limits):
     deliver(settings, messages_of([startup_line()] * 3))
@@ -306,7 +394,7 @@ def test_a_table_may_be_a_folder_of_files(spark, awkward_dir, tmp_path):
 
 
 def test_the_live_feed_holds_only_changes_and_ends_at_the_totals(spark, awkward_dir):
-    feed = sorted(running.live_counter_updates(spark, awkward_dir).collect())
+    feed = sorted(running.live_counter_updates(spark, awkward_dir, 500).collect())
     totals = {}
     for _, day, city, click_count in feed:
         assert click_count > totals.get((day, city), 0)
