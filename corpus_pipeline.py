@@ -20,7 +20,7 @@ from apptrail.llm.seed_extend import remove_repeated_passages
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects: junk, toxic texts, and null texts or others without words."""
+    """Drop what the classifier rejects: junk, toxic texts, and texts without words or null."""
     return _without(docs, quality_scores(docs, labelled_faults(spark, sf_dir)).where("NOT keep"))
 
 
@@ -30,18 +30,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that occurred earlier, and drop the documents that consisted of nothing else.
+    """Cut the passages that occurred earlier, and drop documents that had nothing else.
 
-    ``n_chars`` follows the cut text. Documents without such passages, null texts too, are unchanged.
+    ``n_chars`` follows the cut text. Documents without such passages, null texts too, are
+    unchanged.
     """
     cut = remove_repeated_passages(docs).where("size(spans) > 0")
     cut = stored(cut.select("doc_id", F.col("text").alias("cut")), "cut-texts")
-    rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row")).join(cut, "doc_id", "left")
+    rows = one_row_per_id(docs).select(
+        "doc_id", F.struct("*").alias("row")
+    ).join(cut, "doc_id", "left")
     row = F.col("row").withField("text", F.col("cut"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("cut").cast(docs.schema["n_chars"].dataType))
     kept = rows.where("cut IS NULL OR cut != ''")
-    return kept.select(F.when(F.isnull("cut"), F.col("row")).otherwise(row).alias("row")).select("row.*")
+    return kept.select(
+        F.when(F.isnull("cut"), F.col("row")).otherwise(row).alias("row")
+    ).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,4 +81,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The ids are stored first, so Spark knows their size and moves the texts only if it must."""
     ids = stored(unwanted.select("doc_id").distinct(), "dropped-ids")
-    return one_row_per_id(docs).join(ids, "doc_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))
+    return one_row_per_id(docs).join(ids, "doc_id", "left_anti").select(
+        *(f"`{c}`" for c in docs.columns)
+    )
