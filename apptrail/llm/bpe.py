@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import base64
 import os
+import struct
 from collections.abc import Iterator, Mapping
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -25,7 +27,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # The vocabulary is broadcast; the largest public ones take a few megabytes.
 MAX_RANK_FILE_BYTES = 64 << 20
 # Each worker remembers the ids of this many short pieces.
-CACHED_PIECES = 500_000
+CACHED_PIECES = 700_000
 CACHED_PIECE_CHARS = 40
 
 _NO_PAIR = 1 << 62
@@ -49,35 +51,33 @@ def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """
     if piece in ranks:
         return [ranks[piece]]
-    size = len(piece)
-    bits = size.bit_length()
+    size, rank_of = len(piece), ranks.get
+    bits = (size - 1).bit_length()
     leaves = 1 << bits
     following, preceding = list(range(1, size + 2)), list(range(-1, size))
+    tree = [_NO_PAIR] * (2 * leaves)
 
-    def pair_at(start: int) -> int:
-        middle = following[start]
-        rank = ranks.get(piece[start : following[middle]]) if middle < size else None
-        return _NO_PAIR if rank is None else rank << bits | start
-
-    def update(start: int, value: int) -> None:
-        node = leaves + start
+    def update(start: int, end: int | None) -> None:
+        """Set a leaf to the pair that ends at ``end``, and repair the minima above it."""
+        rank = rank_of(piece[start:end]) if end and end <= size else None
+        node, value = leaves + start, _NO_PAIR if rank is None else rank << bits | start
         while node and tree[node] != value:
             tree[node] = value
-            value = min(value, tree[node ^ 1])
+            if tree[node ^ 1] < value:
+                value = tree[node ^ 1]
             node >>= 1
 
-    tree = [_NO_PAIR] * leaves + [pair_at(i) for i in range(size)] + [_NO_PAIR] * (leaves - size)
-    for node in range(leaves - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
+    for start in range(size - 1):
+        update(start, start + 2)
     while tree[1] != _NO_PAIR:
         start = tree[1] & (leaves - 1)
         absorbed = following[start]
-        following[start] = following[absorbed]
-        preceding[following[start]] = start
-        update(absorbed, _NO_PAIR)
-        update(start, pair_at(start))
+        end = following[start] = following[absorbed]
+        preceding[end] = start
+        update(absorbed, None)
+        update(start, following[end])
         if start:
-            update(preceding[start], pair_at(preceding[start]))
+            update(preceding[start], end)
     ids, start = [], 0
     while start < size:
         ids.append(ranks[piece[start : following[start]]])
@@ -92,10 +92,13 @@ class _PackedIds(dict):
         self.ranks = ranks
 
     def __missing__(self, piece: str) -> bytes:
-        packed = np.array(merge_piece(piece.encode(), self.ranks), "<u4").tobytes()
+        ids = merge_piece(piece.encode(), self.ranks)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(piece) <= CACHED_PIECE_CHARS:
             if len(self) >= CACHED_PIECES:
-                self.clear()
+                # Frequent pieces were met early, so the latest arrivals make room.
+                for _ in range(CACHED_PIECES // 8):
+                    self.popitem()
             self[piece] = packed
         return packed
 
@@ -121,8 +124,10 @@ class ByteBpe:
 
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            ids_of = shared.value.setdefault("merged", _PackedIds(shared.value["ranks"])).__getitem__
-            split = regex.compile(pattern).findall
+            ids_of = (
+                shared.value.setdefault("merged", _PackedIds(shared.value["ranks"])).__getitem__
+            )
+            split = partial(regex.compile(pattern).findall, concurrent=False)
             for texts in batches:
                 packed = [b"".join(map(ids_of, split(text.as_py()))) for text in texts]
                 ends = np.cumsum([0, *map(len, packed)]) // 4
@@ -131,7 +136,7 @@ class ByteBpe:
         return encode(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
     def decode(self, ids: Column) -> Column:
-        """The bytes of a list of ids. A null list is empty; an id outside the vocabulary gives null."""
+        """The bytes of a list of ids. A null list is empty, and an unknown id gives null."""
         shared = self._shared
 
         @F.arrow_udf("binary")
