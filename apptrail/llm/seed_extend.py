@@ -88,7 +88,8 @@ def _with_earliest(rows: DataFrame, seed: str, *carried: str) -> DataFrame:
         F.min(F.struct("doc_id", "start", *carried)).alias("earliest"),
         F.count("*").alias("occurrences"),
     )
-    joined = rows.join(firsts.where("occurrences > 1"), seed)
+    # Stored, the earliest ones are shuffled for the join, so that Spark can split a hot seed.
+    joined = rows.join(stored(firsts.where("occurrences > 1"), "earliest"), seed)
     return joined.where("doc_id != earliest.doc_id OR start != earliest.start")
 
 
