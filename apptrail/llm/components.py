@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apptrail.llm.corpus import stored
+from apptrail.llm.corpus import splittable, stored
 
 
 def component_labels(links: DataFrame) -> DataFrame:
@@ -27,13 +27,13 @@ def component_labels(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the greater neighbours of every node to the least of it and its neighbours."""
     least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return edges.join(least, "low", "left").selectExpr("high", "coalesce(least, low) AS low")
+    return edges.join(splittable(least), "low", "left").selectExpr("high", "coalesce(least, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its lesser neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    moved = edges.join(least, "high")
+    moved = edges.join(splittable(least), "high")
     return moved.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
 
 

@@ -26,6 +26,15 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         return staged(rows, purpose)
 
 
+def splittable(totals: DataFrame) -> DataFrame:
+    """An aggregate that is joined back to its rows, prepared so that Spark can split a hot key.
+
+    Adaptive execution splits a skewed join only if both sides were shuffled for it. This moves no
+    row, but makes the planner forget that the aggregate is partitioned by the key already.
+    """
+    return totals.coalesce(1 << 30)
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Leave out rows without a ``doc_id``; of rows that share one, keep that of the greatest text.
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from apptrail.llm.batches import flat_map
 from apptrail.llm.block_max_wand import InvertedIndex, build_index, promising, search
-from apptrail.llm.corpus import ceil_div, documents, stored
+from apptrail.llm.corpus import ceil_div, documents, splittable, stored
 from apptrail.llm.hashing import distinct, span_hashes, word_hashes
 
 TERM_WORDS = 2
@@ -142,7 +142,8 @@ def _with_weights(items: DataFrame, n_items: int, mean_length: float) -> DataFra
     idf = F.log1p((n_items - F.col("count") + 0.5) / (F.col("count") + 0.5))
     damping = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / mean_length)
     bm25 = idf * F.col("tf") * (BM25_K1 + 1) / (F.col("tf") + damping)
-    scored = postings.join(postings.groupBy("term").count(), "term").withColumn("bm25", bm25)
+    frequencies = splittable(postings.groupBy("term").count())
+    scored = postings.join(frequencies, "term").withColumn("bm25", bm25)
     weight = F.col("bm25") / F.sum("bm25").over(Window.partitionBy("key"))
     lists = scored.select("key", F.struct("term", weight.alias("weight")).alias("posting"))
     lists = lists.groupBy("key").agg(F.collect_list("posting").alias("postings"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from apptrail.llm.batches import flat_map
 from apptrail.llm.components import component_labels
-from apptrail.llm.corpus import documents, stored
+from apptrail.llm.corpus import documents, splittable, stored
 from apptrail.llm.frequencies import map_with_counts
 from apptrail.llm.shingle_sets import ORDERED_SET, ordered_set, shingles, verified
 
@@ -123,7 +123,7 @@ class _Join:
         tokens = entries.groupBy("token").agg(
             F.min(entry).dropFields("depth").alias("centre"), F.count("*").alias("sets")
         )
-        return entries.join(tokens.where("sets > 1"), "token")
+        return entries.join(splittable(tokens.where("sets > 1")), "token")
 
     def across_labels(self, probes: DataFrame, entries: DataFrame) -> DataFrame:
         """Candidate pairs of a probe and an entry that share a prefix token but not their label."""

@@ -13,7 +13,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apptrail.llm.corpus import stored
+from apptrail.llm.corpus import splittable, stored
 from apptrail.llm.segmentation import MAX_WORD_CHARS, segment_names
 
 # Words that mark gambling, adult, drug, advertising and spam sites, to label a first training set.
@@ -88,7 +88,7 @@ def filter_urls(
         chance.alias("block_probability"),
         F.coalesce("host_words", F.array().cast("array<string>")).alias("host_words"),
     )
-    return pages.join(judged, ["host", "path"])
+    return pages.join(splittable(judged), ["host", "path"])
 
 
 def _letter_runs(text: Column) -> Column:
@@ -111,7 +111,7 @@ def _naive_bayes(tokens: DataFrame, examples: DataFrame) -> DataFrame:
     Each host weighs the same in the fit, so one with a third of all pages does not drown the rest.
     """
     per_host = examples.groupBy("host").agg((1 / F.count("*")).alias("weight"))
-    examples = stored(examples.join(per_host, "host"), "url-examples")
+    examples = stored(examples.join(splittable(per_host), "host"), "url-examples")
     by_class = [
         F.coalesce(F.sum(F.when(F.col("blocked") == blocked, F.col("weight"))), F.lit(0.0)).alias(name)
         for name, blocked in (("bad", True), ("good", False))
