@@ -26,6 +26,7 @@ TOLERANCE = 1e-4
 
 # A step passes on this much and holds the rest back, so that nothing circles for ever in step.
 _PACE = 0.85
+_NEGLIGIBLE = 1e-280
 _NODE = ["graph", "node"]
 
 
@@ -47,33 +48,35 @@ def total_inflow(nodes: DataFrame, edges: DataFrame, hub_edges: int = HUB_EDGES)
     )
     while True:
         for _ in range(STEPS_PER_ROUND):
-            state = _arriving(state, edges).agg(
-                F.max("target_salts").alias("salts"),
-                F.expr("sum(gain * weight) AS gain"),
-                *(
-                    F.expr(f"max({kept}) FILTER (WHERE source = target) AS {name}")
-                    for name, kept in (
-                        ("last", "gain"), ("earlier", "earlier + gain"), ("value", "value")
-                    )
-                ),
-            )
-        # The gain shrinks by ``rate`` a step, so all gains from this one on add up to ``steps``
-        # times it.
-        state = (
-            state.withColumn(
-                "rate", F.expr("if(gain < 1e-280, 0, coalesce(try_divide(gain, last), 1))")
-            )
-            .withColumn("steps", F.expr("if(rate < 1, 1 / (1 - rate), double('inf'))"))
-            .withColumns({"was": F.col("value"), "value": F.expr("earlier + gain * steps")})
-        )
-        state = staged(state, "inflow")
+            state = _passed_on(state, edges)
+        state = staged(_extrapolated(state), "inflow")
         if _is_settled(state):
             return state.select(*_NODE, "value")
 
 
+def _passed_on(state: DataFrame, edges: DataFrame) -> DataFrame:
+    """One step. A node's past travels along the edge by which it holds some of its gain back."""
+    past = {"last": "gain", "earlier": "earlier + gain", "value": "value"}
+    return _arriving(state, edges).agg(
+        F.max("target_salts").alias("salts"),
+        F.expr("sum(gain * weight) AS gain"),
+        *(F.expr(f"max({sql}) FILTER (WHERE source = target) AS {n}") for n, sql in past.items()),
+    )
+
+
+def _extrapolated(state: DataFrame) -> DataFrame:
+    """Gains shrink by ``rate`` a step, so all from this one on add up to ``steps`` times it."""
+    rate = f"if(gain < {_NEGLIGIBLE}, 0, coalesce(try_divide(gain, last), 1))"
+    return (
+        state.withColumn("rate", F.expr(rate))
+        .withColumn("steps", F.expr("if(rate < 1, 1 / (1 - rate), double('inf'))"))
+        .withColumns({"was": F.col("value"), "value": F.expr("earlier + gain * steps")})
+    )
+
+
 def _is_settled(state: DataFrame) -> bool:
     """No value moved in the last round, nor could it if all gains lasted as long as the longest."""
-    graphs = state.where("gain >= 1e-280").groupBy("graph")
+    graphs = state.where(f"gain >= {_NEGLIGIBLE}").groupBy("graph")
     graphs = graphs.agg(
         F.max("steps").alias("longest"),
         F.expr(f"min(steps + {TOLERANCE} * value / gain) AS allowed"),
