@@ -17,7 +17,7 @@ _SLACK = 1e-9
 
 
 class InvertedIndex(NamedTuple):
-    """Postings and block maxima of the sorted ``terms``; term ``t`` owns ``starts[t]:starts[t + 1]``."""
+    """Postings and block maxima of sorted ``terms``; ``t`` owns ``starts[t]:starts[t + 1]``."""
 
     terms: np.ndarray
     term_max: np.ndarray
@@ -29,12 +29,16 @@ class InvertedIndex(NamedTuple):
     block_max: np.ndarray
 
 
-def build_index(terms: Sequence[Sequence[int]], weights: Sequence[Sequence[float]]) -> InvertedIndex:
+def build_index(
+    terms: Sequence[Sequence[int]], weights: Sequence[Sequence[float]]
+) -> InvertedIndex:
     """Invert the distinct terms and their weights of items, which are numbered as they come."""
     items = np.repeat(np.arange(len(terms)), [len(listed) for listed in terms])
     flat_terms = np.concatenate(terms).astype(np.int64)
     order = np.lexsort((items, flat_terms))
-    flat_terms, items, flat_weights = flat_terms[order], items[order], np.concatenate(weights)[order]
+    flat_terms, items, flat_weights = (
+        flat_terms[order], items[order], np.concatenate(weights)[order]
+    )
     starts = run_starts(flat_terms)
     cuts = np.union1d(starts, run_starts(items // BLOCK_ITEMS))
     return InvertedIndex(
@@ -49,7 +53,9 @@ def build_index(terms: Sequence[Sequence[int]], weights: Sequence[Sequence[float
     )
 
 
-def promising(index: InvertedIndex, queries: np.ndarray, terms: np.ndarray, threshold: float) -> list:
+def promising(
+    index: InvertedIndex, queries: np.ndarray, terms: np.ndarray, threshold: float
+) -> list:
     """Of many queries, given as pairs of query and term number, those that may have a result.
 
     These are the two tests of ``search``, made for all queries at once: the terms' maxima must add

@@ -37,7 +37,11 @@ def format_chats(turns: DataFrame) -> DataFrame:
     rendered = F.transform(
         "turns",
         lambda turn: F.concat(
-            F.lit(TURN_START), _defused(turn.role), F.lit("\n"), _defused(turn.text), F.lit(TURN_END)
+            F.lit(TURN_START),
+            _defused(turn.role),
+            F.lit("\n"),
+            _defused(turn.text),
+            F.lit(TURN_END),
         ),
     )
     text = F.concat(F.array_join(rendered, "\n"), F.lit("\n")).alias("text")
@@ -55,8 +59,12 @@ def _parts(turns: DataFrame) -> DataFrame:
     parts = known.groupBy("conv_id", F.expr(f"turn.number DIV {PART_TURNS} AS part")).agg(
         F.sort_array(F.collect_set("turn")).alias("turns")
     )
-    digests = F.expr("transform(turns, t -> unhex(sha2(concat(length(t.role), ':', t.role, t.text), 256)))")
-    return stored(parts.select("*", F.size("turns").alias("n_turns"), digests.alias("digests")), "chats")
+    digests = F.expr(
+        "transform(turns, t -> unhex(sha2(concat(length(t.role), ':', t.role, t.text), 256)))"
+    )
+    return stored(
+        parts.select("*", F.size("turns").alias("n_turns"), digests.alias("digests")), "chats"
+    )
 
 
 def _maximal(parts: DataFrame) -> DataFrame:
@@ -89,7 +97,9 @@ def _prefix_hashes(parts: DataFrame) -> DataFrame:
         .withColumns({h: F.xxhash64(F.lit(h), "position", "digest") for h in _HASH})
     )
     totals = steps.groupBy("conv_id", "part").agg(*(F.bit_xor(h).alias(h) for h in _HASH))
-    carried = (F.coalesce(F.bit_xor(h).over(earlier), F.lit(0)).alias(f"carried_{h}") for h in _HASH)
+    carried = (
+        F.coalesce(F.bit_xor(h).over(earlier), F.lit(0)).alias(f"carried_{h}") for h in _HASH
+    )
     so_far = Window.partitionBy("conv_id", "part").orderBy("position")
     return steps.join(totals.select("conv_id", "part", *carried), ["conv_id", "part"]).select(
         "conv_id",

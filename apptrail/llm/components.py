@@ -27,7 +27,9 @@ def component_labels(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the greater neighbours of every node to the least of it and its neighbours."""
     least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return edges.join(splittable(least), "low", "left").selectExpr("high", "coalesce(least, low) AS low")
+    return edges.join(splittable(least), "low", "left").selectExpr(
+        "high", "coalesce(least, low) AS low"
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

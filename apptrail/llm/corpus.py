@@ -46,7 +46,9 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     row = F.struct("*")
     preference = F.struct("text", F.xxhash64(F.to_json(row)))
     kept = docs.select(row.alias("row"), preference.alias("preference"))
-    return kept.groupBy("row.doc_id").agg(F.max_by("row", "preference").alias("row")).select("row.*")
+    return (
+        kept.groupBy("row.doc_id").agg(F.max_by("row", "preference").alias("row")).select("row.*")
+    )
 
 
 def documents(docs: DataFrame) -> DataFrame:

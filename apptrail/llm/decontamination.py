@@ -64,7 +64,9 @@ def items_from_texts(benchmark: DataFrame, answer_share: float = 0.25) -> DataFr
     cut = F.size(words) - F.floor(F.size(words) * answer_share).cast("int")
     question, answer = F.slice(words, 1, cut), F.slice(words, cut + 1, F.size(words))
     return benchmark.select(
-        "item_id", F.array_join(question, " ").alias("question"), F.array_join(answer, " ").alias("answer")
+        "item_id",
+        F.array_join(question, " ").alias("question"),
+        F.array_join(answer, " ").alias("answer"),
     )
 
 
@@ -77,7 +79,9 @@ def contamination(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRule
     """
     docs = documents(docs)
     found = _leaks(docs, items, rules).groupBy("doc_id")
-    found = found.agg(F.sort_array(F.collect_set("item_id")).alias("ids"), F.max("score").alias("best"))
+    found = found.agg(
+        F.sort_array(F.collect_set("item_id")).alias("ids"), F.max("score").alias("best")
+    )
     return docs.join(found, "doc_id", "left").select(
         "doc_id",
         F.col("ids").isNotNull().alias("contaminated"),
@@ -133,7 +137,9 @@ def _analysed(item_id: int, question: str, answer: str, min_words: int) -> Itera
     words = np.concatenate([asked, answered])
     if len(words) >= max(min_words, TERM_WORDS):
         terms = Counter(span_hashes(words, TERM_WORDS).view(np.int64).tolist())
-        yield item_id, asked.view(np.int64), answered.view(np.int64), len(words), list(terms.items())
+        yield item_id, asked.view(np.int64), answered.view(np.int64), len(words), list(
+            terms.items()
+        )
 
 
 def _with_weights(items: DataFrame, n_items: int, mean_length: float) -> DataFrame:
@@ -152,7 +158,9 @@ def _with_weights(items: DataFrame, n_items: int, mean_length: float) -> DataFra
     )
 
 
-def _scan(doc_id: int, text: bytes, shard: Broadcast, stride: int, rules: LeakRules) -> Iterator[tuple]:
+def _scan(
+    doc_id: int, text: bytes, shard: Broadcast, stride: int, rules: LeakRules
+) -> Iterator[tuple]:
     """Query the index with each passage of one document, and verify what comes back."""
     arrays, items = shard.value
     index = InvertedIndex(*arrays)

@@ -46,7 +46,8 @@ def deleted(lanes: Column, text: Column) -> Column:
 def combined(rows: DataFrame, lanes: str, *keys: str) -> DataFrame:
     """The fingerprint of all paragraphs of each group, such as a source, from those of its rows.
 
-    Lanes are summed before the shuffle, so a group may be of any size. Null fingerprints add nothing.
+    Lanes are summed before the shuffle, so a group may be of any size. Null fingerprints add
+    nothing.
     """
     sums = (F.sum(F.col(lanes)[lane].cast("decimal(20)")) for lane in range(LANES))
     totals = F.array(*(F.coalesce(total % MODULUS, F.lit(0)).cast("long") for total in sums))

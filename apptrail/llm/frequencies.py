@@ -78,7 +78,9 @@ def map_with_counts(
 
     block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).alias("block")
     blocks = docs.select("doc_id", "text", block).repartition("block").groupBy("block")
-    answers = blocks.applyInArrow(count_block, _PACKED).groupBy("bucket").applyInArrow(add_up, _PACKED)
+    answers = (
+        blocks.applyInArrow(count_block, _PACKED).groupBy("bucket").applyInArrow(add_up, _PACKED)
+    )
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(expand_block, schema)
 
 

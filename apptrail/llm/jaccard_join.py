@@ -93,7 +93,9 @@ class _Join:
             raise ValueError("the threshold must lie in (0, 1], and a shingle needs a word")
         self.threshold = Fraction(threshold).limit_denominator(1_000_000)
         describe = partial(ordered_set, width=width, threshold=self.threshold)
-        sets = map_with_counts(documents(docs), partial(shingles, width=width), describe, ORDERED_SET)
+        sets = map_with_counts(
+            documents(docs), partial(shingles, width=width), describe, ORDERED_SET
+        )
         sets = stored(sets, "shingle-sets")
         self.sets = sets.where("set_key IS NOT NULL")
 
@@ -117,7 +119,10 @@ class _Join:
         part, whole = self.threshold.as_integer_ratio()
         length = f"size - (size * {part} + {whole - 1}) DIV {whole} + 1"
         entries = sets.selectExpr(
-            "doc_id", "size", f"{length} - size(prefix) AS own", "posexplode(prefix) AS (index, token)"
+            "doc_id",
+            "size",
+            f"{length} - size(prefix) AS own",
+            "posexplode(prefix) AS (index, token)",
         ).selectExpr("token", "doc_id", "size", "own + index AS position")
         entry = F.struct(F.expr("position / size").alias("depth"), "doc_id", "size", "position")
         tokens = entries.groupBy("token").agg(
@@ -138,7 +143,9 @@ class _Join:
 
     def filtered(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs of ids among the entries ``a`` and ``b`` that may be similar."""
-        kept = pairs.where(F.expr("a.doc_id != b.doc_id") & self._lengths_fit() & self._positions_fit())
+        kept = pairs.where(
+            F.expr("a.doc_id != b.doc_id") & self._lengths_fit() & self._positions_fit()
+        )
         ids = "least(a.doc_id, b.doc_id) AS id_a", "greatest(a.doc_id, b.doc_id) AS id_b"
         return kept.selectExpr(*ids).distinct()
 
@@ -154,7 +161,9 @@ class _Join:
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         for end in ("a", "b"):
-            side = self.sets.selectExpr(f"doc_id AS id_{end}", f"size AS size_{end}", f"tokens AS {end}")
+            side = self.sets.selectExpr(
+                f"doc_id AS id_{end}", f"size AS size_{end}", f"tokens AS {end}"
+            )
             pairs = pairs.join(side, f"id_{end}")
         both = pairs.select("id_a", "size_a", "a", "id_b", "size_b", "b")
         check = partial(verified, threshold=self.threshold)

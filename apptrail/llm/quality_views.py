@@ -23,7 +23,9 @@ _BYTE_CLASSES = (
     "!?",
     "".join(sorted(set(string.punctuation) - set(_SENTENCE_MARKS + "!?"))),
 )
-_CLASS_OF_BYTE = np.array([[chr(byte) in members for byte in range(256)] for members in _BYTE_CLASSES])
+_CLASS_OF_BYTE = np.array(
+    [[chr(byte) in members for byte in range(256)] for members in _BYTE_CLASSES]
+)
 _WORDS_ONLY = bytes(b if b > 127 or bytes([b]).isalnum() else 32 for b in range(256)).lower()
 
 

@@ -74,12 +74,16 @@ def _repeats(docs: DataFrame, min_words: int) -> DataFrame:
     extend = partial(_extend, min_words=min_words)
     extended = stored(flat_map(pairs, extend, _EXTENDED), "extended-matches")
     matches = extended.where("unmatched IS NULL").drop("unmatched")
-    unmatched = extended.where("unmatched IS NOT NULL").select("doc_id", "start", "end", "unmatched")
+    unmatched = extended.where("unmatched IS NOT NULL").select(
+        "doc_id", "start", "end", "unmatched"
+    )
     late_matches = _with_earliest(unmatched, "unmatched").selectExpr(
         "doc_id", "start", "end", "earliest.doc_id AS source_id", "start - earliest.start AS shift"
     )
     repeats = chained(matches.unionByName(late_matches), "doc_id", "source_id", "shift")
-    return repeats.selectExpr("doc_id", "start", "end", "source_id", "start - shift AS source_start")
+    return repeats.selectExpr(
+        "doc_id", "start", "end", "source_id", "start - shift AS source_start"
+    )
 
 
 def _with_earliest(rows: DataFrame, seed: str, *carried: str) -> DataFrame:

@@ -47,7 +47,7 @@ def interleave(rows: DataFrame, n_shards: int, source: str = "source", seed: int
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a folder ``shard=N`` for each shard, whose files hold its slots in order of their names."""
+    """Write a folder ``shard=N`` per shard, whose files hold its slots in their names' order."""
     in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(path)
 

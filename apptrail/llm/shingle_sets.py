@@ -60,7 +60,7 @@ def verified(
 
 
 def overlap_bound(ours: np.ndarray, theirs: np.ndarray) -> int:
-    """The suffix filter: cut both sets at a few pivots; no part can share more than its smaller side."""
+    """The suffix filter: cut at a few pivots, no part can share more than its smaller side."""
     pivots = ours[np.arange(1, _SUFFIX_PIVOTS + 1) * len(ours) // (_SUFFIX_PIVOTS + 1)]
     parts = (np.diff(s.searchsorted(pivots), prepend=0, append=len(s)) for s in (ours, theirs))
     return int(np.minimum(*parts).sum())

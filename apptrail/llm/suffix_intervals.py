@@ -36,12 +36,14 @@ def suffix_array(texts: Sequence[bytes], copies: Sequence[int], min_length: int)
     return SuffixArray(
         places=[(number, offset) for _, number, offset in entries],
         common=[_common_prefix(a[0], b[0], min_length) for a, b in pairwise(entries)] + [0],
-        preceding=[texts[number][offset - 1] if offset else DIVERSE for _, number, offset in entries],
+        preceding=[
+            texts[number][offset - 1] if offset else DIVERSE for _, number, offset in entries
+        ],
     )
 
 
 def maximal_intervals(suffixes: SuffixArray) -> Iterator[tuple[int, int, int]]:
-    """``(length, first, stop)`` of every maximal repeat: its occurrences are ``places[first:stop]``.
+    """``(length, first, stop)`` of every maximal repeat: it occurs at ``places[first:stop]``.
 
     The stack holds the open intervals from the root of the tree down. An interval cannot be
     extended to the right, by construction. It is reported if it cannot be extended to the left

@@ -31,7 +31,7 @@ _MARKUP = r"<[^<>]*>"
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
-    """The host, with A to Z in lower case, and the path. Both are empty if null or without ``://``."""
+    """The host, with A to Z in lower case, and the path; both empty if null or without ``://``."""
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), _URL, group) for group in (1, 2))
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path
 
@@ -97,7 +97,9 @@ def _letter_runs(text: Column) -> Column:
 
 def _tokens(places: DataFrame, lexicon: DataFrame) -> DataFrame:
     """A row for each ``word`` of each host and path, in the order ``(in_host, run, index)``."""
-    sides = places.selectExpr("host", "path", "stack(2, true, host, false, path) AS (in_host, side)")
+    sides = places.selectExpr(
+        "host", "path", "stack(2, true, host, false, path) AS (in_host, side)"
+    )
     runs = F.posexplode(_letter_runs(F.lower("side"))).alias("run", "name")
     names = sides.select("host", "path", "in_host", runs)
     return names.join(segment_names(names, lexicon), "name").select(
@@ -113,7 +115,9 @@ def _naive_bayes(tokens: DataFrame, examples: DataFrame) -> DataFrame:
     per_host = examples.groupBy("host").agg((1 / F.count("*")).alias("weight"))
     examples = stored(examples.join(splittable(per_host), "host"), "url-examples")
     by_class = [
-        F.coalesce(F.sum(F.when(F.col("blocked") == blocked, F.col("weight"))), F.lit(0.0)).alias(name)
+        F.coalesce(
+            F.sum(F.when(F.col("blocked") == blocked, F.col("weight"))), F.lit(0.0)
+        ).alias(name)
         for name, blocked in (("bad", True), ("good", False))
     ]
     counts = tokens.join(examples, ["host", "path"]).groupBy("word").agg(*by_class)
@@ -129,7 +133,9 @@ def _naive_bayes(tokens: DataFrame, examples: DataFrame) -> DataFrame:
         weight = bad - good
         log_odds = F.coalesce(F.sum("weight"), F.lit(0.0)) + log(bad_hosts / good_hosts)
         chance = F.round((1 + F.tanh(log_odds / 2)) / 2, 9)
-    in_order = F.sort_array(F.collect_list(F.when(F.col("in_host"), F.struct("run", "index", "word"))))
+    in_order = F.sort_array(
+        F.collect_list(F.when(F.col("in_host"), F.struct("run", "index", "word")))
+    )
     weighted = tokens.join(counts.select("word", weight.alias("weight")), "word", "left")
     return weighted.groupBy("host", "path").agg(
         chance.alias("block_probability"), in_order["word"].alias("host_words")
@@ -142,9 +148,13 @@ def _longest_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
         "host AS domain", "coalesce(path, '') AS prefix", "verdict"
     )
     depth = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
-    domains = f"array_distinct(transform(sequence(1, {depth}), n -> substring_index(host, '.', -n)))"
+    domains = (
+        f"array_distinct(transform(sequence(1, {depth}), n -> substring_index(host, '.', -n)))"
+    )
     fitting = places.selectExpr("*", f"explode({domains}) AS domain").join(rules, "domain")
     rule = F.concat("domain", "prefix")
     ranked = F.struct(F.length(rule), "verdict", rule.alias("rule"))
-    best = fitting.where("startswith(path, prefix)").groupBy("host", "path").agg(F.max(ranked).alias("best"))
+    best = fitting.where("startswith(path, prefix)").groupBy("host", "path").agg(
+        F.max(ranked).alias("best")
+    )
     return best.select("host", "path", "best.rule", "best.verdict")

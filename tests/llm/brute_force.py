@@ -8,7 +8,9 @@ from itertools import combinations
 
 def repeated_bytes(docs: dict[int, str], length: int) -> dict[int, list[bool]]:
     texts = {doc_id: text.encode() for doc_id, text in docs.items()}
-    counts = Counter(hash(t[i : i + length]) for t in texts.values() for i in range(len(t) - length + 1))
+    counts = Counter(
+        hash(t[i : i + length]) for t in texts.values() for i in range(len(t) - length + 1)
+    )
     marks = {}
     for doc_id, text in texts.items():
         reach, marks[doc_id] = 0, []

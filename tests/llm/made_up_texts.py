@@ -9,7 +9,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 # Names that the operators use for their own columns.
-CLASHING = ("start", "end", "bucket", "block", "row", "rows", "size", "label", "count", "keep", "cut")
+CLASHING = (
+    "start", "end", "bucket", "block", "row", "rows", "size", "label", "count", "keep", "cut"
+)
 
 
 def prose(rng: random.Random, n_words: int, vocabulary: int = 5000) -> str:
@@ -50,7 +52,9 @@ def by_id(rows: list[tuple]) -> dict[int, str]:
     return dict(sorted(docs.items()))
 
 
-def frame(spark: SparkSession, rows: list[tuple], schema: str = "doc_id long, text string") -> DataFrame:
+def frame(
+    spark: SparkSession, rows: list[tuple], schema: str = "doc_id long, text string"
+) -> DataFrame:
     """The rows, with extra columns whose names clash."""
     docs = spark.createDataFrame(rows, schema)
     return docs.selectExpr("*", *(f"'extra' AS `{name}`" for name in CLASHING))

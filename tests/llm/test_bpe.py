@@ -18,21 +18,27 @@ from apptrail.llm.reports import bpe_round_trip
 from tests.llm.made_up_texts import frame, stored_rows
 
 RANKS = read_ranks()
-ORACLE = tiktoken.Encoding("oracle", pat_str=SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={})
+ORACLE = tiktoken.Encoding(
+    "oracle", pat_str=SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={}
+)
 
 
 @settings(max_examples=500, deadline=None)
 @given(st.text("aaeinst  \n\t\x1c\xa0é日😀'.=0", max_size=120))
 def test_merges_agree_with_the_library(text):
     pieces = regex.findall(SPLIT_PATTERN, text)
-    assert [i for p in pieces for i in merge_piece(p.encode(), RANKS)] == ORACLE.encode_ordinary(text)
+    assert (
+        [i for p in pieces for i in merge_piece(p.encode(), RANKS)] == ORACLE.encode_ordinary(text)
+    )
 
 
 def test_odd_texts_round_trip_and_rows_stay_as_they_are(spark):
     one_piece = "".join(random.Random(0).choices("etaoin", k=60_000))
     texts = [None, "", " ", "<|endoftext|>", "a" * 5001, one_piece, "I'll  go\r\n\x00 😀", "x", "x"]
     bpe = ByteBpe(spark, RANKS)
-    rows = frame(spark, [(None, text) for text in texts]).withColumn("ids", bpe.encode(F.col("text")))
+    rows = frame(spark, [(None, text) for text in texts]).withColumn(
+        "ids", bpe.encode(F.col("text"))
+    )
     result = rows.withColumn("decoded", bpe.decode(F.col("ids"))).collect()
     assert [row.text for row in result] == texts
     for row in result:
@@ -56,6 +62,8 @@ def test_the_report_on_the_sample(spark, sample_root):
     data_dir, expected = sample_root / "sf0.01", {}
     for doc_id, text in stored_rows(data_dir, "documents", "doc_id", "text"):
         ids = ORACLE.encode_ordinary(text)
-        digests = (sha256(b).hexdigest() for b in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
+        digests = (
+            sha256(b).hexdigest() for b in (struct.pack(f"<{len(ids)}I", *ids), text.encode())
+        )
         expected[doc_id] = len(ids), *digests
     assert {row[0]: row[1:] for row in bpe_round_trip(spark, str(data_dir)).collect()} == expected

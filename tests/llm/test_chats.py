@@ -24,7 +24,9 @@ def _expected(rows: list[tuple]) -> dict[int, tuple]:
     kept = {}
     for conv_id, own in said.items():
         equal = [other for other, theirs in said.items() if theirs == own]
-        continued = any(len(theirs) > len(own) and theirs[: len(own)] == own for theirs in said.values())
+        continued = any(
+            len(theirs) > len(own) and theirs[: len(own)] == own for theirs in said.values()
+        )
         if equal[0] == conv_id and not continued:
             kept[conv_id] = len(equal), "".join(f"<|im_start|>{r}\n{t}<|im_end|>\n" for r, t in own)
     return kept
@@ -46,7 +48,9 @@ def test_only_maximal_conversations_stay(spark, monkeypatch, part_turns):
         for conv_id in range(80)
         for turn in range(rng.randrange(1, 7))
     ]
-    rows += [*rows[:5], (None, 0, "user", "lost"), (90, None, None, None), (90, 0, "user", "x" * 10**6)]
+    rows += [
+        *rows[:5], (None, 0, "user", "lost"), (90, None, None, None), (90, 0, "user", "x" * 10**6)
+    ]
     rows += [(91, 0, "user", "b"), (91, 0, "user", "a"), (92, 0, "us", "era"), (93, 0, "user", "a")]
     rng.shuffle(rows)
     assert _rendered(format_chats(frame(spark, rows, SCHEMA))) == _expected(rows)

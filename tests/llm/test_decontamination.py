@@ -38,11 +38,17 @@ def test_planted_items_are_found_wherever_they_stand(spark, monkeypatch, shard_w
     planted = {}
     for doc_id in range(140):
         _, question, answer = items[doc_id % 20]
-        forms = f"{question} {answer}", question.upper().replace(" ", ",\n"), f"{edited(rng, question, 2)} “{answer}”"
+        forms = f"{question} {answer}", question.upper().replace(
+            " ", ",\n"
+        ), f"{edited(rng, question, 2)} “{answer}”"
         planted[doc_id] = f"{prose(rng, doc_id)} {forms[doc_id % 3]} {prose(rng, doc_id % 5 * 40)}"
     planted[160] = f"{prose(rng, 30_000)} {items[0][1]}"
-    mentions = " ".join(f"{' '.join(question.split()[:6])} {answer}" for _, question, answer in items)
-    clean = [None, "", prose(rng, 5000), mentions, " ".join(sorted(items[0][1].split())), "too short"]
+    mentions = " ".join(
+        f"{' '.join(question.split()[:6])} {answer}" for _, question, answer in items
+    )
+    clean = [
+        None, "", prose(rng, 5000), mentions, " ".join(sorted(items[0][1].split())), "too short"
+    ]
     rows = [*planted.items(), *enumerate(clean, 200), (0, planted[0]), (None, planted[0])]
     odd_items = [items[0], (50, None, None), (51, "too short", None)]
     result = contamination(frame(spark, rows), frame(spark, items + odd_items, ITEMS)).collect()
@@ -59,13 +65,22 @@ def test_items_without_an_id_or_a_question_are_looked_for_too(spark):
 
 
 def test_empty_tables(spark):
-    assert contamination(frame(spark, []), frame(spark, [(1, "a b c d e f g h", "i")], ITEMS)).isEmpty()
-    assert not contamination(frame(spark, [(1, "text")]), frame(spark, [], ITEMS)).first().contaminated
+    assert contamination(
+        frame(spark, []), frame(spark, [(1, "a b c d e f g h", "i")], ITEMS)
+    ).isEmpty()
+    assert (
+        not contamination(frame(spark, [(1, "text")]), frame(spark, [], ITEMS)).first().contaminated
+    )
 
 
 def test_the_report_flags_the_documents_that_hold_an_item(spark, sample_root):
     data_dir = sample_root / "sf0.01"
     items = [b" ".join(words_of(text)) for (text,) in stored_rows(data_dir, "benchmark", "text")]
-    docs = {i: b" ".join(words_of(text)) for i, text in stored_rows(data_dir, "documents", "doc_id", "text")}
+    docs = {
+        i: b" ".join(words_of(text))
+        for i, text in stored_rows(data_dir, "documents", "doc_id", "text")
+    }
     flagged = benchmark_contamination(spark, str(data_dir)).where("contaminated").collect()
-    assert {row.doc_id for row in flagged} == {i for i, text in docs.items() if any(t in text for t in items)}
+    assert {row.doc_id for row in flagged} == {
+        i for i, text in docs.items() if any(t in text for t in items)
+    }

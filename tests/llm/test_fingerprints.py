@@ -8,7 +8,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from apptrail.llm.fingerprints import LANES, as_hex, combined, deleted, fingerprint, inserted, likeness
+from apptrail.llm.fingerprints import (
+    LANES,
+    as_hex,
+    combined,
+    deleted,
+    fingerprint,
+    inserted,
+    likeness,
+)
 from tests.llm.made_up_texts import frame
 
 
@@ -18,14 +26,20 @@ def _of(text: str | None):
 
 def test_fingerprints_are_equal_exactly_for_equal_multisets(spark):
     rng = random.Random(0)
-    texts = ["\n".join(rng.choices(["a", "b", "é", "a b", ""], k=rng.randrange(6))) for _ in range(200)]
+    texts = [
+        "\n".join(rng.choices(["a", "b", "é", "a b", ""], k=rng.randrange(6))) for _ in range(200)
+    ]
     texts += [None, "", "\n\n", "a\n" * 70_000, "a\n" * 70_001, "x" * 10**6]
-    rows = frame(spark, [(None, text) for text in texts]).withColumn("hex", as_hex(fingerprint(F.col("text"))))
+    rows = frame(spark, [(None, text) for text in texts]).withColumn(
+        "hex", as_hex(fingerprint(F.col("text")))
+    )
     pairs = {
         (frozenset(Counter(filter(None, (row.text or "").split("\n"))).items()), row.hex)
         for row in rows.collect()
     }
-    assert len(pairs) == len({multiset for multiset, _ in pairs}) == len({digits for _, digits in pairs})
+    assert len(pairs) == len({multiset for multiset, _ in pairs}) == len(
+        {digits for _, digits in pairs}
+    )
     assert (frozenset(), "0" * 8 * LANES) in pairs
     assert rows.limit(0).isEmpty()
 
@@ -36,7 +50,9 @@ def test_updates_give_the_fingerprint_of_the_new_text(spark):
 
 
 def test_groups_add_up_from_their_rows(spark):
-    rows = frame(spark, [(1, "a\nb"), (1, "b"), (1, None), (2, "c")]).withColumn("lanes", fingerprint(F.col("text")))
+    rows = frame(spark, [(1, "a\nb"), (1, "b"), (1, None), (2, "c")]).withColumn(
+        "lanes", fingerprint(F.col("text"))
+    )
     whole = combined(rows, "lanes", "doc_id").where(F.col("lanes") == _of("b\nb\na"))
     assert [row.doc_id for row in whole.collect()] == [1]
 
@@ -45,6 +61,8 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
     def lines(start: int) -> str:
         return "\n".join(map(str, range(start, start + 100)))
 
-    pairs = [(lines(0), lines(0)), (lines(0), lines(20)), (lines(0), lines(500)), (None, ""), ("a", None)]
+    pairs = [
+        (lines(0), lines(0)), (lines(0), lines(20)), (lines(0), lines(500)), (None, ""), ("a", None)
+    ]
     result = spark.range(1).select(*(likeness(_of(a), _of(b)) for a, b in pairs)).first()
     assert list(result) == [1, pytest.approx(0.8, abs=0.15), pytest.approx(0, abs=0.3), 1, 0]

@@ -83,4 +83,6 @@ def test_no_documents_give_no_rows(spark):
 def test_the_report_on_the_sample(spark, sample_root):
     data_dir = sample_root / "sf0.01"
     expected = _expected(by_id(stored_rows(data_dir, "documents", "doc_id", "text")))
-    assert {row[0]: row[1:] for row in jaccard_components(spark, str(data_dir)).collect()} == expected
+    assert (
+        {row[0]: row[1:] for row in jaccard_components(spark, str(data_dir)).collect()} == expected
+    )

@@ -6,12 +6,11 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from apptrail.llm.corpus import read_corpus_table, stored
 from tests.llm import brute_force
 from tests.llm.made_up_texts import CLASHING, by_id, frame, prose, stored_rows
 
-corpus_pipeline = pytest.importorskip("corpus_pipeline")
-
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
@@ -28,12 +27,13 @@ def test_each_stage_takes_effect_on_the_sample(spark, sample_root):
     _, good, distinct, cut, clean = map(_texts, steps[:-1])
 
     labels = stored_rows(data_dir, "labels", "doc_id", "quality", "toxic")
-    assert sum((doc_id in good) == bool(q) for doc_id, q, toxic in labels if not toxic) > 0.97 * sum(
-        not toxic for _, _, toxic in labels
-    )
+    agree = [(doc_id in good) == bool(quality) for doc_id, quality, toxic in labels if not toxic]
+    assert sum(agree) > 0.97 * len(agree)
     sets = brute_force.shingle_sets(good)
     assert set(distinct) == set(brute_force.components(sets, brute_force.links(sets)).values())
-    expected = {doc_id: words for doc_id, words in brute_force.kept_words(distinct, 20).items() if words}
+    expected = {
+        doc_id: words for doc_id, words in brute_force.kept_words(distinct, 20).items() if words
+    }
     assert {doc_id: text.encode().split() for doc_id, text in cut.items()} == expected
     assert steps[3].where("n_chars != length(text)").isEmpty()
     items = [text for (text,) in stored_rows(data_dir, "benchmark", "text")]
@@ -46,10 +46,16 @@ def test_each_stage_takes_effect_on_the_sample(spark, sample_root):
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, sample_root, name, stage):
     long_text = prose(random.Random(0), 40_000)
     rows = [(-1, None, None, None, None), (-2, "", "en", "s", 0), (None, "x", "en", "s", 1)]
-    rows += [(-4, long_text, "en", "s", 1), (-4, long_text, "en", "s", 1), (-3, long_text, None, "s", 1)]
+    rows += [
+        (-4, long_text, "en", "s", 1), (-4, long_text, "en", "s", 1), (-3, long_text, None, "s", 1)
+    ]
     data_dir, docs = str(sample_root / "sf0.001"), frame(spark, rows, SCHEMA)
     result = stage(spark, docs, data_dir)
-    kept = {"quality_classifier": [-4, -3], "jaccard_join": [-4, -2, -1], "substring_dedup": [-4, -2, -1]}
+    kept = {
+        "quality_classifier": [-4, -3],
+        "jaccard_join": [-4, -2, -1],
+        "substring_dedup": [-4, -2, -1],
+    }
     assert sorted(row.doc_id for row in result.collect()) == kept.get(name, [-4, -3, -2, -1])
     assert name == "bpe_encoding" or result.columns[5:] == list(CLASHING)
     assert stage(spark, frame(spark, [], SCHEMA), data_dir).isEmpty()

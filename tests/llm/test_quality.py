@@ -19,7 +19,9 @@ FAULTS = "doc_id long, junk boolean"
 def test_accuracy_and_calibration_on_unseen_labels(spark, sample_root):
     data_dir = str(sample_root / "sf0.1")
     faults = labelled_faults(spark, data_dir)
-    scores = quality_scores(read_corpus_table(spark, data_dir, "documents"), faults.where("doc_id % 3 > 0"))
+    scores = quality_scores(
+        read_corpus_table(spark, data_dir, "documents"), faults.where("doc_id % 3 > 0")
+    )
     unseen = scores.join(faults.where("doc_id % 3 = 0"), "doc_id").toPandas()
     assert ((unseen.low_quality_probability > 0.5) == unseen.low_quality).mean() > 0.98
     assert abs(unseen.low_quality_probability.mean() - unseen.low_quality.mean()) < 0.02
@@ -32,17 +34,30 @@ def test_the_views_teach_each_other_and_odd_rows_get_a_verdict(spark, monkeypatc
     fit = quality.fit_logistic
     monkeypatch.setattr(quality, "fit_logistic", lambda x, y: fitted.append(len(y)) or fit(x, y))
     rows = [
-        (n, "$$$ buy " * rng.randrange(30, 90) if n % 4 == 0 else prose(rng, rng.randrange(40, 200)), "s", None)
+        (
+            n,
+            "$$$ buy " * rng.randrange(30, 90) if n % 4 == 0 else prose(
+                rng, rng.randrange(40, 200)
+            ),
+            "s",
+            None,
+        )
         for n in range(600)
     ]
     odd = [(700, None, None, None), (701, " ", "s", "en"), (None, "x", "s", "en"), rows[1]]
     odd.append((702, prose(rng, 50_000), "new", "xx"))
-    labels = [(n, n % 4 == 0) for n in range(300)] + [(0, False), (301, None), (None, True), (999, True)]
+    labels = [(n, n % 4 == 0) for n in range(300)] + [
+        (0, False), (301, None), (None, True), (999, True)
+    ]
     faults = spark.createDataFrame(labels, FAULTS)
-    result = quality_scores(frame(spark, rows + odd, DOCS), faults, CoTraining(max_labelled=200)).collect()
+    result = quality_scores(
+        frame(spark, rows + odd, DOCS), faults, CoTraining(max_labelled=200)
+    ).collect()
     keep = {row.doc_id: row.keep for row in result}
     assert len(result) == 603 and all(0 <= row.junk_probability <= 1 for row in result)
-    assert [keep[n] for n in (*range(600), 700, 701)] == [n % 4 > 0 for n in range(600)] + [False, False]
+    assert [
+        keep[n] for n in (*range(600), 700, 701)
+    ] == [n % 4 > 0 for n in range(600)] + [False, False]
     assert fitted[0] == fitted[1] <= 200 and min(fitted[-2:]) > fitted[0]
 
 
@@ -53,4 +68,6 @@ def test_nothing_is_rejected_without_examples_of_both_kinds(spark, labels):
 
 
 def test_no_documents_give_no_rows(spark):
-    assert quality_scores(frame(spark, [], DOCS), spark.createDataFrame([(1, True)], FAULTS)).isEmpty()
+    assert (
+        quality_scores(frame(spark, [], DOCS), spark.createDataFrame([(1, True)], FAULTS)).isEmpty()
+    )

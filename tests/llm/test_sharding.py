@@ -18,7 +18,9 @@ def _assert_even(result: list, n_shards: int) -> None:
     sizes = Counter(row.shard for row in result)
     assert set(sizes) <= set(range(n_shards))
     assert max(sizes.values()) - min(sizes[shard] for shard in range(n_shards)) <= 1
-    assert sorted((r.shard, r.slot) for r in result) == sorted((s, i) for s in sizes for i in range(sizes[s]))
+    assert sorted((r.shard, r.slot) for r in result) == sorted(
+        (s, i) for s in sizes for i in range(sizes[s])
+    )
     mixture = Counter((row.source, row.shard) for row in result)
     for source, total in Counter(row.source for row in result).items():
         assert all(abs(mixture[source, shard] - total / n_shards) <= 3 for shard in sizes)
@@ -42,15 +44,21 @@ def test_the_seed_decides_and_the_partitioning_does_not(spark):
 
 
 def test_fewer_rows_than_shards_and_none(spark):
-    _assert_even(interleave(frame(spark, [(i, "", "s") for i in range(5)], SCHEMA), 24).collect(), 24)
+    _assert_even(
+        interleave(frame(spark, [(i, "", "s") for i in range(5)], SCHEMA), 24).collect(), 24
+    )
     assert interleave(frame(spark, [], SCHEMA), 24).isEmpty()
 
 
 def test_written_shards_hold_their_slots_in_order(spark, tmp_path):
-    write_shards(interleave(frame(spark, [(i, "", "s") for i in range(90)], SCHEMA), 3), f"{tmp_path}/out")
+    write_shards(
+        interleave(frame(spark, [(i, "", "s") for i in range(90)], SCHEMA), 3), f"{tmp_path}/out"
+    )
     for shard in range(3):
         files = sorted(tmp_path.glob(f"out/shard={shard}/*.parquet"))
-        assert [slot for f in files for slot in pq.read_table(f)["slot"].to_pylist()] == list(range(30))
+        assert [
+            slot for f in files for slot in pq.read_table(f)["slot"].to_pylist()
+        ] == list(range(30))
 
 
 def test_the_report_on_the_sample_runs_no_python(spark, sample_root):

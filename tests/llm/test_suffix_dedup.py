@@ -53,7 +53,9 @@ def test_removal_is_exact_however_crowded_the_buckets(spark, monkeypatch, length
 def test_a_repeat_must_reach_the_length_within_one_document(spark):
     text = prose(random.Random(0), 400)
     rows = [(1, text[:400]), (2, f"#{text[:400]}#"), (3, text[900:1299]), (4, text[900:1299] + "#")]
-    spans = {r.doc_id: list(map(tuple, r.spans)) for r in remove_repeats(frame(spark, rows)).collect()}
+    spans = {
+        r.doc_id: list(map(tuple, r.spans)) for r in remove_repeats(frame(spark, rows)).collect()
+    }
     assert spans == {1: [(0, 400)], 2: [(1, 401)], 3: [], 4: []}
 
 
@@ -65,7 +67,11 @@ def test_groups_list_all_occurrences_of_whole_repeats(spark):
     for row in maximal_repeats(frame(spark, list(enumerate(texts)))).collect():
         groups[row.repeat_id].add((row.doc_id, row.start, row.end))
     expected = [
-        {(n, text.index(part), text.index(part) + len(part)) for n, text in enumerate(texts) if part in text}
+        {
+            (n, text.index(part), text.index(part) + len(part))
+            for n, text in enumerate(texts)
+            if part in text
+        }
         for part in (first, second)
     ]
     assert sorted(groups.values(), key=len, reverse=True) == expected

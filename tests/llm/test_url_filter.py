@@ -24,7 +24,9 @@ BAD = ["casino", "bonus", "poker", "cheap", "pills", "jackpot"]
 def _by_rules(url: str | None) -> tuple:
     host, path = re.search(r"://([^/?#]*)([^?#]*)", (url or "") + "#://").groups()
     host = host.encode().lower().decode()
-    fitting = [(h + p, v) for h, p, v in URL_RULES if f".{host}".endswith(f".{h}") and path.startswith(p)]
+    fitting = [
+        (h + p, v) for h, p, v in URL_RULES if f".{host}".endswith(f".{h}") and path.startswith(p)
+    ]
     return host, path, *max(fitting, key=lambda rule: len(rule[0]), default=(None, None))
 
 
@@ -39,10 +41,15 @@ def test_viterbi_finds_the_cheapest_split(name):
     counts = {"a": 5, "ab": 40, "bc": 30, "abc": 1, "cab": 20}
 
     def cost(words: list[str]) -> float:
-        return sum(log(100 / counts[w]) if w in counts else log(100) + UNKNOWN_CHAR_COST * len(w) for w in words)
+        return sum(
+            log(100 / counts[w]) if w in counts else log(100) + UNKNOWN_CHAR_COST * len(w)
+            for w in words
+        )
 
     def splits(rest: str) -> list[list[str]]:
-        return [[rest[:n], *more] for n in range(1, len(rest) + 1) for more in splits(rest[n:])] or [[]]
+        return [
+            [rest[:n], *more] for n in range(1, len(rest) + 1) for more in splits(rest[n:])
+        ] or [[]]
 
     words = viterbi(name, counts, 100)
     assert "".join(words) == name and cost(words) == pytest.approx(min(map(cost, splits(name))))
@@ -54,7 +61,9 @@ def test_unseen_concatenated_hosts_are_judged_by_their_words(spark, lexicon, is_
     names = sorted({tuple(rng.sample(BAD if n % 3 == 0 else GOOD, 3)) for n in range(300)})
     rng.shuffle(names)
     urls = [(f"http://{''.join(words)}.example/{words[0]}/7", words[0] in BAD) for words in names]
-    examples = spark.createDataFrame(urls[60:], "url string, blocked boolean") if is_labelled else None
+    examples = (
+        spark.createDataFrame(urls[60:], "url string, blocked boolean") if is_labelled else None
+    )
     pages = frame(spark, [(n, url) for n, (url, _) in enumerate(urls[:60])], PAGES)
     result = filter_urls(pages, lexicon, spark.createDataFrame([], RULES), examples).collect()
     assert len(result) == 60
@@ -67,10 +76,13 @@ def test_the_longest_rule_decides_and_odd_rows_stay(spark, lexicon):
     urls = [
         None, "", "no scheme", "http://", "http://casino.com", "HTTP://WWW.Example.COM/en/a?b#c",
         "http://a.www.example.com/en/", "http://notexample.com/en/", "http://example.com/EN/",
-        "http://x.example.com/en/x", "ftp://É.net/fr/\nx://y", "http://a.com:80/", "http://a.net?/es/",
+        "http://x.example.com/en/x", "ftp://É.net/fr/\nx://y", "http://a.com:80/",
+        "http://a.net?/es/",
         f"http://{'a.' * 5000}net/es/{'z' * 5000}", "http://net/es/", "http://net/es/",
     ]
-    pages = frame(spark, [(None, url) for url in urls], PAGES).selectExpr("*", "1 AS host", "2 AS verdict")
+    pages = frame(spark, [(None, url) for url in urls], PAGES).selectExpr(
+        "*", "1 AS host", "2 AS verdict"
+    )
     result = filter_urls(pages, lexicon, spark.createDataFrame(list(URL_RULES), RULES)).collect()
     assert sorted(row.url or "" for row in result) == sorted(url or "" for url in urls)
     for row in result:
