@@ -6,8 +6,8 @@ least hash among the shorter seeds in it, so equal windows share a bucket. Conse
 one minimizer form a fragment. Then
 
 1. fragments whose minimizer occurs nowhere else are set aside, before any bytes are copied;
-2. a bucket with too many different fragments is cut again with longer seeds, at last with whole
-   windows, and equal fragments are counted instead of repeated, so every bucket is small;
+2. equal fragments are counted instead of repeated, and the different ones of a crowded bucket go
+   through all this again with longer seeds, at last with whole windows, so every bucket is small;
 3. each bucket gets an enhanced suffix array, whose interval tree is scanned for maximal repeats.
 
 Hashes only route the bytes. Whether they repeat is decided by comparing them.
@@ -16,8 +16,7 @@ Hashes only route the bytes. Whether they repeat is decided by comparing them.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial, reduce
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -26,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apptrail.llm.batches import flat_map, map_partitions
-from apptrail.llm.corpus import documents, stored
+from apptrail.llm.corpus import documents, splittable, stored
 from apptrail.llm.frequencies import CountsOf, map_with_counts
 from apptrail.llm.hashing import run_starts, sliding_min, span_hashes
 from apptrail.llm.spans import SPANS, beside_texts, chained, gaps, merged
@@ -40,6 +39,7 @@ FRAGMENT_WINDOWS = 1024
 SLICE_WINDOWS = 1 << 18
 
 _FRAGMENTS = "bucket long, doc_id long, place long, text binary"
+_FOUND_COLUMNS = ("bucket", "fragment", "start", "end", "piece")
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -51,7 +51,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     Texts may be of any length; ids and other columns are read as by ``corpus.documents``.
     """
     docs = documents(docs)
-    covered = _scan(docs, min_bytes, _covered_runs, "start long, end long")
+    covered = _scan(docs, min_bytes, _covered_runs)
     schema = f"doc_id long, n_bytes long, spans {SPANS}, kept binary"
     return flat_map(beside_texts(docs, stored(covered, "repeated-bytes")), _cut, schema)
 
@@ -63,38 +63,61 @@ def maximal_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     joined again here. A repeat that runs through a more frequent one stays in parts around it.
     A stretch with a short period holds a group for every multiple of that period.
     """
-    columns = "start long, end long, piece long"
-    pieces = stored(_scan(documents(docs), min_bytes, _occurrences, columns), "repeat-pieces")
+    pieces = stored(_scan(documents(docs), min_bytes, _occurrences), "repeat-pieces")
     origins = pieces.groupBy("piece").agg(F.min(F.struct("doc_id", "start", "end")).alias("origin"))
-    pieces = pieces.join(origins, "piece").withColumn("shift", F.expr("start - origin.start"))
+    pieces = pieces.join(splittable(origins), "piece").withColumn("shift", F.expr("start - origin.start"))
     layouts = pieces.groupBy("piece").agg(F.bit_xor(F.xxhash64("doc_id", "shift")).alias("layout"))
-    whole = chained(pieces.join(layouts, "piece"), "layout", "doc_id", "shift")
+    whole = chained(pieces.join(splittable(layouts), "piece"), "layout", "doc_id", "shift")
     repeat_id = F.xxhash64("layout", F.col("start") - F.col("shift")).alias("repeat_id")
     return whole.select(repeat_id, "doc_id", "start", "end")
 
 
-def _scan(docs: DataFrame, min_bytes: int, report: Callable, columns: str) -> DataFrame:
-    """What ``report`` finds in each bucket's suffix array, at every place of its fragments."""
+def _scan(
+    docs: DataFrame, min_bytes: int, report: Callable, seed_shares: Sequence[float] = SEED_SHARES
+) -> DataFrame:
+    """The spans that ``report`` finds in the buckets' suffix arrays, at every place in ``docs``."""
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    placed = _fragments(docs, min_bytes)
+    placed = _fragments(docs, min_bytes, max(1, round(min_bytes * seed_shares[0])))
     counted = placed.groupBy("bucket", "fragment", "text").count()
-    buckets = counted.repartition("bucket").sortWithinPartitions("bucket", "fragment")
-
+    crowded = _crowded_buckets(placed) if seed_shares[1:] else None
+    if crowded is None:
+        found = _scan_buckets(counted, min_bytes, report)
+    else:
+        # The crowded fragments become a corpus of their own, in which two copies stand for all.
+        copies = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(2)))).alias("copy")
+        parts = counted.join(crowded, "bucket", "left_semi").select("*", copies)
+        parts = stored(parts.withColumn("doc_id", F.monotonically_increasing_id()), "crowded")
+        inner = _scan(parts.select("doc_id", "text"), min_bytes, report, seed_shares[1:])
+        inner = inner.join(parts.where("copy = 1"), "doc_id").select(*_FOUND_COLUMNS)
+        if report is _covered_runs:
+            inner = chained(inner, "bucket", "fragment", "piece")
+        roomy = counted.join(crowded, "bucket", "left_anti")
+        found = _scan_buckets(roomy, min_bytes, report).unionByName(inner)
+    everywhere = placed.join(found, ["bucket", "fragment"])
+    return everywhere.selectExpr("doc_id", "place + start AS start", "place + end AS end", "piece")
+
+
+def _crowded_buckets(placed: DataFrame) -> DataFrame | None:
+    sizes = placed.select("bucket", "fragment", "windows").distinct().groupBy("bucket")
+    crowded = sizes.agg(F.sum("windows").alias("size")).where(F.col("size") > BUCKET_WINDOWS)
+    crowded = stored(crowded.select("bucket"), "crowded-buckets")
+    return None if crowded.isEmpty() else crowded
+
+
+def _scan_buckets(counted: DataFrame, min_bytes: int, report: Callable) -> DataFrame:
     def scan(rows: Iterator[tuple]) -> Iterator[tuple]:
         for bucket, members in groupby(rows, itemgetter(0)):
             _, fragments, texts, copies = zip(*members)
             for number, *found in report(suffix_array(texts, copies, min_bytes), bucket):
                 yield bucket, fragments[number], *found
 
-    found = map_partitions(buckets, scan, f"bucket long, fragment long, {columns}")
-    everywhere = placed.drop("text").join(found, ["bucket", "fragment"])
-    in_document = {bound: F.col("place") + F.col(bound) for bound in ("start", "end")}
-    return everywhere.withColumns(in_document).drop("bucket", "fragment", "place")
+    buckets = counted.repartition("bucket").sortWithinPartitions("bucket", "fragment")
+    return map_partitions(buckets, scan, ", ".join(f"{name} long" for name in _FOUND_COLUMNS))
 
 
 def _covered_runs(suffixes: SuffixArray, bucket: int) -> Iterator[tuple]:
-    """What the occurrences of all repeats cover of each fragment."""
+    """What the occurrences of all repeats cover of each fragment, as spans of no piece."""
     longest = np.zeros(len(suffixes.places), np.int64)
     for length, first, stop in maximal_intervals(suffixes):
         np.maximum(longest[first:stop], length, out=longest[first:stop])
@@ -102,7 +125,7 @@ def _covered_runs(suffixes: SuffixArray, bucket: int) -> Iterator[tuple]:
     for index in longest.nonzero()[0].tolist():
         number, offset = suffixes.places[index]
         spans[number].append((offset, offset + int(longest[index])))
-    return ((number, *run) for number, found in spans.items() for run in merged(found))
+    return ((number, *run, None) for number, found in spans.items() for run in merged(found))
 
 
 def _occurrences(suffixes: SuffixArray, bucket: int) -> Iterator[tuple]:
@@ -111,9 +134,8 @@ def _occurrences(suffixes: SuffixArray, bucket: int) -> Iterator[tuple]:
             yield number, offset, offset + length, hash((bucket, length, first))
 
 
-def _fragments(docs: DataFrame, min_bytes: int) -> DataFrame:
-    """All fragments that may hold a repeated window, in buckets of bounded size."""
-    seed, *longer_seeds = (max(1, round(min_bytes * share)) for share in SEED_SHARES)
+def _fragments(docs: DataFrame, min_bytes: int, seed: int) -> DataFrame:
+    """The fragments whose minimizer occurs more than once, with their ``bucket`` and ``place``."""
 
     def keys_of(text: bytes) -> np.ndarray:
         runs = _minimizer_runs(text, min_bytes, seed)
@@ -121,25 +143,17 @@ def _fragments(docs: DataFrame, min_bytes: int) -> DataFrame:
         return np.concatenate([np.empty(0, np.uint64), *keys])
 
     def candidates(doc_id: int, text: bytes, counts_of: CountsOf) -> Iterator[tuple]:
-        return _cut_fragments(doc_id, 0, text, min_bytes, seed, lambda keys: counts_of(keys) > 1)
-
-    def store(rows: DataFrame) -> DataFrame:
-        windows = F.length("text") - min_bytes + 1
-        described = rows.withColumns({"fragment": F.xxhash64("text"), "windows": windows})
-        return stored(described, "fragments")
-
-    rows, settled = store(map_with_counts(docs, keys_of, candidates, _FRAGMENTS)), []
-    for longer in longer_seeds:
-        sizes = rows.select("bucket", "fragment", "windows").distinct().groupBy("bucket")
-        crowded = sizes.agg(F.sum("windows").alias("size")).where(F.col("size") > BUCKET_WINDOWS)
-        crowded = stored(crowded.select("bucket"), "crowded-buckets")
-        if crowded.isEmpty():
-            break
-        settled.append(rows.join(crowded, "bucket", "left_anti"))
-        again = rows.join(crowded, "bucket", "left_semi").select("doc_id", "place", "text")
-        cut = partial(_cut_fragments, min_bytes=min_bytes, seed=longer)
-        rows = store(flat_map(again, cut, _FRAGMENTS))
-    return reduce(DataFrame.unionByName, settled, rows).drop("windows")
+        for values, starts, stops, _ in _minimizer_runs(text, min_bytes, seed):
+            shared = counts_of(values) > 1
+            runs = (part[shared].tolist() for part in (values.view(np.int64), starts, stops))
+            for bucket, first, stop in zip(*runs):
+                for start in range(first, stop, FRAGMENT_WINDOWS):
+                    end = min(stop, start + FRAGMENT_WINDOWS) + min_bytes - 1
+                    yield bucket, doc_id, start, text[start:end]
+
+    rows = map_with_counts(docs, keys_of, candidates, _FRAGMENTS)
+    described = {"fragment": F.xxhash64("text"), "windows": F.length("text") - min_bytes + 1}
+    return stored(rows.withColumns(described), "fragments")
 
 
 def _minimizer_runs(text: bytes, min_bytes: int, seed: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -157,23 +171,6 @@ def _minimizer_runs(text: bytes, min_bytes: int, seed: int) -> Iterator[tuple[np
         yield least[starts], base + starts, base + np.append(starts[1:], len(least)), recurring
 
 
-def _cut_fragments(
-    doc_id: int,
-    place: int,
-    text: bytes,
-    min_bytes: int,
-    seed: int,
-    wanted: Callable[[np.ndarray], np.ndarray] | None = None,
-) -> Iterator[tuple]:
-    for values, starts, stops, _ in _minimizer_runs(text, min_bytes, seed):
-        chosen = wanted(values) if wanted else slice(None)
-        runs = (part[chosen].tolist() for part in (values.view(np.int64), starts, stops))
-        for bucket, first, stop in zip(*runs):
-            for start in range(first, stop, FRAGMENT_WINDOWS):
-                end = min(stop, start + FRAGMENT_WINDOWS) + min_bytes - 1
-                yield bucket, doc_id, place + start, text[start:end]
-
-
 def _cut(doc_id: int, text: bytes, starts: list[int], ends: list[int]) -> Iterable[tuple]:
     runs = merged(zip(starts, ends))
     yield doc_id, len(text), runs, b"".join(text[a:b] for a, b in gaps(runs, len(text)))
