@@ -2,7 +2,8 @@
 
 Each fault that the labels name, such as low quality or toxicity, gets one logistic model for each
 view. In every round both models score all unlabelled documents, and each hands the other its most
-confident ones as pseudo-labels. Held-out labels then calibrate the views, whose odds are multiplied.
+confident ones as pseudo-labels. Held-out labels then calibrate the views, whose odds are
+multiplied.
 
 Only the fit is bounded, by ``CoTraining``. Features, pseudo-label search and scores cover all
 documents, and their texts are never shuffled.
@@ -49,7 +50,9 @@ class CoTraining:
     reject_above: float = 0.5
 
 
-def quality_scores(docs: DataFrame, faults: DataFrame, plan: CoTraining = CoTraining()) -> DataFrame:
+def quality_scores(
+    docs: DataFrame, faults: DataFrame, plan: CoTraining = CoTraining()
+) -> DataFrame:
     """A row per document: ``doc_id``, ``<fault>_probability`` for each fault, and ``keep``.
 
     ``faults`` has ``doc_id`` and a boolean column for each fault; null means not judged, and of
@@ -63,14 +66,16 @@ def quality_scores(docs: DataFrame, faults: DataFrame, plan: CoTraining = CoTrai
     sample = _labelled_sample(docs, faults, names, plan)
     cues = _cue_words(docs, sample, len(names), plan)
     features = flat_map(docs, partial(views, cues=cues), FEATURES)
-    features = stored(features, "quality-views")
-    labelled = features.join(F.broadcast(sample), "doc_id").toArrow().to_pandas()
-    unlabelled = features.join(F.broadcast(sample), "doc_id", "left_anti").where("has_words")
+    features = stored(features.join(F.broadcast(sample), "doc_id", "left"), "quality-views")
+    labelled = features.where("held_out IS NOT NULL").toArrow().to_pandas()
+    unlabelled = features.where("held_out IS NULL AND has_words")
     learners = [_Learner(labelled.sort_values("doc_id"), number) for number in range(len(names))]
     _co_train([learner for learner in learners if learner.can_learn], unlabelled, plan)
 
     chances = [learner.probability() for learner in learners]
-    keep = reduce(lambda ok, chance: ok & (chance <= plan.reject_above), chances, F.col("has_words"))
+    keep = reduce(
+        lambda ok, chance: ok & (chance <= plan.reject_above), chances, F.col("has_words")
+    )
     named = (chance.alias(f"{name}_probability") for name, chance in zip(names, chances))
     return features.select("doc_id", *named, keep.alias("keep"))
 
@@ -82,9 +87,13 @@ def _described(docs: DataFrame) -> DataFrame:
     return rows.withColumn("text", utf8("text"))
 
 
-def _labelled_sample(docs: DataFrame, faults: DataFrame, names: list[str], plan: CoTraining) -> DataFrame:
-    """At most ``max_labelled`` rows of ``doc_id``, ``fault_0``, ``fault_1``, ... and ``held_out``."""
-    verdicts = (F.max(F.col(name).cast("double")).alias(f"fault_{i}") for i, name in enumerate(names))
+def _labelled_sample(
+    docs: DataFrame, faults: DataFrame, names: list[str], plan: CoTraining
+) -> DataFrame:
+    """At most ``max_labelled`` rows of ``doc_id``, ``fault_0`` and so on, and ``held_out``."""
+    verdicts = (
+        F.max(F.col(name).cast("double")).alias(f"fault_{i}") for i, name in enumerate(names)
+    )
     judged = faults.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(*verdicts)
     drawn = judged.join(docs, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id")
     held_out = F.pmod(F.hash("doc_id"), F.lit(plan.held_out_every)) == 0
@@ -113,7 +122,9 @@ def _cue_words(docs: DataFrame, sample: DataFrame, n_faults: int, plan: CoTraini
     cues = []
     for number in range(n_faults):
         bad, good = F.col(f"bad_{number}"), F.col(f"good_{number}")
-        n_bad, n_good = (totals[f"{name}_{number}"] + 1 if totals else 1 for name in ("bad", "good"))
+        n_bad, n_good = (
+            totals[f"{name}_{number}"] + 1 if totals else 1 for name in ("bad", "good")
+        )
         evidence = sum(
             2 * seen * F.log(F.greatest(seen, F.lit(1)) / ((bad + good) * n / (n_bad + n_good)))
             for seen, n in ((bad, n_bad), (good, n_good))
@@ -137,23 +148,27 @@ class _Learner:
         self.models: dict[str, Linear] = {}
 
     def fit(self, view: str, taught: pd.DataFrame | None = None) -> None:
-        """Fit a view on the labels and on what the other view has ``taught`` it, and calibrate it."""
-        rows = self.training if taught is None or taught.empty else pd.concat([self.training, taught])
+        """Fit a view on the labels and on what the other view has ``taught``, and calibrate it."""
+        rows = self.training[[view, "label"]]
+        if taught is not None and len(taught):
+            rows = pd.concat([rows, taught[[view, "label"]]])
         model = fit_logistic(np.stack(rows[view]).astype(float), rows.label.to_numpy())
         if len(self.held_out):
             model = calibrated(model, np.stack(self.held_out[view]), self.held_out.label.to_numpy())
         self.models[view] = model
 
-    def confident(self, view: str, unlabelled: DataFrame, share: float, confidence: float) -> DataFrame:
-        """The documents that a view is surest of, with labels in the proportion of the real ones."""
-        picks = []
+    def confident(
+        self, view: str, unlabelled: DataFrame, share: float, confidence: float
+    ) -> DataFrame:
+        """The other view of the documents that a view is surest of, in the labels' proportion."""
+        picks, (pupil,) = [], set(VIEWS) - {view}
         for label, sign in ((1.0, 1), (0.0, -1)):
             sureness = self.models[view].column(view) * sign
             sure = unlabelled.withColumn("sureness", sureness)
             sure = sure.where(F.col("sureness") >= log(confidence / (1 - confidence)))
             wanted = int(share * (self.training.label == label).sum()) + 1
             best = sure.orderBy(F.desc("sureness"), "doc_id").limit(wanted)
-            picks.append(best.select("doc_id", *VIEWS, F.lit(label).alias("label")))
+            picks.append(best.selectExpr("doc_id", f"{pupil} AS features", f"{label}D AS label"))
         return reduce(DataFrame.union, picks)
 
     def probability(self) -> Column:
@@ -173,10 +188,12 @@ def _co_train(learners: list[_Learner], unlabelled: DataFrame, plan: CoTraining)
     for round_number in range(1, plan.rounds + 1 if teachers else 0):
         share = plan.growth * round_number
         lessons = (
-            learner.confident(view, unlabelled, share, plan.confidence).withColumn("teacher", F.lit(i))
+            learner.confident(
+                view, unlabelled, share, plan.confidence
+            ).withColumn("teacher", F.lit(i))
             for i, (learner, view) in enumerate(teachers)
         )
         taught = reduce(DataFrame.union, lessons).toArrow().to_pandas().sort_values("doc_id")
         for number, (learner, view) in enumerate(teachers):
             (pupil,) = set(VIEWS) - {view}
-            learner.fit(pupil, taught[taught.teacher == number])
+            learner.fit(pupil, taught[taught.teacher == number].rename(columns={"features": pupil}))
