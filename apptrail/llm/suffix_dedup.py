@@ -38,7 +38,7 @@ BUCKET_WINDOWS = 40_000
 FRAGMENT_WINDOWS = 1024
 SLICE_WINDOWS = 1 << 18
 
-_FRAGMENTS = "bucket long, doc_id long, place long, text binary"
+_FRAGMENTS = "bucket long, doc_id long, text binary, place long, stride long, times long"
 _FOUND_COLUMNS = ("bucket", "fragment", "start", "end", "piece")
 
 
@@ -65,7 +65,9 @@ def maximal_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """
     pieces = stored(_scan(documents(docs), min_bytes, _occurrences), "repeat-pieces")
     origins = pieces.groupBy("piece").agg(F.min(F.struct("doc_id", "start", "end")).alias("origin"))
-    pieces = pieces.join(splittable(origins), "piece").withColumn("shift", F.expr("start - origin.start"))
+    pieces = pieces.join(splittable(origins), "piece").withColumn(
+        "shift", F.expr("start - origin.start")
+    )
     layouts = pieces.groupBy("piece").agg(F.bit_xor(F.xxhash64("doc_id", "shift")).alias("layout"))
     whole = chained(pieces.join(splittable(layouts), "piece"), "layout", "doc_id", "shift")
     repeat_id = F.xxhash64("layout", F.col("start") - F.col("shift")).alias("repeat_id")
@@ -79,7 +81,7 @@ def _scan(
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     placed = _fragments(docs, min_bytes, max(1, round(min_bytes * seed_shares[0])))
-    counted = placed.groupBy("bucket", "fragment", "text").count()
+    counted = placed.groupBy("bucket", "fragment", "text").agg(F.sum("times").alias("count"))
     crowded = _crowded_buckets(placed) if seed_shares[1:] else None
     if crowded is None:
         found = _scan_buckets(counted, min_bytes, report)
@@ -89,13 +91,18 @@ def _scan(
         parts = counted.join(crowded, "bucket", "left_semi").select("*", copies)
         parts = stored(parts.withColumn("doc_id", F.monotonically_increasing_id()), "crowded")
         inner = _scan(parts.select("doc_id", "text"), min_bytes, report, seed_shares[1:])
-        inner = inner.join(parts.where("copy = 1"), "doc_id").select(*_FOUND_COLUMNS)
         if report is _covered_runs:
-            inner = chained(inner, "bucket", "fragment", "piece")
+            inner = chained(inner, "doc_id", "piece")
+        inner = inner.join(parts.where("copy = 1"), "doc_id").select(*_FOUND_COLUMNS)
         roomy = counted.join(crowded, "bucket", "left_anti")
         found = _scan_buckets(roomy, min_bytes, report).unionByName(inner)
     everywhere = placed.join(found, ["bucket", "fragment"])
-    return everywhere.selectExpr("doc_id", "place + start AS start", "place + end AS end", "piece")
+    if report is _covered_runs:
+        bounds = "place + start AS start", "place + stride * (times - 1) + end AS end"
+    else:
+        everywhere = everywhere.withColumn("step", F.expr("explode(sequence(0, times - 1))"))
+        bounds = "place + stride * step + start AS start", "place + stride * step + end AS end"
+    return everywhere.selectExpr("doc_id", *bounds, "piece")
 
 
 def _crowded_buckets(placed: DataFrame) -> DataFrame | None:
@@ -142,20 +149,43 @@ def _fragments(docs: DataFrame, min_bytes: int, seed: int) -> DataFrame:
         keys = [part for values, _, _, recurring in runs for part in (values, recurring)]
         return np.concatenate([np.empty(0, np.uint64), *keys])
 
-    def candidates(doc_id: int, text: bytes, counts_of: CountsOf) -> Iterator[tuple]:
+    def shared_fragments(text: bytes, counts_of: CountsOf) -> Iterator[tuple]:
         for values, starts, stops, _ in _minimizer_runs(text, min_bytes, seed):
             shared = counts_of(values) > 1
             runs = (part[shared].tolist() for part in (values.view(np.int64), starts, stops))
             for bucket, first, stop in zip(*runs):
                 for start in range(first, stop, FRAGMENT_WINDOWS):
                     end = min(stop, start + FRAGMENT_WINDOWS) + min_bytes - 1
-                    yield bucket, doc_id, start, text[start:end]
+                    yield bucket, text[start:end], start
+
+    def candidates(doc_id: int, text: bytes, counts_of: CountsOf) -> Iterator[tuple]:
+        for bucket, *run in _progressions(shared_fragments(text, counts_of), min_bytes):
+            yield bucket, doc_id, *run
 
     rows = map_with_counts(docs, keys_of, candidates, _FRAGMENTS)
     described = {"fragment": F.xxhash64("text"), "windows": F.length("text") - min_bytes + 1}
     return stored(rows.withColumns(described), "fragments")
 
 
+def _progressions(fragments: Iterable[tuple], max_stride: int) -> Iterator[tuple]:
+    """Add ``stride`` and ``times``: a fragment that recurs at short, equal steps is one row.
+
+    Periodic text would otherwise give a row for every period. A stride is at most a window long,
+    so whatever repeats in such a fragment covers the whole progression without a gap.
+    """
+    growing: dict[tuple, tuple[int, int, int]] = {}
+    for bucket, text, place in fragments:
+        if (bucket, text) in growing:
+            first, stride, times = growing[bucket, text]
+            step = place - first - stride * (times - 1)
+            if step == stride or times == 1 and step <= max_stride:
+                growing[bucket, text] = first, step, times + 1
+                continue
+            yield bucket, text, first, stride, times
+        growing[bucket, text] = place, 0, 1
+    yield from ((*fragment, *run) for fragment, run in growing.items())
+
+
 def _minimizer_runs(text: bytes, min_bytes: int, seed: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Runs of windows with one minimizer, slice by slice: its value, their starts and stops.
 

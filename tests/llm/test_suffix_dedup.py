@@ -50,6 +50,14 @@ def test_removal_is_exact_however_crowded_the_buckets(spark, monkeypatch, length
     assert got == _expected(by_id(rows), length)
 
 
+def test_periodic_runs_that_crowd_a_bucket_are_removed_exactly(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "BUCKET_WINDOWS", 500)
+    rows = [(n, f"{n}:{'to be ' * (60 + 9 * n)}{n}.{'ab' * (190 + n)}") for n in range(30)]
+    result = remove_repeats(frame(spark, rows)).collect()
+    got = {row.doc_id: (row.n_bytes, len(row.spans), bytes(row.kept)) for row in result}
+    assert got == _expected(by_id(rows), 400)
+
+
 def test_a_repeat_must_reach_the_length_within_one_document(spark):
     text = prose(random.Random(0), 400)
     rows = [(1, text[:400]), (2, f"#{text[:400]}#"), (3, text[900:1299]), (4, text[900:1299] + "#")]
