@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 import os
 import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from itertools import chain
 
@@ -21,6 +21,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from apptrail.llm.batches import BATCH_ROWS
+
 # The split pattern that goes with the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -124,16 +126,13 @@ class ByteBpe:
 
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            ids_of = (
-                shared.value.setdefault("merged", _PackedIds(shared.value["ranks"])).__getitem__
-            )
-            split = partial(regex.compile(pattern).findall, concurrent=False)
-            for texts in batches:
-                packed = [b"".join(map(ids_of, split(text.as_py()))) for text in texts]
+            encoded = _encoder(shared, pattern)
+            for texts in _sliced(batches):
+                packed = [encoded(text.as_py()) for text in texts]
                 ends = np.cumsum([0, *map(len, packed)]) // 4
                 yield pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), "<i4"))
 
-        return encode(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
+        return encode(_valid(text))
 
     def decode(self, ids: Column) -> Column:
         """The bytes of a list of ids. A null list is empty, and an unknown id gives null."""
@@ -141,30 +140,63 @@ class ByteBpe:
 
         @F.arrow_udf("binary")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            by_id = {rank: token for token, rank in shared.value["ranks"].items()}
-            n_ids = max(by_id) + 1
-            tokens = pa.array(chain(map(by_id.get, range(n_ids)), [None]), pa.binary())
+            decoded = _decoder(shared)
+            for lists in _sliced(batches):
+                rows = (decoded(listed.values.fill_null(-1).to_numpy()) for listed in lists)
+                yield pa.array(rows, pa.binary())
 
-            def bytes_of(listed: pa.ListScalar) -> bytes | None:
-                numbers = listed.values.fill_null(-1).to_numpy()
-                found = tokens.take(np.where((numbers < 0) | (numbers > n_ids), n_ids, numbers))
-                if found.null_count:
-                    return None
-                _, ends, content = found.buffers()
-                return content[: np.frombuffer(ends, np.int32)[len(found)]].to_pybytes()
+        return decode(F.coalesce(ids, F.array().cast("array<int>")))
 
-            for lists in batches:
-                yield pa.array(map(bytes_of, lists), pa.binary())
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's ``packed_ids`` and the bytes ``decoded`` from them.
 
-        return decode(F.coalesce(ids, F.array().cast("array<int>")))
+        The ids are little-endian unsigned 32-bit integers, the layout of a token file, and the text
+        is read as by ``encode``. Both directions run in one Python worker: as separate steps they
+        take a worker each, and every reused worker comes to hold its own cache of merged pieces.
+        """
+        shared, pattern = self._shared, self._pattern
+
+        @F.arrow_udf("struct<packed_ids: binary, decoded: binary>")
+        def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encoded, decoded = _encoder(shared, pattern), _decoder(shared)
+            for texts in _sliced(batches):
+                packed = [encoded(text.as_py()) for text in texts]
+                restored = [decoded(np.frombuffer(ids, "<i4")) for ids in packed]
+                fields = [pa.array(values, pa.binary()) for values in (packed, restored)]
+                yield pa.StructArray.from_arrays(fields, ["packed_ids", "decoded"])
+
+        return round_trip(_valid(text))
+
+
+def _valid(text: Column) -> Column:
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
+def _sliced(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Few rows at a time, since a text's ids can take four times its size."""
+    for batch in batches:
+        for start in range(0, len(batch), BATCH_ROWS):
+            yield batch.slice(start, BATCH_ROWS)
+
+
+def _encoder(shared: Broadcast, pattern: str) -> Callable[[str], bytes]:
+    """A function from a text to its packed ids."""
+    ids_of = shared.value.setdefault("merged", _PackedIds(shared.value["ranks"])).__getitem__
+    split = partial(regex.compile(pattern).findall, concurrent=False)
+    return lambda text: b"".join(map(ids_of, split(text)))
 
 
-def packed_ids(ids: Column) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, the layout of a token file."""
+def _decoder(shared: Broadcast) -> Callable[[np.ndarray], bytes | None]:
+    """A function from ids to their bytes, or to None if one of them is unknown."""
+    by_id = {rank: token for token, rank in shared.value["ranks"].items()}
+    n_ids = max(by_id) + 1
+    tokens = pa.array(chain(map(by_id.get, range(n_ids)), [None]), pa.binary())
 
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        rows = (row.values.to_numpy().astype("<u4").tobytes() for row in lists)
-        return pa.array(rows, pa.binary())
+    def decoded(ids: np.ndarray) -> bytes | None:
+        found = tokens.take(np.where((ids < 0) | (ids > n_ids), n_ids, ids))
+        if found.null_count:
+            return None
+        _, ends, content = found.buffers()
+        return content[: np.frombuffer(ends, np.int32)[len(found)]].to_pybytes()
 
-    return pack(F.coalesce(ids, F.array().cast("array<int>")))
+    return decoded

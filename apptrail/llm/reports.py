@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apptrail.llm.bpe import ByteBpe, packed_ids, read_ranks
+from apptrail.llm.bpe import ByteBpe, read_ranks
 from apptrail.llm.chats import format_chats
 from apptrail.llm.corpus import documents, read_corpus_table, utf8
 from apptrail.llm.decontamination import contamination, items_from_texts
@@ -102,11 +102,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = N
     """Each document's token count, with digests of its ids and of the bytes that they decode to."""
     bpe = ByteBpe(spark, read_ranks(rank_file))
     docs = documents(read_corpus_table(spark, data_dir, "documents"))
-    return docs.select("doc_id", bpe.encode(F.col("text").cast("string")).alias("ids")).select(
+    trip = bpe.round_trip(F.col("text").cast("string"))
+    return docs.select("doc_id", trip.alias("trip")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.expr("length(trip.packed_ids) DIV 4").alias("n_tokens"),
+        F.sha2("trip.packed_ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

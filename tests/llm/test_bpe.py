@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from apptrail.llm.batches import BATCH_ROWS
 from apptrail.llm.bpe import SPLIT_PATTERN, ByteBpe, merge_piece, read_ranks
 from apptrail.llm.reports import bpe_round_trip
 from tests.llm.made_up_texts import frame, stored_rows
@@ -67,3 +68,17 @@ def test_the_report_on_the_sample(spark, sample_root):
         )
         expected[doc_id] = len(ids), *digests
     assert {row[0]: row[1:] for row in bpe_round_trip(spark, str(data_dir)).collect()} == expected
+
+
+def test_round_trip_takes_one_python_step_and_keeps_rows_aligned(spark):
+    bpe = ByteBpe(spark, read_ranks())
+    texts = [None, "", *(f"row {n} é" * (n % 7) for n in range(3 * BATCH_ROWS))]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string").coalesce(1)
+    trips = rows.select("text", bpe.round_trip(F.col("text")).alias("trip"))
+    trips = trips.select("text", "trip.*")
+    assert trips._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    found = trips.withColumn("ids", bpe.encode(F.col("text"))).collect()
+    assert [row.text for row in found] == texts
+    for text, packed, decoded, ids in found:
+        assert packed == struct.pack(f"<{len(ids)}I", *ids)
+        assert decoded == (text or "").encode()
