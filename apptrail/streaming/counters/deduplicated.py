@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,18 +31,28 @@ def start_deduplicated_counts(spark: SparkSession, settings: JobSettings) -> Str
     one batch. The same aggregation keeps each day and city's number of lines as a subtotal.
     """
     startups = counted_startups(settings.lines(spark)).withColumns(
-        {"startup": F.struct(*STARTUP.columns), "batch_time": F.current_timestamp()}
+        {"startup": F.struct(*STARTUP.columns), "batch_id": _batch_id()}
     )
     sightings = (
         with_day_and_city(startups)
         .groupingSets([["day", "city", "startup"], ["day", "city"]], "day", "city", "startup")
-        .agg(F.expr("count(*) AS n_lines"), F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .agg(F.expr("count(*) AS n_lines"), F.expr("min(batch_id) = max(batch_id) AS is_new"))
         .selectExpr("day", "city", "startup IS NULL AS is_subtotal", "n_lines", "is_new")
     )
     store = Store(spark, settings.store)
     return start_job(sightings, settings, store, _count_new_startups, large_state=True)
 
 
+def _batch_id() -> Column:
+    """The micro-batch's number, which Spark tells only its tasks. A clock reading could repeat."""
+
+    def beside(partitions: pa.Array) -> pa.Array:
+        batch_id = int(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
+        return pa.repeat(batch_id, len(partitions))
+
+    return F.arrow_udf(beside, "long").asNondeterministic()("partition_id")
+
+
 def _count_new_startups(batch: Batch) -> None:
     key = list(DEDUPLICATED_COUNTS.key)
     changed = batch.keep(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+import re
 import shutil
 from dataclasses import replace
 from functools import partial, partialmethod
@@ -122,6 +123,29 @@ def test_restarts_and_replays_change_nothing(spark, settings, awkward_dir, name,
     assert_matches_spec(stored(spark, settings, table), name, awkward_dir)
 
 
+def test_a_resend_is_known_when_two_batches_read_the_same_clock(spark, settings, monkeypatch):
+    start = deduplicated.start_deduplicated_counts
+    deliver(settings, messages_of([startup_line()]))
+    start(spark, settings).awaitTermination()
+    deliver(settings, messages_of([startup_line(), startup_line(userId="u2")], first_offset=1))
+
+    def fail(*args, **kwargs) -> None:
+        raise OSError("the file system went away")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Store, "commit", fail)
+        start(spark, settings).awaitTermination()
+    # The second batch is planned but not done. Its clock reading is made up for the test.
+    first, second = (Path(settings.checkpoint, "offsets", batch) for batch in "01")
+    clock = re.compile(r'"batchTimestampMs":\d+')
+    second.write_text(clock.sub(clock.search(first.read_text())[0], second.read_text()))
+    second.with_name(".1.crc").unlink(missing_ok=True)
+    start(spark, settings).awaitTermination()
+
+    counts = stored(spark, settings, deduplicated.DEDUPLICATED_COUNTS).collect()
+    assert [(row.click_count, row.n_resent) for row in counts] == [(2, 1)]
+
+
 def test_new_users_are_remembered_across_restarts(spark, settings, awkward_dir):
     history = read_table(spark, awkward_dir, "startup_logs")
     run_through_trouble(spark, settings, partial(newcomers.start_new_users, history=history))
