@@ -11,7 +11,7 @@ from contextlib import contextmanager, suppress
 from pyspark.sql import SparkSession
 
 # Spark's readers skip names that start like this.
-_HIDDEN = ("_", ".")
+HIDDEN = ("_", ".")
 _PATTERN_SYNTAX = re.compile(r"([\\{}\[\]*?])")
 
 
@@ -19,6 +19,7 @@ class Folder:
     """A path on the cluster's file system. Publishing relies on its renames being atomic."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
         self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
@@ -28,6 +29,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return self._at(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelt out, as a task needs it."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path(self.path))
 
@@ -40,7 +46,7 @@ class Folder:
         found = self._paths_of(self._files.globStatus(self._hadoop_path(pattern)))
         listing = self._as_list(found).mkString("\n")
         paths = (path.split("/")[-depth:] for path in listing.splitlines())
-        return sorted("/".join(p) for p in paths if not any(n.startswith(_HIDDEN) for n in p))
+        return sorted("/".join(p) for p in paths if not any(n.startswith(HIDDEN) for n in p))
 
     def create(self) -> None:
         """Make the folder and those above it, unless they are there."""

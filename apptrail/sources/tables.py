@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from apptrail.schemas import TABLE_SCHEMAS
 
@@ -23,3 +28,10 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, in a form that the optimizer removes from joins and unions."""
     return spark.sql(f"SELECT r.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS r) LIMIT 0")
+
+
+def local_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
+    """A few rows as part of the plan, which no Python worker has to unpack. Absent values are null."""
+    columns = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist(list(rows), to_arrow_schema(columns))
+    return spark.createDataFrame(table, columns)
