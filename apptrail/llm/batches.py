@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, islice
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,6 +36,22 @@ def table_of(rows: Iterable[tuple], schema: pa.Schema) -> pa.Table:
     return pa.Table.from_batches(batches_of(rows, schema), schema)
 
 
+def slices(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Consecutive ``(start, stop)`` whose sizes add up to at most ``limit``, or that hold one."""
+    ends, start = np.cumsum(sizes, dtype=np.int64), 0
+    while start < len(sizes):
+        stop = max(start + 1, int(ends.searchsorted(ends[start] - sizes[start] + limit, "right")))
+        yield start, stop
+        start = stop
+
+
+def by_text_bytes(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with at most ``limit`` bytes of ``text``, or with one document."""
+    for batch in batches:
+        for start, stop in slices(pc.binary_length(batch["text"]).to_numpy(), limit):
+            yield batch.slice(start, stop - start)
+
+
 def map_partitions(
     rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:

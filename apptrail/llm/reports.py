@@ -10,11 +10,14 @@ from apptrail.llm.chats import format_chats
 from apptrail.llm.corpus import documents, read_corpus_table, utf8
 from apptrail.llm.decontamination import contamination, items_from_texts
 from apptrail.llm.jaccard_join import near_duplicate_groups
+from apptrail.llm.lexical_search import search
 from apptrail.llm.quality import quality_scores
 from apptrail.llm.seed_extend import remove_repeated_passages
 from apptrail.llm.sharding import interleave
 from apptrail.llm.suffix_dedup import remove_repeats
+from apptrail.llm.token_files import read_token_files, write_token_files
 from apptrail.llm.url_filter import filter_urls, page_lexicon
+from apptrail.workspace import new_folder
 
 # Host, path and verdict of the rules that overrule the URL model.
 URL_RULES = (
@@ -28,6 +31,38 @@ SHARDS = 24
 # What a row takes in a shard besides its text.
 ROW_OVERHEAD_BYTES = 8
 
+# What ``benchmark_search`` returns, stated for DuckDB. It is only there to test the job against.
+BENCHMARK_SEARCH_SQL = r"""
+WITH texts AS (
+    SELECT false AS is_item, doc_id AS id, text FROM documents
+    UNION ALL
+    SELECT true, item_id, max(text) FROM benchmark WHERE item_id IS NOT NULL GROUP BY item_id
+),
+bags AS MATERIALIZED (
+    SELECT is_item, id, term, count(*) AS tf
+    FROM (SELECT is_item, id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM texts)
+    GROUP BY ALL
+),
+norms AS (
+    SELECT id, 75 + 25 * n * count(*) OVER () // sum(n) OVER () AS m, count(*) OVER () AS n_docs
+    FROM (SELECT id, sum(tf) AS n FROM bags WHERE NOT is_item GROUP BY id)
+),
+postings AS (
+    SELECT id AS doc_id, term, 1000000000 * tf // (1000 * tf + 12 * m) * CAST(
+        floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1))) AS BIGINT
+    ) AS gain
+    FROM bags JOIN norms USING (id) WHERE NOT is_item
+)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS INT)
+    AS rank, doc_id, score
+FROM (SELECT id AS item_id, doc_id, CAST(sum(tf * gain) AS BIGINT) AS score
+      FROM bags JOIN postings USING (term) WHERE is_item GROUP BY ALL)
+WHERE score > 0 QUALIFY rank <= 20
+"""
+
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur twice anywhere."""
@@ -121,6 +156,23 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
 
 
+def token_file_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Each document's place in the token stream and a checksum of its ids, read from the files."""
+    folder = new_folder(spark, "tokens")
+    write_token_files(read_corpus_table(spark, data_dir, "documents"), folder, tokenizer_file)
+    return read_token_files(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each test item best."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return search(docs, read_corpus_table(spark, data_dir, "benchmark"))
+
+
 def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return items_from_texts(read_corpus_table(spark, data_dir, "benchmark"))
 

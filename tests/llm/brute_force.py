@@ -1,7 +1,9 @@
-"""The definitions of the deduplicating operators, spelt out without any cleverness."""
+"""The definitions of the operators, spelt out without any cleverness."""
 
 from __future__ import annotations
 
+import math
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -77,3 +79,59 @@ def components(nodes, edges) -> dict[int, int]:
                 labels[a] = labels[b] = min(labels[a], labels[b])
                 changed = True
     return labels
+
+
+def is_one_edit(a: str, b: str) -> bool:
+    shorter, longer = sorted((a, b), key=len)
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    return len(longer) - len(shorter) == 1 and any(
+        longer[:i] + longer[i + 1 :] == shorter for i in range(len(longer))
+    )
+
+
+def near_words(words) -> dict[str, set[str]]:
+    """Every edit of every word is tried, for vocabularies too large to compare pair by pair."""
+    near, alphabet = defaultdict(set), set("".join(words))
+    for word in words:
+        for i in range(len(word)):
+            for other in (word[:i] + letter + word[i + 1 :] for letter in ("", *alphabet)):
+                if other != word and other in words:
+                    near[word].add(other)
+                    near[other].add(word)
+    return near
+
+
+def variants(counts: dict[str, int], near: dict[str, set[str]], ratio: int = 5) -> set[tuple]:
+    forms = {}
+    for word, n in counts.items():
+        best = min(near[word], key=lambda other: (-counts[other], other), default=None)
+        forms[word] = best if best and counts[best] >= ratio * n else None
+    rows = set()
+    for word, n in counts.items():
+        root = word
+        while forms[root]:
+            root = forms[root]
+        rows.add((word, forms[word], root, n, len(near[word]), counts.get(forms[word])))
+    return rows
+
+
+def rankings(docs: dict[int, str], items: dict[int, str], places: int) -> list[tuple]:
+    def terms(text: str) -> list[bytes]:
+        return re.findall(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text.encode().lower())
+
+    bags = {doc_id: Counter(terms(text)) for doc_id, text in docs.items() if terms(text)}
+    total = sum(bag.total() for bag in bags.values())
+    norms = {doc_id: 75 + 25 * bag.total() * len(bags) // total for doc_id, bag in bags.items()}
+    holding = Counter(term for bag in bags.values() for term in bag)
+    rows = []
+    for item_id, text in sorted(items.items()):
+        scores = Counter()
+        for term in terms(text):
+            weight = math.floor(1000 * math.log((2 * len(bags) + 2) / (2 * holding[term] + 1)))
+            for doc_id, bag in bags.items():
+                tf = bag[term]
+                scores[doc_id] += weight * (10**9 * tf // (1000 * tf + 12 * norms[doc_id]))
+        best = sorted((-score, doc_id) for doc_id, score in scores.items() if score > 0)[:places]
+        rows += [(item_id, rank, doc_id, -score) for rank, (score, doc_id) in enumerate(best, 1)]
+    return rows
