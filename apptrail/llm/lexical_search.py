@@ -10,8 +10,8 @@ A score depends only on how often a document has the queries' terms, and on its
 
 Terms are runs of ASCII letters, digits and anything beyond ASCII, with A to Z in lower case. With
 ``N`` documents that have terms, ``L`` terms in all, ``n`` in a document and ``df`` documents that
-hold a term, the term weighs ``w = floor(1000 ln((2N + 2) / (2 df + 1)))`` and the document's norm is
-``m = 75 + 25 n N div L``. Each of a query's terms, repeats included, adds
+hold a term, the term weighs ``w = floor(1000 ln((2N + 2) / (2 df + 1)))`` and the document's norm
+is ``m = 75 + 25 n N div L``. Each of a query's terms, repeats included, adds
 ``w (10^9 tf div (1000 tf + 12 m))``. That is BM25 with k1 = 1.2 and b = 0.25.
 """
 

@@ -96,7 +96,7 @@ def _near_words(words: DataFrame) -> DataFrame:
 
 
 def _groups(words: DataFrame) -> DataFrame:
-    """The members of all groups that can hold a pair. A word enters as the longer and the shorter."""
+    """The members of all groups that can hold a pair. A word may be its longer or shorter."""
     crowded = words.selectExpr(
         "word", "n", "explode(array(length(word), length(word) + 1)) AS longer"
     ).selectExpr("*", "0 AS low", "longer AS high")
@@ -119,7 +119,7 @@ def _groups(words: DataFrame) -> DataFrame:
 
 
 def _compared(members: Iterator[tuple]) -> Iterator[tuple]:
-    """A group comes with its best forms first, so the first near word of each is the one to keep."""
+    """A group comes with its best forms first, so each word's first near word is its best."""
     for (_, longer, low, high), rows in groupby(members, lambda row: row[: len(_GROUP)]):
         *_, words, uses = zip(*rows)
         counts, firsts = neighbours(words, longer, range(low, high))

@@ -17,7 +17,7 @@ from tests.llm.made_up_texts import by_id, frame, prose, tangled_rows
 ITEMS = "item_id long, text string"
 
 
-@pytest.mark.parametrize(("places", "block_bytes", "cells"), [(20, 1 << 20, 1 << 20), (3, 1500, 50)])
+@pytest.mark.parametrize(("places", "block_bytes", "cells"), [(20, 10**6, 10**6), (3, 1500, 50)])
 def test_rankings_are_exact_in_any_blocks(spark, monkeypatch, places, block_bytes, cells):
     monkeypatch.setattr(lexical_search, "BLOCK_BYTES", block_bytes)
     monkeypatch.setattr(term_bags, "_CELLS_AT_ONCE", cells)
