@@ -1,10 +1,11 @@
-"""The command line: ``python -m apptrail`` with ``stream``, ``archive`` or ``run``."""
+"""The command line: ``deploy``, ``stream``, ``archive``, ``text`` or ``run``."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,20 +21,27 @@ from apptrail.plans.archive.warehouse import load_archive, warehouse_inventory
 from apptrail.plans.users.erasure import erase_from_archive
 from apptrail.schemas import TABLE_SCHEMAS
 from apptrail.session import build_session
+from apptrail.sinks.store import Store
 from apptrail.sinks.tables import publish_table
 from apptrail.sources.archive import read_archive
+from apptrail.sources.text import load_text_lines
 from apptrail.sources.topic import KafkaTopic, StoredTopic, intake_limit
+from apptrail.streaming.archive_source import BYTES_PER_BATCH, GrowingArchive
+from apptrail.streaming.consumer import take_over_commits
 from apptrail.streaming.counters.cell_sync import start_cell_sync
 from apptrail.streaming.counters.day_close import start_day_close
 from apptrail.streaming.counters.deduplicated import start_deduplicated_counts
+from apptrail.streaming.counters.follower import start_archive_follower
 from apptrail.streaming.counters.online import start_counter
 from apptrail.streaming.counters.paced import RATE_PER_PARTITION, start_paced_consumer
 from apptrail.streaming.counters.running import start_running_counts
 from apptrail.streaming.counters.trending import start_trending_cities
+from apptrail.streaming.deployment import MEMBERS, Deployment
 from apptrail.streaming.errors.launch_failures import start_launch_failures
 from apptrail.streaming.errors.spikes import start_error_spike_alerts
 from apptrail.streaming.ingest.archiver import start_archiver
 from apptrail.streaming.ingest.health import start_ingest_health
+from apptrail.streaming.ingest.loader import start_record_loader
 from apptrail.streaming.ingest.routing import start_routing
 from apptrail.streaming.job import DEFAULT_TRIGGER_SECONDS, JobSettings
 from apptrail.streaming.users.newcomers import start_new_users
@@ -41,6 +49,7 @@ from apptrail.streaming.users.sessions import start_user_sessions
 
 # The streams that need no settings beyond those that all streams have.
 _PLAIN_STREAMS = {
+    "loader": start_record_loader,
     "routing": start_routing,
     "health": start_ingest_health,
     "deduplicated": start_deduplicated_counts,
@@ -50,21 +59,65 @@ _PLAIN_STREAMS = {
     "launch-failures": start_launch_failures,
     "error-spikes": start_error_spike_alerts,
 }
+# The streams that run as consumers, and so can hold each single partition to a rate.
+_CONSUMERS = ("counter", "archiver", "running-counts", "cell-sync", "paced-consumer")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="apptrail", description="Spark jobs for app logs.")
     commands = parser.add_subparsers(required=True)
+    _add_deployment(commands.add_parser("deploy", help="run both counters and the archiver"))
     streams = commands.add_parser("stream", help="start a streaming job")
     _add_streams(streams.add_subparsers(required=True, metavar="JOB"))
     archive = commands.add_parser("archive", help="work on an existing text archive")
     _add_archive_jobs(archive.add_subparsers(required=True, metavar="JOB"))
+    text = commands.add_parser("text", help="load plain text files as a table of numbered lines")
+    text.add_argument("path", help="text file, or folder of them")
+    text.add_argument("--into", required=True, help="new folder for the table")
+    text.set_defaults(command=lambda spark, args: load_text_lines(spark, args.path, args.into))
     jobs = commands.add_parser("run", help="run a job once over stored tables")
     _add_jobs(jobs.add_subparsers(required=True, metavar="JOB"))
     args = parser.parse_args(argv)
     args.command(build_session(), args)
 
 
+def _add_deployment(parser: argparse.ArgumentParser) -> None:
+    _add_topic(parser)
+    each = {"nargs": len(MEMBERS), "metavar": ("ALL", "VALIDATED", "ARCHIVER")}
+    parser.add_argument("--folder", required=True, help="folder for the stores and checkpoints")
+    parser.add_argument("--archive", required=True, help="root folder of the archive")
+    parser.add_argument("--groups", default=[m.group for m in MEMBERS], **each)
+    parser.add_argument(
+        "--trigger-seconds", type=float, default=[m.trigger_seconds for m in MEMBERS], **each
+    )
+    parser.add_argument("--only", nargs="+", metavar="GROUP", help="run just these of the jobs")
+    parser.add_argument(
+        "--rate", type=float, default=RATE_PER_PARTITION, help="per second, counter and partition"
+    )
+    parser.add_argument("--commits", help="offset commits to start from")
+    parser.add_argument("--group", default=DEFAULT_GROUP, help="whose commits to start from")
+    parser.add_argument("--drain", action="store_true", help="stop once the backlog is read")
+    parser.add_argument("--verify", metavar="MESSAGES", help="then check against stored messages")
+    parser.set_defaults(command=_deploy)
+
+
+def _deploy(spark: SparkSession, args: argparse.Namespace) -> None:
+    members = [
+        replace(member, group=group, trigger_seconds=seconds)
+        for member, group, seconds in zip(MEMBERS, args.groups, args.trigger_seconds)
+        if group in (args.only or args.groups)
+    ]
+    if len(members) != len(set(args.only or args.groups)):
+        raise SystemExit("--groups must differ, and --only must name some of them")
+    topic = _topic(args)
+    jobs = Deployment(spark, topic, args.folder, args.archive, members, args.rate, args.drain)
+    commits = _table(spark, "offset_commits", args.commits)
+    jobs.run(None if commits is None else group_positions(commits, args.group))
+    if args.verify:
+        jobs.verify(_table(spark, "log_messages", args.verify))
+    jobs.positions().show()
+
+
 def _add_streams(streams: argparse._SubParsersAction) -> None:
     counter = _stream_parser(streams, "counter", start_counter, _start_counter)
     counter.add_argument("--profile", choices=[p.name for p in PROFILES], default=VALIDATED.name)
@@ -88,9 +141,15 @@ def _add_streams(streams: argparse._SubParsersAction) -> None:
         "--partition-rate", type=float, default=RATE_PER_PARTITION, help="messages a second"
     )
 
+    follower = streams.add_parser("follow-archive", help=_summary(start_archive_follower))
+    follower.add_argument("--archive", required=True, help="root folder of the archive")
+    follower.add_argument("--bytes-per-batch", type=int, default=BYTES_PER_BATCH)
+    _add_progress(follower)
+    follower.set_defaults(command=_follow_archive)
+
     for resuming in (counter, archiver, cell_sync, paced):
         resuming.add_argument("--commits", help="offset commits to start from")
-        resuming.add_argument("--group", default=DEFAULT_GROUP, help="whose commits to use")
+        resuming.add_argument("--group", default=DEFAULT_GROUP, help="the job's consumer group")
     for dated in (counter, archiver, running):
         dated.add_argument("--zone", default="UTC", help="time zone of days and minutes")
     for name, start in _PLAIN_STREAMS.items():
@@ -104,36 +163,58 @@ def _stream_parser(
     start: Callable[[SparkSession, JobSettings, argparse.Namespace], StreamingQuery],
 ) -> argparse.ArgumentParser:
     parser = streams.add_parser(name, help=_summary(documented))
+    _add_topic(parser)
+    _add_progress(parser)
+    limit = parser if name in _CONSUMERS else parser.add_mutually_exclusive_group()
+    limit.add_argument("--max-batch", type=int, help="most messages in one batch")
+    limit.add_argument("--rate", type=float, help="most messages per second and partition")
+    parser.set_defaults(
+        command=lambda spark, args: start(spark, _settings(name, args), args).awaitTermination()
+    )
+    return parser
+
+
+def _add_topic(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--brokers", help="Kafka brokers, as host:port,host:port")
     source.add_argument("--messages", help="Parquet file or folder of stored messages")
     parser.add_argument("--topic", default="app-logs", help="Kafka topic")
     parser.add_argument("--partitions", type=int, help="number of partitions of the topic")
+
+
+def _add_progress(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--store", required=True, help="folder for the job's tables")
     parser.add_argument("--checkpoint", required=True, help="folder for the job's progress")
     parser.add_argument("--trigger-seconds", type=float, help="time between batches")
-    limit = parser.add_mutually_exclusive_group()
-    limit.add_argument("--max-batch", type=int, help="most messages in one batch")
-    limit.add_argument("--rate", type=float, help="most messages per second and partition")
     parser.add_argument("--drain", action="store_true", help="stop once the backlog is read")
-    parser.set_defaults(
-        command=lambda spark, args: start(spark, _settings(args), args).awaitTermination()
-    )
-    return parser
 
 
-def _settings(args: argparse.Namespace) -> JobSettings:
+def _topic(args: argparse.Namespace) -> KafkaTopic | StoredTopic:
     if args.brokers:
-        topic = KafkaTopic(args.brokers, args.topic, args.partitions)
-    else:
-        topic = StoredTopic(args.messages)
-    seconds, limit = args.trigger_seconds, args.max_batch
-    if args.rate:
-        if not args.partitions:
-            raise SystemExit("--rate needs --partitions")
-        seconds = seconds or DEFAULT_TRIGGER_SECONDS
-        limit = intake_limit(args.rate, seconds, args.partitions)
-    return JobSettings(topic, args.store, args.checkpoint, seconds, args.drain, limit)
+        return KafkaTopic(args.brokers, args.topic, args.partitions)
+    return StoredTopic(args.messages)
+
+
+def _settings(stream: str, args: argparse.Namespace) -> JobSettings:
+    settings = JobSettings(
+        _topic(args), args.store, args.checkpoint, args.trigger_seconds, args.drain, args.max_batch
+    )
+    if stream in _CONSUMERS:
+        group = getattr(args, "group", DEFAULT_GROUP)
+        return replace(settings, rate_per_partition=args.rate, group=group)
+    if not args.rate:
+        return settings
+    if not args.partitions:
+        raise SystemExit("--rate needs --partitions")
+    seconds = args.trigger_seconds or DEFAULT_TRIGGER_SECONDS
+    limit = intake_limit(args.rate, seconds, args.partitions)
+    return replace(settings, trigger_seconds=seconds, max_messages_per_batch=limit)
+
+
+def _follow_archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    settings = JobSettings(None, args.store, args.checkpoint, args.trigger_seconds, args.drain)
+    archive = GrowingArchive(args.archive, args.bytes_per_batch)
+    start_archive_follower(spark, settings, archive).awaitTermination()
 
 
 def _start_counter(
@@ -162,7 +243,8 @@ def _start_paced(
     spark: SparkSession, settings: JobSettings, args: argparse.Namespace
 ) -> StreamingQuery:
     commits = _table(spark, "offset_commits", args.commits)
-    return start_paced_consumer(spark, settings, commits, args.group, args.partition_rate)
+    rate = args.rate or args.partition_rate
+    return start_paced_consumer(spark, settings, commits, args.group, rate)
 
 
 def _start_running(
@@ -178,8 +260,12 @@ def _start_new_users(
 
 
 def _positions(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    """The group's stored positions. Its commits are copied into the store, to be continued."""
     commits = _table(spark, "offset_commits", args.commits)
-    return None if commits is None else group_positions(commits, args.group)
+    if commits is None:
+        return None
+    take_over_commits(Store(spark, args.store), commits.where(commits.group_id == args.group))
+    return group_positions(commits, args.group)
 
 
 def _table(spark: SparkSession, name: str, path: str | None) -> DataFrame | None:
@@ -189,12 +275,18 @@ def _table(spark: SparkSession, name: str, path: str | None) -> DataFrame | None
 def _add_archive_jobs(jobs: argparse._SubParsersAction) -> None:
     def add(name: str, documented: Callable, job: Callable, **paths: str) -> None:
         parser = jobs.add_parser(name, help=_summary(documented))
+        if "first_bucket" in inspect.signature(documented).parameters:
+            parser.add_argument("--first-bucket", help="first bucket to look at, as yyyyMM/dd/HHmm")
+            parser.add_argument("--last-bucket", help="last bucket to look at")
         parser.add_argument("root", help="root folder of the archive, in either layout")
         parser.add_argument("--output", help="new folder for the result; else some rows are shown")
         for option, meaning in paths.items():
             parser.add_argument(f"--{option}", required=True, help=meaning)
         parser.set_defaults(command=lambda spark, args: _deliver(job(spark, args), args.output))
 
+    def replay(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+        return replay_counts(spark, args.root, args.first_bucket, args.last_bucket)
+
     def audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         topic = _table(spark, "log_messages", args.messages)
         return audit_archive(topic, read_archive(spark, args.root), args.findings)
@@ -206,14 +298,14 @@ def _add_archive_jobs(jobs: argparse._SubParsersAction) -> None:
         return compact_archive(read_archive(spark, args.root), args.into)
 
     def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-        load_archive(spark, args.root, args.into)
+        load_archive(spark, args.root, args.into, args.first_bucket, args.last_bucket).show()
         return warehouse_inventory(spark, args.into)
 
     def erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         return erase_from_archive(spark.read.parquet(args.users), args.root, args.journal)
 
     messages, journal = "stored messages of the topic", "folder that takes the replaced files"
-    add("replay", replay_counts, lambda spark, args: replay_counts(spark, args.root))
+    add("replay", replay_counts, replay)
     add("audit", audit_archive, audit, messages=messages, findings="new folder for the wrong lines")
     add("repair", repair_archive, repair, messages=messages, journal=journal)
     add("compact", compact_archive, compact, into="root folder of the compacted archive")

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apptrail.functions.buckets import LINE_END, bucket_end
+from apptrail.operators.copies import repeated
 from apptrail.operators.joins import broadcast_if_small
 from apptrail.plans.archive.compaction import compact_archive, read_compacted
-from apptrail.sinks.archive import FILE_LINES, bucketed_lines, write_buckets, write_flat_buckets
+from apptrail.sinks.archive import bucketed_lines, stage_buckets, write_flat_buckets
 from apptrail.sinks.replacement import Journal
 from apptrail.sources.archive import archive_files, read_archive, read_archived_lines
 from apptrail.sources.tables import read_messages
@@ -26,7 +27,7 @@ def repair_archive(messages: DataFrame, root: str, journal_path: str) -> DataFra
     """
     spark = messages.sparkSession
     journal = Journal(spark, root, journal_path)
-    files = archive_files(spark, root).drop("content")
+    files = staged(archive_files(spark, root), "listing")
     last_bucket = files.where("n_bytes > 0").agg(F.max("bucket_path")).first()[0]
     if end := bucket_end(last_bucket):
         messages = messages.where(F.col("arrived_at") < end)
@@ -46,17 +47,10 @@ def repair_archive(messages: DataFrame, root: str, journal_path: str) -> DataFra
         buckets = broadcast_if_small(report.select("bucket_path").distinct())
         with journal.replacing(files.join(buckets, "bucket_path")) as entry:
             report.write.parquet(f"{entry.path}/report")
-            write_buckets(_copies(tally.join(buckets, "bucket_path")), f"{entry.path}/new")
+            stage_buckets(repeated(tally.join(buckets, "bucket_path"), "n_wanted"), entry / "new")
     return tally.drop("n_wanted")
 
 
-def _copies(tally: DataFrame) -> DataFrame:
-    """Each line ``n_wanted`` times, made a file's worth at a time so that no array is huge."""
-    runs = tally.withColumn("made", F.expr(f"explode(sequence(0L, n_wanted - 1, {FILE_LINES}L))"))
-    copies = F.expr(f"explode(array_repeat(line, int(least(n_wanted - made, {FILE_LINES}))))")
-    return runs.select("bucket_path", copies.alias("line"))
-
-
 def archive_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the stored archive out as files, mend and compact it, and count each line's copies."""
     folder = new_folder(spark, "repair")

@@ -1,4 +1,16 @@
-"""Loading a text archive into typed tables by event day, a run taking only what is new."""
+"""Keeping typed tables by event day equal to a text archive that grows, and is mended and erased.
+
+A run compares the archive's listing with the files that it has loaded, and opens only what changed:
+
+- New files beside unchanged ones are decoded and appended.
+- A bucket in which a loaded file has grown, gone or been rewritten is *revised*. It is read again,
+  and its digest, a sum over its lines, says whether it really differs from what was loaded.
+- The lines of a bucket that differs are matched with its loaded rows by their own digests. Only
+  the copies gained are decoded, and only table files with a copy that was lost are rewritten.
+
+A run's files are committed together with what it read, and then moved into the tables by tasks.
+The next run finishes an interrupted move. Rewritten files are kept with the commit, in ``_loads``.
+"""
 
 from __future__ import annotations
 
@@ -9,57 +21,155 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apptrail.folders import Folder
-from apptrail.functions.buckets import LINE_END
-from apptrail.functions.times import day_number, day_text, has_date
+from apptrail.functions.times import day_number, day_text, is_clock_set
 from apptrail.operators import records
+from apptrail.operators.copies import repeated
+from apptrail.operators.joins import broadcast_if_small
 from apptrail.schemas import RECORD_KINDS, RecordKind
 from apptrail.sinks.archive import write_buckets
+from apptrail.sinks.job_tables import BY_BUCKET_DAY
+from apptrail.sinks.replacement import finish_replacement, list_replaced
 from apptrail.sinks.store import Store, Table
-from apptrail.sources.archive import archive_files, open_archive_files, read_archived_lines
+from apptrail.sources.archive import archive_files, compare_files, in_buckets, read_archived_lines
+from apptrail.sources.byte_ranges import lines_in_ranges
 from apptrail.sources.tables import empty_table
-from apptrail.workspace import new_folder, staged
+from apptrail.task_files import LISTING_SCHEMA
+from apptrail.workspace import Scratch, checkpointed, new_folder
 
-# A commit takes at most this many files, whose names pass through the driver.
-FILES_PER_COMMIT = 20_000
 REJECTED, UNKNOWN_DAY = "rejected", "unknown"
 
-LOADED_FILES = Table("loaded_files", "file string, n_bytes bigint, n_lines bigint", key=("file",))
+LOADED_FILES = Table(
+    "loaded_files",
+    f"bucket_path string, {LISTING_SCHEMA}",
+    key=("bucket_path", "file"),
+    deleted_if="n_bytes IS NULL",
+    partition=BY_BUCKET_DAY,
+)
+# What every run did to each bucket's rows. A bucket's digest is the sum of its rows here.
+LEDGER = Table(
+    "ledger",
+    "bucket_path string, kind string, day string, n_added bigint, n_removed bigint,"
+    " digest decimal(38)",
+    partition=BY_BUCKET_DAY,
+)
+
 _SCHEMAS = {kind.name: kind.schema for kind in RECORD_KINDS} | {
     REJECTED: "line string, reason string"
 }
-_TABLES = "tables"
-
-
-def load_archive(spark: SparkSession, root: str, warehouse: str) -> None:
-    """Add the lines of new files, and the new lines of grown ones, to the warehouse's tables.
-
-    The rows are committed together with the list of what was read and then moved into their days'
-    folders; a run first finishes an interrupted move. Load an archive after it has been mended: a
-    file that was replaced by another counts as new.
+_LINE = ["bucket_path", "line_digest"]
+_PLACE = ["bucket_path", "kind", "day"]
+_LINE_DIGEST = "unhex(left(sha2(line, 256), 32)) AS line_digest"
+_WEIGHT = "CAST(xxhash64(line_digest) AS decimal(19))"
+
+
+def load_archive(
+    spark: SparkSession,
+    root: str,
+    warehouse: str,
+    first_bucket: str | None = None,
+    last_bucket: str | None = None,
+) -> DataFrame:
+    """Bring the tables in line with the archive; returns the changes by kind and day.
+
+    Buckets outside the range are left as they were loaded, which keeps the rows of days that the
+    archive has expired. A line is loaded once its terminator has been written.
     """
     store, tables = Store(spark, f"{warehouse}/_loads"), Folder(spark, warehouse)
-    listing = staged(archive_files(spark, root).select("file", "n_bytes"), "listing")
-    while True:
-        if commit := store.latest_commit():
-            (commit / _TABLES).merge_into(tables)
-        loaded = store.read(LOADED_FILES).toDF("file", "loaded_bytes", "loaded_lines")
-        grown = listing.join(loaded, "file", "left").where("n_bytes > coalesce(loaded_bytes, 0)")
-        pending = grown.select("file", "loaded_lines").orderBy("file").take(FILES_PER_COMMIT)
-        if not pending:
-            return
-        done = spark.createDataFrame(pending, "file string, loaded_lines bigint").fillna(0)
-        files = open_archive_files(spark, [f"{root}/{file}" for file, _ in pending])
-        pieces = F.split(F.expr("make_valid_utf8(string(content))"), LINE_END)
-        files = files.join(F.broadcast(done), "file").withColumn("pieces", pieces)
-        files = files.withColumn("n_lines", F.size("pieces").cast("long") - 1)
-        with store.committing(uuid.uuid4().hex, series="loads") as draft:
-            new = "slice(pieces, int(loaded_lines) + 1, int(greatest(n_lines - loaded_lines, 0)))"
-            lines = files.selectExpr(
-                *LOADED_FILES.columns, "bucket_path", f"explode_outer({new}) AS line"
+    if interrupted := store.latest_commit():
+        finish_replacement(interrupted, tables)
+    known = store.read(LOADED_FILES).where(in_buckets(first_bucket, last_bucket))
+    files = compare_files(archive_files(spark, root, first_bucket, last_bucket), known)
+    changes = {change for (change,) in files.select("change").distinct().collect()} - {"none"}
+    entries = empty_table(spark, LEDGER.schema)
+    if changes:
+        with store.committing(uuid.uuid4().hex, series="loads") as draft, Scratch(spark) as scratch:
+            run = _Run(Folder(spark, root), warehouse, store, scratch)
+            entries = run.prepare(files, draft, has_revisions=changes != {"new"})
+            store.write_all(draft, {LOADED_FILES: files.where("change != 'none'"), LEDGER: entries})
+        finish_replacement(store.latest_commit(), tables)
+    return entries.groupBy("kind", "day").agg(
+        F.expr("sum(n_added) AS n_added"), F.expr("sum(n_removed) AS n_removed")
+    )
+
+
+class _Run:
+    def __init__(self, archive: Folder, warehouse: str, store: Store, scratch: Scratch) -> None:
+        self._spark, self._archive, self._warehouse = archive.spark, archive, warehouse
+        self._store, self._scratch = store, scratch
+
+    def prepare(self, files: DataFrame, draft: Folder, has_revisions: bool) -> DataFrame:
+        """Stage the new table files, list those that they replace, and return ledger rows."""
+        fresh, kept, entries = files.where("change = 'new'"), {}, []
+        if has_revisions:
+            revised = files.where("change NOT IN ('new', 'none')").select("bucket_path").distinct()
+            fresh = fresh.join(revised, "bucket_path", "left_anti")
+        lines = self._lines(fresh).withColumn("is_gain", F.lit(True))
+        if has_revisions:
+            tally, loaded = self._tally(files, revised)
+            # A line that lost copies is taken out altogether, and those that remain come back.
+            due = repeated(tally, "if(n_now > n_loaded, n_now - n_loaded, n_now)")
+            lines = lines.unionByName(due.selectExpr(*_LINE, "line", "n_now > n_loaded AS is_gain"))
+            lost = tally.where("n_now < n_loaded")
+            kept = self._rewrite(loaded, lost, draft)
+            entries.append(lost.selectExpr(*_PLACE, "line_digest", "n_now - n_loaded AS n"))
+        rows = self._scratch.staged(_classified(lines))
+        entries.append(rows.where("is_gain").selectExpr(*_PLACE, "line_digest", "1L AS n"))
+        for kind, columns in _own_columns().items():
+            table = rows.where(F.col("kind") == kind).selectExpr(*_LINE, *columns, "day")
+            if kind in kept:
+                table = table.unionByName(kept[kind])
+            table = table.hint("rebalance", "day").sortWithinPartitions("day", "bucket_path")
+            table.write.partitionBy("day").parquet(f"{draft.path}/new/{kind}")
+        return checkpointed(
+            reduce(DataFrame.union, entries)
+            .groupBy(_PLACE)
+            .agg(
+                F.expr("sum(greatest(n, 0)) AS n_added"),
+                F.expr("sum(greatest(-n, 0)) AS n_removed"),
+                F.expr(f"sum(n * {_WEIGHT}) AS digest"),
             )
-            rows = staged(_classified(lines), "archive-records")
-            _write_tables(rows.where("kind IS NOT NULL"), f"{draft.path}/{_TABLES}")
-            store.write(draft, LOADED_FILES, rows.select(LOADED_FILES.columns).distinct())
+        )
+
+    def _lines(self, files: DataFrame) -> DataFrame:
+        whole = files.selectExpr("bucket_path", "file", "0L AS from_byte", "n_bytes AS until_byte")
+        return lines_in_ranges(self._archive, whole).selectExpr("bucket_path", _LINE_DIGEST, "line")
+
+    def _tally(self, files: DataFrame, revised: DataFrame) -> tuple[DataFrame, dict]:
+        """The lines whose number of copies has changed, and each table's days that hold any."""
+        lines = self._scratch.staged(self._lines(files.join(revised, "bucket_path")))
+        ledger = self._store.read_matching(LEDGER, revised, ["bucket_path"])
+        digests = lines.selectExpr("bucket_path", f"-{_WEIGHT} AS digest").union(
+            ledger.select("bucket_path", "digest")
+        )
+        differing = digests.groupBy("bucket_path").agg(F.expr("sum(digest) != 0 AS differs"))
+        differing = broadcast_if_small(differing.where("differs").select("bucket_path"))
+        places = ledger.join(differing, "bucket_path").groupBy("kind")
+        places = places.agg(F.collect_set("day"), F.min("bucket_path"), F.max("bucket_path"))
+        loaded, copies = {}, lines.selectExpr("*", "string(NULL) AS kind", "string(NULL) AS day")
+        for kind, days, first, last in places.collect():
+            rows = _read_with_file(self._spark, self._warehouse, kind)
+            loaded[kind] = rows = rows.where(F.col("day").isin(days))
+            rows = rows.where(in_buckets(first, last)).withColumn("kind", F.lit(kind))
+            copies = copies.unionByName(rows.select(*_LINE, "kind", "day"), True)
+        tally = copies.join(differing, "bucket_path").groupBy(_LINE).agg(
+            F.expr("count(line) AS n_now"),
+            F.expr("count(kind) AS n_loaded"),
+            *(F.max(name).alias(name) for name in ("line", "kind", "day")),
+        )
+        return self._scratch.staged(tally.where("n_now != n_loaded")), loaded
+
+    def _rewrite(self, loaded: dict, lost: DataFrame, draft: Folder) -> dict[str, DataFrame]:
+        """List the table files that hold a lost line, and return their other rows by kind."""
+        if lost.isEmpty():
+            return {}
+        lost = broadcast_if_small(lost.select(_LINE), is_stored=True)
+        holders = (rows.join(lost, _LINE, "left_semi").select("file") for rows in loaded.values())
+        files = broadcast_if_small(reduce(DataFrame.union, holders).distinct())
+        list_replaced(draft, files)
+        return {
+            kind: rows.join(files, "file", "left_semi").join(lost, _LINE, "left_anti").drop("file")
+            for kind, rows in loaded.items()
+        }
 
 
 def _classified(lines: DataFrame) -> DataFrame:
@@ -70,13 +180,9 @@ def _classified(lines: DataFrame) -> DataFrame:
     time_ms = F.coalesce(
         *(F.when(F.col("kind") == k.name, F.col(k.time_column)) for k in RECORD_KINDS)
     )
-    rows = records.with_fields(lines, RECORD_KINDS).withColumn(
-        "kind", F.when(F.isnotnull("line"), kind)
-    )
+    rows = records.with_fields(lines, RECORD_KINDS).withColumn("kind", kind)
     rows = rows.withColumn("time_ms", time_ms)
-    rows = rows.withColumn(
-        "day", F.when(has_date("time_ms") & (F.col("time_ms") > 0), day_number("time_ms"))
-    )
+    rows = rows.withColumn("day", F.when(is_clock_set("time_ms"), day_number("time_ms")))
     fits = reduce(lambda a, b: a | b, (~records.has_foreign_key(k) for k in RECORD_KINDS))
     reason = F.when(~records.is_well_formed(), "malformed").when(~fits, "unknown_field")
     return rows.withColumns(
@@ -88,33 +194,32 @@ def _classified(lines: DataFrame) -> DataFrame:
     )
 
 
-def _write_tables(rows: DataFrame, path: str) -> None:
-    columns = (
-        {kind.name: _own_columns(kind) for kind in RECORD_KINDS} | {REJECTED: ["line", "reason"]}
-    )
-    for name, own in columns.items():
-        table = rows.where(F.col("kind") == name).selectExpr("bucket_path", *own, "day")
-        table.hint("rebalance", "day").write.partitionBy("day").parquet(f"{path}/{name}")
+def _own_columns() -> dict[str, list[str]]:
+    """Each kind's columns with its own defaults, also where it shares them with another kind."""
+
+    def typed(kind: RecordKind) -> list[str]:
+        return [
+            f"if(array_contains(json_keys, '{field.key}'), {field.column}, 0) AS {field.column}"
+            if field.zero_if_absent
+            else field.column
+            for field in kind.fields
+        ]
+
+    return {kind.name: typed(kind) for kind in RECORD_KINDS} | {REJECTED: ["line", "reason"]}
 
 
-def _own_columns(kind: RecordKind) -> list[str]:
-    """The kind's columns with its own defaults, also where it shares them with another kind."""
-    return [
-        f"if(array_contains(json_keys, '{field.key}'), {field.column}, 0) AS {field.column}"
-        if field.zero_if_absent
-        else field.column
-        for field in kind.fields
-    ]
+def _read_with_file(spark: SparkSession, warehouse: str, kind: str) -> DataFrame:
+    schema = f"bucket_path string, line_digest binary, {_SCHEMAS[kind]}, day string"
+    table = Folder(spark, warehouse) / kind
+    if not table.names():
+        return empty_table(spark, f"{schema}, file string")
+    rows = spark.read.schema(schema).parquet(table.path)
+    return rows.withColumn("file", F.substring_index("_metadata.file_path", "/", -3))
 
 
 def read_warehouse_table(spark: SparkSession, warehouse: str, kind: str) -> DataFrame:
     """The table ``startup``, ``error``, ``page`` or ``rejected``."""
-    schema, table = (
-        f"bucket_path string, {_SCHEMAS[kind]}, day string", Folder(spark, warehouse) / kind
-    )
-    return spark.read.schema(schema).parquet(table.path) if table.names() else empty_table(
-        spark, schema
-    )
+    return _read_with_file(spark, warehouse, kind).drop("file")
 
 
 def warehouse_inventory(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from apptrail.operators.records import decode, with_line
 from apptrail.schemas import ERROR, PAGE_VISIT, POSITION, STARTUP, RecordKind
-from apptrail.sinks.tables import append_missing
+from apptrail.sinks.message_tables import append_new_messages
 from apptrail.sources.tables import read_messages
 from apptrail.workspace import new_folder
 
@@ -18,7 +18,7 @@ def typed_records(messages: DataFrame, kind: RecordKind) -> DataFrame:
 
 def load_records(messages: DataFrame, kind: RecordKind, path: str) -> DataFrame:
     """Add the records of ``kind`` to the table at ``path`` and return it. Reruns add nothing."""
-    return append_missing(messages, path, POSITION, lambda new: typed_records(new, kind))
+    return append_new_messages(messages, path, lambda new: typed_records(new, kind))
 
 
 def startup_records_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,9 +17,9 @@ from apptrail.functions.times import day_number, day_text
 from apptrail.operators.joins import broadcast_if_small
 from apptrail.operators.records import with_fields
 from apptrail.schemas import STARTUP, TABLE_SCHEMAS
-from apptrail.sinks.archive import write_buckets
+from apptrail.sinks.archive import stage_buckets, write_buckets
 from apptrail.sinks.replacement import Journal
-from apptrail.sources.archive import archive_files, lines_in, read_archived_lines
+from apptrail.sources.archive import lines_by_file, read_archived_lines
 from apptrail.sources.tables import empty_table, read_table
 from apptrail.workspace import checkpointed, new_folder
 
@@ -48,8 +48,8 @@ def erase_from_table(users: DataFrame, table: str, root: str, journal_path: str)
             }
         )
 
-    def write(rows: DataFrame, path: str) -> None:
-        write_by_day(rows.drop("file", "received_day"), path)
+    def write(rows: DataFrame, staging: Folder) -> None:
+        write_by_day(rows.drop("file", "received_day"), staging.path)
 
     return _erase(users, Journal(spark, root, journal_path), read, lambda rows: rows, write)
 
@@ -59,14 +59,13 @@ def erase_from_archive(users: DataFrame, root: str, journal_path: str) -> DataFr
     spark = users.sparkSession
 
     def read() -> DataFrame:
-        return lines_in(archive_files(spark, root)).withColumn(
-            "received_day", F.left("bucket_path", F.lit(9))
-        )
+        lines = lines_by_file(spark, root)
+        return lines.withColumn("received_day", F.left("bucket_path", F.lit(9)))
 
     def with_user(lines: DataFrame) -> DataFrame:
         return with_fields(lines, [STARTUP]).select(*lines.columns, "user_id")
 
-    return _erase(users, Journal(spark, root, journal_path), read, with_user, write_buckets)
+    return _erase(users, Journal(spark, root, journal_path), read, with_user, stage_buckets)
 
 
 def _erase(
@@ -74,7 +73,7 @@ def _erase(
     journal: Journal,
     read: Callable[[], DataFrame],
     with_user: Callable[[DataFrame], DataFrame],
-    write: Callable[[DataFrame, str], None],
+    write: Callable[[DataFrame, Folder], None],
 ) -> DataFrame:
     """Erase; returns ``n_erased``, ``n_users`` and ``n_kept`` as read back, per received day."""
     users, rows = broadcast_if_small(users.select("user_id").distinct()), read()
@@ -86,7 +85,7 @@ def _erase(
         files = broadcast_if_small(found.select("file").distinct())
         with journal.replacing(files) as entry:
             kept = with_user(rows.join(files, "file")).join(users, "user_id", "left_anti")
-            write(kept.select(rows.columns), f"{entry.path}/new")
+            write(kept.select(rows.columns), entry / "new")
     erased = found.groupBy("received_day").agg(
         F.expr("sum(count) AS n_erased"), F.expr("count(DISTINCT user_id) AS n_users")
     )

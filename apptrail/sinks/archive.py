@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apptrail.folders import Folder
@@ -11,13 +13,12 @@ from apptrail.functions.lines import line_of
 from apptrail.functions.times import wall_clock_ms
 from apptrail.operators.joins import broadcast_if_small
 from apptrail.session import defaulting
-from apptrail.sources.archive import BUCKET_FOLDERS
-
-# Creating small files costs more than filling them, so tasks with few bytes are not merged.
-_KEEP_ALL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+from apptrail.sinks.replacement import Journal
+from apptrail.sinks.staging import place_files, stage_files
+from apptrail.sources.archive import BUCKET_FOLDERS, archive_files
 
-# No file holds more lines, and a minute with more is shared among tasks.
-FILE_LINES = 100_000
+# No file is longer, unless a single line is, and a minute with more is shared among tasks.
+FILE_BYTES = 128 << 20
 
 
 def bucketed_lines(messages: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -29,34 +30,49 @@ def bucketed_lines(messages: DataFrame, zone: str = "UTC") -> DataFrame:
     )
 
 
-def write_buckets(lines: DataFrame, root: str) -> None:
-    """Add CRLF-terminated UTF-8 files to the buckets under ``root``, next to any already there.
+def stage_buckets(lines: DataFrame, staging: Folder, label: str | None = None) -> None:
+    """Stage CRLF-terminated UTF-8 files ``part-<label>-...`` for the buckets of ``lines``.
 
-    A quiet minute gets one file, and a busy one is salted over as many tasks as it needs. The
-    lines are read twice, first for their number per minute.
+    The lines are read once. A quiet minute gets one file, and Spark splits a busy one over as
+    many tasks as its bytes need. No other write to the archive may have had the same label.
     """
-    sizes = lines.groupBy("bucket_path").agg(F.ceil(F.count("*") / FILE_LINES).alias("salts"))
-    salted = lines.join(broadcast_if_small(sizes.where("salts > 1")), "bucket_path", "left")
     folders = (
-        f"split_part(bucket_path, '/', {level}) AS {name}"
+        F.expr(f"'{name}=' || split_part(bucket_path, '/', {level})")
         for level, name in enumerate(BUCKET_FOLDERS, 1)
     )
-    salted = salted.selectExpr("line", *folders, "pmod(xxhash64(line), coalesce(salts, 1)) AS salt")
-    writer = salted.hint("rebalance", *BUCKET_FOLDERS, "salt").drop("salt").write.mode("append")
-    with defaulting(lines.sparkSession, _KEEP_ALL_TASKS):
-        writer.option("maxRecordsPerFile", FILE_LINES).partitionBy(*BUCKET_FOLDERS).text(
-            root, lineSep=LINE_END
-        )
+    name = F.concat_ws("/", *folders, F.lit(f"part-{label or uuid.uuid4().hex}"))
+    gathered = lines.select("bucket_path", "line").hint("rebalance", "bucket_path")
+    records = gathered.sortWithinPartitions("bucket_path").select(name.alias("name"), _content())
+    task_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(FILE_BYTES)}
+    with defaulting(lines.sparkSession, task_size):
+        stage_files(records, staging, FILE_BYTES)
+
+
+def write_buckets(lines: DataFrame, root: str) -> None:
+    """Add files to the buckets under ``root``, next to any already there."""
+    archive = Folder(lines.sparkSession, root)
+    with archive.drafting() as draft:
+        stage_buckets(lines, draft)
+        place_files(draft, archive)
 
 
 def write_flat_buckets(lines: DataFrame, root: str) -> None:
-    """Write a new archive in the older layout, with a single file ``yyyyMM/dd/HHmm`` a minute."""
+    """Write new buckets in the older layout, whose single file a minute has a single writer."""
     archive = Folder(lines.sparkSession, root)
-    with archive.drafting() as draft, defaulting(lines.sparkSession, _KEEP_ALL_TASKS):
-        minutes = lines.selectExpr("line", "replace(bucket_path, '/', '-') AS minute")
-        writer = minutes.repartition("minute").write.mode("append").option("maxRecordsPerFile", 0)
-        writer.partitionBy("minute").text(draft.path, lineSep=LINE_END)
-        for file in draft.names(depth=2):
-            month, day, minute = file.partition("/")[0].removeprefix("minute=").split("-")
-            (archive / month / day).create()
-            (draft / file).move_to(archive / month / day / minute)
+    records = lines.select(F.col("bucket_path").alias("name"), _content())
+    with archive.drafting() as draft:
+        stage_files(records.repartition("name").sortWithinPartitions("name"), draft)
+        place_files(draft, archive)
+
+
+def replace_buckets(lines: DataFrame, root: str, journal_path: str) -> None:
+    """Let ``lines`` replace all that their buckets hold. The journal keeps the old files."""
+    spark = lines.sparkSession
+    journal = Journal(spark, root, journal_path)
+    buckets = broadcast_if_small(lines.select("bucket_path").distinct())
+    with journal.replacing(archive_files(spark, root).join(buckets, "bucket_path")) as entry:
+        stage_buckets(lines, entry / "new")
+
+
+def _content() -> Column:
+    return F.concat("line", F.lit(LINE_END)).cast("binary").alias("content")

@@ -9,6 +9,8 @@ from apptrail.sinks.store import Table
 # Partitions of tables that are looked up by a day's text, alone or anywhere in a row key.
 BY_DAY = "crc32(day)"
 BY_DAY_IN_KEY = "crc32(regexp_extract(string(row_key), '[0-9]{4}-[0-9]{2}-[0-9]{2}', 0))"
+# Partitions of tables that are looked up by a bucket of the archive.
+BY_BUCKET_DAY = "bigint(replace(left(bucket_path, 9), '/', ''))"
 
 COUNTER_TOTALS = Table(
     "totals", "row_key string, click_count bigint", key=("row_key",), partition=BY_DAY_IN_KEY

@@ -1,9 +1,9 @@
 """Replacing some files of a folder tree so that an interruption loses and doubles nothing.
 
-A replacement is first written in full to a journal: the new files, and the list of the old ones.
-Only then are the old files moved out into the journal and the new ones moved in. Both moves can be
+A replacement is first written in full to an entry: the new files, and the list of the old ones.
+Only then do tasks move the old files out into the entry and the new ones in. Both moves can be
 repeated, so the next run finishes them. Nothing is deleted: the old files stay under ``old`` in
-their journal entry until their owner disposes of them.
+their entry until their owner disposes of them.
 """
 
 from __future__ import annotations
@@ -14,30 +14,42 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from apptrail.folders import Folder
+from apptrail.sinks.staging import move_files, place_files
 
 
 class Journal:
     """The replacements made under ``root``. ``path`` lies outside it, on the same file system."""
 
     def __init__(self, spark: SparkSession, root: str, path: str) -> None:
-        self._spark, self._root, self._entries = spark, Folder(spark, root), Folder(spark, path)
+        self._root, self._entries = Folder(spark, root), Folder(spark, path)
         self._finish()
 
     @contextmanager
     def replacing(self, files: DataFrame) -> Iterator[Folder]:
-        """Yield an entry whose folder ``new`` takes the place of the root's ``files``."""
+        """Yield an entry whose staging folder ``new`` takes the place of the root's ``files``."""
         number = int(max(self._entries.names(), default=0)) + 1
         with (self._entries / f"{number:09d}").publishing() as entry:
-            files.select("file").write.parquet(f"{entry.path}/replaced")
-            (entry / "old").create()
+            list_replaced(entry, files)
             yield entry
         self._finish()
 
     def _finish(self) -> None:
         if names := self._entries.names():
-            entry = self._entries / names[-1]
-            for (file,) in self._spark.read.parquet(f"{entry.path}/replaced").toLocalIterator():
-                retired = entry / "old" / file.replace("/", "-")
-                if not retired.exists():
-                    (self._root / file).move_to(retired)
-            (entry / "new").merge_into(self._root)
+            finish_replacement(self._entries / names[-1], self._root)
+
+
+def list_replaced(entry: Folder, files: DataFrame) -> None:
+    """Note in an entry that is not yet published which files it replaces."""
+    files.select("file").write.parquet(f"{entry.path}/replaced")
+
+
+def finish_replacement(entry: Folder, root: Folder) -> None:
+    """Carry a published entry out, unless that has been done."""
+    if (entry / "done").exists():
+        return
+    if (entry / "replaced").exists():
+        files = root.spark.read.schema("file string").parquet(f"{entry.path}/replaced")
+        moves = files.selectExpr("file AS source", "file AS target")
+        move_files(moves, root, entry / "old", reused_names=True)
+    place_files(entry / "new", root)
+    (entry / "done").write_text("")

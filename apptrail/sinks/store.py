@@ -18,17 +18,20 @@ import json
 import time
 from collections import deque
 from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apptrail.folders import Folder
 from apptrail.functions.times import day_number
 from apptrail.operators.joins import broadcast_if_small, near_in_time
-from apptrail.sources.tables import empty_table
+from apptrail.sinks.tables import write_rows
+from apptrail.sources.tables import empty_table, local_table
 
 # A table that is only ever read whole is partitioned by runs of this many commits.
 COMMITS_PER_PARTITION = 256
@@ -36,6 +39,9 @@ COMMITS_PER_PARTITION = 256
 _MANIFEST = "manifest.json"
 _FOLDER_LEVELS = 4
 
+# What a commit writes to a table: rows that Spark computes, or a few that are at hand.
+Rows = DataFrame | list[dict]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -96,6 +102,9 @@ class Store:
     def has_any(self, token_prefix: str) -> bool:
         return any(token.startswith(token_prefix) for token in self._manifest["tokens"].values())
 
+    def has_series(self, series: str) -> bool:
+        return series in self._manifest["tokens"]
+
     def latest_commit(self) -> Folder | None:
         number = self._manifest["number"]
         return self.root / _commit_path(number) if number else None
@@ -134,14 +143,11 @@ class Store:
         recent, rolled = self._parts(table)
         return self._scan(table, [*recent, *(path for path, _ in rolled.values())])
 
-    def commit(
-        self, token: str, changes: Mapping[Table, DataFrame], series: str | None = None
-    ) -> None:
+    def commit(self, token: str, changes: Mapping[Table, Rows], series: str | None = None) -> None:
         """Upsert or append the rows of several tables at once, unless ``token`` is there."""
         if not self.has(token):
             with self.committing(token, series) as draft:
-                for table, rows in changes.items():
-                    self.write(draft, table, rows)
+                self.write_all(draft, changes)
 
     @contextmanager
     def committing(self, token: str, series: str | None = None) -> Iterator[Folder]:
@@ -162,20 +168,37 @@ class Store:
         while self._replaced and time.monotonic() - self._replaced[0][0] >= self._retention_secs:
             (self.root / self._replaced.popleft()[1]).remove()
 
-    def write(self, draft: Folder, table: Table, rows: DataFrame, roll: bool = False) -> None:
+    def write_all(self, draft: Folder, changes: Mapping[Table, Rows]) -> None:
+        """Write several tables side by side; most are too small to keep the cluster busy."""
+        with ThreadPoolExecutor(len(changes) or 1) as pool:
+            in_thread = inheritable_thread_target(self.spark)
+            writes = [pool.submit(in_thread(self.write), draft, *own) for own in changes.items()]
+        for write in writes:
+            write.result()
+
+    def write(self, draft: Folder, table: Table, rows: Rows, roll: bool = False) -> None:
         """Put a table's changed rows into a draft from :meth:`committing`.
 
         ``roll`` partitions them at once, which suits a large import.
         """
-        number = self._next["number"]
-        rows = rows.selectExpr(f"{number}L AS commit_no", *table.columns)
-        recent, rolled = self._next["tables"].setdefault(table.name, [[], {}])
+        number, part = self._next["number"], draft / table.name
+        recent, _ = self._next["tables"].setdefault(table.name, [[], {}])
         if table.always_whole:
             recent.clear()
-        if not roll and len(recent) < self._max_parts:
-            rows.write.parquet(f"{draft.path}/{table.name}")
-            recent.append(f"{_commit_path(number)}/{table.name}")
+        columns = f"{number}L AS commit_no", *table.columns
+        if roll or len(recent) >= self._max_parts:
+            rows = local_table(self.spark, rows, table.schema) if isinstance(rows, list) else rows
+            self._roll(draft, table, rows.selectExpr(*columns))
             return
+        if isinstance(rows, list):
+            numbered = (row | {"commit_no": number} for row in rows)
+            write_rows(numbered, f"commit_no bigint, {table.schema}", part)
+        else:
+            rows.selectExpr(*columns).write.parquet(part.path)
+        recent.append(f"{_commit_path(number)}/{table.name}")
+
+    def _roll(self, draft: Folder, table: Table, rows: DataFrame) -> None:
+        number, (recent, rolled) = self._next["number"], self._next["tables"][table.name]
         rows = self._scan(table, recent).unionByName(rows)
         own, reach = table.partitions()
         touched = rows.groupBy(own.cast("string")).agg(F.max(reach)).collect()

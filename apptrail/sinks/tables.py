@@ -2,30 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from io import BytesIO
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from apptrail.folders import Folder
+from apptrail.sources.tables import arrow_table
 
 
-def append_missing(
-    source: DataFrame,
-    path: str,
-    key: Sequence[str],
-    convert: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> DataFrame:
-    """Convert and append the rows whose ``key`` the table lacks, and return the table.
+def append_missing(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
+    """Append the rows whose ``key`` the table lacks, and return the table.
 
-    A repeated load adds nothing, and a load that follows an interrupted one adds the rest. Rows
-    that are already there are not converted again.
+    A repeated load adds nothing, and a load that follows an interrupted one adds the rest.
     """
-    spark = source.sparkSession
-    reader = spark.read.schema(convert(source).schema)
+    spark = rows.sparkSession
+    reader = spark.read.schema(rows.schema)
     if Folder(spark, path).names():
         loaded = reader.parquet(path).select(*key)
-        source = source.join(loaded, list(key), "left_anti").select(source.columns)
-    convert(source).write.mode("append").parquet(path)
+        rows = rows.join(loaded, list(key), "left_anti").select(rows.columns)
+    rows.write.mode("append").parquet(path)
     return reader.parquet(path)
 
 
@@ -35,3 +32,10 @@ def publish_table(rows: DataFrame, path: str) -> DataFrame:
     with Folder(spark, path).publishing() as draft:
         rows.write.mode("append").parquet(draft.path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def write_rows(rows: Iterable[Mapping], schema: str, folder: Folder) -> None:
+    """Write the few rows that Spark's driver holds as a new table, without starting a job."""
+    content = BytesIO()
+    pq.write_table(arrow_table(rows, schema), content)
+    (folder / "part-00000.parquet").write_bytes(content.getvalue())

@@ -1,26 +1,32 @@
 """Reading the raw text archive, in either of its layouts.
 
 The archiver keeps a bucket ``yyyyMM/dd/HHmm`` as the folder ``month=yyyyMM/day=dd/minute=HHmm``.
-An older archive has a single file under the bucket's own name.
+An older archive has a single file under the bucket's own name. Files may be of any size.
 """
 
 from __future__ import annotations
 
 import re
+from codecs import BOM_UTF8
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apptrail.folders import Folder
 from apptrail.functions.buckets import LINE_END, is_bucket
+from apptrail.functions.lines import line_of
+from apptrail.operators.joins import broadcast_if_small
 from apptrail.session import defaulting
+from apptrail.sources.byte_ranges import LINES_SCHEMA, lines_in_ranges
 from apptrail.sources.tables import empty_table, read_table
+from apptrail.task_files import bytes_before, list_files
+from apptrail.workspace import checkpointed, staged
 
 BUCKET_FOLDERS = ("month", "day", "minute")
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _DAY = re.compile(r"month=[0-9]{6}/day=[0-9]{2}|[0-9]{6}/[0-9]{2}")
-_BUCKET_IN_PATH = r"/(?:month=)?(\d{6})/(?:day=)?(\d\d)/(?:minute=(\d{4})/[^/]+|(\d{4}))\z"
-_FILES = "bucket_path string, file string, n_bytes bigint, content binary"
+_BUCKET_FILE = r"(?:month=)?(\d{6})/(?:day=)?(\d\d)/(?:minute=(\d{4})/[^/]+|(\d{4}))\z"
 
 
 def read_archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,78 +34,106 @@ def read_archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "archive_lines").where(is_bucket("bucket_path"))
 
 
-def read_text_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """Any text files as a table with the column ``line``."""
-    return spark.read.text(path, lineSep=line_end).toDF("line")
-
-
-def stream_text_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
-    """The text files that are in a folder or arrive there, as a stream with the column ``line``."""
-    return spark.readStream.text(folder, lineSep=line_end).toDF("line")
-
-
 def read_archive(
     spark: SparkSession, root: str, first_bucket: str | None = None, last_bucket: str | None = None
 ) -> DataFrame:
-    """One row per CRLF-terminated line, with its ``bucket_path``.
+    """One row per line, with its ``bucket_path``. Only CRLF and the end of a file end a line.
 
     Only the days of the buckets from ``first_bucket`` through ``last_bucket`` are listed, and
     only those buckets' files are opened.
     """
-    return lines_in(
-        archive_files(spark, root, first_bucket, last_bucket)
-    ).select("bucket_path", "line")
+    return lines_by_file(spark, root, first_bucket, last_bucket).drop("file")
 
 
-def archive_files(
+def lines_by_file(
     spark: SparkSession, root: str, first_bucket: str | None = None, last_bucket: str | None = None
 ) -> DataFrame:
-    """``bucket_path``, ``file`` below the root, ``n_bytes`` and ``content`` of the buckets' files.
+    """Like :func:`read_archive`, with each line's ``file`` below the root.
 
-    Files are read as bytes, because a text reader drops a byte-order mark at their start. A task
-    therefore holds a whole file; the archiver keeps its files short. A query that does not use the
-    content opens no file.
+    Spark's text reader scans the files in splits. It would drop a byte-order mark at the start of
+    a file, which here belongs to the first line. So tasks probe the first three bytes of every
+    file, and the rare ones with a mark are read by byte ranges instead.
     """
-    days = [
-        f"{root}/{day}"
-        for day in Folder(spark, root).names(depth=2)
-        if _DAY.fullmatch(day) and _may_hold(re.sub(r"\w+=", "", day), first_bucket, last_bucket)
-    ]
+    archive = Folder(spark, root)
+    days = [f"{root}/{day}" for day in _days(archive, first_bucket, last_bucket)]
     if not days:
-        return empty_table(spark, _FILES)
-    return open_archive_files(spark, days, first_bucket, last_bucket)
+        return empty_table(spark, LINES_SCHEMA)
+    # By default Spark would start a listing task for each minute's folder.
+    tasks = spark.sparkContext.defaultParallelism
+    with defaulting(spark, {_LISTING_TASKS: str(tasks)}):
+        text = spark.read.text(days, lineSep=LINE_END, recursiveFileLookup=True)
+    path = F.col("_metadata.file_path")
+    depth = F.when(F.substring_index(path, "/", -2).startswith("minute="), -4).otherwise(-3)
+    file = F.call_function("substring_index", path, F.lit("/"), depth)
+    lines = text.where(in_buckets(first_bucket, last_bucket, _bucket_of(file))).select(
+        _bucket_of(file).alias("bucket_path"),
+        unquoted(file).alias("file"),
+        line_of("value").alias("line"),
+    )
+    files = archive_files(spark, root, first_bucket, last_bucket).repartition(tasks)
+    head = bytes_before(archive, F.col("file"), F.lit(len(BOM_UTF8)), len(BOM_UTF8))
+    marked = staged(files.where(head == BOM_UTF8), "marked-files")
+    if marked.isEmpty():
+        return lines
+    whole = marked.selectExpr("bucket_path", "file", "0L AS from_byte", "n_bytes AS until_byte")
+    plain = lines.join(broadcast_if_small(marked, is_stored=True), "file", "left_anti")
+    return lines_in_ranges(archive, whole, with_open_line=True).unionByName(plain)
 
 
-def open_archive_files(
-    spark: SparkSession,
-    paths: list[str],
-    first_bucket: str | None = None,
-    last_bucket: str | None = None,
+def archive_files(
+    spark: SparkSession, root: str, first_bucket: str | None = None, last_bucket: str | None = None
 ) -> DataFrame:
-    """Like :func:`archive_files`, for some files or folders of an archive."""
-    # By default Spark would start a listing task for each minute's folder.
-    tasks = str(spark.sparkContext.defaultParallelism)
-    with defaulting(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    file = F.regexp_extract("_metadata.file_path", _BUCKET_IN_PATH, 0)
-    bucket = F.regexp_replace(file, _BUCKET_IN_PATH, "$1/$2/$3$4")
-    files = files.where(bucket.between(first_bucket or "0", last_bucket or "~"))
-    return files.select(
-        bucket.alias("bucket_path"),
-        F.substr(file, F.lit(2)).alias("file"),
-        F.col("length").alias("n_bytes"),
-        "content",
-    )
+    """``bucket_path``, ``file``, ``n_bytes`` and ``modified_ns``, listed by tasks day by day."""
+    archive = Folder(spark, root)
+    files = list_files(archive, _days(archive, first_bucket, last_bucket))
+    files = files.select(_bucket_of(F.col("file")).alias("bucket_path"), "*")
+    return files.where(in_buckets(first_bucket, last_bucket))
+
 
+def compare_files(listing: DataFrame, known: DataFrame) -> DataFrame:
+    """Set an :func:`archive_files` listing beside what is ``known`` of the files from earlier.
 
-def lines_in(files: DataFrame) -> DataFrame:
-    """Replace each file's ``content`` by a row for every ``line`` in it."""
-    pieces = files.withColumn(
-        "pieces", F.split(F.expr("make_valid_utf8(string(content))"), LINE_END)
+    ``change`` is ``new``, ``gone``, ``grown``, ``rewritten`` or ``none``. Further columns of
+    ``known`` are kept. The listing is taken once, so the result holds while the archive grows.
+    """
+    earlier = known.withColumnsRenamed({"n_bytes": "earlier_bytes", "modified_ns": "earlier_ns"})
+    return checkpointed(
+        listing.join(earlier, ["bucket_path", "file"], "full").selectExpr(
+            "* EXCEPT (earlier_bytes, earlier_ns)",
+            """CASE WHEN earlier_bytes IS NULL THEN 'new'
+                    WHEN n_bytes IS NULL THEN 'gone'
+                    WHEN n_bytes > earlier_bytes THEN 'grown'
+                    WHEN n_bytes < earlier_bytes OR modified_ns != earlier_ns THEN 'rewritten'
+                    ELSE 'none' END AS change""",
+        )
     )
-    lines = "slice(pieces, 1, size(pieces) - int(element_at(pieces, -1) = ''))"
-    return pieces.selectExpr("* EXCEPT (content, pieces)", f"explode({lines}) AS line")
 
 
-def _may_hold(day: str, first_bucket: str | None, last_bucket: str | None) -> bool:
-    return (first_bucket or day)[: len(day)] <= day <= (last_bucket or day)
+def in_buckets(first: str | None, last: str | None, bucket: Column | None = None) -> Column:
+    """Whether a bucket, by default ``bucket_path``, lies in a range whose ends may be open."""
+    return (F.col("bucket_path") if bucket is None else bucket).between(first or "0", last or "~")
+
+
+def unquoted(uri: Column) -> Column:
+    """A path as it is written, from the percent-encoded form in which Spark's readers give it."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def archive_days(spark: SparkSession, root: str) -> list[str]:
+    """The days ``yyyyMM/dd`` that have a folder, in order."""
+    return sorted({_plain(day) for day in _days(Folder(spark, root), None, None)})
+
+
+def _bucket_of(file: Column) -> Column:
+    """The bucket of a file below the root. A file in none gets ``//``, which is in no range."""
+    return F.regexp_replace(file, rf"(?s)\A(?:{_BUCKET_FILE}|.*)", "$1/$2/$3$4")
+
+
+def _days(archive: Folder, first_bucket: str | None, last_bucket: str | None) -> list[str]:
+    first, last = (first_bucket or "0")[: len("yyyyMM/dd")], last_bucket or "~"
+    folders = filter(_DAY.fullmatch, archive.names(depth=2))
+    return [folder for folder in folders if first <= _plain(folder) <= last]
+
+
+def _plain(folder: str) -> str:
+    return re.sub(r"\w+=", "", folder)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,15 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def local_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
-    """A few rows as part of the plan, which no Python worker has to unpack. Absent values are null."""
-    columns = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist(list(rows), to_arrow_schema(columns))
-    return spark.createDataFrame(table, columns)
+    """A few rows as part of the plan, which no Python worker has to unpack."""
+    return spark.createDataFrame(arrow_table(rows, schema), _parsed(schema))
+
+
+def arrow_table(rows: Iterable[Mapping], schema: str) -> pa.Table:
+    """Rows given by column name. Absent values are null, and surplus ones are ignored."""
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(_parsed(schema)))
+
+
+@cache
+def _parsed(schema: str) -> StructType:
+    return StructType.fromDDL(schema)

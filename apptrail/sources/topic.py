@@ -9,15 +9,16 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from apptrail.folders import Folder
-from apptrail.schemas import TABLE_SCHEMAS
+from apptrail.schemas import POSITION, TABLE_SCHEMAS
 from apptrail.sources.tables import table_path
 
 FILES_CUT_AT_ONCE = 8
@@ -65,6 +66,23 @@ class KafkaTopic:
         options = self.reader_options(positions, max_messages)
         return from_kafka_columns(reader.format("kafka").options(**options).load())
 
+    def range_options(self, ranges: Sequence[Row]) -> dict[str, str]:
+        def offsets(bound: str) -> str:
+            return json.dumps({self.name: {str(span.partition_id): span[bound] for span in ranges}})
+
+        return {
+            "kafka.bootstrap.servers": self.brokers,
+            **self.options,
+            "assign": json.dumps({self.name: [span.partition_id for span in ranges]}),
+            "startingOffsets": offsets("from_offset"),
+            "endingOffsets": offsets("until_offset"),
+        }
+
+    def fetch(self, spark: SparkSession, ranges: Sequence[Row]) -> DataFrame:
+        """The messages of some partitions, from ``from_offset`` up to ``until_offset`` of each."""
+        reader = spark.read.option("minPartitions", spark.sparkContext.defaultParallelism)
+        return from_kafka_columns(reader.load(format="kafka", **self.range_options(ranges)))
+
     def _starting_offsets(self, positions: DataFrame | None) -> str:
         if positions is None or self.partitions is None:
             return "earliest"
@@ -109,6 +127,17 @@ class StoredTopic:
         # A file stream wants a folder or a pattern, so a single file is given as a pattern.
         return reader.parquet(re.sub(r"([^/]+\.parquet)/?$", r"{\1}", self.path))
 
+    def stream_positions(self, spark: SparkSession) -> DataFrame:
+        """The position and ``file`` of every message, from all files that are there."""
+        return StoredTopic(self.path).stream(spark).selectExpr(
+            *POSITION, "_metadata.file_path AS file"
+        )
+
+    def fetch(self, spark: SparkSession, ranges: Sequence[Row]) -> DataFrame:
+        """The messages in the ``files`` of some offset ranges."""
+        files = sorted({unquote(file) for span in ranges for file in span.files})
+        return spark.read.schema(TABLE_SCHEMAS["log_messages"]).parquet(*files)
+
     def paced(self, spark: SparkSession, max_messages: int, checkpoint: str) -> StoredTopic:
         """The same messages, for a query's batches of at most ``max_messages``.
 

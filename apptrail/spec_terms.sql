@@ -23,8 +23,9 @@ numbered_lines AS MATERIALIZED (
         UNION ALL BY NAME
         SELECT 'archive' AS origin, * FROM archived
         UNION ALL BY NAME
-        SELECT 'archive file' AS origin, unnest(string_split(line, chr(13) || chr(10))) AS line
-        FROM archived)
+        SELECT 'archive file' AS origin, bucket_path,
+            unnest(string_split(line, chr(13) || chr(10))) AS line
+        FROM archived /* more lines */)
 ),
 -- The JSON object that a line starts with, by the standard grammar for three levels of nesting.
 -- In the pattern, ~ stands for white space, @ for a string and %n for a value at level n.
@@ -108,6 +109,18 @@ counted AS (
     FROM (SELECT * REPLACE (CASE WHEN has_date THEN start_time_ms END AS start_time_ms)
           FROM decoded WHERE is_startup AND has_date)
 ),
+-- Lines from any origin with the kind and the day that the warehouse files them under.
+classified AS (
+    SELECT *, coalesce(strftime(make_timestamp(
+        CASE WHEN ms BETWEEN 1 AND 253402214399999 THEN ms END * 1000), '%Y-%m-%d'),
+        'unknown') AS day
+    FROM (SELECT *,
+            CASE WHEN is_startup THEN 'startup' WHEN is_error THEN 'error' WHEN is_page THEN 'page'
+                ELSE 'rejected' END AS kind,
+            CASE WHEN is_startup THEN start_time_ms WHEN is_error OR is_page THEN create_time_ms
+                END AS ms
+          FROM decoded)
+),
 validated AS (SELECT * FROM counted WHERE origin = 'topic' AND is_validated),
 positions AS (
     SELECT group_id, topic, partition_id, arg_max(until_offset, commit_id) AS stored_offset

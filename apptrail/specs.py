@@ -15,8 +15,15 @@ _TERMS = _PACKAGE / "spec_terms.sql"
 
 def all_specs() -> dict[str, str]:
     """The complete statement of every job that has one, by the name of the job's function."""
-    terms = _TERMS.read_text(encoding="utf-8")
     return {
-        path.stem: f"{terms}\nSELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+        path.stem: with_terms(path.read_text(encoding="utf-8"))
         for path in sorted(_PACKAGE.glob("*/**/*.sql"))
     }
+
+
+def with_terms(statement: str, more_lines: str | None = None) -> str:
+    """A statement with the shared terms. ``more_lines`` selects further lines to decode."""
+    terms = _TERMS.read_text(encoding="utf-8")
+    if more_lines:
+        terms = terms.replace("/* more lines */", f"UNION ALL BY NAME {more_lines}")
+    return f"{terms}\nSELECT * FROM (\n{statement})"

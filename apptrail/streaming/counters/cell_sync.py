@@ -13,12 +13,12 @@ from apptrail.functions.times import day_text
 from apptrail.operators import records
 from apptrail.operators.dispositions import COUNTED, PROFILES, disposition, with_day_and_city
 from apptrail.operators.offsets import DEFAULT_GROUP, group_positions
-from apptrail.schemas import PARTITION, POSITION, STARTUP
-from apptrail.sinks.job_tables import BY_DAY_IN_KEY, CELLS_TOKEN, OFFSETS
+from apptrail.schemas import STARTUP
+from apptrail.sinks.job_tables import BY_DAY_IN_KEY, CELLS_TOKEN
 from apptrail.sinks.store import Store, Table
 from apptrail.sources.tables import read_table
-from apptrail.streaming.job import Batch, JobSettings, drained, start_job
-from apptrail.streaming.resume import ResumedTopic
+from apptrail.streaming.consumer import Intake, start_consumer
+from apptrail.streaming.job import DEFAULT_TRIGGER_SECONDS, JobSettings, drained
 
 CELLS = Table(
     "cells",
@@ -44,26 +44,19 @@ def start_cell_sync(
         store.commit(
             CELLS_TOKEN, {CELLS: cells.select([F.col(c).cast("binary") for c in CELLS.columns])}
         )
-    topic = ResumedTopic.open(spark, settings, store, positions)
 
-    def process(batch: Batch) -> None:
-        tallies = (
-            F.count_if(profile.name + "_counts").alias(f"n_{profile.name}") for profile in PROFILES
-        )
-        summary = batch.rows.groupBy(*PARTITION, "day", "city").agg(
-            *tallies, F.max("msg_offset").alias("msg_offset")
-        )
-        summary = batch.keep(summary)
-        additions = batch.keep(_additions(summary))
-        stored = store.read_matching(CELLS, additions, CELLS.key)
-        batch.commit({CELLS: _added(stored, additions), OFFSETS: topic.offsets_after(summary)})
-
-    startups = records.with_fields(records.with_line(topic.messages), [STARTUP])
-    counts = {f"{profile.name}_counts": disposition(profile) == COUNTED for profile in PROFILES}
-    outcomes = with_day_and_city(startups.withColumns(counts)).select(
-        *POSITION, "day", "city", *counts
-    )
-    return start_job(outcomes, settings, store, process, resumes_from_store=True)
+    def process(batch: Intake) -> None:
+        additions = batch.keep(_additions(batch.keep(_summary(batch.rows))))
+        batch.commit({CELLS: _added(store.read_matching(CELLS, additions, CELLS.key), additions)})
+
+    return start_consumer(spark, settings, store, process, DEFAULT_TRIGGER_SECONDS, positions)
+
+
+def _summary(messages: DataFrame) -> DataFrame:
+    startups = records.with_fields(records.with_line(messages), [STARTUP])
+    counts = {f"n_{profile.name}": disposition(profile) == COUNTED for profile in PROFILES}
+    outcomes = with_day_and_city(startups.withColumns(counts))
+    return outcomes.groupBy("day", "city").agg(*(F.count_if(name).alias(name) for name in counts))
 
 
 def _additions(summary: DataFrame) -> DataFrame:

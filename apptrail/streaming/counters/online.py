@@ -20,11 +20,11 @@ from apptrail.operators.dispositions import (
 from apptrail.operators.offsets import DEFAULT_GROUP, group_positions
 from apptrail.operators.totals import accumulate, stored_totals
 from apptrail.schemas import PARTITION, POSITION, POSITION_SCHEMA, STARTUP
-from apptrail.sinks.job_tables import CELLS_TOKEN, COUNTER_TOTALS, OFFSETS
+from apptrail.sinks.job_tables import CELLS_TOKEN, COUNTER_TOTALS
 from apptrail.sinks.store import Store, Table
 from apptrail.sources.tables import read_table
-from apptrail.streaming.job import Batch, JobSettings, drained, start_job
-from apptrail.streaming.resume import ResumedTopic
+from apptrail.streaming.consumer import Intake, start_consumer
+from apptrail.streaming.job import JobSettings, drained
 
 QUARANTINE = Table("quarantine", f"{POSITION_SCHEMA}, reason string, msg_value binary")
 
@@ -41,17 +41,20 @@ def start_counter(
 
     ``positions`` are a consumer group's offsets to start from. ``cells`` are the totals of
     earlier runs; they are taken over once. Each batch commits its totals, its bad messages and
-    the next offsets together, so no failure can count a message twice or drop it.
+    its positions together, so no failure can count a message twice or drop it.
     """
     store = Store(spark, settings.store)
     if cells is not None:
         earlier = stored_totals(cells, profile.layout)
         totals = accumulate(store.read(COUNTER_TOTALS), earlier, COUNTER_TOTALS.key)
         store.commit(CELLS_TOKEN, {COUNTER_TOTALS: totals})
-    topic = ResumedTopic.open(spark, settings, store, positions)
 
-    def process(batch: Batch) -> None:
-        outcomes = batch.keep(_summary(batch.rows))
+    def process(batch: Intake) -> None:
+        outcomes = batch.keep(_summary(_outcomes(batch.rows, profile, zone)))
+        figures = outcomes.groupBy(*PARTITION).agg(
+            F.expr(f"sum(if(reason = '{COUNTED}', n_messages, 0)) AS n_used"),
+            F.expr("sum(n_startups) AS n_startups"),
+        )
         counts = (
             outcomes.where(f"reason = '{COUNTED}'")
             .groupBy("day", "city")
@@ -59,17 +62,13 @@ def start_counter(
             .withColumn("day", day_text("day"))
             .select(profile.layout.row_key().alias("row_key"), "click_count")
         )
-        batch.commit(
-            {
-                COUNTER_TOTALS: batch.added_to(COUNTER_TOTALS, counts),
-                QUARANTINE: outcomes.where(is_quarantined("reason")),
-                OFFSETS: topic.offsets_after(outcomes),
-            }
-        )
+        changes = {
+            COUNTER_TOTALS: batch.added_to(COUNTER_TOTALS, counts),
+            QUARANTINE: outcomes.where(is_quarantined("reason")),
+        }
+        batch.commit(changes, figures)
 
-    outcomes = _outcomes(topic.messages, profile, zone)
-    seconds = profile.trigger_seconds
-    return start_job(outcomes, settings, store, process, seconds, resumes_from_store=True)
+    return start_consumer(spark, settings, store, process, profile.trigger_seconds, positions)
 
 
 def _outcomes(messages: DataFrame, profile: Profile, zone: str) -> DataFrame:
@@ -77,14 +76,15 @@ def _outcomes(messages: DataFrame, profile: Profile, zone: str) -> DataFrame:
     startups = records.with_fields(records.with_line(messages), [STARTUP])
     labelled = with_day_and_city(startups.withColumn("reason", disposition(profile)), zone)
     payload = F.when(is_quarantined("reason"), F.col("msg_value")).alias("msg_value")
-    return labelled.select(*POSITION, "reason", "day", "city", payload)
+    is_startup = records.decodes_as(STARTUP).alias("is_startup")
+    return labelled.select(*POSITION, "reason", "day", "city", payload, is_startup)
 
 
 def _summary(outcomes: DataFrame) -> DataFrame:
-    """All that a commit needs from one pass: counts and last offsets, and each bad message."""
-    own_row = F.when(is_quarantined("reason"), F.col("msg_offset")).alias("own_row")
+    """All that a commit needs from one pass: the counts, and each bad message."""
+    own_row = F.when(is_quarantined("reason"), F.col("msg_offset")).alias("msg_offset")
     return outcomes.groupBy(*PARTITION, "reason", "day", "city", "msg_value", own_row).agg(
-        F.expr("count(*) AS n_messages"), F.expr("max(msg_offset) AS msg_offset")
+        F.expr("count(*) AS n_messages"), F.expr("count_if(is_startup) AS n_startups")
     )
 
 

@@ -2,38 +2,22 @@
 
 from __future__ import annotations
 
-import time
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from apptrail.functions.times import day_text, slot_of
-from apptrail.operators import records
-from apptrail.operators.dispositions import COUNTED, VALIDATED, disposition, with_day_and_city
-from apptrail.operators.joins import broadcast_if_small
-from apptrail.operators.offsets import DEFAULT_GROUP, OFFSET_BLOCK, group_positions, or_else, resume
-from apptrail.operators.timeline import Timeline
-from apptrail.operators.totals import accumulate
-from apptrail.schemas import PARTITION, POSITION, STARTUP, TABLE_SCHEMAS
-from apptrail.sinks.job_tables import COUNTER_TOTALS, OFFSETS
-from apptrail.sinks.store import Store, Table
-from apptrail.sources.tables import empty_table, read_table
-from apptrail.sources.topic import intake_limit
-from apptrail.streaming.job import DEFAULT_TRIGGER_SECONDS, Batch, JobSettings, drained, start_job
-from apptrail.workspace import checkpointed, staged
+from apptrail.operators.offsets import DEFAULT_GROUP, group_positions
+from apptrail.schemas import PARTITION
+from apptrail.sinks.store import Store
+from apptrail.sources.tables import read_table
+from apptrail.streaming.consumer import COMMITS, take_over_commits
+from apptrail.streaming.counters.online import start_counter
+from apptrail.streaming.job import JobSettings, drained
 
 RATE_PER_PARTITION = 100
 
-_FIGURES = ("batch_no", "n_messages", "n_startups", "n_unread")
-# The rows of ``offset_commits``. Those that this job adds also say what their batch did.
-COMMITS = Table(
-    "commits", ", ".join([TABLE_SCHEMAS["offset_commits"], *(f"{c} bigint" for c in _FIGURES)])
-)
-
-_IMPORT_TOKEN = "stored-commits"
-
 
 def start_paced_consumer(
     spark: SparkSession,
@@ -44,107 +28,14 @@ def start_paced_consumer(
 ) -> StreamingQuery:
     """Count validated startups in batches that take a trigger's worth from every partition.
 
-    No source limits partitions one by one, so what a source delivers is numbered within its
-    partitions and worked off in such batches; on a timer they are a trigger apart. Each batch
-    commits its totals together with a row of ``commits`` for every partition, which lag monitoring
-    can read. A restart goes on from those. The stored ``commits`` are taken over once.
+    The stored ``commits`` are taken over once. The job goes on from the group's, and appends its
+    own to them, so lag monitoring needs only that one table.
     """
-    store, seconds = (
-        Store(spark, settings.store), settings.trigger_seconds or DEFAULT_TRIGGER_SECONDS
-    )
+    store = Store(spark, settings.store)
     if commits is not None:
-        store.commit(
-            _IMPORT_TOKEN,
-            {COMMITS: commits.withColumns(dict.fromkeys(_FIGURES, F.lit(None).cast("long")))},
-        )
-    known = store.read(COMMITS)
-    start = checkpointed(group_positions(known, group))
-    last = known.selectExpr(
-        "coalesce(max(batch_no), 0) AS batch_no", "coalesce(max(commit_id), 0) AS commit_id"
-    )
-    last = last.first().asDict()
-
-    def process(batch: Batch) -> None:
-        messages = batch.keep(batch.rows)
-        present = (
-            messages.select(*PARTITION).distinct().join(start, list(PARTITION), "left").fillna(0)
-        )
-        positions = broadcast_if_small(or_else(store.read(OFFSETS), present))
-        steps = _steps(resume(messages, positions), intake_limit(rate_per_partition, seconds, 1))
-        n_steps, n_partitions = steps.agg(F.max("step")).first()[0] or 0, positions.count()
-        progress = (
-            _progress(steps, positions, n_steps) if n_steps else empty_table(spark, "step bigint")
-        )
-        for step in range(1, n_steps + 1):
-            due = time.monotonic() + seconds
-            new = progress.where(f"step = {step}").selectExpr(
-                "*",
-                f"{last['batch_no'] + 1}L AS batch_no",
-                f"{last['commit_id']}L + place AS commit_id",
-                "current_timestamp() AS committed_at",
-            )
-            counts = (
-                steps.where(f"step = {step} AND row_key IS NOT NULL").select(COUNTER_TOTALS.columns)
-            )
-            stored = store.read_matching(COUNTER_TOTALS, counts, COUNTER_TOTALS.key)
-            changes = {
-                COUNTER_TOTALS: accumulate(stored, counts, COUNTER_TOTALS.key),
-                COMMITS: new.withColumn("group_id", F.lit(group)),
-                OFFSETS: new,
-            }
-            store.commit(f"step-{last['batch_no'] + 1}", changes, series="steps")
-            last.update(batch_no=last["batch_no"] + 1, commit_id=last["commit_id"] + n_partitions)
-            if not settings.drain:
-                time.sleep(max(0, due - time.monotonic()))
-        batch.commit({})
-
-    messages = (
-        settings.messages(spark, or_else(store.read(OFFSETS), start)).select(*POSITION, "msg_value")
-    )
-    return start_job(messages, settings, store, process, resumes_from_store=True)
-
-
-def _steps(messages: DataFrame, per_step: int) -> DataFrame:
-    """What each ``step`` takes from each partition, by the ``row_key`` that it counts under."""
-    startups = records.with_fields(records.with_line(messages), [STARTUP])
-    verdicts = {
-        "is_counted": disposition(VALIDATED) == COUNTED, "is_startup": records.decodes_as(STARTUP)
-    }
-    startups = with_day_and_city(startups.withColumns(verdicts)).withColumn("day", day_text("day"))
-    row_key = F.when(F.col("is_counted"), VALIDATED.layout.row_key()).alias("row_key")
-    rows = staged(startups.select(*POSITION, "is_startup", row_key), "unread")
-    timeline = Timeline.in_blocks(
-        rows, PARTITION, ["msg_offset"], slot_of("msg_offset", OFFSET_BLOCK)
-    )
-    numbered = timeline.with_running(place=("sum", "1")).rows
-    steps = numbered.groupBy(
-        F.expr(f"(place - 1) DIV {per_step} + 1 AS step"), *PARTITION, "row_key"
-    ).agg(
-        F.expr("count(*) AS click_count"),
-        F.expr("count_if(is_startup) AS n_startups"),
-        F.expr("max(msg_offset) + 1 AS reached"),
-    )
-    return staged(steps.orderBy("step"), "steps")
-
-
-def _progress(steps: DataFrame, positions: DataFrame, n_steps: int) -> DataFrame:
-    """A row for every step and partition, idle or not, with its ``place`` among the step's rows."""
-    taken = steps.groupBy("step", *PARTITION).agg(
-        F.sum("click_count").alias("n_messages"),
-        F.sum("n_startups").alias("n_startups"),
-        F.max("reached").alias("reached"),
-    )
-    rows = positions.withColumn("step", F.expr(f"explode(sequence(1L, {n_steps}L))"))
-    rows = rows.join(taken, ["step", *PARTITION], "left").fillna(0, ["n_messages", "n_startups"])
-    whole = Window.partitionBy(*PARTITION)
-    figures = {
-        "until_offset": F.coalesce(F.max("reached").over(whole.orderBy("step")), "until_offset"),
-        "n_unread": F.sum("n_messages").over(whole) - F.sum("n_messages").over(
-            whole.orderBy("step")
-        ),
-        "place": F.row_number().over(Window.partitionBy("step").orderBy(*PARTITION)),
-    }
-    return staged(rows.withColumns(figures).orderBy("step"), "progress")
+        take_over_commits(store, commits)
+    settings = replace(settings, group=group, rate_per_partition=rate_per_partition)
+    return start_counter(spark, settings, positions=group_positions(store.read(COMMITS), group))
 
 
 def rate_limited_consumer_job(
@@ -159,4 +50,6 @@ def rate_limited_consumer_job(
         start_paced_consumer, commits=commits, group=group, rate_per_partition=rate_per_partition
     )
     new = drained(spark, data_dir, start, COMMITS).where("batch_no IS NOT NULL")
-    return new.select("batch_no", "group_id", *PARTITION, "until_offset", *_FIGURES[1:])
+    return new.select(
+        "batch_no", "group_id", *PARTITION, "until_offset", "n_messages", "n_startups", "n_unread"
+    )

@@ -1,20 +1,23 @@
-"""Running daily counts kept in Spark's state: catching up on a backlog, and a live feed."""
+"""Running daily counts: catching up on a backlog, and a live feed."""
 
 from __future__ import annotations
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from apptrail.operators.dispositions import count_by_day_and_city, counted_startups
+from apptrail.operators.records import with_line
 from apptrail.sinks.job_tables import BY_DAY
 from apptrail.sinks.store import Store, Table
-from apptrail.streaming.job import Batch, JobSettings, start_job
+from apptrail.streaming.consumer import Intake, start_consumer
+from apptrail.streaming.job import DEFAULT_TRIGGER_SECONDS, JobSettings
 
 _COUNTS_SCHEMA = "day string, city string, click_count bigint"
 DAILY_COUNTS = Table("daily_counts", _COUNTS_SCHEMA, key=("day", "city"), partition=BY_DAY)
-UPDATES = Table("updates", _COUNTS_SCHEMA)
+UPDATES = Table("updates", f"trigger_no bigint, {_COUNTS_SCHEMA}")
 
 # The intake of a trigger, whatever the backlog: 100 messages a second from 20 partitions for 5 s.
 MAX_MESSAGES_PER_BATCH = 10_000
@@ -28,15 +31,18 @@ def start_running_counts(
     With ``publish_updates`` each trigger also appends its changed totals to ``updates``.
     """
 
-    def process(batch: Batch) -> None:
+    def process(batch: Intake) -> None:
+        counts = count_by_day_and_city(counted_startups(with_line(batch.rows)), zone)
+        changed = batch.added_to(DAILY_COUNTS, counts)
         if publish_updates:
-            changed = batch.keep(batch.rows)
-            batch.commit({DAILY_COUNTS: changed, UPDATES: changed})
+            changed = batch.keep(changed)
+            feed = changed.withColumn("trigger_no", F.lit(batch.number).cast("long"))
+            batch.commit({DAILY_COUNTS: changed, UPDATES: feed})
         else:
-            batch.commit({DAILY_COUNTS: batch.rows})
+            batch.commit({DAILY_COUNTS: changed})
 
-    counts = count_by_day_and_city(counted_startups(settings.lines(spark)), zone)
-    return start_job(counts, settings, Store(spark, settings.store), process)
+    store = Store(spark, settings.store)
+    return start_consumer(spark, settings, store, process, DEFAULT_TRIGGER_SECONDS)
 
 
 def _caught_up(
@@ -61,4 +67,4 @@ def live_counter_updates(
 ) -> DataFrame:
     """The feed that a dashboard follows: the totals that each trigger changed, from trigger 1."""
     store = _caught_up(spark, data_dir, max_messages_per_batch, publish_updates=True)
-    return store.history(UPDATES).withColumnRenamed("commit_no", "trigger_no")
+    return store.read(UPDATES)

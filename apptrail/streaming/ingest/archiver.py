@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from apptrail.folders import Folder
 from apptrail.functions.buckets import is_bucket
 from apptrail.operators.offsets import DEFAULT_GROUP, group_positions
-from apptrail.sinks.archive import bucketed_lines, write_buckets
-from apptrail.sinks.job_tables import OFFSETS
+from apptrail.schemas import PARTITION
+from apptrail.sinks.archive import bucketed_lines, stage_buckets
+from apptrail.sinks.replacement import finish_replacement
 from apptrail.sinks.store import Store
 from apptrail.sources.archive import read_archive
 from apptrail.sources.tables import read_table
-from apptrail.streaming.job import Batch, JobSettings, start_job
-from apptrail.streaming.resume import ResumedTopic
+from apptrail.streaming.consumer import Intake, start_consumer
+from apptrail.streaming.job import JobSettings, query_id
 from apptrail.workspace import new_folder
 
 ROLL_SECONDS = 6
 
-_SEGMENT = "segment"
 _IMPORT_TOKEN = "stored-lines"
 
 
@@ -31,39 +32,38 @@ def start_archiver(
     stored_lines: DataFrame | None = None,
     zone: str = "UTC",
 ) -> StreamingQuery:
-    """Archive the topic under ``archive_root``, rolling to new files at every trigger.
+    """Archive the topic under ``archive_root``, rolling to new files by trigger and by size.
 
     ``positions`` are a consumer group's offsets to start from. ``stored_lines`` are the buckets
     of an earlier archive; they are taken over once.
 
-    A batch's files are first committed to the job's store together with the next offsets, and
-    then moved into their buckets. A restart finishes an interrupted move, so no line is lost or
-    doubled, and the archive stays a plain folder tree that other writers can add to. The store
-    must be on the same file system as the archive.
+    Tasks stage a batch's files, which are committed to the job's store together with its positions.
+    Tasks then move them into their buckets, under names that say which query, batch and task wrote
+    them. A restart finishes an interrupted move, so no line is lost or doubled, and the archive
+    stays a plain folder tree that other writers can add to. The store must be on the same file
+    system as the archive.
     """
-    store = Store(spark, settings.store)
-    archive = Folder(spark, archive_root)
-    _move_latest_segment(store, archive)
+    store, archive = Store(spark, settings.store), Folder(spark, archive_root)
+
+    def place_committed_files() -> None:
+        if (commit := store.latest_commit()) and (commit / "new").exists():
+            finish_replacement(commit, archive)
+
+    place_committed_files()
     if stored_lines is not None and not store.has(_IMPORT_TOKEN):
         with store.committing(_IMPORT_TOKEN) as draft:
-            write_buckets(stored_lines.where(is_bucket("bucket_path")), f"{draft.path}/{_SEGMENT}")
-        _move_latest_segment(store, archive)
-    topic = ResumedTopic.open(spark, settings, store, positions)
+            stage_buckets(stored_lines.where(is_bucket("bucket_path")), draft / "new")
+        place_committed_files()
 
-    def process(batch: Batch) -> None:
-        messages = batch.keep(batch.rows.drop("msg_key"))
+    def process(batch: Intake) -> None:
+        label = f"{query_id(spark)}-{batch.number:09d}"
+        figures = batch.rows.groupBy(*PARTITION).agg(F.expr("count(msg_value) AS n_used"))
         with store.committing(batch.token, batch.series) as draft:
-            write_buckets(bucketed_lines(messages, zone), f"{draft.path}/{_SEGMENT}")
-            store.write(draft, OFFSETS, topic.offsets_after(messages))
-        _move_latest_segment(store, archive)
-
-    messages = topic.messages
-    return start_job(messages, settings, store, process, ROLL_SECONDS, resumes_from_store=True)
-
+            stage_buckets(bucketed_lines(batch.rows, zone), draft / "new", label)
+            store.write_all(draft, batch.progress(figures))
+        place_committed_files()
 
-def _move_latest_segment(store: Store, archive: Folder) -> None:
-    if commit := store.latest_commit():
-        (commit / _SEGMENT).merge_into(archive)
+    return start_consumer(spark, settings, store, process, ROLL_SECONDS, positions)
 
 
 def raw_archive_job(

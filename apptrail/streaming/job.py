@@ -12,16 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from apptrail.folders import Folder
+from apptrail.operators.offsets import DEFAULT_GROUP
 from apptrail.operators.records import with_line
 from apptrail.operators.totals import accumulate
 from apptrail.session import COMPILED_METHODS_ONLY, defaulting
-from apptrail.sinks.store import Store, Table
+from apptrail.sinks.store import Rows, Store, Table
 from apptrail.sources.topic import KafkaTopic, StoredTopic, has_segments
 from apptrail.workspace import new_folder
 
 DEFAULT_TRIGGER_SECONDS = 5
 
 _BATCH_TOKEN = "batch-"
+# A small cached result would otherwise keep every shuffle partition, and be written as many files.
+_COMPACT_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _STATE_IN_ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,14 +40,19 @@ class JobSettings:
     A job runs every ``trigger_seconds`` (None for its own default) until it is stopped. With
     ``drain`` it reads what is there now and then ends by itself. ``max_messages_per_batch`` only
     delays messages; :func:`apptrail.sources.topic.intake_limit` derives it from a rate.
+
+    The jobs that run as consumers (``consumer.py``) can also hold each single partition to
+    ``rate_per_partition`` messages a second, and publish their positions as ``group``.
     """
 
-    topic: KafkaTopic | StoredTopic
+    topic: KafkaTopic | StoredTopic | None
     store: str
     checkpoint: str
     trigger_seconds: float | None = None
     drain: bool = False
     max_messages_per_batch: int | None = None
+    rate_per_partition: float | None = None
+    group: str = DEFAULT_GROUP
 
     @classmethod
     def one_off(cls, spark: SparkSession, data_dir: str, purpose: str) -> JobSettings:
@@ -52,11 +60,13 @@ class JobSettings:
         topic, folder = StoredTopic.under(data_dir), new_folder(spark, purpose)
         return cls(topic, f"{folder}/store", f"{folder}/checkpoint", drain=True)
 
-    def messages(self, spark: SparkSession, positions: DataFrame | None = None) -> DataFrame:
-        """The topic as a stream. Kafka skips what lies before ``positions``; files cannot."""
+    def messages(self, spark: SparkSession) -> DataFrame:
+        """The whole topic as a stream, for a job that is no consumer."""
+        if self.rate_per_partition:
+            raise ValueError("only a consumer can limit each partition; limit the batch instead")
         limit = self.max_messages_per_batch
         if isinstance(self.topic, KafkaTopic):
-            return self.topic.stream(spark, positions, limit)
+            return self.topic.stream(spark, None, limit)
         if limit is None:
             if has_segments(spark, self.checkpoint):
                 raise ValueError(f"{self.checkpoint} was started with a batch limit and needs one")
@@ -71,7 +81,7 @@ class JobSettings:
         if isinstance(self.topic, StoredTopic) and self.max_messages_per_batch and not self.drain:
             seconds = self.trigger_seconds or DEFAULT_TRIGGER_SECONDS
             cutter = self.topic.cutter(spark, self.max_messages_per_batch, self.checkpoint)
-            _couple(query, cutter.trigger(processingTime=_interval(seconds)).start())
+            return _FedQuery(query, cutter.trigger(processingTime=_interval(seconds)).start())
         return query
 
     def lines(self, spark: SparkSession) -> DataFrame:
@@ -90,17 +100,40 @@ def _interval(seconds: float) -> str:
     return f"{round(seconds * 1000)} milliseconds"
 
 
-def _couple(*queries: StreamingQuery) -> None:
-    """Stop all the queries once any of them ends. Its failure stays on that query."""
+def query_id(spark: SparkSession) -> str:
+    """Inside a micro-batch, the id that its query keeps for as long as its checkpoint lasts."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
 
-    def watch(query: StreamingQuery) -> None:
-        with suppress(StreamingQueryException):
-            query.awaitTermination()
-        for other in queries:
-            other.stop()
 
-    for query in queries:
-        Thread(target=watch, args=(query,), daemon=True).start()
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one row at every trigger, for a job that looks for its work itself."""
+    clock = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    return clock.load().selectExpr("value AS tick")
+
+
+class _FedQuery(StreamingQuery):
+    """A query with another that feeds it. They end together, and either's failure is its own."""
+
+    def __init__(self, query: StreamingQuery, feeder: StreamingQuery) -> None:
+        super().__init__(query._jsq)
+        self._feeder = feeder
+        for watched, other in ((query, feeder), (feeder, query)):
+            Thread(target=self._stop_after, args=(watched, other), daemon=True).start()
+
+    def awaitTermination(self, timeout: float | None = None) -> bool | None:
+        has_ended = super().awaitTermination(timeout)
+        if failure := self._feeder.exception():
+            raise failure
+        return has_ended
+
+    def exception(self) -> StreamingQueryException | None:
+        return super().exception() or self._feeder.exception()
+
+    @staticmethod
+    def _stop_after(watched: StreamingQuery, other: StreamingQuery) -> None:
+        with suppress(StreamingQueryException):
+            watched.awaitTermination()
+        other.stop()
 
 
 @dataclass(frozen=True)
@@ -116,7 +149,8 @@ class Batch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache rows that are used several times until the batch ends."""
         self.cleanup.callback(rows.unpersist)
-        return rows.persist()
+        with defaulting(rows.sparkSession, _COMPACT_CACHES):
+            return rows.persist()
 
     def added_to(self, table: Table, additions: DataFrame) -> DataFrame:
         """The new totals of the keys that ``additions`` touches."""
@@ -124,7 +158,7 @@ class Batch:
         stored = self.store.read_matching(table, additions, table.key)
         return accumulate(stored, additions, table.key)
 
-    def commit(self, changes: Mapping[Table, DataFrame]) -> None:
+    def commit(self, changes: Mapping[Table, Rows]) -> None:
         self.store.commit(self.token, changes, self.series)
 
 
@@ -155,14 +189,14 @@ def start_job(
         raise ValueError(f"{settings.store} lacks the batches that its checkpoint has passed")
 
     def on_batch(batch_rows: DataFrame, batch_id: int) -> None:
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        token = f"{_BATCH_TOKEN}{batch_id}-{query_id}"
+        series = query_id(spark)
+        token = f"{_BATCH_TOKEN}{batch_id}-{series}"
         if store.has(token):
             # A replay after a crash: the store is up to date, but Spark's state must catch up.
             batch_rows.write.format("noop").mode("append").save()
             return
         with ExitStack() as cleanup:
-            process(Batch(batch_rows, token, query_id, store, cleanup))
+            process(Batch(batch_rows, token, series, store, cleanup))
 
     writer = settings.writer(rows, default_seconds).outputMode("update").foreachBatch(on_batch)
     with defaulting(spark, COMPILED_METHODS_ONLY | (_STATE_IN_ROCKSDB if large_state else {})):

@@ -11,26 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 from apptrail.functions.conditions import all_present
 from apptrail.operators.records import decode
 from apptrail.schemas import APP_USER, POSITION, STARTUP
+from apptrail.sinks.lookup import LookupTable
 from apptrail.sinks.store import Store, Table
 from apptrail.sources.history import read_startups
 from apptrail.streaming.job import Batch, JobSettings, drained, start_job
 
-# A batch opens only the buckets of its own users.
-USER_BUCKETS = 64
-
-KNOWN_USERS = Table(
-    "known_users",
-    "app_id string, user_id string",
-    partition=f"pmod(xxhash64(app_id, user_id), {USER_BUCKETS})",
-)
 NEW_USERS = Table(
     "new_users",
     "app_id string, user_id string, first_arrival_ms bigint, city string, app_version string",
     key=APP_USER,
 )
 
-_IMPORT_TOKEN = "startup-history"
-
 
 def start_new_users(
     spark: SparkSession, settings: JobSettings, history: DataFrame | None = None
@@ -38,13 +29,13 @@ def start_new_users(
     """Record the first startup of every app and user that the startup ``history`` lacks.
 
     First means earliest to arrive at the broker, so the row is corrected if partitions are read
-    out of step. The history is consulted after each user's messages have been reduced to one row.
+    out of step. The history is taken over once, as a table from which a batch fetches just its own
+    users, after each one's messages have been reduced to one row.
     """
-    store = Store(spark, settings.store)
-    if history is not None and not store.has(_IMPORT_TOKEN):
-        known = history.where(all_present(*APP_USER)).select(*APP_USER).distinct()
-        with store.committing(_IMPORT_TOKEN) as draft:
-            store.write(draft, KNOWN_USERS, known, roll=True)
+    path = f"{settings.store}/_lookups/known_users"
+    known = LookupTable(spark, path, "app_id string, user_id string", APP_USER)
+    if history is not None and not known.exists():
+        known.publish(history.where(all_present(*APP_USER)).select(*APP_USER).distinct())
     first = F.min(F.struct("arrived_at", *POSITION, "city", "app_version")).alias("first")
     first_startups = (
         decode(settings.lines(spark), STARTUP)
@@ -58,13 +49,17 @@ def start_new_users(
             "first.app_version",
         )
     )
-    return start_job(first_startups, settings, store, _record_new_users, large_state=True)
+    process = partial(_record_new_users, known if known.exists() else None)
+    store = Store(spark, settings.store)
+    return start_job(first_startups, settings, store, process, large_state=True)
 
 
-def _record_new_users(batch: Batch) -> None:
-    seen = batch.keep(batch.rows)
-    known = batch.store.read_matching(KNOWN_USERS, seen, APP_USER)
-    batch.commit({NEW_USERS: seen.join(known, list(APP_USER), "left_anti")})
+def _record_new_users(known: LookupTable | None, batch: Batch) -> None:
+    seen = batch.rows
+    if known:
+        seen = batch.keep(seen)
+        seen = seen.join(known.matching(seen), list(APP_USER), "left_anti")
+    batch.commit({NEW_USERS: seen})
 
 
 def stream_new_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from apptrail.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 
@@ -42,6 +44,25 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` now into Parquet, for large results that are read several times."""
-    path = new_folder(rows.sparkSession, purpose)
+    return _written(rows, new_folder(rows.sparkSession, purpose))
+
+
+class Scratch:
+    """Staged results that are needed only inside a ``with`` block, and are removed at its end."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder = Folder(spark, new_folder(spark, "scratch"))
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._folder.remove()
+
+    def staged(self, rows: DataFrame) -> DataFrame:
+        return _written(rows, f"{self._folder.path}/{uuid.uuid4().hex}")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

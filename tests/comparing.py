@@ -45,9 +45,30 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
 
 def assert_matches_spec(result: DataFrame, name: str, data_dir: str) -> int:
     """Check columns, types and rows against the statement ``name``; returns the row count."""
-    expected = database(data_dir).sql(SPECS[name])
+    return assert_matches_statement(result, SPECS[name], data_dir)
+
+
+def assert_matches_statement(result: DataFrame, statement: str, data_dir: str) -> int:
+    expected = database(data_dir).sql(statement)
     types = [_SPARK_TYPES[str(column_type)] for column_type in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
     got, wanted = bag(result), bag(expected.fetchall())
     assert got == wanted, f"extra {list(got - wanted)[:3]}, missing {list(wanted - got)[:3]}"
     return got.total()
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Compute ``rows`` and return how many rows their scans of files gave."""
+    rows.collect()
+
+    def below(plan) -> int:
+        kind = plan.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return plan.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(plan.plan())
+        return sum(below(plan.children().apply(n)) for n in range(plan.children().size()))
+
+    return below(rows._jdf.queryExecution().executedPlan())

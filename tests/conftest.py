@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import partialmethod
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,9 @@ from pyspark.sql import SparkSession
 
 from apptrail.operators import timeline
 from apptrail.session import build_session
+from apptrail.sinks.store import Store
+from apptrail.sources.topic import StoredTopic
+from apptrail.streaming.job import JobSettings
 from tests.made_up import awkward_tables, write_tables
 
 
@@ -44,6 +48,15 @@ def many_slices(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def settings(tmp_path, monkeypatch) -> JobSettings:
+    """A job over a new, empty topic, whose store rewrites a table after every second change."""
+    monkeypatch.setattr(Store, "__init__", partialmethod(Store.__init__, max_parts=2))
+    (tmp_path / "topic").mkdir()
+    topic = StoredTopic(str(tmp_path / "topic"), max_files_per_batch=1)
+    return JobSettings(topic, str(tmp_path / "store"), str(tmp_path / "checkpoint"), drain=True)
+
+
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
     """The folder that holds the sample tables at each scale."""

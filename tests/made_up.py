@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import json
 import random
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import PySparkException
 
 from apptrail.functions.times import DAY_MS, FIRST_DATED_MS, HOUR_MS, LAST_DATED_MS, MINUTE_MS
 from apptrail.schemas import TABLE_SCHEMAS
+from apptrail.streaming.job import JobSettings
 
 NEW_YEAR_MS = 1_704_067_200_000
 
@@ -45,6 +49,27 @@ def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
     return str(folder)
 
 
+def deliver(settings: JobSettings, messages: list[dict]) -> None:
+    folder = Path(settings.topic.path)
+    write_rows(folder / f"{len(list(folder.iterdir()))}.parquet", "log_messages", messages)
+
+
+def append(root: Path, bucket: str, *lines: str, end: str = "\r\n") -> None:
+    (root / bucket).parent.mkdir(parents=True, exist_ok=True)
+    with open(root / bucket, "ab") as file:
+        file.write("".join(line + end for line in lines).encode())
+
+
+@contextmanager
+def blocked(folder: Path) -> Iterator[None]:
+    """A file stands where a folder is due, so the job fails there as if it had been killed."""
+    folder.parent.mkdir(parents=True, exist_ok=True)
+    folder.touch()
+    with pytest.raises(PySparkException, match="directory"):
+        yield
+    folder.unlink()
+
+
 def startup_line(**changes: object) -> str:
     record = {"userId": "u1", "appId": "a", "appVersion": "1", "city": "Elm"}
     return json.dumps({**record, "startTimeInMs": NEW_YEAR_MS, **changes})

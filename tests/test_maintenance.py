@@ -3,11 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from pathlib import Path
 
-import pytest
-
-from apptrail.folders import Folder
 from apptrail.plans.archive.repair import archive_repair_job, repair_archive
 from apptrail.plans.archive.warehouse import (
     archive_warehouse_load,
@@ -22,7 +18,9 @@ from tests.comparing import bag, database
 from tests.made_up import (
     MINUTE_MS,
     NEW_YEAR_MS,
+    append,
     at,
+    blocked,
     history_of,
     messages_of,
     startup_line,
@@ -30,28 +28,7 @@ from tests.made_up import (
 )
 
 
-def append(root: Path, bucket: str, *lines: str, end: str = "\r\n") -> None:
-    (root / bucket).parent.mkdir(parents=True, exist_ok=True)
-    with open(root / bucket, "ab") as file:
-        file.write("".join(line + end for line in lines).encode())
-
-
-def failing_once(monkeypatch: pytest.MonkeyPatch, marker: str) -> None:
-    """The first move to a path with the marker fails, as if the job were killed there."""
-    move_to, failed = Folder.move_to, []
-
-    def move(folder: Folder, target: Folder) -> None:
-        if marker in target.path and not failed:
-            failed.append(target)
-            raise OSError("the file system went away")
-        move_to(folder, target)
-
-    monkeypatch.setattr(Folder, "move_to", move)
-
-
-def test_an_interrupted_repair_is_finished_and_touches_only_wrong_buckets(
-    spark, tmp_path, monkeypatch
-):
+def test_an_interrupted_repair_is_finished_and_touches_only_wrong_buckets(spark, tmp_path):
     root = tmp_path / "archive"
     append(root, "202401/01/0000", "doubled", "doubled", "expired")
     append(root, "202401/01/0001", "right")
@@ -59,8 +36,7 @@ def test_an_interrupted_repair_is_finished_and_touches_only_wrong_buckets(
     messages += messages_of(["right"], 3, arrived_at=at(NEW_YEAR_MS + MINUTE_MS))
     messages += messages_of(["too new"], 4, arrived_at=at(NEW_YEAR_MS + 2 * MINUTE_MS))
     topic = read_messages(spark, write_tables(tmp_path, log_messages=messages))
-    failing_once(monkeypatch, "archive/month=")
-    with pytest.raises(OSError):
+    with blocked(root / "month=202401"):
         repair_archive(topic, str(root), str(tmp_path / "journal"))
     assert {
         row.n_before
@@ -90,12 +66,11 @@ def test_the_repair_job_counts_copies_before_and_after(spark, awkward_dir):
     assert bag(archive_repair_job(spark, awkward_dir)) == bag(rows)
 
 
-def test_a_load_takes_only_new_lines(spark, tmp_path, monkeypatch):
+def test_a_load_takes_only_new_lines(spark, tmp_path):
     root, warehouse = tmp_path / "archive", str(tmp_path / "warehouse")
     append(root, "202401/05/0000", startup_line(), "", '{"currentPage":"home"}')
     append(root, "202401/05/0000", '{"errorMajor":', end="")
-    failing_once(monkeypatch, "warehouse/page")
-    with pytest.raises(OSError):
+    with blocked(tmp_path / "warehouse/page"):
         load_archive(spark, str(root), warehouse)
     append(root, "202401/05/0000", f'"late","createTimeInMs":{NEW_YEAR_MS}}}')
     append(root, "202401/06/0000", startup_line())
@@ -119,14 +94,13 @@ def test_the_load_accounts_for_every_line(spark, awkward_dir):
     )
 
 
-def test_erasure_rewrites_only_files_with_a_listed_user(spark, tmp_path, monkeypatch):
+def test_erasure_rewrites_only_files_with_a_listed_user(spark, tmp_path):
     root, journal = tmp_path / "archive", str(tmp_path / "journal")
     others = [startup_line(userId="u2"), '{"userId":"u1"', '{"city":"u1"}']
     append(root, "202401/01/0000", '{"userId":"u1","other":1}', *others)
     append(root, "202401/02/0000", *others)
     users = spark.createDataFrame([("u1",), ("u1",)], "user_id string")
-    failing_once(monkeypatch, "archive/month=")
-    with pytest.raises(OSError):
+    with blocked(root / "month=202401"):
         erase_from_archive(users, str(root), journal)
     assert bag(erase_from_archive(users, str(root), journal)) == bag(
         (f"202401/0{d}", 0, 0, 3) for d in (1, 2)

@@ -27,13 +27,10 @@ from apptrail.schemas import STARTUP, TABLE_SCHEMAS
 from apptrail.sinks.archive import write_buckets
 from apptrail.sinks.job_tables import COUNTER_TOTALS, OFFSETS
 from apptrail.sinks.store import Store
-from apptrail.sources.archive import (
-    read_archive,
-    read_archived_lines,
-    read_text_lines,
-)
+from apptrail.sources.archive import read_archive, read_archived_lines
 from apptrail.sources.history import read_startups
 from apptrail.sources.tables import read_messages, read_table
+from apptrail.sources.text import read_text_lines
 from tests.comparing import assert_matches_spec, bag, database
 from tests.made_up import messages_of, startup_line, write_tables
 
@@ -138,13 +135,16 @@ def test_a_byte_order_mark_at_the_start_of_a_file_stays_in_its_line(spark, tmp_p
 
 
 def test_a_busy_minute_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("apptrail.sinks.archive.FILE_LINES", 100)
+    monkeypatch.setattr("apptrail.sinks.archive.FILE_BYTES", 500)
     lines = [("202401/01/0005", str(n)) for n in range(1000)] + [("202401/01/0006", "quiet")] * 9
-    write_buckets(archive_of(spark, *lines), str(tmp_path))
-    busy, quiet = (
-        {f.name[:10] for f in tmp_path.glob(f"*/*/minute={m}/part-*")} for m in ("0005", "0006")
+    rows = spark.range(0, len(lines), 1, 8).selectExpr(
+        "if(id < 1000, '202401/01/0005', '202401/01/0006') AS bucket_path",
+        "if(id < 1000, string(id), 'quiet') AS line",
     )
-    assert len(busy) >= 4 and len(quiet) == 1
+    write_buckets(rows, str(tmp_path))
+    busy, quiet = (list(tmp_path.glob(f"*/*/minute={m}/part-*")) for m in ("0005", "0006"))
+    assert len({file.name.split("-")[-2] for file in busy}) >= 4 and len(quiet) == 1
+    assert max(file.stat().st_size for file in busy) in range(496, 501)
     assert bag(read_archive(spark, str(tmp_path))) == bag(lines)
 
 

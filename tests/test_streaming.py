@@ -7,13 +7,12 @@ import random
 import re
 import shutil
 from dataclasses import replace
-from functools import partial, partialmethod
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from apptrail.folders import Folder
 from apptrail.operators.dispositions import (
     UNFILTERED,
     VALIDATED,
@@ -24,14 +23,10 @@ from apptrail.operators.offsets import POSITIONS_SCHEMA, group_positions, resume
 from apptrail.operators.totals import stored_totals
 from apptrail.sinks.job_tables import COUNTER_TOTALS, OFFSETS
 from apptrail.sinks.store import Store
-from apptrail.sources.archive import read_archive, stream_text_lines
+from apptrail.sources.archive import read_archive
 from apptrail.sources.tables import read_table
-from apptrail.sources.topic import (
-    KafkaTopic,
-    StoredTopic,
-    from_kafka_columns,
-    intake_limit,
-)
+from apptrail.sources.text import stream_text_lines
+from apptrail.sources.topic import KafkaTopic, from_kafka_columns, intake_limit
 from apptrail.streaming.counters import (
     cell_sync,
     day_close,
@@ -52,26 +47,13 @@ from tests.made_up import (
     NEW_YEAR_MS,
     at,
     awkward_tables,
+    blocked,
+    deliver,
     messages_of,
     startup_line,
-    write_rows,
 )
 
 
-@pytest.fixture
-def settings(tmp_path, monkeypatch) -> JobSettings:
-    """A job over a new, empty topic, whose store rewrites a table after every second change."""
-    monkeypatch.setattr(Store, "__init__", partialmethod(Store.__init__, max_parts=2))
-    (tmp_path / "topic").mkdir()
-    topic = StoredTopic(str(tmp_path / "topic"), max_files_per_batch=1)
-    return JobSettings(topic, str(tmp_path / "store"), str(tmp_path / "checkpoint"), drain=True)
-
-
-def deliver(settings: JobSettings, messages: list[dict]) -> None:
-    folder = Path(settings.topic.path)
-    write_rows(folder / f"{len(list(folder.iterdir()))}.parquet", "log_messages", messages)
-
-
 def forget_last_batch(settings: JobSettings) -> None:
     """Leave the checkpoint as a crash between writing a batch and acknowledging it would."""
     commits = Path(settings.checkpoint, "commits")
@@ -309,7 +291,7 @@ def test_archiver_loses_and_doubles_nothing(spark, settings, awkward_dir, tmp_pa
     assert_matches_spec(read_archive(spark, root), "raw_archive_job", awkward_dir)
 
 
-def test_archiver_finishes_an_interrupted_move(spark, settings, tmp_path, monkeypatch):
+def test_archiver_finishes_an_interrupted_move(spark, settings, tmp_path):
     root = tmp_path / "archive"
     month_end = NEW_YEAR_MS + 31 * 24 * HOUR_MS
     deliver(
@@ -317,15 +299,7 @@ def test_archiver_finishes_an_interrupted_move(spark, settings, tmp_path, monkey
         messages_of(["january"], arrived_at=at(month_end - 1))
         + messages_of(["février"], first_offset=1, arrived_at=at(month_end)),
     )
-    move_to = Folder.move_to
-
-    def fail_on_february(folder: Folder, target: Folder) -> None:
-        if target.path.endswith("month=202402"):
-            raise OSError("the file system went away")
-        move_to(folder, target)
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Folder, "move_to", fail_on_february)
+    with blocked(root / "month=202402"):
         archiver.start_archiver(spark, settings, str(root)).awaitTermination()
     archiver.start_archiver(spark, settings, str(root)).awaitTermination()
 
@@ -341,8 +315,9 @@ def test_archiver_extends_a_minute_over_several_rolls(spark, settings, tmp_path)
     for n in range(3):
         arrival = at(NEW_YEAR_MS + 5 * MINUTE_MS + 7000 * n)
         deliver(settings, messages_of([f"line {n}"], first_offset=n, arrived_at=arrival))
-    root = str(tmp_path / "archive")
+    root, settings = str(tmp_path / "archive"), replace(settings, max_messages_per_batch=1)
     archiver.start_archiver(spark, settings, root, zone="Asia/Shanghai").awaitTermination()
+    assert len(list(Path(root).rglob("part-*"))) == 3
     assert bag(read_archive(spark, root)) == bag(("202401/01/0805", f"line {n}") for n in range(3))
 
 
@@ -371,6 +346,10 @@ def test_startups_after_the_close_become_corrections(spark, settings):
     assert bag(corrections) == bag([("logs", 0, 1, "2024-01-01", "Elm", 0)])
 
 
+def messages_seen(spark, settings: JobSettings) -> int:
+    return stored(spark, settings, health.INGEST_HEALTH).groupBy().sum("n_messages").first()[0]
+
+
 @pytest.mark.parametrize("file_length", [90, 15], ids=["long files", "short files"])
 def test_no_batch_exceeds_the_intake_limit(spark, settings, file_length):
     limit = intake_limit(rate_per_partition=8, trigger_seconds=5, partitions=1)
@@ -379,17 +358,16 @@ def test_no_batch_exceeds_the_intake_limit(spark, settings, file_length):
     for run_start in (0, 90):
         for first_offset in range(run_start, run_start + 90, file_length):
             deliver(settings, messages_of([startup_line()] * file_length, first_offset))
-        query = running.start_running_counts(spark, settings)
+        query = health.start_ingest_health(spark, settings)
         query.awaitTermination()
         batch_sizes += [progress.numInputRows for progress in query.recentProgress]
     assert max(batch_sizes) <= 40
-    assert sum(batch_sizes) == 180
-    assert bag(stored(spark, settings, running.DAILY_COUNTS)) == bag([("2024-01-01", "Elm", 180)])
+    assert sum(batch_sizes) == messages_seen(spark, settings) == 180
 
 
 def test_a_limit_holds_on_a_timer_too(spark, settings):
     settings = replace(settings, drain=False, trigger_seconds=0.1, max_messages_per_batch=40)
-    query = running.start_running_counts(spark, settings)
+    query = health.start_ingest_health(spark, settings)
     try:
         deliver(settings, messages_of([startup_line()] * 90))
         for running_query in sorted(spark.streams.active, key=lambda other: other.id == query.id):
@@ -398,7 +376,17 @@ def test_a_limit_holds_on_a_timer_too(spark, settings):
     finally:
         query.stop()
     assert 0 < max(sizes) <= 40
-    assert bag(stored(spark, settings, running.DAILY_COUNTS)) == bag([("2024-01-01", "Elm", 90)])
+    assert messages_seen(spark, settings) == 90
+
+
+def test_a_failed_intake_fails_the_job(spark, settings):
+    settings = replace(settings, drain=False, trigger_seconds=0.1, max_messages_per_batch=40)
+    query = health.start_ingest_health(spark, settings)
+    # A damaged file, made up for the test.
+    Path(settings.topic.path, "0.parquet").write_bytes(b"not Parquet at all")
+    with pytest.raises(StreamingQueryException, match="0.parquet"):
+        query.awaitTermination(120)
+    assert query.exception() is not None and not query.isActive
 
 
 @pytest.mark.parametrize("limits", [(None, 2), (2, None)])
