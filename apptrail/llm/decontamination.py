@@ -1,8 +1,9 @@
 """Benchmark decontamination: BM25 retrieval of test items for every passage, then verification.
 
 Test items are indexed by their word pairs, with BM25 weights scaled so that an item scores 1
-against itself. Every document is read as half-overlapping passages, long enough for any item to lie
-whole in one. Each passage is a query that retrieves all items above a threshold, by block-max WAND.
+against itself. Every document is read as half-overlapping passages, long enough for an item to lie
+whole in one. Items are indexed by classes of length for that, so an item's passages depend on no
+other item. Each passage is a query that retrieves all items above a threshold, by block-max WAND.
 A retrieved item counts as leaked if the passage holds enough of its question and its answer.
 
 Words are runs of letters and digits, whatever their case, so layout and punctuation hide nothing.
@@ -12,14 +13,14 @@ The index is broadcast in shards of bounded size, and the corpus is read once fo
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from apptrail.llm.batches import flat_map
@@ -48,14 +49,14 @@ class LeakRules:
     """When a passage leaks an item. Overlaps are shares of the item's word triples.
 
     A question alone must reach ``question_overlap``; with its answer, both need ``joint_overlap``.
-    Items under ``min_item_words`` words would match by chance and are not looked for.
+    Parts of an item under ``exact_below_words`` would match by chance, so it must occur whole.
     """
 
     min_score: float = 0.4
     question_overlap: float = 0.8
     joint_overlap: float = 0.5
     passage_words: int = 128
-    min_item_words: int = 8
+    exact_below_words: int = 8
 
 
 def items_from_texts(benchmark: DataFrame, answer_share: float = 0.25) -> DataFrame:
@@ -111,35 +112,43 @@ def _leaks(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
     spark = docs.sparkSession
     parts = (F.make_valid_utf8(F.coalesce(part, F.lit(""))) for part in ("question", "answer"))
     items = items.select(F.coalesce(F.col("item_id").cast("long"), F.lit(-1)), *parts).distinct()
-    items = flat_map(items, partial(_analysed, min_words=rules.min_item_words), _ITEMS)
+    items = flat_map(items, _analysed, _ITEMS)
     items = stored(items.withColumn("key", F.xxhash64("item_id", "question", "answer")), "items")
     items = items.dropDuplicates(["key"])
-    n_items, n_words, longest = items.agg(F.count("*"), F.sum("length"), F.max("length")).first()
+    n_items, n_words = items.agg(F.count("*"), F.sum("length")).first()
     found = [spark.createDataFrame([], _LEAKS)]
     if n_items:
         weighted = stored(_with_weights(items, n_items, n_words / n_items), "item-index")
-        stride = max(rules.passage_words // 2, longest)
         n_shards = ceil_div(n_words, SHARD_WORDS)
         for shard in range(n_shards):
             rows = weighted.where(F.pmod("key", F.lit(n_shards)) == shard).drop("key").collect()
             if rows:
-                ids, questions, answers, terms, weights = zip(*sorted(rows))
-                shared = spark.sparkContext.broadcast(
-                    (tuple(build_index(terms, weights)), list(zip(ids, questions, answers)))
-                )
-                scan = partial(_scan, shard=shared, stride=stride, rules=rules)
-                found.append(flat_map(docs, scan, _LEAKS))
+                shared = spark.sparkContext.broadcast(_indexes(rows, rules))
+                found.append(flat_map(docs, partial(_scan, shard=shared, rules=rules), _LEAKS))
     return reduce(DataFrame.union, found)
 
 
-def _analysed(item_id: int, question: str, answer: str, min_words: int) -> Iterator[tuple]:
-    asked, answered = (word_hashes(words_of(part)) for part in (question, answer))
+def _analysed(item_id: int, question: str, answer: str) -> Iterator[tuple]:
+    """An item without words has nothing to leak, and one with a single word is indexed by it."""
+    asked, answered = (word_hashes(words_of(part)).view(np.int64) for part in (question, answer))
     words = np.concatenate([asked, answered])
-    if len(words) >= max(min_words, TERM_WORDS):
-        terms = Counter(span_hashes(words, TERM_WORDS).view(np.int64).tolist())
-        yield item_id, asked.view(np.int64), answered.view(np.int64), len(words), list(
-            terms.items()
-        )
+    if len(words):
+        terms = Counter(span_hashes(words, min(TERM_WORDS, len(words))).view(np.int64).tolist())
+        yield item_id, asked, answered, len(words), list(terms.items())
+
+
+def _indexes(items: list[Row], rules: LeakRules) -> list[tuple]:
+    """For each class of length: its passages' stride, its terms' words, its index and its items."""
+    classes = defaultdict(list)
+    for item in sorted(items):
+        length = len(item.question) + len(item.answer)
+        stride = max(rules.passage_words // 2, 1 << (length - 1).bit_length())
+        classes[stride, min(TERM_WORDS, length)].append(item)
+    indexes = []
+    for shape, members in classes.items():
+        *described, terms, weights = zip(*members)
+        indexes.append((*shape, tuple(build_index(terms, weights)), list(zip(*described))))
+    return indexes
 
 
 def _with_weights(items: DataFrame, n_items: int, mean_length: float) -> DataFrame:
@@ -158,44 +167,55 @@ def _with_weights(items: DataFrame, n_items: int, mean_length: float) -> DataFra
     )
 
 
-def _scan(
-    doc_id: int, text: bytes, shard: Broadcast, stride: int, rules: LeakRules
-) -> Iterator[tuple]:
-    """Query the index with each passage of one document, and verify what comes back."""
-    arrays, items = shard.value
-    index = InvertedIndex(*arrays)
+def _scan(doc_id: int, text: bytes, shard: Broadcast, rules: LeakRules) -> Iterator[tuple]:
+    """Query the indexes with each passage of one document, and verify what comes back."""
     words = word_hashes(words_of(text.decode(errors="replace")))
+    for stride, width, arrays, items in shard.value:
+        index = InvertedIndex(*arrays)
+        for start, number, score in _retrieved(index, words, stride, width, rules.min_score):
+            item_id, question, answer = items[number]
+            passage, whole = words[start : start + 2 * stride], question + answer
+            asked, answered = _overlap(question, passage), _overlap(answer, passage)
+            if len(whole) < rules.exact_below_words:
+                is_leak = _overlap(whole, passage, len(whole)) == 1
+            else:
+                is_leak = _is_leak(asked, answered, rules)
+            if is_leak:
+                yield doc_id, item_id, start, start + len(passage), score, asked, answered
+
+
+def _retrieved(
+    index: InvertedIndex, words: np.ndarray, stride: int, width: int, min_score: float
+) -> Iterator[tuple[int, int, float]]:
+    """Each passage's first word, with the number and score of every item that it retrieves."""
     n_passages = max(1, (len(words) - 1) // stride)
     for first in range(0, n_passages, SCREENED_PASSAGES):
         count = min(SCREENED_PASSAGES, n_passages - first)
         part = words[first * stride : (first + count + 1) * stride]
-        queries, terms = _passage_terms(index, part, stride, count)
-        for query in promising(index, queries, terms, rules.min_score):
-            start = (first + query) * stride
-            passage = words[start : start + 2 * stride]
-            for number, score in search(index, terms[queries == query].tolist(), rules.min_score):
-                item_id, question, answer = items[number]
-                asked, answered = _overlap(question, passage), _overlap(answer, passage)
-                if _is_leak(asked, answered, rules):
-                    yield doc_id, item_id, start, start + len(passage), score, asked, answered
-
-
-def _passage_terms(index: InvertedIndex, words: np.ndarray, stride: int, count: int) -> tuple:
+        queries, terms = _passage_terms(index, part, stride, width, count)
+        for query in promising(index, queries, terms, min_score):
+            for number, score in search(index, terms[queries == query].tolist(), min_score):
+                yield (first + query) * stride, number, score
+
+
+def _passage_terms(
+    index: InvertedIndex, words: np.ndarray, stride: int, width: int, count: int
+) -> tuple:
     """The distinct pairs of a passage's number and the number of an indexed term in it."""
-    hashes = span_hashes(words, TERM_WORDS).view(np.int64)
+    hashes = span_hashes(words, width).view(np.int64)
     terms = index.terms.searchsorted(hashes).clip(max=len(index.terms) - 1)
     places = (index.terms[terms] == hashes).nonzero()[0]
-    passages = np.concatenate([places // stride, (places + TERM_WORDS - 1) // stride - 1])
+    passages = np.concatenate([places // stride, (places + width - 1) // stride - 1])
     pairs = passages << 32 | np.tile(terms[places], 2)
     pairs = distinct(pairs[(passages >= 0) & (passages < count)])
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _overlap(part: list[int], passage: np.ndarray) -> float | None:
+def _overlap(part: list[int], passage: np.ndarray, width: int = OVERLAP_WORDS) -> float | None:
     """The share of a question's or an answer's word triples in the passage; null if it is empty."""
     if not part:
         return None
-    width = min(OVERLAP_WORDS, len(part))
+    width = min(width, len(part))
     wanted = span_hashes(np.array(part).view(np.uint64), width).tolist()
     present = set(span_hashes(passage, width).tolist())
     return sum(gram in present for gram in wanted) / len(wanted)

@@ -47,7 +47,7 @@ def test_planted_items_are_found_wherever_they_stand(spark, monkeypatch, shard_w
         f"{' '.join(question.split()[:6])} {answer}" for _, question, answer in items
     )
     clean = [
-        None, "", prose(rng, 5000), mentions, " ".join(sorted(items[0][1].split())), "too short"
+        None, "", prose(rng, 5000), mentions, " ".join(sorted(items[0][1].split())), "short too"
     ]
     rows = [*planted.items(), *enumerate(clean, 200), (0, planted[0]), (None, planted[0])]
     odd_items = [items[0], (50, None, None), (51, "too short", None)]
@@ -58,6 +58,27 @@ def test_planted_items_are_found_wherever_they_stand(spark, monkeypatch, shard_w
     ]
 
 
+def test_short_items_are_found_if_they_occur_whole(spark):
+    items = [(1, "What is the capital of Australia?", "Canberra"), (2, None, "xyzzy")]
+    filler = prose(random.Random(3), 125)
+    texts = [
+        f"{filler} what is the capital of Australia? Canberra. {filler}",
+        "What is the capital of Australia? Not Canberra",
+        f"{filler} {filler} XYZZY",
+    ]
+    found = leaks(frame(spark, list(enumerate(texts))), frame(spark, items, ITEMS)).collect()
+    assert {(row.doc_id, row.item_id) for row in found} == {(0, 1), (2, 2)}
+
+
+def test_a_long_item_does_not_widen_the_passages_of_another(spark):
+    rng = random.Random(4)
+    question, long_item = prose(rng, 40).split(), prose(rng, 1500)
+    far_apart = " ".join([*question[:20], prose(rng, 600), *question[20:]])
+    docs = frame(spark, [(1, far_apart), (2, f"{prose(rng, 3000)} {long_item}")])
+    items = frame(spark, [(1, " ".join(question), None), (2, long_item, None)], ITEMS)
+    assert {(row.doc_id, row.item_id) for row in leaks(docs, items).collect()} == {(2, 2)}
+
+
 def test_items_without_an_id_or_a_question_are_looked_for_too(spark):
     text = prose(random.Random(2), 30)
     (leak,) = leaks(frame(spark, [(1, text)]), frame(spark, [(None, None, text)], ITEMS)).collect()
