@@ -12,101 +12,73 @@ is empty. Repeated rows count once, and different rows with one number follow by
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apptrail.llm.corpus import stored
+from apptrail.functions.times import slot_of
+from apptrail.llm.corpus import splittable, stored
+from apptrail.operators.timeline import Timeline
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
-# A conversation is hashed and rendered in parts of this many turn numbers, so that one with a third
-# of all rows is not gathered in one task. Ordinary conversations are one part.
+# Hashes roll through parts of this many turns, so that no conversation is gathered in one task.
 PART_TURNS = 4096
 
 _HASH = ("hash_0", "hash_1")
+_DEFUSED = r"replace(role || '\n' || text, '<|im_', '<| im_')"
+_RENDERED = rf"'{TURN_START}' || {_DEFUSED} || '{TURN_END}\n'"
 
 
 def format_chats(turns: DataFrame) -> DataFrame:
-    """Render the maximal conversations: ``conv_id``, ``part``, ``n_turns``, ``copies``, ``text``.
+    """Render the maximal conversations, as one row for each of their turns.
+
+    A row has ``conv_id``, the turn's ``position`` from 0, ``n_turns``, ``copies``, and its ``text``
+    with the character at which that stands in the whole conversation, ``start``. Conversations and
+    texts may be of any length, and no turns give no rows.
 
     Of conversations with equal turns the least id stays, and ``copies`` is their number. Each turn
     is written between the markers, its role on the first line. Markers inside a turn are defused
-    with a space, so no text can pass for another speaker. No turns give no rows.
+    with a space, so no text can pass for another speaker.
     """
-    parts = _parts(turns)
-    kept = parts.join(_maximal(parts), "conv_id")
-    rendered = F.transform(
-        "turns",
-        lambda turn: F.concat(
-            F.lit(TURN_START),
-            _defused(turn.role),
-            F.lit("\n"),
-            _defused(turn.text),
-            F.lit(TURN_END),
-        ),
+    placed = _in_order(turns)
+    return placed.join(stored(_maximal(placed), "maximal-chats"), "conv_id").selectExpr(
+        "conv_id", "position", "n_turns", "copies", "start", f"{_RENDERED} AS text"
     )
-    text = F.concat(F.array_join(rendered, "\n"), F.lit("\n")).alias("text")
-    return kept.select("conv_id", "part", "n_turns", "copies", text)
 
 
-def _parts(turns: DataFrame) -> DataFrame:
-    """The ordered turns of each part, with their number and their digests."""
-    turn = F.struct(
-        F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("number"),
+def _in_order(turns: DataFrame) -> DataFrame:
+    """The distinct turns with their ``position`` and ``start``."""
+    said = turns.where("conv_id IS NOT NULL").select(
+        "conv_id",
+        F.coalesce(F.col("turn").cast("long"), F.lit(-(2**63))).alias("number"),
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    known = turns.where("conv_id IS NOT NULL").select("conv_id", turn.alias("turn"))
-    parts = known.groupBy("conv_id", F.expr(f"turn.number DIV {PART_TURNS} AS part")).agg(
-        F.sort_array(F.collect_set("turn")).alias("turns")
-    )
-    digests = F.expr(
-        "transform(turns, t -> unhex(sha2(concat(length(t.role), ':', t.role, t.text), 256)))"
-    )
-    return stored(
-        parts.select("*", F.size("turns").alias("n_turns"), digests.alias("digests")), "chats"
-    )
+    size = f"length({_RENDERED})"
+    timeline = Timeline.sampled(said, ["conv_id"], ["number", "role", "text"])
+    rows = timeline.with_running(place=("sum", "1"), stop=("sum", size)).rows
+    places = "place - 1 AS position", f"stop - {size} AS start"
+    return stored(rows.selectExpr("conv_id", *places, "role", "text"), "chats")
 
 
-def _maximal(parts: DataFrame) -> DataFrame:
-    """``conv_id`` and ``copies`` of the conversations that are no proper prefix of another."""
-    prefixes = stored(_prefix_hashes(parts), "turn-prefixes")
-    whole = prefixes.where("is_last").groupBy(*_HASH)
+def _maximal(placed: DataFrame) -> DataFrame:
+    """``conv_id``, ``n_turns`` and ``copies`` of the conversations that no other one continues."""
+    prefixes = stored(_prefix_hashes(placed), "turn-prefixes")
+    whole = prefixes.where("position = n_turns - 1").groupBy(*_HASH, "n_turns")
     whole = whole.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
-    continued = prefixes.where("NOT is_last").select(*_HASH).distinct()
-    return whole.join(continued, list(_HASH), "left_anti").select("conv_id", "copies")
+    continued = prefixes.where("position < n_turns - 1").select(*_HASH).distinct()
+    return whole.join(continued, list(_HASH), "left_anti").drop(*_HASH)
 
 
-def _prefix_hashes(parts: DataFrame) -> DataFrame:
+def _prefix_hashes(placed: DataFrame) -> DataFrame:
     """A row per turn with the 128-bit hash of its conversation up to there.
 
-    The hash rolls on by folding in each turn's digest together with its position. Within a part
-    that is a running XOR; what the earlier parts contribute is carried in from their totals.
+    The hash rolls on by adding that of each turn together with its position.
     """
-    whole = Window.partitionBy("conv_id")
-    earlier = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.select(
-        "conv_id",
-        "part",
-        F.coalesce(F.sum("n_turns").over(earlier), F.lit(0)).alias("before"),
-        F.sum("n_turns").over(whole).alias("length"),
-    )
-    steps = (
-        parts.select("conv_id", "part", F.posexplode("digests").alias("index", "digest"))
-        .join(offsets, ["conv_id", "part"])
-        .withColumn("position", F.col("before") + F.col("index"))
-        .withColumns({h: F.xxhash64(F.lit(h), "position", "digest") for h in _HASH})
-    )
-    totals = steps.groupBy("conv_id", "part").agg(*(F.bit_xor(h).alias(h) for h in _HASH))
-    carried = (
-        F.coalesce(F.bit_xor(h).over(earlier), F.lit(0)).alias(f"carried_{h}") for h in _HASH
-    )
-    so_far = Window.partitionBy("conv_id", "part").orderBy("position")
-    return steps.join(totals.select("conv_id", "part", *carried), ["conv_id", "part"]).select(
-        "conv_id",
-        F.expr("position = length - 1 AS is_last"),
-        *(F.bit_xor(h).over(so_far).bitwiseXOR(F.col(f"carried_{h}")).alias(h) for h in _HASH),
-    )
-
-
-def _defused(text: Column) -> Column:
-    return F.replace(text, F.lit("<|im_"), F.lit("<| im_"))
+    digest = "sha2(concat(length(role), ':', role, text), 256)"
+    steps = (f"xxhash64('{lane}', position, {digest}) AS {lane}_step" for lane in _HASH)
+    steps = placed.selectExpr("conv_id", "position", *steps)
+    timeline = Timeline.in_blocks(steps, ["conv_id"], ["position"], slot_of("position", PART_TURNS))
+    sums = {lane: ("sum", f"CAST({lane}_step AS decimal(19))") for lane in _HASH}
+    lengths = splittable(placed.groupBy("conv_id").agg(F.count("*").alias("n_turns")))
+    rolled = timeline.with_running(**sums).rows.join(lengths, "conv_id")
+    return rolled.select("conv_id", "position", "n_turns", *_HASH)
