@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from apptrail.llm.batches import flat_map
 from apptrail.llm.corpus import one_row_per_id, stored, utf8
 from apptrail.llm.logistic import Linear, calibrated, fit_logistic
-from apptrail.llm.quality_views import FEATURES, VIEWS, plain_words, views
+from apptrail.llm.quality_views import FEATURES, VIEWS, plain_words, views, word_slots
 
 # A cue word must be this unlikely to lean towards a fault by chance, as a G statistic, and nearly
 # all labelled texts with it must have the fault.
@@ -43,7 +43,6 @@ class CoTraining:
 
     max_labelled: int = 20_000
     held_out_every: int = 4
-    max_cue_words: int = 2000
     rounds: int = 3
     growth: float = 0.2
     confidence: float = 0.98
@@ -64,7 +63,7 @@ def quality_scores(
     names = [name for name in faults.columns if name != "doc_id"]
     docs = _described(docs)
     sample = _labelled_sample(docs, faults, names, plan)
-    cues = _cue_words(docs, sample, len(names), plan)
+    cues = _cue_words(docs, sample, len(names))
     features = flat_map(docs, partial(views, cues=cues), FEATURES)
     features = stored(features.join(F.broadcast(sample), "doc_id", "left"), "quality-views")
     labelled = features.where("held_out IS NOT NULL").toArrow().to_pandas()
@@ -100,16 +99,16 @@ def _labelled_sample(
     return stored(drawn.limit(plan.max_labelled).withColumn("held_out", held_out), "labels")
 
 
-def _cue_words(docs: DataFrame, sample: DataFrame, n_faults: int, plan: CoTraining) -> list[dict]:
-    """For each fault, the words that point to it, with their log odds ratios."""
+def _cue_words(docs: DataFrame, sample: DataFrame, n_faults: int) -> list[dict]:
+    """For each fault, all hashed words that point to it, with their log odds ratios."""
     faults = [f"fault_{number}" for number in range(n_faults)]
     texts = docs.join(F.broadcast(sample.where("NOT held_out")), "doc_id")
     # Copies of one text are one piece of evidence.
     texts = texts.groupBy("text").agg(F.array(*map(F.max, faults)).alias("faults"))
     listed = flat_map(
         texts,
-        lambda text, verdicts: [(verdicts, [b"", *set(plain_words(text))])],
-        "faults array<double>, words array<binary>",
+        lambda text, verdicts: [(verdicts, [-1, *word_slots(plain_words(text))])],
+        "faults array<double>, words array<int>",
     )
     tallies = (
         F.count_if(F.col("faults")[number] == verdict).alias(f"{name}_{number}")
@@ -117,8 +116,8 @@ def _cue_words(docs: DataFrame, sample: DataFrame, n_faults: int, plan: CoTraini
     )
     words = listed.select("faults", F.explode("words").alias("word")).groupBy("word").agg(*tallies)
     words = stored(words, "cue-counts")
-    # The empty word stands in every text, so its row has the totals.
-    totals = words.where(F.length("word") == 0).first()
+    # The word -1 stands in every text, so its row has the totals.
+    totals = words.where("word = -1").first()
     cues = []
     for number in range(n_faults):
         bad, good = F.col(f"bad_{number}"), F.col(f"good_{number}")
@@ -133,8 +132,7 @@ def _cue_words(docs: DataFrame, sample: DataFrame, n_faults: int, plan: CoTraini
         pure = words.where((bad > 0) & (bad >= CUE_PURITY * (bad + good)))
         ranked = pure.select("word", weight.alias("weight"), evidence.alias("evidence"))
         best = ranked.where((F.col("evidence") >= CUE_EVIDENCE) & (F.col("weight") > 0))
-        best = best.orderBy(F.desc("evidence"), "word").take(plan.max_cue_words)
-        cues.append({bytes(row.word): row.weight for row in best})
+        cues.append(dict(best.select("word", "weight").collect()))
     return cues
 
 

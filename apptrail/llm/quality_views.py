@@ -14,6 +14,8 @@ VIEWS = ("content", "metadata")
 FEATURES = "doc_id long, has_words boolean, content array<float>, metadata array<float>"
 # Sources and languages are hashed into this many indicators.
 CATEGORY_SLOTS = 32
+# Words are hashed into this many features, which bounds the model without leaving any word out.
+WORD_SLOTS = 1 << 24
 
 _SENTENCE_MARKS = ".,;:'\"()-"
 _BYTE_CLASSES = (
@@ -34,16 +36,20 @@ def plain_words(text: bytes) -> list[bytes]:
     return text.translate(_WORDS_ONLY).split()
 
 
+def word_slots(words: list[bytes]) -> set[int]:
+    return {zlib.crc32(word) % WORD_SLOTS for word in set(words)}
+
+
 def views(
-    doc_id: int, text: bytes, source: str, lang: str, cues: list[Mapping[bytes, float]]
+    doc_id: int, text: bytes, source: str, lang: str, cues: list[Mapping[int, float]]
 ) -> Iterator[tuple]:
     words = plain_words(text)
     yield doc_id, bool(words), _content(text, words, cues), _metadata(text, source, lang)
 
 
-def _content(text: bytes, words: list[bytes], cues: list[Mapping[bytes, float]]) -> list[float]:
+def _content(text: bytes, words: list[bytes], cues: list[Mapping[int, float]]) -> list[float]:
     """Kinds of characters, repetition, word lengths, and the cue words of each fault."""
-    n_words, vocabulary = max(1, len(words)), set(words)
+    n_words, vocabulary = max(1, len(words)), word_slots(words)
     histogram = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     lines = [line for line in text.split(b"\n") if line]

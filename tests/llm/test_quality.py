@@ -9,6 +9,7 @@ import pytest
 from apptrail.llm import quality
 from apptrail.llm.corpus import read_corpus_table
 from apptrail.llm.quality import CoTraining, quality_scores
+from apptrail.llm.quality_views import word_slots
 from apptrail.llm.reports import labelled_faults
 from tests.llm.made_up_texts import frame, prose
 
@@ -61,6 +62,16 @@ def test_the_views_teach_each_other_and_odd_rows_get_a_verdict(spark, monkeypatc
     assert fitted[0] == fitted[1] <= 200 and min(fitted[-2:]) > fitted[0]
 
 
+def test_every_word_that_points_to_a_fault_is_learnt(spark):
+    slang, rng = " ".join(f"slang{n}" for n in range(2500)), random.Random(1)
+    rows = [(n, f"{prose(rng, 5)} {slang * (n < 20)}") for n in range(80)]
+    labels = spark.range(80).selectExpr(
+        "id AS doc_id", "double(id < 20) AS fault_0", "false AS held_out"
+    )
+    (cues,) = quality._cue_words(quality._described(frame(spark, rows)), labels, 1)
+    assert cues.keys() == word_slots(slang.encode().split())
+
+
 @pytest.mark.parametrize("labels", [[], [(1, True)]])
 def test_nothing_is_rejected_without_examples_of_both_kinds(spark, labels):
     result = quality_scores(frame(spark, [(1, "some text")]), spark.createDataFrame(labels, FAULTS))
