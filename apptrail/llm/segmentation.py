@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from apptrail.llm.batches import flat_map
 
-MAX_WORD_CHARS = 24
 # A word that the lexicon lacks is this much less likely for each of its characters.
 UNKNOWN_CHAR_COST = log(10)
 
@@ -19,12 +18,15 @@ UNKNOWN_CHAR_COST = log(10)
 def segment_names(names: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The likeliest ``words`` of each distinct, non-null ``name``, under ``word`` and ``count``.
 
-    The lexicon may be of any size: each name is joined with just those words that occur in it.
+    The lexicon and its words may be of any size: each name is cut into pieces of the lengths that
+    words have, and joined with just those words that occur in it.
     """
-    total = lexicon.agg(F.sum("count")).first()[0] or 1
+    total, sizes = lexicon.agg(F.sum("count"), F.collect_set(F.length("word"))).first()
+    total, sizes = total or 1, ", ".join(map(str, sorted({1, *sizes})))
     pieces = F.expr(
         f"""array_distinct(flatten(transform(sequence(1, greatest(1, length(name))), start ->
-            transform(sequence(1, {MAX_WORD_CHARS}), size -> substr(name, start, size)))))"""
+            transform(filter(array({sizes}), size -> size <= greatest(1, length(name) - start + 1)),
+                size -> substr(name, start, size)))))"""
     )
     names = names.select("name").where("name IS NOT NULL").distinct()
     inside = names.select("name", F.explode(pieces).alias("word")).join(lexicon, "word", "left")
@@ -36,9 +38,13 @@ def segment_names(names: DataFrame, lexicon: DataFrame) -> DataFrame:
 def viterbi(name: str, counts: Mapping[str, int], total: int) -> list[str]:
     """The split of least cost; of equally good ones, that with the longest last word."""
     costs, starts, word_cost = [0.0], [0], log(total)
+    longest, unknown_start = max(map(len, counts), default=0), 0
     for end in range(1, len(name) + 1):
+        # Of all the unknown words that end here, only the cheapest has to be tried.
+        if costs[-1] < costs[unknown_start] + UNKNOWN_CHAR_COST * (end - 1 - unknown_start):
+            unknown_start = end - 1
         options = []
-        for start in range(max(0, end - MAX_WORD_CHARS), end):
+        for start in (unknown_start, *range(max(0, end - longest), end)):
             count = counts.get(name[start:end])
             own = -log(count) if count else UNKNOWN_CHAR_COST * (end - start)
             options.append((costs[start] + word_cost + own, start))

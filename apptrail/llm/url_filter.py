@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apptrail.llm.corpus import splittable, stored
-from apptrail.llm.segmentation import MAX_WORD_CHARS, segment_names
+from apptrail.llm.segmentation import segment_names
 
 # Words that mark gambling, adult, drug, advertising and spam sites, to label a first training set.
 UNWANTED_WORDS = (
@@ -40,8 +40,7 @@ def page_lexicon(pages: DataFrame, seed_words: Sequence[str] = UNWANTED_WORDS) -
     """``word`` and ``count`` over the visible text of all pages' ``html``, and the seed words."""
     visible = F.lower(F.regexp_replace("html", _MARKUP, " "))
     words = pages.select(F.explode(_letter_runs(visible)).alias("word"))
-    counted = words.where(F.length("word") <= MAX_WORD_CHARS).groupBy("word").count()
-    counted = stored(counted, "lexicon")
+    counted = stored(words.groupBy("word").count(), "lexicon")
     floor = 1 + int(SEED_WORD_SHARE * (counted.agg(F.sum("count")).first()[0] or 0))
     seeds = pages.sparkSession.createDataFrame([(w, floor) for w in seed_words], counted.schema)
     return counted.union(seeds).groupBy("word").agg(F.sum("count").alias("count"))
@@ -63,6 +62,7 @@ def filter_urls(
 
     Every row is kept, repeated or not, and columns with the added names are replaced. A null URL
     has no words, and is allowed. So is everything if the model has seen only one kind of example.
+    URLs and pages may be of any length, and no pages give no rows.
     """
     host, path = url_parts(F.col("url"))
     pages = pages.drop("rule", "verdict", "block_probability", "host_words")

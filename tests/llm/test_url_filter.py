@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from apptrail.llm.reports import URL_RULES, url_verdicts
-from apptrail.llm.segmentation import UNKNOWN_CHAR_COST, viterbi
+from apptrail.llm.segmentation import UNKNOWN_CHAR_COST, segment_names, viterbi
 from apptrail.llm.url_filter import filter_urls, page_lexicon
 from tests.llm.made_up_texts import frame, stored_rows
 
@@ -55,6 +55,13 @@ def test_viterbi_finds_the_cheapest_split(name):
     assert "".join(words) == name and cost(words) == pytest.approx(min(map(cost, splits(name))))
 
 
+def test_words_of_any_length_are_split_off(spark):
+    long_word, unknown = "donaudampfschifffahrtsgesellschaft", "q" * 60
+    lexicon = page_lexicon(frame(spark, [(f"<p>{long_word} news</p>",)], "html string"))
+    names = frame(spark, [(f"{long_word}news{unknown}",)], "name string")
+    assert segment_names(names, lexicon).first().words == [long_word, "news", unknown]
+
+
 @pytest.mark.parametrize("is_labelled", [True, False])
 def test_unseen_concatenated_hosts_are_judged_by_their_words(spark, lexicon, is_labelled):
     rng = random.Random(0)
