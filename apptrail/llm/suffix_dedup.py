@@ -15,6 +15,7 @@ Hashes only route the bytes. Whether they repeat is decided by comparing them.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
@@ -23,18 +24,26 @@ from operator import itemgetter
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_digest
 
 from apptrail.llm.batches import flat_map, map_partitions
 from apptrail.llm.corpus import documents, splittable, stored
 from apptrail.llm.frequencies import CountsOf, map_with_counts
 from apptrail.llm.hashing import run_starts, sliding_min, span_hashes
 from apptrail.llm.spans import SPANS, beside_texts, chained, gaps, merged
-from apptrail.llm.suffix_intervals import SuffixArray, maximal_intervals, suffix_array
+from apptrail.llm.suffix_intervals import (
+    DIVERSE,
+    SuffixArray,
+    enhanced,
+    maximal_intervals,
+    suffix_array,
+)
 
 MIN_BYTES = 400
 # Seed lengths as shares of a window: for all text, and for ever more crowded buckets.
 SEED_SHARES = (0.32, 0.92, 1.0)
 BUCKET_WINDOWS = 40_000
+BUCKET_FRAGMENTS = 256
 FRAGMENT_WINDOWS = 1024
 SLICE_WINDOWS = 1 << 18
 
@@ -56,22 +65,69 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     return flat_map(beside_texts(docs, stored(covered, "repeated-bytes")), _cut, schema)
 
 
+def repeated_runs(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """``doc_id``, ``start`` and ``end`` of the runs that ``remove_repeats`` would remove."""
+    covered = _scan(documents(docs), min_bytes, _covered_runs)
+    return stored(chained(covered, "doc_id"), "repeated-runs")
+
+
 def maximal_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """Every occurrence of every repeat group: ``repeat_id``, ``doc_id``, ``start``, ``end``.
+    """Every occurrence of every maximal repeat: ``repeat_id``, ``doc_id``, ``start``, ``end``.
 
-    The scan sees a long repeat fragment by fragment, and pieces with the same occurrences are
-    joined again here. A repeat that runs through a more frequent one stays in parts around it.
-    A stretch with a short period holds a group for every multiple of that period.
+    The scan of the buckets sees a long repeat only piece by piece, but it finds every window that a
+    repeat can start with. The whole suffixes at those windows are then sorted by Spark and scanned
+    again, which gives nested repeats too. Documents are read as by ``remove_repeats``.
+
+    The result can be far larger than the corpus: a stretch with a short period has a repeat for
+    every multiple of it, and near copies have one for every two places at which any differ.
     """
-    pieces = stored(_scan(documents(docs), min_bytes, _occurrences), "repeat-pieces")
-    origins = pieces.groupBy("piece").agg(F.min(F.struct("doc_id", "start", "end")).alias("origin"))
-    pieces = pieces.join(splittable(origins), "piece").withColumn(
-        "shift", F.expr("start - origin.start")
+    docs = documents(docs)
+    suffixes = stored(_diverse_suffixes(docs, min_bytes), "repeat-suffixes")
+    suffixes = suffixes.withColumn("entry", F.xxhash64("suffix", "preceding"))
+    entries = suffixes.groupBy("head", "suffix", "entry", "preceding").count()
+
+    def scan(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for head, members in groupby(rows, itemgetter(0)):
+            twice_at_most = (row[1:4] for row in members for _ in range(min(row[4], 2)))
+            array = enhanced(twice_at_most, min_bytes)
+            for length, first, stop in maximal_intervals(array):
+                yield from ((head, entry, first, length) for entry in set(array.places[first:stop]))
+
+    in_order = entries.repartition("head").sortWithinPartitions("head", "suffix", "entry")
+    found = map_partitions(in_order, scan, "head binary, entry long, first long, length long")
+    return suffixes.join(found, ["head", "entry"]).selectExpr(
+        "xxhash64(head, first, length) AS repeat_id", "doc_id", "start", "start + length AS end"
     )
-    layouts = pieces.groupBy("piece").agg(F.bit_xor(F.xxhash64("doc_id", "shift")).alias("layout"))
-    whole = chained(pieces.join(splittable(layouts), "piece"), "layout", "doc_id", "shift")
-    repeat_id = F.xxhash64("layout", F.col("start") - F.col("shift")).alias("repeat_id")
-    return whole.select(repeat_id, "doc_id", "start", "end")
+
+
+def _diverse_suffixes(docs: DataFrame, min_bytes: int) -> DataFrame:
+    """The suffixes whose first window, their ``head``, does not always follow the same byte.
+
+    Each is cut where its repeated run ends, since no repeat reaches further.
+    """
+
+    def heads(doc_id: int, text: bytes, starts: list[int], ends: list[int]) -> Iterator[tuple]:
+        run_ends = [end for _, end in merged(zip(starts, ends))]
+        for start in set(starts):
+            end = run_ends[bisect(run_ends, start)]
+            yield doc_id, start, end, *_context(text, start, min_bytes)
+
+    def suffixes(doc_id: int, text: bytes, starts: list[int], ends: list[int]) -> Iterator[tuple]:
+        for start, end in zip(starts, ends):
+            yield doc_id, start, text[start:end], *_context(text, start, min_bytes)
+
+    context = "head binary, preceding int"
+    pieces = beside_texts(docs, _scan(docs, min_bytes, _occurrences))
+    places = flat_map(pieces, heads, f"doc_id long, start long, end long, {context}")
+    places = stored(places, "repeat-heads")
+    is_diverse = F.expr(f"min(preceding) != max(preceding) OR min(preceding) = {DIVERSE}")
+    diverse = places.groupBy("head").agg(is_diverse.alias("is_diverse")).where("is_diverse")
+    wanted = beside_texts(docs, places.join(splittable(diverse), "head"))
+    return flat_map(wanted, suffixes, f"doc_id long, start long, suffix binary, {context}")
+
+
+def _context(text: bytes, start: int, min_bytes: int) -> tuple[bytes, int]:
+    return xxh3_64_digest(text[start : start + min_bytes]), text[start - 1] if start else DIVERSE
 
 
 def _scan(
@@ -107,7 +163,8 @@ def _scan(
 
 def _crowded_buckets(placed: DataFrame) -> DataFrame | None:
     sizes = placed.select("bucket", "fragment", "windows").distinct().groupBy("bucket")
-    crowded = sizes.agg(F.sum("windows").alias("size")).where(F.col("size") > BUCKET_WINDOWS)
+    is_crowded = (F.sum("windows") > BUCKET_WINDOWS) | (F.count("*") > BUCKET_FRAGMENTS)
+    crowded = sizes.agg(is_crowded.alias("is_crowded")).where("is_crowded")
     crowded = stored(crowded.select("bucket"), "crowded-buckets")
     return None if crowded.isEmpty() else crowded
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+
+from apptrail.llm.hashing import run_starts, span_hashes
+
 # Stands for the left extension of suffixes that are not all preceded by the same byte.
 DIVERSE = -1
 
@@ -13,33 +16,40 @@ DIVERSE = -1
 class SuffixArray(NamedTuple):
     """Suffixes in sorted order. ``common[i]`` is what suffix ``i`` shares with its successor."""
 
-    places: list[tuple[int, int]]
+    places: list
     common: list[int]
     preceding: list[int]
 
 
 def suffix_array(texts: Sequence[bytes], copies: Sequence[int], min_length: int) -> SuffixArray:
-    """Sort the suffixes of at least ``min_length`` bytes; a place is ``(text number, offset)``.
+    """Sort the suffixes that may start a maximal repeat; a place is ``(text number, offset)``.
 
-    Shorter common prefixes count as 0. A text with several copies enters its first suffix twice:
-    the other suffixes of a copy have the same left extension, and add nothing.
+    A text with several copies enters its first suffix twice: the other suffixes of a copy have the
+    same left extension, and add nothing.
     """
-    entries = []
-    for number, text in enumerate(texts):
-        starts = len(text) - min_length + 1
-        if len(texts) == 1 and not _may_repeat_itself(text, min_length):
-            starts = 1
-        entries += [(text[offset:], number, offset) for offset in range(starts)]
-        if copies[number] > 1:
-            entries.append((text, number, 0))
-    entries.sort()
-    return SuffixArray(
-        places=[(number, offset) for _, number, offset in entries],
-        common=[_common_prefix(a[0], b[0], min_length) for a, b in pairwise(entries)] + [0],
-        preceding=[
-            texts[number][offset - 1] if offset else DIVERSE for _, number, offset in entries
-        ],
+    places = _possible_starts(texts, min_length)
+    places += [(number, 0) for number, count in enumerate(copies) if count > 1]
+    entries = (
+        (texts[number][offset:], (number, offset), texts[number][offset - 1] if offset else DIVERSE)
+        for number, offset in places
     )
+    return enhanced(sorted(entries), min_length)
+
+
+def enhanced(entries: Iterable[tuple], min_length: int) -> SuffixArray:
+    """The array of sorted ``(suffix, place, preceding byte)``, holding two suffixes at a time.
+
+    Common prefixes under ``min_length`` count as 0.
+    """
+    suffixes, previous = SuffixArray([], [], []), None
+    for suffix, place, preceding in entries:
+        if previous is not None:
+            suffixes.common.append(_common_prefix(previous, suffix, min_length))
+        suffixes.places.append(place)
+        suffixes.preceding.append(preceding)
+        previous = suffix
+    suffixes.common.append(0)
+    return suffixes
 
 
 def maximal_intervals(suffixes: SuffixArray) -> Iterator[tuple[int, int, int]]:
@@ -63,6 +73,25 @@ def maximal_intervals(suffixes: SuffixArray) -> Iterator[tuple[int, int, int]]:
             stack[-1][2] = DIVERSE
 
 
+def _possible_starts(texts: Sequence[bytes], min_length: int) -> list[tuple[int, int]]:
+    """The places of all windows but those that always follow the same byte, and so extend left."""
+    if len(texts) == 1 and not _may_repeat_itself(texts[0], min_length):
+        return [(0, 0)]
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    n_windows = np.array([len(text) - min_length + 1 for text in texts])
+    numbers = np.repeat(np.arange(len(texts)), n_windows)
+    offsets = np.arange(len(numbers)) - (np.cumsum(n_windows) - n_windows)[numbers]
+    in_data = np.arange(len(numbers)) + numbers * (min_length - 1)
+    hashes = span_hashes(data, min_length)[in_data]
+    order = hashes.argsort()
+    firsts = run_starts(hashes[order])
+    preceding = np.where(offsets > 0, data[in_data - 1].astype(np.int16), DIVERSE)[order]
+    least, greatest = (extreme.reduceat(preceding, firsts) for extreme in (np.minimum, np.maximum))
+    is_diverse = (least != greatest) | (least == DIVERSE)
+    chosen = order[np.repeat(is_diverse, np.diff(firsts, append=len(order)))]
+    return list(zip(numbers[chosen].tolist(), offsets[chosen].tolist()))
+
+
 def _common_prefix(lesser: bytes, greater: bytes, min_length: int) -> int:
     if greater.startswith(lesser):
         return len(lesser)
