@@ -14,7 +14,7 @@ from apptrail.llm.lexical_search import search
 from apptrail.llm.quality import quality_scores
 from apptrail.llm.seed_extend import remove_repeated_passages
 from apptrail.llm.sharding import interleave
-from apptrail.llm.suffix_dedup import remove_repeats
+from apptrail.llm.suffix_dedup import remove_repeats, repeated_runs
 from apptrail.llm.token_files import read_token_files, write_token_files
 from apptrail.llm.url_filter import filter_urls, page_lexicon
 from apptrail.workspace import new_folder
@@ -27,6 +27,8 @@ URL_RULES = (
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 )
+# About fifty tokens of prose, the length from which repeated text is usually reported.
+REPORTED_BYTES = 200
 SHARDS = 24
 # What a row takes in a shard besides its text.
 ROW_OVERHEAD_BYTES = 8
@@ -65,14 +67,22 @@ WHERE score > 0 QUALIFY rank <= 20
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the 400-byte strings that occur twice anywhere."""
-    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+    """What is left of each document without the 400-byte strings that occur twice anywhere.
+
+    A sentence or two can repeat without reaching that length. So ``n_repeated`` also counts the
+    bytes that lie in repeats of ``REPORTED_BYTES`` or more, whether they were removed or not.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    repeated = repeated_runs(docs, REPORTED_BYTES).groupBy("doc_id")
+    repeated = repeated.agg(F.expr("sum(end - start) AS n_repeated"))
+    left = remove_repeats(docs).select(
         "doc_id",
         "n_bytes",
         _covered("spans").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    return left.join(repeated, "doc_id", "left").fillna(0, ["n_repeated"])
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +157,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = N
 
 
 def maximal_chats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The conversations that are no snapshot of a longer one, rendered for training."""
+    """The conversations that are no snapshot of a longer one, rendered turn by turn."""
     return format_chats(read_corpus_table(spark, data_dir, "conversations"))
 
 

@@ -85,14 +85,28 @@ def test_groups_list_all_occurrences_of_whole_repeats(spark):
     assert sorted(groups.values(), key=len, reverse=True) == expected
 
 
+def test_groups_equal_brute_force_also_where_repeats_nest(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "BUCKET_FRAGMENTS", 3)
+    rng = random.Random(2)
+    a, b, c = (prose(rng, 9) for _ in range(3))
+    texts = [f"1{a}|{b}|{c}1", f"2{a}|{b}|{c}2", f"3{b}3", a, a, "xy" * 20]
+    texts += ["".join(rng.choices("ab", k=150)) for _ in range(3)]
+    groups = defaultdict(list)
+    for row in maximal_repeats(frame(spark, list(enumerate(texts))), 10).collect():
+        groups[row.repeat_id].append((row.doc_id, row.start, row.end))
+    expected = brute_force.maximal_repeats([text.encode() for text in texts], 10)
+    assert sorted(map(sorted, groups.values())) == sorted(map(sorted, expected))
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(frame(spark, [])).isEmpty()
 
 
 def test_the_report_on_the_sample(spark, sample_root):
     data_dir = sample_root / "sf0.01"
-    expected = _expected(by_id(stored_rows(data_dir, "documents", "doc_id", "text")), 400)
+    docs = by_id(stored_rows(data_dir, "documents", "doc_id", "text"))
+    repeated = brute_force.repeated_bytes(docs, 200)
     assert {row[0]: row[1:] for row in suffix_array_dedup(spark, str(data_dir)).collect()} == {
-        doc_id: (size, size - len(kept), n_spans, sha256(kept).hexdigest())
-        for doc_id, (size, n_spans, kept) in expected.items()
+        doc_id: (size, size - len(kept), n_spans, sha256(kept).hexdigest(), sum(repeated[doc_id]))
+        for doc_id, (size, n_spans, kept) in _expected(docs, 400).items()
     }
