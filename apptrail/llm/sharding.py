@@ -20,10 +20,11 @@ MIN_RANGES = 256
 def interleave(rows: DataFrame, n_shards: int, source: str = "source", seed: int = 0) -> DataFrame:
     """Add ``shard`` and ``slot``, the row's place in it from 0, replacing columns of those names.
 
-    Shard sizes differ by at most one row, and a source's count in a shard is within two of its
+    Shard sizes differ by at most one row, and a source's count in a shard is within three of its
     share. The result depends on the rows and the seed, not on how they are partitioned. Every row
     is kept: a null source is a source like any other, all columns but maps enter the hash, null
-    or not, and identical rows take neighbouring ranks. An empty table gives no rows.
+    or not, and identical rows take neighbouring ranks. Texts may be of any length, and an empty
+    table gives no rows.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be positive")

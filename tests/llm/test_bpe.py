@@ -45,7 +45,7 @@ def test_odd_texts_round_trip_and_rows_stay_as_they_are(spark):
     for row in result:
         assert row.ids == ORACLE.encode_ordinary(row.text or "")
         assert row.decoded == (row.text or "").encode()
-    assert rows.limit(0).isEmpty()
+    assert frame(spark, []).select(bpe.decode(bpe.encode(F.col("text")))).collect() == []
 
 
 def test_unknown_ids_decode_to_null(spark):

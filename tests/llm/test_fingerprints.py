@@ -41,7 +41,7 @@ def test_fingerprints_are_equal_exactly_for_equal_multisets(spark):
         {digits for _, digits in pairs}
     )
     assert (frozenset(), "0" * 8 * LANES) in pairs
-    assert rows.limit(0).isEmpty()
+    assert frame(spark, []).select(as_hex(fingerprint(F.col("text")))).collect() == []
 
 
 def test_updates_give_the_fingerprint_of_the_new_text(spark):
