@@ -144,6 +144,7 @@ def _add_streams(streams: argparse._SubParsersAction) -> None:
     follower = streams.add_parser("follow-archive", help=_summary(start_archive_follower))
     follower.add_argument("--archive", required=True, help="root folder of the archive")
     follower.add_argument("--bytes-per-batch", type=int, default=BYTES_PER_BATCH)
+    follower.add_argument("--first-bucket", help="first bucket to look at, as yyyyMM/dd/HHmm")
     _add_progress(follower)
     follower.set_defaults(command=_follow_archive)
 
@@ -213,7 +214,7 @@ def _settings(stream: str, args: argparse.Namespace) -> JobSettings:
 
 def _follow_archive(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = JobSettings(None, args.store, args.checkpoint, args.trigger_seconds, args.drain)
-    archive = GrowingArchive(args.archive, args.bytes_per_batch)
+    archive = GrowingArchive(args.archive, args.bytes_per_batch, args.first_bucket)
     start_archive_follower(spark, settings, archive).awaitTermination()
 
 

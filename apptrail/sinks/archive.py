@@ -75,4 +75,4 @@ def replace_buckets(lines: DataFrame, root: str, journal_path: str) -> None:
 
 
 def _content() -> Column:
-    return F.concat("line", F.lit(LINE_END)).cast("binary").alias("content")
+    return F.concat_ws("", "line", F.lit(LINE_END)).cast("binary").alias("content")

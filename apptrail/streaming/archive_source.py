@@ -50,11 +50,13 @@ class GrowingArchive:
     """An archive in either layout, and how closely it is watched.
 
     Most triggers list only the last ``recent_days`` that have a folder. All days are listed at the
-    start, while there is a backlog, and at every ``sweep_every``-th trigger.
+    start, while there is a backlog, and at every ``sweep_every``-th trigger. Buckets before
+    ``first_bucket`` are neither read nor withdrawn, so the archive may expire them.
     """
 
     root: str
     bytes_per_batch: int = BYTES_PER_BATCH
+    first_bucket: str | None = None
     recent_days: int = 2
     sweep_every: int = 60
 
@@ -80,7 +82,7 @@ def follow_archive(
             trigger.commit({})
         is_sweep = next(trigger_no) % archive.sweep_every == 0 or has_backlog
         recent = [] if is_sweep else archive_days(spark, archive.root)[-archive.recent_days :]
-        first_bucket = min(recent, default=None)
+        first_bucket = max(min(recent, default=""), archive.first_bucket or "")
         known = store.read(READ_FILES).where(in_buckets(first_bucket, None))
         files = compare_files(archive_files(spark, archive.root, first_bucket), known)
         unread = trigger.keep(_numbered(_after_withdrawals(trigger, root, files, withdraw)))

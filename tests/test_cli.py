@@ -8,8 +8,9 @@ from apptrail import cli
 from apptrail.sinks.job_tables import COUNTER_TOTALS
 from apptrail.sinks.store import Store
 from apptrail.sources.archive import read_archive
+from apptrail.streaming.counters.follower import ARCHIVE_COUNTS
 from tests.comparing import assert_matches_spec, bag
-from tests.made_up import messages_of, startup_line, write_tables
+from tests.made_up import append, messages_of, startup_line, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -64,3 +65,14 @@ def test_archive_commands_work_on_what_the_archiver_wrote(spark, tmp_path):
     assert bag(spark.read.parquet(output)) == bag([("2024-01-01", "Elm", 1)])
     cli.main(["archive", "compact", root, "--into", str(tmp_path / "compacted")])
     assert spark.read.parquet(str(tmp_path / "compacted")).count() == 1
+
+
+def test_a_text_archive_can_be_followed_and_loaded_as_lines(spark, tmp_path):
+    root, store, lines = tmp_path / "archive", str(tmp_path / "store"), str(tmp_path / "lines")
+    for bucket in ("202401/01/0000", "202401/01/0001"):
+        append(root, bucket, startup_line())
+    folders = ["--archive", str(root), "--store", store, "--checkpoint", f"{tmp_path}/checkpoint"]
+    cli.main(["stream", "follow-archive", *folders, "--first-bucket", bucket, "--drain"])
+    assert Store(spark, store).read(ARCHIVE_COUNTS).collect() == [("2024-01-01", "Elm", 1, bucket)]
+    cli.main(["text", str(root), "--into", lines])
+    assert [row.line_no for row in spark.read.parquet(lines).collect()] == [1, 1]
