@@ -45,13 +45,6 @@ def resume(messages: DataFrame, positions: DataFrame, default_offset: int = 0) -
     )
 
 
-def advance(positions: DataFrame, messages: DataFrame) -> DataFrame:
-    """The positions once ``messages`` have been read. Idle partitions keep theirs."""
-    read = messages.selectExpr(*PARTITION, "msg_offset + 1 AS until_offset")
-    furthest = F.max("until_offset").alias("until_offset")
-    return positions.unionByName(read).groupBy(*PARTITION).agg(furthest)
-
-
 def backlog_at(messages: DataFrame, probes: DataFrame) -> DataFrame:
     """For each distinct ``(topic, partition_id, probe_offset)``, the messages at or after it.
 

@@ -9,7 +9,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from apptrail.schemas import TABLE_SCHEMAS
 from apptrail.specs import all_specs
 
 SPECS = all_specs()
@@ -26,11 +25,9 @@ _SPARK_TYPES = {
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the tables under ``data_dir`` as views."""
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
