@@ -3,16 +3,21 @@
 A corpus has about as many shingles as words, so a row for each would outweigh the text several
 times. Documents are therefore hashed into blocks of a few megabytes, and keys into as many buckets:
 
-1. each block counts its own keys and sends every bucket one packed row;
+1. each block counts its own keys and sends them towards their buckets in packed rows;
 2. each bucket adds up its rows and answers with the keys that occur more than once;
-3. each block reads the answers beside its documents.
+3. the answers go back the way that the keys came, and each block reads them beside its documents.
 
-A block mentions a key once, so a key in a third of all documents adds one entry per block.
+A row from every block to every bucket would grow with the square of the corpus. The way is a
+butterfly network instead: a node sends at most ``FAN_OUT`` rows, and each hop settles one digit of
+the bucket's number. Nodes merge equal keys as they relay them, so even a key that stands in every
+document reaches its bucket at most ``FAN_OUT`` times.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +29,15 @@ from apptrail.llm.corpus import ceil_div
 from apptrail.llm.hashing import run_starts, scrambled
 
 BLOCK_BYTES = 4 << 20
+# A packed row then holds some 16 KB or more, which outweighs the cost of handling it.
+FAN_OUT = 256
 
 CountsOf = Callable[[np.ndarray], np.ndarray]
 
-_PACKED = "block long, bucket long, residues binary, counts binary"
-_RESIDUE_BITS = np.uint64(32)
+_PACKED = "sender long, receiver long, slots binary, counts binary"
+_RESIDUE_BITS = 32
+_COUNT_BYTES = 4
+_LARGEST_COUNT = 2**31
 
 
 def map_with_counts(
@@ -44,71 +53,145 @@ def map_with_counts(
     its count with another: a count is never too low, and equal keys always get equal counts.
     """
     total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_blocks = max(
-        ceil_div(total_bytes, BLOCK_BYTES), 2 * docs.sparkSession.sparkContext.defaultParallelism
-    )
-    packed, result = arrow_schema(_PACKED), arrow_schema(schema)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_blocks, hops = _network(max(ceil_div(total_bytes, BLOCK_BYTES), 2 * cores))
+    first, result = hops[0], arrow_schema(schema)
 
     def count_block(block: pa.Table) -> pa.Table:
         keys = np.concatenate([keys_of(text) for _, text, _ in rows_of(block)])
         slots = np.sort(_slots(keys, n_blocks))
-        firsts = run_starts(slots)
-        slots, counts = slots[firsts], np.diff(firsts, append=len(slots))
-        buckets, number = slots >> _RESIDUE_BITS, block["block"][0].as_py()
-        cuts = run_starts(buckets)
-        parts = zip(buckets[cuts].tolist(), np.split(slots, cuts[1:]), np.split(counts, cuts[1:]))
-        return table_of(((number, b, _pack(s), _pack(c)) for b, s, c in parts), packed)
-
-    def add_up(bucket: pa.Table) -> pa.Table:
-        blocks, buckets, residues, counts = zip(*rows_of(bucket))
-        _, key_of_entry = np.unique(_unpack(b"".join(residues)), return_inverse=True)
-        totals = np.bincount(key_of_entry, _unpack(b"".join(counts)))[key_of_entry]
-        cuts = np.cumsum([len(part) // 4 for part in residues])[:-1]
-        answers = (
-            (block, buckets[0], _pack(_unpack(part)[total > 1]), _pack(total[total > 1]))
-            for block, part, total in zip(blocks, residues, np.split(totals.clip(0, 2**31), cuts))
-            if total.max() > 1
-        )
-        return table_of(answers, packed)
+        starts = run_starts(slots)
+        counts = np.diff(starts, append=len(slots))
+        return first.sent(block["block"][0].as_py(), slots[starts], counts)
 
     def expand_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-        counts_of = _lookup(answers, n_blocks)
+        totals_of = first.lookup(answers)
+
+        def counts_of(keys: np.ndarray) -> np.ndarray:
+            return totals_of(_slots(keys, n_blocks))
+
         rows = (row for id_, text, _ in rows_of(block) for row in expand(id_, text, counts_of))
         return table_of(rows, result)
 
     block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).alias("block")
     blocks = docs.select("doc_id", "text", block).repartition("block").groupBy("block")
-    answers = (
-        blocks.applyInArrow(count_block, _PACKED).groupBy("bucket").applyInArrow(add_up, _PACKED)
-    )
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(expand_block, schema)
+    answers = _answers(blocks.applyInArrow(count_block, _PACKED), hops)
+    return blocks.cogroup(answers.groupBy("sender")).applyInArrow(expand_block, schema)
 
 
-def _slots(keys: np.ndarray, n_buckets: int) -> np.ndarray:
-    """Each key's bucket in the high half and its residue in the low half."""
-    keys = scrambled(keys)
-    buckets = (keys >> _RESIDUE_BITS) * np.uint64(n_buckets) >> _RESIDUE_BITS
-    return buckets << _RESIDUE_BITS | keys & np.uint64(0xFFFFFFFF)
+def _network(least_nodes: int) -> tuple[int, list[_Hop]]:
+    """The number of blocks, which is that of buckets too, and the fewest hops between them."""
+    n_hops = next(n for n in count(1) if FAN_OUT**n >= least_nodes)
+    fan_out = next(n for n in count(1) if n**n_hops >= least_nodes)
+    packed = arrow_schema(_PACKED)
+    return fan_out**n_hops, [_Hop(fan_out**left, packed) for left in reversed(range(n_hops))]
+
 
+def _answers(sent: DataFrame, hops: list[_Hop]) -> DataFrame:
+    """The rows ``sent`` over the first hop, cut to the keys that repeat, with their totals."""
+    hop, *later = hops
 
-def _lookup(answers: pa.Table, n_buckets: int) -> CountsOf:
-    """Counts from the buckets' answers. A key that they do not mention occurs once."""
-    rows = sorted(rows_of(answers), key=lambda row: row[1])
-    slots = [np.uint64(bucket << 32) | _unpack(residues) for _, bucket, residues, _ in rows]
-    slots = np.concatenate([*slots, np.array([2**64 - 1], np.uint64)])
-    counts = np.append(_unpack(b"".join(row[3] for row in rows)), 1)
+    def add_up(rows: pa.Table) -> pa.Table:
+        slots, counts = hop.entries(rows)
+        _, key_of_entry = np.unique(slots, return_inverse=True)
+        return hop.answered(rows, slots, np.bincount(key_of_entry, counts)[key_of_entry])
+
+    def relay(rows: pa.Table) -> pa.Table:
+        slots, counts = hop.entries(rows)
+        slots, key_of_entry = np.unique(slots, return_inverse=True)
+        return later[0].sent(rows["receiver"][0].as_py(), slots, np.bincount(key_of_entry, counts))
+
+    def hand_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        slots, _ = hop.entries(rows)
+        return hop.answered(rows, slots, later[0].lookup(answers)(slots))
+
+    received = sent.repartition("receiver").groupBy("receiver")
+    if not later:
+        return received.applyInArrow(add_up, _PACKED)
+    answers = _answers(received.applyInArrow(relay, _PACKED), later)
+    return received.cogroup(answers.groupBy("sender")).applyInArrow(hand_back, _PACKED)
+
+
+class _Hop(NamedTuple):
+    """The packed rows of one hop, after which a node holds keys of ``span`` adjacent buckets.
+
+    A receiver's number is the first of those buckets plus the sender's last digits. A row therefore
+    needs only each slot's distance from that bucket.
+    """
+
+    span: int
+    schema: pa.Schema
+
+    def sent(self, sender: int, slots: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """A node's sorted, distinct slots and their counts, as a row for each receiver."""
+        ranges = slots // np.uint64(self.span << _RESIDUE_BITS)
+        rows = (
+            self._row(
+                sender,
+                int(ranges[start]) * self.span + sender % self.span,
+                slots[start:stop],
+                counts[start:stop],
+            )
+            for start, stop in pairwise([*run_starts(ranges), len(slots)])
+        )
+        return table_of(rows, self.schema)
+
+    def entries(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The slots and counts of all rows, one after the other."""
+        buckets = rows["receiver"].to_numpy().astype(np.uint64) // self.span * self.span
+        distances = _unpack(b"".join(rows["slots"].to_pylist()), self._slot_bytes())
+        slots = np.repeat(buckets << np.uint64(_RESIDUE_BITS), _sizes(rows)) + distances
+        return slots, _unpack(b"".join(rows["counts"].to_pylist()), _COUNT_BYTES).astype(np.int64)
+
+    def answered(self, rows: pa.Table, slots: np.ndarray, totals: np.ndarray) -> pa.Table:
+        """The rows with just the entries whose total exceeds 1, given the totals of all."""
+        repeated = np.flatnonzero(totals > 1)
+        parts = np.split(repeated, repeated.searchsorted(np.cumsum(_sizes(rows))[:-1]))
+        answers = (
+            self._row(sender, receiver, slots[part], totals[part])
+            for (sender, receiver), part in zip(rows_of(rows.select(["sender", "receiver"])), parts)
+            if len(part)
+        )
+        return table_of(answers, self.schema)
+
+    def lookup(self, answers: pa.Table) -> CountsOf:
+        """Totals by slot, from the answers to one sender. A slot that they lack occurs once."""
+        slots, totals = self.entries(answers.sort_by("receiver"))
+        slots, totals = np.append(slots, np.uint64(2**64 - 1)), np.append(totals, 1)
+
+        def totals_of(wanted: np.ndarray) -> np.ndarray:
+            places = slots.searchsorted(wanted)
+            return np.where(slots[places] == wanted, totals[places], 1)
+
+        return totals_of
+
+    def _row(self, sender: int, receiver: int, slots: np.ndarray, counts: np.ndarray) -> tuple:
+        distances = slots - np.uint64(receiver // self.span * self.span << _RESIDUE_BITS)
+        counts = np.minimum(counts, _LARGEST_COUNT)
+        return sender, receiver, _pack(distances, self._slot_bytes()), _pack(counts, _COUNT_BYTES)
+
+    def _slot_bytes(self) -> int:
+        return ceil_div(_RESIDUE_BITS + (self.span - 1).bit_length(), 8)
+
+
+def _slots(keys: np.ndarray, n_buckets: int) -> np.ndarray:
+    """Each key's bucket in the high half and its residue in the low half."""
+    keys, half = scrambled(keys), np.uint64(_RESIDUE_BITS)
+    buckets = (keys >> half) * np.uint64(n_buckets) >> half
+    return buckets << half | keys & np.uint64(0xFFFFFFFF)
 
-    def counts_of(keys: np.ndarray) -> np.ndarray:
-        wanted = _slots(keys, n_buckets)
-        places = slots.searchsorted(wanted)
-        return np.where(slots[places] == wanted, counts[places], 1)
 
-    return counts_of
+def _sizes(rows: pa.Table) -> np.ndarray:
+    """The number of entries in each packed row."""
+    return np.array([len(part) // _COUNT_BYTES for part in rows["counts"].to_pylist()], np.int64)
 
 
-def _pack(values: np.ndarray) -> bytes:
-    return values.astype("<u4").tobytes()
+def _pack(values: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of each value."""
+    whole = values.astype("<u8")
+    return np.ndarray(len(whole), f"V{width}", whole, strides=8).tobytes()
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, "<u4")
+def _unpack(packed: bytes, width: int) -> np.ndarray:
+    overlapping = np.ndarray(len(packed) // width, "<u8", packed + bytes(8), strides=width)
+    return overlapping & np.uint64(256**width - 1)
