@@ -32,6 +32,8 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 # The sets of a frequent prefix shingle are joined in tiles of about this many, over several tasks.
 TILE_SETS = 1000
+# More sets than this with one prefix shingle and one label are never joined with each other.
+CROWD_SETS = 32
 
 
 class SimilarPairs(NamedTuple):
@@ -132,14 +134,34 @@ class _Join:
 
     def across_labels(self, probes: DataFrame, entries: DataFrame) -> DataFrame:
         """Candidate pairs of a probe and an entry that share a prefix token but not their label."""
-        tiles = F.ceil(F.col("sets") / TILE_SETS)
+        return self.filtered(self.meetings(probes, entries).where("a.label != b.label"))
+
+    def meetings(self, probes: DataFrame, entries: DataFrame) -> DataFrame:
+        """Each probe ``a`` beside the entries ``b`` on the shelves of its token that it must visit.
+
+        A crowd of entries with one label has a shelf to itself, and all others share one. A probe
+        passes over its own crowd, and over any shelf on which no size or position could fit.
+        """
+        crowds = entries.where(F.col("sets") > CROWD_SETS).groupBy("token", "label").count()
+        crowds = crowds.where(F.col("count") > CROWD_SETS)
+        crowds = stored(crowds.selectExpr("token", "label", "string(label) AS shelf"), "crowds")
+        entries = entries.join(crowds, ["token", "label"], "left").fillna("", ["shelf"])
+        shelves = entries.groupBy("token", "shelf").agg(
+            F.ceil(F.count("*") / TILE_SETS).alias("tiles"),
+            F.expr("min(size) AS smallest"),
+            F.expr("max(size) AS largest"),
+            F.expr("max(size - position) AS most_left"),
+        )
+        shelves = stored(shelves, "shelves")
+
         entry = F.struct("doc_id", "size", "position", "label")
-        every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
-        own_tile = F.pmod(F.xxhash64("doc_id"), tiles).alias("tile")
-        pairs = probes.select("token", entry.alias("a"), every_tile).join(
-            entries.select("token", entry.alias("b"), own_tile), ["token", "tile"]
+        every_tile = F.expr("explode(sequence(0, tiles - 1)) AS tile")
+        own_tile = F.expr("pmod(xxhash64(doc_id), coalesce(tiles, 1)) AS tile")
+        visits = probes.join(shelves, "token").where(self._shelf_fits())
+        shelved = entries.join(shelves.where("tiles > 1"), ["token", "shelf"], "left")
+        return visits.select("token", "shelf", entry.alias("a"), every_tile).join(
+            shelved.select("token", "shelf", entry.alias("b"), own_tile), ["token", "shelf", "tile"]
         )
-        return self.filtered(pairs.where("a.label != b.label"))
 
     def filtered(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs of ids among the entries ``a`` and ``b`` that may be similar."""
@@ -149,6 +171,16 @@ class _Join:
         ids = "least(a.doc_id, b.doc_id) AS id_a", "greatest(a.doc_id, b.doc_id) AS id_b"
         return kept.selectExpr(*ids).distinct()
 
+    def _shelf_fits(self) -> Column:
+        """The length and position filters, for the best entry that a shelf could hold."""
+        part, whole = self.threshold.as_integer_ratio()
+        left = "least(size - position, most_left)"
+        return F.expr(
+            f"""shelf != string(label)
+            AND size * {whole} >= smallest * {part} AND largest * {whole} >= size * {part}
+            AND {left} * {part + whole} >= (size + smallest) * {part}"""
+        )
+
     def _lengths_fit(self) -> Column:
         part, whole = self.threshold.as_integer_ratio()
         return F.expr(f"least(a.size, b.size) * {whole} >= greatest(a.size, b.size) * {part}")

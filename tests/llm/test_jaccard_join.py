@@ -38,12 +38,32 @@ def _expected(docs: dict[int, str], percent: int = 75) -> dict[int, tuple]:
 @pytest.mark.parametrize("percent", [75, 50])
 def test_groups_are_the_components_of_all_links(spark, monkeypatch, percent):
     monkeypatch.setattr(jaccard_join, "TILE_SETS", 7)
+    monkeypatch.setattr(jaccard_join, "CROWD_SETS", 2)
     rows = _rows_near_the_threshold(percent)
     result = near_duplicate_groups(frame(spark, rows), percent / 100).collect()
     assert len(result) == len(by_id(rows))
     assert {row[0]: row[1:] for row in result} == _expected(by_id(rows), percent)
 
 
+def test_an_excerpt_does_not_make_near_copies_meet_each_other(spark, monkeypatch):
+    """The excerpt is the centre of the copies' prefix shingles, but too short to link with them."""
+    rng, n_met, meetings = random.Random(5), [], jaccard_join._Join.meetings
+
+    def counted(join, probes, entries):
+        pairs = meetings(join, probes, entries)
+        n_met.append((probes.count(), pairs.count()))
+        return pairs
+
+    monkeypatch.setattr(jaccard_join._Join, "meetings", counted)
+    words = [f"w{n}" for n in range(200)]
+    excerpts = [" ".join(words[:104]), " ".join(words[100:])]
+    rows = list(enumerate([*(edited(rng, " ".join(words), 1) for _ in range(300)), *excerpts]))
+    result = near_duplicate_groups(frame(spark, rows)).collect()
+    assert {row[0]: row[1:] for row in result} == _expected(by_id(rows))
+    ((n_probes, n_pairs),) = n_met
+    assert n_probes >= 300 and n_pairs <= jaccard_join.CROWD_SETS * n_probes
+
+
 def test_no_link_between_different_sets_is_lost(spark):
     rows = _rows_near_the_threshold(3)
     sets = shingle_sets(by_id(rows))
