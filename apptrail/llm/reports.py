@@ -16,7 +16,7 @@ from apptrail.llm.seed_extend import remove_repeated_passages
 from apptrail.llm.sharding import interleave
 from apptrail.llm.suffix_dedup import remove_repeats, repeated_runs
 from apptrail.llm.token_files import read_token_files, write_token_files
-from apptrail.llm.url_filter import filter_urls, page_lexicon
+from apptrail.llm.url_filter import examples_from_text, filter_urls, page_lexicon
 from apptrail.workspace import new_folder
 
 # Host, path and verdict of the rules that overrule the URL model.
@@ -86,10 +86,14 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed, by rule or else by the words of its host and path."""
+    """Whether each page's URL is allowed, by rule or else by the words of its host and path.
+
+    Which words are unwanted is learnt from what the sites' pages say.
+    """
     pages = read_corpus_table(spark, data_dir, "pages")
     rules = spark.createDataFrame(list(URL_RULES), "host string, path string, verdict string")
-    return filter_urls(pages.select("page_id", "url"), page_lexicon(pages), rules).select(
+    urls = pages.select("page_id", "url")
+    return filter_urls(urls, page_lexicon(pages), rules, examples_from_text(pages)).select(
         "page_id",
         "host",
         "path",

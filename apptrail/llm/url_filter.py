@@ -38,14 +38,27 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 
 def page_lexicon(pages: DataFrame, seed_words: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
     """``word`` and ``count`` over the visible text of all pages' ``html``, and the seed words."""
-    visible = F.lower(F.regexp_replace("html", _MARKUP, " "))
-    words = pages.select(F.explode(_letter_runs(visible)).alias("word"))
+    words = pages.select(F.explode(_visible_words()).alias("word"))
     counted = stored(words.groupBy("word").count(), "lexicon")
     floor = 1 + int(SEED_WORD_SHARE * (counted.agg(F.sum("count")).first()[0] or 0))
     seeds = pages.sparkSession.createDataFrame([(w, floor) for w in seed_words], counted.schema)
     return counted.union(seeds).groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def examples_from_text(pages: DataFrame, seed_words: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
+    """``url`` and ``blocked`` for every page with a host and ``html``, judged by its site's text.
+
+    A site is blocked if more than half of its pages show a seed word, so a passing mention does no
+    harm. The URL has no say, and the model thus learns whatever words such sites are named with.
+    """
+    host, _ = url_parts(F.col("url"))
+    shows = F.exists(_visible_words(), lambda word: word.isin(*seed_words))
+    read = pages.where("html IS NOT NULL").select("url", host.alias("host"), shows.alias("shows"))
+    read = stored(read.where("host != ''"), "page-evidence")
+    sites = read.groupBy("host").agg(F.expr("2 * count_if(shows) > count(*) AS blocked"))
+    return read.join(splittable(sites), "host").select("url", "blocked")
+
+
 def filter_urls(
     pages: DataFrame,
     lexicon: DataFrame,
@@ -95,6 +108,10 @@ def _letter_runs(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_LETTERS), 0)
 
 
+def _visible_words() -> Column:
+    return _letter_runs(F.lower(F.regexp_replace("html", _MARKUP, " ")))
+
+
 def _tokens(places: DataFrame, lexicon: DataFrame) -> DataFrame:
     """A row for each ``word`` of each host and path, in the order ``(in_host, run, index)``."""
     sides = places.selectExpr(

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 import re
-from math import log
+from collections import Counter
+from math import exp, log
 
 import pytest
 from hypothesis import given
@@ -12,7 +13,13 @@ from hypothesis import strategies as st
 
 from apptrail.llm.reports import URL_RULES, url_verdicts
 from apptrail.llm.segmentation import UNKNOWN_CHAR_COST, segment_names, viterbi
-from apptrail.llm.url_filter import filter_urls, page_lexicon
+from apptrail.llm.url_filter import (
+    SMOOTHING,
+    UNWANTED_WORDS,
+    examples_from_text,
+    filter_urls,
+    page_lexicon,
+)
 from tests.llm.made_up_texts import frame, stored_rows
 
 PAGES = "page_id long, url string"
@@ -79,6 +86,57 @@ def test_unseen_concatenated_hosts_are_judged_by_their_words(spark, lexicon, is_
         assert (row.verdict == "block") == urls[row.page_id][1]
 
 
+def _naive_bayes(examples: list[tuple[list[str], bool]], words: list[str]) -> float:
+    bags = [Counter(w for own, label in examples if label == kind for w in own) for kind in (0, 1)]
+    known = bags[0] | bags[1]
+    good, bad = (
+        log(sum(label == kind for _, label in examples))
+        + sum(
+            log((bag[word] + SMOOTHING) / (bag.total() + SMOOTHING * len(known)))
+            for word in words
+            if word in known
+        )
+        for kind, bag in enumerate(bags)
+    )
+    return 1 / (1 + exp(good - bad))
+
+
+def test_names_without_a_listed_word_are_learnt_from_what_other_sites_say(spark):
+    rng, shady = random.Random(1), ["lucky", "spin", "bonus", "royal", "wheel", "golden"]
+    assert not set(shady) & set(UNWANTED_WORDS)
+    names = sorted({tuple(rng.sample(shady if n % 3 == 0 else GOOD, 3)) for n in range(150)})
+    rng.shuffle(names)
+    unseen, crawled = names[:30], names[30:]
+    rows = [
+        (f"http://{''.join(n)}.example/", f"<p>{' '.join(n)} {'casino' * (n[0] in shady)}</p>")
+        for n in crawled
+    ]
+    crawl = frame(spark, rows, "url string, html string")
+    mixed = [("lucky", "garden"), ("spin", "news", "city")]
+    urls = [(i, f"http://{''.join(n)}.example/") for i, n in enumerate(unseen + mixed)]
+    no_rules = spark.createDataFrame([], RULES)
+    result = filter_urls(
+        frame(spark, urls, PAGES), page_lexicon(crawl), no_rules, examples_from_text(crawl)
+    )
+    examples = [([*n, "example"], n[0] in shady) for n in crawled]
+    for row, name in zip(result.orderBy("page_id").collect(), unseen + mixed, strict=True):
+        expected = _naive_bayes(examples, [*name, "example"])
+        assert row.block_probability == pytest.approx(expected, abs=1e-8)
+        assert name in mixed or (row.verdict == "block") == (name[0] in shady)
+
+
+def test_a_site_is_labelled_by_most_of_its_visible_text(spark):
+    rows = [
+        ("http://news.example/1", "<p>A casino opened</p>"),
+        ("http://news.example/2", "<p class='poker'>A better alphabet</p>"),
+        ("http://spin.example/1", "<b>JACKPOT</b>"),
+        ("http://spin.example/2", None),
+        (None, "casino"),
+    ]
+    labels = dict(examples_from_text(frame(spark, rows, "url string, html string")).collect())
+    assert labels == {rows[0][0]: False, rows[1][0]: False, rows[2][0]: True}
+
+
 def test_the_longest_rule_decides_and_odd_rows_stay(spark, lexicon):
     urls = [
         None, "", "no scheme", "http://", "http://casino.com", "HTTP://WWW.Example.COM/en/a?b#c",
@@ -107,5 +165,10 @@ def test_the_report_on_the_sample(spark, sample_root):
     assert {r.page_id: (r.host, r.path, r.rule, r.rule and r.verdict) for r in result} == {
         page_id: _by_rules(url) for page_id, url in stored_rows(data_dir, "pages", "page_id", "url")
     }
+    shown = Counter()
+    for url, html in stored_rows(data_dir, "pages", "url", "html"):
+        words = re.findall(r"[^\W\d_]+", re.sub("<[^<>]*>", " ", html).lower())
+        shown[_by_rules(url)[0]] += -1 if set(words).isdisjoint(UNWANTED_WORDS) else 1
+    assert max(shown.values()) > 0
     for row in result:
-        assert (row.block_probability > 0.5) == ("-" in row.host)
+        assert (row.block_probability > 0.5) == (shown[row.host] > 0)
