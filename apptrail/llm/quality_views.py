@@ -1,4 +1,8 @@
-"""Two views of a document as short vectors: what its text says, and what kind of page it is."""
+"""Two views of a document as short vectors: what its text says, and what kind of page it is.
+
+The metadata view is blind to wording: it stays the same if every character of a line is replaced.
+The content view in turn knows neither source nor language. So each has something to teach.
+"""
 
 from __future__ import annotations
 
@@ -10,11 +14,13 @@ from operator import eq
 
 import numpy as np
 
+from apptrail.llm.hashing import scrambled, span_hashes, word_hashes
+
 VIEWS = ("content", "metadata")
 FEATURES = "doc_id long, has_words boolean, content array<float>, metadata array<float>"
 # Sources and languages are hashed into this many indicators.
 CATEGORY_SLOTS = 32
-# Words are hashed into this many features, which bounds the model without leaving any word out.
+# Words and word pairs are hashed into this many features, which bounds the model but omits none.
 WORD_SLOTS = 1 << 24
 
 _SENTENCE_MARKS = ".,;:'\"()-"
@@ -37,7 +43,11 @@ def plain_words(text: bytes) -> list[bytes]:
 
 
 def word_slots(words: list[bytes]) -> set[int]:
-    return {zlib.crc32(word) % WORD_SLOTS for word in set(words)}
+    """The features of all words and of all pairs of neighbouring words."""
+    grams = word_hashes(words)
+    if len(words) > 1:
+        grams = np.concatenate([grams, span_hashes(grams, 2)])
+    return set((scrambled(grams) % np.uint64(WORD_SLOTS)).tolist())
 
 
 def views(
@@ -48,7 +58,7 @@ def views(
 
 
 def _content(text: bytes, words: list[bytes], cues: list[Mapping[int, float]]) -> list[float]:
-    """Kinds of characters, repetition, word lengths, and the cue words of each fault."""
+    """Kinds of characters, repetition, word lengths, and the cue words and pairs of each fault."""
     n_words, vocabulary = max(1, len(words)), word_slots(words)
     histogram = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     lengths = np.fromiter(map(len, words), np.int64, len(words))
@@ -62,6 +72,8 @@ def _content(text: bytes, words: list[bytes], cues: list[Mapping[int, float]]) -
         (lengths > 20).sum() / n_words,
     ]
     features = [*shares, *map(sqrt, shares), log1p(lengths.sum() / n_words)]
+    packed = len(zlib.compress(text, 1)) / (len(text) + 64)
+    features += [histogram[ord(" ")] / max(1, len(text)), packed, packed * log1p(len(text))]
     for weights in cues:
         found = [weights[word] for word in vocabulary & weights.keys()]
         features += [max(found, default=0.0), log1p(sum(found)), sqrt(len(found) / n_words)]
@@ -69,12 +81,11 @@ def _content(text: bytes, words: list[bytes], cues: list[Mapping[int, float]]) -
 
 
 def _metadata(text: bytes, source: str, lang: str) -> list[float]:
-    """Where the page is from, its language, size and layout, and how well it compresses."""
+    """Where the page is from, its language, its size and its layout in lines."""
     line_sizes = [len(line) for line in text.split(b"\n")]
     size = max(1, len(text))
-    packed = len(zlib.compress(text, 1)) / (size + 64)
     categories = [0.0] * CATEGORY_SLOTS
     for category in (f"source {source}", f"lang {lang}"):
         categories[zlib.crc32(category.encode()) % CATEGORY_SLOTS] = 1.0
     sizes = [log1p(n) for n in (size, len(line_sizes), size / len(line_sizes), max(line_sizes))]
-    return [*sizes, sizes[0] ** 2, text.count(b" ") / size, packed, packed * sizes[0], *categories]
+    return [*sizes, sizes[0] ** 2, *categories]

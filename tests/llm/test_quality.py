@@ -9,7 +9,7 @@ import pytest
 from apptrail.llm import quality
 from apptrail.llm.corpus import read_corpus_table
 from apptrail.llm.quality import CoTraining, quality_scores
-from apptrail.llm.quality_views import word_slots
+from apptrail.llm.quality_views import views, word_slots
 from apptrail.llm.reports import labelled_faults
 from tests.llm.made_up_texts import frame, prose
 
@@ -26,7 +26,7 @@ def test_accuracy_and_calibration_on_unseen_labels(spark, sample_root):
     unseen = scores.join(faults.where("doc_id % 3 = 0"), "doc_id").toPandas()
     assert ((unseen.low_quality_probability > 0.5) == unseen.low_quality).mean() > 0.98
     assert abs(unseen.low_quality_probability.mean() - unseen.low_quality.mean()) < 0.02
-    assert (unseen.toxic_probability[unseen.toxic] > 0.5).mean() > 0.6
+    assert (unseen.toxic_probability[unseen.toxic] > 0.5).mean() > 0.8
     assert unseen.keep[~unseen.low_quality & ~unseen.toxic].mean() > 0.98
 
 
@@ -62,6 +62,38 @@ def test_the_views_teach_each_other_and_odd_rows_get_a_verdict(spark, monkeypatc
     assert fitted[0] == fitted[1] <= 200 and min(fitted[-2:]) > fitted[0]
 
 
+def test_with_few_labels_co_training_finds_junk_of_an_unlabelled_kind(spark):
+    """Only junk of symbols is labelled. Its source also has junk of numbers, as do good sources."""
+    rng = random.Random(2)
+
+    def made_up(kind: str) -> str:
+        words = prose(rng, rng.randrange(60, 120)).split()
+        spoilt = {"good": str, "symbols": "$#{}".format, "numbers": lambda _: rng.randrange(10**5)}
+        return " ".join(str(spoilt[kind](word)) for word in words)
+
+    labelled = [("symbols", "farm"), ("good", "press")] * 20
+    unlabelled = [("numbers", "farm"), ("good", "press")] * 150 + [("numbers", "press")] * 20
+    pages = labelled + unlabelled
+    rows = [(n, made_up(kind), source, "en") for n, (kind, source) in enumerate(pages)]
+    faults = spark.createDataFrame([(n, n % 2 == 0) for n in range(len(labelled))], FAULTS)
+
+    def mistakes(rounds: int) -> int:
+        plan = CoTraining(rounds=rounds, growth=2, confidence=0.9)
+        scores = quality_scores(frame(spark, rows, DOCS), faults, plan).collect()
+        return sum(row.keep != (pages[row.doc_id][0] == "good") for row in scores)
+
+    assert mistakes(rounds=3) < mistakes(rounds=0)
+
+
+def test_each_view_is_blind_to_what_the_other_sees():
+    def seen(text: bytes, source: str) -> tuple:
+        return next(views(1, text, source, "en", []))[2:]
+
+    content, metadata = seen(b"some plain words\nand more", "a")
+    assert seen(b"$$$$$$$$$$$$$$$$\n12345678", "a")[1] == metadata
+    assert seen(b"some plain words\nand more", "b")[0] == content
+
+
 def test_every_word_that_points_to_a_fault_is_learnt(spark):
     slang, rng = " ".join(f"slang{n}" for n in range(2500)), random.Random(1)
     rows = [(n, f"{prose(rng, 5)} {slang * (n < 20)}") for n in range(80)]
