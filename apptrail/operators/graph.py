@@ -1,88 +1,177 @@
 """Values that spread along weighted edges until they settle, in many graphs at once.
 
-Nodes are ``(graph, node, value)`` and edges ``(graph, source, target, weight)``. Everything is done
-by joins and aggregates, in two steps:
+Nodes are ``(graph, node, value)`` and edges ``(graph, source, target, weight)``. No graph has to
+fit into a task:
 
 1. A node with a single source is bypassed, which never adds an edge. Chains of any length thus
    shrink in a logarithmic number of rounds, and loops onto a node itself are solved in closed form.
-2. Values are passed along the remaining edges, and written down every few steps. A hub's edges are
-   salted, so that several tasks share them.
+2. Values are passed along the remaining edges by joins, and written down every few steps. A hub's
+   edges are salted, so that several tasks share them.
+3. Sums are extrapolated after each round by Anderson acceleration: the recent steps are mixed so
+   that their changes cancel. A group of nodes that is left once in a million times then costs a
+   few more steps, not a million. A graph that has settled takes no part in later rounds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from apptrail.workspace import checkpointed, staged
+from apptrail.operators.least_squares import smallest_mixtures
+from apptrail.workspace import Scratch, staged
 
 # The edges of one source are spread over salts of about this many.
 HUB_EDGES = 100_000
-STEPS_PER_ROUND = 4
+STEPS_PER_ROUND = 8
+REMEMBERED_STEPS = 48
 # The part of a value by which it may still be off.
-TOLERANCE = 1e-4
+TOLERANCE = 1e-3
+# The mean number of steps up to which the tolerance can be proven with the digits of a double.
+LONGEST_MEAN_WALK = 1e8
 
-# A step passes on this much and holds the rest back, so that nothing circles for ever in step.
-_PACE = 0.85
-_NEGLIGIBLE = 1e-280
+_ROUNDING = "2e-16"
+_NEGLIGIBLE = "1e-280"
 _NODE = ["graph", "node"]
 
 
 def total_inflow(nodes: DataFrame, edges: DataFrame, hub_edges: int = HUB_EDGES) -> DataFrame:
     """The least values that equal a node's own value plus the weighted values of its sources.
 
-    Values and weights must not be negative, and the result must be finite. What a step adds soon
-    shrinks at a steady rate, so the rest of the series is added in closed form: a loop that is left
-    once in a million times takes no more rounds than one that is left every other time.
+    Own values lie between 0 and 1, weights must not be negative, and the result must be finite.
+    A node that nothing reaches gets exactly 0.
     """
-    terms = _bypassed(_terms(nodes.where("value > 0"), edges), "*", F.sum, _solve_loops)
-    held_back = nodes.selectExpr(
-        "graph", "node AS source", "node AS target", f"{1 - _PACE}D AS weight"
-    )
-    passed_on = terms.where("source IS NOT NULL").withColumn("weight", F.col("weight") * _PACE)
-    edges = _salted(held_back.unionByName(passed_on), hub_edges)
+    with Scratch(nodes.sparkSession) as scratch:
+        terms = _terms(nodes.where("value > 0"), edges)
+        terms = _bypassed(scratch, terms, "*", F.sum, _solve_loops)
+        return _settled(scratch, nodes, terms, LONGEST_MEAN_WALK, hub_edges)
+
+
+def damped_inflow(
+    nodes: DataFrame, edges: DataFrame, damping: float, hub_edges: int = HUB_EDGES
+) -> DataFrame:
+    """``total_inflow`` where all own values are 1, and a source's weights add up to ``damping``.
+
+    What flows then fades below a trillionth within ``30 / (1 - damping)`` steps. That bounds the
+    mean walk, so chains need no bypass and the values are proven sooner.
+    """
+    with Scratch(nodes.sparkSession) as scratch:
+        terms = scratch.staged(_terms(nodes, edges))
+        nodes = terms.where("source IS NULL").selectExpr("graph", "target AS node")
+        return _settled(scratch, nodes, terms, 30 / (1 - damping), hub_edges)
+
+
+def _settled(
+    scratch: Scratch, nodes: DataFrame, terms: DataFrame, mean_walk: float, hub_edges: int
+) -> DataFrame:
+    """Run rounds until one more step would change no value by ``TOLERANCE / mean_walk`` of it.
+
+    A value's error is at most that part, times the mean number of steps that its inflow has taken.
+    Plain steps go on beside the extrapolated ones as the ``floor``. It can only rise towards the
+    result, so the rounds end even where extrapolation gains nothing.
+    """
+    stays = nodes.selectExpr("graph", "node AS source", "node AS target", "0D AS weight")
+    edges = _salted(scratch, stays.unionByName(terms.where("source IS NOT NULL")), hub_edges)
     state = _starts(nodes, terms, edges).selectExpr(
-        *_NODE, "salts", f"coalesce(value, 0) * {_PACE} AS gain", "0D AS earlier", "0D AS value"
+        *_NODE,
+        "salts",
+        *(f"coalesce(value, 0D) AS {name}" for name in ("own", "value", "floor")),
+        *(f"CAST(array() AS array<double>) AS {name}" for name in ("results", "changes")),
+        "1D AS doubt",
     )
+    finished = []
     while True:
-        for _ in range(STEPS_PER_ROUND):
-            state = _passed_on(state, edges)
-        state = staged(_extrapolated(state), "inflow")
-        if _is_settled(state):
-            return state.select(*_NODE, "value")
-
-
-def _passed_on(state: DataFrame, edges: DataFrame) -> DataFrame:
-    """One step. A node's past travels along the edge by which it holds some of its gain back."""
-    past = {"last": "gain", "earlier": "earlier + gain", "value": "value"}
-    return _arriving(state, edges).agg(
-        F.max("target_salts").alias("salts"),
-        F.expr("sum(gain * weight) AS gain"),
-        *(F.expr(f"max({sql}) FILTER (WHERE source = target) AS {n}") for n, sql in past.items()),
+        state = _extrapolated(scratch, scratch.staged(_stepped(state, edges)))
+        graphs = scratch.staged(_progress(state, mean_walk))
+        n_graphs, n_open = graphs.selectExpr("count(*)", "count_if(is_open)").first()
+        state = state.drop("doubt").join(graphs, "graph")
+        state = state.withColumn("value", F.expr("if(floor_holds, floor, greatest(value, floor))"))
+        if not n_open or n_open < n_graphs:
+            finished.append(state.where("NOT is_open").select(*_NODE, "value"))
+        if not n_open:
+            return staged(reduce(DataFrame.union, finished), "inflow")
+        state = state.where("is_open")
+
+
+def _stepped(state: DataFrame, edges: DataFrame) -> DataFrame:
+    """Take a round's steps, and append what each gave and changed to ``results`` and ``changes``.
+
+    A node's earlier values travel along its weightless edge to itself, so a step is a single join.
+    """
+
+    def kept(column: str) -> str:
+        return f"max({column}) FILTER (WHERE source = target)"
+
+    values = [f"value_{step}" for step in range(STEPS_PER_ROUND + 1)]
+    walk = state.selectExpr(*_NODE, "salts", "own", "floor", "value AS value_0")
+    for step in range(1, STEPS_PER_ROUND + 1):
+        walk = _arriving(walk, edges).agg(
+            F.expr("max(target_salts) AS salts"),
+            *(F.expr(f"{kept(name)} AS {name}") for name in ("own", *values[:step])),
+            F.expr(f"{kept('own')} + sum({values[step - 1]} * weight) AS {values[step]}"),
+            F.expr(f"{kept('own')} + sum(floor * weight) AS floor"),
+            F.expr(f"{kept('floor')} AS last_floor"),
+        )
+    news = {"results": values[1:], "changes": [f"{b} - {a}" for a, b in pairwise(values)]}
+    walk = walk.join(state.select(*_NODE, "doubt", *news).hint("shuffle_hash"), _NODE)
+    first = f"greatest(1, size(results) + {STEPS_PER_ROUND - REMEMBERED_STEPS + 1})"
+    return walk.selectExpr(
+        *_NODE,
+        *("salts", "own", "floor", "last_floor", "doubt"),
+        *(
+            f"slice({name} || array({', '.join(new)}), {first}, {REMEMBERED_STEPS}) AS {name}"
+            for name, new in news.items()
+        ),
     )
 
 
-def _extrapolated(state: DataFrame) -> DataFrame:
-    """Gains shrink by ``rate`` a step, so all from this one on add up to ``steps`` times it."""
-    rate = f"if(gain < {_NEGLIGIBLE}, 0, coalesce(try_divide(gain, last), 1))"
-    return (
-        state.withColumn("rate", F.expr(rate))
-        .withColumn("steps", F.expr("if(rate < 1, 1 / (1 - rate), double('inf'))"))
-        .withColumns({"was": F.col("value"), "value": F.expr("earlier + gain * steps")})
+def _extrapolated(scratch: Scratch, state: DataFrame) -> DataFrame:
+    """Add the mixture of results that one more step would change least: ``value`` and ``change``.
+
+    Changes are measured against what a value could still become, which ``doubt`` adds to it. While
+    a graph's inflow is still reaching new nodes, its last result stands.
+    """
+    scale = f"(largest + doubt + {_NEGLIGIBLE})"
+    rows = state.withColumn("largest", F.array_max("results")).selectExpr(
+        "graph AS matrix",
+        f"transform(changes, change -> change / {scale}) AS cells",
+        f"{_ROUNDING} * largest / {scale} AS noise",
+    )
+    spreading = state.where(f"last_floor = 0 AND floor > {_NEGLIGIBLE}").select("graph").distinct()
+    shares = smallest_mixtures(rows).toDF("graph", "shares").join(spreading, "graph", "left_anti")
+
+    def mixed(array: str, term: str) -> str:
+        return f"aggregate(zip_with({array}, shares, (x, share) -> {term}), 0D, (a, b) -> a + b)"
+
+    last_result, last_change = "element_at(results, -1)", "element_at(changes, -1)"
+    leap = mixed("results", f"share * (x - {last_result})")
+    rounding = mixed("results", f"{_ROUNDING} * abs(share * x)")
+    return state.join(scratch.staged(shares), "graph", "left").selectExpr(
+        *state.columns,
+        f"{last_result} + coalesce({leap}, 0) AS value",
+        f"coalesce(abs({mixed('changes', 'share * x')}) + {rounding}, {last_change}) AS change",
     )
 
 
-def _is_settled(state: DataFrame) -> bool:
-    """No value moved in the last round, nor could it if all gains lasted as long as the longest."""
-    graphs = state.where(f"gain >= {_NEGLIGIBLE}").groupBy("graph")
-    graphs = graphs.agg(
-        F.max("steps").alias("longest"),
-        F.expr(f"min(steps + {TOLERANCE} * value / gain) AS allowed"),
-        F.expr(f"every(abs(value - was) <= {TOLERANCE} * value) AS is_steady"),
+def _progress(state: DataFrame, mean_walk: float) -> DataFrame:
+    """Per graph, whether it ``is_open``, whether its floor holds, and how far off it may be."""
+
+    def is_small(change: str, value: str) -> str:
+        return f"abs({change}) <= {TOLERANCE / mean_walk:e} * {value} + {_NEGLIGIBLE}"
+
+    graphs = state.groupBy("graph").agg(
+        F.expr(f"max(if({is_small('change', 'value')}, 0, abs(change))) AS worst"),
+        F.expr(f"every({is_small('floor - last_floor', 'floor')}) AS floor_holds"),
+    )
+    return graphs.selectExpr(
+        "graph",
+        "worst > 0 AND NOT floor_holds AS is_open",
+        "floor_holds",
+        f"least(1D, worst * {mean_walk:e}) AS doubt",
     )
-    return graphs.where("NOT is_steady OR longest > allowed OR longest = double('inf')").isEmpty()
 
 
 def fewest_hops(nodes: DataFrame, edges: DataFrame, hub_edges: int = HUB_EDGES) -> DataFrame:
@@ -90,18 +179,19 @@ def fewest_hops(nodes: DataFrame, edges: DataFrame, hub_edges: int = HUB_EDGES)
 
     Only the frontier, the nodes whose distance has just improved, is joined with the edges.
     """
-    terms = _bypassed(_terms(nodes.where("value IS NOT NULL"), edges), "+", F.min, _drop_loops)
-    edges = _salted(terms.where("source IS NOT NULL"), hub_edges)
-    state = staged(
-        _starts(nodes, terms, edges).selectExpr("*", "value IS NOT NULL AS is_new"), "hops"
-    )
-    while not state.where("is_new").isEmpty():
-        offers = _arriving(state.where("is_new"), edges).agg(F.expr("min(value + weight) AS offer"))
-        is_new = "offer IS NOT NULL AND (value IS NULL OR offer < value) AS is_new"
-        offered = state.join(offers, _NODE, "left")
-        improved = offered.selectExpr(*_NODE, "salts", "least(value, offer) AS value", is_new)
-        state = staged(improved, "hops")
-    return state.select(*_NODE, "value")
+    with Scratch(nodes.sparkSession) as scratch:
+        terms = _terms(nodes.where("value IS NOT NULL"), edges)
+        terms = _bypassed(scratch, terms, "+", F.min, _drop_loops)
+        edges = _salted(scratch, terms.where("source IS NOT NULL"), hub_edges)
+        state = _starts(nodes, terms, edges).selectExpr("*", "value IS NOT NULL AS is_new")
+        state = scratch.staged(state)
+        while not state.where("is_new").isEmpty():
+            offers = _arriving(state.where("is_new"), edges)
+            offered = state.join(offers.agg(F.expr("min(value + weight) AS offer")), _NODE, "left")
+            is_new = "offer IS NOT NULL AND (value IS NULL OR offer < value) AS is_new"
+            improved = offered.selectExpr(*_NODE, "salts", "least(value, offer) AS value", is_new)
+            state = scratch.staged(improved)
+        return staged(state.select(*_NODE, "value"), "hops")
 
 
 def _terms(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -111,14 +201,18 @@ def _terms(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _bypassed(
-    terms: DataFrame, along: str, merge: Callable, without_loops: Callable[[DataFrame], DataFrame]
+    scratch: Scratch,
+    terms: DataFrame,
+    along: str,
+    merge: Callable,
+    without_loops: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Replace every source that has just one source by its own terms, while that gets anywhere."""
     work_before = None
     while True:
         # A checkpoint would keep the size estimate, which squares in every round until it stalls
         # planning.
-        terms = staged(without_loops(terms), "terms")
+        terms = scratch.staged(without_loops(terms))
         by_target = terms.groupBy("graph", F.col("target").alias("source")).agg(
             F.expr("count(source) AS n_sources"),
             F.expr("max(source) AS further"),
@@ -152,15 +246,15 @@ def _solve_loops(terms: DataFrame) -> DataFrame:
     )
 
 
-def _salted(edges: DataFrame, hub_edges: int) -> DataFrame:
-    """The edges with their ``salt``, and the number of salts of either end, partitioned once."""
+def _salted(scratch: Scratch, edges: DataFrame, hub_edges: int) -> DataFrame:
+    """The edges with the number of salts of either end and, if there is any hub, their ``salt``."""
     salts = edges.groupBy("graph", "source").agg(F.expr(f"ceil(count(*) / {hub_edges:d}) AS salts"))
+    if salts.where("salts > 1").isEmpty():
+        return scratch.staged(edges.selectExpr("*", "1L AS source_salts", "1L AS target_salts"))
     of_targets = salts.toDF("graph", "target", "target_salts")
     edges = edges.join(salts, ["graph", "source"]).join(of_targets, ["graph", "target"], "left")
     edges = edges.withColumn("salt", F.expr("pmod(xxhash64(target), salts)"))
-    return checkpointed(
-        edges.withColumnRenamed("salts", "source_salts").repartition("graph", "source", "salt")
-    )
+    return scratch.staged(edges.withColumnRenamed("salts", "source_salts"))
 
 
 def _starts(nodes: DataFrame, terms: DataFrame, edges: DataFrame) -> DataFrame:
@@ -171,8 +265,13 @@ def _starts(nodes: DataFrame, terms: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _arriving(state: DataFrame, edges: DataFrame) -> GroupedData:
-    """The sources' state on each of their edges, grouped by the node that the edge leads to."""
-    sent = state.withColumnRenamed("node", "source")
-    sent = sent.withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
-    joined = edges.join(sent.hint("shuffle_hash"), ["graph", "source", "salt"])
+    """The sources' state on each of their edges, grouped by the node that the edge leads to.
+
+    Without salts, one step's groups are partitioned as the next step's join needs them.
+    """
+    sent, key = state.withColumnRenamed("node", "source"), ["graph", "source"]
+    if "salt" in edges.columns:
+        sent = sent.withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
+        key.append("salt")
+    joined = sent.hint("shuffle_hash").join(edges, key)
     return joined.groupBy("graph", F.col("target").alias("node"))

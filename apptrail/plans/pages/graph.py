@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apptrail.operators.graph import HUB_EDGES, fewest_hops, total_inflow
+from apptrail.operators.graph import HUB_EDGES, damped_inflow, fewest_hops, total_inflow
 from apptrail.operators.ranking import with_share
 from apptrail.plans.pages.traffic import APP_PAGE, LEAVE, page_moves
 from apptrail.sources.history import read_page_visits
@@ -25,7 +25,7 @@ def rank_pages(visits: DataFrame, hub_edges: int = HUB_EDGES) -> DataFrame:
     moves = _moves(visits)
     followed = with_share(moves.where(_STAYS_IN_APP), APP_PAGE, "n_moves")
     edges = _edges(followed, "current_page", "next_page", weight=f"share * {DAMPING}")
-    inflow = total_inflow(_pages(moves).withColumn("value", F.lit(1.0)), edges, hub_edges)
+    inflow = damped_inflow(_pages(moves).withColumn("value", F.lit(1.0)), edges, DAMPING, hub_edges)
     return with_share(inflow, ["graph"], "value").selectExpr(
         "graph AS app_id", "node AS page", "share AS score"
     )

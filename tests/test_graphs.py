@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from apptrail.operators import graph
 from apptrail.operators.graph import HUB_EDGES
+from apptrail.operators.least_squares import smallest_mixtures
 from apptrail.plans.pages.graph import click_depths, goal_chances, rank_pages
 from apptrail.sources.history import read_page_visits
+from apptrail.workspace import Scratch, shared_folder
 from tests.made_up import history_of, write_tables
 
 HUB_SIZES = pytest.mark.parametrize("hub_edges", [HUB_EDGES, 2], ids=["whole", "salted"])
@@ -101,10 +104,75 @@ def test_long_chains_and_nearly_closed_loops_have_no_limit(spark, tmp_path):
     assert by_page(goal_chances(visits, "done"))["a", "0"] == pytest.approx(0.5, rel=1e-3)
 
 
-def test_rounds_do_not_grow_with_reloads(spark, monkeypatch):
+@pytest.fixture
+def rounds(monkeypatch) -> list[set[str]]:
+    """The graphs that took part in each round."""
+    seen, progress = [], graph._progress
+
+    def recorded(state, mean_walk):
+        seen.append({name for (name,) in state.select("graph").collect()})
+        return progress(state, mean_walk)
+
+    monkeypatch.setattr(graph, "_progress", recorded)
+    return seen
+
+
+def tight_groups(n_groups: int, size: int, n_inner: int, n_exits: int) -> np.ndarray:
+    """The chances of moves in a row of groups, each page with one move onward; the goal is last."""
+    n_pages = n_groups * size + 1
+    counts = np.zeros((n_pages, n_pages))
+    for page in range(n_pages - 1):
+        first = page - page % size
+        counts[page, first : first + size] = n_inner
+        counts[page, page], counts[page, min(page + size, n_pages - 1)] = 0, 1
+    return counts / np.maximum(counts.sum(axis=1, keepdims=True) + n_exits, 1)
+
+
+def test_rows_of_tight_groups_settle_in_few_rounds_and_then_retire(spark, rounds):
+    walks = {
+        "seven": tight_groups(2, 3, 1000, 0),
+        "tighter": tight_groups(2, 3, 1_000_000, 1),
+        "longer": tight_groups(5, 4, 10_000, 2),
+        "deep": tight_groups(12, 2, 1, 1),
+    }
+    nodes, edges, expected = [], [], {}
+    for name, walk in walks.items():
+        is_goal = np.eye(len(walk))[-1]
+        nodes += [(name, str(page), float(own)) for page, own in enumerate(is_goal)]
+        edges += [(name, str(to), str(at), float(walk[at, to])) for at, to in np.argwhere(walk)]
+        chances = np.linalg.solve(np.eye(len(walk)) - walk, is_goal)
+        expected |= {(name, str(page)): chance for page, chance in enumerate(chances)}
+    values = graph.total_inflow(
+        spark.createDataFrame(nodes, "graph string, node string, value double"),
+        spark.createDataFrame(edges, "graph string, source string, target string, weight double"),
+    )
+    assert by_page(values) == pytest.approx(expected, rel=1e-3, abs=0)
+    assert sum("seven" in graphs for graphs in rounds) <= 2 < len(rounds) <= 10
+
+
+def test_only_the_result_stays_in_the_shared_folder(spark):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    nodes = spark.sql("VALUES ('g', 'a', 1D), ('g', 'b', 1D) AS nodes(graph, node, value)")
+    edges = spark.sql("VALUES ('g', 'a', 'b', 0.5D) AS edges(graph, source, target, weight)")
+    assert by_page(graph.damped_inflow(nodes, edges, 0.5)) == {("g", "a"): 1, ("g", "b"): 1.5}
+    assert len(set(shared.iterdir()) - before) == 1
+
+
+def test_mixtures_over_many_partitions_are_those_of_the_whole_matrix(spark):
+    matrices = {name: np.random.default_rng(n).normal(size=(90, 4)) for n, name in enumerate("ab")}
+    rows = [(name, row.tolist(), 0.0) for name, matrix in matrices.items() for row in matrix]
+    rows = [*rows, ("zeros", [0.0] * 4, 0.0)]
+    rows = spark.createDataFrame(rows, "matrix string, cells array<double>, noise double")
+    shares = dict(smallest_mixtures(rows.repartition(5)).collect())
+    for name, matrix in matrices.items():
+        best = np.linalg.solve(matrix.T @ matrix, np.ones(4))
+        assert shares[name] == pytest.approx(best / best.sum())
+    assert shares["zeros"] == [0.25] * 4
+
+
+def test_rounds_do_not_grow_with_reloads(spark, rounds):
     """A bot reloads one page, and goes to and fro between two others that both have other ways."""
-    rounds, is_settled = [], graph._is_settled
-    monkeypatch.setattr(graph, "_is_settled", lambda state: rounds.append(1) or is_settled(state))
     nodes = spark.createDataFrame(
         [("g", node, float(node == "done")) for node in ("a", "b", "c", "done")]
     )
@@ -132,5 +200,6 @@ def test_rounds_do_not_grow_with_reloads(spark, monkeypatch):
 
 def test_a_hubs_edges_are_shared_among_salts(spark):
     edges = spark.range(1000).selectExpr("'g' AS graph", "'hub' AS source", "string(id) AS target")
-    sizes = graph._salted(edges, hub_edges=100).groupBy("salt").count().collect()
+    with Scratch(spark) as scratch:
+        sizes = graph._salted(scratch, edges, hub_edges=100).groupBy("salt").count().collect()
     assert len(sizes) == 10 and max(size for _, size in sizes) < 150
