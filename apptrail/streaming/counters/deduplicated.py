@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,55 +19,55 @@ DEDUPLICATED_COUNTS = Table(
     key=("day", "city"),
     partition=BY_DAY,
 )
+# Each startup that came more than once, with its decoded fields as JSON, and its further lines.
+RESENT_STARTUPS = Table(
+    "resent_startups",
+    "day string, city string, startup string, n_resent bigint",
+    key=("day", "city", "startup"),
+    partition=BY_DAY,
+)
 
 
 def start_deduplicated_counts(spark: SparkSession, settings: JobSettings) -> StreamingQuery:
     """Count distinct validated startups and their resends, however far apart these arrive.
 
     Startups are remembered by an aggregation rather than by ``dropDuplicates``, which would send
-    every copy of a much-resent startup to one task. A startup is new if all its sightings lie in
-    one batch. The same aggregation keeps each day and city's number of lines as a subtotal.
+    every copy of a much-resent startup to one task. The same aggregation keeps each day and city's
+    number of lines as a subtotal. The distinct startups are those lines less the resends, so only
+    the few startups that were resent enter the store, where a batch sees what it adds to them.
     """
-    startups = counted_startups(settings.lines(spark)).withColumns(
-        {"startup": F.struct(*STARTUP.columns), "batch_id": _batch_id()}
-    )
+    startups = counted_startups(settings.lines(spark))
     sightings = (
-        with_day_and_city(startups)
+        with_day_and_city(startups.withColumn("startup", F.struct(*STARTUP.columns)))
         .groupingSets([["day", "city", "startup"], ["day", "city"]], "day", "city", "startup")
-        .agg(F.expr("count(*) AS n_lines"), F.expr("min(batch_id) = max(batch_id) AS is_new"))
-        .selectExpr("day", "city", "startup IS NULL AS is_subtotal", "n_lines", "is_new")
+        .agg(F.expr("count(*) AS n_lines"))
     )
     store = Store(spark, settings.store)
-    return start_job(sightings, settings, store, _count_new_startups, large_state=True)
-
-
-def _batch_id() -> Column:
-    """The micro-batch's number, which Spark tells only its tasks. A clock reading could repeat."""
+    return start_job(sightings, settings, store, _update_counts, large_state=True)
 
-    def beside(partitions: pa.Array) -> pa.Array:
-        batch_id = int(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
-        return pa.repeat(batch_id, len(partitions))
 
-    return F.arrow_udf(beside, "long").asNondeterministic()("partition_id")
-
-
-def _count_new_startups(batch: Batch) -> None:
-    key = list(DEDUPLICATED_COUNTS.key)
+def _update_counts(batch: Batch) -> None:
+    changed = batch.rows.where("startup IS NULL OR n_lines > 1")
     changed = batch.keep(
-        batch.rows.groupBy(*key)
-        .agg(
-            F.expr("count_if(is_new AND NOT is_subtotal) AS n_new"),
-            F.expr("max(n_lines) FILTER (WHERE is_subtotal) AS n_lines"),
-        )
-        .withColumn("day", day_text("day"))
+        changed.withColumns({"day": day_text("day"), "startup": F.to_json("startup")})
+    )
+    subtotals = changed.where("startup IS NULL")
+    resent = changed.where("startup IS NOT NULL").selectExpr(
+        *RESENT_STARTUPS.key, "n_lines - 1 AS n_resent"
+    )
+    stored = batch.store.read_matching(DEDUPLICATED_COUNTS, subtotals, DEDUPLICATED_COUNTS.key)
+    superseded = batch.store.read_matching(RESENT_STARTUPS, resent, RESENT_STARTUPS.key)
+    key = DEDUPLICATED_COUNTS.key
+    terms = (
+        subtotals.selectExpr(*key, "n_lines", "0L AS n_resent")
+        .union(stored.selectExpr(*key, "0L", "n_resent"))
+        .union(superseded.selectExpr(*key, "0L", "-n_resent"))
+        .union(resent.selectExpr(*key, "0L", "n_resent"))
     )
-    stored = batch.store.read_matching(DEDUPLICATED_COUNTS, changed, key)
-    totals = (
-        changed.join(stored, key, "left")
-        .withColumn("click_count", F.expr("coalesce(click_count, 0) + n_new"))
-        .withColumn("n_resent", F.expr("n_lines - click_count"))
+    totals = terms.groupBy(*key).agg(
+        F.expr("sum(n_lines - n_resent) AS click_count"), F.expr("sum(n_resent) AS n_resent")
     )
-    batch.commit({DEDUPLICATED_COUNTS: totals})
+    batch.commit({DEDUPLICATED_COUNTS: totals, RESENT_STARTUPS: resent})
 
 
 def stream_deduplicated_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,6 +128,22 @@ def test_a_resend_is_known_when_two_batches_read_the_same_clock(spark, settings,
     assert [(row.click_count, row.n_resent) for row in counts] == [(2, 1)]
 
 
+def test_resends_add_up_over_batches_without_a_python_worker(spark, settings, capsys):
+    once, often, late = (startup_line(userId=user) for user in ("u1", "u2", "u3"))
+    for number, lines in enumerate([[once, often, often, late], [often], [late, often], [often]]):
+        deliver(settings, messages_of(lines, first_offset=10 * number))
+    query = deduplicated.start_deduplicated_counts(spark, settings)
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Python" not in plan
+    counts = stored(spark, settings, deduplicated.DEDUPLICATED_COUNTS).collect()
+    assert [(row.click_count, row.n_resent) for row in counts] == [(3, 5)]
+    resent = stored(spark, settings, deduplicated.RESENT_STARTUPS).collect()
+    by_user = {json.loads(row.startup)["user_id"]: row.n_resent for row in resent}
+    assert by_user == {"u2": 4, "u3": 1}
+
+
 def test_new_users_are_remembered_across_restarts(spark, settings, awkward_dir):
     history = read_table(spark, awkward_dir, "startup_logs")
     run_through_trouble(spark, settings, partial(newcomers.start_new_users, history=history))
