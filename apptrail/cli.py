@@ -46,6 +46,7 @@ from apptrail.streaming.ingest.routing import start_routing
 from apptrail.streaming.job import DEFAULT_TRIGGER_SECONDS, JobSettings
 from apptrail.streaming.users.newcomers import start_new_users
 from apptrail.streaming.users.sessions import start_user_sessions
+from apptrail.workspace import temporary_staging
 
 # The streams that need no settings beyond those that all streams have.
 _PLAIN_STREAMS = {
@@ -78,7 +79,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     jobs = commands.add_parser("run", help="run a job once over stored tables")
     _add_jobs(jobs.add_subparsers(required=True, metavar="JOB"))
     args = parser.parse_args(argv)
-    args.command(build_session(), args)
+    spark = build_session()
+    with temporary_staging(spark):
+        args.command(spark, args)
 
 
 def _add_deployment(parser: argparse.ArgumentParser) -> None:

@@ -48,6 +48,10 @@ class Folder:
         paths = (path.split("/")[-depth:] for path in listing.splitlines())
         return sorted("/".join(p) for p in paths if not any(n.startswith(HIDDEN) for n in p))
 
+    def n_bytes(self) -> int:
+        """The size of all files in the folder, at any depth."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def create(self) -> None:
         """Make the folder and those above it, unless they are there."""
         self._files.mkdirs(self._hadoop_path(self.path))

@@ -22,6 +22,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,9 @@ from apptrail.sources.tables import empty_table, local_table
 
 # A table that is only ever read whole is partitioned by runs of this many commits.
 COMMITS_PER_PARTITION = 256
+# Up to this size and number of parts, reading a table costs less than preparing a lookup in it.
+SMALL_TABLE_BYTES = 2 << 20
+SMALL_TABLE_PARTS = 32
 
 _MANIFEST = "manifest.json"
 _FOLDER_LEVELS = 4
@@ -95,6 +99,7 @@ class Store:
         self._manifest = json.loads((latest / _MANIFEST).read_text()) if latest else new
         self._first_own = _commit_path(self._manifest["number"] + 1)
         self._replaced: deque[tuple[float, str]] = deque()
+        self._part_bytes = lru_cache(lambda part: (self.root / part).n_bytes())
 
     def has(self, token: str) -> bool:
         return token in self._manifest["tokens"].values()
@@ -109,6 +114,11 @@ class Store:
         number = self._manifest["number"]
         return self.root / _commit_path(number) if number else None
 
+    def is_small(self, table: Table) -> bool:
+        paths = self._paths(table)
+        is_few = len(paths) <= SMALL_TABLE_PARTS
+        return is_few and sum(map(self._part_bytes, paths)) <= SMALL_TABLE_BYTES
+
     def read(self, table: Table) -> DataFrame:
         """The table's current rows."""
         return self._current(table, self.history(table))
@@ -140,8 +150,7 @@ class Store:
 
     def history(self, table: Table) -> DataFrame:
         """All stored rows with their ``commit_no``, including replaced ones not yet rolled up."""
-        recent, rolled = self._parts(table)
-        return self._scan(table, [*recent, *(path for path, _ in rolled.values())])
+        return self._scan(table, self._paths(table))
 
     def commit(self, token: str, changes: Mapping[Table, Rows], series: str | None = None) -> None:
         """Upsert or append the rows of several tables at once, unless ``token`` is there."""
@@ -217,6 +226,10 @@ class Store:
         """The paths of the recent writes, and each partition's path and reach."""
         return self._manifest["tables"].get(table.name, ([], {}))
 
+    def _paths(self, table: Table) -> list[str]:
+        recent, rolled = self._parts(table)
+        return [*recent, *(path for path, _ in rolled.values())]
+
     def _scan(self, table: Table, parts: Sequence[str]) -> DataFrame:
         schema = f"commit_no bigint, {table.schema}"
         if not parts:

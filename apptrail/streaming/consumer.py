@@ -10,7 +10,7 @@ order of delivery nor a replay nor a lost checkpoint can drop a message or repea
 position never passes a delivered message that is unread; it steps back for one that comes late.
 
 Spark's driver holds a row for each partition, as it does for any Kafka stream, and the intervals of
-one limited batch.
+the next few limited batches (``upcoming.py``).
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from apptrail.sinks.store import Rows, Store, Table
 from apptrail.sources.tables import local_table
 from apptrail.sources.topic import KafkaTopic, intake_limit
 from apptrail.streaming.job import Batch, JobSettings, start_job, ticks
+from apptrail.streaming.upcoming import Partition, Upcoming, with_batches_ahead
 
 COMMIT_FIGURES = ("batch_no", "n_messages", "n_used", "n_startups", "n_unread")
 # The rows of ``offset_commits``. Those that a job adds also say what their batch did.
@@ -53,8 +54,6 @@ _BACKLOG = Table(
 _COUNTS = "topic string, partition_id bigint, n_before bigint, n_after bigint"
 _COMMITS_TOKEN = "stored-commits"
 
-Partition = tuple[str, int]
-
 
 @dataclass
 class Standing:
@@ -157,6 +156,7 @@ class _Consumer:
         self._standings = {row[:2]: Standing(*row) for row in rows}
         last = store.read(COMMITS).selectExpr("max(batch_no)", "max(commit_id)").first()
         self._batch_no, self._commit_id = (number or 0 for number in last)
+        self._upcoming = Upcoming()
 
     def standings(self) -> DataFrame:
         return local_table(self._store.spark, self._standing_rows(), STANDINGS.schema)
@@ -170,14 +170,14 @@ class _Consumer:
         unread, notes = self._take_note(trigger, delivered), {}
         if unread is not None and self.is_limited:
             notes[_BACKLOG] = unread = trigger.keep(intervals.counted_down(unread))
+            self._upcoming = Upcoming()
         is_news = unread is not None or not self._store.has_series(trigger.series)
         if is_news and not self._waiting():
             trigger.commit({STANDINGS: self._standing_rows()})
         batch = trigger
         while self._waiting():
-            backlog = self._store.read(_BACKLOG) if unread is None else unread
             with ExitStack() as cleanup:
-                self._run(replace(batch, cleanup=cleanup), backlog, notes, at_hand)
+                self._run(replace(batch, cleanup=cleanup), unread, notes, at_hand)
             if not self._settings.drain:
                 return
             unread, notes = None, {}
@@ -237,34 +237,45 @@ class _Consumer:
         counts = F.broadcast(local_table(self._store.spark, rows, _COUNTS))
         return intervals.portion(backlog.where(near), counts)
 
-    def _run(self, batch: Batch, unread: DataFrame, notes: dict, at_hand: DataFrame | None) -> None:
-        taken, ranges, consumed = self._plan(unread)
+    def _run(
+        self, batch: Batch, unread: DataFrame | None, notes: dict, at_hand: DataFrame | None
+    ) -> None:
+        """Run a batch out of ``unread``, or out of the stored backlog if nothing was delivered."""
+        spark = self._store.spark
+        ranges, taken = self._plan_limited(unread) if self.is_limited else self._plan_all(unread)
         if at_hand is None:
-            at_hand = self._settings.topic.fetch(self._store.spark, ranges)
+            at_hand = self._settings.topic.fetch(spark, ranges)
         # Coalescing to more parts than there are moves nothing. It ends the code that Spark has to
         # generate anew for each batch's ranges, so the job's own stays compiled.
         messages = at_hand.where(in_ranges("msg_offset", ranges)).coalesce(1 << 30)
         if any(span.from_offset < self._standings[span[:2]].reached_offset for span in ranges):
-            messages = intervals.within(messages, taken)
+            wanted = local_table(spark, taken, INTERVALS_SCHEMA) if self.is_limited else taken
+            messages = intervals.within(messages, wanted)
         self._advance(ranges)
 
         def progress(figures: DataFrame | None) -> dict[Table, Rows]:
             commits = self._commits(ranges, figures)
-            return {**notes, CONSUMED: consumed, COMMITS: commits, STANDINGS: self._standing_rows()}
+            return {**notes, CONSUMED: taken, COMMITS: commits, STANDINGS: self._standing_rows()}
 
         fields = vars(batch) | {"rows": messages}
         self._process(Intake(**fields, number=self._batch_no, progress=progress))
 
-    def _plan(self, unread: DataFrame) -> tuple[DataFrame, list[Row], Rows]:
-        """The next batch's intervals, their range in each partition, and the intervals to store."""
+    def _plan_all(self, unread: DataFrame | None) -> tuple[list[Row], DataFrame]:
+        """The range of all that is unread in each partition, and its intervals."""
+        if unread is None:
+            unread = self._next(self._store.read(_BACKLOG), self._waiting())
         files = F.array_distinct(F.flatten(F.collect_set("files"))).alias("files")
-        if "n_left" not in unread.columns:
-            return unread, extents(unread, files).collect(), unread
-        total = self._settings.max_messages_per_batch
-        taken = self._next(unread, quotas(self._waiting(), self._per_partition, total))
-        listed = F.collect_list(F.struct(*CONSUMED.columns)).alias("intervals")
-        ranges = extents(taken, files, listed).collect()
-        return taken, ranges, [row.asDict() for span in ranges for row in span.intervals]
+        return extents(unread, files).collect(), unread
+
+    def _plan_limited(self, unread: DataFrame | None) -> tuple[list[Row], list[dict]]:
+        """The range that the limits admit in each partition, and its intervals."""
+        waiting = self._waiting()
+        counts = quotas(waiting, self._per_partition, self._settings.max_messages_per_batch)
+        if not self._upcoming.covers(counts):
+            backlog = self._store.read(_BACKLOG) if unread is None else unread
+            head = self._next(backlog, with_batches_ahead(counts, waiting))
+            self._upcoming = Upcoming(head.collect())
+        return self._upcoming.take(counts)
 
     def _advance(self, ranges: list[Row]) -> None:
         self._batch_no += 1

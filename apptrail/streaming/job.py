@@ -9,6 +9,7 @@ from threading import Thread
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from apptrail.folders import Folder
@@ -18,7 +19,7 @@ from apptrail.operators.totals import accumulate
 from apptrail.session import COMPILED_METHODS_ONLY, defaulting
 from apptrail.sinks.store import Rows, Store, Table
 from apptrail.sources.topic import KafkaTopic, StoredTopic, has_segments
-from apptrail.workspace import new_folder
+from apptrail.workspace import new_folder, temporary_staging
 
 DEFAULT_TRIGGER_SECONDS = 5
 
@@ -153,7 +154,12 @@ class Batch:
             return rows.persist()
 
     def added_to(self, table: Table, additions: DataFrame) -> DataFrame:
-        """The new totals of the keys that ``additions`` touches."""
+        """The new totals of the keys that ``additions`` touches.
+
+        A small table is shuffled along with them. In a larger one just their keys are looked up.
+        """
+        if self.store.is_small(table):
+            return _added_to_latest(table, self.store.history(table), additions)
         additions = self.keep(additions)
         stored = self.store.read_matching(table, additions, table.key)
         return accumulate(stored, additions, table.key)
@@ -162,6 +168,20 @@ class Batch:
         self.store.commit(self.token, changes, self.series)
 
 
+def _added_to_latest(table: Table, history: DataFrame, additions: DataFrame) -> DataFrame:
+    """Pick each key's latest totals and add to them, in a single aggregation."""
+    totals = [name for name in table.columns if name not in table.key]
+    sums = (
+        F.expr(
+            f"coalesce(max_by(if({table.deleted_if}, 0, {name}), commit_no), 0)"
+            f" + sum({name}) FILTER (WHERE commit_no IS NULL) AS {name}"
+        )
+        for name in totals
+    )
+    rows = history.unionByName(additions, allowMissingColumns=True)
+    return rows.groupBy(*table.key).agg(*sums).dropna("all", subset=totals)
+
+
 def start_job(
     rows: DataFrame,
     settings: JobSettings,
@@ -195,7 +215,7 @@ def start_job(
             # A replay after a crash: the store is up to date, but Spark's state must catch up.
             batch_rows.write.format("noop").mode("append").save()
             return
-        with ExitStack() as cleanup:
+        with temporary_staging(spark), ExitStack() as cleanup:
             process(Batch(batch_rows, token, series, store, cleanup))
 
     writer = settings.writer(rows, default_seconds).outputMode("update").foreachBatch(on_batch)

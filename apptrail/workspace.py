@@ -9,6 +9,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +19,8 @@ from apptrail.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
+# For each open ``temporary_staging`` block of a thread, innermost first, the folders made in it.
+_OPEN_BLOCKS: ContextVar[tuple[list[str], ...]] = ContextVar("open_blocks", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,9 +47,29 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` now into Parquet, for large results that are read several times."""
-    return _written(rows, new_folder(rows.sparkSession, purpose))
+def staged(rows: DataFrame, purpose: str, is_outcome: bool = False) -> DataFrame:
+    """Compute ``rows`` now into Parquet, for large results that are read several times.
+
+    They last as long as the ``temporary_staging`` block around the call, if there is one. What
+    ``is_outcome`` of that block belongs to the next one further out.
+    """
+    folder = new_folder(rows.sparkSession, purpose)
+    if blocks := _OPEN_BLOCKS.get()[int(is_outcome) :]:
+        blocks[0].append(folder)
+    return _written(rows, folder)
+
+
+@contextmanager
+def temporary_staging(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block what this thread has ``staged`` in it, at whatever depth."""
+    folders: list[str] = []
+    outside = _OPEN_BLOCKS.set((folders, *_OPEN_BLOCKS.get()))
+    try:
+        yield
+    finally:
+        _OPEN_BLOCKS.reset(outside)
+        for folder in folders:
+            Folder(spark, folder).remove()
 
 
 class Scratch:

@@ -14,15 +14,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Row
 
 from apptrail import cli
+from apptrail.folders import Folder
 from apptrail.operators import intervals
 from apptrail.schemas import POSITION_SCHEMA
 from apptrail.sinks.store import Store
 from apptrail.sources.tables import local_table
 from apptrail.sources.topic import KafkaTopic, StoredTopic
+from apptrail.streaming import upcoming
 from apptrail.streaming.consumer import COMMITS, Intake, quotas, start_consumer
 from apptrail.streaming.counters.running import DAILY_COUNTS, start_running_counts
 from apptrail.streaming.deployment import MEMBERS, Deployment, DeploymentError
 from apptrail.streaming.job import JobSettings
+from apptrail.workspace import staged
 from tests.comparing import bag, rows_scanned
 from tests.made_up import blocked, deliver, messages_of, startup_line
 
@@ -85,6 +88,57 @@ def test_quotas_share_a_batch_fairly(per_partition, total, expected):
     assert [shares["t", partition] for partition in range(3)] == expected
 
 
+def test_upcoming_intervals_are_handed_out_in_order_and_cut_where_a_batch_ends():
+    bounds = [(20, 30, "b"), (0, 3, "a"), (5, 6, "a")]
+    interval = Row("topic", "partition_id", "from_offset", "until_offset", "files")
+    head = upcoming.Upcoming(interval("t", 0, low, high, [file]) for low, high, file in bounds)
+    assert head.covers({("t", 0): 14, ("t", 1): 0}) and not head.covers({("t", 1): 1})
+    ranges, taken = head.take({("t", 0): 6, ("t", 1): 0})
+    assert ranges == [("t", 0, 0, 22, 6, ["a", "b"])]
+    assert [(i["from_offset"], i["until_offset"]) for i in taken] == [(0, 3), (5, 6), (20, 22)]
+    assert not head.covers({("t", 0): 9})
+    assert head.take({("t", 0): 8})[0] == [("t", 0, 22, 30, 8, ["b"])]
+
+
+@pytest.mark.parametrize(("count", "planned"), [(1, 32), (50_000, 200_000), (10**6, 10**6)])
+def test_planning_ahead_is_bounded_whatever_the_backlog(count, planned):
+    key = ("t", 0)
+    assert upcoming.with_batches_ahead({key: count}, {key: 10**12}) == {key: planned}
+
+
+def test_a_late_delivery_goes_before_the_batches_planned_ahead(spark, settings, monkeypatch):
+    monkeypatch.setattr(upcoming, "BATCHES_AHEAD", 2)
+    settings = replace(settings, drain=False, trigger_seconds=0.5, rate_per_partition=4)
+    deliver(settings, startups(range(10, 18)))
+    batches = []
+
+    def process(batch: Intake) -> None:
+        if batch.number == 1:
+            deliver(settings, startups([3]))
+        offsets = sorted(row.msg_offset for row in batch.rows.collect())
+        batch.commit({})
+        batches.append(offsets)
+
+    query = start_consumer(spark, settings, Store(spark, settings.store), process, 5)
+    deadline = time.monotonic() + 120
+    while len(batches) < 5 and time.monotonic() < deadline:
+        query.awaitTermination(0.2)
+    query.stop()
+    assert batches == [[10, 11], [3, 12], [13, 14], [15, 16], [17]]
+
+
+def test_a_batch_leaves_nothing_staged_behind(spark, settings):
+    deliver(settings, startups(range(3)))
+    files = []
+
+    def process(batch: Intake) -> None:
+        files.extend(staged(batch.rows, "test").inputFiles())
+        batch.commit({})
+
+    start_consumer(spark, settings, Store(spark, settings.store), process, 1).awaitTermination()
+    assert files and not any(Folder(spark, file).exists() for file in files)
+
+
 def test_files_in_the_wrong_order_are_read_in_the_right_one(spark, settings):
     deliver(settings, startups(range(20, 40)))
     deliver(settings, startups(range(20)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -16,6 +17,7 @@ from apptrail.functions.times import DAY_MS
 from apptrail.session import defaulting
 from apptrail.sinks.store import Store, Table
 from apptrail.sinks.tables import publish_table
+from apptrail.streaming.job import Batch
 from tests.comparing import bag
 
 VALUES = Table("values", "name string, value bigint", key=("name",), deleted_if="value IS NULL")
@@ -118,6 +120,34 @@ def test_matching_reads_return_current_rows_of_wanted_keys(spark, tmp_path):
     assert bag(store.read_matching(VALUES, rows(spark, a=0, b=0, z=0), ["name"])) == bag([("a", 2)])
 
 
+@pytest.mark.parametrize("is_small", [True, False])
+def test_additions_meet_the_latest_totals_at_any_table_size(spark, tmp_path, monkeypatch, is_small):
+    if not is_small:
+        monkeypatch.setattr("apptrail.sinks.store.SMALL_TABLE_BYTES", 0)
+    store = Store(spark, str(tmp_path))
+    for token, values in (("first", {"a": 1, "b": 1, "c": 1}), ("second", {"a": -7, "b": None})):
+        store.commit(token, {VALUES: [{"name": n, "value": v} for n, v in values.items()]})
+    assert store.is_small(VALUES) == is_small
+    additions = rows(spark, a=5, b=6, z=0)
+    with ExitStack() as cleanup:
+        totals = Batch(additions, "third", "test", store, cleanup).added_to(VALUES, additions)
+        assert bag(totals) == bag([("a", -2), ("b", 6), ("z", 0)])
+
+
+def test_temporary_staging_removes_all_but_its_outcome_also_after_a_failure(spark):
+    def stage(**options) -> Folder:
+        written = workspace.staged(spark.range(0, 1, 1, 1), "test", **options)
+        return Folder(spark, written.inputFiles()[0])
+
+    earlier = stage()
+    with pytest.raises(OSError, match="stopped"), workspace.temporary_staging(spark):
+        with workspace.temporary_staging(spark):
+            step, outcome = stage(), stage(is_outcome=True)
+        assert outcome.exists() and not step.exists()
+        raise OSError("stopped by the test")
+    assert earlier.exists() and not outcome.exists()
+
+
 def test_publishing_never_replaces_a_table(spark, tmp_path):
     path = str(tmp_path / "table")
     table = publish_table(rows(spark, a=1), path)
