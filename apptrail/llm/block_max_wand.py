@@ -33,7 +33,7 @@ def build_index(
     terms: Sequence[Sequence[int]], weights: Sequence[Sequence[float]]
 ) -> InvertedIndex:
     """Invert the distinct terms and their weights of items, which are numbered as they come."""
-    items = np.repeat(np.arange(len(terms)), [len(listed) for listed in terms])
+    items = np.repeat(np.arange(len(terms), dtype=np.int32), [len(listed) for listed in terms])
     flat_terms = np.concatenate(terms).astype(np.int64)
     order = np.lexsort((items, flat_terms))
     flat_terms, items, flat_weights = (
@@ -44,10 +44,10 @@ def build_index(
     return InvertedIndex(
         terms=flat_terms[starts],
         term_max=np.maximum.reduceat(flat_weights, starts),
-        starts=np.append(starts, len(items)),
+        starts=np.append(starts, len(items)).astype(np.int32),
         items=items,
         weights=flat_weights,
-        block_starts=np.append(cuts.searchsorted(starts), len(cuts)),
+        block_starts=np.append(cuts.searchsorted(starts), len(cuts)).astype(np.int32),
         blocks=items[cuts] // BLOCK_ITEMS,
         block_max=np.maximum.reduceat(flat_weights, cuts),
     )

@@ -7,26 +7,27 @@ other item. Each passage is a query that retrieves all items above a threshold,
 A retrieved item counts as leaked if the passage holds enough of its question and its answer.
 
 Words are runs of letters and digits, whatever their case, so layout and punctuation hide nothing.
-The index is broadcast in shards of bounded size, and the corpus is read once for each, unshuffled.
+The corpus is read once and not shuffled, however many items there are (``item_index``).
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from apptrail.llm.batches import flat_map
-from apptrail.llm.block_max_wand import InvertedIndex, build_index, promising, search
+from apptrail.llm.batches import flat_map, map_partitions
+from apptrail.llm.block_max_wand import InvertedIndex, promising, search
 from apptrail.llm.corpus import ceil_div, documents, splittable, stored
 from apptrail.llm.hashing import distinct, span_hashes, word_hashes
+from apptrail.llm.item_index import Meetings, distributed_index
+from apptrail.sources.tables import empty_table
 
 TERM_WORDS = 2
 OVERLAP_WORDS = 3
@@ -37,7 +38,10 @@ SCREENED_PASSAGES = 64
 
 _NOT_IN_A_WORD = re.compile(r"[^\w\x00-\x7f]")
 _ASCII_SEPARATORS = bytes(b if b > 127 or bytes([b]).isalnum() else 32 for b in range(256))
-_ITEMS = "item_id long, question array<long>, answer array<long>, length long, tf map<long, long>"
+_ITEMS = (
+    "item_id long, question array<long>, answer array<long>, length long, stride long, width long,"
+    " tf map<long, long>"
+)
 _LEAKS = (
     "doc_id long, item_id long, start long, end long, score double,"
     " question_overlap double, answer_overlap double"
@@ -109,46 +113,28 @@ def words_of(text: str) -> list[bytes]:
 def _leaks(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
     if rules.min_score <= 0:
         raise ValueError("min_score must be positive")
-    spark = docs.sparkSession
     parts = (F.make_valid_utf8(F.coalesce(part, F.lit(""))) for part in ("question", "answer"))
     items = items.select(F.coalesce(F.col("item_id").cast("long"), F.lit(-1)), *parts).distinct()
-    items = flat_map(items, _analysed, _ITEMS)
+    items = flat_map(items, partial(_analysed, rules=rules), _ITEMS)
     items = stored(items.withColumn("key", F.xxhash64("item_id", "question", "answer")), "items")
     items = items.dropDuplicates(["key"])
     n_items, n_words = items.agg(F.count("*"), F.sum("length")).first()
-    found = [spark.createDataFrame([], _LEAKS)]
-    if n_items:
-        weighted = stored(_with_weights(items, n_items, n_words / n_items), "item-index")
-        n_shards = ceil_div(n_words, SHARD_WORDS)
-        for shard in range(n_shards):
-            rows = weighted.where(F.pmod("key", F.lit(n_shards)) == shard).drop("key").collect()
-            if rows:
-                shared = spark.sparkContext.broadcast(_indexes(rows, rules))
-                found.append(flat_map(docs, partial(_scan, shard=shared, rules=rules), _LEAKS))
-    return reduce(DataFrame.union, found)
-
-
-def _analysed(item_id: int, question: str, answer: str) -> Iterator[tuple]:
+    if not n_items:
+        return empty_table(docs.sparkSession, _LEAKS)
+    weighted = _with_weights(items, n_items, n_words / n_items)
+    meetings = distributed_index(weighted, ceil_div(n_words, SHARD_WORDS))
+    return map_partitions(docs, partial(_scan, meetings=meetings, rules=rules), _LEAKS)
+
+
+def _analysed(item_id: int, question: str, answer: str, rules: LeakRules) -> Iterator[tuple]:
     """An item without words has nothing to leak, and one with a single word is indexed by it."""
     asked, answered = (word_hashes(words_of(part)).view(np.int64) for part in (question, answer))
     words = np.concatenate([asked, answered])
-    if len(words):
-        terms = Counter(span_hashes(words, min(TERM_WORDS, len(words))).view(np.int64).tolist())
-        yield item_id, asked, answered, len(words), list(terms.items())
-
-
-def _indexes(items: list[Row], rules: LeakRules) -> list[tuple]:
-    """For each class of length: its passages' stride, its terms' words, its index and its items."""
-    classes = defaultdict(list)
-    for item in sorted(items):
-        length = len(item.question) + len(item.answer)
+    if length := len(words):
         stride = max(rules.passage_words // 2, 1 << (length - 1).bit_length())
-        classes[stride, min(TERM_WORDS, length)].append(item)
-    indexes = []
-    for shape, members in classes.items():
-        *described, terms, weights = zip(*members)
-        indexes.append((*shape, tuple(build_index(terms, weights)), list(zip(*described))))
-    return indexes
+        width = min(TERM_WORDS, length)
+        terms = Counter(span_hashes(words, width).view(np.int64).tolist())
+        yield item_id, asked, answered, length, stride, width, list(terms.items())
 
 
 def _with_weights(items: DataFrame, n_items: int, mean_length: float) -> DataFrame:
@@ -162,19 +148,18 @@ def _with_weights(items: DataFrame, n_items: int, mean_length: float) -> DataFra
     weight = F.col("bm25") / F.sum("bm25").over(Window.partitionBy("key"))
     lists = scored.select("key", F.struct("term", weight.alias("weight")).alias("posting"))
     lists = lists.groupBy("key").agg(F.collect_list("posting").alias("postings"))
-    return items.join(lists, "key").select(
-        "key", "item_id", "question", "answer", "postings.term", "postings.weight"
-    )
-
-
-def _scan(doc_id: int, text: bytes, shard: Broadcast, rules: LeakRules) -> Iterator[tuple]:
-    """Query the indexes with each passage of one document, and verify what comes back."""
-    words = word_hashes(words_of(text.decode(errors="replace")))
-    for stride, width, arrays, items in shard.value:
-        index = InvertedIndex(*arrays)
-        for start, number, score in _retrieved(index, words, stride, width, rules.min_score):
-            item_id, question, answer = items[number]
-            passage, whole = words[start : start + 2 * stride], question + answer
+    listed = {"terms": F.col("postings.term"), "weights": F.col("postings.weight")}
+    return items.join(lists, "key").withColumns(listed).drop("tf", "postings")
+
+
+def _scan(rows: Iterator[tuple], meetings: Meetings, rules: LeakRules) -> Iterator[tuple]:
+    """Query every shard with each passage of a task's documents, and verify what comes back."""
+    docs = ((doc_id, word_hashes(words_of(text.decode(errors="replace")))) for doc_id, text in rows)
+    for (doc_id, words), shard in meetings(docs):
+        found = _retrieved(shard.inverted, words, shard.stride, shard.width, rules.min_score)
+        for start, number, score in found:
+            item_id, question, answer = shard.item(number)
+            passage, whole = words[start : start + 2 * shard.stride], question + answer
             asked, answered = _overlap(question, passage), _overlap(answer, passage)
             if len(whole) < rules.exact_below_words:
                 is_leak = _overlap(whole, passage, len(whole)) == 1

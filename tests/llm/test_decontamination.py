@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from itertools import pairwise
+from math import log1p
 
 import numpy as np
 import pytest
 
-from apptrail.llm import decontamination
+from apptrail.llm import decontamination, item_index
 from apptrail.llm.block_max_wand import build_index, promising, search
-from apptrail.llm.decontamination import contamination, leaks, words_of
+from apptrail.llm.decontamination import BM25_B, BM25_K1, LeakRules, contamination, leaks, words_of
 from apptrail.llm.reports import benchmark_contamination
 from tests.llm.made_up_texts import edited, frame, prose, stored_rows
 
@@ -58,6 +61,48 @@ def test_planted_items_are_found_wherever_they_stand(spark, monkeypatch, shard_w
     ]
 
 
+def _bm25_shares(texts: list[str]) -> list[dict]:
+    """For each item, the share that each of its word pairs has in its BM25 score against itself."""
+    bags = [Counter(pairwise(words_of(text))) for text in texts]
+    holding = Counter(pair for bag in bags for pair in bag)
+    mean_length = sum(bag.total() + 1 for bag in bags) / len(bags)
+    shares = []
+    for bag in bags:
+        damping = BM25_K1 * (1 - BM25_B + BM25_B * (bag.total() + 1) / mean_length)
+        idf = {p: log1p((len(bags) - holding[p] + 0.5) / (holding[p] + 0.5)) for p in bag}
+        scores = {p: idf[p] * tf * (BM25_K1 + 1) / (tf + damping) for p, tf in bag.items()}
+        shares.append({p: score / sum(scores.values()) for p, score in scores.items()})
+    return shares
+
+
+@pytest.mark.parametrize("is_broadcast", [True, False])
+def test_all_shards_take_one_pass_and_score_as_plain_bm25(spark, monkeypatch, capsys, is_broadcast):
+    monkeypatch.setattr(decontamination, "SHARD_WORDS", 150)
+    if not is_broadcast:
+        monkeypatch.setattr(item_index, "BROADCAST_BYTES", 0)
+        monkeypatch.setattr(item_index, "HELD_BYTES", 1500)
+        monkeypatch.delattr(type(spark.sparkContext), "broadcast")
+    rng = random.Random(5)
+    items, texts = (
+        [" ".join(rng.choices("abcdefghijkl", k=rng.randrange(10, most))) for _ in range(30)]
+        for most in (40, 128)
+    )
+    scores = {
+        (doc_id, item_id): sum(shares.get(pair, 0) for pair in set(pairwise(words_of(text))))
+        for item_id, shares in enumerate(_bm25_shares(items))
+        for doc_id, text in enumerate(texts)
+    }
+    rules = LeakRules(question_overlap=0)
+    expected = {pair: score for pair, score in scores.items() if score >= rules.min_score}
+    questions = frame(spark, [(n, text, None) for n, text in enumerate(items)], ITEMS)
+    found = leaks(frame(spark, list(enumerate(texts))), questions, rules)
+    found.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    rows = found.collect()
+    assert 0 < len(rows) == len(expected) < len(scores)
+    assert {(row.doc_id, row.item_id): row.score for row in rows} == pytest.approx(expected)
+
+
 def test_short_items_are_found_if_they_occur_whole(spark):
     items = [(1, "What is the capital of Australia?", "Canberra"), (2, None, "xyzzy")]
     filler = prose(random.Random(3), 125)
