@@ -20,10 +20,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared folder, where they outlive any executor, and read them back."""
+def stored(rows: DataFrame, purpose: str, is_outcome: bool = False) -> DataFrame:
+    """Write ``rows`` to the shared folder, where they outlive any executor, and read them back.
+
+    They stay there for as long as ``workspace.staged`` says.
+    """
     with defaulting(rows.sparkSession, _WHILE_STORING):
-        return staged(rows, purpose)
+        return staged(rows, purpose, is_outcome)
 
 
 def splittable(totals: DataFrame) -> DataFrame:
