@@ -3,10 +3,14 @@
 Every stage takes the documents that the one before it kept. All but the last return them with the
 columns that they came with. Rows without a ``doc_id`` go, and of rows that share one the greatest
 text stays. Texts may be of any length, and an empty table stays empty.
+
+Once a stage has stored its decisions, it removes the intermediate results of its operator.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,16 +21,18 @@ from apptrail.llm.jaccard_join import near_duplicate_groups
 from apptrail.llm.quality import quality_scores
 from apptrail.llm.reports import benchmark_items, labelled_faults
 from apptrail.llm.seed_extend import remove_repeated_passages
+from apptrail.workspace import temporary_staging
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects: junk, toxic texts, and texts without words or null."""
-    return _without(docs, quality_scores(docs, labelled_faults(spark, sf_dir)).where("NOT keep"))
+    faults = labelled_faults(spark, sf_dir)
+    return _without(docs, lambda: quality_scores(docs, faults).where("NOT keep"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of near duplicates. Null and blank texts are in no group."""
-    return _without(docs, near_duplicate_groups(docs).where("doc_id != component_id"))
+    return _without(docs, lambda: near_duplicate_groups(docs).where("doc_id != component_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +41,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     ``n_chars`` follows the cut text. Documents without such passages, null texts too, are
     unchanged.
     """
-    cut = remove_repeated_passages(docs).where("size(spans) > 0")
-    cut = stored(cut.select("doc_id", F.col("text").alias("cut")), "cut-texts")
+    with temporary_staging(spark):
+        cut = remove_repeated_passages(docs).where("size(spans) > 0")
+        cut = stored(cut.selectExpr("doc_id", "text AS cut"), "cut-texts", is_outcome=True)
     rows = one_row_per_id(docs).select(
         "doc_id", F.struct("*").alias("row")
     ).join(cut, "doc_id", "left")
@@ -51,7 +58,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that leak a test item. Null and empty texts leak nothing."""
-    return _without(docs, leaks(docs, benchmark_items(spark, sf_dir)))
+    return _without(docs, lambda: leaks(docs, benchmark_items(spark, sf_dir)))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,9 +85,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+def _without(docs: DataFrame, unwanted: Callable[[], DataFrame]) -> DataFrame:
     """The ids are stored first, so Spark knows their size and moves the texts only if it must."""
-    ids = stored(unwanted.select("doc_id").distinct(), "dropped-ids")
+    with temporary_staging(docs.sparkSession):
+        ids = stored(unwanted().select("doc_id").distinct(), "dropped-ids", is_outcome=True)
     return one_row_per_id(docs).join(ids, "doc_id", "left_anti").select(
         *(f"`{c}`" for c in docs.columns)
     )
