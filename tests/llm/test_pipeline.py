@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from apptrail.llm.corpus import read_corpus_table, stored
+from apptrail.workspace import shared_folder
 from tests.llm import brute_force
 from tests.llm.made_up_texts import CLASHING, by_id, frame, prose, stored_rows
 
@@ -21,8 +23,12 @@ def _texts(docs) -> dict[int, str]:
 def test_each_stage_takes_effect_on_the_sample(spark, sample_root):
     data_dir = sample_root / "sf0.01"
     steps = [read_corpus_table(spark, str(data_dir), "documents")]
+    shared = Path(shared_folder(spark))
+    earlier = set(shared.iterdir())
     for name, stage in corpus_pipeline.STAGES:
         steps.append(stored(stage(spark, steps[-1], str(data_dir)), name))
+    left = {folder.name.rpartition("-")[0] for folder in set(shared.iterdir()) - earlier}
+    assert left == {"dropped-ids", "cut-texts", *dict(corpus_pipeline.STAGES)}
     assert all(step.dtypes == steps[0].dtypes for step in steps[:-1])
     _, good, distinct, cut, clean = map(_texts, steps[:-1])
 
