@@ -30,3 +30,13 @@ def accumulate(totals: DataFrame, additions: DataFrame, key: Sequence[str]) -> D
     """Add to the totals, key by key and column by column. A new key starts from 0."""
     sums = (F.expr(f"sum({name}) AS {name}") for name in totals.columns if name not in key)
     return totals.unionByName(additions).groupBy(*key).agg(*sums)
+
+
+def running_totals(
+    totals: DataFrame, additions: DataFrame, key: Sequence[str], step: str
+) -> DataFrame:
+    """The totals as each row of ``additions`` leaves them. A key has at most a row per ``step``."""
+    so_far = f"OVER (PARTITION BY {', '.join(key)} ORDER BY {step} ROWS UNBOUNDED PRECEDING)"
+    sums = (f"sum({name}) {so_far} AS {name}" for name in totals.columns if name not in key)
+    rows = totals.unionByName(additions, allowMissingColumns=True)
+    return rows.selectExpr(step, *key, *sums).where(f"{step} IS NOT NULL")

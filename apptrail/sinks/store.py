@@ -10,6 +10,14 @@ A commit is written aside and renamed into place, so its tables change together
 Its token names the piece of work, such as a micro-batch; work whose token is already there is
 skipped, which makes replays harmless. Opening a store lists four folders and reads one manifest,
 however old it is. A store has one writer at a time and any number of readers.
+
+The rows of several commits in a row, called steps, can be written by one job. They share the folder
+of the last step, where the name of a marker says how far they are in force::
+
+    000/000/000/900/totals.steps/                  the rows that each of the steps changed
+    000/000/000/900/reached-731                    renamed once for every step, to commit it
+
+Steps that a failure leaves beyond the marker never happened: their rows are skipped for good.
 """
 
 from __future__ import annotations
@@ -40,7 +48,13 @@ COMMITS_PER_PARTITION = 256
 SMALL_TABLE_BYTES = 2 << 20
 SMALL_TABLE_PARTS = 32
 
+# The column that says to which step of a commit a row belongs, from 0.
+STEP = "commit_step"
+
 _MANIFEST = "manifest.json"
+_MARKER = "reached-"
+_MARKER_LOOKS = 1000
+_IN_STEPS = ".steps"
 _FOLDER_LEVELS = 4
 
 # What a commit writes to a table: rows that Spark computes, or a few that are at hand.
@@ -97,6 +111,8 @@ class Store:
         latest = _last_entry(self.root, _FOLDER_LEVELS)
         new = {"number": 0, "tokens": {}, "tables": {}}
         self._manifest = json.loads((latest / _MANIFEST).read_text()) if latest else new
+        if self._manifest.get("steps", 1) > 1:
+            self._skip_steps_after(_reached(latest))
         self._first_own = _commit_path(self._manifest["number"] + 1)
         self._replaced: deque[tuple[float, str]] = deque()
         self._part_bytes = lru_cache(lambda part: (self.root / part).n_bytes())
@@ -152,27 +168,36 @@ class Store:
         """All stored rows with their ``commit_no``, including replaced ones not yet rolled up."""
         return self._scan(table, self._paths(table))
 
-    def commit(self, token: str, changes: Mapping[Table, Rows], series: str | None = None) -> None:
-        """Upsert or append the rows of several tables at once, unless ``token`` is there."""
+    def commit(
+        self, token: str, changes: Mapping[Table, Rows], series: str | None = None, steps: int = 1
+    ) -> None:
+        """Upsert or append the rows of several tables at once, unless ``token`` is there.
+
+        With several ``steps`` every row names its ``STEP``, and these are committed one after the
+        other. The token is that of the first.
+        """
         if not self.has(token):
-            with self.committing(token, series) as draft:
+            with self.committing(token, series, steps) as draft:
                 self.write_all(draft, changes)
 
     @contextmanager
-    def committing(self, token: str, series: str | None = None) -> Iterator[Folder]:
+    def committing(self, token: str, series: str | None = None, steps: int = 1) -> Iterator[Folder]:
         """Yield the draft of the next commit, for work that writes more than tables.
 
         Of a ``series`` of work in which only the last step can be repeated, only that token is
         kept.
         """
-        self._next = deepcopy(self._manifest)
-        self._next["number"] += 1
+        first = self._manifest["number"] + 1
+        self._next = deepcopy(self._manifest) | {"number": first + steps - 1, "steps": steps}
         self._next["tokens"][series or token] = token
         with (self.root / _commit_path(self._next["number"])).publishing() as draft:
             yield draft
+            if steps > 1:
+                (draft / f"{_MARKER}{first}").write_text("")
             (draft / _MANIFEST).write_text(json.dumps(self._next))
         replaced = _paths_in_use(self._manifest) - _paths_in_use(self._next)
         self._manifest = self._next
+        self._commit_steps_after(first)
         self._replaced.extend((time.monotonic(), p) for p in replaced if p >= self._first_own)
         while self._replaced and time.monotonic() - self._replaced[0][0] >= self._retention_secs:
             (self.root / self._replaced.popleft()[1]).remove()
@@ -190,21 +215,39 @@ class Store:
 
         ``roll`` partitions them at once, which suits a large import.
         """
-        number, part = self._next["number"], draft / table.name
+        first, in_steps = self._manifest["number"] + 1, self._next["steps"] > 1
+        name = table.name + _IN_STEPS if in_steps else table.name
         recent, _ = self._next["tables"].setdefault(table.name, [[], {}])
         if table.always_whole:
             recent.clear()
-        columns = f"{number}L AS commit_no", *table.columns
-        if roll or len(recent) >= self._max_parts:
+        columns = f"{first}L + {STEP if in_steps else 0} AS commit_no", *table.columns
+        is_due = roll or len(recent) >= self._max_parts
+        if is_due and in_steps:
+            # Rolling keeps only a key's latest row, so steps that may yet fail stay out of it.
+            self._roll(draft, table, self._scan(table, []))
+        elif is_due:
             rows = local_table(self.spark, rows, table.schema) if isinstance(rows, list) else rows
             self._roll(draft, table, rows.selectExpr(*columns))
             return
         if isinstance(rows, list):
-            numbered = (row | {"commit_no": number} for row in rows)
-            write_rows(numbered, f"commit_no bigint, {table.schema}", part)
+            numbered = (row | {"commit_no": first + (row[STEP] if in_steps else 0)} for row in rows)
+            write_rows(numbered, f"commit_no bigint, {table.schema}", draft / name)
         else:
-            rows.selectExpr(*columns).write.parquet(part.path)
-        recent.append(f"{_commit_path(number)}/{table.name}")
+            rows.selectExpr(*columns).write.parquet((draft / name).path)
+        recent.append(f"{_commit_path(self._next['number'])}/{name}")
+
+    def _commit_steps_after(self, reached: int) -> None:
+        commit = self.latest_commit()
+        try:
+            while reached < self._manifest["number"]:
+                (commit / f"{_MARKER}{reached}").move_to(commit / f"{_MARKER}{reached + 1}")
+                reached += 1
+        finally:
+            self._skip_steps_after(reached)
+
+    def _skip_steps_after(self, reached: int) -> None:
+        if reached < self._manifest["number"]:
+            self._manifest.setdefault("skipped", []).append([reached + 1, self._manifest["number"]])
 
     def _roll(self, draft: Folder, table: Table, rows: DataFrame) -> None:
         number, (recent, rolled) = self._next["number"], self._next["tables"][table.name]
@@ -234,11 +277,14 @@ class Store:
         schema = f"commit_no bigint, {table.schema}"
         if not parts:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.root.path}/{p}" for p in parts))
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.root.path}/{p}" for p in parts))
+        for first, last in self._manifest.get("skipped", []):
+            rows = rows.where(f"commit_no NOT BETWEEN {first} AND {last}")
+        return rows
 
     def _current(self, table: Table, history: DataFrame) -> DataFrame:
         recent, rolled = self._parts(table)
-        if table.key and (rolled or len(recent) > 1):
+        if table.key and (rolled or len(recent) > 1 or any(p.endswith(_IN_STEPS) for p in recent)):
             history = _latest(table, history)
         return history.where(f"NOT ({table.deleted_if})").selectExpr(*table.columns)
 
@@ -248,6 +294,14 @@ def _latest(table: Table, history: DataFrame) -> DataFrame:
     return history.groupBy(*table.key).agg(*(F.max_by(c, "commit_no").alias(c) for c in values))
 
 
+def _reached(commit: Folder) -> int:
+    """The number of the last step in force. A listing can miss a marker while it is renamed."""
+    for _ in range(_MARKER_LOOKS):
+        if markers := [name for name in commit.names() if name.startswith(_MARKER)]:
+            return max(int(name.removeprefix(_MARKER)) for name in markers)
+    raise FileNotFoundError(f"{commit.path}/{_MARKER}*")
+
+
 def _commit_path(number: int) -> str:
     return f"{number:015_d}".replace("_", "/")
 

@@ -2,22 +2,28 @@
 
 The stream itself carries only the *positions* of newly delivered messages. Less the intervals that
 were consumed before, they form the backlog. Each batch then plans an offset range for every
-partition, within the job's limits, and pushes those ranges into a scan of the topic. No payload is
-read, copied or decoded before its turn, and Spark's trigger alone sets the pace.
+partition, within the job's limits, and pushes those ranges into a scan of the topic. On a timer no
+payload is read, copied or decoded before its turn, and Spark's trigger alone sets the pace.
+
+A limited batch is far too small to be worth Spark jobs of its own. So a job that drains a backlog
+may read ahead: one scan serves a bounded run of batches, with each message labelled by its batch.
+Every batch keeps its limits, its results and its commits, and is committed in turn as a step of the
+store (``sinks/store.py``).
 
 A batch's results, its consumed intervals and its commits enter the store together. So neither the
 order of delivery nor a replay nor a lost checkpoint can drop a message or repeat one. A published
 position never passes a delivered message that is unread; it steps back for one that comes late.
 
 Spark's driver holds a row for each partition, as it does for any Kafka stream, and the intervals of
-the next few limited batches (``upcoming.py``).
+the next few limited batches (``upcoming.py``); when reading ahead, also their commits.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Mapping
 from contextlib import ExitStack
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from itertools import chain
 
@@ -27,13 +33,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from apptrail.operators import intervals
 from apptrail.operators.intervals import BLOCK, INTERVALS_SCHEMA, block_of, extents, in_ranges
+from apptrail.operators.totals import running_totals
 from apptrail.schemas import PARTITION, TABLE_SCHEMAS
 from apptrail.sinks.job_tables import OFFSETS
-from apptrail.sinks.store import Rows, Store, Table
+from apptrail.sinks.store import STEP, Rows, Store, Table
 from apptrail.sources.tables import local_table
 from apptrail.sources.topic import KafkaTopic, intake_limit
 from apptrail.streaming.job import Batch, JobSettings, start_job, ticks
-from apptrail.streaming.upcoming import Partition, Upcoming, with_batches_ahead
+from apptrail.streaming.upcoming import (
+    MESSAGES_AHEAD,
+    Partition,
+    Upcoming,
+    spanned,
+    with_batches_ahead,
+)
+
+# The most commits, one for each batch and partition, that are prepared by reading ahead.
+COMMITS_AHEAD = 100_000
 
 COMMIT_FIGURES = ("batch_no", "n_messages", "n_used", "n_startups", "n_unread")
 # The rows of ``offset_commits``. Those that a job adds also say what their batch did.
@@ -52,6 +68,7 @@ _BACKLOG = Table(
     "backlog", f"{INTERVALS_SCHEMA}, files array<string>, n_left bigint", always_whole=True
 )
 _COUNTS = "topic string, partition_id bigint, n_before bigint, n_after bigint"
+_STRETCHES = f"{INTERVALS_SCHEMA}, {STEP} int"
 _COMMITS_TOKEN = "stored-commits"
 
 
@@ -77,14 +94,31 @@ class Standing:
 
 @dataclass(frozen=True)
 class Intake(Batch):
-    """The messages admitted to a consumer's batch ``number``, which counts from 1."""
+    """The messages admitted to a consumer's batch ``number``, which counts from 1.
+
+    For a job that reads ahead they are those of ``steps`` batches from that one on. The column
+    ``STEP`` tells these apart, and the job keeps it in all its changes and figures.
+    """
 
     number: int
+    steps: int
     progress: Callable[[DataFrame | None], dict[Table, Rows]]
 
+    def added_by_step(self, table: Table, additions: DataFrame) -> DataFrame:
+        """For each batch, the new totals of the keys that its ``additions`` touch."""
+        if self.steps == 1:
+            return self.added_to(table, additions.drop(STEP)).withColumn(STEP, F.lit(0))
+        if self.store.is_small(table):
+            return running_totals(self.store.read(table), additions, table.key, STEP)
+        additions = self.keep(additions)
+        keys = self.keep(additions.select(*table.key).distinct())
+        stored = self.store.read_matching(table, keys, table.key)
+        return running_totals(stored, additions, table.key, STEP)
+
     def commit(self, changes: Mapping[Table, Rows], figures: DataFrame | None = None) -> None:
         """Store the changes with the progress. ``figures`` are the job's counts by partition."""
-        super().commit({**changes, **self.progress(figures)})
+        changes = {**changes, **self.progress(figures)}
+        self.store.commit(self.token, changes, self.series, self.steps)
 
 
 def take_over_commits(store: Store, commits: DataFrame) -> None:
@@ -101,13 +135,15 @@ def start_consumer(
     process: Callable[[Intake], None],
     default_seconds: float,
     positions: DataFrame | None = None,
+    reads_ahead: bool = False,
 ) -> StreamingQuery:
     """Run ``process`` on each batch of unread messages; it must commit the batch.
 
     A partition that the store does not know starts at the group's ``positions``, else at 0. Stored
     files are all looked at as soon as they are there, since any of them may hold an early offset.
+    A job that ``reads_ahead`` can be given several batches in one :class:`Intake`.
     """
-    consumer = _Consumer(settings, store, process, default_seconds, positions)
+    consumer = _Consumer(settings, store, process, default_seconds, positions, reads_ahead)
     topic, limit = settings.topic, settings.max_messages_per_batch
     if isinstance(topic, KafkaTopic):
         messages = topic.stream(spark, consumer.standings(), limit)
@@ -136,6 +172,22 @@ def quotas(
     return shares
 
 
+def _with_steps(messages: DataFrame, taken: list[dict]) -> DataFrame:
+    """Add the ``STEP`` of the batch that has ``taken`` each message."""
+    stretches: dict[tuple, dict] = {}
+    for own in taken:
+        key = own["topic"], own["partition_id"], own["from_offset"] // BLOCK, own[STEP]
+        stretches.setdefault(key, dict(own))["until_offset"] = own["until_offset"]
+    bounds = local_table(messages.sparkSession, stretches.values(), _STRETCHES)
+    bounds = F.broadcast(bounds.select("*", block_of("from_offset")))
+    return (
+        messages.select("*", block_of("msg_offset"))
+        .join(bounds, [*PARTITION, "block"])
+        .where("msg_offset >= from_offset AND msg_offset < until_offset")
+        .select(*messages.columns, STEP)
+    )
+
+
 class _Consumer:
     def __init__(
         self,
@@ -144,8 +196,10 @@ class _Consumer:
         process: Callable[[Intake], None],
         default_seconds: float,
         positions: DataFrame | None,
+        reads_ahead: bool,
     ) -> None:
         self._settings, self._store, self._process = settings, store, process
+        self._reads_ahead = reads_ahead
         rate, seconds = settings.rate_per_partition, settings.trigger_seconds or default_seconds
         self._per_partition = intake_limit(rate, seconds, 1) if rate else None
         self._is_live = isinstance(settings.topic, KafkaTopic)
@@ -174,17 +228,19 @@ class _Consumer:
         is_news = unread is not None or not self._store.has_series(trigger.series)
         if is_news and not self._waiting():
             trigger.commit({STANDINGS: self._standing_rows()})
-        batch = trigger
+        # The first batch goes alone: it stores the backlog, and shows results early.
+        batch, ahead = trigger, 0
         while self._waiting():
             with ExitStack() as cleanup:
-                self._run(replace(batch, cleanup=cleanup), unread, notes, at_hand)
+                self._run(replace(batch, cleanup=cleanup), unread, notes, at_hand, ahead)
             if not self._settings.drain:
                 return
             unread, notes = None, {}
+            ahead = self._settings.read_ahead if self._reads_ahead else 0
             batch = replace(trigger, token=f"step-{self._batch_no + 1}", series="steps")
 
-    def _standing_rows(self) -> list[dict]:
-        return [asdict(own) for own in self._standings.values()]
+    def _standing_rows(self, step: int = 0) -> list[dict]:
+        return [vars(own) | {STEP: step} for _, own in sorted(self._standings.items())]
 
     def _waiting(self) -> dict[Partition, int]:
         return {key: own.n_unread for key, own in self._standings.items() if own.n_unread}
@@ -238,11 +294,24 @@ class _Consumer:
         return intervals.portion(backlog.where(near), counts)
 
     def _run(
-        self, batch: Batch, unread: DataFrame | None, notes: dict, at_hand: DataFrame | None
+        self,
+        batch: Batch,
+        unread: DataFrame | None,
+        notes: dict,
+        at_hand: DataFrame | None,
+        ahead: int,
     ) -> None:
-        """Run a batch out of ``unread``, or out of the stored backlog if nothing was delivered."""
-        spark = self._store.spark
-        ranges, taken = self._plan_limited(unread) if self.is_limited else self._plan_all(unread)
+        """Run a batch out of ``unread``, or out of the stored backlog if nothing was delivered.
+
+        The batches after it share its scan, as long as all fit into ``ahead`` messages.
+        """
+        spark, number = self._store.spark, self._batch_no + 1
+        if self.is_limited:
+            batches, taken = self._plan_limited(unread, ahead)
+            ranges = spanned(batches)
+        else:
+            ranges, taken = self._plan_all(unread)
+            batches = [ranges]
         if at_hand is None:
             at_hand = self._settings.topic.fetch(spark, ranges)
         # Coalescing to more parts than there are moves nothing. It ends the code that Spark has to
@@ -251,14 +320,21 @@ class _Consumer:
         if any(span.from_offset < self._standings[span[:2]].reached_offset for span in ranges):
             wanted = local_table(spark, taken, INTERVALS_SCHEMA) if self.is_limited else taken
             messages = intervals.within(messages, wanted)
-        self._advance(ranges)
+        if len(batches) > 1:
+            messages = _with_steps(messages, taken)
+        elif self._reads_ahead:
+            messages = messages.withColumn(STEP, F.lit(0))
+        standings = []
+        for step, own in enumerate(batches):
+            self._advance(own)
+            standings += self._standing_rows(step)
 
         def progress(figures: DataFrame | None) -> dict[Table, Rows]:
-            commits = self._commits(ranges, figures)
-            return {**notes, CONSUMED: taken, COMMITS: commits, STANDINGS: self._standing_rows()}
+            commits = self._commits(number, batches, standings, figures)
+            return {**notes, CONSUMED: taken, COMMITS: commits, STANDINGS: standings}
 
         fields = vars(batch) | {"rows": messages}
-        self._process(Intake(**fields, number=self._batch_no, progress=progress))
+        self._process(Intake(**fields, number=number, steps=len(batches), progress=progress))
 
     def _plan_all(self, unread: DataFrame | None) -> tuple[list[Row], DataFrame]:
         """The range of all that is unread in each partition, and its intervals."""
@@ -267,15 +343,38 @@ class _Consumer:
         files = F.array_distinct(F.flatten(F.collect_set("files"))).alias("files")
         return extents(unread, files).collect(), unread
 
-    def _plan_limited(self, unread: DataFrame | None) -> tuple[list[Row], list[dict]]:
-        """The range that the limits admit in each partition, and its intervals."""
-        waiting = self._waiting()
-        counts = quotas(waiting, self._per_partition, self._settings.max_messages_per_batch)
-        if not self._upcoming.covers(counts):
+    def _plan_limited(
+        self, unread: DataFrame | None, ahead: int
+    ) -> tuple[list[list[Row]], list[dict]]:
+        """The range that each next batch may take from each partition, and all their intervals."""
+        shares = self._shares(ahead)
+        while not self._upcoming.covers(counts := sum(map(Counter, shares), Counter())):
             backlog = self._store.read(_BACKLOG) if unread is None else unread
-            head = self._next(backlog, with_batches_ahead(counts, waiting))
-            self._upcoming = Upcoming(head.collect())
-        return self._upcoming.take(counts)
+            if len(shares) == 1:
+                head = self._next(backlog, with_batches_ahead(shares[0], self._waiting()))
+                self._upcoming = Upcoming(head.collect())
+                break
+            found = self._next(backlog, counts).take(MESSAGES_AHEAD + 1)
+            if len(found) <= MESSAGES_AHEAD:
+                self._upcoming = Upcoming(found)
+                break
+            # Offsets with many holes make many intervals.
+            del shares[len(shares) // 2 :]
+        plans = [self._upcoming.take(own) for own in shares]
+        taken = [own | {STEP: step} for step, (_, held) in enumerate(plans) for own in held]
+        return [ranges for ranges, _ in plans], taken
+
+    def _shares(self, ahead: int) -> list[dict[Partition, int]]:
+        """The quotas of the next batch, and of further ones while all fit into ``ahead``."""
+        waiting, shares = self._waiting(), []
+        while waiting:
+            counts = quotas(waiting, self._per_partition, self._settings.max_messages_per_batch)
+            ahead -= sum(counts.values())
+            if shares and (ahead < 0 or (len(shares) + 1) * len(self._standings) > COMMITS_AHEAD):
+                break
+            shares.append(counts)
+            waiting = {key: n - counts[key] for key, n in waiting.items() if n > counts[key]}
+        return shares
 
     def _advance(self, ranges: list[Row]) -> None:
         self._batch_no += 1
@@ -285,19 +384,26 @@ class _Consumer:
             own.reached_offset = max(own.reached_offset, span.until_offset)
             own.until_offset = span.until_offset if own.n_unread else own.reached_offset
 
-    def _commits(self, ranges: list[Row], figures: DataFrame | None) -> list[dict]:
-        """A commit for every partition that has had a message, idle ones included."""
-        own_figures = [] if figures is None else figures.collect()
+    def _commits(
+        self,
+        number: int,
+        batches: list[list[Row]],
+        standings: list[dict],
+        figures: DataFrame | None,
+    ) -> list[dict]:
+        """For each batch, a commit for every partition that has had a message, idle ones too."""
+        own_figures = [] if figures is None else [row.asDict() for row in figures.collect()]
         shared = dict.fromkeys(["n_messages", *([] if figures is None else figures.columns)], 0)
-        shared |= {"group_id": self._settings.group, "batch_no": self._batch_no}
-        shared |= {"committed_at": datetime.now(timezone.utc)}
+        shared |= {"group_id": self._settings.group, "committed_at": datetime.now(timezone.utc)}
         commits = {}
-        for key, own in sorted(self._standings.items()):
-            if own.n_unread is not None:
+        for own in standings:
+            if own["n_unread"] is not None:
                 self._commit_id += 1
-                commits[key] = shared | asdict(own) | {"commit_id": self._commit_id}
-        for span in ranges:
-            commits[span[:2]]["n_messages"] = span.n_messages
+                numbers = {"commit_id": self._commit_id, "batch_no": number + own[STEP]}
+                commits[own[STEP], own["topic"], own["partition_id"]] = shared | own | numbers
+        for step, ranges in enumerate(batches):
+            for span in ranges:
+                commits[step, span.topic, span.partition_id]["n_messages"] = span.n_messages
         for row in own_figures:
-            commits[row.topic, row.partition_id] |= row.asDict()
+            commits[row.get(STEP, 0), row["topic"], row["partition_id"]] |= row
         return list(commits.values())

@@ -21,7 +21,7 @@ from apptrail.operators.offsets import DEFAULT_GROUP, group_positions
 from apptrail.operators.totals import accumulate, stored_totals
 from apptrail.schemas import PARTITION, POSITION, POSITION_SCHEMA, STARTUP
 from apptrail.sinks.job_tables import CELLS_TOKEN, COUNTER_TOTALS
-from apptrail.sinks.store import Store, Table
+from apptrail.sinks.store import STEP, Store, Table
 from apptrail.sources.tables import read_table
 from apptrail.streaming.consumer import Intake, start_consumer
 from apptrail.streaming.job import JobSettings, drained
@@ -51,24 +51,26 @@ def start_counter(
 
     def process(batch: Intake) -> None:
         outcomes = batch.keep(_summary(_outcomes(batch.rows, profile, zone)))
-        figures = outcomes.groupBy(*PARTITION).agg(
+        figures = outcomes.groupBy(STEP, *PARTITION).agg(
             F.expr(f"sum(if(reason = '{COUNTED}', n_messages, 0)) AS n_used"),
             F.expr("sum(n_startups) AS n_startups"),
         )
         counts = (
             outcomes.where(f"reason = '{COUNTED}'")
-            .groupBy("day", "city")
+            .groupBy(STEP, "day", "city")
             .agg(F.expr("sum(n_messages) AS click_count"))
             .withColumn("day", day_text("day"))
-            .select(profile.layout.row_key().alias("row_key"), "click_count")
+            .select(STEP, profile.layout.row_key().alias("row_key"), "click_count")
         )
         changes = {
-            COUNTER_TOTALS: batch.added_to(COUNTER_TOTALS, counts),
+            COUNTER_TOTALS: batch.added_by_step(COUNTER_TOTALS, counts),
             QUARANTINE: outcomes.where(is_quarantined("reason")),
         }
         batch.commit(changes, figures)
 
-    return start_consumer(spark, settings, store, process, profile.trigger_seconds, positions)
+    return start_consumer(
+        spark, settings, store, process, profile.trigger_seconds, positions, reads_ahead=True
+    )
 
 
 def _outcomes(messages: DataFrame, profile: Profile, zone: str) -> DataFrame:
@@ -77,13 +79,13 @@ def _outcomes(messages: DataFrame, profile: Profile, zone: str) -> DataFrame:
     labelled = with_day_and_city(startups.withColumn("reason", disposition(profile)), zone)
     payload = F.when(is_quarantined("reason"), F.col("msg_value")).alias("msg_value")
     is_startup = records.decodes_as(STARTUP).alias("is_startup")
-    return labelled.select(*POSITION, "reason", "day", "city", payload, is_startup)
+    return labelled.select(STEP, *POSITION, "reason", "day", "city", payload, is_startup)
 
 
 def _summary(outcomes: DataFrame) -> DataFrame:
     """All that a commit needs from one pass: the counts, and each bad message."""
     own_row = F.when(is_quarantined("reason"), F.col("msg_offset")).alias("msg_offset")
-    return outcomes.groupBy(*PARTITION, "reason", "day", "city", "msg_value", own_row).agg(
+    return outcomes.groupBy(STEP, *PARTITION, "reason", "day", "city", "msg_value", own_row).agg(
         F.expr("count(*) AS n_messages"), F.expr("count_if(is_startup) AS n_startups")
     )
 

@@ -22,6 +22,7 @@ from apptrail.sources.topic import KafkaTopic, StoredTopic, has_segments
 from apptrail.workspace import new_folder, temporary_staging
 
 DEFAULT_TRIGGER_SECONDS = 5
+READ_AHEAD_MESSAGES = 4_000_000
 
 _BATCH_TOKEN = "batch-"
 # A small cached result would otherwise keep every shuffle partition, and be written as many files.
@@ -43,7 +44,9 @@ class JobSettings:
     delays messages; :func:`apptrail.sources.topic.intake_limit` derives it from a rate.
 
     The jobs that run as consumers (``consumer.py``) can also hold each single partition to
-    ``rate_per_partition`` messages a second, and publish their positions as ``group``.
+    ``rate_per_partition`` messages a second, and publish their positions as ``group``. While the
+    counters drain a backlog, they decode up to ``read_ahead`` messages of their next batches in one
+    scan; with 0, each batch scans for itself. Batches and commits are the same either way.
     """
 
     topic: KafkaTopic | StoredTopic | None
@@ -54,6 +57,7 @@ class JobSettings:
     max_messages_per_batch: int | None = None
     rate_per_partition: float | None = None
     group: str = DEFAULT_GROUP
+    read_ahead: int = READ_AHEAD_MESSAGES
 
     @classmethod
     def one_off(cls, spark: SparkSession, data_dir: str, purpose: str) -> JobSettings:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict, deque
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Row
 
@@ -22,6 +22,26 @@ def with_batches_ahead(
     return {key: min(unread[key], count * batches) for key, count in counts.items()}
 
 
+def spanned(batches: Sequence[Sequence[Row]]) -> list[Row]:
+    """Each partition's range over consecutive batches, from the ranges of each."""
+    by_partition: dict[Partition, list[Row]] = defaultdict(list)
+    for ranges in batches:
+        for span in ranges:
+            by_partition[span[:2]].append(span)
+    return [_range(key, own, sum(s.n_messages for s in own)) for key, own in by_partition.items()]
+
+
+def _range(key: Partition, intervals: Sequence[Mapping], n_messages: int) -> Row:
+    return Row(
+        topic=key[0],
+        partition_id=key[1],
+        from_offset=intervals[0]["from_offset"],
+        until_offset=intervals[-1]["until_offset"],
+        n_messages=n_messages,
+        files=sorted({file for interval in intervals for file in interval["files"]}),
+    )
+
+
 class Upcoming:
     """The next unread intervals of each partition, with the ``files`` to find them in."""
 
@@ -38,17 +58,7 @@ class Upcoming:
     def take(self, counts: Mapping[Partition, int]) -> tuple[list[Row], list[dict]]:
         """Remove a batch's messages, and return their range in each partition and the intervals."""
         taken = {key: list(self._first(key, count)) for key, count in counts.items() if count}
-        ranges = [
-            Row(
-                topic=topic,
-                partition_id=partition,
-                from_offset=own[0]["from_offset"],
-                until_offset=own[-1]["until_offset"],
-                n_messages=counts[topic, partition],
-                files=sorted({file for interval in own for file in interval["files"]}),
-            )
-            for (topic, partition), own in taken.items()
-        ]
+        ranges = [_range(key, own, counts[key]) for key, own in taken.items()]
         return ranges, [interval for own in taken.values() for interval in own]
 
     def _first(self, key: Partition, count: int) -> Iterator[dict]:
