@@ -15,6 +15,7 @@ from apptrail.sources.topic import StoredTopic
 from apptrail.streaming import consumer, upcoming
 from apptrail.streaming.consumer import COMMITS
 from apptrail.streaming.counters import online, paced
+from apptrail.streaming.deployment import Deployment
 from tests.comparing import bag
 from tests.made_up import deliver, messages_of, startup_line
 
@@ -96,3 +97,17 @@ def test_reading_ahead_is_bounded_and_passes_over_what_was_read(
     online.start_counter(spark, limited).awaitTermination()
     assert scans == [7, 1, 2, 2, 2]
     assert bag(Store(spark, settings.store).read(COUNTER_TOTALS)) == bag([("2024-01-01_Elm", 14)])
+
+
+def test_both_counters_of_a_deployment_read_ahead(spark, settings, scans, tmp_path):
+    deliver(settings, messages_of([startup_line(), startup_line(city=None), None] * 20))
+    folder, archive = str(tmp_path / "jobs"), str(tmp_path / "archive")
+    jobs = Deployment(spark, settings.topic, folder, archive, rate_per_partition=1, drain=True)
+    jobs.run()
+    assert sorted(scans) == [3, 5, 55, 57, 60]
+    jobs.verify(settings.topic.read(spark))
+    assert sorted(map(tuple, jobs.positions().collect())) == [
+        ("archiver", "logs", 0, 0, 60, 60, 40, None),
+        ("counter_all", "logs", 0, 0, 60, 60, 40, 20),
+        ("counter_validated", "logs", 0, 0, 60, 60, 20, 12),
+    ]
