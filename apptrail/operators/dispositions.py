@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -100,12 +101,17 @@ def with_day_and_city(startups: DataFrame, zone: str = "UTC") -> DataFrame:
     )
 
 
-def count_by_day_and_city(startups: DataFrame, zone: str = "UTC", **counts: Column) -> DataFrame:
-    """One row per day (``yyyy-MM-dd``) and city, with ``counts`` or else ``click_count``."""
+def count_by_day_and_city(
+    startups: DataFrame, zone: str = "UTC", apart_by: Sequence[str] = (), **counts: Column
+) -> DataFrame:
+    """One row per day (``yyyy-MM-dd``) and city, with ``counts`` or else ``click_count``.
+
+    Startups that differ in the columns ``apart_by`` get rows of their own.
+    """
     counts = counts or {"click_count": F.count("*")}
     return (
         with_day_and_city(startups, zone)
-        .groupBy("day", "city")
+        .groupBy(*apart_by, "day", "city")
         .agg(*(count.alias(name) for name, count in counts.items()))
         .withColumn("day", day_text("day"))
     )

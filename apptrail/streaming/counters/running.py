@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from apptrail.operators.dispositions import count_by_day_and_city, counted_startups
 from apptrail.operators.records import with_line
 from apptrail.sinks.job_tables import BY_DAY
-from apptrail.sinks.store import Store, Table
+from apptrail.sinks.store import STEP, Store, Table
 from apptrail.streaming.consumer import Intake, start_consumer
 from apptrail.streaming.job import DEFAULT_TRIGGER_SECONDS, JobSettings
 
@@ -32,17 +32,19 @@ def start_running_counts(
     """
 
     def process(batch: Intake) -> None:
-        counts = count_by_day_and_city(counted_startups(with_line(batch.rows)), zone)
-        changed = batch.added_to(DAILY_COUNTS, counts)
+        counts = count_by_day_and_city(counted_startups(with_line(batch.rows)), zone, [STEP])
+        changed = batch.added_by_step(DAILY_COUNTS, counts)
         if publish_updates:
             changed = batch.keep(changed)
-            feed = changed.withColumn("trigger_no", F.lit(batch.number).cast("long"))
+            feed = changed.withColumn("trigger_no", F.col(STEP).cast("long") + batch.number)
             batch.commit({DAILY_COUNTS: changed, UPDATES: feed})
         else:
             batch.commit({DAILY_COUNTS: changed})
 
     store = Store(spark, settings.store)
-    return start_consumer(spark, settings, store, process, DEFAULT_TRIGGER_SECONDS)
+    return start_consumer(
+        spark, settings, store, process, DEFAULT_TRIGGER_SECONDS, reads_ahead=True
+    )
 
 
 def _caught_up(

@@ -15,6 +15,7 @@ from apptrail.sources.topic import StoredTopic
 from apptrail.streaming import consumer, upcoming
 from apptrail.streaming.consumer import COMMITS
 from apptrail.streaming.counters import online, paced
+from apptrail.streaming.counters.running import DAILY_COUNTS, start_running_counts
 from apptrail.streaming.deployment import Deployment
 from tests.comparing import bag
 from tests.made_up import deliver, messages_of, startup_line
@@ -111,3 +112,13 @@ def test_both_counters_of_a_deployment_read_ahead(spark, settings, scans, tmp_pa
         ("counter_all", "logs", 0, 0, 60, 60, 40, 20),
         ("counter_validated", "logs", 0, 0, 60, 60, 20, 12),
     ]
+
+
+def test_running_counts_keep_to_the_limit_while_reading_ahead(spark, settings, scans):
+    deliver(settings, messages_of([startup_line()] * 50))
+    limited = replace(settings, max_messages_per_batch=4, read_ahead=30)
+    start_running_counts(spark, limited).awaitTermination()
+    assert scans == [4, 28, 18]
+    store = Store(spark, settings.store)
+    assert bag(store.read(COMMITS).select("n_messages")) == bag([(4,)] * 12 + [(2,)])
+    assert bag(store.read(DAILY_COUNTS)) == bag([("2024-01-01", "Elm", 50)])
