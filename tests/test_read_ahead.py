@@ -15,7 +15,7 @@ from apptrail.sources.topic import StoredTopic
 from apptrail.streaming import consumer, upcoming
 from apptrail.streaming.consumer import COMMITS
 from apptrail.streaming.counters import online, paced
-from apptrail.streaming.counters.running import DAILY_COUNTS, start_running_counts
+from apptrail.streaming.counters.running import DAILY_COUNTS, UPDATES, start_running_counts
 from apptrail.streaming.deployment import Deployment
 from tests.comparing import bag
 from tests.made_up import deliver, messages_of, startup_line
@@ -122,3 +122,17 @@ def test_running_counts_keep_to_the_limit_while_reading_ahead(spark, settings, s
     store = Store(spark, settings.store)
     assert bag(store.read(COMMITS).select("n_messages")) == bag([(4,)] * 12 + [(2,)])
     assert bag(store.read(DAILY_COUNTS)) == bag([("2024-01-01", "Elm", 50)])
+
+
+@pytest.mark.parametrize(("read_ahead", "expected_scans"), [(0, [2] * 4), (4, [2, 4, 2])])
+def test_the_feed_has_every_trigger_however_far_is_read_ahead(
+    spark, settings, scans, read_ahead, expected_scans
+):
+    cities = ["Elm", "Oak", "Elm", "Elm", "Oak", "Elm", None, "Ash"]
+    deliver(settings, messages_of([startup_line(city=city) for city in cities]))
+    limited = replace(settings, max_messages_per_batch=2, read_ahead=read_ahead)
+    start_running_counts(spark, limited, publish_updates=True).awaitTermination()
+    assert scans == expected_scans
+    assert bag(Store(spark, settings.store).read(UPDATES).drop("day")) == bag(
+        [(1, "Elm", 1), (1, "Oak", 1), (2, "Elm", 3), (3, "Elm", 4), (3, "Oak", 2), (4, "Ash", 1)]
+    )
