@@ -13,10 +13,12 @@ from apptrail.functions.conditions import all_present
 from apptrail.functions.lines import contains_any, may_have_key
 from apptrail.functions.times import day_number, day_text, has_date, wall_clock_ms
 from apptrail.operators import records
+from apptrail.operators.plain_records import with_plain_fields
 from apptrail.schemas import ERROR, MARKERS, PAGE_VISIT, RECORD_KINDS, STARTUP
 
 # The columns that a validated startup must have.
 REQUIRED_COLUMNS = ("city", "user_id", "app_id")
+OTHER_MARKERS = (ERROR.marker, PAGE_VISIT.marker)
 
 COUNTED = "counted"
 OTHER_KIND = "other_kind"
@@ -52,7 +54,7 @@ def passes_validation() -> Column:
 
 def is_other_kind() -> Column:
     """Whether the error or page marker is a top-level key, and not just text in a value."""
-    return records.has_any_key([ERROR.marker, PAGE_VISIT.marker])
+    return records.has_any_key(OTHER_MARKERS)
 
 
 def disposition(profile: Profile) -> Column:
@@ -73,6 +75,18 @@ def disposition(profile: Profile) -> Column:
     return F.coalesce(*labels, F.lit(COUNTED))
 
 
+def with_plain_disposition(lines: DataFrame, profile: Profile) -> DataFrame:
+    """Add the startup columns and ``reason``, where it is plain that nothing is wrong with a line.
+
+    For all other lines the reason is null, and :func:`disposition` has to find it.
+    """
+    is_counted = F.col("is_plain_record") & has_date("start_time_ms")
+    if profile.validates:
+        is_counted &= passes_validation()
+    reason = F.when(F.col("is_plain_other"), OTHER_KIND).when(is_counted, COUNTED)
+    return with_plain_fields(lines, STARTUP, OTHER_MARKERS).withColumn("reason", reason)
+
+
 def is_quarantined(label: str) -> Column:
     """Page visits and errors are not counted, but there is nothing wrong with them."""
     return F.expr(f"{label} NOT IN ('{COUNTED}', '{OTHER_KIND}')")

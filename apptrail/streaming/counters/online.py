@@ -16,6 +16,7 @@ from apptrail.operators.dispositions import (
     disposition,
     is_quarantined,
     with_day_and_city,
+    with_plain_disposition,
 )
 from apptrail.operators.offsets import DEFAULT_GROUP, group_positions
 from apptrail.operators.totals import accumulate, stored_totals
@@ -50,7 +51,9 @@ def start_counter(
         store.commit(CELLS_TOKEN, {COUNTER_TOTALS: totals})
 
     def process(batch: Intake) -> None:
-        outcomes = batch.keep(_summary(_outcomes(batch.rows, profile, zone)))
+        summary = batch.keep(_summary(batch.rows, profile, zone))
+        decoded = batch.keep(_decoded(summary.where("reason IS NULL"), profile, zone))
+        outcomes = summary.where("reason IS NOT NULL").unionByName(decoded)
         figures = outcomes.groupBy(STEP, *PARTITION).agg(
             F.expr(f"sum(if(reason = '{COUNTED}', n_messages, 0)) AS n_used"),
             F.expr("sum(n_startups) AS n_startups"),
@@ -64,7 +67,7 @@ def start_counter(
         )
         changes = {
             COUNTER_TOTALS: batch.added_by_step(COUNTER_TOTALS, counts),
-            QUARANTINE: outcomes.where(is_quarantined("reason")),
+            QUARANTINE: decoded.where(is_quarantined("reason")),
         }
         batch.commit(changes, figures)
 
@@ -73,21 +76,27 @@ def start_counter(
     )
 
 
-def _outcomes(messages: DataFrame, profile: Profile, zone: str) -> DataFrame:
-    """A narrow row per message. Only a message bound for quarantine keeps its payload."""
-    startups = records.with_fields(records.with_line(messages), [STARTUP])
-    labelled = with_day_and_city(startups.withColumn("reason", disposition(profile)), zone)
-    payload = F.when(is_quarantined("reason"), F.col("msg_value")).alias("msg_value")
-    is_startup = records.decodes_as(STARTUP).alias("is_startup")
-    return labelled.select(STEP, *POSITION, "reason", "day", "city", payload, is_startup)
+def _summary(messages: DataFrame, profile: Profile, zone: str) -> DataFrame:
+    """Count the plainly good messages in one pass. Each other one keeps a row, with no reason."""
+    labelled = with_day_and_city(with_plain_disposition(records.with_line(messages), profile), zone)
+    counted_as = (f"if(reason = '{COUNTED}', {c}, NULL) AS {c}" for c in ("day", "city"))
+    own_row = (f"if(reason IS NULL, {c}, NULL) AS {c}" for c in ("msg_offset", "msg_value"))
+    return (
+        labelled.groupBy(STEP, *PARTITION, "reason", *map(F.expr, (*counted_as, *own_row)))
+        .agg(F.expr("count(*) AS n_messages"))
+        .withColumn("n_startups", F.expr(f"if(reason = '{COUNTED}', n_messages, 0)"))
+    )
 
 
-def _summary(outcomes: DataFrame) -> DataFrame:
-    """All that a commit needs from one pass: the counts, and each bad message."""
-    own_row = F.when(is_quarantined("reason"), F.col("msg_offset")).alias("msg_offset")
-    return outcomes.groupBy(STEP, *PARTITION, "reason", "day", "city", "msg_value", own_row).agg(
-        F.expr("count(*) AS n_messages"), F.expr("count_if(is_startup) AS n_startups")
-    )
+def _decoded(summary: DataFrame, profile: Profile, zone: str) -> DataFrame:
+    """Settle rows of the summary by full decoding. Only those for quarantine keep their payload."""
+    messages = summary.select(STEP, *POSITION, "msg_value", "n_messages")
+    startups = records.with_fields(records.with_line(messages), [STARTUP])
+    labelled = with_day_and_city(startups.withColumn("reason", disposition(profile)), zone)
+    payload = F.when(is_quarantined("reason"), F.col("msg_value"))
+    n_startups = F.when(records.decodes_as(STARTUP), F.col("n_messages")).otherwise(0)
+    settled = labelled.withColumns({"msg_value": payload, "n_startups": n_startups})
+    return settled.select(summary.columns)
 
 
 def run_counter(
