@@ -12,12 +12,17 @@ from apptrail.operators.dispositions import (
     COUNTED,
     OTHER_KIND,
     PROFILES,
+    UNFILTERED,
     disposition,
     with_plain_disposition,
 )
 from apptrail.schemas import STARTUP
+from apptrail.sinks.job_tables import COUNTER_TOTALS
+from apptrail.sinks.store import Store
 from apptrail.sources.tables import local_table
-from tests.made_up import NEW_YEAR_MS, startup_line
+from apptrail.streaming.counters import online
+from tests.comparing import bag
+from tests.made_up import NEW_YEAR_MS, deliver, messages_of, startup_line
 
 
 def damaged_lines() -> list[str]:
@@ -58,3 +63,22 @@ def test_plain_lines_get_the_outcome_of_full_decoding(spark, profile):
     for row, expected in zip(found, due, strict=True):
         assert row.reason in (None, expected.reason), texts[row.n]
         assert row.reason != COUNTED or row == expected, texts[row.n]
+
+
+def test_the_counter_parses_only_lines_that_are_not_plainly_good(spark, settings, monkeypatch):
+    odd = [startup_line(city="É"), startup_line(extra=1), "junk"]
+    good = [startup_line(), json.dumps({"userId": "u1", "currentPage": "home"})]
+    deliver(settings, messages_of(good * 20 + odd))
+    parsed, with_fields = [], records.with_fields
+
+    def noting(lines, kinds):
+        parsed.extend(row.line for row in lines.select("line").collect())
+        return with_fields(lines, kinds)
+
+    monkeypatch.setattr(records, "with_fields", noting)
+    online.start_counter(spark, settings, UNFILTERED).awaitTermination()
+    assert sorted(parsed) == sorted(odd)
+    store = Store(spark, settings.store)
+    assert bag(store.read(COUNTER_TOTALS)) == bag([("Elm_2024-01-01", 20), ("É_2024-01-01", 1)])
+    reasons = store.read(online.QUARANTINE).select("msg_offset", "reason")
+    assert bag(reasons) == bag([(41, "unknown_field"), (42, "malformed")])
