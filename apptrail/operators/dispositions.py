@@ -97,6 +97,8 @@ def counted_startups(lines: DataFrame, profile: Profile = VALIDATED) -> DataFram
 
     Lines that cannot have a start time, about half of the traffic, are dropped unparsed.
     """
+    # Without the generator, every term of the filter would check the payload's encoding anew.
+    lines = lines.withColumn("line", F.explode(F.array("line")))
     candidates = lines.where(may_have_key("line", STARTUP.time_key))
     startups = records.decode(candidates, STARTUP).where(has_date("start_time_ms"))
     return startups.where(passes_validation()) if profile.validates else startups

@@ -9,7 +9,9 @@ with a third of all messages is spread over many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import heapq
+from collections.abc import Iterable, Sequence
+from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +21,14 @@ from apptrail.functions.times import slot_of
 from apptrail.operators.joins import broadcast_if_small
 from apptrail.operators.timeline import Timeline
 from apptrail.schemas import PARTITION
+from apptrail.sources.tables import local_table
 
 BLOCK = 1 << 12
 INTERVALS_SCHEMA = "topic string, partition_id bigint, from_offset bigint, until_offset bigint"
+HOLDS_MESSAGE = "msg_offset >= from_offset AND msg_offset < until_offset"
+# Every row is tested against the listed ranges in turn, by a method that the JVM must find short
+# enough to compile.
+MAX_LISTED_RANGES = 16
 
 _COUNTED_TOGETHER = 1 << 24
 
@@ -104,6 +111,35 @@ def in_ranges(column: str, ranges: Iterable[tuple]) -> Column:
     return F.expr(" OR ".join(tests) or "false")
 
 
+def near_ranges(column: str, ranges: Sequence[tuple]) -> Column:
+    """A condition of bounded length that holds wherever :func:`in_ranges` does.
+
+    For few ranges it is just that. Of more it keeps only the widest gaps that none reaches into.
+    """
+    if len(ranges) <= MAX_LISTED_RANGES:
+        return in_ranges(column, ranges)
+    lows, highs = zip(*sorted(span[2:4] for span in ranges))
+    gaps = (gap for gap in zip(accumulate(highs, max), lows[1:]) if gap[0] < gap[1])
+    gaps = sorted(heapq.nlargest(MAX_LISTED_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    bounds = [lows[0], *chain.from_iterable(gaps), max(highs)]
+    spans = zip(bounds[::2], bounds[1::2])
+    return F.expr(" OR ".join(f"{column} >= {a:d}L AND {column} < {b:d}L" for a, b in spans))
+
+
+def inside(messages: DataFrame, ranges: Sequence[tuple]) -> DataFrame:
+    """The messages in their partition's range. The cost of one does not grow with the partitions.
+
+    ``ranges`` are as for :func:`in_ranges`, with at most one for each partition.
+    """
+    near = messages.where(near_ranges("msg_offset", ranges))
+    if len(ranges) <= MAX_LISTED_RANGES:
+        return near
+    rows = (dict(zip((*PARTITION, "from_offset", "until_offset"), span)) for span in ranges)
+    bounds = F.broadcast(local_table(messages.sparkSession, rows, INTERVALS_SCHEMA))
+    held = near.join(bounds, list(PARTITION))
+    return held.where(HOLDS_MESSAGE).select(messages.columns)
+
+
 def within(messages: DataFrame, intervals: DataFrame) -> DataFrame:
     """The messages whose offset lies in one of the intervals."""
     wanted = broadcast_if_small(intervals.select(*PARTITION, "from_offset", "until_offset"))

@@ -1,68 +1,87 @@
 """Recognising records without the JSON parser, wherever that is exact.
 
-A line is *plain* if it is one flat JSON object, with nothing around it, in which each field of the
-wanted kind is a string without escapes or an integer that fits. One pattern both proves that such a
-line is well-formed and takes its fields. All other lines need the decoder in ``records.py``.
+A line is *plain* if it is one flat JSON object, with nothing around it and no escape in a key. In a
+plain *record* each field is also a string without escapes or an integer that fits. A pattern proves
+that, and captures nothing: in such a line ``"key":`` can only be a key, so a field is found by a
+search for those bytes. All other lines need the decoder in ``records.py``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from apptrail.functions.lines import contains_any
 from apptrail.schemas import Field, RecordKind
 
 # Far below the parser's own limits on the length of a key or a value.
 MAX_PLAIN_BYTES = 1 << 14
 
+# Java tests a list of single characters by one lookup, but ranges and negations one after another.
+_PRINTABLE = (chr(code) for code in range(0x20, 0x7F) if chr(code) not in '"\\')
+_ASCII = "[" + "".join(f"\\{char}" if char in "[]^&-" else char for char in _PRINTABLE) + "]*"
 # U+FDD0 begins the marks that the full decoder takes out of a value.
-_TEXT = r'[^"\\\x00-\x1f\x{fdd0}]*'
-_ANY_VALUE = rf'"{_TEXT}(?:\\["\\/bfnrt]{_TEXT})*+"|0|-?[1-9][0-9]{{0,18}}|null|true|false'
+_BEYOND_ASCII = r"[^\x00-\x7e\x{fdd0}]+"
+_ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
 _DIGITS_THAT_FIT = {"int": 9, "bigint": 18}
-_SEPARATOR = "\n"
 
+_PLAIN_VALUES = {
+    "string": f'"{_ASCII}(?:"|(?:{_BEYOND_ASCII}{_ASCII})++")',
+    **{name: f"(?:-?[1-9][0-9]{{0,{n - 1}}}|0)" for name, n in _DIGITS_THAT_FIT.items()},
+}
+_ANY_TEXT = f'"{_ASCII}(?:"|(?:(?:{_ESCAPE}|{_BEYOND_ASCII}){_ASCII})++")'
+_ANY_MEMBER = f'{_ASCII}": ?(?:{_ANY_TEXT}|{_PLAIN_VALUES["bigint"]}|null|true|false)'
 
-def with_plain_fields(lines: DataFrame, kind: RecordKind, other_keys: Sequence[str]) -> DataFrame:
+
+def with_plain_fields(
+    lines: DataFrame, kind: RecordKind, other_keys: Sequence[str] = (), prefix: str = ""
+) -> DataFrame:
     """Add ``is_plain_record`` and ``is_plain_other``, and the typed columns of ``kind``.
 
     A plain record has no key outside the kind, and its columns are those that full decoding gives.
+    In all other lines they are null. Their names begin with ``prefix``.
     A plain other line has one of ``other_keys``, which must lie outside the kind, at its top level.
     """
-    n_fields = len(kind.fields)
-    groups = _SEPARATOR.join(f"${group}" for group in range(1, n_fields + 4))
-    short = F.when(F.octet_length("line") <= MAX_PLAIN_BYTES, F.col("line")).otherwise("")
-    parts = F.split(F.regexp_replace(short, _pattern(kind, other_keys), groups), _SEPARATOR)
-    other, foreign, closing = (f"parts[{n_fields + place}]" for place in range(3))
-    # The generator makes sure that the pattern is matched once.
-    return lines.select("*", F.explode(F.array(parts)).alias("parts")).selectExpr(
-        "* EXCEPT (parts)",
-        f"{closing} != '' AND {other} = '' AND {foreign} = '' AS is_plain_record",
-        f"{closing} != '' AND {other} != '' AS is_plain_other",
-        *(_typed(field, f"parts[{place}]") for place, field in enumerate(kind.fields)),
+    shape = (
+        F.when(F.octet_length("line") > MAX_PLAIN_BYTES, None)
+        .when(contains_any("line", map(_label, other_keys)), F.when(_is_flat(_ANY_MEMBER), False))
+        .when(_is_flat(_member_of(kind)), True)
+    )
+    # The generator makes sure that a line is matched once.
+    return lines.select("*", F.explode(F.array(shape)).alias("is_of_kind")).selectExpr(
+        "* EXCEPT (is_of_kind)",
+        "is_of_kind IS TRUE AS is_plain_record",
+        "is_of_kind IS FALSE AS is_plain_other",
+        *(f"if(is_of_kind, {_typed(own)}, NULL) AS {prefix}{own.column}" for own in kind.fields),
     )
 
 
-def _pattern(kind: RecordKind, other_keys: Sequence[str]) -> str:
-    """Matches every line. Its groups keep their last match, as a repeated key keeps its last value.
+def _is_flat(member: str) -> Column:
+    """Whether the line is an object of such members, each given without its opening quote."""
+    # The braces are spelt in hex because ``explain("codegen")`` fails on unbalanced ones.
+    return F.col("line").rlike(rf'\A\x7b(?:"{member}(?:, ?(?=")|(?=\x7d)))++\x7d\z')
 
-    They are the fields, one of the other keys, any further key, and a plain line's closing brace.
-    """
-    fields = "|".join(f'{field.key}": ?{_captured(field)}' for field in kind.fields)
-    foreign = f'({"|".join(other_keys)})|(?!(?:{"|".join(kind.keys)})?")({_TEXT})'
-    member = f'"(?:{fields}|(?:{foreign})": ?(?:{_ANY_VALUE}))'
-    return rf'\A(?:\{{(?:{member}(?:, ?(?=")|(?=\}})))++(\}})\z|(?s:.*))'
 
+def _member_of(kind: RecordKind) -> str:
+    keys: dict[str, list[str]] = {}
+    for field in kind.fields:
+        keys.setdefault(field.type, []).append(field.key)
+    members = (f'(?:{"|".join(own)})": ?{_PLAIN_VALUES[name]}' for name, own in keys.items())
+    return f"(?:{'|'.join(members)})"
 
-def _captured(field: Field) -> str:
-    """Text is taken with its opening quote, so that empty text differs from none."""
-    if field.is_number:
-        return f"(0|-?[1-9][0-9]{{0,{_DIGITS_THAT_FIT[field.type] - 1}}})"
-    return f'("{_TEXT})"'
+
+def _label(key: str) -> str:
+    return f'"{key}":'
 
 
-def _typed(field: Field, part: str) -> str:
-    value = f"{field.type}({part})" if field.is_number else f"substr({part}, 2)"
+def _typed(field: Field) -> str:
+    """The field of a plain record. Of a repeated key the last value wins."""
+    rest = f"substring_index(line, '{_label(field.key)}', -1)"
+    if field.is_number:
+        value = f"{field.type}(substring_index(substring_index({rest}, ',', 1), '}}', 1))"
+    else:
+        value = f"""substring_index(substring_index({rest}, '"', 2), '"', -1)"""
     absent = "0" if field.zero_if_absent or field.zero_if_null else "NULL"
-    return f"if({part} = '', {absent}, {value}) AS {field.column}"
+    return f"if(contains(line, '{_label(field.key)}'), {value}, {absent})"

@@ -6,7 +6,7 @@ it is well-formed, has no key outside that kind, and all its numbers convert. A
 if it is null, blank, or a bare or quoted JSON number that fits its column once cut toward zero.
 A text field takes a JSON string as it is and any other value as compact JSON text.
 
-Every line is parsed exactly once, however many kinds it is tested against.
+No line is parsed more than once, however many kinds it is tested against.
 """
 
 from __future__ import annotations
@@ -17,12 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apptrail.functions.lines import contains_any, line_of, text_literal
+from apptrail.operators.plain_records import with_plain_fields
 from apptrail.schemas import Field, RecordKind
+from apptrail.session import compiled_apart
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _JSON_NUMBER = text_literal(r"\A\s*(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\s*\z")
+# A cast that fails does so by an exception. So only what is known to be an integer is cast.
+_SHORT_INTEGER = text_literal(r"\A(?:0|-?[1-9][0-9]{0,17})\z")
 _BLANK = text_literal(r"\A\s*\z")
+_OBJECT_START = r'\A\s*\{\s*["}]'
 
 # The parser would pass a fraction through a double. In the few lines that have one, it is put in
 # quotes first, between marks by which those are taken off again. The marks are no characters.
@@ -42,11 +47,21 @@ def with_line(messages: DataFrame) -> DataFrame:
 
 
 def decode(lines: DataFrame, kind: RecordKind) -> DataFrame:
-    """Keep the lines that decode as ``kind`` and add its typed columns."""
+    """Keep the lines that decode as ``kind`` and add its typed columns.
+
+    Plain records (``plain_records.py``) pass the parser as null, which costs next to nothing.
+    """
     if kind.needs_marker:
         lines = lines.where(contains_any("line", [kind.marker]))
-    records = with_fields(lines, [kind]).where(decodes_as(kind))
-    return records.drop("json_keys", _converts_flag(kind))
+    unsettled = with_plain_fields(lines, kind, prefix="plain_").withColumns(
+        {"whole_line": F.col("line"), "line": F.expr("if(is_plain_record, NULL, line)")}
+    )
+    records = with_fields(compiled_apart(unsettled), [kind])
+    records = records.where(F.col("is_plain_record") | decodes_as(kind))
+    return records.selectExpr(
+        *("whole_line AS line" if name == "line" else f"`{name}`" for name in lines.columns),
+        *(f"if(is_plain_record, plain_{name}, {name}) AS {name}" for name in kind.columns),
+    )
 
 
 def with_entries(lines: DataFrame) -> DataFrame:
@@ -59,7 +74,9 @@ def with_entries(lines: DataFrame) -> DataFrame:
     """
     quoted = F.regexp_replace("line", _UP_TO_FRACTION, f'$1"{_MARK}$2{_MARK}"')
     exact = F.when(F.col("line").rlike(_MAY_HAVE_FRACTION), quoted).otherwise(F.col("line"))
-    entries = F.from_json(exact, "map<string,string>", STRICT_JSON)
+    # The parser refuses a line by an exception, which costs as much as parsing many good ones.
+    may_be_object = F.col("line").contains("}") & F.col("line").rlike(_OBJECT_START)
+    entries = F.from_json(F.when(may_be_object, exact), "map<string,string>", STRICT_JSON)
     return lines.select("*", F.explode(F.array(entries)).alias("entries")).selectExpr(
         "* EXCEPT (entries)",
         "reverse(map_keys(entries)) AS json_keys",
@@ -82,11 +99,14 @@ def with_fields(lines: DataFrame, kinds: Sequence[RecordKind]) -> DataFrame:
     numbers = [field for field in fields if field.is_number]
     typed = [f"{_with_default(field)} AS {field.column}" for field in fields]
     flags = [f"{_all_convert(kind)} AS {_converts_flag(kind)}" for kind in kinds]
-    # Like the parse, the typed columns leave through a generator so that they are computed once.
-    return (
+    texts = (
         with_entries(lines)
         .selectExpr("*", *(f"{_last_value(field)} AS {field.column}" for field in fields))
         .withColumns({field.column: F.expr(as_written(field.column)) for field in fields})
+    )
+    # Like the parse, the typed columns leave through a generator so that they are computed once.
+    return (
+        compiled_apart(texts)
         .selectExpr("*", *(f"{_number_parts(field)} AS {field.column}_parts" for field in numbers))
         .selectExpr("*", *(f"{_whole_number(field)} AS {_number(field)}" for field in numbers))
         .selectExpr(
@@ -128,10 +148,10 @@ def _last_value(field: Field) -> str:
 
 
 def _number_parts(field: Field) -> str:
-    """Sign, digits, fraction digits and exponent of a number that is not a plain integer."""
+    """Sign, digits, fraction digits and exponent of a number that is not a short integer."""
     text = field.column
     return f"""CASE
-        WHEN NOT string(try_cast({text} AS bigint)) <=> {text} AND {text} RLIKE {_JSON_NUMBER}
+        WHEN {text} NOT RLIKE {_SHORT_INTEGER} AND {text} RLIKE {_JSON_NUMBER}
         THEN split(regexp_replace({text}, {_JSON_NUMBER}, '$1,$2$3,$3,$4'), ',') END"""
 
 
@@ -141,7 +161,7 @@ def _whole_number(field: Field) -> str:
     digits = f"ltrim('0', {parts}[1])"
     places = f"length({digits}) - length({parts}[2]) + coalesce(try_cast({parts}[3] AS double), 0)"
     return f"""try_cast(CASE
-        WHEN {parts} IS NULL THEN if(string(try_cast({text} AS bigint)) = {text}, {text}, NULL)
+        WHEN {parts} IS NULL THEN if({text} RLIKE {_SHORT_INTEGER}, {text}, NULL)
         WHEN {digits} = '' THEN '0'
         ELSE concat({parts}[0], '0', rpad({digits}, int(least(greatest({places}, 0), 20)), '0'))
         END AS {field.type})"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The JVM never compiles a longer method to machine code. Decoding several record kinds at once
 # can exceed it, and then runs faster operator by operator than as one generated method.
@@ -43,3 +43,11 @@ def defaulting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def compiled_apart(rows: DataFrame) -> DataFrame:
+    """End the method that Spark generates for ``rows``, so that what follows gets its own.
+
+    Coalescing to more parts than there are moves nothing, and filters still pass through it.
+    """
+    return rows.coalesce(1 << 30)

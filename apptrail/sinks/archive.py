@@ -37,7 +37,7 @@ def stage_buckets(lines: DataFrame, staging: Folder, label: str | None = None) -
     many tasks as its bytes need. No other write to the archive may have had the same label.
     """
     folders = (
-        F.expr(f"'{name}=' || split_part(bucket_path, '/', {level})")
+        F.expr(f"'{name}=' || {_part_of_bucket(level)}")
         for level, name in enumerate(BUCKET_FOLDERS, 1)
     )
     name = F.concat_ws("/", *folders, F.lit(f"part-{label or uuid.uuid4().hex}"))
@@ -74,5 +74,10 @@ def replace_buckets(lines: DataFrame, root: str, journal_path: str) -> None:
         stage_buckets(lines, entry / "new")
 
 
+def _part_of_bucket(level: int) -> str:
+    """SQL for what ``split_part`` gives, which would compile a pattern for every line."""
+    return f"substring_index(substring_index(bucket_path || '//', '/', {level}), '/', -1)"
+
+
 def _content() -> Column:
     return F.concat_ws("", "line", F.lit(LINE_END)).cast("binary").alias("content")

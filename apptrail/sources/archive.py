@@ -26,7 +26,7 @@ BUCKET_FOLDERS = ("month", "day", "minute")
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _DAY = re.compile(r"month=[0-9]{6}/day=[0-9]{2}|[0-9]{6}/[0-9]{2}")
-_BUCKET_FILE = r"(?:month=)?(\d{6})/(?:day=)?(\d\d)/(?:minute=(\d{4})/[^/]+|(\d{4}))\z"
+_BUCKET_FILE = r"\A(?:month=)?\d{6}/(?:day=)?\d\d/(?:minute=\d{4}/[^/]+|\d{4})\z"
 
 
 def read_archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def lines_by_file(
     path = F.col("_metadata.file_path")
     depth = F.when(F.substring_index(path, "/", -2).startswith("minute="), -4).otherwise(-3)
     file = F.call_function("substring_index", path, F.lit("/"), depth)
-    lines = text.where(in_buckets(first_bucket, last_bucket, _bucket_of(file))).select(
+    lines = text.where(_is_bucket_file(file, first_bucket, last_bucket)).select(
         _bucket_of(file).alias("bucket_path"),
         unquoted(file).alias("file"),
         line_of("value").alias("line"),
@@ -86,8 +86,8 @@ def archive_files(
     """``bucket_path``, ``file``, ``n_bytes`` and ``modified_ns``, listed by tasks day by day."""
     archive = Folder(spark, root)
     files = list_files(archive, _days(archive, first_bucket, last_bucket))
-    files = files.select(_bucket_of(F.col("file")).alias("bucket_path"), "*")
-    return files.where(in_buckets(first_bucket, last_bucket))
+    files = files.where(_is_bucket_file(F.col("file"), first_bucket, last_bucket))
+    return files.select(_bucket_of(F.col("file")).alias("bucket_path"), "*")
 
 
 def compare_files(listing: DataFrame, known: DataFrame) -> DataFrame:
@@ -124,9 +124,18 @@ def archive_days(spark: SparkSession, root: str) -> list[str]:
     return sorted({_plain(day) for day in _days(Folder(spark, root), None, None)})
 
 
+def _is_bucket_file(file: Column, first: str | None, last: str | None) -> Column:
+    """Whether a file below the root belongs to a bucket in a range whose ends may be open."""
+    has_bucket = file.rlike(_BUCKET_FILE)
+    return has_bucket & in_buckets(first, last, _bucket_of(file)) if first or last else has_bucket
+
+
 def _bucket_of(file: Column) -> Column:
-    """The bucket of a file below the root. A file in none gets ``//``, which is in no range."""
-    return F.regexp_replace(file, rf"(?s)\A(?:{_BUCKET_FILE}|.*)", "$1/$2/$3$4")
+    """The bucket of a bucket's file. It is worked out for every line, so it uses no pattern."""
+    bucket = F.substring_index(file, "/", len(BUCKET_FOLDERS))
+    for name in BUCKET_FOLDERS:
+        bucket = F.replace(bucket, F.lit(f"{name}="))
+    return bucket
 
 
 def _days(archive: Folder, first_bucket: str | None, last_bucket: str | None) -> list[str]:

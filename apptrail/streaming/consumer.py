@@ -31,10 +31,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from apptrail.functions.times import slot_of
 from apptrail.operators import intervals
-from apptrail.operators.intervals import BLOCK, INTERVALS_SCHEMA, block_of, extents, in_ranges
+from apptrail.operators.intervals import BLOCK, INTERVALS_SCHEMA, block_of, extents, near_ranges
 from apptrail.operators.totals import running_totals
 from apptrail.schemas import PARTITION, TABLE_SCHEMAS
+from apptrail.session import compiled_apart
 from apptrail.sinks.job_tables import OFFSETS
 from apptrail.sinks.store import STEP, Rows, Store, Table
 from apptrail.sources.tables import local_table
@@ -179,11 +181,14 @@ def _with_steps(messages: DataFrame, taken: list[dict]) -> DataFrame:
         key = own["topic"], own["partition_id"], own["from_offset"] // BLOCK, own[STEP]
         stretches.setdefault(key, dict(own))["until_offset"] = own["until_offset"]
     bounds = local_table(messages.sparkSession, stretches.values(), _STRETCHES)
-    bounds = F.broadcast(bounds.select("*", block_of("from_offset")))
+    # In cells as wide as the average stretch, a message meets few stretches however short they are.
+    lengths = [own["until_offset"] - own["from_offset"] for own in stretches.values()]
+    width = sum(lengths) // len(lengths)
+    cells = F.sequence(slot_of("from_offset", width), slot_of("until_offset - 1", width))
     return (
-        messages.select("*", block_of("msg_offset"))
-        .join(bounds, [*PARTITION, "block"])
-        .where("msg_offset >= from_offset AND msg_offset < until_offset")
+        messages.withColumn("cell", slot_of("msg_offset", width))
+        .join(F.broadcast(bounds.withColumn("cell", F.explode(cells))), [*PARTITION, "cell"])
+        .where(intervals.HOLDS_MESSAGE)
         .select(*messages.columns, STEP)
     )
 
@@ -278,7 +283,7 @@ class _Consumer:
         )
         consumed = None
         if overlaps:
-            consumed = self._store.read(CONSUMED).where(in_ranges("from_offset", overlaps))
+            consumed = self._store.read(CONSUMED).where(near_ranges("from_offset", overlaps))
         unread = intervals.merged(pieces, consumed).select("*", block_of("from_offset"))
         return unread.join(files, [*PARTITION, "block"]).drop("block")
 
@@ -288,10 +293,10 @@ class _Consumer:
             (*key, self._standings[key].n_unread, self._standings[key].n_unread - count)
             for key, count in counts.items()
         ]
-        near = in_ranges("n_left", ((*key, after, before + BLOCK) for *key, before, after in spans))
+        countdowns = [(*key, after, before + BLOCK) for *key, before, after in spans]
         rows = (dict(zip((*PARTITION, "n_before", "n_after"), span)) for span in spans)
         counts = F.broadcast(local_table(self._store.spark, rows, _COUNTS))
-        return intervals.portion(backlog.where(near), counts)
+        return intervals.portion(backlog.where(near_ranges("n_left", countdowns)), counts)
 
     def _run(
         self,
@@ -314,9 +319,8 @@ class _Consumer:
             batches = [ranges]
         if at_hand is None:
             at_hand = self._settings.topic.fetch(spark, ranges)
-        # Coalescing to more parts than there are moves nothing. It ends the code that Spark has to
-        # generate anew for each batch's ranges, so the job's own stays compiled.
-        messages = at_hand.where(in_ranges("msg_offset", ranges)).coalesce(1 << 30)
+        # Spark has to generate code anew for each batch's ranges, but the job's own stays compiled.
+        messages = compiled_apart(intervals.inside(at_hand, ranges))
         if any(span.from_offset < self._standings[span[:2]].reached_offset for span in ranges):
             wanted = local_table(spark, taken, INTERVALS_SCHEMA) if self.is_limited else taken
             messages = intervals.within(messages, wanted)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,12 +19,14 @@ from apptrail.operators.dispositions import (
     Profile,
     count_by_day_and_city,
     counted_startups,
+    passes_validation,
 )
 from apptrail.operators.intervals import within
 from apptrail.operators.offsets import DEFAULT_GROUP, group_positions
 from apptrail.operators.records import with_line
 from apptrail.plans.topic.positions import lag_by_group
-from apptrail.schemas import PARTITION
+from apptrail.schemas import PARTITION, POSITION
+from apptrail.session import defaulting
 from apptrail.sinks.archive import bucketed_lines
 from apptrail.sinks.job_tables import COUNTER_TOTALS
 from apptrail.sinks.store import Store
@@ -34,9 +38,11 @@ from apptrail.streaming.counters.online import start_counter
 from apptrail.streaming.counters.paced import RATE_PER_PARTITION
 from apptrail.streaming.ingest.archiver import ROLL_SECONDS, start_archiver
 from apptrail.streaming.job import JobSettings
-from apptrail.workspace import new_folder
+from apptrail.workspace import new_folder, staged, temporary_staging
 
 _POLL_SECONDS = 0.2
+# Spark takes opening a file to cost as much as 4 MB, and would start a task for every few minutes.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
 
 
 class DeploymentError(RuntimeError):
@@ -141,33 +147,66 @@ class Deployment:
 
         No group may lag, and each job's output must be just what its consumed messages give in a
         batch: every total of a counter, and every line of the archive with its number of copies.
+        The checks run side by side.
         """
+        checks = self._verify_lag, self._verify_totals, self._verify_archive
+        with defaulting(self.spark, _SMALL_FILES), ThreadPoolExecutor(len(checks)) as pool:
+            in_thread = inheritable_thread_target(self.spark)
+            runs = [pool.submit(in_thread(self._run_check), check, messages) for check in checks]
+            for run in runs:
+                run.result()
+
+    def _run_check(self, check: Callable[[DataFrame], None], messages: DataFrame) -> None:
+        with temporary_staging(self.spark):
+            check(messages)
+
+    def _verify_lag(self, messages: DataFrame) -> None:
         if behind := lag_by_group(messages, self.commits()).where("n_unread > 0").first():
             raise DeploymentError(
                 f"{behind.group_id} has not read {behind.n_unread} messages"
                 f" of {behind.topic}, partition {behind.partition_id}"
             )
-        for member in self.members:
+
+    def _verify_totals(self, messages: DataFrame) -> None:
+        """The topic is decoded once, however many counters there are."""
+        if not (counters := [member for member in self.members if member.profile]):
+            return
+        startups = counted_startups(with_line(messages), UNFILTERED).select(
+            *POSITION, "start_time_ms", "city", passes_validation().alias("is_valid")
+        )
+        startups = staged(startups, "startups")
+        for member in counters:
             store = self.store(member)
-            consumed = within(messages, store.read(CONSUMED))
-            if member.profile:
-                stored, due = store.read(COUNTER_TOTALS), _totals(consumed, member.profile)
-            else:
+            due = _totals(within(startups, store.read(CONSUMED)), member.profile)
+            _compare(member, store.read(COUNTER_TOTALS), due)
+
+    def _verify_archive(self, messages: DataFrame) -> None:
+        for member in self.members:
+            if not member.profile:
+                consumed = within(messages, self.store(member).read(CONSUMED))
                 stored = _line_counts(read_archive(self.spark, self.archive_root))
-                due = _line_counts(bucketed_lines(consumed))
-            key, count = stored.columns[:-1], stored.columns[-1]
-            both = stored.union(due.withColumn(count, -F.col(count)))
-            if wrong := both.groupBy(key).agg(F.sum(count).alias("n")).where("n != 0").first():
-                raise DeploymentError(f"{member.group} is off by {wrong.n} in {wrong[0]}")
+                _compare(member, stored, _line_counts(bucketed_lines(consumed)))
+
+
+def _compare(member: Member, stored: DataFrame, due: DataFrame) -> None:
+    """Both have the same columns: a key, and last a count."""
+    key, count = stored.columns[:-1], stored.columns[-1]
+    both = stored.union(due.withColumn(count, -F.col(count)))
+    # Unsorted, the first row would be looked for in several jobs, one after the other.
+    wrong = both.groupBy(key).agg(F.sum(count).alias("n")).where("n != 0").orderBy(key).first()
+    if wrong:
+        raise DeploymentError(f"{member.group} is off by {wrong.n} in {wrong[0]}")
 
 
-def _totals(messages: DataFrame, profile: Profile) -> DataFrame:
-    counts = count_by_day_and_city(counted_startups(with_line(messages), profile))
+def _totals(startups: DataFrame, profile: Profile) -> DataFrame:
+    counts = count_by_day_and_city(startups.where("is_valid") if profile.validates else startups)
     return counts.select(profile.layout.row_key().alias("row_key"), "click_count")
 
 
 def _line_counts(lines: DataFrame) -> DataFrame:
-    pieces = lines.withColumn("line", F.explode(F.split("line", LINE_END)))
+    # Splitting compiles its pattern for every row, and hardly any line needs it.
+    split = F.when(F.col("line").contains(LINE_END), F.split("line", LINE_END))
+    pieces = lines.withColumn("line", F.explode(split.otherwise(F.array("line"))))
     return pieces.selectExpr("bucket_path", "xxhash64(line) AS line_hash", "1L AS n_lines")
 
 
