@@ -13,11 +13,13 @@ from apptrail.functions.conditions import all_present
 from apptrail.functions.lines import contains_any, may_have_key
 from apptrail.functions.times import day_number, day_text, has_date, wall_clock_ms
 from apptrail.operators import records
-from apptrail.operators.plain_records import with_plain_fields
+from apptrail.operators.plain_startups import plain_startup
 from apptrail.schemas import ERROR, MARKERS, PAGE_VISIT, RECORD_KINDS, STARTUP
 
 # The columns that a validated startup must have.
 REQUIRED_COLUMNS = ("city", "user_id", "app_id")
+# The columns that say under which day and city a startup counts.
+COUNTING_COLUMNS = ("start_time_ms", "city")
 OTHER_MARKERS = (ERROR.marker, PAGE_VISIT.marker)
 
 COUNTED = "counted"
@@ -75,16 +77,59 @@ def disposition(profile: Profile) -> Column:
     return F.coalesce(*labels, F.lit(COUNTED))
 
 
-def with_plain_disposition(lines: DataFrame, profile: Profile) -> DataFrame:
-    """Add the startup columns and ``reason``, where it is plain that nothing is wrong with a line.
+def with_plain_disposition(
+    lines: DataFrame,
+    profile: Profile,
+    columns: Sequence[str] = tuple(STARTUP.columns),
+    line: str = "line",
+) -> DataFrame:
+    """Add startup ``columns`` and ``reason``, where it is plain that nothing is wrong with a line.
+
+    For all other lines the reason is null, and :func:`disposition` has to find it. The start time
+    must be among the columns. ``line`` may also name a payload that was not yet read as text.
+    """
+    required = ("app_version", *REQUIRED_COLUMNS) if profile.validates else ()
+    reason = F.when(F.col("is_other"), OTHER_KIND).when(has_date("start_time_ms"), COUNTED)
+    return (
+        lines.withColumn("plain", plain_startup(line, columns, required, OTHER_MARKERS))
+        .selectExpr("* EXCEPT (plain)", "plain.*")
+        .withColumn("reason", reason)
+        .drop("is_other")
+    )
+
 
-    For all other lines the reason is null, and :func:`disposition` has to find it.
+def sifted(messages: DataFrame, profile: Profile) -> DataFrame:
+    """The messages that are not plainly of another kind, with ``is_counted`` if that is plain.
+
+    Those get the ``COUNTING_COLUMNS`` in place of their payload. The others have to be decoded.
     """
-    is_counted = F.col("is_plain_record") & has_date("start_time_ms")
-    if profile.validates:
-        is_counted &= passes_validation()
-    reason = F.when(F.col("is_plain_other"), OTHER_KIND).when(is_counted, COUNTED)
-    return with_plain_fields(lines, STARTUP, OTHER_MARKERS).withColumn("reason", reason)
+    labelled = with_plain_disposition(messages, profile, COUNTING_COLUMNS, "msg_value")
+    return labelled.where(f"reason IS DISTINCT FROM '{OTHER_KIND}'").selectExpr(
+        "* EXCEPT (reason, msg_value)",
+        "reason IS NOT NULL AS is_counted",
+        "if(reason IS NULL, msg_value, NULL) AS msg_value",
+    )
+
+
+def plain_counts(
+    messages: DataFrame,
+    profile: Profile,
+    zone: str,
+    apart_by: Sequence[str],
+    kept: Sequence[str] = (),
+) -> DataFrame:
+    """``n_messages`` by day number and city for what plainly ``is_counted``, in one pass.
+
+    Messages that have to be decoded get rows by their payload and their ``kept`` columns instead.
+    """
+    rows = sifted(messages.select(*apart_by, *kept, "msg_value"), profile)
+    counted_as = (f"if(is_counted, {name}, NULL) AS {name}" for name in ("day", "city"))
+    own_row = (f"if(is_counted, NULL, {name}) AS {name}" for name in kept)
+    return (
+        with_day_and_city(rows, zone)
+        .groupBy(*apart_by, "is_counted", "msg_value", *map(F.expr, (*counted_as, *own_row)))
+        .agg(F.expr("count(*) AS n_messages"))
+    )
 
 
 def is_quarantined(label: str) -> Column:

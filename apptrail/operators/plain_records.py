@@ -8,12 +8,9 @@ search for those bytes. All other lines need the decoder in ``records.py``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apptrail.functions.lines import contains_any
 from apptrail.schemas import Field, RecordKind
 
 # Far below the parser's own limits on the length of a key or a value.
@@ -24,36 +21,25 @@ _PRINTABLE = (chr(code) for code in range(0x20, 0x7F) if chr(code) not in '"\\')
 _ASCII = "[" + "".join(f"\\{char}" if char in "[]^&-" else char for char in _PRINTABLE) + "]*"
 # U+FDD0 begins the marks that the full decoder takes out of a value.
 _BEYOND_ASCII = r"[^\x00-\x7e\x{fdd0}]+"
-_ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
 _DIGITS_THAT_FIT = {"int": 9, "bigint": 18}
 
 _PLAIN_VALUES = {
     "string": f'"{_ASCII}(?:"|(?:{_BEYOND_ASCII}{_ASCII})++")',
     **{name: f"(?:-?[1-9][0-9]{{0,{n - 1}}}|0)" for name, n in _DIGITS_THAT_FIT.items()},
 }
-_ANY_TEXT = f'"{_ASCII}(?:"|(?:(?:{_ESCAPE}|{_BEYOND_ASCII}){_ASCII})++")'
-_ANY_MEMBER = f'{_ASCII}": ?(?:{_ANY_TEXT}|{_PLAIN_VALUES["bigint"]}|null|true|false)'
 
 
-def with_plain_fields(
-    lines: DataFrame, kind: RecordKind, other_keys: Sequence[str] = (), prefix: str = ""
-) -> DataFrame:
-    """Add ``is_plain_record`` and ``is_plain_other``, and the typed columns of ``kind``.
+def with_plain_fields(lines: DataFrame, kind: RecordKind, prefix: str = "") -> DataFrame:
+    """Add ``is_plain_record`` and the typed columns of ``kind``.
 
     A plain record has no key outside the kind, and its columns are those that full decoding gives.
     In all other lines they are null. Their names begin with ``prefix``.
-    A plain other line has one of ``other_keys``, which must lie outside the kind, at its top level.
     """
-    shape = (
-        F.when(F.octet_length("line") > MAX_PLAIN_BYTES, None)
-        .when(contains_any("line", map(_label, other_keys)), F.when(_is_flat(_ANY_MEMBER), False))
-        .when(_is_flat(_member_of(kind)), True)
-    )
+    shape = F.when(F.octet_length("line") <= MAX_PLAIN_BYTES, _is_flat(_member_of(kind)))
     # The generator makes sure that a line is matched once.
     return lines.select("*", F.explode(F.array(shape)).alias("is_of_kind")).selectExpr(
         "* EXCEPT (is_of_kind)",
         "is_of_kind IS TRUE AS is_plain_record",
-        "is_of_kind IS FALSE AS is_plain_other",
         *(f"if(is_of_kind, {_typed(own)}, NULL) AS {prefix}{own.column}" for own in kind.fields),
     )
 

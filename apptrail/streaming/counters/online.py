@@ -15,8 +15,8 @@ from apptrail.operators.dispositions import (
     Profile,
     disposition,
     is_quarantined,
+    plain_counts,
     with_day_and_city,
-    with_plain_disposition,
 )
 from apptrail.operators.offsets import DEFAULT_GROUP, group_positions
 from apptrail.operators.totals import accumulate, stored_totals
@@ -77,14 +77,11 @@ def start_counter(
 
 
 def _summary(messages: DataFrame, profile: Profile, zone: str) -> DataFrame:
-    """Count the plainly good messages in one pass. Each other one keeps a row, with no reason."""
-    labelled = with_day_and_city(with_plain_disposition(records.with_line(messages), profile), zone)
-    counted_as = (f"if(reason = '{COUNTED}', {c}, NULL) AS {c}" for c in ("day", "city"))
-    own_row = (f"if(reason IS NULL, {c}, NULL) AS {c}" for c in ("msg_offset", "msg_value"))
-    return (
-        labelled.groupBy(STEP, *PARTITION, "reason", *map(F.expr, (*counted_as, *own_row)))
-        .agg(F.expr("count(*) AS n_messages"))
-        .withColumn("n_startups", F.expr(f"if(reason = '{COUNTED}', n_messages, 0)"))
+    """Count the plainly good startups. Each message in doubt keeps a row, with no reason."""
+    return plain_counts(messages, profile, zone, [STEP, *PARTITION], ["msg_offset"]).selectExpr(
+        "* EXCEPT (is_counted)",
+        f"if(is_counted, '{COUNTED}', NULL) AS reason",
+        "if(is_counted, n_messages, 0) AS n_startups",
     )
 
 
