@@ -8,8 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from apptrail.operators.dispositions import count_by_day_and_city, counted_startups
+from apptrail.functions.times import day_text
+from apptrail.operators.dispositions import (
+    VALIDATED,
+    count_by_day_and_city,
+    counted_startups,
+    plain_counts,
+)
 from apptrail.operators.records import with_line
+from apptrail.operators.totals import accumulate
 from apptrail.sinks.job_tables import BY_DAY
 from apptrail.sinks.store import STEP, Store, Table
 from apptrail.streaming.consumer import Intake, start_consumer
@@ -32,8 +39,7 @@ def start_running_counts(
     """
 
     def process(batch: Intake) -> None:
-        counts = count_by_day_and_city(counted_startups(with_line(batch.rows)), zone, [STEP])
-        changed = batch.added_by_step(DAILY_COUNTS, counts)
+        changed = batch.added_by_step(DAILY_COUNTS, _counts(batch, zone))
         if publish_updates:
             changed = batch.keep(changed)
             feed = changed.withColumn("trigger_no", F.col(STEP).cast("long") + batch.number)
@@ -47,6 +53,23 @@ def start_running_counts(
     )
 
 
+def _counts(batch: Intake, zone: str) -> DataFrame:
+    """Each batch's validated startups by day and city.
+
+    Setting the plain lines apart takes a shuffle of its own, which pays when batches share a scan.
+    """
+    if batch.steps == 1:
+        return count_by_day_and_city(counted_startups(with_line(batch.rows)), zone, [STEP])
+    summary = batch.keep(plain_counts(batch.rows, VALIDATED, zone, [STEP]))
+    plain = summary.where("is_counted").select(
+        STEP, day_text("day").alias("day"), "city", F.col("n_messages").alias("click_count")
+    )
+    in_doubt = summary.where("NOT is_counted").select(STEP, "msg_value", "n_messages")
+    startups = counted_startups(with_line(in_doubt))
+    decoded = count_by_day_and_city(startups, zone, [STEP], click_count=F.sum("n_messages"))
+    return accumulate(plain, decoded, [STEP, *DAILY_COUNTS.key])
+
+
 def _caught_up(
     spark: SparkSession, data_dir: str, max_messages_per_batch: int, publish_updates: bool
 ) -> Store:
