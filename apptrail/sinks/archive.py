@@ -36,16 +36,18 @@ def stage_buckets(lines: DataFrame, staging: Folder, label: str | None = None) -
     The lines are read once. A quiet minute gets one file, and Spark splits a busy one over as
     many tasks as its bytes need. No other write to the archive may have had the same label.
     """
-    folders = (
-        F.expr(f"'{name}=' || {_part_of_bucket(level)}")
-        for level, name in enumerate(BUCKET_FOLDERS, 1)
-    )
-    name = F.concat_ws("/", *folders, F.lit(f"part-{label or uuid.uuid4().hex}"))
+    levels, stem = BUCKET_FOLDERS, f"part-{label or uuid.uuid4().hex}"
+
+    def full_name(bucket: str | None) -> str:
+        parts = [] if bucket is None else f"{bucket}//".split("/")
+        return "/".join([*(f"{level}={part}" for level, part in zip(levels, parts)), stem])
+
     gathered = lines.select("bucket_path", "line").hint("rebalance", "bucket_path")
-    records = gathered.sortWithinPartitions("bucket_path").select(name.alias("name"), _content())
+    name = F.col("bucket_path").alias("name")
+    records = gathered.sortWithinPartitions("bucket_path").select(name, _content())
     task_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(FILE_BYTES)}
     with defaulting(lines.sparkSession, task_size):
-        stage_files(records, staging, FILE_BYTES)
+        stage_files(records, staging, FILE_BYTES, full_name)
 
 
 def write_buckets(lines: DataFrame, root: str) -> None:
@@ -74,10 +76,5 @@ def replace_buckets(lines: DataFrame, root: str, journal_path: str) -> None:
         stage_buckets(lines, entry / "new")
 
 
-def _part_of_bucket(level: int) -> str:
-    """SQL for what ``split_part`` gives, which would compile a pattern for every line."""
-    return f"substring_index(substring_index(bucket_path || '//', '/', {level}), '/', -1)"
-
-
 def _content() -> Column:
     return F.concat_ws("", "line", F.lit(LINE_END)).cast("binary").alias("content")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import posixpath
 import sys
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -30,19 +30,27 @@ _MOVES = "source string, target string"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def stage_files(records: DataFrame, staging: Folder, roll_bytes: int | None = None) -> None:
+def stage_files(
+    records: DataFrame,
+    staging: Folder,
+    roll_bytes: int | None = None,
+    full_name: Callable[[str | None], str] | None = None,
+) -> None:
     """Write the binary ``content`` of each task's consecutive records with one ``name`` to a file.
 
     Without ``roll_bytes`` all records of a name must be in one task. With it, a file ends before
     the record that would make it longer, and is named ``<name>-<task>-<number>.txt``. Only what a
     task's successful attempt wrote is listed, so a retry doubles nothing.
+
+    Records may carry a short name, which ``full_name`` spells out once for a whole run of them.
     """
     staging.create()
     uri = staging.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, task, moves = files_under(uri), TaskContext.get().partitionId(), []
-        for (name, number), pieces in groupby(_pieces(batches, roll_bytes), itemgetter(0, 1)):
+        by_file = groupby(_pieces(batches, roll_bytes, full_name), itemgetter(0, 1))
+        for (name, number), pieces in by_file:
             source = uuid.uuid4().hex
             with files.open_output_stream(source) as out:
                 for _, _, content in pieces:
@@ -96,7 +104,11 @@ def move_files(moves: DataFrame, origin: Folder, goal: Folder, reused_names: boo
     spread.mapInArrow(move, _MOVES).write.format("noop").mode("append").save()
 
 
-def _pieces(batches: Iterable[pa.RecordBatch], roll_bytes: int | None) -> Iterator[tuple]:
+def _pieces(
+    batches: Iterable[pa.RecordBatch],
+    roll_bytes: int | None,
+    full_name: Callable[[str | None], str] | None = None,
+) -> Iterator[tuple]:
     """``(name, file number, bytes)``, the bytes being whole records as they lie in the batch."""
     current, number, size = None, 0, 0
     for batch in batches:
@@ -106,6 +118,7 @@ def _pieces(batches: Iterable[pa.RecordBatch], roll_bytes: int | None) -> Iterat
         runs = pc.run_end_encode(batch["name"])
         bounds = pairwise([0, *runs.run_ends.to_pylist()])
         for name, (first, stop) in zip(runs.values.to_pylist(), bounds):
+            name = full_name(name) if full_name else name
             if name != current:
                 current, number, size = name, 0, 0
             while first < stop:

@@ -27,6 +27,11 @@ BUCKET_FOLDERS = ("month", "day", "minute")
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _DAY = re.compile(r"month=[0-9]{6}/day=[0-9]{2}|[0-9]{6}/[0-9]{2}")
 _BUCKET_FILE = r"\A(?:month=)?\d{6}/(?:day=)?\d\d/(?:minute=\d{4}/[^/]+|\d{4})\z"
+# The same for the last four parts of a path. Every line is tested, so a long name is not read.
+_ENDS_IN_BUCKET_FILE = (
+    r"\A(?:(?:month=)?\d{6}/(?:day=)?\d\d/minute=\d{4}/"
+    r"|[^/]*/(?:month=)?\d{6}/(?:day=)?\d\d/\d{4}\z)"
+)
 
 
 def read_archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +67,12 @@ def lines_by_file(
     tasks = spark.sparkContext.defaultParallelism
     with defaulting(spark, {_LISTING_TASKS: str(tasks)}):
         text = spark.read.text(days, lineSep=LINE_END, recursiveFileLookup=True)
-    path = F.col("_metadata.file_path")
-    depth = F.when(F.substring_index(path, "/", -2).startswith("minute="), -4).otherwise(-3)
-    file = F.call_function("substring_index", path, F.lit("/"), depth)
-    lines = text.where(_is_bucket_file(file, first_bucket, last_bucket)).select(
+    tail = F.substring_index("_metadata.file_path", "/", -4)
+    file = F.when(tail.contains("/minute="), tail).otherwise(F.substring_index(tail, "/", -3))
+    is_wanted = tail.rlike(_ENDS_IN_BUCKET_FILE)
+    if first_bucket or last_bucket:
+        is_wanted &= in_buckets(first_bucket, last_bucket, _bucket_of(file))
+    lines = text.where(is_wanted).select(
         _bucket_of(file).alias("bucket_path"),
         unquoted(file).alias("file"),
         line_of("value").alias("line"),

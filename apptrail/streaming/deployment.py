@@ -5,28 +5,30 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from apptrail.functions.buckets import LINE_END
 from apptrail.operators.dispositions import (
+    COUNTING_COLUMNS,
     UNFILTERED,
     VALIDATED,
     Profile,
     count_by_day_and_city,
     counted_startups,
     passes_validation,
+    sifted,
 )
 from apptrail.operators.intervals import within
 from apptrail.operators.offsets import DEFAULT_GROUP, group_positions
 from apptrail.operators.records import with_line
 from apptrail.plans.topic.positions import lag_by_group
 from apptrail.schemas import PARTITION, POSITION
-from apptrail.session import defaulting
+from apptrail.session import COMPILED_METHODS_ONLY, defaulting
 from apptrail.sinks.archive import bucketed_lines
 from apptrail.sinks.job_tables import COUNTER_TOTALS
 from apptrail.sinks.store import Store
@@ -150,15 +152,18 @@ class Deployment:
         The checks run side by side.
         """
         checks = self._verify_lag, self._verify_totals, self._verify_archive
-        with defaulting(self.spark, _SMALL_FILES), ThreadPoolExecutor(len(checks)) as pool:
-            in_thread = inheritable_thread_target(self.spark)
-            runs = [pool.submit(in_thread(self._run_check), check, messages) for check in checks]
-            for run in runs:
-                run.result()
+        with defaulting(self.spark, _SMALL_FILES | COMPILED_METHODS_ONLY):
+            self._side_by_side([partial(check, messages) for check in checks])
+
+    def _side_by_side(self, checks: Sequence[Callable[[], None]]) -> None:
+        def run(check: Callable[[], None]) -> None:
+            with temporary_staging(self.spark):
+                check()
 
-    def _run_check(self, check: Callable[[DataFrame], None], messages: DataFrame) -> None:
-        with temporary_staging(self.spark):
-            check(messages)
+        with ThreadPoolExecutor(len(checks)) as pool:
+            in_thread = inheritable_thread_target(self.spark)
+            for outcome in [pool.submit(in_thread(run), check) for check in checks]:
+                outcome.result()
 
     def _verify_lag(self, messages: DataFrame) -> None:
         if behind := lag_by_group(messages, self.commits()).where("n_unread > 0").first():
@@ -171,21 +176,41 @@ class Deployment:
         """The topic is decoded once, however many counters there are."""
         if not (counters := [member for member in self.members if member.profile]):
             return
-        startups = counted_startups(with_line(messages), UNFILTERED).select(
-            *POSITION, "start_time_ms", "city", passes_validation().alias("is_valid")
+        rows = staged(sifted(messages.select(*POSITION, "msg_value"), VALIDATED), "sifted")
+        in_doubt = rows.where("NOT is_counted").select(*POSITION, "msg_value")
+        decoded = counted_startups(with_line(in_doubt), UNFILTERED).select(
+            *POSITION, *COUNTING_COLUMNS, passes_validation().alias("is_valid")
         )
-        startups = staged(startups, "startups")
-        for member in counters:
-            store = self.store(member)
-            due = _totals(within(startups, store.read(CONSUMED)), member.profile)
-            _compare(member, store.read(COUNTER_TOTALS), due)
+        plain = rows.where("is_counted").withColumn("is_valid", F.lit(True))
+        startups = plain.select(decoded.columns).union(staged(decoded, "startups"))
+        self._side_by_side([partial(self._verify_counter, own, startups) for own in counters])
+
+    def _verify_counter(self, member: Member, startups: DataFrame) -> None:
+        store = self.store(member)
+        due = _totals(within(startups, store.read(CONSUMED)), member.profile)
+        _compare(member, store.read(COUNTER_TOTALS), due)
 
     def _verify_archive(self, messages: DataFrame) -> None:
+        """Lines are shuffled and compared one by one only in a bucket whose digests differ."""
         for member in self.members:
             if not member.profile:
                 consumed = within(messages, self.store(member).read(CONSUMED))
                 stored = _line_counts(read_archive(self.spark, self.archive_root))
-                _compare(member, stored, _line_counts(bucketed_lines(consumed)))
+                due = _line_counts(bucketed_lines(consumed))
+                if bucket := _first_unequal_bucket(stored, due):
+                    is_in_bucket = F.col("bucket_path").eqNullSafe(bucket.bucket_path)
+                    _compare(member, stored.where(is_in_bucket), due.where(is_in_bucket))
+
+
+def _first_unequal_bucket(stored: DataFrame, due: DataFrame) -> Row | None:
+    """A bucket's digest is the number of its lines and the sums of their hashes' halves."""
+    both = stored.union(due.withColumn("n_lines", -F.col("n_lines")))
+    digests = both.groupBy("bucket_path").agg(
+        F.expr("sum(n_lines) AS n_lines"),
+        F.expr("sum(n_lines * shiftright(line_hash, 32)) AS high"),
+        F.expr("sum(n_lines * shiftright(shiftleft(line_hash, 32), 32)) AS low"),
+    )
+    return digests.where("n_lines != 0 OR high != 0 OR low != 0").orderBy("bucket_path").first()
 
 
 def _compare(member: Member, stored: DataFrame, due: DataFrame) -> None:
