@@ -98,15 +98,18 @@ def with_plain_disposition(
     )
 
 
-def sifted(messages: DataFrame, profile: Profile) -> DataFrame:
+def sifted(messages: DataFrame, profile: Profile, keeps_others: bool = False) -> DataFrame:
     """The messages that are not plainly of another kind, with ``is_counted`` if that is plain.
 
     Those get the ``COUNTING_COLUMNS`` in place of their payload. The others have to be decoded.
+    With ``keeps_others`` the messages of other kinds stay too, without their payload.
     """
     labelled = with_plain_disposition(messages, profile, COUNTING_COLUMNS, "msg_value")
-    return labelled.where(f"reason IS DISTINCT FROM '{OTHER_KIND}'").selectExpr(
+    if not keeps_others:
+        labelled = labelled.where(f"reason IS DISTINCT FROM '{OTHER_KIND}'")
+    return labelled.selectExpr(
         "* EXCEPT (reason, msg_value)",
-        "reason IS NOT NULL AS is_counted",
+        f"reason <=> '{COUNTED}' AS is_counted",
         "if(reason IS NULL, msg_value, NULL) AS msg_value",
     )
 

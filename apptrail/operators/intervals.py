@@ -10,7 +10,8 @@ with a third of all messages is spread over many tasks.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame
@@ -88,6 +89,30 @@ def merged(intervals: DataFrame, without: DataFrame | None = None, block: int =
     )
 
 
+def overlaid(sets: Mapping[str, DataFrame]) -> DataFrame:
+    """Several sets of intervals as disjoint ones, with a flag by each set's name if it holds them.
+
+    A set may overlap itself. Where it just goes on in its next interval, the two become one.
+    """
+    named = reduce(DataFrame.union, (own.withColumn("name", F.lit(n)) for n, own in sets.items()))
+    bounds = F.expr("stack(2, from_offset, 1, until_offset, -1) AS (point, step)")
+    sweep = f"OVER (PARTITION BY {', '.join(PARTITION)}, block ORDER BY point)"
+    return (
+        named.select(*PARTITION, "name", block_of("from_offset"), bounds)
+        .repartition(*PARTITION, "block")
+        .groupBy(*PARTITION, "block", "point")
+        .agg(*(F.expr(f"sum(if(name = '{name}', step, 0)) AS {name}") for name in sets))
+        .where(" OR ".join(f"{name} != 0" for name in sets))
+        .selectExpr(
+            *PARTITION,
+            "point AS from_offset",
+            f"lead(point) {sweep} AS until_offset",
+            *(f"sum({name}) {sweep} > 0 AS {name}" for name in sets),
+        )
+        .where(" OR ".join(sets))
+    )
+
+
 def extents(intervals: DataFrame, *more: Column) -> DataFrame:
     """For each partition, the range that its disjoint intervals span and their ``n_messages``."""
     return intervals.groupBy(*PARTITION).agg(
@@ -140,16 +165,21 @@ def inside(messages: DataFrame, ranges: Sequence[tuple]) -> DataFrame:
     return held.where(HOLDS_MESSAGE).select(messages.columns)
 
 
-def within(messages: DataFrame, intervals: DataFrame) -> DataFrame:
-    """The messages whose offset lies in one of the intervals."""
-    wanted = broadcast_if_small(intervals.select(*PARTITION, "from_offset", "until_offset"))
-    wanted = wanted.toDF("wanted_topic", "wanted_partition", "wanted_from", "wanted_until")
+def within(messages: DataFrame, intervals: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
+    """The messages whose offset lies in one of the intervals.
+
+    Given the ``flags`` of :func:`overlaid` intervals, all messages stay and get those of their
+    interval, or null.
+    """
+    wanted = broadcast_if_small(intervals.select(*PARTITION, "from_offset", "until_offset", *flags))
+    wanted = wanted.toDF("wanted_topic", "wanted_partition", "wanted_from", "wanted_until", *flags)
     is_wanted = F.expr(
         "topic = wanted_topic AND partition_id = wanted_partition"
         " AND msg_offset >= wanted_from AND msg_offset < wanted_until"
     )
     in_block = slot_of("msg_offset", BLOCK) == slot_of("wanted_from", BLOCK)
-    return messages.join(wanted, is_wanted & in_block, "left_semi")
+    joined = messages.join(wanted, is_wanted & in_block, "left" if flags else "left_semi")
+    return joined.drop("wanted_topic", "wanted_partition", "wanted_from", "wanted_until")
 
 
 def counted_down(intervals: DataFrame) -> DataFrame:

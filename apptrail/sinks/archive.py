@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +22,13 @@ from apptrail.sources.archive import BUCKET_FOLDERS, archive_files
 FILE_BYTES = 128 << 20
 
 
-def bucketed_lines(messages: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Every message that has a payload, unparsed, as ``bucket_path`` and ``line``."""
+def bucketed_lines(messages: DataFrame, zone: str = "UTC", kept: Sequence[str] = ()) -> DataFrame:
+    """Every message that has a payload, unparsed, as ``bucket_path``, ``line`` and ``kept``."""
     return (
         messages.where("msg_value IS NOT NULL")
         .withColumn("clock_ms", wall_clock_ms("unix_millis(arrived_at)", zone))
-        .select(bucket_of("clock_ms").alias("bucket_path"), line_of("msg_value").alias("line"))
+        .withColumns({"bucket_path": bucket_of("clock_ms"), "line": line_of("msg_value")})
+        .select("bucket_path", "line", *kept)
     )
 
 

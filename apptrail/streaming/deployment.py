@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from apptrail.functions.buckets import LINE_END
+from apptrail.functions.times import DAY_MS, floor_to
 from apptrail.operators.dispositions import (
     COUNTING_COLUMNS,
     UNFILTERED,
@@ -23,7 +24,7 @@ from apptrail.operators.dispositions import (
     passes_validation,
     sifted,
 )
-from apptrail.operators.intervals import within
+from apptrail.operators.intervals import overlaid, within
 from apptrail.operators.offsets import DEFAULT_GROUP, group_positions
 from apptrail.operators.records import with_line
 from apptrail.plans.topic.positions import lag_by_group
@@ -45,6 +46,12 @@ from apptrail.workspace import new_folder, staged, temporary_staging
 _POLL_SECONDS = 0.2
 # Spark takes opening a file to cost as much as 4 MB, and would start a task for every few minutes.
 _SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
+# A bucket's digest sums these over its lines: their number, and the halves of their hashes.
+_DIGEST = {
+    "n_lines": "n_lines",
+    "high": "n_lines * shiftright(line_hash, 32)",
+    "low": "n_lines * shiftright(shiftleft(line_hash, 32), 32)",
+}
 
 
 class DeploymentError(RuntimeError):
@@ -149,11 +156,47 @@ class Deployment:
 
         No group may lag, and each job's output must be just what its consumed messages give in a
         batch: every total of a counter, and every line of the archive with its number of copies.
-        The checks run side by side.
+        The topic is read once for all checks, which then run side by side.
         """
-        checks = self._verify_lag, self._verify_totals, self._verify_archive
-        with defaulting(self.spark, _SMALL_FILES | COMPILED_METHODS_ONLY):
-            self._side_by_side([partial(check, messages) for check in checks])
+        settings = _SMALL_FILES | COMPILED_METHODS_ONLY
+        with defaulting(self.spark, settings), temporary_staging(self.spark):
+            summary = staged(self._summary(messages), "summary")
+            self._side_by_side(
+                [
+                    partial(self._verify_lag, summary, messages),
+                    partial(self._verify_totals, summary),
+                    partial(self._verify_archive, summary, messages),
+                ]
+            )
+
+    def _summary(self, messages: DataFrame) -> DataFrame:
+        """All that the checks need of the topic, from one pass.
+
+        A row that ``is_partition`` has its last offset, and one that ``is_bucket`` the digest of
+        its lines. The others count plain startups by day and city, and messages in doubt by their
+        payload. Digests and counts are kept apart by the jobs that have consumed the messages.
+        """
+        consumed = {self._consumed_flag(m): self.store(m).read(CONSUMED) for m in self.members}
+        flags = list(consumed)
+        rows = sifted(_with_line_hashes(messages), VALIDATED, keeps_others=True)
+        by_content = [*flags, "is_counted", *COUNTING_COLUMNS, "msg_value"]
+        groupings = [PARTITION, [*flags, "bucket_path"], by_content]
+        return (
+            within(rows, overlaid(consumed), flags)
+            .withColumn("start_time_ms", floor_to("if(is_counted, start_time_ms, 0)", DAY_MS))
+            .groupingSets(groupings, *PARTITION, "bucket_path", *by_content)
+            .agg(
+                F.expr("grouping(partition_id) = 0 AS is_partition"),
+                F.expr("grouping(bucket_path) = 0 AS is_bucket"),
+                F.expr("max(msg_offset) AS msg_offset"),
+                F.expr("max(arrived_at) AS arrived_at"),
+                F.expr("count_if(line_no = 0) AS n_messages"),
+                *(F.expr(f"sum({term}) AS {name}") for name, term in _DIGEST.items()),
+            )
+        )
+
+    def _consumed_flag(self, member: Member) -> str:
+        return f"is_consumed_{self.members.index(member)}"
 
     def _side_by_side(self, checks: Sequence[Callable[[], None]]) -> None:
         def run(check: Callable[[], None]) -> None:
@@ -165,51 +208,74 @@ class Deployment:
             for outcome in [pool.submit(in_thread(run), check) for check in checks]:
                 outcome.result()
 
-    def _verify_lag(self, messages: DataFrame) -> None:
-        if behind := lag_by_group(messages, self.commits()).where("n_unread > 0").first():
+    def _verify_lag(self, summary: DataFrame, messages: DataFrame) -> None:
+        """Unread messages are counted only if a group has not passed a partition's last one."""
+        commits = self.commits()
+
+        def first_behind(rows: DataFrame) -> Row | None:
+            return lag_by_group(rows, commits).where("n_unread > 0").first()
+
+        if first_behind(summary.where("is_partition")) and (behind := first_behind(messages)):
             raise DeploymentError(
                 f"{behind.group_id} has not read {behind.n_unread} messages"
                 f" of {behind.topic}, partition {behind.partition_id}"
             )
 
-    def _verify_totals(self, messages: DataFrame) -> None:
-        """The topic is decoded once, however many counters there are."""
+    def _verify_totals(self, summary: DataFrame) -> None:
+        """Payloads in doubt are decoded once, however many counters there are."""
         if not (counters := [member for member in self.members if member.profile]):
             return
-        rows = staged(sifted(messages.select(*POSITION, "msg_value"), VALIDATED), "sifted")
-        in_doubt = rows.where("NOT is_counted").select(*POSITION, "msg_value")
+        kept = *map(self._consumed_flag, counters), "n_messages"
+        in_doubt = summary.where("msg_value IS NOT NULL").select(*kept, "msg_value")
         decoded = counted_startups(with_line(in_doubt), UNFILTERED).select(
-            *POSITION, *COUNTING_COLUMNS, passes_validation().alias("is_valid")
+            *kept, *COUNTING_COLUMNS, passes_validation().alias("is_valid")
         )
-        plain = rows.where("is_counted").withColumn("is_valid", F.lit(True))
-        startups = plain.select(decoded.columns).union(staged(decoded, "startups"))
+        plain = summary.where("is_counted").withColumn("is_valid", F.lit(True))
+        startups = staged(plain.select(decoded.columns).union(decoded), "startups")
         self._side_by_side([partial(self._verify_counter, own, startups) for own in counters])
 
     def _verify_counter(self, member: Member, startups: DataFrame) -> None:
-        store = self.store(member)
-        due = _totals(within(startups, store.read(CONSUMED)), member.profile)
-        _compare(member, store.read(COUNTER_TOTALS), due)
+        due = _totals(startups.where(self._consumed_flag(member)), member.profile)
+        _compare(member, self.store(member).read(COUNTER_TOTALS), due)
 
-    def _verify_archive(self, messages: DataFrame) -> None:
-        """Lines are shuffled and compared one by one only in a bucket whose digests differ."""
+    def _verify_archive(self, summary: DataFrame, messages: DataFrame) -> None:
+        """Lines are read again and compared one by one only in a bucket whose digests differ."""
         for member in self.members:
             if not member.profile:
-                consumed = within(messages, self.store(member).read(CONSUMED))
+                digests = summary.where("is_bucket").where(self._consumed_flag(member))
                 stored = _line_counts(read_archive(self.spark, self.archive_root))
-                due = _line_counts(bucketed_lines(consumed))
-                if bucket := _first_unequal_bucket(stored, due):
+                if bucket := _first_unequal_bucket(stored, digests):
+                    consumed = within(messages, self.store(member).read(CONSUMED))
+                    due = _line_counts(bucketed_lines(consumed))
                     is_in_bucket = F.col("bucket_path").eqNullSafe(bucket.bucket_path)
                     _compare(member, stored.where(is_in_bucket), due.where(is_in_bucket))
 
 
+def _with_line_hashes(messages: DataFrame) -> DataFrame:
+    """The messages beside their :func:`_line_counts`. Only ``line_no`` 0 has the payload."""
+    # A message without a payload has no line, but it can be unread like any other.
+    filled = messages.selectExpr(
+        *POSITION,
+        "arrived_at",
+        "msg_value IS NOT NULL AS has_line",
+        "coalesce(msg_value, X'') AS msg_value",
+    )
+    lines = _line_counts(bucketed_lines(filled, kept=filled.columns), *filled.columns, "line_no")
+    return lines.withColumns(
+        {
+            "n_lines": F.expr("if(has_line, n_lines, 0)"),
+            "msg_value": F.expr("if(line_no = 0, msg_value, NULL)"),
+        }
+    )
+
+
 def _first_unequal_bucket(stored: DataFrame, due: DataFrame) -> Row | None:
-    """A bucket's digest is the number of its lines and the sums of their hashes' halves."""
-    both = stored.union(due.withColumn("n_lines", -F.col("n_lines")))
-    digests = both.groupBy("bucket_path").agg(
-        F.expr("sum(n_lines) AS n_lines"),
-        F.expr("sum(n_lines * shiftright(line_hash, 32)) AS high"),
-        F.expr("sum(n_lines * shiftright(shiftleft(line_hash, 32), 32)) AS low"),
+    """The first bucket whose ``stored`` lines do not add up to the digests that are ``due``."""
+    terms = (f"{term} AS {name}" for name, term in _DIGEST.items())
+    both = stored.selectExpr("bucket_path", *terms).union(
+        due.select("bucket_path", *(-F.col(name) for name in _DIGEST))
     )
+    digests = both.groupBy("bucket_path").agg(*(F.sum(name).alias(name) for name in _DIGEST))
     return digests.where("n_lines != 0 OR high != 0 OR low != 0").orderBy("bucket_path").first()
 
 
@@ -224,15 +290,17 @@ def _compare(member: Member, stored: DataFrame, due: DataFrame) -> None:
 
 
 def _totals(startups: DataFrame, profile: Profile) -> DataFrame:
-    counts = count_by_day_and_city(startups.where("is_valid") if profile.validates else startups)
+    counted = startups.where("is_valid") if profile.validates else startups
+    counts = count_by_day_and_city(counted, click_count=F.sum("n_messages"))
     return counts.select(profile.layout.row_key().alias("row_key"), "click_count")
 
 
-def _line_counts(lines: DataFrame) -> DataFrame:
+def _line_counts(lines: DataFrame, *kept: str) -> DataFrame:
     # Splitting compiles its pattern for every row, and hardly any line needs it.
     split = F.when(F.col("line").contains(LINE_END), F.split("line", LINE_END))
-    pieces = lines.withColumn("line", F.explode(split.otherwise(F.array("line"))))
-    return pieces.selectExpr("bucket_path", "xxhash64(line) AS line_hash", "1L AS n_lines")
+    piece = F.posexplode(split.otherwise(F.array("line"))).alias("line_no", "piece")
+    pieces = lines.select("*", piece)
+    return pieces.selectExpr(*kept, "bucket_path", "xxhash64(piece) AS line_hash", "1L AS n_lines")
 
 
 def consumer_groups_job(

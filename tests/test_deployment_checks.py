@@ -1,12 +1,17 @@
-"""A deployment's checks shuffle and decode little, and still find every difference."""
+"""A deployment's checks read, shuffle and decode little, and still find every difference."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
 from apptrail.operators.dispositions import counted_startups
+from apptrail.operators.intervals import INTERVALS_SCHEMA, overlaid, within
+from apptrail.schemas import POSITION_SCHEMA
 from apptrail.streaming import deployment
 from apptrail.streaming.deployment import MEMBERS, Deployment, DeploymentError
+from tests.comparing import bag
 from tests.made_up import deliver, messages_of, startup_line
 
 
@@ -41,3 +46,53 @@ def test_the_totals_are_checked_without_parsing_plain_lines(spark, settings, tmp
     monkeypatch.setattr(deployment, "counted_startups", noting)
     jobs.verify(settings.topic.read(spark))
     assert sorted(decoded) == sorted(odd)
+
+
+def test_all_checks_share_one_pass_over_odd_messages(spark, settings, tmp_path):
+    # These are made up for the test, some corrupted on purpose. The first is before the start.
+    broken_up = startup_line().replace(",", ",\r\n")
+    odd = [None, "", "a\r\nb\r\n", b"\xff", startup_line(city=None), '{"errorMajor":"x"}']
+    sent = messages_of([startup_line(), broken_up, startup_line(), *odd], -1)
+    deliver(settings, sent + sent[1:4])
+    folder, archive = str(tmp_path / "jobs"), str(tmp_path / "archive")
+    jobs = Deployment(spark, settings.topic, folder, archive, rate_per_partition=None, drain=True)
+    jobs.run()
+    messages, n_read = settings.topic.read(spark), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    jobs.verify(messages.mapInArrow(counting, messages.schema))
+    assert n_read.value == len(sent) + 3
+    with pytest.raises(DeploymentError, match="counter_all is off by 2 in Elm"):
+        jobs.verify(messages.distinct())
+
+
+def test_every_unread_message_counts_as_lag(spark, settings, tmp_path):
+    folder, archive = str(tmp_path / "jobs"), str(tmp_path / "archive")
+    jobs = Deployment(spark, settings.topic, folder, archive, MEMBERS[1:], None, drain=True)
+    jobs.verify(settings.topic.read(spark))
+    deliver(settings, messages_of(["a"]))
+    jobs.run()
+    late = messages_of([None, '{"errorMajor":"x"}', "a\r\nb"], partition_id=1)
+    deliver(settings, late + late[:1])
+    replace(jobs, members=MEMBERS[2:]).run()
+    with pytest.raises(DeploymentError, match="counter_validated has not read 4 .* partition 1"):
+        jobs.verify(settings.topic.read(spark))
+
+
+def test_one_join_tells_which_sets_hold_each_message(spark):
+    spans = {"a": [(0, 0, 2), (0, 1, 3), (0, 3, 4)], "b": [(0, 2, 5), (1, 0, 1)], "c": []}
+    sets = {
+        name: spark.createDataFrame([("logs", *span) for span in own], INTERVALS_SCHEMA)
+        for name, own in spans.items()
+    }
+    held = [("logs", 0, n, n < 4, n >= 2, False) for n in (0, 1, 1, 2, 3, 4)]
+    held.append(("logs", 1, 0, False, True, False))
+    outside = [("logs", 0, 5), ("logs", 1, 1), ("other", 0, 1), (None, 0, 1), ("logs", 0, None)]
+    due = held + [(*position, None, None, None) for position in outside]
+    messages = spark.createDataFrame([row[:3] for row in due], POSITION_SCHEMA)
+    assert overlaid(sets).where("from_offset = 2").first().until_offset == 4
+    assert bag(within(messages, overlaid(sets), list(sets))) == bag(due)
