Parse only doubtful messages in strict_validation_gate

Symptom: The gate parsed every message and typed the fields of all three record kinds, only to learn whether it was usable.
Evidence: On 1.5 million messages the decoding stage took 55 s of JVM CPU and the counting stage 1 s.
Fix: A built-in regex filter on the scan drops the messages that it proves usable. All others go through the same decoder as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1230 -> 330 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 102 -> 21 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6548 -> 962 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.63 GB, longest task 166 -> 27 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1252 -> 310 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 104 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apptrail.schemas import Field, RecordKind
+from apptrail.functions.times import FIRST_DATED_MS, LAST_DATED_MS
+from apptrail.schemas import RECORD_KINDS, STARTUP, Field, RecordKind
 
 # Far below the parser's own limits on the length of a key or a value.
 MAX_PLAIN_BYTES = 1 << 14
@@ -22,6 +23,9 @@ _ASCII = "[" + "".join(f"\\{char}" if char in "[]^&-" else char for char in _PRI
 # U+FDD0 begins the marks that the full decoder takes out of a value.
 _BEYOND_ASCII = r"[^\x00-\x7e\x{fdd0}]+"
 _DIGITS_THAT_FIT = {"int": 9, "bigint": 18}
+_DIGITS_WITH_DATE = len(str(min(-FIRST_DATED_MS, LAST_DATED_MS))) - 1
+# An escape, or characters beyond ASCII. U+FFFD may stand for invalid bytes, so it is none of them.
+_SPECIAL = r'(?:\\["\\/bfnrt]|\\u[0-9a-fA-F]{4}|[^\x00-\x7e\x{fffd}]+)'
 
 _PLAIN_VALUES = {
     "string": f'"{_ASCII}(?:"|(?:{_BEYOND_ASCII}{_ASCII})++")',
@@ -44,6 +48,37 @@ def with_plain_fields(lines: DataFrame, kind: RecordKind, prefix: str = "") -> D
     )
 
 
+def is_surely_usable(payload: str) -> Column:
+    """Whether a pattern proves that a payload decodes, and if as a startup, with a date.
+
+    No field is read, so this takes more than plain records: escapes, nulls, fractions, quoted
+    numbers and text after the object. Other payloads may be usable all the same. Never null.
+    """
+    line, is_record = F.col(payload).cast("string"), F.lit(False)
+    for kind in RECORD_KINDS:
+        needed = kind.marker if kind.needs_marker else kind.time_key
+        is_record |= line.contains(_label(needed)) & line.rlike(_usable_object(kind))
+    return F.when(F.octet_length(payload) <= MAX_PLAIN_BYTES, is_record).otherwise(False)
+
+
+def _usable_object(kind: RecordKind) -> str:
+    """No quote may follow the object, so that ``"key":`` can only be one of its keys."""
+    keys: dict[str, list[str]] = {}
+    for field in kind.fields:
+        keys.setdefault(_usable_value(field), []).append(field.key)
+    members = "|".join(f'(?:{"|".join(own)})": ?(?:{value})' for value, own in keys.items())
+    return rf'\A *\x7b(?:"(?:{members})(?:, ?(?=")|(?=\x7d)))++\x7d[^"]*\z'
+
+
+def _usable_value(field: Field) -> str:
+    if not field.is_number:
+        return f'"{_ASCII}(?:"|(?:{_SPECIAL}{_ASCII})++")|null'
+    needs_date = field.key == STARTUP.time_key
+    digits = _DIGITS_WITH_DATE if needs_date else _DIGITS_THAT_FIT[field.type]
+    number = rf"(?:-?[1-9][0-9]{{0,{digits - 1}}}|0)(?:\.[0-9]{{1,18}})?"
+    return f'{number}|"{number}"' + ("" if needs_date else "|null")
+
+
 def _is_flat(member: str) -> Column:
     """Whether the line is an object of such members, each given without its opening quote."""
     # The braces are spelt in hex because ``explain("codegen")`` fails on unbalanced ones.

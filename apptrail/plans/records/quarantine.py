@@ -19,7 +19,9 @@ from apptrail.operators.dispositions import (
     with_usable_kind,
 )
 from apptrail.operators.joins import broadcast_if_small
+from apptrail.operators.plain_records import is_surely_usable
 from apptrail.schemas import PARTITION, POSITION, STARTUP
+from apptrail.session import compiled_apart
 from apptrail.sinks.tables import append_missing
 from apptrail.sources.tables import read_messages
 from apptrail.workspace import new_folder, staged
@@ -57,10 +59,12 @@ def check_partitions(messages: DataFrame, strict: bool = False) -> DataFrame:
     """Per partition, where a job that stops at the first unusable message would stop.
 
     ``n_blocked`` counts the messages from there on. With ``strict``, a bad message raises
-    :class:`BadMessageError` with its position instead.
+    :class:`BadMessageError` with its position instead. Only messages that a pattern cannot prove
+    usable are decoded.
     """
+    in_doubt = compiled_apart(messages.where(~is_surely_usable("msg_value")))
     faults = broadcast_if_small(
-        with_usable_kind(records.with_line(messages))
+        with_usable_kind(records.with_line(in_doubt))
         .where("kind IS NULL")
         .groupBy(*PARTITION)
         .agg(F.expr("count(*) AS n_bad"), F.expr("min(msg_offset) AS first_bad_offset"))
